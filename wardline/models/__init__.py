@@ -1 +1,8 @@
 """Training and scoring: MLlib learners on tabular features, and small networks on sequences."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with them, so executors need NumPy and PyArrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,0 +1,237 @@
+"""Data-parallel training of networks by iterative parameter mixing (McDonald, Hall and Mann, 2010).
+
+The samples are shuffled once into shards of ready-made NumPy blocks. In each epoch every shard runs mini-batch Adam
+from the current weights, and Spark averages the results. One pass serves all networks and folds, and a lost task
+simply repeats its shard.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardline.execution import checkpointed, literal_frame
+from wardline.models.layers import Layer, Parameters, sigmoid
+from wardline.models.scoring import PROB_FROM_LOGIT, ship, to_tensor
+
+Block = dict[str, np.ndarray]
+
+_ROWS_PER_BLOCK = 256
+_MIN_ROWS_PER_SHARD, _MAX_ROWS_PER_SHARD = 200, 200_000
+# Weights are averaged in pieces, so that a group is this many numbers per shard however large the network is.
+_WEIGHTS_PER_PIECE = 16_384
+_PIECE = "run int, piece int, weights binary, n_trained double, loss double, n_validated double"
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """Training stops after ``epochs``, or once the validation loss has not improved for ``patience`` of them."""
+
+    epochs: int = 20
+    patience: int = 2
+    batch_size: int = 32
+    learning_rate: float = 0.003
+    balance_labels: bool = False
+    seed: int = 0
+
+
+@dataclass
+class Run:
+    """One network being trained for one fold, with its weights as a single vector."""
+
+    name: str
+    fold: int
+    network: Layer
+    shapes: dict[str, tuple[int, ...]]
+    weights: np.ndarray
+    label_weights: np.ndarray
+
+    def parameters(self, weights: np.ndarray) -> Parameters:
+        parts = np.split(weights, np.cumsum([math.prod(shape) for shape in self.shapes.values()])[:-1])
+        return Parameters({name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)})
+
+    def logits(self, batch: Block) -> np.ndarray:
+        return self.network(self.parameters(self.weights), batch)[0][:, 0].astype(np.float64)
+
+
+class Trained(NamedTuple):
+    """Held-out ``predictions``, the validation loss after each epoch, and the runs with their best weights."""
+
+    predictions: DataFrame
+    history: DataFrame
+    runs: list[Run]
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    return (pickle.loads(block.as_py()) for rows in batches for block in rows["block"])
+
+
+def _mini_batches(block: Block, chosen: np.ndarray, size: int) -> Iterator[Block]:
+    for start in range(0, len(chosen), size):
+        yield {field: values[chosen[start : start + size]] for field, values in block.items()}
+
+
+class _ShardEpoch:
+    """One run's pass over one shard: the validation loss of its weights as they came, and Adam steps on a copy."""
+
+    def __init__(self, run: Run, schedule: Schedule, epoch: int) -> None:
+        self.run, self.schedule, self.learning = run, schedule, epoch < schedule.epochs
+        self.rng = np.random.default_rng([abs(schedule.seed), epoch])
+        self.weights = run.weights.copy()
+        self.mean, self.square = np.zeros_like(self.weights), np.zeros_like(self.weights)
+        self.steps = self.n_trained = self.loss = self.n_validated = 0
+
+    def visit(self, block: Block) -> None:
+        seen, size = block["fold"] != self.run.fold, self.schedule.batch_size
+        for batch in _mini_batches(block, np.flatnonzero(seen & (block["is_valid"] == 1)), size):
+            importance = self.run.label_weights[batch["label"]]
+            self.loss += importance @ np.logaddexp(0, (1 - 2 * batch["label"]) * self.run.logits(batch))
+            self.n_validated += importance.sum()
+        if self.learning:
+            for batch in _mini_batches(block, self.rng.permutation(np.flatnonzero(seen & (block["is_valid"] == 0))), size):
+                self._step(batch)
+
+    def _step(self, batch: Block) -> None:
+        params, labels = self.run.parameters(self.weights), batch["label"][:, None]
+        logits, backward = self.run.network(params, batch)
+        backward(((sigmoid(logits) - labels) * self.run.label_weights[labels] / self.schedule.batch_size).astype(np.float32))
+        gradient = np.concatenate([params.gradients[name].ravel() for name in self.run.shapes])
+        self.steps, self.n_trained = self.steps + 1, self.n_trained + len(labels)
+        self.mean += 0.1 * (gradient - self.mean)
+        self.square += 0.001 * (gradient * gradient - self.square)
+        rate = self.schedule.learning_rate * math.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
+        self.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-8)
+
+    def pieces(self, run_no: int) -> pa.RecordBatch:
+        parts = np.split(self.weights, range(_WEIGHTS_PER_PIECE, len(self.weights), _WEIGHTS_PER_PIECE))
+        totals = {"n_trained": self.n_trained, "loss": self.loss, "n_validated": self.n_validated}
+        return pa.record_batch(
+            {
+                "run": np.full(len(parts), run_no, np.int32),
+                "piece": np.arange(len(parts), dtype=np.int32),
+                "weights": [part.tobytes() for part in parts],
+                **{name: np.full(len(parts), total, np.float64) for name, total in totals.items()},
+            }
+        )
+
+
+def _average(shards: pa.Table) -> pa.Table:
+    """One piece of weights, averaged over the shards by the samples that each trained on."""
+    counts = shards["n_trained"].to_numpy()
+    stacked = np.stack([np.frombuffer(part, np.float32) for part in shards["weights"].to_pylist()])
+    mean = np.average(stacked, 0, counts if counts.any() else None).astype(np.float32)
+    totals = {name: [math.fsum(shards[name].to_pylist())] for name in ("n_trained", "loss", "n_validated")}
+    return pa.table({"run": shards["run"][:1], "piece": shards["piece"][:1], "weights": [mean.tobytes()], **totals})
+
+
+def _run_epoch(
+    shards: DataFrame, runs: dict[int, Run], schedule: Schedule, epoch: int
+) -> dict[int, tuple[float | None, np.ndarray]]:
+    """Per run, the validation loss of its current weights, if it has validation samples, and its next weights."""
+    shipped = ship(shards.sparkSession, runs)
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = {run_no: _ShardEpoch(run, schedule, epoch) for run_no, run in cloudpickle.loads(shipped.value).items()}
+        for block in _blocks(batches):
+            for shard_epoch in passes.values():
+                shard_epoch.visit(block)
+        for run_no, shard_epoch in passes.items():
+            yield shard_epoch.pieces(run_no)
+
+    averaged = shards.mapInArrow(train, _PIECE).groupBy("run", "piece").applyInArrow(_average, _PIECE)
+    pieces = sorted(averaged.collect())
+    shipped.destroy()
+    results = {}
+    for run_no in runs:
+        own = [piece for piece in pieces if piece.run == run_no]
+        loss = own[0].loss / own[0].n_validated if own[0].n_validated else None
+        results[run_no] = loss, np.concatenate([np.frombuffer(piece.weights, np.float32) for piece in own])
+    return results
+
+
+def _shard(rows: DataFrame, n_rows: int, inputs: Callable[[pa.RecordBatch], Block], seed: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS_PER_BLOCK):
+                part = batch.slice(start, _ROWS_PER_BLOCK)
+                roles = {name: to_tensor(part[name], np.int64) for name in ("visit_id", "label", "fold", "is_valid")}
+                yield pa.record_batch({"block": [pickle.dumps({**inputs(part), **roles})]})
+
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_shards = max(1, min(cores, n_rows // _MIN_ROWS_PER_SHARD), math.ceil(n_rows / _MAX_ROWS_PER_SHARD))
+    shuffled = rows.fillna(-1, "fold").repartition(n_shards, "visit_id")
+    return checkpointed(shuffled.sortWithinPartitions(F.expr(f"xxhash64({seed}L, visit_id)")).mapInArrow(pack, "block binary"))
+
+
+def _score(shards: DataFrame, runs: list[Run], batch_size: int) -> DataFrame:
+    shipped = ship(shards.sparkSession, runs)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = cloudpickle.loads(shipped.value)
+        for block in _blocks(batches):
+            for run in best:
+                for batch in _mini_batches(block, np.flatnonzero(block["fold"] == run.fold), batch_size):
+                    ids = batch["visit_id"]
+                    yield pa.record_batch({"network": [run.name] * len(ids), "visit_id": ids, "logit": run.logits(batch)})
+
+    return shards.mapInArrow(score, "network string, visit_id bigint, logit double").selectExpr("*", PROB_FROM_LOGIT)
+
+
+def _label_weights(counts: list, fold: int, balance: bool) -> np.ndarray:
+    """Weights that make both labels count equally in a fold's training samples, as oversampling does on average."""
+    sizes = np.array([sum(n for other, each, n in counts if other != fold and each == label) for label in (0, 1)])
+    return sizes.sum() / (2 * sizes) if balance and sizes.all() else np.ones(2)
+
+
+def train_networks(
+    rows: DataFrame,
+    inputs: Callable[[pa.RecordBatch], Block],
+    networks: dict[str, Layer],
+    n_folds: int,
+    schedule: Schedule = Schedule(),
+) -> Trained:
+    """Train each network once per fold, keep its best epoch's weights, and score the fold with them.
+
+    ``rows`` has ``visit_id``, ``label``, ``fold`` (null if never held out) and ``is_valid``, which sets a sample aside
+    for early stopping. ``inputs`` turns a batch of those rows into the arrays that the networks read.
+    """
+    counts = rows.groupBy("fold", "label").count().collect()
+    shards = _shard(rows, sum(n for *_, n in counts), inputs, schedule.seed)
+
+    runs = []
+    for (first_block,) in shards.take(1):
+        example = next(_mini_batches(pickle.loads(first_block), np.arange(1), 1))
+        for name, network in networks.items():
+            drawn = Parameters({}, np.random.default_rng(abs(schedule.seed)))
+            network(drawn, example)
+            shapes = {key: weight.shape for key, weight in drawn.weights.items()}
+            weights = np.concatenate([weight.ravel() for weight in drawn.weights.values()])
+            for fold in range(n_folds):
+                runs.append(Run(name, fold, network, shapes, weights, _label_weights(counts, fold, schedule.balance_labels)))
+
+    active, best, history = dict(enumerate(runs)), {}, []
+    for epoch in range(schedule.epochs + 1):
+        if not active:
+            break
+        for run_no, (loss, next_weights) in _run_epoch(shards, active, schedule, epoch).items():
+            run = runs[run_no]
+            history.append((run.name, run.fold, epoch, loss))
+            if epoch <= 1 or loss is None or loss < best[run_no][0]:
+                best[run_no] = loss, epoch, run.weights
+            run.weights = next_weights
+            if epoch - best[run_no][1] >= schedule.patience:
+                del active[run_no]
+    for run_no, (*_, weights) in best.items():
+        runs[run_no].weights = weights
+
+    losses = literal_frame(rows.sparkSession, history, "network string, fold int, epoch int, validation_loss double")
+    return Trained(_score(shards, runs, schedule.batch_size), losses, runs)

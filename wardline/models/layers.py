@@ -1,0 +1,209 @@
+"""The arithmetic that a training task does on one mini-batch.
+
+A layer is a function of the parameters and its input. It returns its output and a function that takes the output's
+gradient, records the gradients of the layer's own weights, and returns the input's gradient.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+
+Layer = Callable
+
+
+class Parameters:
+    """Weights by name and their latest gradients. With ``rng``, a weight is drawn when first asked for."""
+
+    def __init__(self, weights: dict[str, np.ndarray], rng: np.random.Generator | None = None) -> None:
+        self.weights, self.gradients, self.rng = weights, {}, rng
+
+    def get(self, name: str, shape: tuple[int, ...], spread: float) -> np.ndarray:
+        if name not in self.weights:
+            self.weights[name] = self.rng.normal(0, spread, shape).astype(np.float32)
+        return self.weights[name]
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
+
+
+def _rows(x: np.ndarray) -> np.ndarray:
+    return x.reshape(int(np.prod(x.shape[:-1])), x.shape[-1])
+
+
+def chain(*layers: Layer) -> Layer:
+    def apply(params, x):
+        steps = []
+        for layer in layers:
+            x, step = layer(params, x)
+            steps.append(step)
+
+        def backward(gradient):
+            for step in reversed(steps):
+                gradient = step(gradient)
+            return gradient
+
+        return x, backward
+
+    return apply
+
+
+def added(*branches: Layer) -> Layer:
+    """The sum of several layers of one input; with ``chain()`` as a branch, a residual connection."""
+
+    def apply(params, x):
+        outputs, steps = zip(*(branch(params, x) for branch in branches))
+        return sum(outputs), lambda gradient: sum(step(gradient) for step in steps)
+
+    return apply
+
+
+def dense(name: str, size: int, field: str | None = None) -> Layer:
+    """An affine map of the last axis, of the input or of one ``field`` of the batch."""
+
+    def apply(params, x):
+        x = x[field] if field else x
+        weight = params.get(name, (x.shape[-1], size), max(x.shape[-1], 1) ** -0.5)
+        bias = params.get(f"{name}.bias", (size,), 0)
+
+        def backward(gradient):
+            params.gradients[name] = _rows(x).T @ _rows(gradient)
+            params.gradients[f"{name}.bias"] = _rows(gradient).sum(0)
+            return 0 if field else (_rows(gradient) @ weight.T).reshape(x.shape)
+
+        return (_rows(x) @ weight + bias).reshape(*x.shape[:-1], size), backward
+
+    return apply
+
+
+def embedding(field: str, n_ids: int, size: int) -> Layer:
+    """A learnt vector for each id in one field of the batch."""
+
+    def apply(params, batch):
+        table, ids = params.get(field, (n_ids, size), 0.02), batch[field]
+
+        def backward(gradient):
+            places = (ids.reshape(-1, 1).astype(np.intp) * size + np.arange(size)).ravel()
+            sums = np.bincount(places, gradient.ravel(), table.size)
+            params.gradients[field] = sums.reshape(table.shape).astype(table.dtype)
+            return 0
+
+        return table[ids], backward
+
+    return apply
+
+
+def relu(params, x):
+    return np.maximum(x, 0), lambda gradient: gradient * (x > 0)
+
+
+def layer_norm(params, x):
+    scale = 1 / np.sqrt(x.var(-1, keepdims=True) + 1e-5)
+    y = (x - x.mean(-1, keepdims=True)) * scale
+    return y, lambda g: scale * (g - g.mean(-1, keepdims=True) - y * (g * y).mean(-1, keepdims=True))
+
+
+def take_step(choose: Callable[[np.ndarray], np.ndarray | int]) -> Layer:
+    """Reduce the time axis to the step that ``choose`` names, for all features or for each."""
+
+    def apply(params, x):
+        steps = np.broadcast_to(choose(x), x[:, 0].shape)[:, None]
+
+        def backward(gradient):
+            spread = np.zeros_like(x)
+            np.put_along_axis(spread, steps, gradient[:, None], 1)
+            return spread
+
+        return np.take_along_axis(x, steps, 1)[:, 0], backward
+
+    return apply
+
+
+def neighbourhoods(width: int) -> Layer:
+    """Each run of ``width`` steps side by side; followed by ``dense``, a convolution over time."""
+
+    def apply(params, x):
+        span = min(width, x.shape[1])
+        runs = [slice(shift, x.shape[1] - span + 1 + shift) for shift in range(span)]
+
+        def backward(gradient):
+            total = np.zeros_like(x)
+            for run, part in zip(runs, np.split(gradient, span, -1)):
+                total[:, run] += part
+            return total
+
+        return np.concatenate([x[:, run] for run in runs], -1), backward
+
+    return apply
+
+
+def lstm(name: str, size: int) -> Layer:
+    """Long short-term memory (Hochreiter and Schmidhuber, 1997): the hidden state after every step."""
+
+    def recur(params, x):
+        weight = params.get(f"{name}.memory", (size, 4 * size), size**-0.5)
+        hidden, cells, gates = [np.zeros_like(x[:, 0, :size])], [np.zeros_like(x[:, 0, :size])], []
+        for step in range(x.shape[1]):
+            write, keep, show, candidate = np.split(x[:, step] + hidden[-1] @ weight, 4, -1)
+            write, keep, show, candidate = sigmoid(write), sigmoid(keep + 1), sigmoid(show), np.tanh(candidate)
+            gates.append((write, keep, show, candidate))
+            cells.append(keep * cells[-1] + write * candidate)
+            hidden.append(show * np.tanh(cells[-1]))
+
+        def backward(gradient):
+            d_x, d_hidden, d_cell = np.empty_like(x), 0, 0
+            for step in reversed(range(x.shape[1])):
+                (write, keep, show, candidate), shown = gates[step], np.tanh(cells[step + 1])
+                d_hidden = d_hidden + gradient[:, step]
+                d_cell = d_cell + d_hidden * show * (1 - shown**2)
+                d_gates = (
+                    d_cell * candidate * write * (1 - write),
+                    d_cell * cells[step] * keep * (1 - keep),
+                    d_hidden * shown * show * (1 - show),
+                    d_cell * write * (1 - candidate**2),
+                )
+                d_x[:, step] = np.concatenate(d_gates, -1)
+                d_hidden, d_cell = d_x[:, step] @ weight.T, d_cell * keep
+            params.gradients[f"{name}.memory"] = _rows(np.stack(hidden[:-1], 1)).T @ _rows(d_x)
+            return d_x
+
+        return np.stack(hidden[1:], 1), backward
+
+    return chain(dense(name, 4 * size), recur)
+
+
+def attention(name: str, size: int, heads: int, mask: np.ndarray | None = None, asking: slice = slice(None)) -> Layer:
+    """Multi-head self-attention (Vaswani et al., 2017) of the steps ``asking`` over the steps that ``mask`` keeps."""
+    scale = (size // heads) ** -0.5
+
+    def by_head(x):
+        return x.reshape(*x.shape[:2], heads, size // heads).swapaxes(1, 2)
+
+    def joined(x):
+        return x.swapaxes(1, 2).reshape(len(x), -1, size)
+
+    def attend(params, x):
+        query, key, value = map(by_head, np.split(x, 3, -1))
+        shares = (query[:, :, asking] * scale) @ key.swapaxes(2, 3)
+        if mask is not None:
+            shares += np.where(mask, 0, -1e4).astype(x.dtype)[:, None, None]
+        shares -= shares.max(-1, keepdims=True)
+        np.exp(shares, out=shares)
+        shares /= shares.sum(-1, keepdims=True)
+        mixed = shares @ value
+
+        def backward(gradient):
+            gradient = by_head(gradient)
+            d_scores = gradient @ value.swapaxes(2, 3)
+            d_scores -= (gradient * mixed).sum(-1, keepdims=True)
+            d_scores *= shares
+            d_query = np.zeros_like(query)
+            d_query[:, :, asking] = d_scores @ key * scale
+            d_key, d_value = d_scores.swapaxes(2, 3) @ query[:, :, asking] * scale, shares.swapaxes(2, 3) @ gradient
+            return np.concatenate([joined(d_query), joined(d_key), joined(d_value)], -1)
+
+        return joined(mixed), backward
+
+    return chain(dense(f"{name}.in", 3 * size), attend, dense(f"{name}.out", size))

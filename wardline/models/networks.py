@@ -1,0 +1,49 @@
+"""Small sequence classifiers, sized for CPU executors. Each maps a batch of named arrays to one logit per sample."""
+
+from __future__ import annotations
+
+from wardline.models import layers
+from wardline.models.layers import Layer, added, attention, chain, dense, layer_norm, relu, take_step
+from wardline.settings import SEQUENCE_LEARNERS, require_choice
+
+_FIRST_STEP = take_step(lambda x: 0)
+_LAST_STEP = take_step(lambda x: x.shape[1] - 1)
+_STRONGEST_STEP = take_step(lambda x: x.argmax(1))
+
+
+def series_network(kind: str, size: int = 32) -> Layer:
+    """A network over the time-by-feature field ``series``. Hybrid and attention kinds also read the field ``static``."""
+    require_choice("network", kind, SEQUENCE_LEARNERS)
+    if kind.endswith("cnn"):
+        over_time = chain(layers.neighbourhoods(3), dense("convolution", size), relu, _STRONGEST_STEP)
+    elif kind == "attention_lstm":
+        over_time = chain(layers.lstm("lstm", size), attention("attention", size, 1, asking=slice(-1, None)), _FIRST_STEP)
+    else:
+        over_time = chain(layers.lstm("lstm", size), _LAST_STEP)
+    branches = [chain(dense("series", size, field="series"), over_time, dense("summary", size))]
+    if kind not in ("lstm", "cnn"):
+        branches.append(dense("static", size, field="static"))
+    return chain(added(*branches), relu, dense("logit", 1))
+
+
+def token_transformer(n_ids: dict[str, int], depth: int = 2, size: int = 32, heads: int = 2) -> Layer:
+    """A transformer encoder that classifies by its first token. ``n_ids`` sizes the embedding of each id field.
+
+    Only the first token's output is used, so the last block works that one out alone.
+    """
+
+    def feed_forward(name: str) -> Layer:
+        return added(chain(), chain(layer_norm, dense(f"{name}.wide", 2 * size), relu, dense(f"{name}.narrow", size)))
+
+    def apply(params, batch):
+        longest = int(batch["mask"].sum(1).max())
+        batch = {field: batch[field][:, :longest] for field in ("mask", *n_ids)}
+        blocks = [added(*(layers.embedding(field, count, size) for field, count in n_ids.items()))]
+        for level in range(depth - 1):
+            mixing = chain(layer_norm, attention(f"block{level}", size, heads, batch["mask"]))
+            blocks += [added(chain(), mixing), feed_forward(f"block{level}")]
+        pooling = chain(layer_norm, attention("last", size, heads, batch["mask"], asking=slice(1)), _FIRST_STEP)
+        blocks += [added(_FIRST_STEP, pooling), feed_forward("last"), layer_norm, dense("logit", 1)]
+        return chain(*blocks)(params, batch)
+
+    return apply

@@ -101,16 +101,18 @@ def label_readmission(visits: DataFrame, gap_days: int) -> DataFrame:
         .filter("nearness <= 2")
         .groupBy("subject_id", "period")
         .agg(F.expr("collect_list(struct(visit_id, start_ts)) AS candidates"))
+        # Spark splits a hot key only if both sides are shuffled for the join itself, hence a key of its own.
+        .selectExpr("subject_id", f"period * {gap_days} AS first_day", "candidates")
     )
     is_return = (
         "other.visit_id != visit_id AND other.start_ts > end_ts "
         f"AND other.start_ts <= end_ts + INTERVAL {gap_days * 24} HOURS"
     )
     return (
-        visits.selectExpr("*", f"{period('end_ts')} AS period")
-        .join(stored(candidates), ["subject_id", "period"], "left")
+        visits.selectExpr("*", f"{period('end_ts')} * {gap_days} AS first_day")
+        .join(candidates, ["subject_id", "first_day"], "left")
         .withColumn("label", F.expr(f"IF(exists(candidates, other -> {is_return}), 1, 0)"))
-        .drop("period", "candidates")
+        .drop("first_day", "candidates")
     )
 
 

@@ -33,7 +33,7 @@ def _having(events: DataFrame, *columns: str) -> DataFrame:
     return events.filter(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def _in_cohort(events: DataFrame, cohort: DataFrame, distinct_by: list[str] | None = None) -> DataFrame:
+def with_offsets(events: DataFrame, cohort: DataFrame, distinct_by: list[str] | None = None) -> DataFrame:
     """The cohort's events with ``start_s`` and, for intervals, ``stop_s``: floored seconds since the visit began."""
     times = {"start_s": "event_ts", "stop_s": "stop_ts"}
     offsets = {name: seconds_between("start_ts", time) for name, time in times.items() if time in events.columns}
@@ -53,21 +53,26 @@ def extract_diagnoses(diagnoses: DataFrame, cohort: DataFrame, icd_map: DataFram
     return convert_icd(visit_diagnoses(diagnoses, cohort), icd_map)
 
 
+def complete_charts(charts: DataFrame) -> DataFrame:
+    """Bedside measurements that have a value and a unit."""
+    return _having(charts, *CHART_READING).select(CHART_READING)
+
+
 def extract_charts(charts: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Distinct bedside measurements that have a value and a unit."""
-    return _in_cohort(_having(charts, *CHART_READING).select(CHART_READING), cohort, CHART_READING)
+    """The cohort's distinct ``complete_charts``."""
+    return with_offsets(complete_charts(charts), cohort, CHART_READING)
 
 
 def extract_outputs(outputs: DataFrame, cohort: DataFrame) -> DataFrame:
     """Distinct output rows that have a volume. Only the fact of the output is kept."""
-    distinct = _in_cohort(_having(outputs, "event_ts", "value"), cohort, outputs.columns)
+    distinct = with_offsets(_having(outputs, "event_ts", "value"), cohort, outputs.columns)
     return distinct.select("visit_id", "code", "event_ts", "start_s")
 
 
 def extract_icu_procedures(procedures: DataFrame, cohort: DataFrame) -> DataFrame:
     """Distinct starts of bedside procedures."""
     start = ["visit_id", "code", "event_ts"]
-    return _in_cohort(_having(procedures, *start).select(start), cohort, start)
+    return with_offsets(_having(procedures, *start).select(start), cohort, start)
 
 
 def complete_infusions(infusions: DataFrame) -> DataFrame:
@@ -78,17 +83,17 @@ def complete_infusions(infusions: DataFrame) -> DataFrame:
 
 def extract_infusions(infusions: DataFrame, cohort: DataFrame) -> DataFrame:
     """The cohort's ``complete_infusions``, repeats included."""
-    return _in_cohort(complete_infusions(infusions), cohort)
+    return with_offsets(complete_infusions(infusions), cohort)
 
 
 def extract_hospital_procedures(procedures: DataFrame, cohort: DataFrame) -> DataFrame:
     """Distinct billed procedures. They are dated at midnight, so those of the admission day have a negative time."""
-    return _in_cohort(_having(procedures, "code", "event_ts"), cohort, procedures.columns).drop("seq_num")
+    return with_offsets(_having(procedures, "code", "event_ts"), cohort, procedures.columns).drop("seq_num")
 
 
 def extract_prescriptions(prescriptions: DataFrame, cohort: DataFrame, products: DataFrame) -> DataFrame:
     """Prescriptions of listed products, with a normalised name, generic names and drug classes."""
-    return map_ndc(normalize_drug_names(_in_cohort(prescriptions, cohort)), products)
+    return map_ndc(normalize_drug_names(with_offsets(prescriptions, cohort)), products)
 
 
 def admission_days(admissions: DataFrame) -> DataFrame:
@@ -134,4 +139,4 @@ def extract_labs(labs: DataFrame, admissions: DataFrame, cohort: DataFrame) -> D
     patients = checkpointed(cohort.select("subject_id").distinct())
     days = stored(admission_days(admissions.join(patients, "subject_id", "left_semi")))
     results = _having(labs, "event_ts", "value").join(patients, "subject_id", "left_semi")
-    return _in_cohort(assign_visit(results, days).drop("status"), cohort)
+    return with_offsets(assign_visit(results, days).drop("status"), cohort)

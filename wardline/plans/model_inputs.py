@@ -12,7 +12,7 @@ from wardline.operators.codes import group_diagnoses
 from wardline.operators.events import complete_infusions, visit_diagnoses
 from wardline.operators.matrices import NUMBERED_ATTRIBUTES, Matrix
 from wardline.operators.series import align_events, align_intervals, bucket_presence, in_buckets, select_samples
-from wardline.operators.vocabulary import build_vocabulary
+from wardline.operators.vocabulary import Vocabulary, build_vocabulary
 from wardline.plans import datasets
 from wardline.plans.cohorts import ICU_MORTALITY, build_cohort
 from wardline.plans.datasets import Dataset, build_dataset, prepare_dataset, read_samples
@@ -100,9 +100,9 @@ def dynamic_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _by_stay(save_matrix(Workspace(spark, output_dir), "dynamic_matrix", matrix))
 
 
-def dataset_tensors(data: Dataset) -> DataFrame:
+def dataset_tensors(data: Dataset, vocabulary: Vocabulary | None = None) -> DataFrame:
     return matrices.modality_tensors(
-        data.series, data.diagnoses, data.samples, data.vocabulary, data.modalities, data.n_buckets
+        data.series, data.diagnoses, data.samples, vocabulary or data.vocabulary, data.modalities, data.n_buckets
     )
 
 

@@ -1,0 +1,122 @@
+"""Sequence models: training the built-in networks, and scoring with a user's own."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from wardline.execution import run_together, stored
+from wardline.models.averaging import Block, Schedule, Trained, train_networks
+from wardline.models.networks import series_network, token_transformer
+from wardline.models.scoring import SequenceModel, save_model, score_batches, to_tensor
+from wardline.models.tabular import SAMPLE_COLUMNS
+from wardline.operators.cleaning import standardize_series
+from wardline.operators.matrices import COLUMN_OF, NUMBERED_ATTRIBUTES, series_tensors
+from wardline.operators.metrics import fold_report
+from wardline.operators.splits import assign_folds, random_split
+from wardline.operators.tokens import PER_TOKEN
+from wardline.operators.vocabulary import GENDER_IDS, build_vocabulary
+from wardline.plans import datasets
+from wardline.plans.datasets import Dataset, prepare_dataset
+from wardline.plans.model_inputs import dataset_tensors
+from wardline.plans.tokens import Tokenized, tokenize_icu_mortality
+from wardline.settings import DEMOGRAPHICS, ModelSettings
+from wardline.sources.records import Records
+from wardline.sources.workspace import Workspace
+
+_SCORED = ("label", "prob", "logit", *DEMOGRAPHICS)
+
+
+def score_dataset(dataset: Dataset, model: SequenceModel, workspace: Workspace) -> DataFrame:
+    """Save the ``predictions``, with demographics, of any model that maps time-by-feature arrays to logits.
+
+    The features are the dataset's modalities side by side, each in the order of its codes.
+    """
+    series, names = stored(dataset.series), [COLUMN_OF[modality] for modality in dataset.modalities]
+    samples = dataset.samples.select(*SAMPLE_COLUMNS)
+    tensors = series_tensors(series, samples, build_vocabulary(series=series), dataset.modalities, dataset.n_buckets)
+    lines = f"transform({names[0]}, (line, step) -> concat({', '.join(f'{name}[step]' for name in names)})) AS lines"
+    return workspace.write("predictions", score_batches(tensors.selectExpr(*SAMPLE_COLUMNS, lines), "lines", model))
+
+
+def _save_trained(trained: Trained, samples: DataFrame, workspace: Workspace) -> DataFrame:
+    for run in trained.runs:
+        save_model(workspace, f"networks/{run.name}/fold_{run.fold}", run)
+    return run_together(
+        workspace.spark,
+        lambda: workspace.write("predictions", trained.predictions.join(samples, "visit_id")),
+        lambda: workspace.write_csv("training_history", trained.history.coalesce(1)),
+    )[0]
+
+
+def save_network_predictions(
+    dataset: Dataset, settings: ModelSettings, workspace: Workspace, kinds: Sequence[str] = ()
+) -> DataFrame:
+    """Cross-validate the settings' network, or all ``kinds``, stopping early on a tenth of the training samples.
+
+    Saves the held-out ``predictions``, the ``training_history`` and each fold's best weights.
+    """
+    key, vocabulary = settings.split_key, dataset.vocabulary
+    folded = assign_folds(dataset.samples.select(*SAMPLE_COLUMNS), settings.folds, settings.seed, key)
+    split = random_split(folded, test=0, valid=0.1, seed=settings.seed, key=key)
+    samples = stored(split.selectExpr(*SAMPLE_COLUMNS, "fold", "split = 'valid' AS is_valid"))
+    tensors = dataset_tensors(replace(dataset, samples=samples, series=standardize_series(dataset.series)), vocabulary)
+
+    timed = [COLUMN_OF[modality] for modality in dataset.modalities]
+    n_ids = [len(GENDER_IDS), *map(vocabulary.size, NUMBERED_ATTRIBUTES)]
+
+    def inputs(rows: pa.RecordBatch) -> Block:
+        *categories, age = to_tensor(rows["demographics"], np.int32).T
+        one_hot = [ids[:, None] == np.arange(1, count + 1) for ids, count in zip(categories, n_ids)]
+        static = [to_tensor(rows["diagnoses"], np.float32), *one_hot, 2 * age[:, None] / n_ids[-1] - 1]
+        return {
+            "series": np.concatenate([to_tensor(rows[name], np.float32) for name in timed], -1),
+            "static": np.concatenate(static, -1, dtype=np.float32),
+        }
+
+    networks = {kind: series_network(kind) for kind in kinds or [settings.learner]}
+    schedule = Schedule(settings.epochs or Schedule.epochs, balance_labels=settings.oversample, seed=settings.seed)
+    trained = train_networks(tensors, inputs, networks, max(settings.folds, 1), schedule)
+    return _save_trained(trained, samples.drop("is_valid"), workspace)
+
+
+def save_transformer_predictions(tokenized: Tokenized, schedule: Schedule, depth: int, workspace: Workspace) -> DataFrame:
+    """Train a transformer on the training split, stop early on the validation split, and score the test split."""
+    fields = ("tokens", *PER_TOKEN, "positions", "segments")
+    rows = stored(tokenized.padded().selectExpr("*", "IF(split = 'test', 0, NULL) AS fold", "split = 'valid' AS is_valid"))
+    n_ids = rows.selectExpr(*(f"coalesce(max(array_max({field})), 0) + 1 AS {field}" for field in fields)).first()
+
+    def inputs(batch: pa.RecordBatch) -> Block:
+        return {field: to_tensor(batch[field], np.int32) for field in (*fields, "mask")}
+
+    trained = train_networks(rows, inputs, {"transformer": token_transformer(n_ids.asDict(), depth)}, 1, schedule)
+    return _save_trained(trained, rows.select("visit_id", "label", *DEMOGRAPHICS), workspace)
+
+
+def train_sequence_networks(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    kinds: Sequence[str] = ("lstm", "cnn", "hybrid_lstm", "hybrid_cnn"),
+) -> DataFrame:
+    """Five-fold recurrent and convolutional networks for long ICU stays, with and without static data.
+
+    Returns one held-out prediction per network and sample, and saves them with each network's metrics.
+    """
+    workspace = Workspace(spark, output_dir)
+    dataset = prepare_dataset(Records(spark, data_dir), datasets.ICU_LONG_STAY).stored()
+    predictions = save_network_predictions(dataset, ModelSettings(kinds[0], oversample=True), workspace, kinds)
+    workspace.write_csv("evaluation", fold_report(predictions, ["network"]))
+    return predictions.selectExpr("network", "visit_id AS stay_id", "fold", *_SCORED)
+
+
+def train_token_transformer(spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 2) -> DataFrame:
+    """A transformer for ICU death on the padded token sequences; returns and saves the test split's predictions."""
+    workspace, tokenized = Workspace(spark, output_dir), tokenize_icu_mortality(Records(spark, data_dir))
+    predictions = save_transformer_predictions(tokenized, Schedule(epochs=10, batch_size=16), depth, workspace)
+    workspace.write_csv("evaluation", fold_report(predictions))
+    return predictions.selectExpr("visit_id AS stay_id", *_SCORED)

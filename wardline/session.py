@@ -14,6 +14,12 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Per-code sketches have a few thousand groups; the default of 128 would sort every input row instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Streams remember every measurement, which must spill to disk and be checkpointed as changes only.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
