@@ -54,16 +54,15 @@ def fetch_if_small(frame: DataFrame) -> pa.Table | None:
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Prepare per-code statistics for a join with events: broadcast if measured to be small, else shuffled."""
     rows = fetch_if_small(frame)
-    if rows is None:
-        return stored(frame)
-    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+    return stored(frame) if rows is None else F.broadcast(literal_frame(frame.sparkSession, rows, frame.schema))
 
 
-def literal_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few constant rows as part of the plan, so that reading them starts no Python worker."""
-    columns = StructType.fromDDL(schema)
-    records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+def literal_frame(spark: SparkSession, rows: Iterable[Sequence] | pa.Table, schema: StructType | str) -> DataFrame:
+    """Rows that are already at hand, as part of the plan: reading them takes one task and no Python worker."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    if not isinstance(rows, pa.Table):
+        rows = pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(rows, columns).coalesce(1)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -1,4 +1,4 @@
-"""From sparse ``(slot, value)`` entries to dense arrays and MLlib vectors."""
+"""Arrays built from a group's rows: short dense ones, sparse ``(slot, value)`` entries, and MLlib vectors."""
 
 from __future__ import annotations
 
@@ -9,49 +9,27 @@ from pyspark.sql.types import StructField, StructType
 
 
 def collect_entries(slot: str, value: str, where: str = "true") -> Column:
-    """Aggregate a group's rows into ``(slot, value)`` entries in slot order. All three are SQL expressions.
+    """Aggregate a group's rows into unordered ``(slot, value)`` entries. All three are SQL expressions.
 
     Use it on rows that are already unique per slot, so that the list is bounded by the number of slots.
     """
-    entry = f"named_struct('slot', CAST({slot} AS int), 'value', {value})"
-    return F.expr(f"sort_array(collect_list(IF({where}, {entry}, NULL)))")
+    return F.expr(f"collect_list(IF({where}, named_struct('slot', CAST({slot} AS int), 'value', {value}), NULL))")
 
 
-def scatter(entries: Column, width: int, fill: Column) -> Column:
-    """An array of ``width`` elements holding the sorted entries' values at their slots and ``fill`` elsewhere.
-
-    Each entry contributes the run of filling that precedes it, so the work is per entry and not per element.
-    Null entries give an array of filling.
-    """
-    previous_slots = F.concat(F.expr("array(-1)"), entries["slot"])
-
-    def run_up_to(entry: Column, previous: Column) -> Column:
-        gap = F.array_repeat(fill, F.coalesce(entry["slot"], F.lit(width)) - previous - 1)
-        return F.when(entry.isNull(), gap).otherwise(F.concat(gap, F.array(entry["value"])))
-
-    return F.coalesce(F.flatten(F.zip_with(entries, previous_slots, run_up_to)), F.array_repeat(fill, width))
-
-
-def scatter_lines(lines: Column, n_lines: int, width: int) -> Column:
-    """A matrix of doubles from sorted entries whose values are the sorted entries of one line each."""
-    zero = F.lit(0.0)
-    dense = F.transform(lines, lambda line: line.withField("value", scatter(line["value"], width, zero)))
-    return scatter(dense, n_lines, F.array_repeat(zero, width))
+def pivot_array(position: str, value: str, length: int, fill: str = "0") -> Column:
+    """Aggregate a group's rows into an array with each row's value at its position. For short arrays, like buckets."""
+    elements = (f"coalesce(first({value}) FILTER (WHERE {position} = {place}), {fill})" for place in range(length))
+    return F.expr(f"array({', '.join(elements)})" if length else f"array_repeat(first({value}), 0)")
 
 
-def pad(values: Column, length: int, fill: Column) -> Column:
+def pad(values: str, length: int, fill: str = "0") -> Column:
     """An array extended to ``length`` on the right. A null array counts as empty."""
-    extended = F.concat(values, F.array_repeat(fill, length - F.size(values)))
-    return F.coalesce(extended, F.array_repeat(fill, length))
+    extended = f"concat({values}, array_repeat({fill}, {length} - size({values})))"
+    return F.expr(f"coalesce({extended}, array_repeat({fill}, {length}))")
 
 
-def sparse_vector(entries: Column, size: int) -> Column:
+def sparse_vector(entries: str, size: int) -> Column:
     """An MLlib sparse vector from sorted entries. Going through its JSON form keeps the rows out of Python."""
-    fields = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        entries["slot"].alias("indices"),
-        entries["value"].alias("values"),
-    )
+    vector = f"named_struct('type', 0, 'size', {size}, 'indices', {entries}.slot, 'values', {entries}.value)"
     holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), holder)["vector"]
+    return F.from_json(F.expr(f"to_json(named_struct('vector', {vector}))"), holder)["vector"]

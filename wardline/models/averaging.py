@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from wardline.execution import checkpointed, literal_frame
 from wardline.models.layers import Layer, Parameters, sigmoid
 from wardline.models.scoring import PROB_FROM_LOGIT, ship, to_tensor
+from wardline.operators.splits import LabelCounts
 
 Block = dict[str, np.ndarray]
 
@@ -186,13 +187,14 @@ def _score(shards: DataFrame, runs: list[Run], batch_size: int) -> DataFrame:
     return shards.mapInArrow(score, "network string, visit_id bigint, logit double").selectExpr("*", PROB_FROM_LOGIT)
 
 
-def _label_weights(counts: list, fold: int, balance: bool) -> np.ndarray:
+def _label_weights(counts: LabelCounts, fold: int, balance: bool) -> np.ndarray:
     """Weights that make both labels count equally in a fold's training samples, as oversampling does on average."""
-    sizes = np.array([sum(n for other, each, n in counts if other != fold and each == label) for label in (0, 1)])
+    sizes = np.array(counts.outside(fold))
     return sizes.sum() / (2 * sizes) if balance and sizes.all() else np.ones(2)
 
 
 def train_networks(
+    samples: DataFrame,
     rows: DataFrame,
     inputs: Callable[[pa.RecordBatch], Block],
     networks: dict[str, Layer],
@@ -201,11 +203,11 @@ def train_networks(
 ) -> Trained:
     """Train each network once per fold, keep its best epoch's weights, and score the fold with them.
 
-    ``rows`` has ``visit_id``, ``label``, ``fold`` (null if never held out) and ``is_valid``, which sets a sample aside
-    for early stopping. ``inputs`` turns a batch of those rows into the arrays that the networks read.
+    ``samples`` has ``visit_id``, ``label``, ``fold`` (null if never held out) and ``is_valid``, which sets a sample
+    aside for early stopping. ``rows`` adds their data, and ``inputs`` turns a batch of those into the networks' arrays.
     """
-    counts = rows.groupBy("fold", "label").count().collect()
-    shards = _shard(rows, sum(n for *_, n in counts), inputs, schedule.seed)
+    counts = LabelCounts.of(samples)
+    shards = _shard(rows, counts.total, inputs, schedule.seed)
 
     runs = []
     for (first_block,) in shards.take(1):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
@@ -11,33 +12,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.execution import literal_frame
-from wardline.functions.arrays import collect_entries, scatter
+from wardline.functions.arrays import collect_entries
+from wardline.functions.literals import position_among
 from wardline.operators.matrices import slot_in
-from wardline.operators.vocabulary import Vocabulary, build_vocabulary
+from wardline.operators.vocabulary import Vocabulary, category_values
 from wardline.settings import CATEGORIES, COND, VALUED
 
 
 class Features(NamedTuple):
-    """``cells`` has ``visit_id, slot, value``, where absent means 0; ``names`` has ``slot, feature``."""
+    """``cells`` has ``visit_id, slot, value``, where absent means 0; ``names`` has the name of each slot."""
 
     cells: DataFrame
-    names: DataFrame
-    width: int
+    names: list[str]
 
     def named_cells(self) -> DataFrame:
-        return self.cells.join(self.names, "slot")
+        names = literal_frame(self.cells.sparkSession, enumerate(self.names), "slot int, feature string")
+        return self.cells.join(names, "slot")
 
     def packed(self, samples: DataFrame) -> DataFrame:
-        """Add to each sample its sorted ``entries``."""
+        """Add to each sample its non-zero ``entries`` in slot order."""
         packed = self.cells.groupBy("visit_id").agg(collect_entries("slot", "value", "value != 0").alias("entries"))
         joined = samples.join(packed, "visit_id", "left")
-        return joined.selectExpr(*samples.columns, "coalesce(entries, array()) AS entries")
-
-
-def _code_names(vocabulary: Vocabulary, kinds: Sequence[str], prefixed: bool = True) -> DataFrame:
-    tokens = vocabulary.table.withColumnRenamed("kind", "modality").filter(F.col("modality").isin(*kinds))
-    name = "concat(modality, '_', token)" if prefixed else "token"
-    return tokens.selectExpr(f"{slot_in(vocabulary, kinds)} AS slot", f"{name} AS feature")
+        return joined.selectExpr(*samples.columns, "sort_array(coalesce(entries, array())) AS entries")
 
 
 def collapse_series(series: DataFrame, n_buckets: int) -> DataFrame:
@@ -53,98 +49,90 @@ def collapse_series(series: DataFrame, n_buckets: int) -> DataFrame:
 
 def aggregate_features(series: DataFrame, vocabulary: Vocabulary, modalities: Sequence[str], n_buckets: int) -> Features:
     """One feature ``<modality>_<code>`` per code, holding its ``collapse_series``."""
-    collapsed = collapse_series(series.filter(F.col("modality").isin(*modalities)), n_buckets)
+    cells = vocabulary.encode_series(collapse_series(series, n_buckets), modalities)
     slot = f"{slot_in(vocabulary, modalities)} AS slot"
-    cells = vocabulary.encode_series(collapsed).selectExpr("visit_id", slot, "value")
-    return Features(cells, _code_names(vocabulary, modalities), sum(map(vocabulary.size, modalities)))
+    return Features(cells.selectExpr("visit_id", slot, "value"), vocabulary.prefixed_tokens(*modalities))
 
 
 def concat_features(series: DataFrame, vocabulary: Vocabulary, modalities: Sequence[str], n_buckets: int) -> Features:
     """One feature ``<code>_<bucket>`` per code and bucket, bucket after bucket. Several modalities prefix the names."""
-    n_codes = sum(map(vocabulary.size, modalities))
-    slot = f"bucket * {n_codes} + {slot_in(vocabulary, modalities)} AS slot"
-    cells = vocabulary.encode_series(series.filter(F.col("modality").isin(*modalities)))
-    names = (
-        _code_names(vocabulary, modalities, prefixed=len(modalities) > 1)
-        .selectExpr("*", f"explode(sequence(0, {n_buckets - 1})) AS bucket")
-        .selectExpr(f"bucket * {n_codes} + slot AS slot", "concat(feature, '_', bucket) AS feature")
-    )
-    return Features(cells.selectExpr("visit_id", slot, "value"), names, n_codes * n_buckets)
+    codes = vocabulary.prefixed_tokens(*modalities) if len(modalities) > 1 else vocabulary.tokens(*modalities)
+    slot = f"bucket * {len(codes)} + {slot_in(vocabulary, modalities)} AS slot"
+    cells = vocabulary.encode_series(series, modalities).selectExpr("visit_id", slot, "value")
+    return Features(cells, [f"{code}_{bucket}" for bucket in range(n_buckets) for code in codes])
 
 
 def diagnosis_features(diagnoses: DataFrame, vocabulary: Vocabulary) -> Features:
     """One 0/1 feature per diagnosis code."""
     slots = vocabulary.encode(diagnoses, COND).selectExpr("visit_id", "id - 1 AS slot").distinct()
-    return Features(slots.selectExpr("*", "1D AS value"), _code_names(vocabulary, [COND]), vocabulary.size(COND))
+    return Features(slots.selectExpr("*", "1D AS value"), vocabulary.prefixed_tokens(COND))
 
 
 def design_matrix(*blocks: Features) -> Features:
     """Lay blocks of features side by side."""
-    starts = list(accumulate((block.width for block in blocks), initial=0))
-
-    def side_by_side(frames: list[DataFrame]) -> DataFrame:
-        shifted = (frame.withColumn("slot", F.expr(f"slot + {start}")) for frame, start in zip(frames, starts))
-        return reduce(DataFrame.unionByName, shifted)
-
-    cells, names = side_by_side([block.cells for block in blocks]), side_by_side([block.names for block in blocks])
-    return Features(cells, names, starts[-1])
+    starts = accumulate((len(block.names) for block in blocks), initial=0)
+    cells = (block.cells.selectExpr("visit_id", f"slot + {start} AS slot", "value") for block, start in zip(blocks, starts))
+    return Features(reduce(DataFrame.union, cells), [name for block in blocks for name in block.names])
 
 
+@dataclass(frozen=True)
 class DemographicEncoder:
-    """Age as a number, and gender, ethnicity and insurance as categories learnt from the ``training`` samples.
+    """Age as a number, and gender, ethnicity and insurance as categories learnt from training samples.
 
-    An attribute's k known values get ids 0 to k - 1 in code-point order. A null or unseen value gets id k and, when
-    ``one_hot``, no indicator.
+    An attribute's k ``known`` values get ids 0 to k - 1 in code-point order. A null or unseen value gets id k and,
+    when ``one_hot``, no indicator.
     """
 
-    def __init__(self, training: DataFrame, one_hot: bool = True) -> None:
-        self.vocabulary = build_vocabulary(samples=training, attributes=CATEGORIES)
-        self.one_hot = one_hot
-        self.n_indicators = sum(map(self.vocabulary.size, CATEGORIES))
-        self.width = 1 + (self.n_indicators if one_hot else len(CATEGORIES))
-
-    def with_ids(self, samples: DataFrame) -> DataFrame:
-        """Add ``<attribute>_id`` for each category."""
-        for name in CATEGORIES:
-            samples = self.vocabulary.encode(samples, name, name, f"{name}_id", how="left")
-        size = self.vocabulary.size
-        return samples.withColumns({f"{name}_id": F.expr(f"coalesce({name}_id - 1, {size(name)})") for name in CATEGORIES})
-
-    def indicator_entries(self, first_slot: int, value: str) -> str:
-        """SQL for the sorted one-hot entries of a row of ``with_ids``."""
-        indicators = (
-            f"IF({name}_id < {self.vocabulary.size(name)}, {_entry(f'{first_slot + start} + {name}_id', value)}, NULL)"
-            for name, start in self.vocabulary.offsets(CATEGORIES).items()
-        )
-        return f"array_compact(array({', '.join(indicators)}))"
+    known: dict[str, list[str]]
+    one_hot: bool = True
+
+    @classmethod
+    def fit(cls, training: DataFrame, one_hot: bool = True) -> DemographicEncoder:
+        return cls._from_values(category_values(training, CATEGORIES), one_hot)
+
+    @classmethod
+    def fit_per_fold(cls, samples: DataFrame, n_folds: int, one_hot: bool = True) -> list[DemographicEncoder]:
+        """For each fold, the encoder fitted on the samples outside it, all from one pass."""
+        found = category_values(samples, CATEGORIES, "fold")
+        return [cls._from_values([pair for pair in found if pair["fold"] != fold], one_hot) for fold in range(n_folds)]
+
+    @classmethod
+    def _from_values(cls, found: list[dict], one_hot: bool) -> DemographicEncoder:
+        seen = {name: {pair["value"] for pair in found if pair["attribute"] == name} for name in CATEGORIES}
+        return cls({name: sorted(values - {None}) for name, values in seen.items()}, one_hot)
+
+    @property
+    def names(self) -> list[str]:
+        indicators = [f"{name}_{value}" for name, values in self.known.items() for value in values]
+        return ["age", *(indicators if self.one_hot else self.known)]
+
+    def id_of(self, name: str) -> str:
+        """SQL for a sample's id of one attribute."""
+        return f"pmod({position_among(self.known[name], name)} - 1, {len(self.known[name]) + 1})"
 
     def entries(self, first_slot: int = 0) -> str:
-        """SQL for the sorted entries of a row of ``with_ids``: age, then indicators or ids."""
-        if self.one_hot:
-            categories = self.indicator_entries(first_slot + 1, "1D")
-        else:
-            ids = (_entry(slot, f"double({name}_id)") for slot, name in enumerate(CATEGORIES, first_slot + 1))
-            categories = f"array({', '.join(ids)})"
-        return f"concat(array({_entry(first_slot, 'double(age)')}), {categories})"
-
-    def names(self) -> DataFrame:
-        spark = self.vocabulary.table.sparkSession
-        plain = literal_frame(spark, enumerate(["age"] if self.one_hot else ["age", *CATEGORIES]), "slot int, feature string")
-        if not self.one_hot:
-            return plain
-        return plain.unionByName(_code_names(self.vocabulary, CATEGORIES).selectExpr("slot + 1 AS slot", "feature"))
+        """SQL for a sample's ``(slot, value)`` entries in slot order: age, then indicators or ids."""
+        entries, slot = [_entry(first_slot, "age")], first_slot + 1
+        for name, values in self.known.items():
+            number = self.id_of(name)
+            if self.one_hot:
+                entries.append(f"IF({number} < {len(values)}, {_entry(f'{slot} + {number}', '1')}, NULL)")
+            else:
+                entries.append(_entry(slot, number))
+            slot += len(values) if self.one_hot else 1
+        return f"array_compact(array({', '.join(entries)}))"
 
     def features(self, samples: DataFrame) -> Features:
-        cells = self.with_ids(samples).selectExpr("visit_id", f"inline({self.entries()})")
-        return Features(cells, self.names(), self.width)
+        return Features(samples.selectExpr("visit_id", f"inline({self.entries()})"), self.names)
 
 
 def _entry(slot: int | str, value: str) -> str:
-    return f"named_struct('slot', {slot}, 'value', {value})"
+    return f"named_struct('slot', {slot}, 'value', double({value}))"
 
 
 def encode_demographics(training: DataFrame, samples: DataFrame) -> DataFrame:
-    """Add to ``samples`` the category ids fitted on ``training``, and the same as one 0/1 array ``one_hot``."""
-    encoder = DemographicEncoder(training)
-    encoded = encoder.with_ids(samples).selectExpr("*", f"{encoder.indicator_entries(0, '1')} AS entries")
-    return encoded.withColumn("one_hot", scatter(F.col("entries"), encoder.n_indicators, F.lit(0))).drop("entries")
+    """Add to ``samples`` each ``<attribute>_id`` fitted on ``training``, and the same as one 0/1 array ``one_hot``."""
+    encoder = DemographicEncoder.fit(training)
+    flags = (f"{name}_id = {number}" for name, values in encoder.known.items() for number in range(len(values)))
+    with_ids = samples.selectExpr("*", *(f"{encoder.id_of(name)} AS {name}_id" for name in CATEGORIES))
+    return with_ids.selectExpr("*", f"CAST(array({', '.join(flags)}) AS array<int>) AS one_hot")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.execution import checkpointed, stored
+from wardline.functions.literals import text
 from wardline.functions.times import seconds_between
 from wardline.operators.codes import convert_icd, map_ndc, normalize_drug_names
 
@@ -25,7 +26,7 @@ def stack(frames: dict[str, DataFrame], name: str = "modality") -> DataFrame:
     parts = []
     for key, frame in frames.items():
         columns = ("CAST(code AS string) AS code" if mixed and column == "code" else column for column in frame.columns)
-        parts.append(frame.selectExpr(f"{key!r} AS {name}", *columns))
+        parts.append(frame.selectExpr(f"{text(key)} AS {name}", *columns))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 

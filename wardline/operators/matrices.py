@@ -1,98 +1,65 @@
 """Dense and nested layouts of a dataset, one row per sample even if it has no events.
 
-Everything stays sparse through shuffles and joins; the zeros are added in the last projection. A sample's entries are
-bounded by the vocabulary times the buckets.
+Everything stays sparse through shuffles and joins, and the zeros are added last. What is gathered per sample is
+bounded by the vocabulary times the buckets, not by the sample's events.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.arrays import collect_entries, pad, scatter, scatter_lines
-from wardline.operators.vocabulary import GENDER_IDS, PADDING, Vocabulary
+from wardline.functions.arrays import collect_entries, pad, pivot_array
+from wardline.functions.literals import position_among
+from wardline.operators.dense import Matrix, scatter
+from wardline.operators.vocabulary import GENDERS, PADDING, Vocabulary
 from wardline.settings import CHART, COND, DEMOGRAPHICS, LAB, MEDS, OUT, PROC, VALUED
 
 COLUMN_OF = {MEDS: "meds", PROC: "procedures", OUT: "outputs", CHART: "charts", LAB: "labs", COND: "diagnoses"}
 
 # After gender, the attributes whose ids make up a tensor row's ``demographics``, in order.
 NUMBERED_ATTRIBUTES = ("ethnicity", "insurance", "age")
-GENDER_ID = f"CASE gender {' '.join(f'WHEN {name!r} THEN {number}' for name, number in GENDER_IDS.items())} ELSE 0 END"
 
 
-class Matrix(NamedTuple):
-    """``rows`` has key columns and the array ``cells``, whose elements are called ``names``."""
-
-    rows: DataFrame
-    names: list[str]
-
-    def wide(self) -> DataFrame:
-        """One column per element. Spark ignores case in column names, so names equal but for case get a suffix."""
-        seen: Counter[str] = Counter()
-        columns = []
-        for position, name in enumerate(self.names):
-            seen[name.lower()] += 1
-            unique = name if seen[name.lower()] == 1 else f"{name}#{seen[name.lower()]}"
-            columns.append(f"cells[{position}] AS `{unique.replace('`', '``')}`")
-        return self.rows.selectExpr(*(key for key in self.rows.columns if key != "cells"), *columns)
+def _per_modality(numbers: dict[str, int]) -> str:
+    return f"CASE modality {' '.join(f'WHEN {modality!r} THEN {number}' for modality, number in numbers.items())} END"
 
 
 def slot_in(vocabulary: Vocabulary, modalities: Sequence[str]) -> str:
     """SQL for an encoded series row's place when the modalities' codes are laid side by side."""
-    starts = " ".join(f"WHEN {modality!r} THEN {start}" for modality, start in vocabulary.offsets(modalities).items())
-    return f"(CASE modality {starts} END + id - 1)"
+    return f"({_per_modality(vocabulary.offsets(modalities))} + id - 1)"
+
+
+def series_lines(
+    series: DataFrame, samples: DataFrame, vocabulary: Vocabulary, modalities: Sequence[str], n_buckets: int
+) -> DataFrame:
+    """Add to each sample ``lines``: per bucket, a value or 0 for every code of the ``modalities``, in that order."""
+    width = vocabulary.size(*modalities)
+    entries = collect_entries(f"bucket * {width} + {slot_in(vocabulary, modalities)}", "value").alias("lines")
+    packed = vocabulary.encode_series(series, modalities).groupBy("visit_id").agg(entries)
+    return scatter(samples.join(packed, "visit_id", "left"), {"lines": (n_buckets, width)})
 
 
 def dynamic_matrix(
     series: DataFrame, samples: DataFrame, vocabulary: Vocabulary, modalities: Sequence[str], n_buckets: int
 ) -> Matrix:
-    """One row per sample and bucket, with a value or 0 for every code of the ``modalities``, in that order."""
-    cells = vocabulary.encode_series(series.filter(F.col("modality").isin(*modalities)))
-    entries = collect_entries(slot_in(vocabulary, modalities), "value").alias("entries")
-    grid = samples.selectExpr("visit_id", f"explode(sequence(0, {n_buckets - 1})) AS bucket")
-    lines = grid.join(cells.groupBy("visit_id", "bucket").agg(entries), ["visit_id", "bucket"], "left")
-    names = vocabulary.prefixed_tokens(*modalities)
-    dense = scatter(F.col("entries"), len(names), F.lit(0.0))
-    return Matrix(lines.select("visit_id", "bucket", dense.alias("cells")), names)
-
-
-def _with_diagnosis_flags(samples: DataFrame, diagnoses: DataFrame, vocabulary: Vocabulary, into: str) -> DataFrame:
-    ids = vocabulary.encode(diagnoses, COND).groupBy("visit_id").agg(F.expr("sort_array(collect_set(id)) AS ids"))
-    entries = "transform(ids, id -> named_struct('slot', id - 1, 'value', 1)) AS entries"
-    return (
-        samples.join(ids, "visit_id", "left")
-        .selectExpr(*samples.columns, entries)
-        .withColumn(into, scatter(F.col("entries"), vocabulary.size(COND), F.lit(0)))
-        .drop("entries")
-    )
+    """``series_lines`` with one row per sample and bucket."""
+    lines = series_lines(series, samples.select("visit_id"), vocabulary, modalities, n_buckets)
+    rows = lines.selectExpr("visit_id", "posexplode(lines) AS (bucket, cells)")
+    return Matrix(rows, vocabulary.prefixed_tokens(*modalities))
 
 
-def static_matrix(diagnoses: DataFrame, samples: DataFrame, vocabulary: Vocabulary) -> Matrix:
-    """One row per sample, with a 0/1 flag for every diagnosis code."""
-    flags = _with_diagnosis_flags(samples.select("visit_id"), diagnoses, vocabulary, "cells")
-    return Matrix(flags, vocabulary.prefixed_tokens(COND))
+def _diagnosis_entries(diagnoses: DataFrame, vocabulary: Vocabulary, into: str) -> DataFrame:
+    entries = F.expr(f"collect_set(named_struct('slot', id - 1, 'value', 1)) AS {into}")
+    return vocabulary.encode(diagnoses, COND).groupBy("visit_id").agg(entries)
 
 
-def series_tensors(
-    series: DataFrame, samples: DataFrame, vocabulary: Vocabulary, modalities: Sequence[str], n_buckets: int
-) -> DataFrame:
-    """Add to each sample one bucket-by-code array per modality, under the names in ``COLUMN_OF``."""
-    names = {modality: COLUMN_OF[modality] for modality in modalities}
-    packed = (
-        vocabulary.encode_series(series)
-        .select("visit_id", "modality", "bucket", "id", "value")
-        .repartition("visit_id")
-        .groupBy("visit_id", "modality", "bucket")
-        .agg(collect_entries("id - 1", "value").alias("line"))
-        .groupBy("visit_id")
-        .agg(*(collect_entries("bucket", "line", f"modality = {key!r}").alias(name) for key, name in names.items()))
-    )
-    dense = {name: scatter_lines(F.col(name), n_buckets, vocabulary.size(key)) for key, name in names.items()}
-    return samples.join(packed, "visit_id", "left").withColumns(dense)
+def static_matrix(diagnoses: DataFrame, samples: DataFrame, vocabulary: Vocabulary) -> Matrix:
+    """One row per sample, with a 0/1 flag for every diagnosis code."""
+    rows = samples.select("visit_id").join(_diagnosis_entries(diagnoses, vocabulary, "cells"), "visit_id", "left")
+    return Matrix(scatter(rows, {"cells": (vocabulary.size(COND),)}), vocabulary.prefixed_tokens(COND))
 
 
 def modality_tensors(
@@ -103,14 +70,22 @@ def modality_tensors(
     modalities: Sequence[str],
     n_buckets: int,
 ) -> DataFrame:
-    """``series_tensors`` plus the flags ``diagnoses`` and the ids ``demographics``, in which 0 means missing."""
-    numbered = samples
-    for name in NUMBERED_ATTRIBUTES:
-        numbered = vocabulary.encode(numbered, name, name, f"{name}_id", how="left")
-    ids = ", ".join([GENDER_ID, *(f"coalesce({name}_id, 0)" for name in NUMBERED_ATTRIBUTES)])
-    described = numbered.selectExpr(*samples.columns, f"array({ids}) AS demographics")
-    flagged = _with_diagnosis_flags(described, diagnoses, vocabulary, COLUMN_OF[COND])
-    return series_tensors(series, flagged, vocabulary, modalities, n_buckets)
+    """Add to each sample a bucket-by-code array per modality and diagnosis flags, named as in ``COLUMN_OF``.
+
+    ``demographics`` holds the ids of gender and the ``NUMBERED_ATTRIBUTES``, with 0 for a missing value.
+    """
+    widths = {modality: vocabulary.size(modality) for modality in modalities}
+    slot = f"bucket * {_per_modality(widths)} + id - 1"
+    entries = (collect_entries(slot, "value", f"modality = {each!r}").alias(COLUMN_OF[each]) for each in modalities)
+    known = {"gender": GENDERS, **{name: vocabulary.tokens(name) for name in NUMBERED_ATTRIBUTES}}
+    ids = ", ".join(position_among(values, name) for name, values in known.items())
+    packed = (
+        samples.selectExpr("*", f"array({ids}) AS demographics")
+        .join(vocabulary.encode_series(series, modalities).groupBy("visit_id").agg(*entries), "visit_id", "left")
+        .join(_diagnosis_entries(diagnoses, vocabulary, COLUMN_OF[COND]), "visit_id", "left")
+    )
+    shapes = {COLUMN_OF[modality]: (n_buckets, width) for modality, width in widths.items()}
+    return scatter(packed, {**shapes, COLUMN_OF[COND]: (vocabulary.size(COND),)})
 
 
 def _sorted_with_repeats(rows: DataFrame, column: str, into: str) -> DataFrame:
@@ -120,6 +95,18 @@ def _sorted_with_repeats(rows: DataFrame, column: str, into: str) -> DataFrame:
     return rows.groupBy("visit_id", column).count().groupBy("visit_id").agg(listed)
 
 
+def _code_lines(series: DataFrame, key: str, fields: dict[str, dict[str, str]], n_buckets: int) -> DataFrame:
+    """Per visit and modality, a list in ``key`` order of records with one array over the buckets per field."""
+    measures = {name: sql for own in fields.values() for name, sql in own.items()}
+    lines = series.groupBy("visit_id", "modality", key).agg(
+        *(pivot_array("bucket", sql, n_buckets).alias(name) for name, sql in measures.items())
+    )
+    records = {each: f"IF(modality = {each!r}, struct({', '.join([key, *own])}), NULL)" for each, own in fields.items()}
+    return lines.groupBy("visit_id").agg(
+        *(F.expr(f"sort_array(collect_list({record})) AS {COLUMN_OF[each]}") for each, record in records.items())
+    )
+
+
 def nest_samples(
     series: DataFrame, diagnoses: DataFrame, samples: DataFrame, modalities: Sequence[str], n_buckets: int
 ) -> DataFrame:
@@ -128,28 +115,17 @@ def nest_samples(
     Each series has its ``code`` and ``signal`` and, where the modality has them, ``value`` and ``rate``. A sample
     without diagnoses lists ``PADDING``.
     """
-    measures = [name for name in ("signal", "value", "rate") if name in series.columns]
-    per_code = (
-        series.repartition("visit_id")
-        .groupBy("visit_id", "modality", "code")
-        .agg(*(collect_entries("bucket", name, f"{name} IS NOT NULL").alias(name) for name in measures))
-    )
-    lists = {}
-    for modality in modalities:
-        kept = [name for name in measures if name == "signal" or modality in (VALUED if name == "value" else (MEDS,))]
-        dense = [scatter(F.col(name), n_buckets, F.lit(0 if name == "signal" else 0.0)).alias(name) for name in kept]
-        record = F.when(F.expr(f"modality = {modality!r}"), F.struct("code", *dense))
-        lists[COLUMN_OF[modality]] = F.sort_array(F.collect_list(record))
-    packed = per_code.groupBy("visit_id").agg(*(listed.alias(name) for name, listed in lists.items()))
+    held_by = {"signal": modalities, "value": VALUED, "rate": [MEDS] if "rate" in series.columns else []}
+    fields = {each: {name: name for name, holders in held_by.items() if each in holders} for each in modalities}
     return (
         samples.join(_sorted_with_repeats(diagnoses, "code", "diagnoses"), "visit_id", "left")
-        .join(packed, "visit_id", "left")
+        .join(_code_lines(series, "code", fields, n_buckets), "visit_id", "left")
         .selectExpr(
             "visit_id",
             "label",
             *DEMOGRAPHICS,
             f"coalesce(diagnoses, array({PADDING!r})) AS diagnoses",
-            *(f"coalesce({name}, array()) AS {name}" for name in lists),
+            *(f"coalesce({COLUMN_OF[each]}, array()) AS {COLUMN_OF[each]}" for each in modalities),
         )
     )
 
@@ -162,35 +138,20 @@ def padded_code_matrices(
     heights: dict[str, int],
     n_buckets: int,
 ) -> DataFrame:
-    """Per sample, ``diagnosis_ids`` and each modality's code-by-bucket matrices ``<name>_ids`` and ``<name>_values``.
+    """Per sample, ``diagnosis_ids`` and the code-by-bucket matrices ``<modality>_ids`` and ``<modality>_values``.
 
     A matrix has a line for each of the sample's codes, holding the code's id where it has a signal. ``heights``
     gives each modality's padded size, such as the ``max_entries`` of ``shape_statistics``.
     """
-    names = {modality: COLUMN_OF[modality] for modality in heights if modality != COND}
-    line = "named_struct('ids', ids, 'values', values)"
-    packed = (
-        vocabulary.encode_series(series)
-        .repartition("visit_id")
-        .groupBy("visit_id", "modality", "id")
-        .agg(collect_entries("bucket", "id * signal").alias("ids"), collect_entries("bucket", "value").alias("values"))
-        .groupBy("visit_id")
-        .agg(*(collect_entries("id", line, f"modality = {key!r}").alias(name) for key, name in names.items()))
+    timed = [modality for modality in heights if modality != COND]
+    fields = {modality: {"ids": "id * signal", "values": "value"} for modality in timed}
+    matrices = (
+        pad(f"{COLUMN_OF[each]}.{part}", heights[each], f"array_repeat({zero}, {n_buckets})").alias(f"{each.lower()}_{part}")
+        for each in timed
+        for part, zero in (("ids", "0"), ("values", "0D"))
     )
-
-    def matrix(modality: str, part: str, zero: float):
-        fill = F.lit(zero)
-        lines = F.transform(names[modality], lambda entry: scatter(entry["value"][part], n_buckets, fill))
-        return pad(lines, heights[modality], F.array_repeat(fill, n_buckets)).alias(f"{names[modality]}_{part}")
-
-    diagnosis_ids = _sorted_with_repeats(vocabulary.encode(diagnoses, COND), "id", "diagnosis_ids")
     return (
-        samples.join(diagnosis_ids, "visit_id", "left")
-        .join(packed, "visit_id", "left")
-        .select(
-            "visit_id",
-            "label",
-            pad(F.col("diagnosis_ids"), heights[COND], F.lit(0)).alias("diagnosis_ids"),
-            *(matrix(modality, part, zero) for modality in names for part, zero in (("ids", 0), ("values", 0.0))),
-        )
+        samples.join(_sorted_with_repeats(vocabulary.encode(diagnoses, COND), "id", "listed"), "visit_id", "left")
+        .join(_code_lines(vocabulary.encode_series(series, timed), "id", fields, n_buckets), "visit_id", "left")
+        .select("visit_id", "label", pad("listed", heights[COND]).alias("diagnosis_ids"), *matrices)
     )

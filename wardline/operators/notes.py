@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions import literals
 from wardline.functions.text import CLAUSE_END, SENTENCE_END, canonical_phrase, phrase_pattern, strip
 from wardline.settings import require_choice
 
@@ -102,7 +103,7 @@ def _identify(matches: DataFrame, terms: Sequence[Term]) -> DataFrame:
     """Add the ``label`` and ``icd_code`` of the term that each ``ent`` matched."""
     by_phrase = {" ".join(term.phrase.lower().split()): term for term in terms}
     described = (
-        f"{phrase!r}, named_struct('label', {term.label!r}, 'icd_code', nullif({term.icd_code or ''!r}, ''))"
+        f"{literals.text(phrase)}, struct({literals.text(term.label)} AS label, {literals.text(term.icd_code)} AS icd_code)"
         for phrase, term in by_phrase.items()
     )
     term = F.try_element_at(F.expr(f"map({', '.join(described)})"), canonical_phrase(F.col("ent")))

@@ -6,6 +6,7 @@ retried task, and each purpose hashes differently, so draws made with one seed a
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,9 @@ from wardline.operators.ordering import Numbered, number_rows
 
 SPLITS = ("train", "valid", "test")
 
+# A lone rare sample may need as many copies as there are common ones, so copies are spread over tasks in lots.
+_COPIES_PER_ROW = 4096
+
 
 def _shuffled(samples: DataFrame, key: str, seed: int, purpose: str) -> Numbered:
     """The distinct keys, each with a random ``place``."""
@@ -82,31 +86,66 @@ def assign_batches(samples: DataFrame, size: int, seed: int = 0, key: str = "vis
     return samples.join(dealt, key, "left")
 
 
-def balancing_copies(samples: DataFrame, seed: int = 0, key: str = "visit_id") -> DataFrame:
-    """Add ``copies``: 1, plus the times that the sample is drawn to make the rarer label as common as the other.
+@dataclass(frozen=True)
+class LabelCounts:
+    """The number of samples per label and fold. Samples that are never held out count as fold -1."""
+
+    sizes: dict[tuple[int, int], int]
+
+    @classmethod
+    def of(cls, samples: DataFrame) -> LabelCounts:
+        counted = samples.groupBy("label", F.expr("coalesce(fold, -1)")).count()
+        return cls({(label, fold): size for label, fold, size in counted.collect()})
+
+    @property
+    def total(self) -> int:
+        return sum(self.sizes.values())
+
+    def outside(self, fold: int) -> list[int]:
+        """The negatives and the positives that train the model for a fold."""
+        return [sum(n for (each, other), n in self.sizes.items() if each == label and other != fold) for label in (0, 1)]
+
+    def before(self, label: int, fold: int) -> int:
+        """The samples that precede these in the order of label and then fold."""
+        return sum(size for group, size in self.sizes.items() if group < (label, fold))
+
+
+def copies_per_fold(
+    samples: DataFrame, counts: LabelCounts, n_folds: int, seed: int = 0, key: str = "visit_id"
+) -> DataFrame:
+    """Add the array ``copies``: how often the sample occurs in the balanced training set of each fold.
 
-    Learners take the column as a weight, which saves them from reading the same row several times.
+    The training samples of the rarer label are drawn uniformly, with replacement, until both labels are equally
+    common. In the order of label and fold they form one run, less the fold itself, so one numbering serves all folds.
+    Learners take the copies as weights, which saves them from reading a row several times.
     """
-    n_positive, n_negative = samples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if min(n_positive, n_negative) in (0, max(n_positive, n_negative)):
-        return samples.selectExpr("*", "1L AS copies")
-    places, n_rare = number_rows(samples.filter(f"label = {int(n_positive < n_negative)}").select(key), [key])
-    draws = (
-        samples.sparkSession.range(abs(n_positive - n_negative))
-        .groupBy(F.expr(f"pmod(xxhash64('oversample', {seed}L, id), {n_rare}) AS place"))
-        .agg(F.expr("count(*) AS draws"))
+    runs = []
+    for fold in range(n_folds):
+        sizes = counts.outside(fold)
+        rare = sizes.index(min(sizes))
+        held_out = counts.before(rare, fold), counts.sizes.get((rare, fold), 0)
+        runs.append((fold, max(sizes) - min(sizes) if all(sizes) else 0, counts.before(rare, -1), min(sizes), *held_out))
+    listed = ", ".join(f"struct({', '.join(f'{number}L' for number in run)})" for run in runs)
+    per_fold = ", ".join(f"1 + count_if(fold = {fold})" for fold in range(n_folds))
+    drawn = (
+        samples.sparkSession.range(max(n_draws for _, n_draws, *_ in runs))
+        .selectExpr("id", f"inline(array({listed})) AS (fold, n_draws, first_place, n_rare, gap_place, gap_size)")
+        .filter("id < n_draws")
+        .selectExpr("*", f"first_place + pmod(xxhash64('oversample', {seed}L, fold, id), n_rare) AS pick")
+        .groupBy(F.expr("IF(pick < gap_place, pick, pick + gap_size) AS place"))
+        .agg(F.expr(f"array({per_fold}) AS copies"))
     )
-    drawn = places.join(draws, "place").select(key, "draws")
-    return samples.join(drawn, key, "left").selectExpr(*samples.columns, "1 + coalesce(draws, 0) AS copies")
+    numbered = number_rows(samples, ["label", "fold", key]).rows
+    copies = f"coalesce(copies, array_repeat(1L, {n_folds})) AS copies"
+    return numbered.join(drawn, "place", "left").selectExpr(*samples.columns, copies)
 
 
 def oversample_minority(samples: DataFrame, seed: int = 0, key: str = "visit_id") -> DataFrame:
-    """The balanced set with one row per ``copy``, numbered from 0 for each sample."""
-    # A lone rare sample may need as many copies as there are common ones, so copies are spread out in blocks.
-    block = 4096
+    """The samples with the rarer label drawn up to the commoner one: one row per ``copy``, from 0 for each sample."""
+    unfolded = samples.selectExpr("struct(*) AS sample", key, "label", "CAST(NULL AS int) AS fold")
     return (
-        balancing_copies(samples, seed, key)
-        .selectExpr("*", f"explode(sequence(0L, copies - 1, {block})) AS first_copy")
+        copies_per_fold(unfolded, LabelCounts.of(unfolded), 1, seed, key)
+        .selectExpr("*", f"explode(sequence(0L, copies[0] - 1, {_COPIES_PER_ROW})) AS first_copy")
         .repartition(key, "first_copy")
-        .selectExpr(*samples.columns, f"explode(sequence(first_copy, least(first_copy + {block}, copies) - 1)) AS copy")
+        .selectExpr("sample.*", f"explode(sequence(first_copy, least(first_copy + {_COPIES_PER_ROW}, copies[0]) - 1)) AS copy")
     )

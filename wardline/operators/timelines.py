@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from wardline.execution import stored
-from wardline.functions.arrays import collect_entries, scatter
+from wardline.functions.arrays import pivot_array
 from wardline.functions.times import FIRST_YEAR, LAST_YEAR
+from wardline.operators.dense import Matrix
 from wardline.operators.events import stack
-from wardline.operators.matrices import Matrix
 from wardline.operators.summaries import top_codes
 from wardline.operators.vocabulary import build_vocabulary
 
@@ -81,9 +81,8 @@ def pivot_features(events: DataFrame, keys: Sequence[str], prefix: str, k: int,
     """
     cells = stored(events.groupBy(*keys, "code").agg(F.expr(f"{'max(1D)' if presence else 'avg(value)'} AS value")))
     chosen = build_vocabulary({prefix: top_codes(cells, k, "count(DISTINCT subject_id)")})
-    rows = chosen.encode(cells, prefix).groupBy(*keys).agg(collect_entries("id - 1", "value").alias("entries"))
-    dense = scatter(F.col("entries"), chosen.size(prefix), F.expr("CAST(NULL AS double)"))
-    return Matrix(rows.select(*keys, dense.alias("cells")), chosen.prefixed_tokens(prefix))
+    values = pivot_array("id - 1", "value", chosen.size(prefix), fill="NULL").alias("cells")
+    return Matrix(chosen.encode(cells, prefix).groupBy(*keys).agg(values), chosen.prefixed_tokens(prefix))
 
 
 def pivot_multilabel(events: DataFrame, keys: Sequence[str], prefix: str, labels: str, k: int) -> Matrix:
@@ -101,7 +100,5 @@ def pivot_multilabel(events: DataFrame, keys: Sequence[str], prefix: str, labels
         .agg(F.expr("count(*) AS n_rows"))
     )
     chosen = build_vocabulary({prefix: top_codes(counts, k, "sum(n_rows)")})
-    entries = collect_entries("id - 1", "1", where="id IS NOT NULL").alias("entries")
-    rows = chosen.encode(counts, prefix, how="left").groupBy(*keys).agg(entries)
-    dense = scatter(F.col("entries"), chosen.size(prefix), F.lit(0))
-    return Matrix(rows.select(*keys, dense.alias("cells")), chosen.prefixed_tokens(prefix))
+    flags = pivot_array("id - 1", "1", chosen.size(prefix)).alias("cells")
+    return Matrix(chosen.encode(counts, prefix, how="left").groupBy(*keys).agg(flags), chosen.prefixed_tokens(prefix))

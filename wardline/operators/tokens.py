@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from wardline.execution import broadcast_if_small, literal_frame
 from wardline.functions.arrays import pad
-from wardline.operators.matrices import GENDER_ID
+from wardline.functions.literals import position_among
 from wardline.operators.ordering import exact_percentiles
-from wardline.operators.vocabulary import build_vocabulary
+from wardline.operators.vocabulary import build_vocabulary, category_values
 
 PAD, CLS, SEP = 0, 1, 2
 SPECIAL_TOKENS = {"PAD": PAD, "CLS": CLS, "SEP": SEP}
 UNKNOWN_TOKEN = "UNK"
 
-# Each list that repeats one number per token, and the attribute that it encodes.
-PER_TOKEN = {"ages": "age", "genders": "gender", "ethnicities": "ethnicity", "insurances": "insurance"}
+# The lists that repeat one demographic number for every token.
+PER_TOKEN = ("ages", "genders", "ethnicities", "insurances")
 
 
 def token_cells(cells: DataFrame) -> DataFrame:
@@ -114,16 +114,15 @@ def repeat_demographics(sequences: DataFrame, samples: DataFrame) -> DataFrame:
 
     Ethnicity and insurance count from 0 over the distinct values of all ``samples``, null first.
     """
-    numbered = ("ethnicity", "insurance")
-    # A marker in front of every real value leaves the empty text, which sorts first, to stand for null.
-    marks = [f"coalesce(concat('=', {name}), '') AS {name}_mark" for name in numbered]
-    vocabulary = build_vocabulary(samples=samples.selectExpr(*marks), attributes=[f"{name}_mark" for name in numbered])
-    encoded = sequences.selectExpr("*", *marks)
-    for name in numbered:
-        encoded = vocabulary.encode(encoded, f"{name}_mark", f"{name}_mark", f"{name}_id")
-    numbers = {"age": "age", "gender": f"greatest({GENDER_ID} - 1, 0)", **{name: f"{name}_id - 1" for name in numbered}}
-    lists = (f"array_repeat({numbers[attribute]}, size(tokens)) AS {name}" for name, attribute in PER_TOKEN.items())
-    return encoded.selectExpr(*sequences.columns, *lists)
+    found = category_values(samples, ("ethnicity", "insurance"))
+
+    def number_of(attribute: str) -> str:
+        values = {pair["value"] for pair in found if pair["attribute"] == attribute}
+        return f"{position_among(sorted(values - {None}), attribute)} - {int(None not in values)}"
+
+    numbers = ("age", "IF(gender = 'F', 1, 0)", number_of("ethnicity"), number_of("insurance"))
+    lists = (f"array_repeat({number}, size(tokens)) AS {name}" for name, number in zip(PER_TOKEN, numbers))
+    return sequences.selectExpr("*", *lists)
 
 
 def pad_sequences(sequences: DataFrame, length: int | None = None) -> DataFrame:
@@ -139,10 +138,9 @@ def pad_sequences(sequences: DataFrame, length: int | None = None) -> DataFrame:
     def per_part(number: str) -> str:
         return f"flatten(transform(_ends, (stop, part) -> array_repeat({number}, stop - coalesce(get(_ends, part - 1), 0))))"
 
-    zero = F.lit(0)
-    padded = {name: pad(F.col(name), length, zero) for name in ("tokens", *PER_TOKEN) if name in sequences.columns}
+    padded = {name: pad(name, length) for name in ("tokens", *PER_TOKEN) if name in sequences.columns}
     added = {
-        "mask": pad(F.expr("array_repeat(1, size(tokens))"), length, zero),
+        "mask": pad("array_repeat(1, size(tokens))", length),
         "positions": F.expr(per_part("part")),
         "segments": F.expr(per_part("part % 2")),
     }

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,64 +15,63 @@ from pyspark.sql.types import IntegralType
 
 from wardline import execution
 from wardline.execution import fetch_if_small, literal_frame, stored
-from wardline.operators.events import stack
+from wardline.functions.literals import text
 from wardline.operators.ordering import number_rows
 from wardline.settings import require
 
 PADDING = "<PAD>"
 CODE_PADDING = "zero_pad"
-GENDER_IDS = {"M": 1, "F": 2}
+# Genders have these places in every dataset.
+GENDERS = ("M", "F")
 
-_TOKEN_ORDER = ("number", "token")
+_SCHEMA = "kind string, token string, id int"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """``table`` holds ``kind``, ``token`` as text, and ``id`` from 1 within each kind; 0 is kept for padding.
 
-    ``listing`` holds the same rows if they are few enough to broadcast or to name columns after.
+    ``listing`` holds the same rows if they are few enough to broadcast and to name features after.
     """
 
     table: DataFrame
     sizes: dict[str, int]
     listing: pa.Table | None
 
-    def size(self, kind: str) -> int:
-        return self.sizes.get(kind, 0)
+    def size(self, *kinds: str) -> int:
+        return sum(self.sizes.get(kind, 0) for kind in kinds)
 
     def offsets(self, kinds: Sequence[str]) -> dict[str, int]:
         """Where each kind begins when the kinds are laid side by side."""
-        return {kind: sum(map(self.size, kinds[:position])) for position, kind in enumerate(kinds)}
+        return {kind: self.size(*kinds[:position]) for position, kind in enumerate(kinds)}
 
-    def tokens(self, kind: str) -> list[str | None]:
+    def tokens(self, kind: str) -> list[str]:
         """A kind's tokens in id order."""
-        require(self.listing is not None, "the vocabulary is too large to list; select fewer codes")
-        return self.listing.filter(pc.field("kind") == kind).sort_by("id")["token"].to_pylist()
+        require(self.listing is not None, "there are too many codes to make a feature of each; group or select them")
+        return self.listing.filter(pc.equal(self.listing["kind"], kind)).sort_by("id")["token"].to_pylist()
 
     def prefixed_tokens(self, *kinds: str) -> list[str]:
         """``<kind>_<token>`` for the kinds laid side by side."""
         return [f"{kind}_{token}" for kind in kinds for token in self.tokens(kind)]
 
-    def encode(self, frame: DataFrame, kind: str, column: str = "code", into: str = "id", how: str = "inner") -> DataFrame:
-        """Add the id of each row's ``column``. Unknown values lose their row, or get null if ``how`` is ``left``."""
-        ids = self._typed_like(frame, column).filter(f"kind = {kind!r}").selectExpr("_token", f"id AS {into}")
-        return frame.join(ids, F.expr(f"{column} = _token"), how).drop("_token")
+    def encode(self, events: DataFrame, kind: str, how: str = "inner") -> DataFrame:
+        """Add the ``id`` of each row's ``code``. Unknown codes lose their row, or get null if ``how`` is ``left``."""
+        return events.join(self._ids_for(events, [kind]).drop("modality"), "code", how)
 
-    def encode_series(self, series: DataFrame) -> DataFrame:
-        """Add the ``id`` of each row's ``code`` within its ``modality``."""
-        ids = self._typed_like(series, "code").selectExpr("kind AS modality", "_token AS code", "id")
-        return series.join(ids, ["modality", "code"])
+    def encode_series(self, series: DataFrame, modalities: Sequence[str]) -> DataFrame:
+        """The rows of the given modalities, with the ``id`` of their ``code``."""
+        return series.join(self._ids_for(series, modalities), ["modality", "code"])
 
     def with_padding(self, kinds: Sequence[str]) -> DataFrame:
         """The table as models read it: with the fixed gender ids, and ``PADDING`` as id 0 of every kind."""
-        fixed = [("gender", token, number) for token, number in GENDER_IDS.items()]
+        fixed = [("gender", token, number) for number, token in enumerate(GENDERS, 1)]
         fixed += [(kind, PADDING, 0) for kind in (*kinds, "gender")]
-        return self.table.unionByName(literal_frame(self.table.sparkSession, fixed, "kind string, token string, id int"))
+        return self.table.unionByName(literal_frame(self.table.sparkSession, fixed, _SCHEMA))
 
-    def _typed_like(self, frame: DataFrame, column: str) -> DataFrame:
-        table = self.table if self.listing is None else F.broadcast(self.table)
-        code_type = frame.schema[column].dataType.simpleString()
-        return table.selectExpr("kind", "id", f"try_cast(token AS {code_type}) AS _token")
+    def _ids_for(self, events: DataFrame, kinds: Sequence[str]) -> DataFrame:
+        code = f"try_cast(token AS {events.schema['code'].dataType.simpleString()}) AS code"
+        ids = self.table.filter(f"kind IN ({', '.join(map(text, kinds))})").selectExpr("kind AS modality", code, "id")
+        return ids if self.listing is None else F.broadcast(ids)
 
 
 def build_vocabulary(
@@ -83,33 +83,41 @@ def build_vocabulary(
     """Number distinct non-null values from 1 within each kind: numbers in numeric order, text in code-point order.
 
     The kinds are the keys of ``codes``, the modalities of ``series``, and the ``attributes`` columns of ``samples``.
+    A small vocabulary is numbered in the query that finds it; a larger one by ranges, like any other rows.
     """
 
-    def tokens(frame: DataFrame, kind: str, column: str) -> DataFrame:
-        number = column if isinstance(frame.schema[column].dataType, IntegralType) else "NULL"
-        text = "NULL" if number == column else column
-        values = (f"{kind} AS kind", f"CAST({number} AS bigint) AS number", f"CAST({text} AS string) AS token")
-        return frame.filter(f"{column} IS NOT NULL").selectExpr(*values)
+    def values(frame: DataFrame, kind: str, column: str) -> DataFrame:
+        number, word = (column, "NULL") if isinstance(frame.schema[column].dataType, IntegralType) else ("NULL", column)
+        typed = (f"{kind} AS kind", f"CAST({number} AS bigint) AS number", f"CAST({word} AS string) AS word")
+        return frame.filter(f"{column} IS NOT NULL").selectExpr(*typed)
 
-    parts = [tokens(frame, repr(kind), "code") for kind, frame in (codes or {}).items()]
-    parts += [] if series is None else [tokens(series, "modality", "code")]
-    parts += [tokens(samples, repr(name), name) for name in attributes]
-    distinct = stack(dict(enumerate(parts)), "_part").drop("_part").distinct()
-    columns = ("kind", "coalesce(token, CAST(number AS string)) AS token")
+    parts = [values(frame, text(kind), "code") for kind, frame in (codes or {}).items()]
+    parts += [] if series is None else [values(series, "modality", "code")]
+    parts += [values(samples, text(name), name) for name in attributes]
+    distinct = reduce(DataFrame.union, parts).distinct()
+    columns = ("kind", "coalesce(word, CAST(number AS string)) AS token")
 
-    in_kind = f"row_number() OVER (PARTITION BY kind ORDER BY {', '.join(_TOKEN_ORDER)}) AS id"
+    in_kind = "row_number() OVER (PARTITION BY kind ORDER BY number, word) AS id"
     listing = fetch_if_small(distinct.limit(execution.SMALL_ROWS + 1).selectExpr(*columns, in_kind))
     if listing is not None:
-        table = distinct.sparkSession.createDataFrame(listing, "kind string, token string, id int")
+        table = literal_frame(distinct.sparkSession, listing, _SCHEMA)
         return Vocabulary(table, dict(Counter(listing["kind"].to_pylist())), listing)
 
-    numbered = number_rows(distinct, ["kind", *_TOKEN_ORDER]).rows
+    numbered = number_rows(distinct, ["kind", "number", "word"]).rows
     spans = numbered.groupBy("kind").agg(F.min("place"), F.count("place")).collect()
-    first_place = f"map({', '.join(f'{kind!r}, {first}L' for kind, first, _ in spans)})[kind]"
+    first_place = f"map({', '.join(f'{text(kind)}, {first}L' for kind, first, _ in spans)})[kind]"
     table = stored(numbered.selectExpr(*columns, f"CAST(place - {first_place} + 1 AS int) AS id"))
     return Vocabulary(table, {kind: size for kind, _, size in spans}, None)
 
 
+def category_values(samples: DataFrame, attributes: Sequence[str], *by: str) -> list[dict]:
+    """The distinct ``attribute`` and ``value`` pairs, null included, of text columns that have few values."""
+    pairs = ", ".join(f"{text(name)}, {name}" for name in attributes)
+    found = fetch_if_small(samples.selectExpr(*by, f"stack({len(attributes)}, {pairs}) AS (attribute, value)").distinct())
+    require(found is not None, f"{list(attributes)} have too many distinct values to be categories")
+    return found.to_pylist()
+
+
 def empty_code_vocabulary(spark: SparkSession) -> DataFrame:
     """A ``code, id`` table that holds only the padding code."""
     return literal_frame(spark, [(CODE_PADDING, 0)], "code string, id int")
@@ -120,7 +128,7 @@ def extend_vocabulary(known: DataFrame, events: DataFrame) -> DataFrame:
 
     Known codes keep their ids, so models trained on them stay valid; new ones continue from the largest.
     """
-    added = build_vocabulary({"code": events.select("code").distinct().join(known, "code", "left_anti")})
+    added = build_vocabulary({"code": events.select("code").join(known, "code", "left_anti")})
     (last_id,) = known.selectExpr("coalesce(max(id), 0)").first()
     new_codes = added.table.selectExpr("token AS code", f"id + {last_id} AS id", "true AS is_new")
     return known.selectExpr("code", "id", "false AS is_new").unionByName(new_codes)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.execution import checkpointed, stored
 from wardline.operators import design, matrices, summaries
 from wardline.operators.codes import group_diagnoses
+from wardline.operators.dense import Matrix
 from wardline.operators.events import complete_infusions, visit_diagnoses
-from wardline.operators.matrices import NUMBERED_ATTRIBUTES, Matrix
+from wardline.operators.matrices import NUMBERED_ATTRIBUTES
 from wardline.operators.series import align_events, align_intervals, bucket_presence, in_buckets, select_samples
 from wardline.operators.vocabulary import Vocabulary, build_vocabulary
 from wardline.plans import datasets
@@ -141,16 +142,14 @@ def padded_code_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     padded = matrices.padded_code_matrices(
         data.series, data.diagnoses, data.samples, data.vocabulary, heights, data.n_buckets
     )
-    return padded.selectExpr(
-        "visit_id AS stay_id", "diagnosis_ids", "charts_ids AS chart_ids", "charts_values AS chart_values"
-    )
+    return _by_stay(padded.drop("label"))
 
 
 def _labelled_cells(data: Dataset, dynamic: design.Features, one_hot: bool) -> DataFrame:
     features = design.design_matrix(
         dynamic,
         design.diagnosis_features(data.diagnoses, data.vocabulary),
-        design.DemographicEncoder(data.samples, one_hot).features(data.samples),
+        design.DemographicEncoder.fit(data.samples, one_hot).features(data.samples),
     )
     return _by_stay(features.named_cells().join(data.samples.select("visit_id", "label"), "visit_id"))
 

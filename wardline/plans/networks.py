@@ -15,11 +15,11 @@ from wardline.models.networks import series_network, token_transformer
 from wardline.models.scoring import SequenceModel, save_model, score_batches, to_tensor
 from wardline.models.tabular import SAMPLE_COLUMNS
 from wardline.operators.cleaning import standardize_series
-from wardline.operators.matrices import COLUMN_OF, NUMBERED_ATTRIBUTES, series_tensors
+from wardline.operators.matrices import COLUMN_OF, NUMBERED_ATTRIBUTES, series_lines
 from wardline.operators.metrics import fold_report
 from wardline.operators.splits import assign_folds, random_split
 from wardline.operators.tokens import PER_TOKEN
-from wardline.operators.vocabulary import GENDER_IDS, build_vocabulary
+from wardline.operators.vocabulary import GENDERS, build_vocabulary
 from wardline.plans import datasets
 from wardline.plans.datasets import Dataset, prepare_dataset
 from wardline.plans.model_inputs import dataset_tensors
@@ -36,11 +36,9 @@ def score_dataset(dataset: Dataset, model: SequenceModel, workspace: Workspace)
 
     The features are the dataset's modalities side by side, each in the order of its codes.
     """
-    series, names = stored(dataset.series), [COLUMN_OF[modality] for modality in dataset.modalities]
-    samples = dataset.samples.select(*SAMPLE_COLUMNS)
-    tensors = series_tensors(series, samples, build_vocabulary(series=series), dataset.modalities, dataset.n_buckets)
-    lines = f"transform({names[0]}, (line, step) -> concat({', '.join(f'{name}[step]' for name in names)})) AS lines"
-    return workspace.write("predictions", score_batches(tensors.selectExpr(*SAMPLE_COLUMNS, lines), "lines", model))
+    series, samples = stored(dataset.series), dataset.samples.select(*SAMPLE_COLUMNS)
+    tensors = series_lines(series, samples, build_vocabulary(series=series), dataset.modalities, dataset.n_buckets)
+    return workspace.write("predictions", score_batches(tensors, "lines", model))
 
 
 def _save_trained(trained: Trained, samples: DataFrame, workspace: Workspace) -> DataFrame:
@@ -49,7 +47,7 @@ def _save_trained(trained: Trained, samples: DataFrame, workspace: Workspace) ->
     return run_together(
         workspace.spark,
         lambda: workspace.write("predictions", trained.predictions.join(samples, "visit_id")),
-        lambda: workspace.write_csv("training_history", trained.history.coalesce(1)),
+        lambda: workspace.write_csv("training_history", trained.history),
     )[0]
 
 
@@ -67,7 +65,7 @@ def save_network_predictions(
     tensors = dataset_tensors(replace(dataset, samples=samples, series=standardize_series(dataset.series)), vocabulary)
 
     timed = [COLUMN_OF[modality] for modality in dataset.modalities]
-    n_ids = [len(GENDER_IDS), *map(vocabulary.size, NUMBERED_ATTRIBUTES)]
+    n_ids = [len(GENDERS), *map(vocabulary.size, NUMBERED_ATTRIBUTES)]
 
     def inputs(rows: pa.RecordBatch) -> Block:
         *categories, age = to_tensor(rows["demographics"], np.int32).T
@@ -80,7 +78,7 @@ def save_network_predictions(
 
     networks = {kind: series_network(kind) for kind in kinds or [settings.learner]}
     schedule = Schedule(settings.epochs or Schedule.epochs, balance_labels=settings.oversample, seed=settings.seed)
-    trained = train_networks(tensors, inputs, networks, max(settings.folds, 1), schedule)
+    trained = train_networks(samples, tensors, inputs, networks, max(settings.folds, 1), schedule)
     return _save_trained(trained, samples.drop("is_valid"), workspace)
 
 
@@ -93,7 +91,7 @@ def save_transformer_predictions(tokenized: Tokenized, schedule: Schedule, depth
     def inputs(batch: pa.RecordBatch) -> Block:
         return {field: to_tensor(batch[field], np.int32) for field in (*fields, "mask")}
 
-    trained = train_networks(rows, inputs, {"transformer": token_transformer(n_ids.asDict(), depth)}, 1, schedule)
+    trained = train_networks(rows, rows, inputs, {"transformer": token_transformer(n_ids.asDict(), depth)}, 1, schedule)
     return _save_trained(trained, rows.select("visit_id", "label", *DEMOGRAPHICS), workspace)
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators import timelines
 from wardline.operators.codes import map_ndc
+from wardline.operators.dense import Matrix
 from wardline.operators.events import stack
-from wardline.operators.matrices import Matrix
 from wardline.plans.model_inputs import save_matrix
 from wardline.settings import COND, LAB, MEDS, PROC
 from wardline.sources.records import Records

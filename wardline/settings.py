@@ -148,7 +148,8 @@ class ModelSettings:
 
     ``folds`` of 0 holds out one fifth instead of cross-validating. ``split_by`` ``patient`` keeps a patient's visits
     on one side of every split. ``layout`` says whether tabular learners see each series collapsed over time or
-    bucket by bucket. ``trees``, ``depth`` and ``epochs`` default to a size that suits the learner.
+    bucket by bucket. ``trees``, ``depth`` and ``epochs`` default to a size that suits the learner. ``ridge``
+    makes logistic regression standardise its features and penalise them with that strength.
     """
 
     learner: str = "boosting"
@@ -160,6 +161,7 @@ class ModelSettings:
     trees: int | None = None
     depth: int | None = None
     epochs: int | None = None
+    ridge: float | None = None
 
     def __post_init__(self) -> None:
         require_choice("learner", self.learner, TABULAR_LEARNERS + SEQUENCE_LEARNERS)
@@ -167,8 +169,8 @@ class ModelSettings:
         require_choice("split_by", self.split_by, ("visit", "patient"))
         require_choice("oversample", self.oversample, (True, False))
         require(self.folds == 0 or self.folds >= 2, "folds must be 0, for one holdout, or at least 2")
-        sizes = (self.trees, self.depth, self.epochs)
-        require(all(size is None or size >= 1 for size in sizes), "trees, depth and epochs must be positive")
+        sizes = (self.trees, self.depth, self.epochs, self.ridge)
+        require(all(size is None or size > 0 for size in sizes), "trees, depth, epochs and ridge must be positive")
 
     @property
     def split_key(self) -> str:
