@@ -1,9 +1,12 @@
 """One local Spark session for all tests. ``TEST_DATA_DIR`` names the folder that holds the sample tables."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.awkward import awkward_records
+from tests.support import write_tables
 from wardline import Workspace, build_session
 
 
@@ -12,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny queries, for which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
@@ -42,6 +47,37 @@ def large_dir(data_root):
     return f"{data_root}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_records())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session")
+def folders(data_dir, awkward_dir, empty_dir):
+    return {"sample": data_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="session")
+def side_by_side(request):
+    """Runs all selected cases of a parametrised test at once, as tiny Spark jobs mostly wait for their planning."""
+    started = {}
+
+    def result_of(node, check):
+        for item in request.session.items:
+            if item.function is node.function and item.nodeid not in started:
+                started[item.nodeid] = pool.submit(check, **item.callspec.params)
+        return started[node.nodeid].result()
+
+    with ThreadPoolExecutor(5) as pool:
+        yield result_of
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "workspace"))

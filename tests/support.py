@@ -4,8 +4,12 @@ import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardline.execution import literal_frame
@@ -13,6 +17,15 @@ from wardline.sources.schemas import SCHEMAS, column_types
 
 ORIGIN = datetime(2150, 1, 1)
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
 
 def at(days=0.0, hours=0.0, seconds=0.0):
     """A time after midnight on 1 January 2150."""
@@ -29,6 +42,14 @@ def table(spark, name, *rows):
     return literal_frame(spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name])
 
 
+def write_tables(folder, tables):
+    """Save every source table from lists of dictionaries; tables and columns left out are empty."""
+    for name, schema in SCHEMAS.items():
+        fields = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in column_types(schema).items())
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), fields), Path(folder, f"{name}.parquet"))
+    return str(folder)
+
+
 def _order(value):
     if isinstance(value, dict):
         value = list(value.values())
@@ -85,6 +106,23 @@ def assert_matches_sql(result, statement, data_dir):
     assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())
 
 
+def read_report(workspace, name):
+    """A saved CSV report as a pandas frame."""
+    folder = Path(urlparse(workspace.location(name)).path)
+    return pd.concat(map(pd.read_csv, sorted(folder.glob("*.csv"))), ignore_index=True)
+
+
+def roc_area(predictions):
+    """The chance that a positive outranks a negative, from a pandas frame."""
+    positives = predictions.label == 1
+    n_positive, n_negative = positives.sum(), (~positives).sum()
+    return (predictions.prob.rank()[positives].sum() - n_positive * (n_positive + 1) / 2) / (n_positive * n_negative)
+
+
+def physical_plan(data):
+    return data._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -1,0 +1,89 @@
+import numpy as np
+import pytest
+
+from tests.support import read_report, roc_area, rows
+from wardline.models.averaging import Schedule, train_networks
+from wardline.models.layers import Parameters
+from wardline.models.networks import series_network, token_transformer
+from wardline.models.scoring import load_model, save_model, score_batches, to_tensor
+from wardline.plans import networks
+from wardline.settings import SEQUENCE_LEARNERS
+
+RANDOM = np.random.default_rng(0)
+BATCH = {
+    "series": RANDOM.normal(size=(3, 5, 4)),
+    "static": RANDOM.normal(size=(3, 6)),
+    "tokens": RANDOM.integers(0, 7, (3, 6)),
+    "mask": np.array([[1, 1, 1, 1, 1, 0], [1, 1, 0, 0, 0, 0], [1, 1, 1, 0, 0, 0]]),
+}
+NETWORKS = {kind: series_network(kind, 4) for kind in SEQUENCE_LEARNERS}
+NETWORKS["transformer"] = token_transformer({"tokens": 7}, depth=2, size=4)
+
+
+def drawn(network):
+    params = Parameters({}, np.random.default_rng(1))
+    network(params, BATCH)
+    return Parameters({name: params.rng.normal(0, 0.5, weight.shape) for name, weight in params.weights.items()})
+
+
+@pytest.mark.parametrize("kind", NETWORKS)
+def test_gradients_equal_finite_differences(kind):
+    network = NETWORKS[kind]
+    params, upstream = drawn(network), np.array([[1.0], [-2.0], [0.5]])
+    network(params, BATCH)[1](upstream)
+    for name, weight in params.weights.items():
+        numeric = np.zeros_like(weight)
+        for place in np.ndindex(weight.shape):
+            for step in (1e-6, -1e-6):
+                weight[place] += step
+                numeric[place] += (network(params, BATCH)[0] * upstream).sum() / (2 * step)
+                weight[place] -= step
+        np.testing.assert_allclose(params.gradients[name], numeric, atol=1e-5, err_msg=name)
+
+
+def test_padding_does_not_change_a_transformers_scores():
+    network = NETWORKS["transformer"]
+    params, alone = drawn(network), {field: values[1:2] for field, values in BATCH.items()}
+    np.testing.assert_allclose(network(params, BATCH)[0][1:2], network(params, alone)[0])
+
+
+@pytest.mark.parametrize("batch_size", [1, 4, 200])
+def test_a_saved_model_scores_every_sample_in_any_batch_size(spark, workspace, batch_size):
+    save_model(workspace, "model", lambda batch: batch[:, -1].sum(axis=1, keepdims=True))
+    tensors = spark.range(11).selectExpr("id", "array(array(9D, 9D), array(double(id), -1D)) AS lines")
+    scored = score_batches(tensors, "lines", load_model(workspace, "model"), batch_size)
+    assert rows(scored, "id", "logit") == [(number, number - 1) for number in range(11)]
+
+
+def test_shards_together_learn_an_order_of_events_and_repeat_exactly(spark):
+    early, late = "pmod(hash(id, 1), 100) / 50 - 1", "pmod(hash(id, 2), 100) / 50 - 1"
+    samples = spark.range(1600).selectExpr(
+        "id AS visit_id",
+        f"int({early} > {late}) AS label",
+        "int(id % 2) AS fold",
+        "id % 11 = 0 AS is_valid",
+        f"array(array({early}), array(0D), array({late})) AS series",
+    )
+
+    def train(data):
+        def inputs(batch):
+            return {"series": to_tensor(batch["series"], np.float32)}
+
+        schedule = Schedule(epochs=4, learning_rate=0.02)
+        return train_networks(samples, data, inputs, {"lstm": series_network("lstm")}, 2, schedule)
+
+    trained = train(samples)
+    predictions = trained.predictions.join(samples, "visit_id").toPandas()
+    assert len(predictions) == 1600 and roc_area(predictions) > 0.95
+    repeated = rows(train(samples.repartition(3)).predictions, "visit_id", "logit")
+    np.testing.assert_allclose(repeated, rows(trained.predictions, "visit_id", "logit"), atol=1e-4)
+
+
+@pytest.mark.parametrize("job", [networks.train_sequence_networks, networks.train_token_transformer])
+def test_jobs_predict_held_out_samples_and_stop_early(spark, large_dir, workspace, job):
+    scored = job(spark, large_dir, workspace.folder).toPandas()
+    for name, own in scored.groupby("network") if "network" in scored else [("transformer", scored)]:
+        assert own.stay_id.is_unique and roc_area(own) > 0.62, name
+        assert load_model(workspace, f"networks/{name}/fold_0").weights.any()
+    for _, epochs in read_report(workspace, "training_history").query("epoch > 0").groupby(["network", "fold"]):
+        assert epochs.epoch.max() - epochs.epoch[epochs.validation_loss.idxmin()] <= Schedule.patience

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import lru_cache, partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardline.session import shared_folder
+from wardline.sources import files
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -26,6 +27,8 @@ SMALL_BYTES = 32 * 1024 * 1024
 
 MAX_CONCURRENT_JOBS = 10
 
+_scratch_folder = lru_cache(files.scratch_folder)
+
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, so that it survives lost executors and is cheap to reuse."""
@@ -40,7 +43,7 @@ def stored(frame: DataFrame) -> DataFrame:
     cohort while that is small and shuffles it, splitting hot keys, once it is not.
     """
     spark = frame.sparkSession
-    path = f"{shared_folder(spark)}/scratch-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
-def text(value: str | None) -> str:
+def quoted(value: str | None) -> str:
     return "CAST(NULL AS string)" if value is None else f"'{value.translate(_ESCAPES)}'"
 
 
 def position_among(values: Sequence[str], column: str) -> str:
     """SQL for a column's place in a short list of values, from 1; 0 if it is null or not listed."""
-    listed = f"CAST(array({', '.join(map(text, values))}) AS array<string>)"
+    listed = f"CAST(array({', '.join(map(quoted, values))}) AS array<string>)"
     return f"coalesce(CAST(array_position({listed}, CAST({column} AS string)) AS int), 0)"

@@ -26,6 +26,9 @@ from wardline.operators.splits import LabelCounts
 
 Block = dict[str, np.ndarray]
 
+# Adam's usual decay rates (Kingma and Ba, 2015).
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.999
+
 _ROWS_PER_BLOCK = 256
 _MIN_ROWS_PER_SHARD, _MAX_ROWS_PER_SHARD = 200, 200_000
 # Weights are averaged in pieces, so that a group is this many numbers per shard however large the network is.
@@ -98,18 +101,20 @@ class _ShardEpoch:
             self.loss += importance @ np.logaddexp(0, (1 - 2 * batch["label"]) * self.run.logits(batch))
             self.n_validated += importance.sum()
         if self.learning:
-            for batch in _mini_batches(block, self.rng.permutation(np.flatnonzero(seen & (block["is_valid"] == 0))), size):
+            shuffled = self.rng.permutation(np.flatnonzero(seen & (block["is_valid"] == 0)))
+            for batch in _mini_batches(block, shuffled, size):
                 self._step(batch)
 
     def _step(self, batch: Block) -> None:
         params, labels = self.run.parameters(self.weights), batch["label"][:, None]
         logits, backward = self.run.network(params, batch)
-        backward(((sigmoid(logits) - labels) * self.run.label_weights[labels] / self.schedule.batch_size).astype(np.float32))
+        errors = (sigmoid(logits) - labels) * self.run.label_weights[labels]
+        backward((errors / self.schedule.batch_size).astype(np.float32))
         gradient = np.concatenate([params.gradients[name].ravel() for name in self.run.shapes])
         self.steps, self.n_trained = self.steps + 1, self.n_trained + len(labels)
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.001 * (gradient * gradient - self.square)
-        rate = self.schedule.learning_rate * math.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
+        self.mean += (1 - _MEAN_DECAY) * (gradient - self.mean)
+        self.square += (1 - _SQUARE_DECAY) * (gradient * gradient - self.square)
+        rate = self.schedule.learning_rate * math.sqrt(1 - _SQUARE_DECAY**self.steps) / (1 - _MEAN_DECAY**self.steps)
         self.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-8)
 
     def pieces(self, run_no: int) -> pa.RecordBatch:
@@ -170,7 +175,8 @@ def _shard(rows: DataFrame, n_rows: int, inputs: Callable[[pa.RecordBatch], Bloc
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_shards = max(1, min(cores, n_rows // _MIN_ROWS_PER_SHARD), math.ceil(n_rows / _MAX_ROWS_PER_SHARD))
     shuffled = rows.fillna(-1, "fold").repartition(n_shards, "visit_id")
-    return checkpointed(shuffled.sortWithinPartitions(F.expr(f"xxhash64({seed}L, visit_id)")).mapInArrow(pack, "block binary"))
+    in_random_order = shuffled.sortWithinPartitions(F.expr(f"xxhash64({seed}L, visit_id)"))
+    return checkpointed(in_random_order.mapInArrow(pack, "block binary"))
 
 
 def _score(shards: DataFrame, runs: list[Run], batch_size: int) -> DataFrame:
@@ -182,7 +188,8 @@ def _score(shards: DataFrame, runs: list[Run], batch_size: int) -> DataFrame:
             for run in best:
                 for batch in _mini_batches(block, np.flatnonzero(block["fold"] == run.fold), batch_size):
                     ids = batch["visit_id"]
-                    yield pa.record_batch({"network": [run.name] * len(ids), "visit_id": ids, "logit": run.logits(batch)})
+                    names = [run.name] * len(ids)
+                    yield pa.record_batch({"network": names, "visit_id": ids, "logit": run.logits(batch)})
 
     return shards.mapInArrow(score, "network string, visit_id bigint, logit double").selectExpr("*", PROB_FROM_LOGIT)
 
@@ -193,6 +200,49 @@ def _label_weights(counts: LabelCounts, fold: int, balance: bool) -> np.ndarray:
     return sizes.sum() / (2 * sizes) if balance and sizes.all() else np.ones(2)
 
 
+def _start_runs(
+    shards: DataFrame, networks: dict[str, Layer], counts: LabelCounts, n_folds: int, schedule: Schedule
+) -> list[Run]:
+    """A run per network and fold. Passing one sample through a network shows which weights it needs."""
+    example = next(_mini_batches(pickle.loads(shards.first().block), np.arange(1), 1))
+    runs = []
+    for name, network in networks.items():
+        drawn = Parameters({}, np.random.default_rng(abs(schedule.seed)))
+        network(drawn, example)
+        shapes = {key: weight.shape for key, weight in drawn.weights.items()}
+        weights = np.concatenate([weight.ravel() for weight in drawn.weights.values()])
+        for fold in range(n_folds):
+            label_weights = _label_weights(counts, fold, schedule.balance_labels)
+            runs.append(Run(name, fold, network, shapes, weights, label_weights))
+    return runs
+
+
+class _Best(NamedTuple):
+    loss: float | None
+    epoch: int
+    weights: np.ndarray
+
+
+def _train(shards: DataFrame, runs: list[Run], schedule: Schedule) -> list[tuple]:
+    """Leave each run with the weights of its best epoch, and return every epoch's validation loss."""
+    active, best, history = dict(enumerate(runs)), {}, []
+    for epoch in range(schedule.epochs + 1):
+        if not active:
+            break
+        for run_no, (loss, next_weights) in _run_epoch(shards, active, schedule, epoch).items():
+            run = runs[run_no]
+            history.append((run.name, run.fold, epoch, loss))
+            # Untrained weights are never kept, and without validation samples the latest are.
+            if epoch <= 1 or loss is None or loss < best[run_no].loss:
+                best[run_no] = _Best(loss, epoch, run.weights)
+            run.weights = next_weights
+            if epoch - best[run_no].epoch >= schedule.patience:
+                del active[run_no]
+    for run_no, kept in best.items():
+        runs[run_no].weights = kept.weights
+    return history
+
+
 def train_networks(
     samples: DataFrame,
     rows: DataFrame,
@@ -208,32 +258,7 @@ def train_networks(
     """
     counts = LabelCounts.of(samples)
     shards = _shard(rows, counts.total, inputs, schedule.seed)
-
-    runs = []
-    for (first_block,) in shards.take(1):
-        example = next(_mini_batches(pickle.loads(first_block), np.arange(1), 1))
-        for name, network in networks.items():
-            drawn = Parameters({}, np.random.default_rng(abs(schedule.seed)))
-            network(drawn, example)
-            shapes = {key: weight.shape for key, weight in drawn.weights.items()}
-            weights = np.concatenate([weight.ravel() for weight in drawn.weights.values()])
-            for fold in range(n_folds):
-                runs.append(Run(name, fold, network, shapes, weights, _label_weights(counts, fold, schedule.balance_labels)))
-
-    active, best, history = dict(enumerate(runs)), {}, []
-    for epoch in range(schedule.epochs + 1):
-        if not active:
-            break
-        for run_no, (loss, next_weights) in _run_epoch(shards, active, schedule, epoch).items():
-            run = runs[run_no]
-            history.append((run.name, run.fold, epoch, loss))
-            if epoch <= 1 or loss is None or loss < best[run_no][0]:
-                best[run_no] = loss, epoch, run.weights
-            run.weights = next_weights
-            if epoch - best[run_no][1] >= schedule.patience:
-                del active[run_no]
-    for run_no, (*_, weights) in best.items():
-        runs[run_no].weights = weights
-
-    losses = literal_frame(rows.sparkSession, history, "network string, fold int, epoch int, validation_loss double")
-    return Trained(_score(shards, runs, schedule.batch_size), losses, runs)
+    runs = _start_runs(shards, networks, counts, n_folds, schedule) if counts.total else []
+    losses = _train(shards, runs, schedule)
+    history = literal_frame(rows.sparkSession, losses, "network string, fold int, epoch int, validation_loss double")
+    return Trained(_score(shards, runs, schedule.batch_size), history, runs)

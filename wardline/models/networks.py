@@ -12,12 +12,13 @@ _STRONGEST_STEP = take_step(lambda x: x.argmax(1))
 
 
 def series_network(kind: str, size: int = 32) -> Layer:
-    """A network over the time-by-feature field ``series``. Hybrid and attention kinds also read the field ``static``."""
+    """A network over the time-by-feature field ``series``. Hybrid and attention kinds also read ``static``."""
     require_choice("network", kind, SEQUENCE_LEARNERS)
     if kind.endswith("cnn"):
         over_time = chain(layers.neighbourhoods(3), dense("convolution", size), relu, _STRONGEST_STEP)
     elif kind == "attention_lstm":
-        over_time = chain(layers.lstm("lstm", size), attention("attention", size, 1, asking=slice(-1, None)), _FIRST_STEP)
+        looking_back = attention("attention", size, heads=1, asking=slice(-1, None))
+        over_time = chain(layers.lstm("lstm", size), looking_back, _FIRST_STEP)
     else:
         over_time = chain(layers.lstm("lstm", size), _LAST_STEP)
     branches = [chain(dense("series", size, field="series"), over_time, dense("summary", size))]
@@ -26,7 +27,7 @@ def series_network(kind: str, size: int = 32) -> Layer:
     return chain(added(*branches), relu, dense("logit", 1))
 
 
-def token_transformer(n_ids: dict[str, int], depth: int = 2, size: int = 32, heads: int = 2) -> Layer:
+def token_transformer(n_ids: dict[str, int], depth: int = 1, size: int = 32, heads: int = 2) -> Layer:
     """A transformer encoder that classifies by its first token. ``n_ids`` sizes the embedding of each id field.
 
     Only the first token's output is used, so the last block works that one out alone.

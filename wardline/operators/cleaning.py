@@ -76,7 +76,8 @@ def standardize_series(series: DataFrame) -> DataFrame:
     scales = quartiles.selectExpr("code", "percentiles[1] AS median", "percentiles[2] - percentiles[0] AS spread")
     distance = "coalesce(try_divide(value - median, spread), sign(value - median))"
     scaled = f"IF(modality IN {MEASURED!r}, least(greatest({distance}, -3), 3), sign(value) * log1p(abs(value)))"
-    return series.join(broadcast_if_small(scales), "code", "left").withColumn("value", F.expr(scaled)).select(series.columns)
+    with_scales = series.join(broadcast_if_small(scales), "code", "left")
+    return with_scales.withColumn("value", F.expr(scaled)).select(series.columns)
 
 
 def select_features(events: DataFrame, code_list: DataFrame) -> DataFrame:

@@ -27,14 +27,14 @@ def build_visits(
 
     ``los`` is the source's own figure for a stay, and whole days for an admission.
     """
-    of_admission = ("race AS ethnicity", "insurance", "hospital_expire_flag")
+    keys, of_admission = ("subject_id", "hadm_id"), ("race AS ethnicity", "insurance", "hospital_expire_flag")
     if icustays is None:
         visits = admissions.selectExpr(
-            "hadm_id AS visit_id", "subject_id", "hadm_id", "admittime AS start_ts", "dischtime AS end_ts", *of_admission
+            "hadm_id AS visit_id", *keys, "admittime AS start_ts", "dischtime AS end_ts", *of_admission
         ).withColumn("los", days_between("start_ts", "end_ts").cast("double"))
     else:
         visits = icustays.selectExpr(
-            "stay_id AS visit_id", "subject_id", "hadm_id", "intime AS start_ts", "outtime AS end_ts", "los"
+            "stay_id AS visit_id", *keys, "intime AS start_ts", "outtime AS end_ts", "los"
         ).join(admissions.selectExpr("hadm_id", *of_admission), "hadm_id")
     adults = patients.filter(f"anchor_age >= {min_age}").selectExpr("subject_id", "anchor_age AS age", "gender", "dod")
     return visits.join(adults, "subject_id")
@@ -77,7 +77,9 @@ def label_length_of_stay(visits: DataFrame, days: int) -> DataFrame:
 
 def readmission_eligible(visits: DataFrame, grain: str) -> DataFrame:
     """The visits that the patient survived. A fatal visit is neither labelled nor counted as a return."""
-    return visits.filter("dod IS NULL OR CAST(dod AS timestamp_ntz) >= end_ts" if grain == ICU else "hospital_expire_flag = 0")
+    if grain == ICU:
+        return visits.filter("dod IS NULL OR CAST(dod AS timestamp_ntz) >= end_ts")
+    return visits.filter("hospital_expire_flag = 0")
 
 
 def label_readmission(visits: DataFrame, gap_days: int) -> DataFrame:
@@ -92,7 +94,8 @@ def label_readmission(visits: DataFrame, gap_days: int) -> DataFrame:
     def period(time: str) -> str:
         return f"floor(unix_date(CAST({time} AS date)) / {gap_days})"
 
-    nearest = "PARTITION BY subject_id, period, periods_ahead ORDER BY IF(periods_ahead = 0, start_ts, NULL) DESC, start_ts"
+    latest_or_earliest = "IF(periods_ahead = 0, start_ts, NULL) DESC, start_ts"
+    nearest = f"PARTITION BY subject_id, period, periods_ahead ORDER BY {latest_or_earliest}"
     candidates = (
         visits.filter("start_ts IS NOT NULL")
         .selectExpr("subject_id", "visit_id", "start_ts", "explode(array(0, 1)) AS periods_ahead")
@@ -151,7 +154,8 @@ def stay_demographics(icustays: DataFrame, admissions: DataFrame, patients: Data
     """ICU stays with their admission, their patient, and the patient's ``age`` in the year of entry."""
     stays = icustays.join(admissions, ["subject_id", "hadm_id"]).join(anchor_years(patients), "subject_id")
     age = "year(intime) - birth_year"
-    return stays.withColumnRenamed("race", "ethnicity").withColumn("age", F.expr(f"IF({age} < 0, {_MASKED_AGE}, {age})"))
+    aged = stays.withColumn("age", F.expr(f"IF({age} < 0, {_MASKED_AGE}, {age})"))
+    return aged.withColumnRenamed("race", "ethnicity")
 
 
 def label_death_scopes(stays: DataFrame) -> DataFrame:

@@ -47,7 +47,9 @@ def collapse_series(series: DataFrame, n_buckets: int) -> DataFrame:
     )
 
 
-def aggregate_features(series: DataFrame, vocabulary: Vocabulary, modalities: Sequence[str], n_buckets: int) -> Features:
+def aggregate_features(
+    series: DataFrame, vocabulary: Vocabulary, modalities: Sequence[str], n_buckets: int
+) -> Features:
     """One feature ``<modality>_<code>`` per code, holding its ``collapse_series``."""
     cells = vocabulary.encode_series(collapse_series(series, n_buckets), modalities)
     slot = f"{slot_in(vocabulary, modalities)} AS slot"
@@ -71,7 +73,9 @@ def diagnosis_features(diagnoses: DataFrame, vocabulary: Vocabulary) -> Features
 def design_matrix(*blocks: Features) -> Features:
     """Lay blocks of features side by side."""
     starts = accumulate((len(block.names) for block in blocks), initial=0)
-    cells = (block.cells.selectExpr("visit_id", f"slot + {start} AS slot", "value") for block, start in zip(blocks, starts))
+    cells = (
+        block.cells.selectExpr("visit_id", f"slot + {start} AS slot", "value") for block, start in zip(blocks, starts)
+    )
     return Features(reduce(DataFrame.union, cells), [name for block in blocks for name in block.names])
 
 

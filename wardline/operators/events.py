@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.execution import checkpointed, stored
-from wardline.functions.literals import text
+from wardline.functions.literals import quoted
 from wardline.functions.times import seconds_between
 from wardline.operators.codes import convert_icd, map_ndc, normalize_drug_names
 
@@ -26,7 +26,7 @@ def stack(frames: dict[str, DataFrame], name: str = "modality") -> DataFrame:
     parts = []
     for key, frame in frames.items():
         columns = ("CAST(code AS string) AS code" if mixed and column == "code" else column for column in frame.columns)
-        parts.append(frame.selectExpr(f"{text(key)} AS {name}", *columns))
+        parts.append(frame.selectExpr(f"{quoted(key)} AS {name}", *columns))
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
@@ -44,6 +44,20 @@ def with_offsets(events: DataFrame, cohort: DataFrame, distinct_by: list[str] |
     return joined.withColumns(offsets).drop("start_ts")
 
 
+def count_repeats(diagnoses: DataFrame) -> DataFrame:
+    """One row per admission and code, with the number of its ``repeats``.
+
+    Use it before ``visit_diagnoses`` unless the rows themselves are wanted: it bounds what each stay of an admission
+    receives by the vocabulary, however often the admission was billed.
+    """
+    return diagnoses.groupBy("hadm_id", "code", "icd_version").agg(F.expr("count(*) AS repeats"))
+
+
+def row_count(events: DataFrame) -> str:
+    """The SQL aggregate that counts events, whether or not their repeats have been counted already."""
+    return "sum(repeats)" if "repeats" in events.columns else "count(*)"
+
+
 def visit_diagnoses(diagnoses: DataFrame, cohort: DataFrame) -> DataFrame:
     """Each diagnosis row once per cohort visit of its admission. Diagnoses are billed per admission and untimed."""
     return diagnoses.join(cohort.select("hadm_id", "visit_id"), "hadm_id")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardline.functions.arrays import collect_entries, pad, pivot_array
 from wardline.functions.literals import position_among
 from wardline.operators.dense import Matrix, scatter
+from wardline.operators.events import row_count
 from wardline.operators.vocabulary import GENDERS, PADDING, Vocabulary
 from wardline.settings import CHART, COND, DEMOGRAPHICS, LAB, MEDS, OUT, PROC, VALUED
 
@@ -90,9 +91,10 @@ def modality_tensors(
 
 def _sorted_with_repeats(rows: DataFrame, column: str, into: str) -> DataFrame:
     """Per visit, its values in order. Repeats travel as counts and are spelled out only at the end."""
-    runs = f"sort_array(collect_list(struct({column} AS item, CAST(count AS int) AS times)))"
+    counted = rows.groupBy("visit_id", column).agg(F.expr(f"CAST({row_count(rows)} AS int) AS times"))
+    runs = f"sort_array(collect_list(struct({column} AS item, times)))"
     listed = F.expr(f"flatten(transform({runs}, run -> array_repeat(run.item, run.times))) AS {into}")
-    return rows.groupBy("visit_id", column).count().groupBy("visit_id").agg(listed)
+    return counted.groupBy("visit_id").agg(listed)
 
 
 def _code_lines(series: DataFrame, key: str, fields: dict[str, dict[str, str]], n_buckets: int) -> DataFrame:
@@ -145,10 +147,11 @@ def padded_code_matrices(
     """
     timed = [modality for modality in heights if modality != COND]
     fields = {modality: {"ids": "id * signal", "values": "value"} for modality in timed}
+    empty_lines = {"ids": f"array_repeat(0, {n_buckets})", "values": f"array_repeat(0D, {n_buckets})"}
     matrices = (
-        pad(f"{COLUMN_OF[each]}.{part}", heights[each], f"array_repeat({zero}, {n_buckets})").alias(f"{each.lower()}_{part}")
+        pad(f"{COLUMN_OF[each]}.{part}", heights[each], empty_line).alias(f"{each.lower()}_{part}")
         for each in timed
-        for part, zero in (("ids", "0"), ("values", "0D"))
+        for part, empty_line in empty_lines.items()
     )
     return (
         samples.join(_sorted_with_repeats(vocabulary.encode(diagnoses, COND), "id", "listed"), "visit_id", "left")

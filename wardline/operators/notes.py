@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions import literals
+from wardline.functions.literals import quoted
 from wardline.functions.text import CLAUSE_END, SENTENCE_END, canonical_phrase, phrase_pattern, strip
 from wardline.settings import require_choice
 
@@ -103,7 +103,7 @@ def _identify(matches: DataFrame, terms: Sequence[Term]) -> DataFrame:
     """Add the ``label`` and ``icd_code`` of the term that each ``ent`` matched."""
     by_phrase = {" ".join(term.phrase.lower().split()): term for term in terms}
     described = (
-        f"{literals.text(phrase)}, struct({literals.text(term.label)} AS label, {literals.text(term.icd_code)} AS icd_code)"
+        f"{quoted(phrase)}, struct({quoted(term.label)} AS label, {quoted(term.icd_code)} AS icd_code)"
         for phrase, term in by_phrase.items()
     )
     term = F.try_element_at(F.expr(f"map({', '.join(described)})"), canonical_phrase(F.col("ent")))
@@ -170,7 +170,8 @@ def mention_context(
         fields.append("(i >= clause.family OR i < size(clause.ents) - clause.family_after) IS TRUE AS is_family")
     if severity:
         fields.append("IF(i >= clause.severity, clause.grade, NULL) AS severity")
-    mentions = f"flatten(transform(_clauses, clause -> transform(clause.ents, (ent, i) -> struct({', '.join(fields)}))))"
+    of_clause = f"transform(clause.ents, (ent, i) -> struct({', '.join(fields)}))"
+    mentions = f"flatten(transform(_clauses, clause -> {of_clause}))"
 
     clauses = F.transform(F.split("text", CLAUSE_END), with_matches)
     with_terms = F.filter(clauses, lambda found: F.size(found["ents"]) > 0)

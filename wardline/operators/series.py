@@ -146,7 +146,8 @@ def medication_exposure(starts: DataFrame, settings: SeriesSettings) -> DataFram
     """
     doses = [name for name in ("value", "rate") if name in starts.columns]
     so_far = f"{_SERIES} ROWS UNBOUNDED PRECEDING"
-    carried = starts.selectExpr(*_CELL, "stop_hour", *(f"last({name}, true) OVER ({so_far}) AS {name}" for name in doses))
+    last_known = (f"last({name}, true) OVER ({so_far}) AS {name}" for name in doses)
+    carried = starts.selectExpr(*_CELL, "stop_hour", *last_known)
     active = f"bucket >= source AND bucket * {settings.bucket_hours} < stop_hour"
     return _spread(carried, settings.n_buckets).selectExpr(
         *_CELL,

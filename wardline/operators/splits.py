@@ -58,7 +58,7 @@ def random_split(
     key: str = "visit_id",
     valid_of_rest: bool = False,
 ) -> DataFrame:
-    """Add a random ``split``. The shares are of all keys and floored; ``valid_of_rest`` takes the test keys out first."""
+    """Add a random ``split``. Shares are of all keys, floored; ``valid_of_rest`` takes the test keys out first."""
     places, n = _shuffled(samples, key, seed, "split")
     n_rest = n - _share_of(n, test)
     n_valid = _share_of(n_rest if valid_of_rest else n, valid)
@@ -76,7 +76,9 @@ def apply_split(samples: DataFrame, saved: DataFrame, key: str = "visit_id") ->
     return samples.join(saved.select(key, "split"), key)
 
 
-def assign_batches(samples: DataFrame, size: int, seed: int = 0, key: str = "visit_id", among: str = "true") -> DataFrame:
+def assign_batches(
+    samples: DataFrame, size: int, seed: int = 0, key: str = "visit_id", among: str = "true"
+) -> DataFrame:
     """Deal the samples that meet the SQL condition ``among`` at random into full batches, numbered from 0.
 
     ``batch`` is null for the other samples and for those left over.
@@ -103,7 +105,10 @@ class LabelCounts:
 
     def outside(self, fold: int) -> list[int]:
         """The negatives and the positives that train the model for a fold."""
-        return [sum(n for (each, other), n in self.sizes.items() if each == label and other != fold) for label in (0, 1)]
+        totals = [0, 0]
+        for (label, other), size in self.sizes.items():
+            totals[label] += 0 if other == fold else size
+        return totals
 
     def before(self, label: int, fold: int) -> int:
         """The samples that precede these in the order of label and then fold."""
@@ -119,20 +124,28 @@ def copies_per_fold(
     common. In the order of label and fold they form one run, less the fold itself, so one numbering serves all folds.
     Learners take the copies as weights, which saves them from reading a row several times.
     """
-    runs = []
-    for fold in range(n_folds):
+
+    def draws_for(fold: int) -> dict[str, int]:
         sizes = counts.outside(fold)
         rare = sizes.index(min(sizes))
-        held_out = counts.before(rare, fold), counts.sizes.get((rare, fold), 0)
-        runs.append((fold, max(sizes) - min(sizes) if all(sizes) else 0, counts.before(rare, -1), min(sizes), *held_out))
-    listed = ", ".join(f"struct({', '.join(f'{number}L' for number in run)})" for run in runs)
+        return {
+            "fold": fold,
+            "n_draws": max(sizes) - min(sizes) if all(sizes) else 0,
+            "n_rare": min(sizes),
+            "first_place": counts.before(rare, -1),
+            "held_out_place": counts.before(rare, fold),
+            "n_held_out": counts.sizes.get((rare, fold), 0),
+        }
+
+    draws = [draws_for(fold) for fold in range(n_folds)]
+    listed = ", ".join(f"struct({', '.join(f'{n}L AS {name}' for name, n in draw.items())})" for draw in draws)
     per_fold = ", ".join(f"1 + count_if(fold = {fold})" for fold in range(n_folds))
     drawn = (
-        samples.sparkSession.range(max(n_draws for _, n_draws, *_ in runs))
-        .selectExpr("id", f"inline(array({listed})) AS (fold, n_draws, first_place, n_rare, gap_place, gap_size)")
+        samples.sparkSession.range(max(draw["n_draws"] for draw in draws))
+        .selectExpr("id", f"inline(array({listed}))")
         .filter("id < n_draws")
         .selectExpr("*", f"first_place + pmod(xxhash64('oversample', {seed}L, fold, id), n_rare) AS pick")
-        .groupBy(F.expr("IF(pick < gap_place, pick, pick + gap_size) AS place"))
+        .groupBy(F.expr("IF(pick < held_out_place, pick, pick + n_held_out) AS place"))
         .agg(F.expr(f"array({per_fold}) AS copies"))
     )
     numbered = number_rows(samples, ["label", "fold", key]).rows
@@ -143,9 +156,10 @@ def copies_per_fold(
 def oversample_minority(samples: DataFrame, seed: int = 0, key: str = "visit_id") -> DataFrame:
     """The samples with the rarer label drawn up to the commoner one: one row per ``copy``, from 0 for each sample."""
     unfolded = samples.selectExpr("struct(*) AS sample", key, "label", "CAST(NULL AS int) AS fold")
+    last_copy = f"least(first_copy + {_COPIES_PER_ROW}, copies[0]) - 1"
     return (
         copies_per_fold(unfolded, LabelCounts.of(unfolded), 1, seed, key)
         .selectExpr("*", f"explode(sequence(0L, copies[0] - 1, {_COPIES_PER_ROW})) AS first_copy")
         .repartition(key, "first_copy")
-        .selectExpr("sample.*", f"explode(sequence(first_copy, least(first_copy + {_COPIES_PER_ROW}, copies[0]) - 1)) AS copy")
+        .selectExpr("sample.*", f"explode(sequence(first_copy, {last_copy})) AS copy")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.execution import literal_frame
-from wardline.operators.events import stack
+from wardline.operators.events import row_count, stack
 from wardline.settings import CATEGORIES, VALUED
 
 # 2 ** 13 registers give distinct counts a standard error of about 1.2%.
@@ -40,27 +40,27 @@ def feature_summary(features: dict[str, DataFrame]) -> DataFrame:
 
     For measurements and drugs, ``missing_count`` and ``missing_pct`` count zeros, which later read as "no value".
     """
-    counted = {
-        modality: events.selectExpr(
-            "visit_id", "code", f"CAST({'value <=> 0' if modality in VALUED else 'NULL'} AS int) AS is_zero"
+
+    def summarise(modality: str, events: DataFrame) -> DataFrame:
+        zeros = "count_if(value = 0)" if modality in VALUED else "CAST(NULL AS bigint)"
+        per_visit = events.groupBy("code", "visit_id").agg(
+            F.expr(f"{row_count(events)} AS n"), F.expr(f"{zeros} AS zeros")
         )
-        .groupBy("code")
-        .agg(
-            F.expr("count(*) AS total_count"),
-            F.expr("count(*) / count(DISTINCT visit_id) AS mean_frequency"),
-            F.expr("sum(is_zero) AS missing_count"),
-            F.expr("100 * sum(is_zero) / count(*) AS missing_pct"),
+        return per_visit.groupBy("code").agg(
+            F.expr("sum(n) AS total_count"),
+            F.expr("sum(n) / count(*) AS mean_frequency"),
+            F.expr("sum(zeros) AS missing_count"),
+            F.expr("100 * sum(zeros) / sum(n) AS missing_pct"),
         )
-        for modality, events in features.items()
-    }
-    return stack(counted)
+
+    return stack({modality: summarise(modality, events) for modality, events in features.items()})
 
 
 def extraction_profile(event_sets: dict[str, DataFrame], name: str = "modality") -> DataFrame:
     """One row per set of events, even an empty one: rows, distinct visits and codes, and the most rows of a visit."""
     margins = {
         key: events.groupingSets([["visit_id"], ["code"]], "visit_id", "code")
-        .agg(F.expr("count(*) AS n"))
+        .agg(F.expr(f"{row_count(events)} AS n"))
         .selectExpr("IF(visit_id IS NULL, 0, n) AS visit_rows", "code IS NOT NULL AS is_code")
         for key, events in event_sets.items()
     }

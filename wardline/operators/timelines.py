@@ -81,8 +81,9 @@ def pivot_features(events: DataFrame, keys: Sequence[str], prefix: str, k: int,
     """
     cells = stored(events.groupBy(*keys, "code").agg(F.expr(f"{'max(1D)' if presence else 'avg(value)'} AS value")))
     chosen = build_vocabulary({prefix: top_codes(cells, k, "count(DISTINCT subject_id)")})
-    values = pivot_array("id - 1", "value", chosen.size(prefix), fill="NULL").alias("cells")
-    return Matrix(chosen.encode(cells, prefix).groupBy(*keys).agg(values), chosen.prefixed_tokens(prefix))
+    values = pivot_array("_code_id - 1", "value", chosen.size(prefix), fill="NULL").alias("cells")
+    rows = chosen.encode(cells, prefix, "_code_id").groupBy(*keys).agg(values)
+    return Matrix(rows, chosen.prefixed_tokens(prefix))
 
 
 def pivot_multilabel(events: DataFrame, keys: Sequence[str], prefix: str, labels: str, k: int) -> Matrix:
@@ -100,5 +101,6 @@ def pivot_multilabel(events: DataFrame, keys: Sequence[str], prefix: str, labels
         .agg(F.expr("count(*) AS n_rows"))
     )
     chosen = build_vocabulary({prefix: top_codes(counts, k, "sum(n_rows)")})
-    flags = pivot_array("id - 1", "1", chosen.size(prefix)).alias("cells")
-    return Matrix(chosen.encode(counts, prefix, how="left").groupBy(*keys).agg(flags), chosen.prefixed_tokens(prefix))
+    flags = pivot_array("_code_id - 1", "1", chosen.size(prefix)).alias("cells")
+    rows = chosen.encode(counts, prefix, "_code_id", how="left").groupBy(*keys).agg(flags)
+    return Matrix(rows, chosen.prefixed_tokens(prefix))

@@ -53,7 +53,8 @@ def quantile_tokens(cells: DataFrame, edges: DataFrame, n_bins: int = 4) -> Data
 def token_vocabulary(diagnoses: DataFrame, edges: DataFrame) -> DataFrame:
     """``id``, ``section`` and ``token``: the special tokens, then diagnoses, every bin's token, and the unknown one."""
     bins = edges.selectExpr("*", "explode(sequence(0, IF(edges IS NULL, 0, size(edges)))) AS bin_no")
-    vocabulary = build_vocabulary({"diagnosis": diagnoses, "value": bins.selectExpr(f"{_value_token('bin_no')} AS code")})
+    values = bins.selectExpr(f"{_value_token('bin_no')} AS code")
+    vocabulary = build_vocabulary({"diagnosis": diagnoses, "value": values})
     last_diagnosis = SEP + vocabulary.size("diagnosis")
     fixed = [(number, "special", token) for token, number in SPECIAL_TOKENS.items()]
     fixed.append((last_diagnosis + vocabulary.size("value") + 1, "unknown", UNKNOWN_TOKEN))
@@ -98,7 +99,7 @@ def token_sequences(
     return (
         samples.join(opening, "visit_id", "left")
         .join(measured, "visit_id", "left")
-        .selectExpr(*samples.columns, "coalesce(opening, array()) AS opening", "coalesce(measured, array()) AS measured")
+        .selectExpr(*samples.columns, *(f"coalesce({part}, array()) AS {part}" for part in ("opening", "measured")))
         .filter(f"size(opening) + size(measured) + {2 + n_buckets} < {max_length}")
         .selectExpr("*", body)
         .selectExpr(
@@ -136,7 +137,8 @@ def pad_sequences(sequences: DataFrame, length: int | None = None) -> DataFrame:
     part_ends = f"concat(filter(sequence(1, size(tokens)), place -> tokens[place - 1] = {SEP}), array({length}))"
 
     def per_part(number: str) -> str:
-        return f"flatten(transform(_ends, (stop, part) -> array_repeat({number}, stop - coalesce(get(_ends, part - 1), 0))))"
+        size = "stop - coalesce(get(_ends, part - 1), 0)"
+        return f"flatten(transform(_ends, (stop, part) -> array_repeat({number}, {size})))"
 
     padded = {name: pad(name, length) for name in ("tokens", *PER_TOKEN) if name in sequences.columns}
     added = {

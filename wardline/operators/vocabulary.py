@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType
 
 from wardline import execution
 from wardline.execution import fetch_if_small, literal_frame, stored
-from wardline.functions.literals import text
+from wardline.functions.literals import quoted
 from wardline.operators.ordering import number_rows
 from wardline.settings import require
 
@@ -54,9 +54,9 @@ class Vocabulary:
         """``<kind>_<token>`` for the kinds laid side by side."""
         return [f"{kind}_{token}" for kind in kinds for token in self.tokens(kind)]
 
-    def encode(self, events: DataFrame, kind: str, how: str = "inner") -> DataFrame:
-        """Add the ``id`` of each row's ``code``. Unknown codes lose their row, or get null if ``how`` is ``left``."""
-        return events.join(self._ids_for(events, [kind]).drop("modality"), "code", how)
+    def encode(self, events: DataFrame, kind: str, into: str = "id", how: str = "inner") -> DataFrame:
+        """Add the id of each row's ``code``. Unknown codes lose their row, or get null if ``how`` is ``left``."""
+        return events.join(self._ids_for(events, [kind]).selectExpr("code", f"id AS {into}"), "code", how)
 
     def encode_series(self, series: DataFrame, modalities: Sequence[str]) -> DataFrame:
         """The rows of the given modalities, with the ``id`` of their ``code``."""
@@ -70,7 +70,7 @@ class Vocabulary:
 
     def _ids_for(self, events: DataFrame, kinds: Sequence[str]) -> DataFrame:
         code = f"try_cast(token AS {events.schema['code'].dataType.simpleString()}) AS code"
-        ids = self.table.filter(f"kind IN ({', '.join(map(text, kinds))})").selectExpr("kind AS modality", code, "id")
+        ids = self.table.filter(f"kind IN ({', '.join(map(quoted, kinds))})").selectExpr("kind AS modality", code, "id")
         return ids if self.listing is None else F.broadcast(ids)
 
 
@@ -91,9 +91,9 @@ def build_vocabulary(
         typed = (f"{kind} AS kind", f"CAST({number} AS bigint) AS number", f"CAST({word} AS string) AS word")
         return frame.filter(f"{column} IS NOT NULL").selectExpr(*typed)
 
-    parts = [values(frame, text(kind), "code") for kind, frame in (codes or {}).items()]
+    parts = [values(frame, quoted(kind), "code") for kind, frame in (codes or {}).items()]
     parts += [] if series is None else [values(series, "modality", "code")]
-    parts += [values(samples, text(name), name) for name in attributes]
+    parts += [values(samples, quoted(name), name) for name in attributes]
     distinct = reduce(DataFrame.union, parts).distinct()
     columns = ("kind", "coalesce(word, CAST(number AS string)) AS token")
 
@@ -105,15 +105,16 @@ def build_vocabulary(
 
     numbered = number_rows(distinct, ["kind", "number", "word"]).rows
     spans = numbered.groupBy("kind").agg(F.min("place"), F.count("place")).collect()
-    first_place = f"map({', '.join(f'{text(kind)}, {first}L' for kind, first, _ in spans)})[kind]"
+    first_place = f"map({', '.join(f'{quoted(kind)}, {first}L' for kind, first, _ in spans)})[kind]"
     table = stored(numbered.selectExpr(*columns, f"CAST(place - {first_place} + 1 AS int) AS id"))
     return Vocabulary(table, {kind: size for kind, _, size in spans}, None)
 
 
 def category_values(samples: DataFrame, attributes: Sequence[str], *by: str) -> list[dict]:
     """The distinct ``attribute`` and ``value`` pairs, null included, of text columns that have few values."""
-    pairs = ", ".join(f"{text(name)}, {name}" for name in attributes)
-    found = fetch_if_small(samples.selectExpr(*by, f"stack({len(attributes)}, {pairs}) AS (attribute, value)").distinct())
+    pairs = ", ".join(f"{quoted(name)}, {name}" for name in attributes)
+    values = samples.selectExpr(*by, f"stack({len(attributes)}, {pairs}) AS (attribute, value)")
+    found = fetch_if_small(values.distinct())
     require(found is not None, f"{list(attributes)} have too many distinct values to be categories")
     return found.to_pylist()
 

@@ -16,8 +16,12 @@ def describe_coded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses, procedures and lab results with the titles that their dictionaries give them."""
     records = Records(spark, data_dir)
     sources = {COND: ("diagnoses_icd", "diagnosis"), PROC: ("procedures_icd", "procedure"), LAB: ("labevents", "item")}
+
+    def by_admission(table: str) -> DataFrame:
+        return records.events(table).withColumnRenamed("visit_id", "hadm_id")
+
     described = {
-        modality: codes.describe_codes(records.events(table), records.dictionary(kind)).withColumnRenamed("visit_id", "hadm_id")
+        modality: codes.describe_codes(by_admission(table), records.dictionary(kind))
         for modality, (table, kind) in sources.items()
     }
     return stack(described).select("modality", "subject_id", "hadm_id", "code", "icd_version", "title")

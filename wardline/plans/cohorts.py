@@ -97,7 +97,8 @@ def save_cohorts(
 
         def set_aside() -> None:
             if settings.task != "readmission":
-                folder.write("set_aside", cohorts.invalid_visits(visits[settings.grain, settings.min_age], settings.task))
+                everyone = visits[settings.grain, settings.min_age]
+                folder.write("set_aside", cohorts.invalid_visits(everyone, settings.task))
 
         return run_together(spark, save_visits, set_aside)[0]
 
@@ -170,7 +171,9 @@ def all_standard_cohorts(spark: SparkSession, data_dir: str, output_dir: str | N
     wanted = [CohortSettings(grain, task, days) for grain in (ICU, HOSPITAL) for task, days in tasks]
     saved = save_cohorts(Records(spark, data_dir), Workspace(spark, output_dir), wanted)
     summaries = (
-        cohort_summary(cohort).selectExpr(f"'{each.grain}' AS grain", f"'{each.task}' AS task", f"{each.days} AS gap_days", "*")
+        cohort_summary(cohort).selectExpr(
+            f"'{each.grain}' AS grain", f"'{each.task}' AS task", f"{each.days} AS gap_days", "*"
+        )
         for each, cohort in saved.items()
     )
     return reduce(DataFrame.unionByName, summaries)
@@ -189,7 +192,7 @@ def invalid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def censored_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 30-day readmission labels of admissions, marking the negatives that the end of the records may have caused."""
+    """Admissions' 30-day readmission labels, marking the negatives that the end of the records may have caused."""
     records = Records(spark, data_dir)
     cohort = build_cohort(records, HOSPITAL_READMISSION)
     flagged = cohorts.flag_censored(cohort, records.table("patients"), HOSPITAL_READMISSION.days)

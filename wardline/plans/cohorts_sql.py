@@ -6,7 +6,8 @@ _HOURS = "floor((epoch_us(end_ts) - epoch_us(start_ts)) / 3600e6)::BIGINT AS hou
 ICU_VISITS = f"""(
     SELECT *, {_DIED}, {_HOURS} FROM (
         SELECT stay_id AS visit_id, stay_id, s.subject_id, hadm_id, intime, outtime, intime AS start_ts,
-               outtime AS end_ts, if(isnan(los), NULL, los) AS los, anchor_age AS age, gender, race AS ethnicity, insurance, dod
+               outtime AS end_ts, if(isnan(los), NULL, los) AS los, anchor_age AS age, gender, race AS ethnicity,
+               insurance, dod
         FROM icustays s JOIN admissions USING (hadm_id) JOIN patients p ON p.subject_id = s.subject_id
         WHERE anchor_age >= 18))"""
 

@@ -73,7 +73,7 @@ def read_samples(records: Records, cohort: CohortSettings, series: SeriesSetting
 
 def build_dataset(features: FeatureTables, samples: DataFrame, settings: SeriesSettings) -> Dataset:
     if COND in features:
-        diagnoses = features[COND].join(samples, "visit_id", "left_semi").select("visit_id", "code")
+        diagnoses = features[COND].join(samples, "visit_id", "left_semi").drop("subject_id", "hadm_id")
     else:
         diagnoses = literal_frame(samples.sparkSession, [], "visit_id bigint, code string")
     modalities = tuple(modality for modality in features if modality != COND)
@@ -167,7 +167,8 @@ def hospital_readmission_dataset(
 
 def filled_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """ICU stays' first 48 hours of measurements in six-hour buckets, gaps filled and marked, with a mortality label."""
-    study = StudySettings(cohorts.ICU_MORTALITY, FeatureSettings((CHART,)), SeriesSettings(48, 6, gap_hours=2, fill=True))
+    window = SeriesSettings(48, 6, gap_hours=2, fill=True)
+    study = StudySettings(cohorts.ICU_MORTALITY, FeatureSettings((CHART,)), window)
     dataset = prepare_dataset(Records(spark, data_dir), study)
     labelled = dataset.series.join(dataset.samples.select("visit_id", "label"), "visit_id")
     return labelled.selectExpr("visit_id AS stay_id", "code AS itemid", "bucket", "signal", "value", "label")

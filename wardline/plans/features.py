@@ -24,10 +24,11 @@ _ICU_EXTRACTORS = {
 }
 
 
-def extract_modality(records: Records, cohort: DataFrame, grain: str, modality: str) -> DataFrame:
-    """The cohort's events of one modality, with their own codes and all their units."""
+def extract_modality(records: Records, cohort: DataFrame, grain: str, modality: str, compact: bool = True) -> DataFrame:
+    """The cohort's events of one modality, ungrouped and in all units. ``compact`` counts repeated diagnoses."""
     if modality == COND:
-        return events.extract_diagnoses(records.events("diagnoses_icd"), cohort, records.icd_map())
+        billed = records.events("diagnoses_icd")
+        return events.extract_diagnoses(events.count_repeats(billed) if compact else billed, cohort, records.icd_map())
     if grain == ICU:
         return _ICU_EXTRACTORS[modality](records.icu_events(modality), cohort)
     if modality == PROC:
@@ -38,18 +39,18 @@ def extract_modality(records: Records, cohort: DataFrame, grain: str, modality:
 
 
 def extract_features(
-    records: Records, cohort: DataFrame, grain: str, settings: FeatureSettings, for_series: bool = False
+    records: Records, cohort: DataFrame, grain: str, settings: FeatureSettings, compact: bool = False
 ) -> FeatureTables:
     """The chosen modalities' events, without the rare units of measurements.
 
-    Measurements are stored so that their units can be counted; ``for_series`` stores only what a series needs.
+    Measurements are stored so that their units can be counted. ``compact`` keeps only what series and summaries need.
     """
 
     def extract(modality: str) -> DataFrame:
-        extracted = extract_modality(records, cohort, grain, modality)
+        extracted = extract_modality(records, cohort, grain, modality, compact)
         if modality not in MEASURED:
             return extracted
-        readings = stored(extracted.select(events.CHART_READING) if for_series else extracted)
+        readings = stored(extracted.select(events.CHART_READING) if compact else extracted)
         return cleaning.keep_dominant_unit(readings, settings.unit_cutoff).drop("unit")
 
     return run_for_each(records.spark, settings.modalities_at(grain), extract)
@@ -61,7 +62,7 @@ def group_features(features: FeatureTables, grain: str, settings: FeatureSetting
     if grain == HOSPITAL:
         groupings[MEDS] = lambda rows: codes.group_medications(rows, settings.generic_drugs)
         groupings[PROC] = lambda rows: codes.filter_procedure_version(rows, settings.procedure_versions)
-    return {modality: groupings[modality](rows) if modality in groupings else rows for modality, rows in features.items()}
+    return {each: groupings[each](rows) if each in groupings else rows for each, rows in features.items()}
 
 
 def treat_outliers(features: FeatureTables, settings: FeatureSettings) -> FeatureTables:
@@ -75,7 +76,7 @@ def treat_outliers(features: FeatureTables, settings: FeatureSettings) -> Featur
 
 def prepare_features(records: Records, cohort: DataFrame, grain: str, settings: FeatureSettings) -> FeatureTables:
     """Extraction, grouping and outlier treatment in one go, for a dataset that does not keep its feature tables."""
-    extracted = extract_features(records, cohort, grain, settings, for_series=True)
+    extracted = extract_features(records, cohort, grain, settings, compact=True)
     return treat_outliers(group_features(extracted, grain, settings), settings)
 
 
@@ -223,6 +224,14 @@ def icu_feature_summary(spark: SparkSession, data_dir: str, output_dir: str | No
     return _summarised(spark, data_dir, output_dir, ICU).drop("missing_pct")
 
 
+def _save_selection(workspace: Workspace, selected: FeatureTables) -> DataFrame:
+    saved = (workspace / "selected").write_all(selected)
+    counts = {modality: rows.selectExpr("count(*) AS n_rows") for modality, rows in saved.items()}
+    workspace.write_csv("selection_report", stack(counts))
+    stacked = _stacked(saved, event_ts="timestamp_ntz")
+    return stacked.selectExpr("visit_id", "modality", "code", "event_ts AS event_time")
+
+
 def icu_feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the raw events of adult ICU stays whose codes a researcher listed, and how many remain per modality."""
     records, workspace = Records(spark, data_dir), Workspace(spark, output_dir)
@@ -230,16 +239,24 @@ def icu_feature_selection(spark: SparkSession, data_dir: str, output_dir: str |
 
     def selected(modality: str) -> DataFrame:
         if modality == COND:
-            roots = codes.group_diagnoses(extract_modality(records, cohort, ICU, COND))
+            roots = codes.group_diagnoses(extract_modality(records, cohort, ICU, COND, compact=False))
             return cleaning.select_features(roots, records.code_list("diagnosis"))
         listed = cleaning.select_features(records.icu_events(modality), records.code_list("item"))
         return listed.join(cohort, "visit_id", "left_semi")
 
-    saved = (workspace / "selected").write_all({modality: selected(modality) for modality in MODALITIES[ICU]})
-    counts = {modality: rows.selectExpr("count(*) AS n_rows") for modality, rows in saved.items()}
-    workspace.write_csv("selection_report", stack(counts))
-    stacked = _stacked(saved, event_ts="timestamp_ntz")
-    return stacked.selectExpr("visit_id AS stay_id", "modality", "code", "event_ts AS event_time")
+    saved = _save_selection(workspace, {modality: selected(modality) for modality in MODALITIES[ICU]})
+    return saved.withColumnRenamed("visit_id", "stay_id")
+
+
+def hospital_feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save adult admissions' diagnosis roots and extracted lab results whose codes a researcher listed."""
+    records = Records(spark, data_dir)
+    lists = {COND: records.code_list("diagnosis"), LAB: records.code_list("item")}
+    settings = FeatureSettings(tuple(lists))
+    extracted = extract_features(records, _adult_visits(records, HOSPITAL), HOSPITAL, settings)
+    features = group_features(extracted, HOSPITAL, settings)
+    selected = {modality: cleaning.select_features(features[modality], listed) for modality, listed in lists.items()}
+    return _save_selection(Workspace(spark, output_dir), selected).withColumnRenamed("visit_id", "hadm_id")
 
 
 def clip_chart_outliers(
@@ -266,18 +283,40 @@ def remove_lab_outliers(
     )
 
 
+def _diagnosis_code_sets(extracted: DataFrame) -> FeatureTables:
+    diagnoses = stored(extracted.drop("subject_id", "hadm_id"))
+    return {
+        **{f"ICD{version}": diagnoses.filter(f"icd_version = {version}") for version in (9, 10)},
+        "CONVERTED": diagnoses.selectExpr("visit_id", "icd10_code AS code", "repeats"),
+        "ROOT": diagnoses.selectExpr("visit_id", "root AS code", "repeats"),
+    }
+
+
 def icu_extraction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, stays and codes that ICU extraction yields, showing how conversion and grouping shrink the diagnoses."""
     records = Records(spark, data_dir)
     cohort = _adult_visits(records, ICU)
     code_sets = {modality: extract_modality(records, cohort, ICU, modality) for modality in MODALITIES[ICU]}
-    diagnoses = stored(code_sets.pop(COND))
-    code_sets |= {f"ICD{version}": diagnoses.filter(f"icd_version = {version}") for version in (9, 10)}
-    code_sets["CONVERTED"] = diagnoses.selectExpr("visit_id", "icd10_code AS code")
-    code_sets["ROOT"] = diagnoses.selectExpr("visit_id", "root AS code")
+    code_sets |= _diagnosis_code_sets(code_sets.pop(COND))
     return extraction_profile(code_sets, "code_set").selectExpr("code_set", "n_rows", "n_visits AS n_stays", "n_codes")
 
 
+def hospital_extraction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, admissions and codes that hospital extraction yields, by ICD version and before and after grouping."""
+    records = Records(spark, data_dir)
+    cohort = _adult_visits(records, HOSPITAL)
+    extracted = {modality: extract_modality(records, cohort, HOSPITAL, modality) for modality in MODALITIES[HOSPITAL]}
+    code_sets = {
+        LAB: extracted[LAB],
+        "DRUG": extracted[MEDS],
+        "GENERIC": extracted[MEDS].selectExpr("visit_id", "generic_name AS code"),
+        **{f"PROC{version}": codes.filter_procedure_version(extracted[PROC], [version]) for version in (9, 10)},
+        **_diagnosis_code_sets(extracted[COND]),
+    }
+    profile = extraction_profile(code_sets, "code_set")
+    return profile.selectExpr("code_set", "n_rows", "n_visits AS n_admissions", "n_codes")
+
+
 def approx_outlier_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every raw chart item, from a single pass, for choosing outlier bounds and bin edges."""
     percents = (2, 25, 50, 75, 98)

@@ -2,7 +2,9 @@
 
 from wardline.plans.cohorts_sql import CONVERTED_DIAGNOSES, HOSPITAL_DEATHS, ICU_DEATHS, union_all
 
-BEDSIDE_EVENTS = "(SELECT * REPLACE (if(isnan(rate), NULL, rate) AS rate, if(isnan(amount), NULL, amount) AS amount) FROM icu_events)"
+BEDSIDE_EVENTS = """(
+    SELECT * REPLACE (if(isnan(rate), NULL, rate) AS rate, if(isnan(amount), NULL, amount) AS amount)
+    FROM icu_events)"""
 DRUG_NAME = r"replace(regexp_replace(lower(coalesce(drug, '')), '^[ \t-\r]+|[ \t-\r]+$', '', 'g'), ' ', '_')"
 DOSE = r"""CASE WHEN regexp_full_match(dose_val_rx, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 THEN trim(dose_val_rx)::DOUBLE END"""
@@ -78,11 +80,16 @@ REPAIRED_LABS = """(
     FROM labevents l)"""
 
 
-def _labs(cohort: str) -> str:
-    results = f"""(
+def _lab_results(cohort: str) -> str:
+    return f"""(
         SELECT l.*, {seconds("charttime")} AS offset_s FROM {REPAIRED_LABS} l JOIN {cohort} USING (hadm_id)
         WHERE NOT isnan(valuenum) AND l.subject_id IN (SELECT subject_id FROM {cohort}))"""
-    return f"SELECT labevent_id, subject_id, hadm_id, itemid, charttime, offset_s, valuenum FROM {_main_units(results)}"
+
+
+def _labs(cohort: str) -> str:
+    return f"""
+        SELECT labevent_id, subject_id, hadm_id, itemid, charttime, offset_s, valuenum
+        FROM {_main_units(_lab_results(cohort))}"""
 
 
 def hospital_features(cohort: str) -> str:
@@ -122,7 +129,8 @@ RAW_ICU_EVENTS = f"""(
                      starttime, 1 FROM {BEDSIDE_EVENTS} WHERE kind IN ('input', 'output', 'procedure'))"""
 
 ICU_FEATURE_SELECTION = f"""
-    SELECT stay_id, modality, itemid::VARCHAR AS code, event_time FROM {RAW_ICU_EVENTS} JOIN {ICU_DEATHS} USING (stay_id)
+    SELECT stay_id, modality, itemid::VARCHAR AS code, event_time
+    FROM {RAW_ICU_EVENTS} JOIN {ICU_DEATHS} USING (stay_id)
     WHERE itemid IN (SELECT itemid FROM code_lookup WHERE kind = 'keep_item')
     UNION ALL SELECT stay_id, 'COND', root, NULL FROM {CONVERTED_DIAGNOSES} JOIN {ICU_DEATHS} USING (hadm_id)
     WHERE root IN (SELECT code FROM code_lookup WHERE kind = 'keep_diagnosis')"""
@@ -151,20 +159,47 @@ REMOVE_LAB_OUTLIERS = f"""
     SELECT labevent_id, hadm_id, itemid, charttime, valuenum
     FROM labs JOIN {percentiles("labs", "valuenum", (98,))} USING (itemid) WHERE valuenum <= cuts[1]"""
 
-_STAY_DIAGNOSES = f"{CONVERTED_DIAGNOSES} JOIN {ICU_DEATHS} USING (hadm_id)"
-_CODE_SETS = {
-    **{
+HOSPITAL_FEATURE_SELECTION = f"""
+    SELECT hadm_id, 'LAB' AS modality, itemid::VARCHAR AS code, charttime AS event_time FROM ({HOSPITAL_LAB_EXTRACTION})
+    WHERE itemid IN (SELECT itemid FROM code_lookup WHERE kind = 'keep_item')
+    UNION ALL SELECT hadm_id, 'COND', root, NULL FROM ({HOSPITAL_DIAGNOSIS_EXTRACTION})
+    WHERE root IN (SELECT code FROM code_lookup WHERE kind = 'keep_diagnosis')"""
+
+
+def _profile(cohort: str, visit: str, visits: str, code_sets: dict[str, tuple[str, str]]) -> str:
+    diagnoses = f"{CONVERTED_DIAGNOSES} JOIN {cohort} USING (hadm_id)"
+    diagnosis_sets = {
+        "ICD9": ("icd_code", f"{diagnoses} WHERE icd_version = 9"),
+        "ICD10": ("icd_code", f"{diagnoses} WHERE icd_version = 10"),
+        "CONVERTED": ("icd10_code", diagnoses),
+        "ROOT": ("root", diagnoses),
+    }
+    return union_all(
+        f"""SELECT '{name}' AS code_set, count(*) AS n_rows, count(DISTINCT {visit}) AS {visits},
+                   count(DISTINCT {code}) AS n_codes FROM {rows}"""
+        for name, (code, rows) in (code_sets | diagnosis_sets).items()
+    )
+
+
+ICU_EXTRACTION_PROFILE = _profile(
+    ICU_DEATHS,
+    "stay_id",
+    "n_stays",
+    {
         modality: ("code", f"{icu_features(ICU_DEATHS, all_units=True)} WHERE modality = '{modality}'")
         for modality in ("CHART", "OUT", "PROC", "MEDS")
     },
-    "ICD9": ("icd_code", f"{_STAY_DIAGNOSES} WHERE icd_version = 9"),
-    "ICD10": ("icd_code", f"{_STAY_DIAGNOSES} WHERE icd_version = 10"),
-    "CONVERTED": ("icd10_code", _STAY_DIAGNOSES),
-    "ROOT": ("root", _STAY_DIAGNOSES),
-}
-
-ICU_EXTRACTION_PROFILE = union_all(
-    f"""SELECT '{name}' AS code_set, count(*) AS n_rows, count(DISTINCT stay_id) AS n_stays,
-               count(DISTINCT {code}) AS n_codes FROM {rows}"""
-    for name, (code, rows) in _CODE_SETS.items()
+)
+
+HOSPITAL_EXTRACTION_PROFILE = _profile(
+    HOSPITAL_DEATHS,
+    "hadm_id",
+    "n_admissions",
+    {
+        "LAB": ("itemid", _lab_results(HOSPITAL_DEATHS)),
+        "DRUG": ("drug", f"({HOSPITAL_MEDICATION_EXTRACTION})"),
+        "GENERIC": ("generic_name", f"({HOSPITAL_MEDICATION_EXTRACTION})"),
+        "PROC9": ("icd_code", f"({HOSPITAL_PROCEDURE_EXTRACTION}) WHERE icd_version = 9"),
+        "PROC10": ("icd_code", f"({HOSPITAL_PROCEDURE_EXTRACTION}) WHERE icd_version = 10"),
+    },
 )

@@ -10,7 +10,7 @@ from wardline.execution import checkpointed, stored
 from wardline.operators import design, matrices, summaries
 from wardline.operators.codes import group_diagnoses
 from wardline.operators.dense import Matrix
-from wardline.operators.events import complete_infusions, visit_diagnoses
+from wardline.operators.events import complete_infusions, count_repeats, visit_diagnoses
 from wardline.operators.matrices import NUMBERED_ATTRIBUTES
 from wardline.operators.series import align_events, align_intervals, bucket_presence, in_buckets, select_samples
 from wardline.operators.vocabulary import Vocabulary, build_vocabulary
@@ -27,13 +27,16 @@ _FIRST_DAY_WITH_GAP = SeriesSettings(24, 4, gap_hours=2)
 _FIRST_TWO_DAYS = SeriesSettings(48, 6, gap_hours=2)
 
 
+def _raw_diagnoses(records: Records, samples: DataFrame) -> DataFrame:
+    return visit_diagnoses(count_repeats(records.events("diagnoses_icd")), samples)
+
+
 def raw_dataset(records: Records, window: SeriesSettings, modalities: Sequence[str]) -> Dataset:
     """ICU mortality samples with their events as recorded: repeats and all units kept, diagnoses unconverted."""
     samples = read_samples(records, ICU_MORTALITY, window)
-    events = {
-        modality: visit_diagnoses(records.events("diagnoses_icd"), samples) if modality == COND else records.icu_events(modality)
-        for modality in modalities
-    }
+    events = {modality: records.icu_events(modality) for modality in modalities if modality != COND}
+    if COND in modalities:
+        events[COND] = _raw_diagnoses(records, samples)
     return build_dataset(events, samples, window)
 
 
@@ -69,7 +72,7 @@ def shape_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = {modality: bucket_presence(align_events(rows, samples), window) for modality, rows in points.items()}
     orders = in_buckets(align_intervals(complete_infusions(records.icu_events(MEDS)), samples), window)
     entries[MEDS] = orders.select("visit_id", "code", "order_id", "bucket").distinct()
-    entries[COND] = visit_diagnoses(records.events("diagnoses_icd"), samples)
+    entries[COND] = _raw_diagnoses(records, samples)
     return summaries.shape_statistics(entries, window.n_buckets)
 
 

@@ -82,10 +82,13 @@ def save_network_predictions(
     return _save_trained(trained, samples.drop("is_valid"), workspace)
 
 
-def save_transformer_predictions(tokenized: Tokenized, schedule: Schedule, depth: int, workspace: Workspace) -> DataFrame:
+def save_transformer_predictions(
+    tokenized: Tokenized, schedule: Schedule, depth: int, workspace: Workspace
+) -> DataFrame:
     """Train a transformer on the training split, stop early on the validation split, and score the test split."""
     fields = ("tokens", *PER_TOKEN, "positions", "segments")
-    rows = stored(tokenized.padded().selectExpr("*", "IF(split = 'test', 0, NULL) AS fold", "split = 'valid' AS is_valid"))
+    roles = ("IF(split = 'test', 0, NULL) AS fold", "split = 'valid' AS is_valid")
+    rows = stored(tokenized.padded().selectExpr("*", *roles))
     n_ids = rows.selectExpr(*(f"coalesce(max(array_max({field})), 0) + 1 AS {field}" for field in fields)).first()
 
     def inputs(batch: pa.RecordBatch) -> Block:
@@ -112,7 +115,9 @@ def train_sequence_networks(
     return predictions.selectExpr("network", "visit_id AS stay_id", "fold", *_SCORED)
 
 
-def train_token_transformer(spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 2) -> DataFrame:
+def train_token_transformer(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 1
+) -> DataFrame:
     """A transformer for ICU death on the padded token sequences; returns and saves the test split's predictions."""
     workspace, tokenized = Workspace(spark, output_dir), tokenize_icu_mortality(Records(spark, data_dir))
     predictions = save_transformer_predictions(tokenized, Schedule(epochs=10, batch_size=16), depth, workspace)

@@ -3,7 +3,8 @@
 _WHITE_SPACE = "' ' || chr(9) || chr(10) || chr(13)"
 
 _SENTENCES = rf"""(
-    SELECT note_id, note_type, (generate_subscripts(sentences, 1) - 1)::INT AS sentence_no, unnest(sentences) AS sentence
+    SELECT note_id, note_type, (generate_subscripts(sentences, 1) - 1)::INT AS sentence_no,
+           unnest(sentences) AS sentence
     FROM (SELECT *, [trim(piece, {_WHITE_SPACE})
                      FOR piece IN regexp_extract_all(text, '(?s).*?(?:[.!?][ \t\r\n]|$)')
                      IF trim(piece, {_WHITE_SPACE}) <> ''] AS sentences

@@ -70,7 +70,8 @@ def build_visit_sequences(
     if earlier:
         patients = stack({split: earlier.read(f"patients/{split}") for split in SPLITS}, "split")
     else:
-        patients = random_split(history.filter("code IS NOT NULL").select("subject_id").distinct(), seed=seed, key="subject_id")
+        coded = history.filter("code IS NOT NULL").select("subject_id").distinct()
+        patients = random_split(coded, seed=seed, key="subject_id")
     result = stored(apply_split(sequences, patients, "subject_id"))
 
     by_split = {split: result.filter(f"split = {split!r}") for split in SPLITS}

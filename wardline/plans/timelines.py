@@ -49,7 +49,9 @@ def yearly_lab_pivot(spark: SparkSession, data_dir: str, output_dir: str | None
     return save_matrix(Workspace(spark, output_dir), "yearly_labs", matrix).withColumnRenamed("cells", "means")
 
 
-def yearly_drug_class_pivot(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 50) -> DataFrame:
+def yearly_drug_class_pivot(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 50
+) -> DataFrame:
     """Save which of the ``k`` commonest drug classes each patient got in each year, with the period-return label."""
     records = Records(spark, data_dir)
     orders = _observed(records, map_ndc(records.events("prescriptions"), records.ndc_products(), every_name=False))

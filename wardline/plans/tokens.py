@@ -71,7 +71,8 @@ def token_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 def token_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save one labelled token sequence per sample, and a report of whom the length limit leaves in."""
     workspace, tokenized = Workspace(spark, output_dir), tokenize_icu_mortality(Records(spark, data_dir))
-    saved = workspace.write("token_sequences", tokens.repeat_demographics(tokenized.sequences, tokenized.dataset.samples))
+    described = tokens.repeat_demographics(tokenized.sequences, tokenized.dataset.samples)
+    saved = workspace.write("token_sequences", described)
     run_together(
         spark,
         lambda: workspace.write("token_vocabulary", tokenized.vocabulary),

@@ -57,7 +57,8 @@ PADDED_TOKEN_SEQUENCES = f"""
     kept AS (SELECT *, max(len(ids)) OVER () AS longest, {ordered_split("stay_id")} AS split FROM sequences),
     counted AS (
         SELECT stay_id, list(earlier::INT ORDER BY place) AS positions FROM (
-            SELECT stay_id, place, count(*) FILTER (ids[place] = 2) OVER (PARTITION BY stay_id ORDER BY place) AS earlier
+            SELECT stay_id, place,
+                   count(*) FILTER (ids[place] = 2) OVER (PARTITION BY stay_id ORDER BY place) AS earlier
             FROM (SELECT stay_id, ids, unnest(range(longest)) AS place FROM kept))
         GROUP BY stay_id)
     SELECT stay_id, label, split, list_resize(ids, longest, 0) AS tokens, {_REPEATED_LISTS}, positions,

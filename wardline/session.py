@@ -12,6 +12,8 @@ JOB_SETTINGS = {
     # Event tables compress to a few bytes a row, so even a small file or shuffle block is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Equal plan fragments then compile to the same class, whatever their place in a query.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Per-code sketches have a few thousand groups; the default of 128 would sort every input row instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Streams remember every measurement, which must spill to disk and be checkpointed as changes only.
@@ -23,17 +25,31 @@ JOB_SETTINGS = {
 }
 
 
+# These can be set only when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A study compiles several hundred plan fragments, and its folds and cohorts repeat many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
 def build_session(app_name: str = "wardline", master: str | None = None, **settings: str) -> SparkSession:
-    """Start or join a session, without the web UI unless ``settings`` turns it on."""
-    builder = SparkSession.builder.appName(app_name).config(map={"spark.ui.enabled": "false", **settings})
+    """Start or join a session with the library's settings, which ``settings`` override."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **settings})
     if master:
         builder = builder.master(master)
     return apply_job_settings(builder.getOrCreate())
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def apply_job_settings(spark: SparkSession) -> SparkSession:
-    """Apply each of ``JOB_SETTINGS`` for which the session has no value of its own."""
-    for key, value in JOB_SETTINGS.items():
+    """Apply ``JOB_SETTINGS``, and locally a fitting number of shuffle partitions, unless the session has its own."""
+    context = spark.sparkContext
+    on_one_machine = {"spark.sql.shuffle.partitions": str(2 * context.defaultParallelism)} if _is_local(spark) else {}
+    for key, value in {**JOB_SETTINGS, **on_one_machine}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -49,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = "file://" + tempfile.mkdtemp(prefix="wardline-")
     if not in_use:

@@ -60,7 +60,10 @@ def read_mapping(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 
 def read_shards(spark: SparkSession, path: str, schema: str, sep: str = ",", distinct: bool = True) -> DataFrame:
-    """Read every file of a folder, naming columns by position whatever the headers say, and drop repeated rows."""
-    options = {**_CSV_INPUT, "multiLine": "false", "enforceSchema": "true", "sep": sep}
+    """Read every file of a folder, naming columns by position whatever the headers say, and drop repeated rows.
+
+    An empty field is null, but a quoted empty text stays what it is.
+    """
+    options = {**_CSV_INPUT, "multiLine": "false", "enforceSchema": "true", "sep": sep, "nullValue": "\0"}
     rows = nan_to_null(spark.read.schema(schema).options(**options).csv(path), schema)
     return rows.distinct() if distinct else rows

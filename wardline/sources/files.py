@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def scratch_folder(spark: SparkSession, parent: str) -> str:
+    """Make a new, uniquely named folder that is removed again when the application ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file. Fails if it is already there."""
     system, location = _locate(spark, path)

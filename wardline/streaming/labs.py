@@ -11,7 +11,9 @@ from wardline.sources.schemas import as_events
 from wardline.streaming.feeds import start
 
 
-def start_lab_repair(labevents: DataFrame, admissions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
+def start_lab_repair(
+    labevents: DataFrame, admissions: DataFrame, folder: str, every: str | None = None
+) -> StreamingQuery:
     """Append each result exactly once, with the admission of its day if it came without one.
 
     The admissions are those known when the query starts.

@@ -27,7 +27,8 @@ def start_readmission_labels(
 
     def relabel(arrived: DataFrame, batch_no: int) -> None:
         earlier = table.changes(arrived.sparkSession).filter(f"batch_no < {batch_no}")
-        unlabelled = arrived.dropDuplicates(table.key).selectExpr("*", "CAST(NULL AS int) AS label", f"{batch_no}L AS batch_no")
+        once_each = arrived.dropDuplicates(table.key)
+        unlabelled = once_each.selectExpr("*", "CAST(NULL AS int) AS label", f"{batch_no}L AS batch_no")
         concerned = table.newest(earlier.join(arrived, "subject_id", "left_semi").unionByName(unlabelled)).persist()
         try:
             labelled = label_readmission(concerned.withColumnRenamed("label", "saved_label"), gap_days)
