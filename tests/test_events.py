@@ -89,6 +89,10 @@ def test_estimated_visits_are_within_five_percent(spark, large_dir):
     assert all(abs(got[3] - true[3]) <= max(2, 0.05 * true[3]) for got, true in zip(estimated, sorted(exact)))
 
 
+def test_a_code_without_any_visit_reaches_none(spark):
+    assert rows(summaries.estimate_code_reach(frame(spark, "visit_id bigint, code int", (None, 1)))) == [(1, 1, 0)]
+
+
 def test_a_rerun_with_other_settings_replaces_the_feature_tables(spark, tiny_dir, workspace):
     sizes = []
     for versions in ((9, 10), (10,)):

@@ -1,12 +1,15 @@
 import numpy as np
 import pytest
 
-from tests.support import read_report, roc_area, rows
+from tests.support import frame, read_report, roc_area, rows
 from wardline.models.averaging import Schedule, train_networks
 from wardline.models.layers import Parameters
 from wardline.models.networks import series_network, token_transformer
 from wardline.models.scoring import load_model, save_model, score_batches, to_tensor
+from wardline.models.tabular import SAMPLE_COLUMNS
+from wardline.operators.vocabulary import Vocabulary, build_vocabulary
 from wardline.plans import networks
+from wardline.plans.datasets import Dataset
 from wardline.settings import SEQUENCE_LEARNERS
 
 RANDOM = np.random.default_rng(0)
@@ -14,10 +17,11 @@ BATCH = {
     "series": RANDOM.normal(size=(3, 5, 4)),
     "static": RANDOM.normal(size=(3, 6)),
     "tokens": RANDOM.integers(0, 7, (3, 6)),
+    "ages": RANDOM.integers(0, 2, (3, 1)),
     "mask": np.array([[1, 1, 1, 1, 1, 0], [1, 1, 0, 0, 0, 0], [1, 1, 1, 0, 0, 0]]),
 }
 NETWORKS = {kind: series_network(kind, 4) for kind in SEQUENCE_LEARNERS}
-NETWORKS["transformer"] = token_transformer({"tokens": 7}, depth=2, size=4)
+NETWORKS["transformer"] = token_transformer({"tokens": 7, "ages": 2}, depth=2, size=4)
 
 
 def drawn(network):
@@ -55,6 +59,17 @@ def test_a_saved_model_scores_every_sample_in_any_batch_size(spark, workspace, b
     assert rows(scored, "id", "logit") == [(number, number - 1) for number in range(11)]
 
 
+def test_new_samples_are_laid_out_by_the_vocabulary_of_training(spark, workspace):
+    trained_on = build_vocabulary({"CHART": frame(spark, "code bigint", (5,), (7,))})
+    vocabulary = Vocabulary.from_table(workspace.write("vocabularies", trained_on.with_padding(["CHART"])))
+    cells = [(0, "CHART", 7, 1, 2.0), (0, "CHART", 6, 0, 100.0)]
+    series = frame(spark, "visit_id bigint, modality string, code bigint, bucket int, value double", *cells)
+    samples = spark.range(1).selectExpr(*(f"id AS {name}" for name in SAMPLE_COLUMNS))
+    dataset = Dataset(samples, series, series.limit(0), ("CHART",), 2)
+    scored = networks.score_dataset(dataset, lambda batch: batch.reshape(-1, 4) @ [1, 2, 3, 4], workspace, vocabulary)
+    assert rows(scored, "logit") == [(8,)]
+
+
 def test_shards_together_learn_an_order_of_events_and_repeat_exactly(spark):
     early, late = "pmod(hash(id, 1), 100) / 50 - 1", "pmod(hash(id, 2), 100) / 50 - 1"
     samples = spark.range(1600).selectExpr(

@@ -18,8 +18,8 @@ def collect_entries(slot: str, value: str, where: str = "true") -> Column:
 
 def pivot_array(position: str, value: str, length: int, fill: str = "0") -> Column:
     """Aggregate a group's rows into an array with each row's value at its position. For short arrays, like buckets."""
-    elements = (f"coalesce(first({value}) FILTER (WHERE {position} = {place}), {fill})" for place in range(length))
-    return F.expr(f"array({', '.join(elements)})" if length else f"array_repeat(first({value}), 0)")
+    elements = (f"coalesce(max(IF({position} = {place}, {value}, NULL)), {fill})" for place in range(length))
+    return F.expr(f"array({', '.join(elements)})" if length else f"array_repeat(max({value}), 0)")
 
 
 def pad(values: str, length: int, fill: str = "0") -> Column:

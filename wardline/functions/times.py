@@ -10,7 +10,7 @@ FIRST_YEAR, LAST_YEAR = 2008, 2019
 
 
 def _floored_seconds(start: str, end: str) -> str:
-    # The cast rounds toward zero, so a negative time with a fraction of a second needs one second less.
+    # The cast truncates toward zero, so a negative time with a fraction of a second needs one second less.
     elapsed = f"({end} - {start})"
     whole = f"CAST({elapsed} AS bigint)"
     return f"({whole} - CAST(CAST({whole} AS INTERVAL SECOND) > {elapsed} AS bigint))"

@@ -60,6 +60,7 @@ class Run:
     label_weights: np.ndarray
 
     def parameters(self, weights: np.ndarray) -> Parameters:
+        """Named views of a weight vector, which follow it when it is changed in place."""
         parts = np.split(weights, np.cumsum([math.prod(shape) for shape in self.shapes.values()])[:-1])
         return Parameters({name: part.reshape(shape) for (name, shape), part in zip(self.shapes.items(), parts)})
 
@@ -91,6 +92,7 @@ class _ShardEpoch:
         self.run, self.schedule, self.learning = run, schedule, epoch < schedule.epochs
         self.rng = np.random.default_rng([abs(schedule.seed), epoch])
         self.weights = run.weights.copy()
+        self.params = run.parameters(self.weights)
         self.mean, self.square = np.zeros_like(self.weights), np.zeros_like(self.weights)
         self.steps = self.n_trained = self.loss = self.n_validated = 0
 
@@ -106,11 +108,11 @@ class _ShardEpoch:
                 self._step(batch)
 
     def _step(self, batch: Block) -> None:
-        params, labels = self.run.parameters(self.weights), batch["label"][:, None]
-        logits, backward = self.run.network(params, batch)
+        labels = batch["label"][:, None]
+        logits, backward = self.run.network(self.params, batch)
         errors = (sigmoid(logits) - labels) * self.run.label_weights[labels]
         backward((errors / self.schedule.batch_size).astype(np.float32))
-        gradient = np.concatenate([params.gradients[name].ravel() for name in self.run.shapes])
+        gradient = np.concatenate([self.params.gradients[name].ravel() for name in self.run.shapes])
         self.steps, self.n_trained = self.steps + 1, self.n_trained + len(labels)
         self.mean += (1 - _MEAN_DECAY) * (gradient - self.mean)
         self.square += (1 - _SQUARE_DECAY) * (gradient * gradient - self.square)

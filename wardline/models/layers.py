@@ -79,12 +79,14 @@ def dense(name: str, size: int, field: str | None = None) -> Layer:
 
 
 def embedding(field: str, n_ids: int, size: int) -> Layer:
-    """A learnt vector for each id in one field of the batch."""
+    """A learnt vector for each id in one field of the batch. A field with one id per sample applies to all steps."""
 
     def apply(params, batch):
         table, ids = params.get(field, (n_ids, size), 0.02), batch[field]
 
         def backward(gradient):
+            if ids.shape[1] == 1:
+                gradient = gradient.sum(1)
             places = (ids.reshape(-1, 1).astype(np.intp) * size + np.arange(size)).ravel()
             sums = np.bincount(places, gradient.ravel(), table.size)
             params.gradients[field] = sums.reshape(table.shape).astype(table.dtype)

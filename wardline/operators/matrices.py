@@ -100,9 +100,8 @@ def _sorted_with_repeats(rows: DataFrame, column: str, into: str) -> DataFrame:
 def _code_lines(series: DataFrame, key: str, fields: dict[str, dict[str, str]], n_buckets: int) -> DataFrame:
     """Per visit and modality, a list in ``key`` order of records with one array over the buckets per field."""
     measures = {name: sql for own in fields.values() for name, sql in own.items()}
-    lines = series.groupBy("visit_id", "modality", key).agg(
-        *(pivot_array("bucket", sql, n_buckets).alias(name) for name, sql in measures.items())
-    )
+    arrays = (pivot_array("bucket", sql, n_buckets).alias(name) for name, sql in measures.items())
+    lines = series.repartition("visit_id").groupBy("visit_id", "modality", key).agg(*arrays)
     records = {each: f"IF(modality = {each!r}, struct({', '.join([key, *own])}), NULL)" for each, own in fields.items()}
     return lines.groupBy("visit_id").agg(
         *(F.expr(f"sort_array(collect_list({record})) AS {COLUMN_OF[each]}") for each, record in records.items())

@@ -6,6 +6,8 @@ code, so no group is larger than the number of buckets however many events a vis
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ UNKNOWN_DOSE = -1.0
 
 _CELL = ("visit_id", "code", "bucket")
 _SERIES = "PARTITION BY visit_id, code ORDER BY bucket"
+_SO_FAR = f"{_SERIES} ROWS UNBOUNDED PRECEDING"
 
 
 def visit_hours(cohort: DataFrame) -> DataFrame:
@@ -110,14 +113,17 @@ def bucket_intervals(aligned: DataFrame, settings: SeriesSettings) -> DataFrame:
     return orders.groupBy(*_CELL).agg(F.expr("avg(stop_hour) AS stop_hour"), *doses)
 
 
-def _spread(cells: DataFrame, n_buckets: int) -> DataFrame:
+def _spread(cells: DataFrame, n_buckets: int, carried: Sequence[str] = ()) -> DataFrame:
     """Repeat each cell up to the next cell of its series, and the first one back to bucket 0 too.
 
-    ``bucket`` becomes the bucket that a row stands for, and ``source`` the bucket of the cell that it repeats.
+    ``bucket`` becomes the bucket that a row stands for, and ``source`` the bucket of the cell that it repeats. A null
+    in a ``carried`` column takes the series' last known value. Partitioning by visit alone serves the window, and
+    also the joins and lists per sample that follow.
     """
     return (
-        cells.selectExpr(
-            "*",
+        cells.repartition("visit_id")
+        .selectExpr(
+            *(f"last({name}, true) OVER ({_SO_FAR}) AS {name}" if name in carried else name for name in cells.columns),
             f"IF(row_number() OVER ({_SERIES}) = 1, 0, bucket) AS since",
             f"lead(bucket, 1, {n_buckets}) OVER ({_SERIES}) - 1 AS until",
         )
@@ -145,11 +151,8 @@ def medication_exposure(starts: DataFrame, settings: SeriesSettings) -> DataFram
     forward, and before the first one an active drug has ``UNKNOWN_DOSE``.
     """
     doses = [name for name in ("value", "rate") if name in starts.columns]
-    so_far = f"{_SERIES} ROWS UNBOUNDED PRECEDING"
-    last_known = (f"last({name}, true) OVER ({so_far}) AS {name}" for name in doses)
-    carried = starts.selectExpr(*_CELL, "stop_hour", *last_known)
     active = f"bucket >= source AND bucket * {settings.bucket_hours} < stop_hour"
-    return _spread(carried, settings.n_buckets).selectExpr(
+    return _spread(starts, settings.n_buckets, carried=doses).selectExpr(
         *_CELL,
         f"CAST({active} AS int) AS signal",
         *(f"IF({active}, coalesce({name}, {UNKNOWN_DOSE}D), 0D) AS {name}" for name in doses),

@@ -38,6 +38,19 @@ class Vocabulary:
     sizes: dict[str, int]
     listing: pa.Table | None
 
+    @classmethod
+    def from_table(cls, saved: DataFrame) -> Vocabulary:
+        """The vocabulary whose ``with_padding`` table was saved."""
+        table = saved.filter("id > 0").select("kind", "token", "id")
+        listing = fetch_if_small(table)
+        if listing is None:
+            return cls(table, dict(table.groupBy("kind").count().collect()), None)
+        return cls.from_listing(saved.sparkSession, listing)
+
+    @classmethod
+    def from_listing(cls, spark: SparkSession, listing: pa.Table) -> Vocabulary:
+        return cls(literal_frame(spark, listing, _SCHEMA), dict(Counter(listing["kind"].to_pylist())), listing)
+
     def size(self, *kinds: str) -> int:
         return sum(self.sizes.get(kind, 0) for kind in kinds)
 
@@ -100,8 +113,7 @@ def build_vocabulary(
     in_kind = "row_number() OVER (PARTITION BY kind ORDER BY number, word) AS id"
     listing = fetch_if_small(distinct.limit(execution.SMALL_ROWS + 1).selectExpr(*columns, in_kind))
     if listing is not None:
-        table = literal_frame(distinct.sparkSession, listing, _SCHEMA)
-        return Vocabulary(table, dict(Counter(listing["kind"].to_pylist())), listing)
+        return Vocabulary.from_listing(distinct.sparkSession, listing)
 
     numbered = number_rows(distinct, ["kind", "number", "word"]).rows
     spans = numbered.groupBy("kind").agg(F.min("place"), F.count("place")).collect()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,28 +41,31 @@ HOSPITAL_READMISSION = StudySettings(cohorts.HOSPITAL_READMISSION, series=Series
 
 @dataclass(frozen=True)
 class Dataset:
-    """``samples`` has one row per visit; ``series`` and ``diagnoses`` are long tables of what the samples have."""
+    """``samples`` has one row per visit; ``series`` and ``diagnoses`` are long tables of what the samples have.
+
+    ``vocabulary`` numbers their codes and demographic values. It is there once the dataset is stored or exported.
+    """
 
     samples: DataFrame
     series: DataFrame
     diagnoses: DataFrame
     modalities: tuple[str, ...]
     n_buckets: int
-
-    @cached_property
-    def vocabulary(self) -> Vocabulary:
-        """Ids for the codes of each modality, the diagnoses, and the demographic values."""
-        return build_vocabulary({COND: self.diagnoses}, self.series, self.samples, NUMBERED_ATTRIBUTES)
+    vocabulary: Vocabulary | None = None
 
     def collapsed(self) -> Dataset:
         """The same dataset with each series reduced to one bucket."""
         return replace(self, series=collapse_series(self.series, self.n_buckets), n_buckets=1)
 
     def stored(self) -> Dataset:
-        """The same dataset computed once, for uses that read it for its vocabulary and again for its values."""
+        """The same dataset computed once, and numbered."""
         spark = self.samples.sparkSession
-        series, diagnoses = run_together(spark, lambda: stored(self.series), lambda: stored(self.diagnoses))
-        return replace(self, series=series, diagnoses=diagnoses)
+        return self.numbered(*run_together(spark, lambda: stored(self.series), lambda: stored(self.diagnoses)))
+
+    def numbered(self, series: DataFrame, diagnoses: DataFrame) -> Dataset:
+        """The same dataset on saved copies of its tables, with their vocabulary."""
+        vocabulary = build_vocabulary({COND: diagnoses}, series, self.samples, NUMBERED_ATTRIBUTES)
+        return replace(self, series=series, diagnoses=diagnoses, vocabulary=vocabulary)
 
 
 def read_samples(records: Records, cohort: CohortSettings, series: SeriesSettings) -> DataFrame:
@@ -97,22 +99,30 @@ def export_samples(dataset: Dataset, workspace: Workspace) -> Dataset:
             "diagnoses": dataset.diagnoses,
         }
     )
-    saved = replace(dataset, series=tables["series"], diagnoses=tables["diagnoses"])
-    entries = {each: saved.series.filter(f"modality = {each!r} AND signal = 1") for each in saved.modalities}
-    kinds = (*saved.modalities, COND, *NUMBERED_ATTRIBUTES)
-    run_together(
-        workspace.spark,
-        lambda: workspace.write("vocabularies", saved.vocabulary.with_padding(kinds)),
-        lambda: workspace.write("shapes", shape_statistics({**entries, COND: saved.diagnoses}, saved.n_buckets)),
-    )
-    return saved
+    series, diagnoses = tables["series"], tables["diagnoses"]
+
+    def save_vocabularies() -> Dataset:
+        saved = dataset.numbered(series, diagnoses)
+        workspace.write("vocabularies", saved.vocabulary.with_padding([*saved.modalities, COND, *NUMBERED_ATTRIBUTES]))
+        return saved
+
+    def save_shapes() -> None:
+        entries = {each: series.filter(f"modality = {each!r} AND signal = 1") for each in dataset.modalities}
+        workspace.write("shapes", shape_statistics({**entries, COND: diagnoses}, dataset.n_buckets))
+
+    return run_together(workspace.spark, save_vocabularies, save_shapes)[0]
 
 
 def read_dataset(workspace: Workspace, study: StudySettings) -> Dataset:
     """The dataset that ``export_samples`` saved for a study."""
-    samples = workspace.read("labels").join(workspace.read("demographics"), "visit_id")
-    modalities = tuple(each for each in study.features.modalities_at(study.cohort.grain) if each != COND)
-    return Dataset(samples, workspace.read("series"), workspace.read("diagnoses"), modalities, study.series.n_buckets)
+    return Dataset(
+        workspace.read("labels").join(workspace.read("demographics"), "visit_id"),
+        workspace.read("series"),
+        workspace.read("diagnoses"),
+        tuple(each for each in study.features.modalities_at(study.cohort.grain) if each != COND),
+        study.series.n_buckets,
+        Vocabulary.from_table(workspace.read("vocabularies")),
+    )
 
 
 def _exported(spark: SparkSession, data_dir: str, output_dir: str | None, study: StudySettings) -> DataFrame:

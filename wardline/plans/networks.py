@@ -8,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.execution import run_together, stored
 from wardline.models.averaging import Block, Schedule, Trained, train_networks
@@ -16,31 +17,41 @@ from wardline.models.scoring import SequenceModel, save_model, score_batches, to
 from wardline.models.tabular import SAMPLE_COLUMNS
 from wardline.operators.cleaning import standardize_series
 from wardline.operators.matrices import COLUMN_OF, NUMBERED_ATTRIBUTES, series_lines
-from wardline.operators.metrics import fold_report
+from wardline.operators.metrics import evaluation_report, fold_report
 from wardline.operators.splits import assign_folds, random_split
 from wardline.operators.tokens import PER_TOKEN
-from wardline.operators.vocabulary import GENDERS, build_vocabulary
+from wardline.operators.vocabulary import GENDERS, Vocabulary, build_vocabulary
 from wardline.plans import datasets
 from wardline.plans.datasets import Dataset, prepare_dataset
 from wardline.plans.model_inputs import dataset_tensors
 from wardline.plans.tokens import Tokenized, tokenize_icu_mortality
-from wardline.settings import DEMOGRAPHICS, ModelSettings
+from wardline.settings import DEMOGRAPHICS, TRANSFORMER, ModelSettings
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
 
 _SCORED = ("label", "prob", "logit", *DEMOGRAPHICS)
 
 
-def score_dataset(dataset: Dataset, model: SequenceModel, workspace: Workspace) -> DataFrame:
+def score_dataset(
+    dataset: Dataset, model: SequenceModel, workspace: Workspace, vocabulary: Vocabulary | None = None
+) -> DataFrame:
     """Save the ``predictions``, with demographics, of any model that maps time-by-feature arrays to logits.
 
-    The features are the dataset's modalities side by side, each in the order of its codes.
+    The features are the dataset's modalities side by side, each in the order of its codes. For a model that was
+    trained on other samples, pass their ``vocabulary``, so that every code keeps its place.
     """
-    series, samples = stored(dataset.series), dataset.samples.select(*SAMPLE_COLUMNS)
-    tensors = series_lines(series, samples, build_vocabulary(series=series), dataset.modalities, dataset.n_buckets)
+    series, samples = dataset.series, dataset.samples.select(*SAMPLE_COLUMNS)
+    if vocabulary is None:
+        series = stored(series)
+        vocabulary = build_vocabulary(series=series)
+    tensors = series_lines(series, samples, vocabulary, dataset.modalities, dataset.n_buckets)
     return workspace.write("predictions", score_batches(tensors, "lines", model))
 
 
+def _schedule(settings: ModelSettings) -> Schedule:
+    return Schedule(settings.epochs or Schedule.epochs, balance_labels=settings.oversample, seed=settings.seed)
+
+
 def _save_trained(trained: Trained, samples: DataFrame, workspace: Workspace) -> DataFrame:
     for run in trained.runs:
         save_model(workspace, f"networks/{run.name}/fold_{run.fold}", run)
@@ -62,7 +73,7 @@ def save_network_predictions(
     folded = assign_folds(dataset.samples.select(*SAMPLE_COLUMNS), settings.folds, settings.seed, key)
     split = random_split(folded, test=0, valid=0.1, seed=settings.seed, key=key)
     samples = stored(split.selectExpr(*SAMPLE_COLUMNS, "fold", "split = 'valid' AS is_valid"))
-    tensors = dataset_tensors(replace(dataset, samples=samples, series=standardize_series(dataset.series)), vocabulary)
+    tensors = dataset_tensors(replace(dataset, samples=samples, series=standardize_series(dataset.series)))
 
     timed = [COLUMN_OF[modality] for modality in dataset.modalities]
     n_ids = [len(GENDERS), *map(vocabulary.size, NUMBERED_ATTRIBUTES)]
@@ -77,24 +88,23 @@ def save_network_predictions(
         }
 
     networks = {kind: series_network(kind) for kind in kinds or [settings.learner]}
-    schedule = Schedule(settings.epochs or Schedule.epochs, balance_labels=settings.oversample, seed=settings.seed)
-    trained = train_networks(samples, tensors, inputs, networks, max(settings.folds, 1), schedule)
+    trained = train_networks(samples, tensors, inputs, networks, max(settings.folds, 1), _schedule(settings))
     return _save_trained(trained, samples.drop("is_valid"), workspace)
 
 
-def save_transformer_predictions(
-    tokenized: Tokenized, schedule: Schedule, depth: int, workspace: Workspace
-) -> DataFrame:
+def save_transformer_predictions(tokenized: Tokenized, settings: ModelSettings, workspace: Workspace) -> DataFrame:
     """Train a transformer on the training split, stop early on the validation split, and score the test split."""
     fields = ("tokens", *PER_TOKEN, "positions", "segments")
     roles = ("IF(split = 'test', 0, NULL) AS fold", "split = 'valid' AS is_valid")
-    rows = stored(tokenized.padded().selectExpr("*", *roles))
+    once_per_sample = {name: F.slice(name, 1, 1) for name in PER_TOKEN}
+    rows = stored(tokenized.padded().withColumns(once_per_sample).selectExpr("*", *roles))
     n_ids = rows.selectExpr(*(f"coalesce(max(array_max({field})), 0) + 1 AS {field}" for field in fields)).first()
 
     def inputs(batch: pa.RecordBatch) -> Block:
         return {field: to_tensor(batch[field], np.int32) for field in (*fields, "mask")}
 
-    trained = train_networks(rows, rows, inputs, {"transformer": token_transformer(n_ids.asDict(), depth)}, 1, schedule)
+    network = token_transformer(n_ids.asDict(), settings.depth or 1)
+    trained = train_networks(rows, rows, inputs, {TRANSFORMER: network}, 1, _schedule(settings))
     return _save_trained(trained, rows.select("visit_id", "label", *DEMOGRAPHICS), workspace)
 
 
@@ -115,11 +125,9 @@ def train_sequence_networks(
     return predictions.selectExpr("network", "visit_id AS stay_id", "fold", *_SCORED)
 
 
-def train_token_transformer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, depth: int = 1
-) -> DataFrame:
+def train_token_transformer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """A transformer for ICU death on the padded token sequences; returns and saves the test split's predictions."""
     workspace, tokenized = Workspace(spark, output_dir), tokenize_icu_mortality(Records(spark, data_dir))
-    predictions = save_transformer_predictions(tokenized, Schedule(epochs=10, batch_size=16), depth, workspace)
-    workspace.write_csv("evaluation", fold_report(predictions))
+    predictions = save_transformer_predictions(tokenized, ModelSettings(TRANSFORMER, folds=0), workspace)
+    workspace.write_csv("evaluation", evaluation_report(predictions))
     return predictions.selectExpr("visit_id AS stay_id", *_SCORED)
