@@ -11,15 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import broadcast_if_small
+from wardline.execution import broadcast_if_small, fetch_if_small
 from wardline.operators.ordering import exact_percentiles
 from wardline.settings import MEASURED
 
 
-def keep_dominant_unit(events: DataFrame, cutoff: float = 0.95, fit_on: DataFrame | None = None) -> DataFrame:
+def keep_dominant_unit(
+    events: DataFrame, cutoff: float = 0.95, fit_on: DataFrame | None = None, few_codes: bool = False
+) -> DataFrame:
     """Where one unit holds strictly more than ``cutoff`` of a code's rows, drop the code's other units.
 
-    Nothing is converted, and a null unit is a unit of its own.
+    Nothing is converted, and a null unit is a unit of its own. If ``has_few_codes`` has shown ``few_codes`` for the
+    events' source, the units are counted within the query that reads the result, from the same shuffle.
     """
     dominant = (
         (events if fit_on is None else fit_on)
@@ -30,12 +33,17 @@ def keep_dominant_unit(events: DataFrame, cutoff: float = 0.95, fit_on: DataFram
         .filter(f"main_share > {float(cutoff)!r}D AND main_share < 1")
     )
     return (
-        events.join(broadcast_if_small(dominant), "code", "left")
+        events.join(F.broadcast(dominant) if few_codes else broadcast_if_small(dominant), "code", "left")
         .filter("main_share IS NULL OR unit <=> main_unit")
         .selectExpr(*events.columns)
     )
 
 
+def has_few_codes(events: DataFrame) -> bool:
+    """Whether any table with a row per code of these events is small enough to broadcast. Reads one column."""
+    return fetch_if_small(events.select("code").distinct()) is not None
+
+
 def _with_bounds(events: DataFrame, lower: float, upper: float, fit_on: DataFrame | None) -> DataFrame:
     percentiles = exact_percentiles(events if fit_on is None else fit_on, [lower, upper])
     bounds = percentiles.selectExpr("code", "percentiles[0] AS lowest", "percentiles[1] AS highest")

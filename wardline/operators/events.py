@@ -34,14 +34,12 @@ def _having(events: DataFrame, *columns: str) -> DataFrame:
     return events.filter(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
-def with_offsets(events: DataFrame, cohort: DataFrame, distinct_by: list[str] | None = None) -> DataFrame:
+def with_offsets(events: DataFrame, cohort: DataFrame, distinct: bool = False) -> DataFrame:
     """The cohort's events with ``start_s`` and, for intervals, ``stop_s``: floored seconds since the visit began."""
     times = {"start_s": "event_ts", "stop_s": "stop_ts"}
     offsets = {name: seconds_between("start_ts", time) for name, time in times.items() if time in events.columns}
     joined = events.join(cohort.select("visit_id", "start_ts"), "visit_id")
-    if distinct_by:
-        joined = joined.dropDuplicates(distinct_by)
-    return joined.withColumns(offsets).drop("start_ts")
+    return (joined.distinct() if distinct else joined).withColumns(offsets).drop("start_ts")
 
 
 def count_repeats(diagnoses: DataFrame) -> DataFrame:
@@ -75,19 +73,19 @@ def complete_charts(charts: DataFrame) -> DataFrame:
 
 def extract_charts(charts: DataFrame, cohort: DataFrame) -> DataFrame:
     """The cohort's distinct ``complete_charts``."""
-    return with_offsets(complete_charts(charts), cohort, CHART_READING)
+    return with_offsets(complete_charts(charts), cohort, distinct=True)
 
 
 def extract_outputs(outputs: DataFrame, cohort: DataFrame) -> DataFrame:
     """Distinct output rows that have a volume. Only the fact of the output is kept."""
-    distinct = with_offsets(_having(outputs, "event_ts", "value"), cohort, outputs.columns)
+    distinct = with_offsets(_having(outputs, "event_ts", "value"), cohort, distinct=True)
     return distinct.select("visit_id", "code", "event_ts", "start_s")
 
 
 def extract_icu_procedures(procedures: DataFrame, cohort: DataFrame) -> DataFrame:
     """Distinct starts of bedside procedures."""
     start = ["visit_id", "code", "event_ts"]
-    return with_offsets(_having(procedures, *start).select(start), cohort, start)
+    return with_offsets(_having(procedures, *start).select(start), cohort, distinct=True)
 
 
 def complete_infusions(infusions: DataFrame) -> DataFrame:
@@ -103,7 +101,7 @@ def extract_infusions(infusions: DataFrame, cohort: DataFrame) -> DataFrame:
 
 def extract_hospital_procedures(procedures: DataFrame, cohort: DataFrame) -> DataFrame:
     """Distinct billed procedures. They are dated at midnight, so those of the admission day have a negative time."""
-    return with_offsets(_having(procedures, "code", "event_ts"), cohort, procedures.columns).drop("seq_num")
+    return with_offsets(_having(procedures, "code", "event_ts"), cohort, distinct=True).drop("seq_num")
 
 
 def extract_prescriptions(prescriptions: DataFrame, cohort: DataFrame, products: DataFrame) -> DataFrame:

@@ -41,17 +41,14 @@ def extract_modality(records: Records, cohort: DataFrame, grain: str, modality:
 def extract_features(
     records: Records, cohort: DataFrame, grain: str, settings: FeatureSettings, compact: bool = False
 ) -> FeatureTables:
-    """The chosen modalities' events, without the rare units of measurements.
-
-    Measurements are stored so that their units can be counted. ``compact`` keeps only what series and summaries need.
-    """
+    """The chosen modalities' events, without the rare units of measurements."""
 
     def extract(modality: str) -> DataFrame:
         extracted = extract_modality(records, cohort, grain, modality, compact)
         if modality not in MEASURED:
             return extracted
-        readings = stored(extracted.select(events.CHART_READING) if compact else extracted)
-        return cleaning.keep_dominant_unit(readings, settings.unit_cutoff).drop("unit")
+        few_codes = cleaning.has_few_codes(records.events("chartevents" if modality == CHART else "labevents"))
+        return cleaning.keep_dominant_unit(extracted, settings.unit_cutoff, few_codes=few_codes).drop("unit")
 
     return run_for_each(records.spark, settings.modalities_at(grain), extract)
 
@@ -76,8 +73,10 @@ def treat_outliers(features: FeatureTables, settings: FeatureSettings) -> Featur
 
 def prepare_features(records: Records, cohort: DataFrame, grain: str, settings: FeatureSettings) -> FeatureTables:
     """Extraction, grouping and outlier treatment in one go, for a dataset that does not keep its feature tables."""
-    extracted = extract_features(records, cohort, grain, settings, compact=True)
-    return treat_outliers(group_features(extracted, grain, settings), settings)
+    features = group_features(extract_features(records, cohort, grain, settings, compact=True), grain, settings)
+    if settings.outliers != "keep":
+        features |= {each: stored(rows.drop("start_s")) for each, rows in features.items() if each in MEASURED}
+    return treat_outliers(features, settings)
 
 
 def save_features(
@@ -265,8 +264,8 @@ def clip_chart_outliers(
     """Save adult ICU stays' chart values, clamped to each item's percentiles so that slips don't swamp a model."""
     records = Records(spark, data_dir)
     settings = FeatureSettings((CHART,), outliers="clip", lower_percentile=lower, upper_percentile=upper)
-    clipped = treat_outliers(extract_features(records, _adult_visits(records, ICU), ICU, settings), settings)
-    saved = Workspace(spark, output_dir).write(f"cleaned/{CHART}", clipped[CHART])
+    charts = stored(extract_features(records, _adult_visits(records, ICU), ICU, settings)[CHART].drop("event_ts"))
+    saved = Workspace(spark, output_dir).write(f"cleaned/{CHART}", treat_outliers({CHART: charts}, settings)[CHART])
     return saved.selectExpr("visit_id AS stay_id", "code AS itemid", "start_s AS offset_s", "value AS valuenum")
 
 
