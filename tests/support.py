@@ -1,12 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
-import math
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -51,12 +51,8 @@ def write_tables(folder, tables):
 
 
 def _order(value):
-    if isinstance(value, dict):
-        value = list(value.values())
     if isinstance(value, (list, tuple)):
         return 1, [_order(item) for item in value]
-    if isinstance(value, float):
-        return 1, float(f"{value:.9g}")
     return (0, 0) if value is None else (1, value)
 
 
@@ -70,23 +66,32 @@ def column(data, name, by):
     return [value for _, value in rows(data, by, name)]
 
 
-def same(left, right):
-    if left == right:
-        return True
-    if isinstance(left, dict) and isinstance(right, dict):
-        return list(left) == list(right) and same(list(left.values()), list(right.values()))
-    if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(map(same, left, right))
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)
-    return False
+def _in_order(data):
+    """An Arrow table sorted by all of its columns, those with doubles last, as their final digits may differ."""
+    names = sorted(data.column_names, key=lambda name: "double" in str(data[name].type))
+    return duckdb.connect().from_arrow(data).order(", ".join(f'"{name}"' for name in names)).to_arrow_table()
+
+
+def _assert_same_values(actual, expected, name):
+    np.testing.assert_array_equal(actual.is_null(), expected.is_null(), f"nulls in {name}")
+    if pa.types.is_list(actual.type):
+        np.testing.assert_array_equal(actual.value_lengths(), expected.value_lengths(), f"lengths in {name}")
+        _assert_same_values(actual.flatten(), expected.flatten(), name)
+    elif pa.types.is_struct(actual.type):
+        for fields in zip(actual.flatten(), expected.flatten(), strict=True):
+            _assert_same_values(*fields, name)
+    elif pa.types.is_floating(actual.type):
+        np.testing.assert_allclose(actual, expected, rtol=1e-9, atol=1e-9, err_msg=name)
+    else:
+        np.testing.assert_array_equal(actual.drop_null(), expected.drop_null(), name)
 
 
 def assert_same_rows(actual, expected):
-    actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
-    for got, wanted in zip(actual, expected):
-        assert same(got, wanted), f"got {str(got)[:600]}, wanted {str(wanted)[:600]}"
-    assert len(actual) == len(expected)
+    """Two Arrow tables hold the same rows in any order, with doubles equal to nine digits."""
+    assert (actual.column_names, actual.num_rows) == (expected.column_names, expected.num_rows)
+    actual, expected = _in_order(actual), _in_order(expected)
+    for name in actual.column_names:
+        _assert_same_values(actual[name].combine_chunks(), expected[name].combine_chunks(), name)
 
 
 def database(data_dir):
@@ -103,7 +108,7 @@ def assert_matches_sql(result, statement, data_dir):
     expected = database(data_dir).sql(statement).to_arrow_table()
     schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == schema.simpleString()
-    assert_same_rows(result.toArrow().to_pylist(), expected.to_pylist())
+    assert_same_rows(result.toArrow(), expected)
 
 
 def read_report(workspace, name):

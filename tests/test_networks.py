@@ -95,10 +95,14 @@ def test_shards_together_learn_an_order_of_events_and_repeat_exactly(spark):
 
 
 @pytest.mark.parametrize("job", [networks.train_sequence_networks, networks.train_token_transformer])
-def test_jobs_predict_held_out_samples_and_stop_early(spark, large_dir, workspace, job):
-    scored = job(spark, large_dir, workspace.folder).toPandas()
-    for name, own in scored.groupby("network") if "network" in scored else [("transformer", scored)]:
-        assert own.stay_id.is_unique and roc_area(own) > 0.62, name
-        assert load_model(workspace, f"networks/{name}/fold_0").weights.any()
-    for _, epochs in read_report(workspace, "training_history").query("epoch > 0").groupby(["network", "fold"]):
-        assert epochs.epoch.max() - epochs.epoch[epochs.validation_loss.idxmin()] <= Schedule.patience
+def test_jobs_predict_held_out_samples_and_stop_early(request, side_by_side, spark, large_dir, job):
+    def check(job):
+        workspace = Workspace(spark)
+        scored = job(spark, large_dir, workspace.folder).toPandas()
+        for name, own in scored.groupby("network") if "network" in scored else [("transformer", scored)]:
+            assert own.stay_id.is_unique and roc_area(own) > 0.62, name
+            assert load_model(workspace, f"networks/{name}/fold_0").weights.any()
+        for _, epochs in read_report(workspace, "training_history").query("epoch > 0").groupby(["network", "fold"]):
+            assert epochs.epoch.max() - epochs.epoch[epochs.validation_loss.idxmin()] <= Schedule.patience
+
+    side_by_side(request.node, check)

@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# The few functions that run inside tasks travel with them, so executors need NumPy and PyArrow but not this package.
+# The few functions that run inside tasks travel with them, so this package need not be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -30,8 +30,12 @@ class Features(NamedTuple):
         return self.cells.join(names, "slot")
 
     def packed(self, samples: DataFrame) -> DataFrame:
-        """Add to each sample its non-zero ``entries`` in slot order."""
-        packed = self.cells.groupBy("visit_id").agg(collect_entries("slot", "value", "value != 0").alias("entries"))
+        """Add to each sample its non-zero ``entries`` in slot order.
+
+        Values are cut to single precision, so that the order in which a mean was summed does not move a tree's split.
+        """
+        entries = collect_entries("slot", "double(float(value))", where="value != 0").alias("entries")
+        packed = self.cells.groupBy("visit_id").agg(entries)
         joined = samples.join(packed, "visit_id", "left")
         return joined.selectExpr(*samples.columns, "sort_array(coalesce(entries, array())) AS entries")
 
