@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, read_report, roc_area, rows
+from wardline import Workspace
 from wardline.models.averaging import Schedule, train_networks
 from wardline.models.layers import Parameters
 from wardline.models.networks import series_network, token_transformer

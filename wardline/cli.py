@@ -44,7 +44,7 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     settings = StudySettings.from_json(args.settings.read_text())
     study = Study(Records(spark, args.data_dir), Workspace(spark, args.out), settings)
     study.run(args.until)
-    return study.outcome_counts() if args.until == STAGES[-1] else None
+    return study.outcome_counts().orderBy("attribute", "value") if args.until == STAGES[-1] else None
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

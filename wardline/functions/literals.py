@@ -9,6 +9,7 @@ _ESCAPES = str.maketrans({"\\": "\\\\", "'": "\\'", "$": "\\u0024"})
 
 
 def quoted(value: str | None) -> str:
+    """A SQL literal for any text, or for null."""
     return "CAST(NULL AS string)" if value is None else f"'{value.translate(_ESCAPES)}'"
 
 

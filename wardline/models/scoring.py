@@ -22,6 +22,7 @@ _MODEL_FILE = "model.pickle"
 
 
 def save_model(workspace: Workspace, name: str, model: object) -> None:
+    """Save any picklable model, such as a function that closes over its weights."""
     workspace.write_bytes(name, cloudpickle.dumps(model), _MODEL_FILE)
 
 

@@ -101,6 +101,7 @@ def _starts_with_any(prefixes: Sequence[str]) -> Column:
 
 
 def exclude_code_prefixes(events: DataFrame, prefixes: Sequence[str]) -> DataFrame:
+    """Drop the events whose code starts with any of the prefixes, taken literally."""
     return events.filter(~_starts_with_any(prefixes))
 
 

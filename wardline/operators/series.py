@@ -47,6 +47,7 @@ def last_window(cohort: DataFrame, hours: int) -> DataFrame:
 
 
 def select_samples(cohort: DataFrame, settings: SeriesSettings) -> DataFrame:
+    """The visits that are long enough for the settings' window, each with that window."""
     if settings.anchor == "last":
         return last_window(cohort, settings.hours)
     return first_window(cohort, settings.hours, settings.gap_hours)

@@ -27,6 +27,7 @@ _DESCRIPTION = ("visit_id", "subject_id", "hadm_id", "start_ts", "end_ts", *DEMO
 
 
 def read_visits(records: Records, grain: str, min_age: int = 18) -> DataFrame:
+    """The unlabelled visits of a grain."""
     stays = records.table("icustays") if grain == ICU else None
     return cohorts.build_visits(records.table("patients"), records.table("admissions"), stays, min_age)
 

@@ -74,6 +74,7 @@ def read_samples(records: Records, cohort: CohortSettings, series: SeriesSetting
 
 
 def build_dataset(features: FeatureTables, samples: DataFrame, settings: SeriesSettings) -> Dataset:
+    """The samples' series and diagnoses from their feature tables. Nothing is computed yet."""
     if COND in features:
         diagnoses = features[COND].join(samples, "visit_id", "left_semi").drop("subject_id", "hadm_id")
     else:

@@ -9,7 +9,20 @@ from wardline.operators import cleaning, codes, events
 from wardline.operators.events import stack
 from wardline.operators.summaries import estimate_code_reach, extraction_profile, feature_summary
 from wardline.plans.cohorts import HOSPITAL_MORTALITY, ICU_MORTALITY, build_cohort
-from wardline.settings import CHART, COND, HOSPITAL, ICU, LAB, MEASURED, MEDS, MODALITIES, OUT, PROC, FeatureSettings
+from wardline.settings import (
+    CHART,
+    COND,
+    HOSPITAL,
+    ICU,
+    LAB,
+    MEASURED,
+    MEDS,
+    MODALITIES,
+    OUT,
+    PROC,
+    FeatureSettings,
+    require,
+)
 from wardline.sources.delimited import read_source
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
@@ -73,6 +86,7 @@ def treat_outliers(features: FeatureTables, settings: FeatureSettings) -> Featur
 
 def prepare_features(records: Records, cohort: DataFrame, grain: str, settings: FeatureSettings) -> FeatureTables:
     """Extraction, grouping and outlier treatment in one go, for a dataset that does not keep its feature tables."""
+    require(not settings.selected, "selecting by code lists needs a study, which saves them")
     features = group_features(extract_features(records, cohort, grain, settings, compact=True), grain, settings)
     if settings.outliers != "keep":
         features |= {each: stored(rows.drop("start_s")) for each, rows in features.items() if each in MEASURED}
@@ -80,10 +94,15 @@ def prepare_features(records: Records, cohort: DataFrame, grain: str, settings:
 
 
 def save_features(
-    records: Records, workspace: Workspace, cohort: DataFrame, grain: str, settings: FeatureSettings
+    records: Records,
+    workspace: Workspace,
+    cohort: DataFrame,
+    grain: str,
+    settings: FeatureSettings,
+    compact: bool = False,
 ) -> FeatureTables:
     """Save ``features/<modality>``, grouped, and a ``feature_profile`` of their sizes before and after grouping."""
-    extracted = extract_features(records, cohort, grain, settings)
+    extracted = extract_features(records, cohort, grain, settings, compact)
     grouped = group_features(extracted, grain, settings)
     saved = (workspace / "features").write_all(grouped)
 

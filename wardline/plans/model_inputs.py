@@ -105,6 +105,7 @@ def dynamic_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def dataset_tensors(data: Dataset) -> DataFrame:
+    """The tensors of a stored or exported dataset."""
     return matrices.modality_tensors(
         data.series, data.diagnoses, data.samples, data.vocabulary, data.modalities, data.n_buckets
     )

@@ -66,9 +66,17 @@ class Study:
         require_choice("stage", until, STAGES)
         wanted = STAGES[: STAGES.index(until) + 1]
         pending = [stage for stage in wanted if not self.workspace.find(f"finished/{stage}")]
+        steps = {
+            "cohort": self._cohort_stage,
+            "features": self._features_stage,
+            "cleaning": self._cleaning_stage,
+            "dataset": self._dataset_stage,
+            "model": self._model_stage,
+            "reports": self._reports_stage,
+        }
         for stage in pending:
             logger.info("running the %s stage", stage)
-            getattr(self, f"_{stage}_stage")()
+            steps[stage]()
             self.workspace.write_bytes(f"finished/{stage}", b"")
         return pending
 
@@ -100,7 +108,7 @@ class Study:
 
     def _features_stage(self) -> None:
         grain, choices = self.settings.cohort.grain, self.settings.features
-        saved = features.save_features(self.records, self.workspace, self._cohort(), grain, choices)
+        saved = features.save_features(self.records, self.workspace, self._cohort(), grain, choices, compact=True)
         features.save_summaries(self.workspace, saved)
 
     def _cleaning_stage(self) -> None:

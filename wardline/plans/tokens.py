@@ -53,6 +53,7 @@ class Tokenized:
 
 
 def tokenize_icu_mortality(records: Records) -> Tokenized:
+    """Raw hourly charts and unconverted diagnoses of the ICU mortality samples, ready to be tokenised."""
     return Tokenized(raw_dataset(records, datasets.ICU_MORTALITY.series, (CHART, COND)))
 
 

@@ -23,6 +23,7 @@ def start_lab_repair(
 
 
 def read_repaired_labs(spark: SparkSession, folder: str) -> DataFrame:
+    """What ``start_lab_repair`` has committed so far."""
     schema = (
         "labevent_id bigint, subject_id bigint, visit_id bigint, code bigint, event_ts timestamp_ntz, value double, "
         "unit string, status string"

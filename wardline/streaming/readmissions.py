@@ -11,6 +11,7 @@ from wardline.streaming.feeds import UpsertTable, start
 
 
 def cohort_table(folder: str) -> UpsertTable:
+    """The table that ``start_readmission_labels`` maintains in a folder."""
     schema = "visit_id bigint, subject_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, label int"
     return UpsertTable(f"{folder}/cohort", schema, ("visit_id",))
 
