@@ -36,6 +36,11 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. Whatever is written there goes when the application ends."""
+    return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
 def stored(frame: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table.
 
@@ -43,7 +48,7 @@ def stored(frame: DataFrame) -> DataFrame:
     cohort while that is small and shuffles it, splitting hot keys, once it is not.
     """
     spark = frame.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
