@@ -53,7 +53,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier copies of 20-word windows, and a digest of those it keeps."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), keep=["doc_id"])
-    kept_words = F.trim(F.regexp_replace("text", rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
