@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Template:
-    """A wording of two or more words, the phrases that a match must have, and the score of a perfect match."""
+    """A wording, the phrases that a match must have, and the score of a perfect match."""
 
     label: str
     text: str

@@ -53,12 +53,15 @@ def word_weights(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 def _anchors(weights: Sequence[float], min_coverage: float) -> list[int]:
-    """Positions of a template's heaviest words: so many that no text reaches ``min_coverage`` without two of them."""
+    """Positions of a template's heaviest words: so many that no text reaches ``min_coverage`` without two of them.
+
+    A word that reaches it alone is listed twice.
+    """
     by_weight = sorted(range(len(weights)), key=lambda position: -weights[position])
     for count in range(2, len(weights)):
         if sum(weights[position] for position in by_weight[1:count]) > 1 - min_coverage:
             return by_weight[:count]
-    return by_weight
+    return by_weight + [position for position in by_weight if weights[position] >= min_coverage]
 
 
 def _index(templates: Sequence[Template], idf: dict[str, float], min_coverage: float) -> tuple[list[dict], dict]:
@@ -66,8 +69,6 @@ def _index(templates: Sequence[Template], idf: dict[str, float], min_coverage: f
     wordings, postings = [], defaultdict(list)
     for number, template in enumerate(templates):
         words = _template_words(template.text)
-        if len(words) < 2:
-            raise ValueError(f"the template {template.text!r} needs two words or more")
         total = sum(idf[word] for word in words)
         weights = [idf[word] / total for word in words]
         for position in _anchors(weights, min_coverage):
