@@ -4,8 +4,8 @@ A window of every item size slides over each document, one word at a time. Its f
 multi-index of the items' fingerprints (Norouzi et al., 2012), which finds all of them within a Hamming radius. Each
 hit is then verified by the exact similarity of the item and the stretch of the document that it would cover.
 
-Items of similar length share one window size, and are indexed by all their stretches of that size. That keeps the
-number of sizes logarithmic, and a verbatim copy still has a window at distance zero.
+Items of similar length share one window size, and are indexed by stretches of that size that together cover them.
+That keeps the number of sizes logarithmic, and a verbatim copy still has a window at distance zero.
 """
 
 from __future__ import annotations
@@ -123,8 +123,9 @@ class ItemIndex:
         self._by_size = {}
         for number in np.unique(classes[classes >= 0]):
             size, members = int(WINDOW_SIZES[number]), np.flatnonzero(classes == number)
-            stretches = lengths[members] - size + 1
-            owners, offsets = np.repeat(members, stretches), ragged.ranges(0, stretches)
+            stretches = -(-lengths[members] // size)
+            owners = np.repeat(members, stretches)
+            offsets = np.minimum(size * ragged.ranges(0, stretches), lengths[owners] - size)
             prints = _window_prints(votes, size)[words.bounds[owners] + offsets]
             self._by_size[size] = HammingIndex(prints, criteria.radius), owners, offsets
 
