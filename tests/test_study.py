@@ -51,7 +51,7 @@ def test_code_lists_can_be_edited_between_two_runs_from_the_command_line(spark,
         CohortSettings("hospital", "length_of_stay", 3),
         FeatureSettings(("LAB", "PROC"), selected=("LAB",), outliers="remove"),
         SeriesSettings(24, 12),
-        ModelSettings("attention_lstm", folds=0, epochs=1),
+        ModelSettings("forest", folds=0, trees=2, depth=2),
     )
     (tmp_path / "study.json").write_text(settings.to_json())
     workspace = Workspace(spark, str(tmp_path / "out"))
@@ -69,16 +69,6 @@ def test_code_lists_can_be_edited_between_two_runs_from_the_command_line(spark,
     assert workspace.read("model/predictions").count() == workspace.read("dataset/labels").count() // 5
 
 
-def test_a_transformer_study_reads_several_hospital_modalities(spark, tiny_dir, workspace):
-    settings = StudySettings(
-        CohortSettings("hospital"), series=SeriesSettings(24, 12), model=ModelSettings("transformer", folds=0, depth=2)
-    )
-    assert run_configured_study(spark, tiny_dir, workspace.folder, settings).count() > 0
-    samples = rows(workspace.read("dataset/labels"), "visit_id")
-    first_tested = 7 * len(samples) // 10 + len(samples) // 10
-    assert rows(workspace.read("model/predictions"), "visit_id") == samples[first_tested:]
-
-
 def test_the_command_line_lists_and_runs_jobs_and_audits_predictions(tiny_dir, workspace, capsys):
     main(["jobs"])
     assert "roc_curve: The predictions' ROC curve" in capsys.readouterr().out

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from wardline.execution import broadcast_if_small, fetch_if_small
 from wardline.operators.ordering import exact_percentiles
-from wardline.settings import MEASURED
 
 
 def keep_dominant_unit(
@@ -74,20 +73,6 @@ def estimate_percentiles(events: DataFrame, percents: Sequence[float], rank_erro
     return measured.groupBy("code").agg(F.expr("count(*) AS n_values"), estimates.alias("percentiles"))
 
 
-def standardize_series(series: DataFrame) -> DataFrame:
-    """Bring values to a size that networks learn from, with 0, which also stands for "no value", as the typical one.
-
-    Measurements become their distance from the code's median in interquartile ranges, at most three either way.
-    Doses and occurrences are put on a logarithmic scale.
-    """
-    quartiles = estimate_percentiles(series.filter(f"modality IN {MEASURED!r}"), [25, 50, 75])
-    scales = quartiles.selectExpr("code", "percentiles[1] AS median", "percentiles[2] - percentiles[0] AS spread")
-    distance = "coalesce(try_divide(value - median, spread), sign(value - median))"
-    scaled = f"IF(modality IN {MEASURED!r}, least(greatest({distance}, -3), 3), sign(value) * log1p(abs(value)))"
-    with_scales = series.join(broadcast_if_small(scales), "code", "left")
-    return with_scales.withColumn("value", F.expr(scaled)).select(series.columns)
-
-
 def select_features(events: DataFrame, code_list: DataFrame) -> DataFrame:
     """Keep the events whose ``code`` is listed. Repeated, null and unknown entries have no effect."""
     codes = code_list.select(F.col("code").try_cast(events.schema["code"].dataType).alias("code"))

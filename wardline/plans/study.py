@@ -13,13 +13,9 @@ from wardline.plans import features
 from wardline.plans.cohorts import ICU_MORTALITY, save_cohorts
 from wardline.plans.datasets import build_dataset, export_samples, read_dataset
 from wardline.plans.evaluation import audit_predictions
-from wardline.plans.networks import save_network_predictions, save_transformer_predictions
-from wardline.plans.tokens import Tokenized
 from wardline.plans.training import save_tabular_predictions
 from wardline.settings import (
     MEASURED,
-    TABULAR_LEARNERS,
-    TRANSFORMER,
     FeatureSettings,
     ModelSettings,
     SeriesSettings,
@@ -123,14 +119,8 @@ class Study:
         export_samples(build_dataset(events, samples, self.settings.series), self.workspace / "dataset")
 
     def _model_stage(self) -> None:
-        settings, outputs = self.settings.model, self.workspace / "model"
         dataset = read_dataset(self.workspace / "dataset", self.settings)
-        if settings.learner in TABULAR_LEARNERS:
-            save_tabular_predictions(dataset, settings, outputs)
-        elif settings.learner == TRANSFORMER:
-            save_transformer_predictions(Tokenized(dataset), settings, outputs)
-        else:
-            save_network_predictions(dataset, settings, outputs)
+        save_tabular_predictions(dataset, self.settings.model, self.workspace / "model")
 
     def _reports_stage(self) -> None:
         audit_predictions(self.workspace / "reports", self._predictions())

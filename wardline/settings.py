@@ -20,9 +20,7 @@ DEMOGRAPHICS = ("age", *CATEGORIES)
 # ICD-10 roots of heart failure, coronary artery disease, chronic kidney disease and COPD.
 CHRONIC_DISEASES = ("I50", "I25", "N18", "J44")
 
-TABULAR_LEARNERS = ("logistic", "forest", "boosting", "categorical_boosting")
-SEQUENCE_LEARNERS = ("lstm", "cnn", "hybrid_lstm", "hybrid_cnn", "attention_lstm")
-TRANSFORMER = "transformer"
+LEARNERS = ("logistic", "forest", "boosting", "categorical_boosting")
 
 
 def require(condition: bool, message: str) -> None:
@@ -149,9 +147,8 @@ class ModelSettings:
 
     ``folds`` of 0 holds out one fifth instead of cross-validating. ``split_by`` ``patient`` keeps a patient's visits
     on one side of every split. ``layout`` says whether tabular learners see each series collapsed over time or
-    bucket by bucket. ``trees``, ``depth`` and ``epochs`` default to a size that suits the learner. ``ridge``
-    makes logistic regression standardise its features and penalise them with that strength. The ``transformer`` is
-    tested on the last fifth of the visit ids.
+    bucket by bucket. ``trees`` and ``depth`` default to a size that suits the learner. ``ridge``
+    makes logistic regression standardise its features and penalise them with that strength.
     """
 
     learner: str = "boosting"
@@ -162,19 +159,16 @@ class ModelSettings:
     seed: int = 0
     trees: int | None = None
     depth: int | None = None
-    epochs: int | None = None
     ridge: float | None = None
 
     def __post_init__(self) -> None:
-        require_choice("learner", self.learner, (*TABULAR_LEARNERS, *SEQUENCE_LEARNERS, TRANSFORMER))
+        require_choice("learner", self.learner, LEARNERS)
         require_choice("layout", self.layout, ("aggregate", "concatenate"))
         require_choice("split_by", self.split_by, ("visit", "patient"))
         require_choice("oversample", self.oversample, (True, False))
         require(self.folds == 0 or self.folds >= 2, "folds must be 0, for one holdout, or at least 2")
-        if self.learner == TRANSFORMER:
-            require((self.folds, self.split_by) == (0, "visit"), "the transformer takes folds of 0, split by visit")
-        sizes = (self.trees, self.depth, self.epochs, self.ridge)
-        require(all(size is None or size > 0 for size in sizes), "trees, depth, epochs and ridge must be positive")
+        sizes = (self.trees, self.depth, self.ridge)
+        require(all(size is None or size > 0 for size in sizes), "trees, depth and ridge must be positive")
 
     @property
     def split_key(self) -> str:
