@@ -1,13 +1,17 @@
 """Vocabularies, matrices, sequences and tokens."""
 
+from functools import partial
+
 import pytest
 
-from tests.support import at, column, frame, rows, session_settings
-from wardline import execution
+from tests.support import assert_matches_sql, at, column, frame, read_report, rows, session_settings
+from wardline import Workspace, execution
 from wardline.operators import dense, design, matrices, sequences, timelines, tokens
 from wardline.operators.vocabulary import build_vocabulary
-from wardline.plans import model_inputs
+from wardline.plans import model_inputs, model_inputs_sql
 from wardline.plans.sequences import VOCABULARY, build_visit_sequences, merge_vocabulary
+from wardline.plans.timelines import yearly_drug_class_pivot, yearly_lab_pivot
+from wardline.plans.tokens import token_sequences
 
 SERIES = "visit_id bigint, modality string, code bigint, bucket int, signal int, value double, rate double"
 PEOPLE = "visit_id bigint, label int, age int, gender string, ethnicity string, insurance string"
@@ -50,16 +54,46 @@ def test_scatter_fills_any_shape_in_bounded_batches(spark, monkeypatch):
 
 
 def test_a_wide_table_can_be_saved_whatever_its_codes_are_called(spark, workspace):
-    matrix = dense.Matrix(frame(spark, "id int, cells array<int>", (7, [1, 2, 3])), ["c_A", "c_a", "c_ x`y.z [EPC]"])
+    names = frame(spark, "slot int, feature string", (1, "c_a"), (0, "c_A"), (2, "c_ x`y.z [EPC]"))
+    matrix = dense.Matrix(frame(spark, "id int, cells array<int>", (7, [1, 2, 3])), names)
     saved = workspace.write("wide", matrix.wide())
     assert saved.first().asDict() == {"id": 7, "c_A": 1, "c_a#2": 2, "c_ x`y.z [EPC]": 3}
 
 
-def test_the_saved_diagnosis_matrix_has_a_column_per_root(spark, awkward_dir, workspace):
-    flags = rows(model_inputs.diagnosis_matrix(spark, awkward_dir, workspace.folder))
-    wide = workspace.read("diagnosis_matrix")
-    assert "COND_I50" in wide.columns
-    assert rows(wide) == [(stay, *own) for stay, own in flags]
+@pytest.mark.parametrize(
+    "job, name, prefixes",
+    [
+        (model_inputs.diagnosis_matrix, "diagnosis_matrix", ["COND"]),
+        (model_inputs.dynamic_matrix, "dynamic_matrix", ["PROC", "OUT", "CHART"]),
+        (yearly_lab_pivot, "yearly_labs", ["lab"]),
+        (yearly_drug_class_pivot, "yearly_drug_classes", ["class"]),
+    ],
+)
+def test_a_saved_matrix_has_a_column_per_code(request, side_by_side, spark, awkward_dir, job, name, prefixes):
+    def check(job, name, prefixes):
+        workspace = Workspace(spark)
+        returned = rows(job(spark, awkward_dir, workspace.folder))
+        wide = workspace.read(name)
+        codes = wide.columns[len(returned[0]) - 1 :]
+        assert list(dict.fromkeys(code.partition("_")[0] for code in codes)) == prefixes
+        assert ("COND_I50" in codes) == ("COND" in prefixes)
+        assert rows(wide) == [(*keys, *cells) for *keys, cells in returned]
+
+    side_by_side(request.node, check)
+
+
+def test_layouts_need_no_vocabulary_that_fits_a_broadcast(spark, awkward_dir, workspace, monkeypatch):
+    monkeypatch.setattr(execution, "SMALL_ROWS", 2)
+    statements = {
+        model_inputs.aggregate_design_matrix: model_inputs_sql.AGGREGATE_DESIGN_MATRIX,
+        model_inputs.concat_design_matrix: model_inputs_sql.CONCAT_DESIGN_MATRIX,
+        model_inputs.modality_tensors: model_inputs_sql.MODALITY_TENSORS,
+        partial(model_inputs.dynamic_matrix, output_dir=workspace.folder): model_inputs_sql.DYNAMIC_MATRIX,
+    }
+    execution.run_for_each(
+        spark, statements, lambda job: assert_matches_sql(job(spark, awkward_dir), statements[job], awkward_dir)
+    )
+    assert len(workspace.read("dynamic_matrix").first().cells) == workspace.read("dynamic_matrix_features").count()
 
 
 def test_a_nested_record_holds_the_rates_of_infusions(spark):
@@ -77,9 +111,10 @@ def test_aggregation_counts_empty_buckets_and_concatenation_goes_bucket_by_bucke
     cells = [(1, "MEDS", 5, 1, 1, 6.0, None), (1, "OUT", 5, 0, 1, 1.0, None), (1, "OUT", 5, 2, 1, 1.0, None)]
     series = frame(spark, SERIES, *cells)
     layout = series, build_vocabulary(series=series), ["MEDS", "OUT"], 3
-    assert rows(design.aggregate_features(*layout).named_cells(), "feature", "value") == [("MEDS_5", 2), ("OUT_5", 1)]
-    by_bucket = rows(design.concat_features(*layout).named_cells(), "slot", "feature")
+    assert rows(design.aggregate_features(*layout).cells, "feature", "value") == [("MEDS_5", 2), ("OUT_5", 1)]
+    by_bucket = rows(design.concat_features(*layout).cells, "slot", "feature")
     assert by_bucket == [(1, "OUT_5_0"), (2, "MEDS_5_1"), (5, "OUT_5_2")]
+    assert set(by_bucket) < set(rows(design.concat_features(*layout).names))
 
 
 def test_unseen_categories_get_the_last_id_and_no_indicator(spark):
@@ -102,7 +137,8 @@ def test_a_folds_encoder_does_not_see_the_fold(spark):
 def test_multilabel_pivots_read_list_literals(spark):
     listed = frame(spark, "id int, classes string", (1, "['b', \"it's\"]"), (1, "['b']"), (2, "[]"), (3, None))
     matrix = timelines.pivot_multilabel(listed, ["id"], "class", "classes", 5)
-    assert (matrix.names, rows(matrix.rows)) == (["class_b", "class_it's"], [(1, [1, 1]), (2, [0, 0])])
+    assert column(matrix.names, "feature", by="slot") == ["class_b", "class_it's"]
+    assert rows(matrix.rows) == [(1, [1, 1]), (2, [0, 0])]
 
 
 def test_presence_pivots_leave_absent_cells_null(spark):
@@ -123,6 +159,7 @@ def test_a_refresh_keeps_the_earlier_ids_and_split(spark, workspace):
     outcomes = frame(spark, "subject_id bigint, mort_label int, los double", (0, 1, 9.0), (0, 1, 9.0), (99, 0, 1.0))
     first = build_visit_sequences(workspace / "first", history, outcomes)
     assert rows(sequences.outcome_summary(first)) == [(19, 1, 1, 1)]
+    assert read_report(workspace, "first/outcome_report").to_numpy().tolist() == [[19, 1, 1, 1]]
     assert [workspace.read(f"first/sequences/{split}").count() for split in ("train", "valid", "test")] == [15, 1, 3]
 
     added = [(patient, code, at(4).date()) for patient in (0, 77) for code in ("a", "V1")]
@@ -147,3 +184,10 @@ def test_positions_count_the_separators_before_each_place(spark):
         "positions": [0, 0, 0, 1, 1, 2],
         "segments": [0, 0, 0, 1, 1, 0],
     }
+
+
+def test_the_token_population_counts_the_samples_that_fit(spark, awkward_dir, workspace):
+    kept = dict(rows(token_sequences(spark, awkward_dir, workspace.folder).groupBy("label").count()))
+    report = read_report(workspace, "token_population")
+    assert {int(row.value): row.n_samples for row in report.query("attribute == 'label'").itertuples()} == kept
+    assert set(report.groupby("attribute").n_samples.sum()) == {sum(kept.values())}

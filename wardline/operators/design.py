@@ -8,26 +8,26 @@ from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.execution import literal_frame
 from wardline.functions.arrays import collect_entries
-from wardline.functions.literals import position_among
+from wardline.functions.literals import position_among, quoted
 from wardline.operators.matrices import slot_in
 from wardline.operators.vocabulary import Vocabulary, category_values
 from wardline.settings import CATEGORIES, COND, VALUED
 
 
 class Features(NamedTuple):
-    """``cells`` has ``visit_id, slot, value``, where absent means 0; ``names`` has the name of each slot."""
+    """``cells`` has ``visit_id, slot, feature, value``, where absent means 0.
 
-    cells: DataFrame
-    names: list[str]
+    ``names`` has ``slot, feature`` for all ``width`` slots, and is computed only by those who need it.
+    """
 
-    def named_cells(self) -> DataFrame:
-        names = literal_frame(self.cells.sparkSession, enumerate(self.names), "slot int, feature string")
-        return self.cells.join(names, "slot")
+    cells: DataFrame
+    names: DataFrame
+    width: int
 
     def packed(self, samples: DataFrame) -> DataFrame:
         """Add to each sample its non-zero ``entries`` in slot order.
@@ -55,32 +55,48 @@ def aggregate_features(
     series: DataFrame, vocabulary: Vocabulary, modalities: Sequence[str], n_buckets: int
 ) -> Features:
     """One feature ``<modality>_<code>`` per code, holding its ``collapse_series``."""
-    cells = vocabulary.encode_series(collapse_series(series, n_buckets), modalities)
-    slot = f"{slot_in(vocabulary, modalities)} AS slot"
-    return Features(cells.selectExpr("visit_id", slot, "value"), vocabulary.prefixed_tokens(*modalities))
+    cells = vocabulary.encode_series(collapse_series(series, n_buckets), modalities).selectExpr(
+        "visit_id", f"{slot_in(vocabulary, modalities)} AS slot", "concat(modality, '_', code) AS feature", "value"
+    )
+    return Features(cells, vocabulary.feature_names(*modalities), vocabulary.size(*modalities))
 
 
 def concat_features(series: DataFrame, vocabulary: Vocabulary, modalities: Sequence[str], n_buckets: int) -> Features:
     """One feature ``<code>_<bucket>`` per code and bucket, bucket after bucket. Several modalities prefix the names."""
-    codes = vocabulary.prefixed_tokens(*modalities) if len(modalities) > 1 else vocabulary.tokens(*modalities)
-    slot = f"bucket * {len(codes)} + {slot_in(vocabulary, modalities)} AS slot"
-    cells = vocabulary.encode_series(series, modalities).selectExpr("visit_id", slot, "value")
-    return Features(cells, [f"{code}_{bucket}" for bucket in range(n_buckets) for code in codes])
+    n_codes = vocabulary.size(*modalities)
+    in_cells, in_names = ("modality, '_', code", "feature") if len(modalities) > 1 else ("code", "token")
+    cells = vocabulary.encode_series(series, modalities).selectExpr(
+        "visit_id",
+        f"bucket * {n_codes} + {slot_in(vocabulary, modalities)} AS slot",
+        f"concat({in_cells}, '_', bucket) AS feature",
+        "value",
+    )
+    names = (
+        vocabulary.feature_names(*modalities)
+        .selectExpr("*", f"explode(sequence(0, {n_buckets - 1})) AS bucket")
+        .selectExpr(f"bucket * {n_codes} + slot AS slot", f"concat({in_names}, '_', bucket) AS feature")
+    )
+    return Features(cells, names, n_codes * n_buckets)
+
+
+LAYOUTS = {"aggregate": aggregate_features, "concatenate": concat_features}
 
 
 def diagnosis_features(diagnoses: DataFrame, vocabulary: Vocabulary) -> Features:
     """One 0/1 feature per diagnosis code."""
-    slots = vocabulary.encode(diagnoses, COND).selectExpr("visit_id", "id - 1 AS slot").distinct()
-    return Features(slots.selectExpr("*", "1D AS value"), vocabulary.prefixed_tokens(COND))
+    cells = vocabulary.encode(diagnoses.select("visit_id", "code").distinct(), COND).selectExpr(
+        "visit_id", "id - 1 AS slot", f"concat('{COND}_', code) AS feature", "1D AS value"
+    )
+    return Features(cells, vocabulary.feature_names(COND), vocabulary.size(COND))
 
 
 def design_matrix(*blocks: Features) -> Features:
     """Lay blocks of features side by side."""
-    starts = accumulate((len(block.names) for block in blocks), initial=0)
-    cells = (
-        block.cells.selectExpr("visit_id", f"slot + {start} AS slot", "value") for block, start in zip(blocks, starts)
-    )
-    return Features(reduce(DataFrame.union, cells), [name for block in blocks for name in block.names])
+    *starts, width = accumulate((block.width for block in blocks), initial=0)
+    slots = [f"slot + {start} AS slot" for start in starts]
+    cells = (block.cells.selectExpr("visit_id", slot, "feature", "value") for block, slot in zip(blocks, slots))
+    names = (block.names.selectExpr(slot, "feature") for block, slot in zip(blocks, slots))
+    return Features(reduce(DataFrame.union, cells), reduce(DataFrame.union, names), width)
 
 
 @dataclass(frozen=True)
@@ -130,8 +146,13 @@ class DemographicEncoder:
             slot += len(values) if self.one_hot else 1
         return f"array_compact(array({', '.join(entries)}))"
 
+    def name_table(self, spark: SparkSession, first_slot: int = 0) -> DataFrame:
+        return literal_frame(spark, enumerate(self.names, first_slot), "slot int, feature string")
+
     def features(self, samples: DataFrame) -> Features:
-        return Features(samples.selectExpr("visit_id", f"inline({self.entries()})"), self.names)
+        name = f"array({', '.join(map(quoted, self.names))})[slot] AS feature"
+        cells = samples.selectExpr("visit_id", f"inline({self.entries()})").selectExpr("*", name)
+        return Features(cells, self.name_table(samples.sparkSession), len(self.names))
 
 
 def _entry(slot: int | str, value: str) -> str:

@@ -7,6 +7,7 @@ bounded by the vocabulary times the buckets, not by the sample's events.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ def dynamic_matrix(
     """``series_lines`` with one row per sample and bucket."""
     lines = series_lines(series, samples.select("visit_id"), vocabulary, modalities, n_buckets)
     rows = lines.selectExpr("visit_id", "posexplode(lines) AS (bucket, cells)")
-    return Matrix(rows, vocabulary.prefixed_tokens(*modalities))
+    return Matrix(rows, vocabulary.feature_names(*modalities))
 
 
 def _diagnosis_entries(diagnoses: DataFrame, vocabulary: Vocabulary, into: str) -> DataFrame:
@@ -60,7 +61,7 @@ def _diagnosis_entries(diagnoses: DataFrame, vocabulary: Vocabulary, into: str)
 def static_matrix(diagnoses: DataFrame, samples: DataFrame, vocabulary: Vocabulary) -> Matrix:
     """One row per sample, with a 0/1 flag for every diagnosis code."""
     rows = samples.select("visit_id").join(_diagnosis_entries(diagnoses, vocabulary, "cells"), "visit_id", "left")
-    return Matrix(scatter(rows, {"cells": (vocabulary.size(COND),)}), vocabulary.prefixed_tokens(COND))
+    return Matrix(scatter(rows, {"cells": (vocabulary.size(COND),)}), vocabulary.feature_names(COND))
 
 
 def modality_tensors(
@@ -78,10 +79,10 @@ def modality_tensors(
     widths = {modality: vocabulary.size(modality) for modality in modalities}
     slot = f"bucket * {_per_modality(widths)} + id - 1"
     entries = (collect_entries(slot, "value", f"modality = {each!r}").alias(COLUMN_OF[each]) for each in modalities)
-    known = {"gender": GENDERS, **{name: vocabulary.tokens(name) for name in NUMBERED_ATTRIBUTES}}
-    ids = ", ".join(position_among(values, name) for name, values in known.items())
+    ids = ", ".join([position_among(GENDERS, "gender"), *(f"{name}_id" for name in NUMBERED_ATTRIBUTES)])
     packed = (
-        samples.selectExpr("*", f"array({ids}) AS demographics")
+        reduce(vocabulary.encode_attribute, NUMBERED_ATTRIBUTES, samples)
+        .selectExpr(*samples.columns, f"array({ids}) AS demographics")
         .join(vocabulary.encode_series(series, modalities).groupBy("visit_id").agg(*entries), "visit_id", "left")
         .join(_diagnosis_entries(diagnoses, vocabulary, COLUMN_OF[COND]), "visit_id", "left")
     )

@@ -83,7 +83,7 @@ def pivot_features(events: DataFrame, keys: Sequence[str], prefix: str, k: int,
     chosen = build_vocabulary({prefix: top_codes(cells, k, "count(DISTINCT subject_id)")})
     values = pivot_array("_code_id - 1", "value", chosen.size(prefix), fill="NULL").alias("cells")
     rows = chosen.encode(cells, prefix, "_code_id").groupBy(*keys).agg(values)
-    return Matrix(rows, chosen.prefixed_tokens(prefix))
+    return Matrix(rows, chosen.feature_names(prefix))
 
 
 def pivot_multilabel(events: DataFrame, keys: Sequence[str], prefix: str, labels: str, k: int) -> Matrix:
@@ -103,4 +103,4 @@ def pivot_multilabel(events: DataFrame, keys: Sequence[str], prefix: str, labels
     chosen = build_vocabulary({prefix: top_codes(counts, k, "sum(n_rows)")})
     flags = pivot_array("_code_id - 1", "1", chosen.size(prefix)).alias("cells")
     rows = chosen.encode(counts, prefix, "_code_id", how="left").groupBy(*keys).agg(flags)
-    return Matrix(rows, chosen.prefixed_tokens(prefix))
+    return Matrix(rows, chosen.feature_names(prefix))

@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -17,13 +16,19 @@ from wardline import execution
 from wardline.execution import fetch_if_small, literal_frame, stored
 from wardline.functions.literals import quoted
 from wardline.operators.ordering import number_rows
-from wardline.settings import require
+from wardline.settings import MEASURED, require
 
 PADDING = "<PAD>"
 CODE_PADDING = "zero_pad"
 # Genders have these places in every dataset.
 GENDERS = ("M", "F")
 
+# A demographic attribute with more distinct values than this is free text, not a category.
+MAX_CATEGORIES = 200_000
+
+# SQL for the item of a series row that is a measurement, as a number; null for other rows.
+ITEM_NUMBER = f"IF(modality IN {MEASURED!r}, try_cast(code AS bigint), NULL)"
+
 _SCHEMA = "kind string, token string, id int"
 
 
@@ -31,7 +36,7 @@ _SCHEMA = "kind string, token string, id int"
 class Vocabulary:
     """``table`` holds ``kind``, ``token`` as text, and ``id`` from 1 within each kind; 0 is kept for padding.
 
-    ``listing`` holds the same rows if they are few enough to broadcast and to name features after.
+    ``listing`` holds the same rows if they are few enough to broadcast.
     """
 
     table: DataFrame
@@ -58,19 +63,21 @@ class Vocabulary:
         """Where each kind begins when the kinds are laid side by side."""
         return {kind: self.size(*kinds[:position]) for position, kind in enumerate(kinds)}
 
-    def tokens(self, kind: str) -> list[str]:
-        """A kind's tokens in id order."""
-        require(self.listing is not None, "there are too many codes to make a feature of each; group or select them")
-        return self.listing.filter(pc.equal(self.listing["kind"], kind)).sort_by("id")["token"].to_pylist()
-
-    def prefixed_tokens(self, *kinds: str) -> list[str]:
-        """``<kind>_<token>`` for the kinds laid side by side."""
-        return [f"{kind}_{token}" for kind in kinds for token in self.tokens(kind)]
+    def feature_names(self, *kinds: str) -> DataFrame:
+        """``slot``, ``token`` and the ``feature`` name ``<kind>_<token>`` for the kinds laid side by side."""
+        offsets = ", ".join(f"{quoted(kind)}, {offset}" for kind, offset in self.offsets(kinds).items())
+        own = self.table.filter(F.col("kind").isin(*kinds))
+        return own.selectExpr(f"map({offsets})[kind] + id - 1 AS slot", "token", "concat(kind, '_', token) AS feature")
 
     def encode(self, events: DataFrame, kind: str, into: str = "id", how: str = "inner") -> DataFrame:
         """Add the id of each row's ``code``. Unknown codes lose their row, or get null if ``how`` is ``left``."""
         return events.join(self._ids_for(events, [kind]).selectExpr("code", f"id AS {into}"), "code", how)
 
+    def encode_attribute(self, samples: DataFrame, name: str) -> DataFrame:
+        """Add ``<name>_id`` for a column whose values are a kind of their own. Null and unknown values get 0."""
+        coded = self.encode(samples.withColumn("code", F.col(name)), name, f"{name}_id", how="left")
+        return coded.drop("code").fillna(0, f"{name}_id")
+
     def encode_series(self, series: DataFrame, modalities: Sequence[str]) -> DataFrame:
         """The rows of the given modalities, with the ``id`` of their ``code``."""
         return series.join(self._ids_for(series, modalities), ["modality", "code"])
@@ -96,16 +103,18 @@ def build_vocabulary(
     """Number distinct non-null values from 1 within each kind: numbers in numeric order, text in code-point order.
 
     The kinds are the keys of ``codes``, the modalities of ``series``, and the ``attributes`` columns of ``samples``.
+    The items of measurements count as numbers even in a series whose codes are text.
     A small vocabulary is numbered in the query that finds it; a larger one by ranges, like any other rows.
     """
 
-    def values(frame: DataFrame, kind: str, column: str) -> DataFrame:
-        number, word = (column, "NULL") if isinstance(frame.schema[column].dataType, IntegralType) else ("NULL", column)
+    def values(frame: DataFrame, kind: str, column: str, as_number: str = "NULL") -> DataFrame:
+        integral = isinstance(frame.schema[column].dataType, IntegralType)
+        number, word = (column, "NULL") if integral else (as_number, column)
         typed = (f"{kind} AS kind", f"CAST({number} AS bigint) AS number", f"CAST({word} AS string) AS word")
         return frame.filter(f"{column} IS NOT NULL").selectExpr(*typed)
 
     parts = [values(frame, quoted(kind), "code") for kind, frame in (codes or {}).items()]
-    parts += [] if series is None else [values(series, "modality", "code")]
+    parts += [] if series is None else [values(series, "modality", "code", ITEM_NUMBER)]
     parts += [values(samples, quoted(name), name) for name in attributes]
     distinct = reduce(DataFrame.union, parts).distinct()
     columns = ("kind", "coalesce(word, CAST(number AS string)) AS token")
@@ -126,8 +135,8 @@ def category_values(samples: DataFrame, attributes: Sequence[str], *by: str) ->
     """The distinct ``attribute`` and ``value`` pairs, null included, of text columns that have few values."""
     pairs = ", ".join(f"{quoted(name)}, {name}" for name in attributes)
     values = samples.selectExpr(*by, f"stack({len(attributes)}, {pairs}) AS (attribute, value)")
-    found = fetch_if_small(values.distinct())
-    require(found is not None, f"{list(attributes)} have too many distinct values to be categories")
+    found = values.distinct().limit(MAX_CATEGORIES + 1).toArrow()
+    require(found.num_rows <= MAX_CATEGORIES, f"{list(attributes)} have too many distinct values to be categories")
     return found.to_pylist()
 
 

@@ -18,7 +18,7 @@ from wardline.plans import datasets
 from wardline.plans.cohorts import ICU_MORTALITY, build_cohort
 from wardline.plans.datasets import Dataset, build_dataset, prepare_dataset, read_samples
 from wardline.plans.features import extract_modality
-from wardline.settings import CHART, COND, ICU, MEDS, OUT, PROC, SeriesSettings
+from wardline.settings import CHART, COND, ICU, MEDS, OUT, PROC, SeriesSettings, require_choice
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
 
@@ -47,9 +47,13 @@ def diagnosis_roots(records: Records, samples: DataFrame) -> DataFrame:
 
 
 def save_matrix(workspace: Workspace, name: str, matrix: Matrix) -> DataFrame:
-    """Save a matrix with one named column per element, and return it with the elements in the array ``cells``."""
+    """Save a matrix with one named column per element, and return it with the elements in the array ``cells``.
+
+    A matrix too wide for columns is saved with that array instead, and its names beside it as ``<name>_features``.
+    """
     rows = checkpointed(matrix.rows)
-    workspace.write(name, matrix._replace(rows=rows).wide())
+    wide = matrix._replace(rows=rows).wide()
+    workspace.write_all({name: rows, f"{name}_features": matrix.names} if wide is None else {name: wide})
     return rows
 
 
@@ -149,24 +153,24 @@ def padded_code_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_stay(padded.drop("label"))
 
 
-def _labelled_cells(data: Dataset, dynamic: design.Features, one_hot: bool) -> DataFrame:
+def labelled_cells(data: Dataset, layout: str) -> DataFrame:
+    """A stored dataset's series, diagnoses and demographics as features, the last one-hot in the aggregate layout."""
+    require_choice("layout", layout, design.LAYOUTS)
     features = design.design_matrix(
-        dynamic,
+        design.LAYOUTS[layout](data.series, data.vocabulary, data.modalities, data.n_buckets),
         design.diagnosis_features(data.diagnoses, data.vocabulary),
-        design.DemographicEncoder.fit(data.samples, one_hot).features(data.samples),
+        design.DemographicEncoder.fit(data.samples, one_hot=layout == "aggregate").features(data.samples),
     )
-    return _by_stay(features.named_cells().join(data.samples.select("visit_id", "label"), "visit_id"))
+    return features.cells.join(data.samples.select("visit_id", "label"), "visit_id")
 
 
 def aggregate_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse tabular input for ICU mortality: the first day collapsed over time, diagnoses and one-hot demographics."""
     data = raw_dataset(Records(spark, data_dir), _FIRST_DAY_WITH_GAP, (CHART, OUT, PROC, COND)).stored()
-    collapsed = design.aggregate_features(data.series, data.vocabulary, data.modalities, data.n_buckets)
-    return _labelled_cells(data, collapsed, one_hot=True).select("stay_id", "feature", "slot", "value", "label")
+    return _by_stay(labelled_cells(data, "aggregate")).select("stay_id", "feature", "slot", "value", "label")
 
 
 def concat_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse tabular input for ICU mortality: the first day's charts bucket by bucket, diagnoses and demographics."""
     data = raw_dataset(Records(spark, data_dir), _FIRST_DAY_WITH_GAP, (CHART, COND)).stored()
-    by_bucket = design.concat_features(data.series, data.vocabulary, data.modalities, data.n_buckets)
-    return _labelled_cells(data, by_bucket, one_hot=False).select("stay_id", "slot", "feature", "value", "label")
+    return _by_stay(labelled_cells(data, "concatenate"))

@@ -147,8 +147,10 @@ class ModelSettings:
 
     ``folds`` of 0 holds out one fifth instead of cross-validating. ``split_by`` ``patient`` keeps a patient's visits
     on one side of every split. ``layout`` says whether tabular learners see each series collapsed over time or
-    bucket by bucket. ``trees`` and ``depth`` default to a size that suits the learner. ``ridge``
-    makes logistic regression standardise its features and penalise them with that strength.
+    bucket by bucket. ``depth`` defaults to what suits the learner, and trees sort each feature's values into
+    ``bins``. ``ridge`` makes logistic regression standardise its features and penalise them with that strength.
+    Learners draw at random within each of the training rows' ``partitions``, so their number is part of the model;
+    by default it follows from the number of samples alone.
     """
 
     learner: str = "boosting"
@@ -157,9 +159,11 @@ class ModelSettings:
     split_by: str = "visit"
     oversample: bool = False
     seed: int = 0
-    trees: int | None = None
+    trees: int = 100
     depth: int | None = None
+    bins: int = 32
     ridge: float | None = None
+    partitions: int | None = None
 
     def __post_init__(self) -> None:
         require_choice("learner", self.learner, LEARNERS)
@@ -167,8 +171,9 @@ class ModelSettings:
         require_choice("split_by", self.split_by, ("visit", "patient"))
         require_choice("oversample", self.oversample, (True, False))
         require(self.folds == 0 or self.folds >= 2, "folds must be 0, for one holdout, or at least 2")
-        sizes = (self.trees, self.depth, self.ridge)
-        require(all(size is None or size > 0 for size in sizes), "trees, depth and ridge must be positive")
+        require(self.trees >= 1 and self.bins >= 2, "a model needs at least one tree and two bins")
+        sizes = (self.depth, self.ridge, self.partitions)
+        require(all(size is None or size > 0 for size in sizes), "depth, ridge and partitions must be positive")
 
     @property
     def split_key(self) -> str:
