@@ -2,10 +2,11 @@ import numpy as np
 import pytest
 
 from tests.support import at, column, database, frame, read_report, rows, table
-from wardline import FeatureSettings
+from wardline import FeatureSettings, Workspace
 from wardline.functions.times import hours_between, seconds_between
 from wardline.operators import cleaning, events, summaries
 from wardline.plans import features
+from wardline.settings import MODALITIES
 
 VALUES = "code int, value double"
 
@@ -99,6 +100,24 @@ def test_a_rerun_with_other_settings_replaces_the_feature_tables(spark, tiny_dir
         settings = FeatureSettings(("PROC",), procedure_versions=versions)
         sizes.append(features.hospital_feature_tables(spark, tiny_dir, workspace.folder, settings).count())
     assert sizes[0] > sizes[1] == workspace.read("features/PROC").count()
-    assert workspace.find("features/LAB") is None
     profile = read_report(workspace, "feature_profile").set_index("modality").n_rows
     assert profile.to_dict() == {"PROC ungrouped": sizes[0], "PROC": sizes[1]}
+
+
+@pytest.mark.parametrize(
+    "job, grain", [(features.hospital_feature_tables, "hospital"), (features.icu_feature_extraction, "icu")]
+)
+def test_a_rerun_with_one_modality_leaves_no_other(request, side_by_side, spark, tiny_dir, job, grain):
+    def check(job, grain):
+        workspace = Workspace(spark)
+        for chosen in (MODALITIES[grain], ("PROC",)):
+            job(spark, tiny_dir, workspace.folder, FeatureSettings(chosen))
+            assert tuple(each for each in MODALITIES[grain] if workspace.find(f"features/{each}")) == chosen
+
+    side_by_side(request.node, check)
+
+
+def test_the_selection_report_counts_the_remaining_rows(spark, tiny_dir, workspace):
+    remaining = features.hospital_feature_selection(spark, tiny_dir, workspace.folder).groupBy("modality").count()
+    report = read_report(workspace, "selection_report").set_index("modality").n_rows.to_dict()
+    assert report == dict(rows(remaining)) and set(report) == set(MODALITIES["hospital"])

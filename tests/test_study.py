@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import database, read_report, rows
+from tests.support import database, read_report, rows, write_tables
 from wardline import CohortSettings, FeatureSettings, ModelSettings, Records, SeriesSettings, StudySettings, Workspace
 from wardline.cli import main
 from wardline.execution import run_together
@@ -40,10 +40,20 @@ def test_a_study_that_failed_resumes_to_the_same_result(spark, data_dir, workspa
     assert all(len(read_report(workspace, f"reports/{name}")) for name in ("evaluation", "fairness", "calibration"))
 
 
-def test_a_workspace_refuses_other_settings(spark, tiny_dir, workspace):
+def test_a_workspace_refuses_other_settings_and_other_input(spark, tiny_dir, data_dir, workspace):
     Study(Records(spark, tiny_dir), workspace, SMALL_STUDY)
     with pytest.raises(ValueError, match="other settings"):
         Study(Records(spark, tiny_dir), workspace, study.ICU_MORTALITY_STUDY)
+    with pytest.raises(ValueError, match="other input"):
+        Study(Records(spark, data_dir), workspace, SMALL_STUDY)
+
+
+def test_a_workspace_notices_that_a_table_was_replaced(spark, tiny_dir, tmp_path_factory, workspace):
+    folder = write_tables(tmp_path_factory.mktemp("tables"), {})
+    Study(Records(spark, folder), workspace, SMALL_STUDY)
+    Path(folder, "patients.parquet").write_bytes(Path(tiny_dir, "patients.parquet").read_bytes())
+    with pytest.raises(ValueError, match="other input"):
+        Study(Records(spark, folder), workspace, SMALL_STUDY)
 
 
 def test_code_lists_can_be_edited_between_two_runs_from_the_command_line(spark, data_dir, tmp_path):
@@ -68,6 +78,13 @@ def test_code_lists_can_be_edited_between_two_runs_from_the_command_line(spark,
     assert {code for (code,) in kept} == set(commonest)
     assert workspace.read("model/predictions").count() == workspace.read("dataset/labels").count() // 5
 
+    finished = Study(Records(spark, data_dir), workspace, settings)
+    assert finished.run() == []
+    code_list.write_text(f"code\n{commonest[0]}")
+    assert finished.run(until="dataset") == ["cleaning", "dataset"]
+    assert set(rows(workspace.read("dataset/series").filter("modality = 'LAB'"), "code")) == {(commonest[0],)}
+    assert finished.run(until="model") == ["model"]
+
 
 def test_the_command_line_lists_and_runs_jobs_and_audits_predictions(tiny_dir, workspace, capsys):
     main(["jobs"])

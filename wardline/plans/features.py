@@ -104,7 +104,7 @@ def save_features(
     """Save ``features/<modality>``, grouped, and a ``feature_profile`` of their sizes before and after grouping."""
     extracted = extract_features(records, cohort, grain, settings, compact)
     grouped = group_features(extracted, grain, settings)
-    saved = (workspace / "features").write_all(grouped)
+    saved = workspace.write_stage("features", grouped)
 
     regrouped = {f"{modality} ungrouped": rows for modality, rows in extracted.items() if rows is not grouped[modality]}
     workspace.write_csv("feature_profile", extraction_profile({**regrouped, **saved}))
@@ -125,14 +125,15 @@ def save_summaries(workspace: Workspace, features: FeatureTables) -> DataFrame:
     return summary
 
 
-def select_listed(workspace: Workspace, features: FeatureTables, settings: FeatureSettings) -> FeatureTables:
-    """Cut each of the ``selected`` modalities down to its saved, possibly edited, code list."""
+def read_code_list(workspace: Workspace, modality: str) -> DataFrame:
+    """A modality's saved, possibly edited, code list."""
+    return read_source(workspace.spark, workspace.location(f"code_lists/{modality}"), "code string", nullValue="\0")
 
-    def select(modality: str) -> DataFrame:
-        listed = read_source(workspace.spark, workspace.location(f"code_lists/{modality}"), "code string")
-        return cleaning.select_features(features[modality], listed)
 
-    return {**features, **{modality: select(modality) for modality in settings.selected}}
+def select_listed(workspace: Workspace, features: FeatureTables, settings: FeatureSettings) -> FeatureTables:
+    """Cut each of the ``selected`` modalities down to its code list."""
+    lists = {modality: read_code_list(workspace, modality) for modality in settings.selected}
+    return features | {each: cleaning.select_features(features[each], listed) for each, listed in lists.items()}
 
 
 def _adult_visits(records: Records, grain: str) -> DataFrame:
@@ -243,7 +244,7 @@ def icu_feature_summary(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def _save_selection(workspace: Workspace, selected: FeatureTables) -> DataFrame:
-    saved = (workspace / "selected").write_all(selected)
+    saved = workspace.write_stage("selected", selected)
     counts = {modality: rows.selectExpr("count(*) AS n_rows") for modality, rows in saved.items()}
     workspace.write_csv("selection_report", stack(counts))
     stacked = _stacked(saved, event_ts="timestamp_ntz")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import logging
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,31 +39,28 @@ ICU_MORTALITY_STUDY = StudySettings(
     ModelSettings("boosting", "aggregate", folds=5, oversample=True),
 )
 
-_SETTINGS = "settings", "settings.json"
-
 
 class Study:
-    """A study in its own workspace, which keeps the settings and refuses to continue under different ones.
+    """A study in its own workspace, which refuses to continue under other settings or on other input tables.
 
     To choose features by hand, ``run(until="features")``, edit the saved code lists of the ``selected`` modalities,
-    and ``run()`` again.
+    and ``run()`` again. Editing them later reruns the stages that depend on them.
     """
 
     def __init__(self, records: Records, workspace: Workspace, settings: StudySettings) -> None:
         self.records, self.workspace, self.settings = records, workspace, settings
         self.modalities = settings.features.modalities_at(settings.cohort.grain)
-        name, file_name = _SETTINGS
-        if workspace.find(name):
-            saved = StudySettings.from_json(workspace.read_bytes(name, file_name).decode())
-            require(saved.to_json() == settings.to_json(), f"{workspace.folder} holds a study with other settings")
-        else:
-            workspace.write_bytes(name, settings.to_json().encode(), file_name)
+        for name, text in {"settings": settings.to_json(), "input": json.dumps(records.fingerprint())}.items():
+            if workspace.find(name):
+                saved = json.loads(workspace.read_bytes(name, f"{name}.json"))
+                require(saved == json.loads(text), f"{workspace.folder} holds a study with other {name}")
+            else:
+                workspace.write_bytes(name, text.encode(), f"{name}.json")
 
     def run(self, until: str = STAGES[-1]) -> list[str]:
-        """Run the stages up to ``until`` that have not finished yet, and return their names."""
+        """Run the stages up to ``until``, from the first that is unfinished or out of date, and return their names."""
         require_choice("stage", until, STAGES)
-        wanted = STAGES[: STAGES.index(until) + 1]
-        pending = [stage for stage in wanted if not self.workspace.find(f"finished/{stage}")]
+        pending = list(dropwhile(self._is_current, STAGES[: STAGES.index(until) + 1]))
         steps = {
             "cohort": self._cohort_stage,
             "features": self._features_stage,
@@ -73,7 +72,7 @@ class Study:
         for stage in pending:
             logger.info("running the %s stage", stage)
             steps[stage]()
-            self.workspace.write_bytes(f"finished/{stage}", b"")
+            self.workspace.write_bytes(f"finished/{stage}", self._basis(stage))
         return pending
 
     def outcome_counts(self) -> DataFrame:
@@ -88,6 +87,16 @@ class Study:
             "fp",
         )
 
+    def _basis(self, stage: str) -> bytes:
+        """A digest of the code lists that a stage depends on."""
+        selected = self.settings.features.selected if STAGES.index(stage) >= STAGES.index("cleaning") else ()
+        lists = (features.read_code_list(self.workspace, modality).distinct() for modality in selected)
+        return json.dumps([listed.selectExpr("bit_xor(xxhash64(code))").first()[0] for listed in lists]).encode()
+
+    def _is_current(self, stage: str) -> bool:
+        mark = f"finished/{stage}"
+        return bool(self.workspace.find(mark)) and self.workspace.read_bytes(mark) == self._basis(stage)
+
     def _cohort(self) -> DataFrame:
         return with_both_times(self.workspace.read(f"cohorts/{self.settings.cohort.name}/visits"))
 

@@ -31,6 +31,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def summary(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The number of files at a path, their bytes, and when the path itself last changed."""
+    system, location = _locate(spark, path)
+    content = system.getContentSummary(location)
+    return content.getFileCount(), content.getLength(), system.getFileStatus(location).getModificationTime()
+
+
 def scratch_folder(spark: SparkSession, parent: str) -> str:
     """Make a new, uniquely named folder that is removed again when the application ends."""
     path = f"{parent}/scratch-{uuid.uuid4().hex}"

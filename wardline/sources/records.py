@@ -32,12 +32,17 @@ class Records:
         """A table under its source column names."""
         if name not in self._opened:
             require_choice("table", name, SCHEMAS)
-            path = f"{self.folder}/{name}.parquet"
-            if not files.exists(self.spark, path):
-                path = Workspace(self.spark, self.folder).location(name)
+            path = self._find(name)
+            if path is None:
+                raise FileNotFoundError(f"{self.folder} has no table named {name!r}")
             self._opened[name] = nan_to_null(self.spark.read.schema(SCHEMAS[name]).parquet(path), SCHEMAS[name])
         return self._opened[name]
 
+    def fingerprint(self) -> dict[str, list]:
+        """Where each table lies, with the number, size and age of its files: this changes when the table does."""
+        paths = {name: path for name in SCHEMAS if (path := self._find(name))}
+        return {name: [files.full_uri(self.spark, at), *files.summary(self.spark, at)] for name, at in paths.items()}
+
     def events(self, name: str) -> DataFrame:
         """An event table under the column names that the operators use."""
         return as_events(self.table(name), name)
@@ -77,5 +82,9 @@ class Records:
         require_choice("code list", kind, ("diagnosis", "item"))
         return self._lookup(f"keep_{kind}", "itemid AS code" if kind == "item" else "code")
 
+    def _find(self, name: str) -> str | None:
+        path = f"{self.folder}/{name}.parquet"
+        return path if files.exists(self.spark, path) else Workspace(self.spark, self.folder).find(name)
+
     def _lookup(self, kind: str, *columns: str) -> DataFrame:
         return self.table("code_lookup").filter(f"kind = '{kind}'").selectExpr(*columns)

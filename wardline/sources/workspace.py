@@ -15,7 +15,7 @@ from wardline.sources import files
 logger = logging.getLogger(__name__)
 
 _FINISHED = "_SUCCESS"
-_MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # Standard CSV: inner quotes doubled, white space kept, times to the microsecond.
 CSV_OUTPUT = {
@@ -46,9 +46,11 @@ class Workspace:
         return Workspace(self.spark, f"{self.folder}/{name}")
 
     def find(self, name: str) -> str | None:
-        """The folder holding the current content of an output, or None if it was never finished."""
-        candidates = (self._version_folder(name, version) for version in reversed(self._versions(name)))
-        return next((folder for folder in candidates if files.exists(self.spark, f"{folder}/{_FINISHED}")), None)
+        """The folder holding the current content of an output or ``<stage>/<table>``, or None if there is none."""
+        stage, _, table = f"{self.folder}/{name}".rpartition("/")
+        if current := self._newest(stage):
+            return f"{current}/{table}" if files.exists(self.spark, f"{current}/{table}") else None
+        return self._newest(f"{stage}/{table}")
 
     def location(self, name: str) -> str:
         """Like ``find``, for an output that must exist."""
@@ -59,39 +61,49 @@ class Workspace:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Save a Parquet table and return it as read back, so that later steps don't compute it again."""
-        folder = self._next_folder(name)
-        frame.write.options(**_MARK_FINISHED).parquet(folder)
-        return self.spark.read.schema(frame.schema).parquet(folder)
+        return self._save(frame, self.next_folder(name))
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """``write`` for several tables at the same time."""
         return run_for_each(self.spark, tables, lambda name: self.write(name, tables[name]))
 
+    def write_stage(self, stage: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Save tables as ``<stage>/<table>``. Together they replace all that the stage held, once all are written."""
+        folder = self.next_folder(stage)
+        saved = run_for_each(self.spark, tables, lambda name: self._save(tables[name], f"{folder}/{name}"))
+        files.write_bytes(self.spark, f"{folder}/{_FINISHED}", b"")
+        return saved
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
     def write_csv(self, name: str, frame: DataFrame, compression: str = "none") -> None:
         """Save a report or list for people to read and edit, or, with ``gzip``, a table for other tools."""
-        writer = frame.write.options(**CSV_OUTPUT, **_MARK_FINISHED, **_EDITABLE)
-        writer.csv(self._next_folder(name), compression=compression)
+        writer = frame.write.options(**CSV_OUTPUT, **MARK_FINISHED, **_EDITABLE)
+        writer.csv(self.next_folder(name), compression=compression)
 
     def write_bytes(self, name: str, content: bytes, file_name: str = "content") -> None:
         """Save one small file, such as settings or model weights."""
-        folder = self._next_folder(name)
+        folder = self.next_folder(name)
         files.write_bytes(self.spark, f"{folder}/{file_name}", content)
         files.write_bytes(self.spark, f"{folder}/{_FINISHED}", b"")
 
     def read_bytes(self, name: str, file_name: str = "content") -> bytes:
         return files.read_bytes(self.spark, f"{self.location(name)}/{file_name}")
 
-    def _versions(self, name: str) -> list[int]:
-        entries = files.list_names(self.spark, f"{self.folder}/{name}")
-        return sorted(int(entry[1:]) for entry in entries if re.fullmatch(r"v\d+", entry))
-
-    def _version_folder(self, name: str, version: int) -> str:
-        return f"{self.folder}/{name}/v{version}"
-
-    def _next_folder(self, name: str) -> str:
-        folder = self._version_folder(name, max(self._versions(name), default=0) + 1)
+    def next_folder(self, name: str) -> str:
+        """Where the next version of an output goes. It counts once it is written with ``MARK_FINISHED``."""
+        folder = f"{self.folder}/{name}/v{max(self._versions(f'{self.folder}/{name}'), default=0) + 1}"
         logger.info("writing %s", folder)
         return folder
+
+    def _save(self, frame: DataFrame, folder: str) -> DataFrame:
+        frame.write.options(**MARK_FINISHED).parquet(folder)
+        return self.spark.read.schema(frame.schema).parquet(folder)
+
+    def _versions(self, path: str) -> list[int]:
+        return sorted(int(entry[1:]) for entry in files.list_names(self.spark, path) if re.fullmatch(r"v\d+", entry))
+
+    def _newest(self, path: str) -> str | None:
+        candidates = (f"{path}/v{version}" for version in reversed(self._versions(path)))
+        return next((folder for folder in candidates if files.exists(self.spark, f"{folder}/{_FINISHED}")), None)
