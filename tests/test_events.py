@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import numpy as np
 import pytest
 
@@ -29,6 +31,18 @@ def test_an_event_takes_the_latest_admission_of_its_calendar_day(spark):
     assert column(assigned, "status", by="event_ts") == ["repaired", "repaired", "given", "unmatched"]
 
 
+def test_a_discharge_in_the_year_9999_matches_without_a_row_per_day(spark):
+    spans = {1: (at(), datetime(9999, 12, 31)), 2: (at(5000), at(5001)), 3: (at(6000), at(9000)), 4: (at(-9), at(3000))}
+    admissions = [dict(hadm_id=n, subject_id=1, admittime=start, dischtime=end) for n, (start, end) in spans.items()]
+    times = [*map(at, range(-20, 10_000)), at(2_000_000), datetime(9999, 12, 31, 23)]
+    labs = frame(spark, "subject_id bigint, visit_id bigint, event_ts timestamp_ntz", *((1, None, t) for t in times))
+    calendar = events.admission_days(table(spark, "admissions", *admissions))
+    latest_first = sorted(spans, key=spans.get, reverse=True)
+    expected = [next((n for n in latest_first if spans[n][0] <= t.replace(hour=0) <= spans[n][1]), None) for t in times]
+    assert column(events.assign_visit(labs, calendar), "visit_id", by="event_ts") == expected
+    assert calendar.days.count() + calendar.periods.count() < 10_000
+
+
 def test_other_units_go_only_when_one_is_strictly_above_the_cutoff(spark):
     readings = [(1, "kg")] * 95 + [(1, "lb")] * 5 + [(2, "kg")] * 96 + [(2, None)] * 4 + [(3, None)] * 99 + [(3, "g")]
     kept = cleaning.keep_dominant_unit(frame(spark, "code int, unit string", *readings))

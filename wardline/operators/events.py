@@ -7,11 +7,12 @@ so the step reuses the join's partitioning and still spreads out when Spark has
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import checkpointed, stored
+from wardline.execution import checkpointed, run_together, stored
 from wardline.functions.literals import quoted
 from wardline.functions.times import seconds_between
 from wardline.operators.codes import convert_icd, map_ndc, normalize_drug_names
@@ -19,6 +20,9 @@ from wardline.operators.codes import convert_icd, map_ndc, normalize_drug_names
 # Two chart rows that agree in these columns are one measurement, whenever each arrived.
 CHART_READING = ["visit_id", "code", "event_ts", "value", "unit"]
 
+# An admission is spelled out day by day, except for the periods of this many days that it covers entirely.
+PERIOD_DAYS = 1024
+
 
 def stack(frames: dict[str, DataFrame], name: str = "modality") -> DataFrame:
     """Union frames under their keys in the column ``name``. Codes become text if their types differ."""
@@ -109,47 +113,77 @@ def extract_prescriptions(prescriptions: DataFrame, cohort: DataFrame, products:
     return map_ndc(normalize_drug_names(with_offsets(prescriptions, cohort)), products)
 
 
-def admission_days(admissions: DataFrame) -> DataFrame:
-    """The admission that owns each calendar ``day`` of a patient: the latest to begin, then the smallest id.
+class Calendar(NamedTuple):
+    """The admission with the best ``claim`` to each of a patient's ``days``, and to each of their whole ``periods``."""
+
+    days: DataFrame
+    periods: DataFrame
+
+    def stored(self) -> Calendar:
+        return Calendar(*run_together(self.days.sparkSession, lambda: stored(self.days), lambda: stored(self.periods)))
+
 
-    Spelling out the days turns an interval lookup into an equi-join with one match per event, however many
-    admissions the patient has.
+def admission_days(admissions: DataFrame) -> Calendar:
+    """The admission that owns each calendar day of a patient: the latest to begin, then the smallest id.
+
+    Spelling out the days turns an interval lookup into equi-joins with one match per event, however many admissions
+    the patient has. A placeholder discharge in the year 9999 costs a few thousand periods.
     """
-    return (
+    spans = (
         admissions.selectExpr(
-            "subject_id", "hadm_id", "CAST(admittime AS date) AS first_day", "CAST(dischtime AS date) AS last_day"
+            "subject_id",
+            "hadm_id",
+            "unix_date(CAST(admittime AS date)) AS first_day",
+            "unix_date(CAST(dischtime AS date)) + 1 AS end_day",
         )
-        .filter("first_day <= last_day")
-        .selectExpr("*", "explode(sequence(0, datediff(last_day, first_day))) AS days_in")
-        .groupBy("subject_id", F.expr("date_add(first_day, days_in) AS day"))
-        .agg(F.expr("min(struct(days_in, hadm_id)).hadm_id AS visit_id"))
+        .filter("first_day < end_day")
+        .selectExpr("*", f"ceil(first_day / {PERIOD_DAYS}) AS first_period", f"floor(end_day / {PERIOD_DAYS}) AS end_period")
+    )
+
+    def between(first: str, end: str) -> str:
+        return f"IF({first} < {end}, sequence({first}, {end} - 1), array())"
+
+    def owners(unit: str, listed: str) -> DataFrame:
+        claims = spans.selectExpr("*", f"explode({listed}) AS {unit}").groupBy("subject_id", unit)
+        return claims.agg(F.expr(f"min(struct(-first_day AS earliness, hadm_id)) AS {unit}_claim"))
+
+    head, tail = between("first_day", f"first_period * {PERIOD_DAYS}"), between(f"end_period * {PERIOD_DAYS}", "end_day")
+    days = f"IF(first_period < end_period, concat({head}, {tail}), {between('first_day', 'end_day')})"
+    return Calendar(owners("day", days), owners("period", between("first_period", "end_period")))
+
+
+def _looked_up(events: DataFrame, calendar: Calendar) -> DataFrame:
+    """The events that lack a ``visit_id``, with that of their day if it has one."""
+    day = "bigint(unix_date(CAST(event_ts AS date)))"
+    return (
+        events.filter("visit_id IS NULL")
+        .selectExpr("*", f"{day} AS day", f"floor({day} / {PERIOD_DAYS}) AS period")
+        .join(calendar.days, ["subject_id", "day"], "left")
+        .join(calendar.periods, ["subject_id", "period"], "left")
+        .withColumn("visit_id", F.expr("least(day_claim, period_claim).hadm_id"))
+        .select(events.columns)
     )
 
 
-def assign_visit(events: DataFrame, days: DataFrame) -> DataFrame:
+def assign_visit(events: DataFrame, calendar: Calendar) -> DataFrame:
     """Give each event without a ``visit_id`` that of its day in ``admission_days``. Works on streams too.
 
     ``status`` says whether the id was ``given``, was ``repaired`` or is still ``unmatched``. Only the events that
-    lack an id take part in the join.
+    lack an id take part in the joins.
     """
     given = events.filter("visit_id IS NOT NULL").selectExpr("*", "'given' AS status")
-    looked_up = (
-        events.filter("visit_id IS NULL")
-        .drop("visit_id")
-        .selectExpr("*", "CAST(event_ts AS date) AS day")
-        .join(days, ["subject_id", "day"], "left")
-        .selectExpr(*events.columns, "IF(visit_id IS NULL, 'unmatched', 'repaired') AS status")
-    )
-    return given.unionByName(looked_up)
+    status = "IF(visit_id IS NULL, 'unmatched', 'repaired') AS status"
+    return given.unionByName(_looked_up(events, calendar).selectExpr("*", status))
 
 
 def extract_labs(labs: DataFrame, admissions: DataFrame, cohort: DataFrame) -> DataFrame:
     """Numeric lab results of the cohort's patients and admissions, repeats included.
 
     Missing admission ids are repaired against all ``admissions``, so that a result drawn during an admission outside
-    the cohort is not credited to an overlapping one inside it.
+    the cohort is not credited to an overlapping one inside it. Results that have an id meet the cohort first.
     """
     patients = checkpointed(cohort.select("subject_id").distinct())
-    days = stored(admission_days(admissions.join(patients, "subject_id", "left_semi")))
-    results = _having(labs, "event_ts", "value").join(patients, "subject_id", "left_semi")
-    return with_offsets(assign_visit(results, days).drop("status"), cohort)
+    calendar = admission_days(admissions.join(patients, "subject_id", "left_semi")).stored()
+    results = _having(labs, "event_ts", "value")
+    given = with_offsets(results, cohort).join(patients, "subject_id")
+    return with_offsets(_looked_up(results, calendar), cohort).unionByName(given)

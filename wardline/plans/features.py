@@ -60,7 +60,9 @@ def extract_features(
         extracted = extract_modality(records, cohort, grain, modality, compact)
         if modality not in MEASURED:
             return extracted
-        few_codes = cleaning.has_few_codes(records.events("chartevents" if modality == CHART else "labevents"))
+        if modality == LAB:
+            return cleaning.keep_dominant_unit(stored(extracted), settings.unit_cutoff).drop("unit")
+        few_codes = cleaning.has_few_codes(records.events("chartevents"))
         return cleaning.keep_dominant_unit(extracted, settings.unit_cutoff, few_codes=few_codes).drop("unit")
 
     return run_for_each(records.spark, settings.modalities_at(grain), extract)
