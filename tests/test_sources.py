@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.awkward import awkward_records
-from tests.support import at, database, frame, rows
+from tests.support import at, database, frame, physical_plan, rows, session_settings
 from wardline import Records
 from wardline.cli import main
 from wardline.plans import features, ingest
 from wardline.session import shared_folder
+from wardline.sources import delimited
 from wardline.sources.delimited import read_mapping, read_shards, read_source
 from wardline.sources.release import RELEASE_TABLES, Release, read_notes
 
@@ -45,6 +46,18 @@ def test_a_missing_column_fails_before_anything_is_written(spark, tmp_path, work
     assert workspace.find("patients") is None
 
 
+@pytest.mark.parametrize("ending", ["csv", "csv.gz"])
+def test_one_large_chart_file_is_written_by_several_tasks(spark, tmp_path, workspace, monkeypatch, ending):
+    monkeypatch.setattr(delimited, "MAX_TASK_BYTES", 20_000 if ending == "csv.gz" else 1 << 20)
+    lines = [f"{n},2150-01-01 00:00:00,,7,{n / 7},kg\n" for n in range(20_000)]
+    write(tmp_path / f"icu/chartevents.{ending}", "".join(["stay_id,charttime,storetime,itemid,valuenum,valueuom\n", *lines]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
+        charts = Release(spark, str(tmp_path), 3).table("chartevents")
+        saved = workspace.write("chartevents", charts)
+    assert ("Exchange" in physical_plan(charts)) == (ending == "csv.gz") and len(saved.inputFiles()) > 2
+    assert rows(saved, "stay_id", "valuenum") == [(n, n / 7) for n in range(20_000)]
+
+
 def test_an_unknown_release_version_is_rejected(spark):
     with pytest.raises(ValueError, match="version"):
         Release(spark, "anywhere", 4)
@@ -67,13 +80,15 @@ def test_shards_are_named_by_position_and_lose_their_repeats(spark, tmp_path):
     assert read_shards(spark, str(tmp_path), schema, distinct=False).count() == 6
 
 
-def test_notes_written_by_another_tool_arrive_character_for_character(spark, tmp_path):
+def test_notes_written_by_another_tool_arrive_character_for_character(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(delimited, "MAX_TASK_BYTES", 4000)
     texts = [note["text"] for note in awkward_records()["clinical_notes"]] + ['"', '""', "\r", "\\\"", "x\r\n" * 50_000]
     with gzip.open(tmp_path / "discharge.csv.gz", "wt", encoding="utf-8", newline="") as file:
         writer = csv.writer(file, quoting=csv.QUOTE_ALL, lineterminator="\n")
         writer.writerow(["note_id", "subject_id", "hadm_id", "charttime", "text"])
         writer.writerows([f"n{number}", number, "", at(), text] for number, text in enumerate(texts))
-    assert rows(read_notes(spark, str(tmp_path), ["discharge"]), "subject_id", "text") == list(enumerate(texts))
+    notes = read_notes(spark, str(tmp_path), ["discharge"])
+    assert rows(notes, "subject_id", "text") == list(enumerate(texts)) and "Exchange" in physical_plan(notes)
 
 
 def test_an_ingested_release_gives_the_same_features_as_the_tables_it_came_from(spark, tiny_dir, tmp_path):

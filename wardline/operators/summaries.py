@@ -16,13 +16,18 @@ _SKETCH_BITS = 13
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """Per ``column_name``: the table's rows, and the column's nulls and exact number of distinct values."""
-    counts = ", ".join(
-        f"named_struct('column_name', {name!r}, 'n_rows', count(*), 'n_null', count(*) - count({name}), "
-        f"'n_distinct', count(DISTINCT {name}))"
+    """Per ``column_name``: the table's rows, and the column's nulls and exact number of distinct values.
+
+    Each column is read and counted on its own, so pass a saved table.
+    """
+    values = {
+        name: table.groupBy(name).agg(F.expr("count(*) AS n")).selectExpr(f"{name} IS NULL AS is_null", "n")
         for name in table.columns
-    )
-    return table.selectExpr(f"array({counts}) AS counts").selectExpr("inline(counts)")
+    }
+    schema = "column_name string, is_null boolean, n bigint"
+    every_column = literal_frame(table.sparkSession, [(name, True, 0) for name in values], schema)
+    totals = ("sum(n) AS n_rows", "sum(IF(is_null, n, 0)) AS n_null", "count_if(NOT is_null) AS n_distinct")
+    return stack(values, "column_name").union(every_column).groupBy("column_name").agg(*map(F.expr, totals))
 
 
 def cohort_summary(cohort: DataFrame) -> DataFrame:

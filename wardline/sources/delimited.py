@@ -1,20 +1,27 @@
 """CSV and tab-separated files, plain or gzip, as one file or a folder of shards.
 
-A file whose values may span lines cannot be split between tasks, and neither can a gzip file. Deliver large tables
-in many shards and convert them to Parquet once.
+A file whose values may span lines cannot be split between tasks, and neither can a compressed one. Its one task
+therefore only parses it, and deals the rows out to others that convert and write them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.settings import require, require_choice
+from wardline.sources import files
 from wardline.sources.schemas import column_types, nan_to_null
 
 # Inner quotes are doubled and quoted values may span lines. A shard whose header differs from the others' fails.
 _CSV_INPUT = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
 
+# How much larger text is than its gzip file, and the least and most text worth giving to one task.
+_GZIP_RATIO = 8
+MIN_TASK_BYTES, MAX_TASK_BYTES = 8 << 20, 256 << 20
+
 # Per kind of mapping file: its encoding, and the header that each column has in it.
 MAPPING_FILES = {
     "icd_map": ("UTF-8", {"code": "diagnosis_code", "title": "diagnosis_description", "icd10cm": "icd10cm"}),
@@ -25,13 +32,28 @@ MAPPING_FILES = {
 }
 
 
+def _spread(text: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of files that are too large for the few tasks that can read them."""
+    spark = text.sparkSession
+    n_files, size, _ = files.summary(spark, path)
+    size *= _GZIP_RATIO if any(name.endswith(".gz") for name in text.inputFiles()) else 1
+    tasks = max(min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism), math.ceil(size / MAX_TASK_BYTES))
+    return text.repartition(tasks) if tasks >= 2 * n_files and tasks >= 2 * text.rdd.getNumPartitions() > 0 else text
+
+
 def read_source(
-    spark: SparkSession, path: str, schema: str, headers: dict[str, str] | None = None, **options: str
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    headers: dict[str, str] | None = None,
+    in_order: bool = False,
+    **options: str,
 ) -> DataFrame:
     """Read the columns of ``schema`` by header name, ignoring case, order and any other columns.
 
     ``headers`` gives the header of each column that the file names differently. Empty fields and NaN become null.
-    A missing column fails here, before any row is read.
+    A missing column fails here, before any row is read. ``in_order`` keeps a file's rows in one task, and the option
+    ``multiLine="false"`` lets several read one plain file whose values hold no line break.
     """
     text = spark.read.options(**{**_CSV_INPUT, **options}).csv(path)
     found = {header.strip().lower(): header for header in text.columns}
@@ -39,6 +61,7 @@ def read_source(
     wanted = {name: (headers or {}).get(name, name) for name in types}
     missing = [header for header in wanted.values() if header not in found]
     require(not missing, f"{path} lacks the columns {missing}")
+    text = text if in_order else _spread(text, path)
     typed = text.selectExpr(*(f"CAST(`{found[wanted[name]]}` AS {types[name]}) AS {name}" for name in types))
     return nan_to_null(typed, schema)
 
@@ -51,7 +74,7 @@ def read_mapping(spark: SparkSession, path: str, kind: str) -> DataFrame:
     require_choice("mapping kind", kind, MAPPING_FILES)
     encoding, headers = MAPPING_FILES[kind]
     schema = ", ".join(f"{name} string" for name in headers)
-    lines = read_source(spark, path, schema, headers, sep="\t", encoding=encoding, mode="PERMISSIVE")
+    lines = read_source(spark, path, schema, headers, in_order=True, sep="\t", encoding=encoding, mode="PERMISSIVE")
     require(len(lines.inputFiles()) == 1, f"{path} must be one file, since the order of its lines matters")
     # One unsplit file is one partition, in which these ids count up from 0 in line order.
     numbered = lines.selectExpr("CAST(monotonically_increasing_id() + 1 AS int) AS map_order", "*")

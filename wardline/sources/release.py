@@ -1,4 +1,4 @@
-"""A downloaded release of gzip CSV files, read into the library's tables."""
+"""A downloaded release of CSV files, read into the library's tables."""
 
 from __future__ import annotations
 
@@ -27,6 +27,8 @@ RELEASE_TABLES = (
 )
 
 _ICU_FILES = {"icustays", "chartevents", "icu_events", "inputevents", "outputevents", "procedureevents", "d_items"}
+# Only typed text may hold line breaks, which keep a plain file from being split.
+_FREE_TEXT_FILES = {"labevents", "prescriptions", "d_icd_diagnoses", "d_icd_procedures", "d_labitems", "d_items"}
 _STAY_EVENT = "stay_id bigint, subject_id bigint, hadm_id bigint, itemid bigint, starttime timestamp_ntz"
 _ICD_TITLES = ("code string, icd_version int, title string", {"code": "icd_code", "title": "long_title"})
 _ITEM_TITLES = ("itemid bigint, title string", {"title": "label"})
@@ -52,7 +54,7 @@ class Release:
     """The files of one release, under the same schemas whatever its version.
 
     Version 1 keeps patients and admissions in ``core`` and calls race ``ethnicity``; later versions keep them in
-    ``hosp``. Each ``<table>.csv.gz`` may be one file or a folder of shards.
+    ``hosp``. Each ``<table>.csv.gz``, or unpacked ``<table>.csv``, may be one file or a folder of shards.
     """
 
     def __init__(self, spark: SparkSession, folder: str, version: int) -> None:
@@ -62,7 +64,7 @@ class Release:
     def path(self, name: str) -> str:
         in_core = self.version == 1 and name in ("patients", "admissions")
         module = "icu" if name in _ICU_FILES else "core" if in_core else "hosp"
-        return f"{self.folder}/{module}/{name}.csv.gz"
+        return _csv_path(self.spark, f"{self.folder}/{module}/{name}")
 
     def table(self, name: str) -> DataFrame:
         """One of ``RELEASE_TABLES``. Infusions, outputs and procedures may come stacked or as three files."""
@@ -70,7 +72,7 @@ class Release:
         if name == "icu_events" and not files.exists(self.spark, self.path(name)):
             return _stack_as(name, [self._read_kind(file, *layout) for file, layout in _BEDSIDE_FILES.items()])
         headers = {"race": "ethnicity"} if self.version == 1 else {}
-        return read_source(self.spark, self.path(name), SCHEMAS[name], headers)
+        return self._read(name, SCHEMAS[name], headers)
 
     def code_lookup(self, icd_map_path: str, ndc_path: str) -> DataFrame:
         """The two mapping files and whichever dictionaries the release has, stacked into one table."""
@@ -89,8 +91,18 @@ class Release:
         ]
         return _stack_as("code_lookup", numbered)
 
+    def _read(self, file: str, schema: str, headers: dict[str, str]) -> DataFrame:
+        path = self.path(file)
+        line_breaks = file in _FREE_TEXT_FILES or path.endswith(".gz")
+        return read_source(self.spark, path, schema, headers, multiLine=str(line_breaks).lower())
+
     def _read_kind(self, file: str, kind: str, schema: str, headers: dict[str, str]) -> DataFrame:
-        return read_source(self.spark, self.path(file), schema, headers).selectExpr("*", f"'{kind}' AS kind")
+        return self._read(file, schema, headers).selectExpr("*", f"'{kind}' AS kind")
+
+
+def _csv_path(spark: SparkSession, stem: str) -> str:
+    """The unpacked file if there is one, or else the gzip file."""
+    return f"{stem}.csv" if files.exists(spark, f"{stem}.csv") else f"{stem}.csv.gz"
 
 
 def read_notes(spark: SparkSession, folder: str, note_types: Sequence[str] = NOTE_TYPES) -> DataFrame:
@@ -99,7 +111,7 @@ def read_notes(spark: SparkSession, folder: str, note_types: Sequence[str] = NOT
     parts = []
     for note_type in note_types:
         require_choice("note type", note_type, NOTE_TYPES)
-        notes = read_source(spark, f"{folder}/{note_type}.csv.gz", schema)
+        notes = read_source(spark, _csv_path(spark, f"{folder}/{note_type}"), schema)
         parts.append(notes.fillna("", "text").selectExpr("*", f"'{note_type}' AS note_type"))
     return _stack_as("clinical_notes", parts)
 
