@@ -38,11 +38,17 @@ def _having(events: DataFrame, *columns: str) -> DataFrame:
     return events.filter(" AND ".join(f"{name} IS NOT NULL" for name in columns))
 
 
+def join_visits(events: DataFrame, visits: DataFrame, *columns: str) -> DataFrame:
+    """The events of the visits, with these columns of theirs. Sides that both have a ``salt`` meet on that too."""
+    keys = [name for name in ("visit_id", "salt") if name in events.columns and name in visits.columns]
+    return events.join(visits.select(*keys, *columns), keys)
+
+
 def with_offsets(events: DataFrame, cohort: DataFrame, distinct: bool = False) -> DataFrame:
     """The cohort's events with ``start_s`` and, for intervals, ``stop_s``: floored seconds since the visit began."""
     times = {"start_s": "event_ts", "stop_s": "stop_ts"}
     offsets = {name: seconds_between("start_ts", time) for name, time in times.items() if time in events.columns}
-    joined = events.join(cohort.select("visit_id", "start_ts"), "visit_id")
+    joined = join_visits(events, cohort, "start_ts")
     return (joined.distinct() if distinct else joined).withColumns(offsets).drop("start_ts")
 
 

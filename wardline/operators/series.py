@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.times import hours_between
-from wardline.operators.events import stack
+from wardline.operators.events import join_visits, stack
 from wardline.settings import COND, MEASURED, MEDS, SeriesSettings
 
 # The value of a drug that is active with no known dose.
@@ -56,7 +56,7 @@ def select_samples(cohort: DataFrame, settings: SeriesSettings) -> DataFrame:
 def align_events(events: DataFrame, samples: DataFrame) -> DataFrame:
     """The events inside their sample's window, with their ``hour`` counted from its start."""
     return (
-        events.join(samples.select("visit_id", "window_start", "window_end"), "visit_id")
+        join_visits(events, samples, "window_start", "window_end")
         .filter("event_ts >= window_start AND event_ts < window_end")
         .selectExpr(*events.columns, "(event_ts - window_start) div INTERVAL 1 HOUR AS hour")
     )
@@ -69,7 +69,7 @@ def align_intervals(intervals: DataFrame, samples: DataFrame, keep_running: bool
     """
     in_window = "stop_ts >= window_start" if keep_running else "event_ts >= window_start"
     return (
-        intervals.join(samples.select("visit_id", "window_start", "window_end"), "visit_id")
+        join_visits(intervals, samples, "window_start", "window_end")
         .filter(f"event_ts < stop_ts AND event_ts < window_end AND {in_window}")
         .withColumns(
             {

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.execution import stored
 from wardline.operators.events import admission_days, assign_visit
 from wardline.sources.schemas import as_events
 from wardline.streaming.feeds import start
@@ -18,7 +17,7 @@ def start_lab_repair(
 
     The admissions are those known when the query starts.
     """
-    repaired = assign_visit(as_events(labevents, "labevents"), stored(admission_days(admissions)))
+    repaired = assign_visit(as_events(labevents, "labevents"), admission_days(admissions).stored())
     return start(repaired.writeStream.format("parquet").option("path", f"{folder}/labs"), folder, every)
 
 

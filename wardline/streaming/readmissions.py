@@ -9,11 +9,13 @@ from wardline.operators.cohorts import build_visits, label_readmission, readmiss
 from wardline.settings import HOSPITAL
 from wardline.streaming.feeds import UpsertTable, start
 
+PATIENT_SHARDS = 64
+
 
 def cohort_table(folder: str) -> UpsertTable:
     """The table that ``start_readmission_labels`` maintains in a folder."""
     schema = "visit_id bigint, subject_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, label int"
-    return UpsertTable(f"{folder}/cohort", schema, ("visit_id",))
+    return UpsertTable(folder, "cohort", schema, ("visit_id",), shard_by="subject_id", shards=PATIENT_SHARDS)
 
 
 def start_readmission_labels(
@@ -21,13 +23,14 @@ def start_readmission_labels(
 ) -> StreamingQuery:
     """Keep ``cohort_table`` at the survived adult admissions so far, labelled by readmission within ``gap_days``.
 
-    Each batch relabels the patients that it mentions and writes the rows that are new or whose label changed. The
-    saved cohort is the only state, so a patient with very many admissions is spread over tasks like any other rows.
+    Each batch reads the shards of the patients that it mentions, relabels those patients, and writes the rows that
+    are new or whose label changed. The saved cohort is the only state, so a patient with very many admissions is
+    spread over tasks like any other rows.
     """
     table = cohort_table(folder)
 
     def relabel(arrived: DataFrame, batch_no: int) -> None:
-        earlier = table.changes(arrived.sparkSession).filter(f"batch_no < {batch_no}")
+        earlier = table.changes(arrived.sparkSession, near=arrived).filter(f"batch_no < {batch_no}")
         once_each = arrived.dropDuplicates(table.key)
         unlabelled = once_each.selectExpr("*", "CAST(NULL AS int) AS label", f"{batch_no}L AS batch_no")
         concerned = table.newest(earlier.join(arrived, "subject_id", "left_semi").unionByName(unlabelled)).persist()
