@@ -47,3 +47,11 @@ def test_percentiles_equal_those_of_numpy(spark, groups):
 def test_a_percentile_that_falls_on_a_value_is_exactly_that_value(spark):
     values = spark.range(351).selectExpr("1 AS code", "id * 0.1D AS value")
     assert rows(exact_percentiles(values, [98])) == [(1, [343 * 0.1])]
+
+
+def test_percentiles_stay_exact_when_a_sketch_brackets_them(spark):
+    draw, percents = np.random.default_rng(0), [0, 0.1, 25, 25.3, 98, 100]
+    groups = [draw.lognormal(size=30_000), draw.normal(size=2000), draw.zipf(1.5, 9000) * 1.0, draw.random(50)]
+    values = frame(spark, "code int, value double", *((code, x) for code, group in enumerate(groups) for x in group))
+    found = column(exact_percentiles(values.repartition(7), percents), "percentiles", by="code")
+    np.testing.assert_allclose(found, [np.percentile(group, percents) for group in groups], rtol=1e-12)

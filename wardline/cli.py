@@ -30,6 +30,8 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of ``wardline.plans`` that starts with ``(spark, data_dir)``, by name."""
     jobs = {}
     for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
+        if found.name.endswith("_sql"):
+            continue
         for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
             if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 jobs[name] = function

@@ -13,11 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.execution import checkpointed
+from wardline.execution import broadcast_if_small, checkpointed
 
 # ``monotonically_increasing_id`` holds the partition above this bit and the row's position in it below.
 _PARTITION_BIT = 33
 
+# The sketch that brackets a percentile is off by at most this share of the rows.
+_RANK_ERROR = 0.001
+
 
 class Numbered(NamedTuple):
     rows: DataFrame
@@ -68,12 +71,32 @@ def running_totals(frame: DataFrame, order: Column | str, amounts: Sequence[str]
     )
 
 
+def _coarsened(measured: DataFrame, percents: Sequence[float]) -> DataFrame:
+    """The same rows, with each value that is far from all percentiles lowered to the top of the bracket below it.
+
+    Brackets come from a sketch, wide enough to hold the neighbours of the exact ranks. Values keep their order and
+    those inside stay as they are, so the percentiles do too, but few distinct values are left to be ranked.
+    """
+    margin = 4 * _RANK_ERROR
+    shares = sorted({0, *(percent / 100 for percent in percents)})
+    ends = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-margin, margin)]
+    sketched = measured.groupBy("code").agg(
+        F.percentile_approx("value", ends, round(1 / _RANK_ERROR)).alias("ends"), F.expr("count(*) AS n")
+    )
+    # With fewer rows, the margin could be narrower than the step from one rank to the next.
+    brackets = broadcast_if_small(sketched.filter(f"n >= {2 / _RANK_ERROR}").drop("n"))
+    tops = (f"IF(value >= ends[{low}], ends[{low + 1}], NULL)" for low in range(0, len(ends), 2))
+    lowered = f"least(value, greatest(NULL, {', '.join(tops)})) AS value"
+    return measured.join(brackets, "code", "left").selectExpr("code", lowered)
+
+
 def exact_percentiles(events: DataFrame, percents: Sequence[float]) -> DataFrame:
     """Per ``code``, the array ``percentiles`` of its non-null values, interpolated linearly between neighbours.
 
     Spark's own ``percentile`` holds all of a code's distinct values in one task's memory; this does not.
     """
-    counts = events.filter("value IS NOT NULL").groupBy("code", "value").agg(F.expr("count(*) AS n"))
+    measured = events.select("code", "value").filter("value IS NOT NULL")
+    counts = _coarsened(measured, percents).groupBy("code", "value").agg(F.expr("count(*) AS n"))
 
     def percentile(percent: float) -> str:
         position = f"({float(percent)!r}D * (n_total - 1) / 100)"

@@ -166,6 +166,12 @@ def drug_series(intervals: DataFrame, samples: DataFrame, settings: SeriesSettin
     return medication_exposure(bucket_intervals(aligned, settings), settings)
 
 
+def drug_starts(intervals: DataFrame, samples: DataFrame, settings: SeriesSettings) -> DataFrame:
+    """The distinct drugs, orders if there are any, and start buckets of each sample."""
+    aligned = in_buckets(align_intervals(intervals, samples, keep_running=settings.anchor == "last"), settings)
+    return aligned.select(*(name for name in (*_CELL, "order_id") if name in aligned.columns)).distinct()
+
+
 def build_series(features: dict[str, DataFrame], samples: DataFrame, settings: SeriesSettings) -> DataFrame:
     """The samples' series for every timed modality: one row per cell that has a value."""
 

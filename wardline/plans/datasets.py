@@ -12,7 +12,7 @@ from wardline.operators.cohorts import with_both_times
 from wardline.operators.design import collapse_series
 from wardline.operators.events import complete_infusions
 from wardline.operators.matrices import NUMBERED_ATTRIBUTES
-from wardline.operators.series import build_series, drug_series, select_samples
+from wardline.operators.series import build_series, drug_series, drug_starts, select_samples
 from wardline.operators.summaries import shape_statistics
 from wardline.operators.vocabulary import Vocabulary, build_vocabulary
 from wardline.plans import cohorts
@@ -44,6 +44,7 @@ class Dataset:
     """``samples`` has one row per visit; ``series`` and ``diagnoses`` are long tables of what the samples have.
 
     ``vocabulary`` numbers their codes and demographic values. It is there once the dataset is stored or exported.
+    ``drug_starts`` are the entries that shape statistics count for drugs; it is there until the dataset is exported.
     """
 
     samples: DataFrame
@@ -52,6 +53,7 @@ class Dataset:
     modalities: tuple[str, ...]
     n_buckets: int
     vocabulary: Vocabulary | None = None
+    drug_starts: DataFrame | None = None
 
     def collapsed(self) -> Dataset:
         """The same dataset with each series reduced to one bucket."""
@@ -67,6 +69,10 @@ class Dataset:
         vocabulary = build_vocabulary({COND: diagnoses}, series, self.samples, NUMBERED_ATTRIBUTES)
         return replace(self, series=series, diagnoses=diagnoses, vocabulary=vocabulary)
 
+    def vocabulary_table(self) -> DataFrame:
+        """The ids of a numbered dataset's codes and demographic values, as they are saved."""
+        return self.vocabulary.with_padding([*self.modalities, COND, *NUMBERED_ATTRIBUTES])
+
 
 def read_samples(records: Records, cohort: CohortSettings, series: SeriesSettings) -> DataFrame:
     """The cohort's visits that are long enough for the window."""
@@ -80,7 +86,9 @@ def build_dataset(features: FeatureTables, samples: DataFrame, settings: SeriesS
     else:
         diagnoses = literal_frame(samples.sparkSession, [], "visit_id bigint, code string")
     modalities = tuple(modality for modality in features if modality != COND)
-    return Dataset(samples, build_series(features, samples, settings), diagnoses, modalities, settings.n_buckets)
+    series = build_series(features, samples, settings)
+    starts = drug_starts(features[MEDS], samples, settings) if MEDS in features else None
+    return Dataset(samples, series, diagnoses, modalities, settings.n_buckets, drug_starts=starts)
 
 
 def prepare_dataset(records: Records, study: StudySettings) -> Dataset:
@@ -104,11 +112,13 @@ def export_samples(dataset: Dataset, workspace: Workspace) -> Dataset:
 
     def save_vocabularies() -> Dataset:
         saved = dataset.numbered(series, diagnoses)
-        workspace.write("vocabularies", saved.vocabulary.with_padding([*saved.modalities, COND, *NUMBERED_ATTRIBUTES]))
+        workspace.write("vocabularies", saved.vocabulary_table())
         return saved
 
     def save_shapes() -> None:
         entries = {each: series.filter(f"modality = {each!r} AND signal = 1") for each in dataset.modalities}
+        if dataset.drug_starts is not None:
+            entries[MEDS] = dataset.drug_starts
         workspace.write("shapes", shape_statistics({**entries, COND: diagnoses}, dataset.n_buckets))
 
     return run_together(workspace.spark, save_vocabularies, save_shapes)[0]

@@ -12,7 +12,7 @@ from wardline.operators.codes import group_diagnoses
 from wardline.operators.dense import Matrix
 from wardline.operators.events import complete_infusions, count_repeats, visit_diagnoses
 from wardline.operators.matrices import NUMBERED_ATTRIBUTES
-from wardline.operators.series import align_events, align_intervals, bucket_presence, in_buckets, select_samples
+from wardline.operators.series import align_events, bucket_presence, drug_starts, select_samples
 from wardline.operators.vocabulary import build_vocabulary
 from wardline.plans import datasets
 from wardline.plans.cohorts import ICU_MORTALITY, build_cohort
@@ -74,8 +74,7 @@ def shape_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     points = {modality: records.icu_events(modality) for modality in (OUT, PROC)}
     points[CHART] = records.icu_events(CHART).filter("value IS NOT NULL")
     entries = {modality: bucket_presence(align_events(rows, samples), window) for modality, rows in points.items()}
-    orders = in_buckets(align_intervals(complete_infusions(records.icu_events(MEDS)), samples), window)
-    entries[MEDS] = orders.select("visit_id", "code", "order_id", "bucket").distinct()
+    entries[MEDS] = drug_starts(complete_infusions(records.icu_events(MEDS)), samples, window)
     entries[COND] = _raw_diagnoses(records, samples)
     return summaries.shape_statistics(entries, window.n_buckets)
 

@@ -28,6 +28,7 @@ JOB_SETTINGS = {
 # These can be set only when a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A study compiles several hundred plan fragments, and its folds and cohorts repeat many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
