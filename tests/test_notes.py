@@ -1,6 +1,7 @@
 """All note texts in this file are made up for the tests."""
 
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -8,6 +9,8 @@ from tests.support import database, frame, rows
 from wardline.operators import notes
 from wardline.operators.notes import TERMS, Cues, Term
 from wardline.plans import notes as jobs
+from wardline.plans.cohorts_sql import HOSPITAL_RETURNS
+from wardline.plans.notes_sql import PLACED_NOTES
 
 
 def written(spark, *texts):
@@ -109,3 +112,18 @@ def test_mention_jobs_equal_a_search_by_position(spark, folders, tables):
         found = job(spark, folders[tables])
         names = found.columns
         assert rows(found) == [tuple(each[name] for name in names) for each in wanted]
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_notes_are_listed_under_the_admission_that_they_belong_to(request, side_by_side, spark, folders, tables):
+    def check(tables):
+        folder = folders[tables]
+        findings, listed = defaultdict(list), defaultdict(list)
+        for note_id, _, *finding in rows(jobs.note_negation_detection(spark, folder)):
+            findings[note_id].append(tuple(finding))
+        for hadm_id, *note in database(folder).sql(PLACED_NOTES).fetchall():
+            listed[hadm_id].append((*note, findings[note[0]]))
+        cohort = database(folder).sql(f"SELECT hadm_id, subject_id, label FROM {HOSPITAL_RETURNS}").fetchall()
+        assert rows(jobs.cohort_note_alignment(spark, folder)) == [(*visit, listed[visit[0]]) for visit in sorted(cohort)]
+
+    side_by_side(request.node, check)

@@ -14,6 +14,20 @@ from pyspark.sql import functions as F
 from wardline.execution import broadcast_if_small, fetch_if_small
 from wardline.operators.ordering import exact_percentiles
 
+_IN_MAIN_UNIT = "main_share IS NULL OR unit <=> main_unit"
+_CLIPPED = "least(greatest(value, lowest), highest)"
+
+
+def _main_units(events: DataFrame, cutoff: float) -> DataFrame:
+    """The ``main_unit`` and its ``main_share`` for each code where that is strictly above ``cutoff``."""
+    return (
+        events.groupBy("code", "unit")
+        .agg(F.expr("count(*) AS n"))
+        .groupBy("code")
+        .agg(F.expr("max_by(unit, n) AS main_unit"), F.expr("max(n) / sum(n) AS main_share"))
+        .filter(f"main_share > {float(cutoff)!r}D")
+    )
+
 
 def keep_dominant_unit(
     events: DataFrame, cutoff: float = 0.95, fit_on: DataFrame | None = None, few_codes: bool = False
@@ -23,17 +37,10 @@ def keep_dominant_unit(
     Nothing is converted, and a null unit is a unit of its own. If ``has_few_codes`` has shown ``few_codes`` for the
     events' source, the units are counted within the query that reads the result, from the same shuffle.
     """
-    dominant = (
-        (events if fit_on is None else fit_on)
-        .groupBy("code", "unit")
-        .agg(F.expr("count(*) AS n"))
-        .groupBy("code")
-        .agg(F.expr("max_by(unit, n) AS main_unit"), F.expr("max(n) / sum(n) AS main_share"))
-        .filter(f"main_share > {float(cutoff)!r}D AND main_share < 1")
-    )
+    dominant = _main_units(events, cutoff).filter("main_share < 1") if fit_on is None else _main_units(fit_on, cutoff)
     return (
         events.join(F.broadcast(dominant) if few_codes else broadcast_if_small(dominant), "code", "left")
-        .filter("main_share IS NULL OR unit <=> main_unit")
+        .filter(_IN_MAIN_UNIT)
         .selectExpr(*events.columns)
     )
 
@@ -43,16 +50,19 @@ def has_few_codes(events: DataFrame) -> bool:
     return fetch_if_small(events.select("code").distinct()) is not None
 
 
+def _bounds(events: DataFrame, lower: float, upper: float) -> DataFrame:
+    percentiles = exact_percentiles(events, [lower, upper])
+    return percentiles.selectExpr("code", "percentiles[0] AS lowest", "percentiles[1] AS highest")
+
+
 def _with_bounds(events: DataFrame, lower: float, upper: float, fit_on: DataFrame | None) -> DataFrame:
-    percentiles = exact_percentiles(events if fit_on is None else fit_on, [lower, upper])
-    bounds = percentiles.selectExpr("code", "percentiles[0] AS lowest", "percentiles[1] AS highest")
+    bounds = _bounds(events if fit_on is None else fit_on, lower, upper)
     return events.filter("value IS NOT NULL").join(broadcast_if_small(bounds), "code", "left")
 
 
 def clip_outliers(events: DataFrame, lower: float = 0, upper: float = 98, fit_on: DataFrame | None = None) -> DataFrame:
     """Clamp each value to its code's exact percentiles. Codes that ``fit_on`` lacks are left as they are."""
-    clipped = F.expr("least(greatest(value, lowest), highest)")
-    return _with_bounds(events, lower, upper, fit_on).withColumn("value", clipped).selectExpr(*events.columns)
+    return _with_bounds(events, lower, upper, fit_on).withColumn("value", F.expr(_CLIPPED)).selectExpr(*events.columns)
 
 
 def remove_outliers(
@@ -63,6 +73,19 @@ def remove_outliers(
     return _with_bounds(events, lower, upper, fit_on).filter(within).selectExpr(*events.columns)
 
 
+def fit_cleaning_rules(training: DataFrame, cutoff: float = 0.95, lower: float = 0, upper: float = 98) -> DataFrame:
+    """Per code, its ``main_unit`` if one dominates, and the ``lowest`` and ``highest`` percentile of what that leaves."""
+    units = broadcast_if_small(_main_units(training, cutoff))
+    remaining = training.join(units, "code", "left").filter(_IN_MAIN_UNIT)
+    return _bounds(remaining, lower, upper).join(units, "code", "left")
+
+
+def apply_cleaning_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """Drop other units and clamp values as ``fit_cleaning_rules`` decided. Codes without a rule pass unchanged."""
+    ruled = events.filter("value IS NOT NULL").join(broadcast_if_small(rules), "code", "left").filter(_IN_MAIN_UNIT)
+    return ruled.withColumn("value", F.expr(_CLIPPED)).selectExpr(*events.columns)
+
+
 def estimate_percentiles(events: DataFrame, percents: Sequence[float], rank_error: float = 0.0005) -> DataFrame:
     """Like ``exact_percentiles``, with ``n_values``, from one pass with a bounded sketch per code.
 

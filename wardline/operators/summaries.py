@@ -105,8 +105,16 @@ def top_codes(events: DataFrame, k: int, weight: str = "count(DISTINCT subject_i
     return weighed.orderBy(F.desc("weight"), "code").limit(k)
 
 
-def population_breakdown(samples: DataFrame, attributes: Sequence[str] = ("label", *CATEGORIES)) -> DataFrame:
-    """``n_samples`` per ``attribute`` and ``value``, with null counted as empty text."""
+def common_codes(events: DataFrame, min_visits: int) -> DataFrame:
+    """The codes that at least ``min_visits`` visits have."""
+    reach = events.select("code", "visit_id").distinct().groupBy("code").count()
+    return reach.filter(f"count >= {min_visits}").select("code")
+
+
+def population_breakdown(
+    samples: DataFrame, attributes: Sequence[str] = ("label", *CATEGORIES), by: Sequence[str] = ()
+) -> DataFrame:
+    """``n_samples`` per ``attribute`` and ``value`` within each group of ``by``, with null counted as empty text."""
     pairs = ", ".join(f"'{name}', coalesce(CAST({name} AS string), '')" for name in attributes)
-    values = samples.selectExpr(f"stack({len(attributes)}, {pairs}) AS (attribute, value)")
-    return values.groupBy("attribute", "value").agg(F.expr("count(*) AS n_samples"))
+    values = samples.selectExpr(*by, f"stack({len(attributes)}, {pairs}) AS (attribute, value)")
+    return values.groupBy(*by, "attribute", "value").agg(F.expr("count(*) AS n_samples"))

@@ -14,6 +14,7 @@ from wardline.operators.vocabulary import build_vocabulary, category_values
 PAD, CLS, SEP = 0, 1, 2
 SPECIAL_TOKENS = {"PAD": PAD, "CLS": CLS, "SEP": SEP}
 UNKNOWN_TOKEN = "UNK"
+MAX_LENGTH = 512
 
 # The lists that repeat one demographic number for every token.
 PER_TOKEN = ("ages", "genders", "ethnicities", "insurances")
@@ -70,12 +71,12 @@ def token_sequences(
     samples: DataFrame,
     vocabulary: DataFrame,
     n_buckets: int,
-    max_length: int = 512,
+    max_length: int | None = MAX_LENGTH,
 ) -> DataFrame:
     """Add to each sample its ``tokens``, as ids, and the same ``token_names``.
 
-    The sequence is CLS, the distinct diagnoses and SEP, then each bucket's tokens by code and a SEP, even for an
-    empty bucket. Samples of ``max_length`` tokens or more do not fit the model; they are dropped, never cut.
+    The sequence is CLS, the distinct diagnoses and SEP, then each bucket's tokens by their ``place`` and a SEP, even
+    for an empty bucket. With a ``max_length``, samples of that many tokens or more are dropped, never cut.
     """
     (unknown,) = vocabulary.filter("section = 'unknown'").select("id").first()
 
@@ -91,16 +92,16 @@ def token_sequences(
     measured = (
         with_ids(tokens, "value")
         .groupBy("visit_id")
-        .agg(F.expr("collect_list(struct(bucket, false AS closes, code, token, id)) AS measured"))
+        .agg(F.expr("collect_list(struct(bucket, false AS closes, place, token, id)) AS measured"))
     )
-    no_code = f"CAST(NULL AS {tokens.schema['code'].dataType.simpleString()})"
-    separator = f"struct(bucket, true AS closes, {no_code} AS code, 'SEP' AS token, {SEP} AS id)"
+    no_place = f"CAST(NULL AS {tokens.schema['place'].dataType.simpleString()})"
+    separator = f"struct(bucket, true AS closes, {no_place} AS place, 'SEP' AS token, {SEP} AS id)"
     body = f"sort_array(concat(measured, transform(sequence(0, {n_buckets - 1}), bucket -> {separator}))) AS body"
     return (
         samples.join(opening, "visit_id", "left")
         .join(measured, "visit_id", "left")
         .selectExpr(*samples.columns, *(f"coalesce({part}, array()) AS {part}" for part in ("opening", "measured")))
-        .filter(f"size(opening) + size(measured) + {2 + n_buckets} < {max_length}")
+        .filter(f"size(opening) + size(measured) + {2 + n_buckets} < {max_length}" if max_length else "true")
         .selectExpr("*", body)
         .selectExpr(
             *samples.columns,

@@ -45,6 +45,10 @@ def _with_disease(visits: str, root: str) -> str:
     return f"(FROM {visits} WHERE hadm_id IN (SELECT hadm_id FROM {CONVERTED_DIAGNOSES} WHERE root = '{root}'))"
 
 
+def recurrences(root: str) -> str:
+    return _readmitted(_with_disease(_SURVIVED_ADMISSIONS, root))
+
+
 def union_all(statements) -> str:
     return " UNION ALL ".join(f"({statement})" for statement in statements)
 
@@ -64,7 +68,7 @@ HOSPITAL_LONG_STAY_COHORT = f"""
     SELECT {_ADMISSION}, floor(hours / 24)::INT AS los_days, (los_days > 7)::INT AS label FROM {HOSPITAL_DEATHS}"""
 
 DISEASE_RECURRENCE_COHORTS = union_all(
-    f"SELECT '{root}' AS disease, {_ADMISSION}, label FROM {_readmitted(_with_disease(_SURVIVED_ADMISSIONS, root))}"
+    f"SELECT '{root}' AS disease, {_ADMISSION}, label FROM {recurrences(root)}"
     for root in _DISEASES
 )
 DISEASE_FILTERED_COHORTS = union_all(

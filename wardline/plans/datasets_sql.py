@@ -50,7 +50,7 @@ def _icu_series(cohort: str, *window: int, **options: bool) -> str:
     return _series(cohort, f"(SELECT *, stay_id AS visit_id FROM {icu_features(cohort)})", *window, **options)
 
 
-def _hospital_series(cohort: str, events: str, *window: int, **options: bool) -> str:
+def hospital_series(cohort: str, events: str, *window: int, **options: bool) -> str:
     keyed = f"(SELECT *, hadm_id AS visit_id, 0 AS orderid, NULL::DOUBLE AS rate FROM {events})"
     return _series(cohort, keyed, *window, **options)
 
@@ -64,7 +64,7 @@ def _icu_dataset(cohort: str, *window: int, **options: bool) -> str:
 def _hospital_dataset(cohort: str, *window: int, **options: bool) -> str:
     return f"""
         SELECT visit_id AS hadm_id, modality, code, bucket, value, label
-        FROM {_hospital_series(cohort, hospital_features(cohort), *window, **options)} WHERE value IS NOT NULL"""
+        FROM {hospital_series(cohort, hospital_features(cohort), *window, **options)} WHERE value IS NOT NULL"""
 
 
 ICU_MORTALITY_DATASET = _icu_dataset(ICU_DEATHS, 72, 1, 2)
@@ -89,4 +89,4 @@ _NAMED_ORDERS = f"""(
 
 PRESCRIPTION_EXPOSURE_SERIES = f"""
     SELECT visit_id AS hadm_id, code AS drug, bucket, signal, coalesce(value, 0) AS dose
-    FROM {_hospital_series(HOSPITAL_DEATHS, _NAMED_ORDERS, 48, 4, last=True)}"""
+    FROM {hospital_series(HOSPITAL_DEATHS, _NAMED_ORDERS, 48, 4, last=True)}"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.execution import checkpointed, run_for_each, stored
 from wardline.operators import cleaning, codes, events
 from wardline.operators.events import stack
-from wardline.operators.summaries import estimate_code_reach, extraction_profile, feature_summary
+from wardline.operators.summaries import common_codes, estimate_code_reach, extraction_profile, feature_summary
 from wardline.plans.cohorts import HOSPITAL_MORTALITY, ICU_MORTALITY, build_cohort
 from wardline.settings import (
     CHART,
@@ -113,7 +116,9 @@ def save_features(
     return saved
 
 
-def save_summaries(workspace: Workspace, features: FeatureTables) -> DataFrame:
+def save_summaries(
+    workspace: Workspace, features: FeatureTables, outputs: Sequence[str] = ("summaries", "code_lists")
+) -> DataFrame:
     """Save ``summaries/<modality>`` and, for a researcher to cut down, ``code_lists/<modality>``."""
     summary = checkpointed(feature_summary(features))
 
@@ -123,7 +128,7 @@ def save_summaries(workspace: Workspace, features: FeatureTables) -> DataFrame:
         listed = rows if kind == "summaries" else rows.select("code")
         workspace.write_csv(f"{kind}/{modality}", listed.hint("rebalance").sortWithinPartitions("code"))
 
-    run_for_each(workspace.spark, [(kind, each) for kind in ("summaries", "code_lists") for each in features], save)
+    run_for_each(workspace.spark, [(kind, each) for kind in outputs for each in features], save)
     return summary
 
 
@@ -245,12 +250,25 @@ def icu_feature_summary(spark: SparkSession, data_dir: str, output_dir: str | No
     return _summarised(spark, data_dir, output_dir, ICU).drop("missing_pct")
 
 
-def _save_selection(workspace: Workspace, selected: FeatureTables) -> DataFrame:
+def save_selection(workspace: Workspace, selected: FeatureTables) -> FeatureTables:
+    """Save ``selected/<modality>``, and a ``selection_report`` of the rows that remain in each."""
     saved = workspace.write_stage("selected", selected)
-    counts = {modality: rows.selectExpr("count(*) AS n_rows") for modality, rows in saved.items()}
+    counts = {each: rows.selectExpr(f"coalesce({events.row_count(rows)}, 0) AS n_rows") for each, rows in saved.items()}
     workspace.write_csv("selection_report", stack(counts))
-    stacked = _stacked(saved, event_ts="timestamp_ntz")
-    return stacked.selectExpr("visit_id", "modality", "code", "event_ts AS event_time")
+    return saved
+
+
+def _timed_codes(features: FeatureTables, visit: str) -> DataFrame:
+    stacked = _stacked(features, event_ts="timestamp_ntz")
+    return stacked.selectExpr(f"visit_id AS {visit}", "modality", "code", "event_ts AS event_time")
+
+
+def hospital_code_lists(records: Records, features: FeatureTables, cohort: DataFrame, percent: float = 1) -> FeatureTables:
+    """The researcher's diagnosis roots and lab items, and the drugs and procedures of ``percent`` of the cohort."""
+    min_visits = math.ceil(cohort.count() * percent / 100)
+    lists = {modality: common_codes(features[modality], min_visits) for modality in (MEDS, PROC)}
+    lists |= {LAB: records.code_list("item"), COND: records.code_list("diagnosis")}
+    return {modality: listed.dropna().hint("rebalance") for modality, listed in lists.items()}
 
 
 def icu_feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -265,19 +283,23 @@ def icu_feature_selection(spark: SparkSession, data_dir: str, output_dir: str |
         listed = cleaning.select_features(records.icu_events(modality), records.code_list("item"))
         return listed.join(cohort, "visit_id", "left_semi")
 
-    saved = _save_selection(workspace, {modality: selected(modality) for modality in MODALITIES[ICU]})
-    return saved.withColumnRenamed("visit_id", "stay_id")
+    saved = save_selection(workspace, {modality: selected(modality) for modality in MODALITIES[ICU]})
+    return _timed_codes(saved, "stay_id")
 
 
-def hospital_feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Save adult admissions' diagnosis roots and extracted lab results whose codes a researcher listed."""
-    records = Records(spark, data_dir)
-    lists = {COND: records.code_list("diagnosis"), LAB: records.code_list("item")}
-    settings = FeatureSettings(tuple(lists))
-    extracted = extract_features(records, _adult_visits(records, HOSPITAL), HOSPITAL, settings)
-    features = group_features(extracted, HOSPITAL, settings)
-    selected = {modality: cleaning.select_features(features[modality], listed) for modality, listed in lists.items()}
-    return _save_selection(Workspace(spark, output_dir), selected).withColumnRenamed("visit_id", "hadm_id")
+def hospital_feature_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, code_lists: FeatureTables | None = None
+) -> DataFrame:
+    """Save adult admissions' diagnosis roots, drugs, procedures and lab results whose codes are listed.
+
+    ``code_lists`` has a ``code`` table for any modality; the others take theirs from ``hospital_code_lists``.
+    """
+    records, settings = Records(spark, data_dir), FeatureSettings()
+    cohort = _adult_visits(records, HOSPITAL)
+    features = group_features(extract_features(records, cohort, HOSPITAL, settings), HOSPITAL, settings)
+    lists = hospital_code_lists(records, features, cohort) | (code_lists or {})
+    selected = run_for_each(spark, lists, lambda each: cleaning.select_features(features[each], stored(lists[each])))
+    return _timed_codes(save_selection(Workspace(spark, output_dir), selected), "hadm_id")
 
 
 def clip_chart_outliers(

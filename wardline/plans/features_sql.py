@@ -62,10 +62,10 @@ def _procedures(cohort: str) -> str:
         FROM (SELECT DISTINCT * FROM procedures_icd) p JOIN {cohort} USING (hadm_id)"""
 
 
-def _medications(cohort: str) -> str:
+def _medications(cohort: str, *extra: str) -> str:
     return f"""
         SELECT p.subject_id, hadm_id, {DRUG_NAME} AS drug, generic_name, drug_classes,
-               {seconds("starttime")} AS start_s, {seconds("stoptime")} AS stop_s, dose_val_rx
+               {seconds("starttime")} AS start_s, {seconds("stoptime")} AS stop_s, {", ".join(["dose_val_rx", *extra])}
         FROM prescriptions p JOIN {cohort} USING (hadm_id) JOIN (
             FROM {PRODUCT_LINES} QUALIFY row_number() OVER (PARTITION BY product, generic_name ORDER BY line_no) = 1
         ) ON product = {PACKAGE_PRODUCT}"""
@@ -159,11 +159,25 @@ REMOVE_LAB_OUTLIERS = f"""
     SELECT labevent_id, hadm_id, itemid, charttime, valuenum
     FROM labs JOIN {percentiles("labs", "valuenum", (98,))} USING (itemid) WHERE valuenum <= cuts[1]"""
 
+
+def listed_hospital_features(cohort: str) -> str:
+    return f"""(
+        FROM {hospital_features(cohort)} QUALIFY CASE modality
+            WHEN 'LAB' THEN code IN (SELECT itemid::VARCHAR FROM code_lookup WHERE kind = 'keep_item')
+            WHEN 'COND' THEN code IN (SELECT code FROM code_lookup WHERE kind = 'keep_diagnosis')
+            ELSE 100 * count(DISTINCT hadm_id) OVER (PARTITION BY modality, code) >= (SELECT count(*) FROM {cohort})
+        END)"""
+
+
 HOSPITAL_FEATURE_SELECTION = f"""
-    SELECT hadm_id, 'LAB' AS modality, itemid::VARCHAR AS code, charttime AS event_time FROM ({HOSPITAL_LAB_EXTRACTION})
-    WHERE itemid IN (SELECT itemid FROM code_lookup WHERE kind = 'keep_item')
-    UNION ALL SELECT hadm_id, 'COND', root, NULL FROM ({HOSPITAL_DIAGNOSIS_EXTRACTION})
-    WHERE root IN (SELECT code FROM code_lookup WHERE kind = 'keep_diagnosis')"""
+    WITH timed AS (
+        SELECT hadm_id, 'LAB' AS modality, itemid::VARCHAR AS code, charttime AS event_time
+        FROM ({HOSPITAL_LAB_EXTRACTION})
+        UNION ALL SELECT hadm_id, 'COND', root, NULL FROM ({HOSPITAL_DIAGNOSIS_EXTRACTION})
+        UNION ALL SELECT hadm_id, 'PROC', icd_code, chartdate FROM ({HOSPITAL_PROCEDURE_EXTRACTION}) WHERE icd_version = 10
+        UNION ALL SELECT hadm_id, 'MEDS', generic_name, starttime FROM ({_medications(HOSPITAL_DEATHS, "starttime")})
+        WHERE start_s + stop_s IS NOT NULL AND dose_val_rx <> '')
+    FROM timed SEMI JOIN {listed_hospital_features(HOSPITAL_DEATHS)} USING (modality, code)"""
 
 
 def _profile(cohort: str, visit: str, visits: str, code_sets: dict[str, tuple[str, str]]) -> str:

@@ -5,9 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardline.execution import stored
 from wardline.operators import notes
+from wardline.operators.events import admission_days, assign_visit, with_offsets
+from wardline.plans.cohorts import HOSPITAL_READMISSION, build_cohort
+from wardline.settings import HOSPITAL, CohortSettings, require
 from wardline.sources.records import NOTE_TYPES, Records
+from wardline.sources.workspace import Workspace
 
 _MENTION = ("note_id", "mention_no", "label", "ent", "icd_code")
 
@@ -52,3 +58,32 @@ def select_note_mentions(
     """The mentions in the chosen categories, numbered as among all of their note's mentions."""
     mentions = notes.mention_family(_notes(spark, data_dir, note_types))
     return notes.select_mentions(mentions, categories).select(*_MENTION, "is_family")
+
+
+def cohort_note_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cohort: CohortSettings = HOSPITAL_READMISSION,
+    note_types: Sequence[str] = NOTE_TYPES,
+) -> DataFrame:
+    """Save each labelled admission with its notes in time order, and each note with its findings in text order.
+
+    A note without an admission id gets that of the admission, in the cohort or not, on whose dates it was written.
+    """
+    require(cohort.grain == HOSPITAL, "notes belong to admissions, so the cohort must be of the hospital grain")
+    records = Records(spark, data_dir)
+    visits = stored(build_cohort(records, cohort).select("visit_id", "subject_id", "start_ts", "label"))
+    written = records.notes(note_types).withColumnsRenamed({"hadm_id": "visit_id", "charttime": "event_ts"})
+    placed = stored(with_offsets(assign_visit(written, admission_days(records.table("admissions")).stored()), visits))
+
+    finding = "struct(label, ent, icd_code, is_negated, is_historical, is_family) AS finding"
+    findings = notes.mention_family(placed.select("note_id", "text")).groupBy("note_id")
+    findings = findings.agg(F.expr(f"sort_array(collect_set(struct(mention_no, {finding}))).finding AS findings"))
+    note = "struct(note_id, note_type, start_s AS offset_s, text, coalesce(findings, array()) AS findings) AS note"
+    listed = placed.join(findings, "note_id", "left").groupBy("visit_id")
+    listed = listed.agg(F.expr(f"sort_array(collect_set(struct(event_ts, {note}))).note AS notes"))
+    aligned = visits.join(listed, "visit_id", "left").selectExpr(
+        "visit_id AS hadm_id", "subject_id", "label", "coalesce(notes, array()) AS notes"
+    )
+    return Workspace(spark, output_dir).write("aligned_notes", aligned)

@@ -16,3 +16,13 @@ NOTE_SECTIONS = f"""
     SELECT note_id, note_type, sentence_no, trim(split_part(sentence, ':', 1), {_WHITE_SPACE}) AS section,
            trim(regexp_replace(sentence, '^[^:]*:', ''), {_WHITE_SPACE}) AS text
     FROM {_SENTENCES} WHERE regexp_matches(sentence, '^[^ ]*:')"""
+
+PLACED_NOTES = """
+    WITH placed AS (
+        SELECT n.* REPLACE (coalesce(n.hadm_id, (
+            SELECT a.hadm_id FROM admissions a
+            WHERE a.subject_id = n.subject_id AND n.charttime::DATE BETWEEN admittime::DATE AND dischtime::DATE
+            ORDER BY admittime::DATE DESC, a.hadm_id LIMIT 1)) AS hadm_id)
+        FROM clinical_notes n)
+    SELECT hadm_id, note_id, note_type, floor((epoch_us(charttime) - epoch_us(admittime)) / 1e6)::BIGINT, text
+    FROM placed JOIN admissions USING (hadm_id) ORDER BY charttime, note_id"""

@@ -7,9 +7,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.execution import run_together, stored
+from wardline.functions.literals import position_among
 from wardline.operators import tokens
 from wardline.operators.splits import ordered_split
 from wardline.operators.summaries import population_breakdown
+from wardline.operators.vocabulary import ITEM_NUMBER
 from wardline.plans import datasets
 from wardline.plans.datasets import Dataset
 from wardline.plans.model_inputs import raw_dataset
@@ -21,13 +23,16 @@ from wardline.sources.workspace import Workspace
 class Tokenized:
     """The steps from a dataset to padded token sequences. Each is computed when first needed, and only once.
 
-    With several modalities, codes are prefixed by theirs to keep the tokens apart.
+    With several modalities, codes are prefixed by theirs to keep the tokens apart, and a bucket lists the modalities
+    in the dataset's order.
     """
 
-    def __init__(self, dataset: Dataset, max_length: int = 512) -> None:
+    def __init__(self, dataset: Dataset, max_length: int | None = tokens.MAX_LENGTH) -> None:
         self.dataset, self.max_length = dataset, max_length
         code = "code" if len(dataset.modalities) == 1 else "concat(modality, '_', code) AS code"
-        self.cells = stored(tokens.token_cells(dataset.series.selectExpr("visit_id", code, "bucket", "value")))
+        rank = position_among(dataset.modalities, "modality")
+        place = f"struct({rank} AS modality, {ITEM_NUMBER} AS number, code) AS place"
+        self.cells = stored(tokens.token_cells(dataset.series.selectExpr("visit_id", place, code, "bucket", "value")))
         self.edges = tokens.quantile_edges(self.cells)
 
     @property
