@@ -37,7 +37,8 @@ def test_a_rerun_selects_by_the_edited_code_list(spark, tiny_dir, workspace):
 def test_a_worked_admission_has_drugs_then_procedures_then_labs_by_number(spark):
     cells = [("LAB", "10", 0, 5.0), ("LAB", "9", 0, 4.0), ("LAB", "9", 1, 6.0), ("PROC", "9", 0, 1.0)]
     cells += [("PROC", "10", 0, 1.0), ("MEDS", "vitamin k", 0, -1.0), ("MEDS", "vitamin k", 1, 0.0)]
-    series = frame(spark, "modality string, code string, bucket int, value double", *cells).selectExpr("*", "1L AS visit_id")
+    schema = "visit_id bigint, modality string, code string, bucket int, value double"
+    series = frame(spark, schema, *((1, *cell) for cell in cells))
     people = "visit_id bigint, label int, age int, gender string, ethnicity string, insurance string"
     samples = frame(spark, people, (1, 1, 70, "F", "a", None), (2, 0, 9, None, None, "x"))
     diagnoses = frame(spark, "visit_id bigint, code string", (1, "I50"), (1, "I50"))
@@ -54,10 +55,11 @@ def test_a_worked_admission_has_drugs_then_procedures_then_labs_by_number(spark)
 
 
 def test_sequences_that_are_too_long_are_reported_and_not_saved(spark, tiny_dir, workspace):
-    result = hospital_inputs.hospital_token_sequences(spark, tiny_dir, workspace.folder, ("LAB", "COND"), max_length=120)
+    result = hospital_inputs.hospital_token_sequences(spark, tiny_dir, workspace.folder, ("LAB", "COND"), 120)
     sizes = dict(rows(result.groupBy("kept").count()))
     report = read_report(workspace, "token_population").query("attribute == 'gender'")
     assert report.groupby("kept").n_samples.sum().to_dict() == sizes and len(sizes) == 2
     names = dict(rows(workspace.read("token_vocabulary"), "id", "token"))
     saved = rows(workspace.read("token_sequences"), "visit_id", "tokens")
-    assert [(visit, [names[n] for n in ids]) for visit, ids in saved] == rows(result.filter("kept"), "hadm_id", "tokens")
+    spelled_out = [(visit, [names[n] for n in ids]) for visit, ids in saved]
+    assert spelled_out == rows(result.filter("kept"), "hadm_id", "tokens")

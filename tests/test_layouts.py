@@ -117,6 +117,10 @@ def test_aggregation_counts_empty_buckets_and_concatenation_goes_bucket_by_bucke
     assert set(by_bucket) < set(rows(design.concat_features(*layout).names))
 
 
+def test_an_unfilled_lab_is_averaged_over_all_hours_not_over_its_results(spark):
+    assert rows(design.collapse_series(frame(spark, SERIES, (1, "LAB", 5, 9, 1, 108.0, None)), 72), "value") == [(1.5,)]
+
+
 def test_unseen_categories_get_the_last_id_and_no_indicator(spark):
     people = frame(spark, PEOPLE, (1, 0, 50, "M", "b", "x"), (2, 0, 60, "F", "a", None), (3, 0, 70, "M", "new", None))
     encoded = design.encode_demographics(people.filter("visit_id < 3"), people)

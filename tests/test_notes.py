@@ -124,6 +124,7 @@ def test_notes_are_listed_under_the_admission_that_they_belong_to(request, side_
         for hadm_id, *note in database(folder).sql(PLACED_NOTES).fetchall():
             listed[hadm_id].append((*note, findings[note[0]]))
         cohort = database(folder).sql(f"SELECT hadm_id, subject_id, label FROM {HOSPITAL_RETURNS}").fetchall()
-        assert rows(jobs.cohort_note_alignment(spark, folder)) == [(*visit, listed[visit[0]]) for visit in sorted(cohort)]
+        expected = [(*visit, listed[visit[0]]) for visit in sorted(cohort)]
+        assert rows(jobs.cohort_note_alignment(spark, folder)) == expected
 
     side_by_side(request.node, check)

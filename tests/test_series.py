@@ -108,8 +108,10 @@ def test_an_export_covers_every_sample_and_every_code(spark, awkward_dir, worksp
 def test_saved_shapes_count_a_drugs_orders_not_its_active_buckets(spark, workspace):
     window = SeriesSettings(24, 4)
     people = "visit_id long, subject_id long, label int, age int, gender string, ethnicity string, insurance string"
-    cohort = frame(spark, f"{people}, start_ts timestamp_ntz, end_ts timestamp_ntz", (1, 1, 0, 50, "F", "", "", at(), at(2)))
+    visit = (1, 1, 0, 50, "F", "", "", at(), at(2))
+    cohort = frame(spark, f"{people}, start_ts timestamp_ntz, end_ts timestamp_ntz", visit)
     schema = "visit_id long, code long, order_id long, event_ts timestamp_ntz, stop_ts timestamp_ntz, value double"
     orders = frame(spark, schema, *((1, 7, order, at(hours=1), at(hours=23), 1.0) for order in (1, 1, 2)))
-    datasets.export_samples(datasets.build_dataset({"MEDS": orders}, series.select_samples(cohort, window), window), workspace)
+    dataset = datasets.build_dataset({"MEDS": orders}, series.select_samples(cohort, window), window)
+    datasets.export_samples(dataset, workspace)
     assert rows(workspace.read("shapes").filter("modality = 'MEDS'")) == [("MEDS", 1, 2, 6)]

@@ -50,7 +50,8 @@ def test_a_missing_column_fails_before_anything_is_written(spark, tmp_path, work
 def test_one_large_chart_file_is_written_by_several_tasks(spark, tmp_path, workspace, monkeypatch, ending):
     monkeypatch.setattr(delimited, "MAX_TASK_BYTES", 20_000 if ending == "csv.gz" else 1 << 20)
     lines = [f"{n},2150-01-01 00:00:00,,7,{n / 7},kg\n" for n in range(20_000)]
-    write(tmp_path / f"icu/chartevents.{ending}", "".join(["stay_id,charttime,storetime,itemid,valuenum,valueuom\n", *lines]))
+    header = "stay_id,charttime,storetime,itemid,valuenum,valueuom\n"
+    write(tmp_path / f"icu/chartevents.{ending}", "".join([header, *lines]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "256k"}):
         charts = Release(spark, str(tmp_path), 3).table("chartevents")
         saved = workspace.write("chartevents", charts)

@@ -74,7 +74,7 @@ def remove_outliers(
 
 
 def fit_cleaning_rules(training: DataFrame, cutoff: float = 0.95, lower: float = 0, upper: float = 98) -> DataFrame:
-    """Per code, its ``main_unit`` if one dominates, and the ``lowest`` and ``highest`` percentile of what that leaves."""
+    """Per code, its ``main_unit`` if one dominates, and the ``lowest`` and ``highest`` percentile in that unit."""
     units = broadcast_if_small(_main_units(training, cutoff))
     remaining = training.join(units, "code", "left").filter(_IN_MAIN_UNIT)
     return _bounds(remaining, lower, upper).join(units, "code", "left")

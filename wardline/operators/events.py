@@ -143,7 +143,8 @@ def admission_days(admissions: DataFrame) -> Calendar:
             "unix_date(CAST(dischtime AS date)) + 1 AS end_day",
         )
         .filter("first_day < end_day")
-        .selectExpr("*", f"ceil(first_day / {PERIOD_DAYS}) AS first_period", f"floor(end_day / {PERIOD_DAYS}) AS end_period")
+        .withColumn("first_period", F.ceil(F.col("first_day") / PERIOD_DAYS))
+        .withColumn("end_period", F.floor(F.col("end_day") / PERIOD_DAYS))
     )
 
     def between(first: str, end: str) -> str:
@@ -153,7 +154,8 @@ def admission_days(admissions: DataFrame) -> Calendar:
         claims = spans.selectExpr("*", f"explode({listed}) AS {unit}").groupBy("subject_id", unit)
         return claims.agg(F.expr(f"min(struct(-first_day AS earliness, hadm_id)) AS {unit}_claim"))
 
-    head, tail = between("first_day", f"first_period * {PERIOD_DAYS}"), between(f"end_period * {PERIOD_DAYS}", "end_day")
+    head = between("first_day", f"first_period * {PERIOD_DAYS}")
+    tail = between(f"end_period * {PERIOD_DAYS}", "end_day")
     days = f"IF(first_period < end_period, concat({head}, {tail}), {between('first_day', 'end_day')})"
     return Calendar(owners("day", days), owners("period", between("first_period", "end_period")))
 

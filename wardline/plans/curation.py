@@ -69,5 +69,10 @@ def train_fitted_cleaning(
     fitted = fit_cleaning_rules(charts.filter("split = 'train'"), choices.unit_cutoff, lower, upper)
     cleaned = apply_cleaning_rules(charts, workspace.write("cleaning_rules", fitted))
     return workspace.write(f"cleaned/{CHART}", cleaned).selectExpr(
-        "visit_id AS stay_id", "split", "code AS itemid", "event_ts AS charttime", "value AS valuenum", "unit AS valueuom"
+        "visit_id AS stay_id",
+        "split",
+        "code AS itemid",
+        "event_ts AS charttime",
+        "value AS valuenum",
+        "unit AS valueuom",
     )

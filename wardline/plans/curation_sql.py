@@ -8,10 +8,11 @@ _HEART_FAILURE = f"(FROM {recurrences('I50')} WHERE hours IS NOT NULL)"
 _LAB_BOUNDS = percentiles("(SELECT code AS itemid, value FROM listed WHERE modality = 'LAB')", "value", (98,))
 
 SELECTED_PHENOTYPE_DATASET = f"""
-    WITH admitted AS MATERIALIZED {_HEART_FAILURE}, listed AS MATERIALIZED {listed_hospital_features("(FROM admitted)")},
+    WITH admitted AS MATERIALIZED {_HEART_FAILURE},
+    listed AS MATERIALIZED {listed_hospital_features("(FROM admitted)")},
     clamped AS (
         SELECT listed.* REPLACE (least(value, cuts[1]) AS value)
-        FROM listed LEFT JOIN (SELECT 'LAB' AS modality, itemid AS code, cuts FROM {_LAB_BOUNDS}) USING (modality, code))
+        FROM listed LEFT JOIN {_LAB_BOUNDS} ON modality = 'LAB' AND code = itemid)
     SELECT visit_id AS hadm_id, modality, code, bucket, value, label
     FROM {hospital_series("admitted", "clamped", 72, 1, last=True)} WHERE value IS NOT NULL
     UNION SELECT hadm_id, modality, code, -1, 1, label
@@ -31,4 +32,5 @@ TRAIN_FITTED_CLEANING = f"""
         QUALIFY 100 * count(*) > 95 * sum(count(*)) OVER (PARTITION BY itemid)),
     remaining AS (SELECT charts.* FROM charts LEFT JOIN units USING (itemid) WHERE coalesce(valueuom = main_unit, true))
     SELECT remaining.* REPLACE (least(greatest(valuenum, cuts[1]), cuts[2]) AS valuenum)
-    FROM remaining LEFT JOIN {percentiles("(FROM remaining WHERE split = 'train')", "valuenum", (0, 98))} USING (itemid)"""
+    FROM remaining
+    LEFT JOIN {percentiles("(FROM remaining WHERE split = 'train')", "valuenum", (0, 98))} USING (itemid)"""

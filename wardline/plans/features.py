@@ -263,7 +263,9 @@ def _timed_codes(features: FeatureTables, visit: str) -> DataFrame:
     return stacked.selectExpr(f"visit_id AS {visit}", "modality", "code", "event_ts AS event_time")
 
 
-def hospital_code_lists(records: Records, features: FeatureTables, cohort: DataFrame, percent: float = 1) -> FeatureTables:
+def hospital_code_lists(
+    records: Records, features: FeatureTables, cohort: DataFrame, percent: float = 1
+) -> FeatureTables:
     """The researcher's diagnosis roots and lab items, and the drugs and procedures of ``percent`` of the cohort."""
     min_visits = math.ceil(cohort.count() * percent / 100)
     lists = {modality: common_codes(features[modality], min_visits) for modality in (MEDS, PROC)}

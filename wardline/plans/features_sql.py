@@ -174,7 +174,8 @@ HOSPITAL_FEATURE_SELECTION = f"""
         SELECT hadm_id, 'LAB' AS modality, itemid::VARCHAR AS code, charttime AS event_time
         FROM ({HOSPITAL_LAB_EXTRACTION})
         UNION ALL SELECT hadm_id, 'COND', root, NULL FROM ({HOSPITAL_DIAGNOSIS_EXTRACTION})
-        UNION ALL SELECT hadm_id, 'PROC', icd_code, chartdate FROM ({HOSPITAL_PROCEDURE_EXTRACTION}) WHERE icd_version = 10
+        UNION ALL SELECT hadm_id, 'PROC', icd_code, chartdate FROM ({HOSPITAL_PROCEDURE_EXTRACTION})
+        WHERE icd_version = 10
         UNION ALL SELECT hadm_id, 'MEDS', generic_name, starttime FROM ({_medications(HOSPITAL_DEATHS, "starttime")})
         WHERE start_s + stop_s IS NOT NULL AND dose_val_rx <> '')
     FROM timed SEMI JOIN {listed_hospital_features(HOSPITAL_DEATHS)} USING (modality, code)"""

@@ -57,7 +57,8 @@ def hospital_token_sequences(
 
     Saves the vocabulary, the kept sequences as ids with demographics per token, and a report of who is too long.
     """
-    workspace, study = Workspace(spark, output_dir), replace(HOSPITAL_MORTALITY, features=FeatureSettings(tuple(modalities)))
+    workspace = Workspace(spark, output_dir)
+    study = replace(HOSPITAL_MORTALITY, features=FeatureSettings(tuple(modalities)))
     tokenized = Tokenized(prepare_dataset(Records(spark, data_dir), study), max_length=None)
     sequences = stored(tokenized.sequences.selectExpr("*", f"size(tokens) < {max_length} AS kept"))
     kept = sequences.filter("kept").drop("token_names", "kept")

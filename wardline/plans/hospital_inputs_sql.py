@@ -16,7 +16,8 @@ def _dataset(cohort: str, hours: int, size: int, gap: int, **options: bool) -> s
         FROM {hospital_series(cohort, hospital_features(cohort), hours, size, gap, **options)} WHERE value IS NOT NULL),
     codes AS (
         SELECT *, row_number() OVER (
-            ORDER BY list_position({list(_COLUMNS)}, modality), if(modality = 'LAB', code::BIGINT, 0), code) - 1 AS place
+            ORDER BY list_position({list(_COLUMNS)}, modality), if(modality = 'LAB', code::BIGINT, 0), code
+        ) - 1 AS place
         FROM (SELECT DISTINCT modality, code FROM valued)),
     cells AS (FROM valued JOIN codes USING (modality, code)),
     diagnoses AS (SELECT hadm_id, root FROM {CONVERTED_DIAGNOSES} JOIN samples USING (hadm_id) WHERE root IS NOT NULL),
