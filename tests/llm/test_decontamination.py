@@ -44,7 +44,8 @@ def test_the_job_flags_the_documents_that_hold_an_item(spark, data_dir):
 def test_verbatim_items_of_any_length_are_found_anywhere(spark):
     items = [prose(f"item{length}", length) for length in (*range(5, 70), 300, 900)]
     places = [(0, WINDOWS_AT_ONCE - n % 40, 17)[n % 3] for n in range(len(items))]
-    texts = [f"{prose(n, at)} {item.upper().replace(' ', ', ')} {prose(-n, n % 2)}" for n, (item, at) in enumerate(zip(items, places))]
+    shouted = [item.upper().replace(" ", ", ") for item in items]
+    texts = [f"{prose(n, at)} {shouted[n]} {prose(-n, n % 2)}" for n, at in enumerate(places)]
     result = by_id(find_leaks(documents(spark, texts), benchmark(spark, [*items, "too short", None])))
     for n, (item, at) in enumerate(zip(items, places)):
         assert result[n]["leaks"] == [{"item_id": n, "start": at, "end": at + len(words(item)), "similarity": 1.0}]
@@ -63,6 +64,10 @@ def test_edited_items_get_their_exact_weighted_similarity_in_any_number_of_block
     found = [key for key, row in result.items() if row["leaks"]]
     assert len(found) >= 18 and max(found) < len(items)
     for key in found:
-        a, b = ({s: n * math.log1p(20 / max(frequency[s], 1)) for s, n in shingles(t).items()} for t in (items[key], edited[key]))
-        cosine = sum(weight * b.get(s, 0) for s, weight in a.items()) / math.hypot(*a.values()) / math.hypot(*b.values())
-        assert [(leak["item_id"], leak["similarity"]) for leak in result[key]["leaks"]] == [(key, pytest.approx(cosine))]
+        a, b = (
+            {shingle: n * math.log1p(20 / max(frequency[shingle], 1)) for shingle, n in shingles(text).items()}
+            for text in (items[key], edited[key])
+        )
+        product = sum(weight * b.get(shingle, 0) for shingle, weight in a.items())
+        cosine = pytest.approx(product / math.hypot(*a.values()) / math.hypot(*b.values()))
+        assert [(leak["item_id"], leak["similarity"]) for leak in result[key]["leaks"]] == [(key, cosine)]

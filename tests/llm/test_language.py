@@ -61,5 +61,6 @@ def test_the_whole_text_counts_and_ties_go_to_the_first_language(spark):
     identifier = fit_language_identifier(
         frame(spark, "doc_id long, text string, lang string", *labelled), tokenizer_file(jobs.LANGUAGE_PIECES), None
     )
-    predicted = identify_languages(documents(spark, ["the cat " * 50, "the cat " * 2000 + "кот сидел " * 9000]), identifier)
+    texts = ["the cat " * 50, "the cat " * 2000 + "кот сидел " * 9000]
+    predicted = identify_languages(documents(spark, texts), identifier)
     assert rows(predicted, "doc_id", "lang_pred", "score") == [(0, "aa", pytest.approx(0.5)), (1, "ru", 1.0)]

@@ -17,7 +17,7 @@ def license_words(text):
 
 
 def test_family_names_are_found_at_every_place(spark, corpus, tmp_path):
-    tricky = ["CC cc BY by cc-by", "MIT\nLicense mit_license MİT license émit license", "license mit", "GNU general public"]
+    tricky = ["CC cc BY by cc-by", "MIT\nLicense mit_license MİT license émit license", "license mit", "GNU general"]
     texts = [*corpus.values(), *tricky, "cc by " * 3000]
     folder = write_corpus(tmp_path, documents=[{"doc_id": key, "text": text} for key, text in enumerate(texts)])
     result = jobs.license_scan(spark, folder)
@@ -39,7 +39,7 @@ def test_family_names_are_found_at_every_place(spark, corpus, tmp_path):
 def test_notices_survive_changed_words_but_not_a_lost_key_phrase(spark):
     mit = next(template.text for template in NOTICES if template.label == "mit")
     # Deliberately altered notices, made up for this test.
-    altered = [mit.replace("person", "party").replace("Permission", "Leave"), mit.replace("free of charge", "at a price")]
+    altered = [mit.replace("person", "party").replace("Permission", "Leave"), mit.replace("free of", "at a")]
     texts = [f"{prose(1, 5)} {text} {prose(2, 5)}" for text in (*altered, *(template.text for template in NOTICES))]
     found = [row["licenses"] for _, row in sorted(by_id(scan_licenses(documents(spark, texts))).items())]
     assert [(match["label"], match["start"]) for match in found[0]] == [("mit", 5)] and 0.7 < found[0][0]["score"] < 1

@@ -47,7 +47,9 @@ OPERATORS = {
     ),
     "decontamination": lambda docs: find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id")),
     "toxicity": lambda docs: score_toxicity(docs, fit_toxicity_model(docs, docs.withColumn("toxic", docs.doc_id % 2))),
-    "language": lambda docs: identify_languages(docs, fit_language_identifier(docs, tokenizer_file(jobs.LANGUAGE_PIECES))),
+    "language": lambda docs: identify_languages(
+        docs, fit_language_identifier(docs, tokenizer_file(jobs.LANGUAGE_PIECES))
+    ),
     "quality": apply_quality_rules,
     "simhash": group_near_duplicates,
 }
@@ -56,7 +58,8 @@ OPERATORS = {
 @pytest.fixture(scope="module")
 def odd_docs(spark):
     texts = [*ODD_TEXTS[:-1], prose(0, 50)]
-    listed = [(n % 9 or None, text, (None, "en")[n % 2], (None, "a b", "")[n % 3], None) for n, text in enumerate(texts)]
+    languages, sources = (None, "en"), (None, "a b", "")
+    listed = [(n % 9 or None, text, languages[n % 2], sources[n % 3], None) for n, text in enumerate(texts)]
     docs = frame(spark, "doc_id long, text string, lang string, source string, n_chars long", *listed, *listed)
     return docs.select("*", *(F.lit("extra").alias(name) for name in CLASHING))
 

@@ -62,13 +62,15 @@ def test_components_of_a_long_shuffled_chain(spark):
 def test_the_job_matches_a_comparison_of_all_pairs(spark, corpus_dir, corpus):
     ids = sorted(corpus)
     prints, result = [fingerprint(corpus[key]) for key in ids], by_id(jobs.simhash_groups(spark, corpus_dir))
-    expected = [(f"{value:016x}", ids[root]) for value, root in zip(prints, first_reachable(np.array(prints, np.uint64), 3))]
+    roots = first_reachable(np.array(prints, np.uint64), 3)
+    expected = [(f"{value:016x}", ids[root]) for value, root in zip(prints, roots)]
     assert [(result[key]["fingerprint"], result[key]["component_id"]) for key in ids] == expected
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 2000) for seed in range(3))
-    listed = [(5, first), (5, first), (6, f"{first} more"), (None, first), (5, second), (9, second), (None, third), (None, third)]
+    listed = [(5, first), (5, first), (6, f"{first} more"), (None, first)]
+    listed += [(5, second), (9, second), (None, third), (None, third)]
     docs = frame(spark, "doc_id long, text string", *listed)
     assert set(rows(drop_near_duplicates(docs))) == {(None, third), (5, first), (5, second)}
     assert drop_near_duplicates(docs).count() == 3

@@ -58,9 +58,10 @@ def test_the_job_matches_its_sql(spark, corpus_dir):
 @pytest.mark.parametrize("window, shard_words, common_anchor", [(20, 2000, 3), (7, 500, 10**6), (1, 10**6, 20)])
 def test_shards_and_common_anchors_do_not_change_the_result(spark, window, shard_words, common_anchor):
     shared = prose("shared", 45)
-    texts = [f"{prose(seed, seed)} {' '.join(words(shared)[seed % 9 : 15 + seed])} {prose(-seed, 9)}" for seed in range(40)]
+    texts = [f"{prose(n, n)} {' '.join(words(shared)[n % 9 : 15 + n])} {prose(-n, 9)}" for n in range(40)]
     texts += [prose(seed, 150, vocabulary=2) for seed in range(6)] + ["a " * 21, "b c " * 11, shared, shared]
-    result = by_id(remove_repeated_passages(documents(spark, texts).repartition(5), window, None, shard_words, common_anchor))
+    docs = documents(spark, texts).repartition(5)
+    result = by_id(remove_repeated_passages(docs, window, shard_words=shard_words, common_anchor=common_anchor))
     assert [words(result[key]["text"]) for key in range(len(texts))] == kept_words(texts, window)
 
 

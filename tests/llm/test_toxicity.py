@@ -66,7 +66,8 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = jobs.toxicity_scores(spark, large_dir).toPandas().merge(pd.DataFrame(read_rows(large_dir, "labels")))
     held_out = scored[scored.held_out].rename(columns={"score": "prob", "toxic": "label"})
     assert roc_area(held_out) > 0.95
-    assert held_out.predicted[held_out.label == 1].mean() > 0.8 and held_out.predicted[held_out.label == 0].mean() < 0.01
+    flagged = held_out.groupby("label").predicted.mean()
+    assert flagged[1] > 0.8 and flagged[0] < 0.01
 
 
 def test_held_out_labels_are_not_learned_from(spark, data_dir, tmp_path):

@@ -29,7 +29,7 @@ def test_any_url_has_a_key_that_fits_an_index_line(url):
 
 
 def test_spellings_of_a_url_share_a_key():
-    spellings = ["https://www.Example.com:443/a/?y=1&x=2#top", "http://user@example.com/a?x=2&y=1", "example.com/A?x=2&y=1"]
+    spellings = ["https://www.Example.com:443/a/?y=1&x=2#z", "http://me@example.com/a?x=2&y=1", "example.com/A?x=2&y=1"]
     assert set(map(url_key, spellings)) == {"com,example)/a?x=2&y=1"}
     assert url_key("http://example.com:8080") == "com,example:8080)/"
 
@@ -40,7 +40,8 @@ def test_the_first_page_of_a_payload_is_its_response(spark, corpus_dir):
         payload, row = (page["html"] or "").encode(), result.pop(page["page_id"])
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert (row["payload_bytes"], row["payload_digest"]) == (len(payload), digest)
-        assert (row["record_type"], row["refers_to"]) == ("revisit" if payload in firsts else "response", firsts.get(payload))
+        assert row["record_type"] == ("revisit" if payload in firsts else "response")
+        assert row["refers_to"] == firsts.get(payload)
         firsts.setdefault(payload, page["page_id"])
     assert not result
 
@@ -49,7 +50,7 @@ def test_the_index_orders_histories_and_points_at_records(spark, tmp_path):
     start = datetime(2020, 1, 1, tzinfo=UTC)
     # Made-up captures, half of them of one URL; the payloads imitate the archive's own framing.
     captures = [
-        (n, f"http://site{n % 2 and n % 7}.example/", f"é{n % 50}\r\n\r\nWARC/1.1\r\n", start + timedelta(hours=n * 37 % 211))
+        (n, f"http://site{n % 2 and n % 7}.example", f"é{n % 50}\r\n\r\nWARC/1.1\r\n", start + timedelta(n * 37 % 211))
         for n in range(200)
     ]
     pages = frame(spark, f"{PAGES}, seen timestamp", *captures).repartition(3)
@@ -61,7 +62,9 @@ def test_the_index_orders_histories_and_points_at_records(spark, tmp_path):
     assert len({entry.index_part for entry in entries if entry.url_key == "example,site0)/"}) > 2
 
     records = {
-        entry.page_id: gzip.decompress((tmp_path / "archives" / entry.archive).read_bytes()[entry.offset :][: entry.length])
+        entry.page_id: gzip.decompress(
+            (tmp_path / "archives" / entry.archive).read_bytes()[entry.offset : entry.offset + entry.length]
+        )
         for entry in entries
     }
     assert records[3].endswith(f"{captures[3][2]}\r\n\r\n".encode())

@@ -16,7 +16,8 @@ def test_words_and_their_character_spans_are_those_of_the_pattern(texts):
     split = Words.split(pa.array(texts, pa.string()))
     assert split.strings().to_pylist() == [word for text in texts for word in words(text)]
     spans = split.character_spans(np.arange(len(split)), np.arange(len(split)) + 1).to_pylist()
-    assert [[text[span["start"] : span["end"]] for span in own] for text, own in zip(texts, spans)] == list(map(words, texts))
+    for text, own in zip(texts, spans, strict=True):
+        assert [text[span["start"] : span["end"]] for span in own] == words(text)
 
 
 def test_hashes_are_equal_exactly_for_equal_words():

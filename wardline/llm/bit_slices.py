@@ -1,6 +1,6 @@
 """Hamming distances from one fingerprint to 64 others at a time.
 
-Fingerprints are stored as bit planes: word ``k`` of plane ``p`` holds bit ``p`` of fingerprints ``64k`` to ``64k + 63``,
+Fingerprints are stored as bit planes: word k of plane p holds bit p of the fingerprints 64k to 64k + 63,
 each in its own lane. The distances are stored the same way, so one bitwise operation advances 64 counters.
 """
 

@@ -49,7 +49,7 @@ def escape_url(url: str) -> str:
 
 
 def url_key(url: str | None) -> str:
-    """A sort key that is equal for spellings of one page: ``https://www.Example.com/a?y&x`` is ``com,example)/a?x&y``."""
+    """A sort key that a page's spellings share: ``https://www.Example.com/a?y&x`` is ``com,example)/a?x&y``."""
     if not url:
         return MISSING
     host, port, path, query = _URL.fullmatch(escape_url(url).lower()).groups("")
@@ -89,7 +89,8 @@ def merge_runs(runs: Sequence[Iterable[str]]) -> Iterator[str]:
 def _splitters(runs: DataFrame, captures_per_part: int) -> list[str]:
     """The first line of every part but the first, from a sample. Whole lines split even one URL's many captures."""
     captures = runs.agg(F.sum(F.size("lines"))).first()[0] or 0
-    parts = min(max(math.ceil(captures / captures_per_part), runs.sparkSession.sparkContext.defaultParallelism), MAX_PARTS)
+    cores = runs.sparkSession.sparkContext.defaultParallelism
+    parts = min(max(math.ceil(captures / captures_per_part), cores), MAX_PARTS)
     lines = runs.select(F.explode("lines").alias("line"))
     sample = lines.filter(F.pmod(F.xxhash64("line"), F.lit(max(captures, 1))) < parts * SAMPLES_PER_PART)
     ranged = sample.repartitionByRange(parts, "line").withColumn("part", F.spark_partition_id())

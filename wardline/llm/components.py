@@ -28,7 +28,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other edge."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    return ends.groupBy("end").agg(((F.max("is_child") == 1) & (F.count("*") > 1)).alias("inner")).filter("`inner`").isEmpty()
+    nodes = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("degree"))
+    return nodes.filter("is_child = 1 AND degree > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ def _shingles(words: Sequence[bytes], size: int) -> list[bytes]:
 
 
 def _words_between(words: Words, first: int, end: int) -> list[bytes]:
-    return [words.data[start:stop] for start, stop in zip(words.starts[first:end].tolist(), words.ends[first:end].tolist())]
+    spans = zip(words.starts[first:end].tolist(), words.ends[first:end].tolist())
+    return [words.data[start:stop] for start, stop in spans]
 
 
 class ItemIndex:
@@ -200,7 +201,8 @@ def find_leaks(
     The corpus is never shuffled. The benchmark is measured and broadcast in blocks of about ``block_bytes`` of text,
     with one pass over the corpus for each; the result does not depend on the blocks.
     """
-    distinct = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna(subset="text").distinct()
+    typed = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
+    distinct = typed.dropna(subset="text").distinct()
     items = stored(distinct.withColumn("item_key", F.xxhash64("item_id", "text")))
     count, size = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     blocks = math.ceil((size or 0) / block_bytes)

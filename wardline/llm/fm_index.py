@@ -107,7 +107,9 @@ class FMIndex:
     def nbytes(self) -> int:
         return sum(part.nbytes for part in (self._smaller, self._transform, self._sampled, self._samples))
 
-    def matching_statistics(self, stream: np.ndarray, ends: np.ndarray, copies: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    def matching_statistics(
+        self, stream: np.ndarray, ends: np.ndarray, copies: int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each of ``ends``, the length of the longest stretch ending there that the text has ``copies`` times.
 
         Lengths stop at ``depth`` and at separators, and ``stream`` ends with one. All searches step backwards

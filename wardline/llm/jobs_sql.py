@@ -10,7 +10,7 @@ windows AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
     QUALIFY count(*) OVER ahead = 20
 ),
-repeats AS (SELECT doc_id, place FROM windows QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1),
+repeats AS (FROM windows QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1),
 removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 20)) AS place FROM repeats),
 kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS content
@@ -51,7 +51,8 @@ checked AS (
 hosts AS (SELECT host, count(*) AS n, count_if(failed) AS failures FROM checked WHERE host IS NOT NULL GROUP BY host),
 prior AS (
     SELECT avg(failures / n) AS mean, avg(1 / n) AS noise, var_pop(failures / n) - mean * (1 - mean) * noise AS excess,
-           CASE WHEN excess > 0 AND noise < 1 THEN least(greatest(mean * (1 - mean) * (1 - noise) / excess - 1, 2), 1000)
+           CASE WHEN excess > 0 AND noise < 1
+                THEN least(greatest(mean * (1 - mean) * (1 - noise) / excess - 1, 2), 1000)
                 ELSE 1000 END AS strength
     FROM hosts
 ),

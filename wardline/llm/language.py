@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -108,7 +108,8 @@ def fit_language_identifier(
     )
     words = stored(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
     for _ in range(iterations):
-        expected = map_batches(words, partial(_expect, trie=trie, log_probs=log_probs), "piece int, language int, uses double")
+        expect = partial(_expect, trie=trie, log_probs=log_probs)
+        expected = map_batches(words, expect, "piece int, language int, uses double")
         pieces, languages, uses = expected.groupBy("piece", "language").sum("uses").toArrow().columns
         counts = np.full(log_probs.shape, PSEUDO_COUNT)
         counts[pieces.to_numpy(), languages.to_numpy()] += uses.to_numpy()
@@ -123,5 +124,6 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, keep: Se
     equally likely languages the alphabetically first wins. The model, which is broadcast, has one number for each
     piece and language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(identifier)
+    # The copy leaves behind any words that the identifier has remembered here.
+    shared = docs.sparkSession.sparkContext.broadcast(replace(identifier))
     return annotate(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double", keep)

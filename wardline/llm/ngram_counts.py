@@ -71,7 +71,9 @@ class Tally:
 def _byte_planes(columns: list[np.ndarray]) -> tuple[bytes, np.ndarray]:
     """How many bytes each column needs, and an array of all those bytes by rows."""
     widths = bytes(max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns)
-    planes = [column.view(np.uint8)[byte :: column.itemsize] for column, width in zip(columns, widths) for byte in range(width)]
+    planes = [
+        column.view(np.uint8)[byte :: column.itemsize] for column, size in zip(columns, widths) for byte in range(size)
+    ]
     return widths, np.stack(planes)
 
 

@@ -97,7 +97,7 @@ class Lattice:
         return self._forward(log_probs)[np.cumsum(self.sizes + 1) - 1]
 
     def expected_counts(self, log_probs: np.ndarray, models: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """Pieces by models: the expected uses of each piece, if word ``i`` occurs ``weights[i]`` times in ``models[i]``."""
+        """Pieces by models: each piece's expected uses, if word i occurs ``weights[i]`` times in ``models[i]``."""
         word_of, depths = ragged.owners(self.sizes + 1), ragged.ranges(0, self.sizes + 1)
         words = word_of[self.sources]
         cells, flat = self.pieces * log_probs.shape[1] + models[words], log_probs.reshape(-1, 1)

@@ -73,7 +73,8 @@ class ToxicityModel:
 
 def _surprise(hits: Column, rows: Column, rate: float) -> Column:
     """The log likelihood ratio of a binomial's own rate against the given one."""
-    return hits * F.log(hits / rows / rate) + F.coalesce((rows - hits) * F.log((1 - hits / rows) / (1 - rate)), F.lit(0))
+    of_misses = F.coalesce((rows - hits) * F.log((1 - hits / rows) / (1 - rate)), F.lit(0))
+    return hits * F.log(hits / rows / rate) + of_misses
 
 
 def _blamed_words(sample: DataFrame, suspects: int, min_surprise: float = 6.0, steps: int = 300) -> list[str]:
@@ -122,9 +123,11 @@ def fit_tagger(tagged: DataFrame, snippets: int = TrainingBounds.snippets) -> Sp
     cut = F.transform(starts, lambda start: F.struct(snippet("words", start), snippet("tags", start)))
     pieces = tagged.filter(F.size("words") > 0).select(F.inline(cut))
     toxic = F.coalesce(F.array_contains("tags", True), F.lit(False))
-    drawn = [pieces.filter(kind).orderBy(F.xxhash64("words", "tags")).limit(snippets).toArrow() for kind in (toxic, ~toxic)]
+    shuffled = F.xxhash64("words", "tags")
+    drawn = [pieces.filter(kind).orderBy(shuffled).limit(snippets).toArrow() for kind in (toxic, ~toxic)]
     words, tags = (column.combine_chunks() for column in pa.concat_tables(drawn).columns)
-    return SpanTagger.fit(Words.listed(words, lower=True), tags.flatten().fill_null(False).to_numpy(zero_copy_only=False))
+    inside = tags.flatten().fill_null(False).to_numpy(zero_copy_only=False)
+    return SpanTagger.fit(Words.listed(words, lower=True), inside)
 
 
 def calibrate(tagger: SpanTagger, sample: DataFrame, penalty: float = 0.05) -> ToxicityModel:

@@ -38,6 +38,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _GZIP = 16 + zlib.MAX_WBITS
 _BLANK_LINE = b"\r\n\r\n"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _RECORDS = """archive string, offset long, length long, record_type string, page_id long, url string,
     captured_at string, payload_bytes long, payload_digest string, refers_to long, payload binary"""
 
@@ -70,7 +71,7 @@ def _capture(page: dict) -> tuple[bytes, list]:
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http;msgtype=response",
     }
-    block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(page["payload"])
+    block = _HTTP_HEAD % len(page["payload"])
     if original := page["original"]:
         names = ("WARC-Refers-To", "WARC-Refers-To-Target-URI", "WARC-Refers-To-Date")
         headers |= dict(zip(names, _describe(original, digest)))
@@ -199,8 +200,10 @@ def parse_archive(stream: BinaryIO) -> Iterator[tuple]:
             size = len(payload)
         else:
             raise ValueError(f"the payload of the record at byte {offset} does not match its digest")
-        page_id, refers_to = (int(headers[key]) if key in headers else None for key in ("warc-page-id", "warc-refers-to-page-id"))
-        yield offset, length, kind, page_id, headers["warc-target-uri"], headers["warc-date"], size, digest, refers_to, payload
+        ids = (headers.get(name) for name in ("warc-page-id", "warc-refers-to-page-id"))
+        page_id, refers_to = (int(text) if text else None for text in ids)
+        url, date = headers["warc-target-uri"], headers["warc-date"]
+        yield offset, length, kind, page_id, url, date, size, digest, refers_to, payload
 
 
 def _read_archives(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[list]:
