@@ -20,6 +20,11 @@ def test_words_and_their_character_spans_are_those_of_the_pattern(texts):
         assert [text[span["start"] : span["end"]] for span in own] == words(text)
 
 
+def test_long_words_can_be_read_in_parts():
+    parts = Words.split(pa.array(["abcdefg hi", None, "jkl"])).in_parts(3)
+    assert (parts.strings().to_pylist(), parts.counts.tolist()) == (["abc", "def", "g", "hi", "jkl"], [4, 0, 1])
+
+
 def test_hashes_are_equal_exactly_for_equal_words():
     near_misses = [f"{'a' * length}{last}" for length in range(45) for last in ("a", "b", "\x00")]
     split = Words.split(pa.array([*ODD_TEXTS, " ".join(near_misses), "\n".join(near_misses)]))

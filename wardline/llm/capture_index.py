@@ -134,5 +134,8 @@ def merge_capture_index(runs: DataFrame, captures_per_part: int = CAPTURES_PER_P
         "part int, archive string, block int, lines array<string>",
     )
     merged = map_groups(slices, "part", _merge_part, "index_part int, index_position long, line string")
-    fields = [F.nullif(F.col("fields")[i], F.lit(MISSING)).cast(kind).alias(name) for i, (name, kind) in enumerate(FIELDS.items())]
+    fields = (
+        F.nullif(F.col("fields")[place], F.lit(MISSING)).cast(kind).alias(name)
+        for place, (name, kind) in enumerate(FIELDS.items())
+    )
     return merged.withColumn("fields", F.split("line", " ")).select("index_part", "index_position", *fields)

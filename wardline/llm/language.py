@@ -27,6 +27,13 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 512
 PSEUDO_COUNT = 0.05
 
+# The forward algorithm takes a step for each byte of a word, so a longer run of letters is read as several words.
+MAX_WORD_BYTES = 2048
+
+
+def _split(texts: pa.Array) -> Words:
+    return Words.split(texts, ALPHABETIC, lower=True).in_parts(MAX_WORD_BYTES)
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
@@ -46,7 +53,7 @@ class LanguageIdentifier:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """Texts by languages. ASCII characters other than letters separate words, and A-Z are in lower case."""
-        words = Words.split(texts, ALPHABETIC, lower=True)
+        words = _split(texts)
         scores, _ = self._memo.look_up(words)
         return ragged.reduce_each(np.add, scores.reshape(-1, len(self.languages)), words.bounds)
 
@@ -63,7 +70,7 @@ class LanguageIdentifier:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     for chunk in text_chunks(batches, 4 << 20):
-        words = Words.split(chunk["text"], ALPHABETIC, lower=True)
+        words = _split(chunk["text"])
         languages = np.repeat(chunk["language"].to_numpy(), words.counts)
         keys = words.hashes() + languages.astype(np.uint64)
         order = np.argsort(keys)
@@ -104,7 +111,7 @@ def fit_language_identifier(
         size = F.array(*(F.lit(rows).cast("long") for rows in sizes.values()))[language]
         labelled = labelled.filter(F.pmod(F.xxhash64("doc_id"), size) < documents_per_language)
     counted = map_batches(
-        labelled.select("text", language.alias("language")), _count_words, "language int, word string, count long"
+        labelled.select("text", language.alias("language")), _count_words, "language int, word binary, count long"
     )
     words = stored(counted.groupBy("language", "word").agg(F.sum("count").alias("count")))
     for _ in range(iterations):

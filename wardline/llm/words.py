@@ -91,6 +91,16 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def in_parts(self, size: int) -> Words:
+        """The same texts with every word of more than ``size`` bytes as several words."""
+        parts = (self.ends - self.starts - 1) // size + 1
+        if parts.max(initial=1) == 1:
+            return self
+        whole = ragged.owners(parts)
+        starts = self.starts[whole] + size * ragged.ranges(0, parts)
+        ends = np.minimum(starts + size, self.ends[whole])
+        return Words(self.data, starts, ends, ragged.bounds_of(parts)[self.bounds], self.origins)
+
     def text_of(self, positions: np.ndarray) -> np.ndarray:
         """The text that each of these words is in."""
         return np.searchsorted(self.bounds, positions, "right") - 1
