@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import by_id, documents, lower_ascii, prose, words
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, words
 from wardline.llm import jobs
 from wardline.llm.hash_arrays import HashArrays
-from wardline.llm.kneser_ney import KneserNeyModel, score_documents, train_kneser_ney
+from wardline.llm.kneser_ney import KneserNeyModel, train_kneser_ney
+from wardline.llm.perplexity import score_documents
 
 START, END = 0, 1
 
@@ -81,7 +82,13 @@ def test_a_saved_model_of_many_shards_is_a_distribution(spark, tmp_path, order):
         assert row["score"] == pytest.approx(plain.score(texts[key]), rel=1e-9)
     for context in ("", "w1 w2 w3", "never seen w5"):
         endings = pa.array([f"{context} {word}" for word in ("", "unknown", *(f"w{n}" for n in range(12)))])
-        numbered, _, bounds = model.number(endings)
-        assert model.probabilities(numbered, bounds)[bounds[:-1] + len(words(context))].sum() == pytest.approx(1)
+        found, bounds = model.look_up(endings)
+        assert model.probabilities(found, bounds)[bounds[:-1] + len(words(context))].sum() == pytest.approx(1)
     with pytest.raises(FileExistsError):
         train_kneser_ney(documents(spark, texts), str(tmp_path))
+
+
+def test_a_model_too_large_for_one_machine_gives_the_same_scores(spark, tmp_path):
+    docs = documents(spark, [*ODD_TEXTS[:-1], *(prose(seed, 50, vocabulary=20) for seed in range(40))])
+    model = train_kneser_ney(docs.filter("doc_id < 40"), str(tmp_path), shard_bytes=4000)
+    assert by_id(score_documents(docs, model, max_mapped_entries=0)) == by_id(score_documents(docs, model))

@@ -9,10 +9,11 @@ from tests.support import frame
 from wardline.execution import scratch_path
 from wardline.llm import jobs
 from wardline.llm.decontamination import find_leaks
-from wardline.llm.kneser_ney import score_documents, train_kneser_ney
+from wardline.llm.kneser_ney import train_kneser_ney
 from wardline.llm.language import fit_language_identifier, identify_languages
 from wardline.llm.licenses import scan_licenses
 from wardline.llm.packing import pack_documents
+from wardline.llm.perplexity import score_documents
 from wardline.llm.quality import apply_quality_rules
 from wardline.llm.simhash import group_near_duplicates
 from wardline.llm.substrings import remove_repeated_passages

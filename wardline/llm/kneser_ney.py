@@ -3,13 +3,14 @@
 Words are counted and numbered first. Then the longest n-grams are counted, and each shard of them passes down what
 the next shorter ones need: a continuation for every suffix, and the totals of every prefix as a context. Each order
 is sharded by the hash of the whole n-gram, so even the commonest word is no hot key. Shards are saved as sorted hash
-arrays, which scoring tasks map into memory; the texts themselves are never shuffled.
+arrays, which scoring tasks map into memory.
 """
 
 from __future__ import annotations
 
 import json
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
@@ -20,10 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import ragged
 from wardline.llm.hash_arrays import HashArrays
 from wardline.llm.ngram_counts import Tally, grand_total, partial_totals
-from wardline.llm.tasks import annotate, map_batches, text_chunks
+from wardline.llm.tasks import map_batches, text_chunks
 from wardline.llm.words import Words, hash_tuples
 from wardline.sources import files
 
@@ -34,19 +34,20 @@ UNKNOWN_ID, START_ID, FIRST_WORD_ID = range(3)
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _END_HASH = np.uint64(0)
+_SUMMARY_FIELDS = 6
 _MESSAGES = "shard int, block binary, level int, summary array<long>"
-_SCORES = "n_tokens long, n_known long, unigram_score double, score double, perplexity double"
 
 
 @dataclass(frozen=True)
 class KneserNeyModel:
-    """The model saved in ``folder``.
+    """The model saved in ``folder``. Its shards lie under a unique ``build``, as workers keep files mapped by name.
 
     ``summaries[n]`` describes the counts of the n-grams, or for zero of the words: their sum, their number, and how
     many are 1, 2, 3 and 4. Below the highest order, an n-gram's count is the number of distinct words before it.
     """
 
     folder: str
+    build: str
     order: int
     shards: int
     summaries: Sequence[Sequence[int]] = ()
@@ -64,16 +65,21 @@ class KneserNeyModel:
     def vocabulary_size(self) -> int:
         return self.summaries[0][1]
 
+    @property
+    def entries(self) -> int:
+        """The number of words and n-grams, each of which takes about six bytes."""
+        return sum(summary[1] for summary in self.summaries)
+
     def table(self, level: int) -> HashArrays:
         """Level zero maps words to their id and frequency; the others map the ids of n-grams to their count.
 
         Below the highest order there follow the n-gram's statistics as a context: the sum of its extensions' counts,
         and how many of those are 1, 2, and 3 or more.
         """
-        shards = self.shards if level > 1 else math.ceil(self.shards / 8)
+        shards, parent = self.shards if level > 1 else math.ceil(self.shards / 8), f"{self.folder}/{self.build}"
         if level == 0:
-            return HashArrays(f"{self.folder}/words", shards, 2)
-        return HashArrays(f"{self.folder}/{level}-grams", shards, 1 if level == self.order else 5, key_bytes=4)
+            return HashArrays(f"{parent}/words", shards, 2)
+        return HashArrays(f"{parent}/{level}-grams", shards, 1 if level == self.order else 5, key_bytes=4)
 
     def discounts(self, level: int) -> np.ndarray:
         """What is taken off counts of 1, 2, and 3 or more. Too few or odd counts get ``FALLBACK_DISCOUNTS``."""
@@ -84,45 +90,41 @@ class KneserNeyModel:
                 return estimates
         return np.array(FALLBACK_DISCOUNTS)
 
-    def number(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token, the ids of the n-gram that it ends and its frequency; and the texts' bounds."""
-        hashes, bounds = _tokens(texts)
-        ids, frequencies = self.table(0).look_up(hash_tuples([hashes]))
+    def grams(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each token of some texts, the ids of the longest n-gram that it ends."""
         grams = np.empty((self.order, len(ids)), np.uint32)
         grams[-1] = ids
         for back in reversed(range(self.order - 1)):
             grams[back] = np.roll(grams[back + 1], 1)
             grams[back, bounds[:-1]] = START_ID
-        return grams, frequencies, bounds
-
-    def probabilities(self, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Each token's probability after those before it. All unknown words together count as one more word."""
-        result = np.full(grams.shape[1], 1 / (self.vocabulary_size + 1))
+        return grams
+
+    def look_up(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """What the table of each level holds for each token of the texts, and the texts' bounds."""
+        hashes, bounds = tokenize(texts)
+        words = self.table(0).look_up(hash_tuples([hashes]))
+        grams, levels = self.grams(words[0], bounds), range(1, self.order + 1)
+        return [words, *(self.table(level).look_up(hash_tuples(grams[-level:])) for level in levels)], bounds
+
+    def probabilities(self, found: Sequence[np.ndarray], bounds: np.ndarray) -> np.ndarray:
+        """Each token's probability from its ``look_up``. All unknown words together count as one more word."""
+        result = np.full(bounds[-1], 1 / (self.vocabulary_size + 1))
         total, kinds, once, twice, *_ = self.summaries[1]
         context = np.array([[total], [once], [twice], [kinds - once - twice]])
         for level in range(1, self.order + 1):
-            start = hash_tuples(np.full((level, 1), START_ID, np.uint32))
-            found = self.table(level).look_up(np.append(start, hash_tuples(grams[-level:])))
-            counts, discounts = found[0, 1:], self.discounts(level)
+            counts, discounts = found[level][0], self.discounts(level)
             own = counts - np.append(0, discounts).take(counts, mode="clip")
             freed = sum(discount * number for discount, number in zip(discounts, context[1:]))
             np.divide(own + freed * result, context[0], out=result, where=context[0] > 0)
             # The n-gram that ends at one token is the next order's context of the following token.
-            context = found[1:, :-1]
-            context[:, bounds[:-1]] = found[1:, :1]
+            context = np.roll(found[level][1:], 1, axis=1)
+            opening = hash_tuples(np.full((level, 1), START_ID, np.uint32))
+            context[:, bounds[:-1]] = self.table(level).look_up(opening)[1:]
         return result
 
-    def score(self, texts: pa.Array) -> list[np.ndarray]:
-        grams, frequencies, bounds = self.number(texts)
-        unigram = (frequencies + 1) / (self.train_tokens + self.vocabulary_size + 1)
-        unigram_score, score = (
-            ragged.reduce_each(np.add, np.log10(each), bounds) for each in (unigram, self.probabilities(grams, bounds))
-        )
-        n_tokens, n_known = np.diff(bounds), ragged.reduce_each(np.add, frequencies > 0, bounds, np.int64)
-        return [n_tokens, n_known, unigram_score, score, 10 ** (-score / n_tokens)]
 
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and end tokens, and the texts' bounds."""
     words = Words.split(texts, lower=True)
     return np.insert(words.hashes(), words.bounds[1:], _END_HASH), words.bounds + np.arange(len(words.bounds))
 
@@ -133,9 +135,13 @@ def _send(tally: Tally, table: HashArrays) -> list:
 
 
 def _count_texts(batches: Iterable[pa.RecordBatch], model: KneserNeyModel, level: int) -> Iterator[list]:
-    texts = (chunk["text"] for chunk in text_chunks(batches, CHUNK_BYTES))
-    keys = (model.number(some)[0] if level else _tokens(some)[0][None] for some in texts)
-    for tally in partial_totals(map(Tally.of_each, keys)):
+    def keys(chunk: pa.RecordBatch) -> Tally:
+        hashes, bounds = tokenize(chunk["text"])
+        if level == 0:
+            return Tally.of_each(hashes[None])
+        return Tally.of_each(model.grams(model.table(0).look_up(hash_tuples([hashes]))[0], bounds))
+
+    for tally in partial_totals(map(keys, text_chunks(batches, CHUNK_BYTES))):
         yield _send(tally, model.table(level))
 
 
@@ -152,7 +158,7 @@ def _save_shard(batches: Iterable[pa.RecordBatch], model: KneserNeyModel, level:
     """Add up and save the shard with this task's number. Yields summaries, and blocks for the level below."""
     table, shard = model.table(level), TaskContext.get().partitionId()
     key_columns, key_type, width = (level, np.uint32, table.width) if level else (1, np.uint64, 1)
-    summaries = np.zeros((model.order + 1, 6), np.int64)
+    summaries = np.zeros((model.order + 1, _SUMMARY_FIELDS), np.int64)
 
     def received() -> Iterator[Tally]:
         for batch in batches:
@@ -171,7 +177,8 @@ def _save_shard(batches: Iterable[pa.RecordBatch], model: KneserNeyModel, level:
         if saved[0].max(initial=0) >> 32:
             raise ValueError("the training texts have more than 2**32 distinct words")
     table.write_shard(shard, hash_tuples(tally.keys), saved)
-    summaries[level] = [counts[0].sum(), np.count_nonzero(counts[0]), *(np.count_nonzero(counts[0] == n) for n in range(1, 5))]
+    rare = [np.count_nonzero(counts[0] == times) for times in range(1, 5)]
+    summaries[level] = [counts[0].sum(), np.count_nonzero(counts[0]), *rare]
     yield [[shard] * len(summaries), pa.nulls(len(summaries)), range(len(summaries)), summaries.tolist()]
     if level > 1:
         yield from (_send(part, model.table(level - 1)) for part in _shorter(tally))
@@ -183,7 +190,8 @@ def _build(texts: DataFrame, model: KneserNeyModel, levels: Sequence[int]) -> di
     for level in levels:
         dealt = messages.repartitionById(model.table(level).shards, "shard")
         messages = map_batches(dealt, partial(_save_shard, model=model, level=level), _MESSAGES)
-    sums = messages.filter(F.col("level").isin(*levels)).groupBy("level").agg(F.array(*(F.sum(F.col("summary")[i]) for i in range(6))))
+    totals = F.array(*(F.sum(F.col("summary")[field]) for field in range(_SUMMARY_FIELDS)))
+    sums = messages.filter(F.col("level").isin(*levels)).groupBy("level").agg(totals.alias("summary"))
     return dict(sums.collect())
 
 
@@ -202,17 +210,8 @@ def train_kneser_ney(docs: DataFrame, folder: str, order: int = 3, shard_bytes:
         raise FileExistsError(folder)
     texts = docs.select(F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    model = KneserNeyModel(files.full_uri(spark, folder), order, size // shard_bytes + 1)
+    model = KneserNeyModel(files.full_uri(spark, folder), uuid.uuid4().hex, order, size // shard_bytes + 1)
     summaries = _build(texts, model, [0]) | _build(texts, model, range(order, 0, -1))
     model = replace(model, summaries=[summaries[level] for level in range(order + 1)])
     files.write_bytes(spark, f"{folder}/model.json", json.dumps(asdict(model)).encode())
     return model
-
-
-def score_documents(docs: DataFrame, model: KneserNeyModel, keep: Sequence[str] | None = None) -> DataFrame:
-    """Add ``score``, the text's log10 probability, its ``perplexity``, ``n_tokens`` and ``n_known``.
-
-    ``unigram_score`` is the same under add-one word frequencies, as a baseline. A null or empty text is the end token
-    alone. Rows are scored one by one, whatever their id.
-    """
-    return annotate(docs, model.score, _SCORES, keep, chunk_bytes=CHUNK_BYTES)
