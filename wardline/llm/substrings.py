@@ -4,12 +4,10 @@ Streaming every document past every shard would take quadratic time, so shards a
 
 1. A window's *anchor* is its short word sequence with the least hash, so equal windows have equal anchors.
    Consecutive windows with one anchor form a *passage*. One whose anchor occurs nowhere else repeats nothing.
-2. The other passages are cut out, and of identical ones only the earliest goes on, to the shard of its anchor.
-   Passages with a very common anchor are first split into single windows, which spread over all shards.
+2. Of the other passages, identical ones are recognised by two 64-bit hashes. The earliest is cut out and sent to the
+   shard of its anchor or, if that anchor is very common, split into single windows that spread over all shards.
 3. Each shard indexes its passages, streams them through the index, and reports the intervals of windows whose
    matching statistics reach the window length at an earlier place.
-
-Hashes only route the text; windows are compared by their words.
 """
 
 from __future__ import annotations
@@ -27,10 +25,10 @@ from wardline.execution import stored
 from wardline.llm import ragged
 from wardline.llm.columns import IDENTITY, carried, identity, named
 from wardline.llm.fm_index import SEPARATOR, FMIndex
-from wardline.llm.tasks import annotate, map_batches, map_groups, text_chunks
+from wardline.llm.tasks import annotate, map_batches, map_groups, stored_in_place_of_shuffles, text_chunks
 from wardline.llm.words import Words, hash_tuples, shifted
 
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 18
 COMMON_ANCHOR = 4096
 SEARCHES_AT_ONCE = 1 << 15
 
@@ -53,62 +51,80 @@ def _least_positions(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def _passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list]:
-    """Every passage with its anchor, and how many passages of its chunk have that anchor.
+    """Every passage with the hashes of its anchor and content, and how many passages of its chunk have that anchor.
 
     One of them has the salt 0 and stands for all when anchors are counted, so a common anchor is no hot key.
     """
     anchor_words = math.ceil(window / 3)
+    choices = window - anchor_words + 1
     for chunk in text_chunks(batches, 2 << 20):
         words = Words.split(chunk["text"])
         starts, _ = words.windows(window)
         hashes = hash_tuples(shifted(words.hashes(), anchor_words))
-        chosen = _least_positions(hashes, window - anchor_words + 1)[starts]
+        chosen = _least_positions(hashes, choices)[starts]
         heads = np.flatnonzero(ragged.changes(chosen))
-        first, anchors = starts[heads], hashes[chosen[heads]].view(np.int64)
-        _, delegates, inverse, copies = np.unique_all(anchors)
-        salts = np.arange(1, len(heads) + 1)
-        salts[delegates] = 0
+        first, windows, anchors = starts[heads], np.diff(heads, append=len(starts)), hashes[chosen[heads]]
+        last = first + windows + choices - 2
+        steps = range(0, 2 * window - anchor_words, anchor_words)
+        covering = [hashes[np.minimum(first + step, last)] for step in steps]
+        contents = hash_tuples([windows.view(np.uint64), *covering])
+
+        order = np.argsort(anchors)
+        runs = ragged.run_bounds(anchors[order])
+        salts, copies = np.arange(1, len(order) + 1), np.empty_like(order)
+        salts[order[runs[:-1]]], copies[order] = 0, np.repeat(np.diff(runs), np.diff(runs))
         texts = words.text_of(first)
         place = [*(chunk[key].take(texts) for key in IDENTITY), first - words.bounds[texts]]
-        yield [*place, np.diff(heads, append=len(starts)), anchors, salts, copies[inverse]]
+        yield [*place, windows, anchors.view(np.int64), contents.view(np.int64), salts, copies]
 
 
-def _candidates(docs: DataFrame, window: int, common_anchor: int) -> DataFrame:
-    """The passages whose anchor occurs more than once. The anchor is null where it is common."""
-    schema = f"{_PLACE}, windows int, anchor long, salt int, copies long"
-    repeated = stored(
+def _candidates(docs: DataFrame, window: int) -> DataFrame:
+    """The passages whose anchor occurs more than once. The largest ``copies`` of an anchor is its frequency."""
+    schema = f"{_PLACE}, windows int, anchor long, content long, salt int, copies long"
+    return stored_in_place_of_shuffles(
         map_batches(docs.select(*IDENTITY, "text"), partial(_passages, window=window), schema)
         .withColumn("copies", F.sum("copies").over(Window.partitionBy("anchor", "salt")))
         .filter("copies > 1")
         .drop("salt")
     )
-    common = stored(repeated.filter(F.col("copies") > common_anchor).select("anchor").distinct())
-    return repeated.join(common.withColumn("common", F.lit(True)), "anchor", "left").select(
-        *IDENTITY, "start", "windows", F.when(F.isnull("common"), F.col("anchor")).alias("anchor")
-    )
 
 
-def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, list[pa.Array]]:
+def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
     """The row that each struct of a list column is in, and the structs' fields."""
-    return ragged.owners(lists.value_lengths().fill_null(0).to_numpy()), lists.flatten().flatten()
+    fields = (field.to_numpy() for field in lists.flatten().flatten())
+    return ragged.owners(lists.value_lengths().fill_null(0).to_numpy()), *fields
 
 
-def _cut_passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list]:
-    for chunk in text_chunks(batches):
-        words = Words.split(chunk["text"])
-        texts, (starts, windows, anchors) = _unnest(chunk["passages"])
-        starts, windows = starts.to_numpy(), windows.to_numpy()
-        parts = np.where(anchors.is_null().to_numpy(zero_copy_only=False), windows, 1)
-        source, starts = ragged.owners(parts), ragged.ranges(starts, parts)
-        texts, lengths = texts[source], (windows // parts + window - 1)[source]
-        for some in ragged.portions(lengths, SHARD_WORDS):
-            content = words.joined(words.bounds[texts[some]] + starts[some], lengths[some])
-            yield [*(chunk[key].take(texts[some]) for key in IDENTITY), starts[some], anchors.take(source[some]), content]
+def _once_each(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
+    """The rows in the order of the keys, without those that repeat another's."""
+    rows = rows.sort_by([(key, "ascending") for key in keys])
+    return rows.filter(np.any([ragged.changes(rows[key].to_numpy()) for key in keys], axis=0))
+
+
+def _cut_out(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+    """The passages with their words as ``text``."""
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in text_chunks(_once_each(batch, IDENTITY) for batch in batches):
+            words = Words.split(chunk["text"])
+            texts, starts, windows, anchors = _unnest(chunk["passages"])
+            for some in ragged.portions(windows + window - 1, SHARD_WORDS):
+                content = words.joined(words.bounds[texts[some]] + starts[some], windows[some] + window - 1)
+                yield [*(chunk[key].take(texts[some]) for key in IDENTITY), starts[some], anchors[some], content]
+
+    wanted = passages.groupBy(_KEYS).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("passages"))
+    return map_batches(docs.join(wanted, _KEYS), cut, f"{_PLACE}, anchor long, text string")
+
+
+def _earliest(passages: DataFrame, *same: str) -> DataFrame:
+    others = [name for name in passages.columns if name not in (*IDENTITY, "start", *same)]
+    first = F.min(F.struct(*IDENTITY, "start", *others)).alias("first")
+    return passages.groupBy(*same).agg(first).select(*same, "first.*")
 
 
 def _search_shard(passages: pa.RecordBatch, window: int) -> list:
     """An ``INDEXED`` row for every passage, and a ``MATCHED`` row for every interval of windows seen earlier."""
-    passages = passages.sort_by([(name, "ascending") for name in (*IDENTITY, "start")])
+    passages = _once_each(passages, (*IDENTITY, "start"))
     words = Words.split(passages["text"])
     text = np.insert(words.strings().dictionary_encode().indices.to_numpy() + 1, words.bounds[1:], SEPARATOR)
     index = FMIndex(text, window)
@@ -132,18 +148,21 @@ def _search_shard(passages: pa.RecordBatch, window: int) -> list:
 
 def _findings(docs: DataFrame, window: int, shard_words: int, common_anchor: int) -> DataFrame:
     """For each document with a candidate passage, ``findings``: a list of (kind, start, windows)."""
-    candidates = _candidates(docs, window, common_anchor)
-    candidate_words = candidates.agg(F.sum(F.col("windows") + window - 1)).first()[0] or 0
-    wanted = candidates.groupBy(_KEYS).agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("passages"))
-    cut = map_batches(docs.join(wanted, _KEYS), partial(_cut_passages, window=window), f"{_PLACE}, anchor long, text string")
-    shards = (
-        cut.groupBy(F.coalesce("anchor", F.xxhash64("text")).alias("route"), "text")
-        .agg(F.min(F.struct(*IDENTITY, "start")).alias("earliest"))
-        .select(F.pmod(F.xxhash64("route"), F.lit(candidate_words // shard_words + 1)).alias("shard"), "earliest.*", "text")
-    )
-    searched = map_groups(shards, "shard", partial(_search_shard, window=window), f"{_PLACE}, windows int, kind int")
+    candidates = _candidates(docs, window)
+    common = stored(candidates.filter(F.col("copies") > common_anchor).select("anchor").distinct())
+    distinct = stored_in_place_of_shuffles(_earliest(candidates.drop("copies"), "anchor", "content").drop("content"))
+    shards = (distinct.agg(F.sum(F.col("windows") + window - 1)).first()[0] or 0) // shard_words + 1
+    routed = _cut_out(docs, distinct.join(common, "anchor", "left_anti"), window)
+    if not common.isEmpty():
+        starts = F.explode(F.sequence("start", F.col("start") + F.col("windows") - 1))
+        singles = distinct.join(common, "anchor").withColumn("start", starts).withColumn("windows", F.lit(1))
+        shards += singles.count() * window // shard_words
+        spread = _earliest(_cut_out(docs, singles, window), "text").withColumn("anchor", F.xxhash64("text"))
+        routed = routed.unionByName(spread)
+    sharded = routed.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).drop("anchor")
     return (
-        searched.unionByName(candidates.drop("anchor").withColumn("kind", F.lit(CANDIDATE)))
+        map_groups(sharded, "shard", partial(_search_shard, window=window), f"{_PLACE}, windows int, kind int")
+        .union(candidates.select(*IDENTITY, "start", "windows", F.lit(CANDIDATE)))
         .groupBy(_KEYS)
         .agg(F.collect_set(F.struct("kind", "start", "windows")).alias("findings"))
     )
@@ -151,8 +170,7 @@ def _findings(docs: DataFrame, window: int, shard_words: int, common_anchor: int
 
 def _excise(texts: pa.Array, findings: pa.ListArray, window: int) -> list:
     words = Words.split(texts)
-    owners, fields = _unnest(findings)
-    kinds, starts, windows = (field.to_numpy() for field in fields)
+    owners, kinds, starts, windows = _unnest(findings)
     repeats = np.zeros(len(words), bool)
     for kind in (CANDIDATE, INDEXED, MATCHED):
         chosen = kinds == kind
@@ -196,7 +214,8 @@ def remove_repeated_passages(
     added = ["text", "n_words", "n_removed", "removed_spans"]
     passed = carried(docs, keep, added)
     aliases = [f"column_{number}" for number in range(len(passed))]
-    # Both joins below take the same columns by the same keys, so Spark shuffles the texts only once.
-    keyed = docs.select(*identity(), F.col("text").cast("string"), *map(named, passed)).toDF(*IDENTITY, "text", *aliases)
+    # All joins with it take the same columns by the same keys, so Spark shuffles the texts only once.
+    keyed = docs.select(*identity(), F.col("text").cast("string"), *map(named, passed))
+    keyed = keyed.toDF(*IDENTITY, "text", *aliases)
     marked = keyed.join(_findings(keyed, window, shard_words, common_anchor), _KEYS, "left")
     return annotate(marked, partial(_excise, window=window), _ADDED, aliases, also=["findings"]).toDF(*passed, *added)

@@ -17,16 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardline.execution import scratch_path
+from wardline.execution import scratch_path, stored
 from wardline.llm import ragged
 from wardline.llm.columns import carried, named
 from wardline.session import apply_job_settings
 from wardline.sources import files
 
 # Work on a text takes some tens of times its size, so batches are cut by bytes rather than by rows.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "1024"}
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+}
 CHUNK_BYTES = 1 << 20
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _prepared = weakref.WeakSet()
 _preparing = threading.Lock()
 
@@ -55,6 +60,18 @@ def prepare(spark: SparkSession) -> None:
             _prepared.add(spark.sparkContext)
 
 
+def stored_in_place_of_shuffles(frame: DataFrame) -> DataFrame:
+    """``stored``, after which Spark frees the frame's shuffle files at once instead of at some garbage collection."""
+    settings = frame.sparkSession.conf
+    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+        return stored(frame)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return stored(frame)
+    finally:
+        settings.unset(_SHUFFLE_CLEANUP)
+
+
 def _typed(columns: Sequence, schema: pa.Schema) -> list[pa.Array]:
     return [
         column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
