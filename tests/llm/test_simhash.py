@@ -47,9 +47,10 @@ def test_fingerprints_within_the_radius_share_a_bucket_at_any_scale(count, table
     assert len(masks) == tables and (differences[:, None] & masks == 0).any(axis=1).all()
 
 
-def test_crowded_buckets_lose_no_link(spark):
+@pytest.mark.parametrize("tile_size", [16, 1], ids=["tiled", "split again"])
+def test_crowded_buckets_lose_no_link(spark, tile_size):
     prints = np.unique(clustered(600, 0).view(np.int64))
-    linked = link_fingerprints(frame(spark, "fingerprint long", *zip(prints.tolist())), tile_size=8)
+    linked = link_fingerprints(frame(spark, "fingerprint long", *zip(prints.tolist())), tile_size=tile_size)
     assert rows(linked) == list(zip(prints, prints[first_reachable(prints.view(np.uint64), 3)]))
 
 

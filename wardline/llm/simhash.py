@@ -2,7 +2,8 @@
 
 Equal fingerprints are merged first. The distinct ones are cut into blocks of bits; two that differ in ``radius`` bits
 or fewer agree on all but ``radius`` blocks, so they meet in a bucket keyed by some choice of that many. Tasks compare
-the fingerprints of each bucket and return a spanning forest of the links, never all pairs.
+the fingerprints of each bucket and return a spanning forest of the links, never all pairs. The same argument splits a
+huge bucket by its remaining bits, and a merely crowded one is dealt into tiles.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import stored
+from wardline.execution import literal_frame, stored
 from wardline.llm import ragged
 from wardline.llm.bit_slices import LANES, link_within_groups
 from wardline.llm.columns import IDENTITY, identity
@@ -29,6 +30,7 @@ from wardline.llm.words import SPACE, Words, shifted
 
 SEED = 42
 TILE_SIZE = 2048
+MAX_TILES = 16
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
@@ -64,6 +66,10 @@ def fingerprint_documents(docs: DataFrame, shingle_words: int = 3, keep: Sequenc
     return annotate(docs, partial(_fingerprints, shingle_words=shingle_words), "fingerprint long", keep)
 
 
+def _signed(masks: Iterable[int]) -> list[int]:
+    return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
+
+
 def bucket_masks(radius: int, fingerprints: int) -> list[int]:
     """Signed masks such that two fingerprints within the radius are equal under at least one.
 
@@ -75,22 +81,40 @@ def bucket_masks(radius: int, fingerprints: int) -> list[int]:
         blocks += 1
     cuts = [64 * block // blocks for block in range(blocks + 1)]
     block_masks = [(1 << end) - (1 << start) for start, end in zip(cuts, cuts[1:])]
-    masks = [sum(chosen) for chosen in combinations(block_masks, blocks - radius)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
-
-
-def _cells(fingerprints: DataFrame, masks: Sequence[int], tile_size: int) -> DataFrame:
-    """(cell, fingerprint). A cell is a bucket, or a pair of the tiles into which a crowded bucket is dealt."""
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = fingerprints.select(F.explode(F.array(*keys)).alias("bucket"), "fingerprint")
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles")).filter("tiles > 1")
+    return _signed(map(sum, combinations(block_masks, blocks - radius)))
+
+
+def _finer_masks(mask: int, radius: int) -> list[int]:
+    """Longer masks such that two fingerprints within the radius, if equal under this one, are so under one of them."""
+    free = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    return _signed(mask | sum(free[part :: radius + 1]) for part in range(radius + 1))
+
+
+def _buckets(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFrame:
+    """(bucket, fingerprint, tiles), where ``tiles`` is null unless the bucket fills more than one."""
+    masks = F.lit(bucket_masks(radius, fingerprints.count())).cast("array<long>")
+    entries = fingerprints.select(F.explode(masks).alias("mask"), "fingerprint")
+    huge = (F.col("tiles") > MAX_TILES) & (F.bit_count("mask") < 64 - radius)
+    while True:
+        entries = entries.withColumn("bucket", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+        sizes = entries.groupBy("mask", "bucket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+        crowded = stored(sizes.filter("tiles > 1"))
+        sized = entries.join(crowded, ["mask", "bucket"], "left")
+        splits = [(mask, _finer_masks(mask, radius)) for (mask,) in crowded.filter(huge)[["mask"]].distinct().collect()]
+        if not splits:
+            return sized.drop("mask")
+        finer = F.broadcast(literal_frame(fingerprints.sparkSession, splits, "mask long, finer array<long>"))
+        masks = F.when(huge, F.col("finer")).otherwise(F.array("mask"))
+        refined = sized.join(finer, "mask", "left").select(F.explode(masks).alias("mask"), "fingerprint")
+        entries = stored(refined.distinct())
+
+
+def _cells(buckets: DataFrame) -> DataFrame:
+    """(cell, fingerprint). A cell is a bucket, or a pair of the tiles of a crowded one."""
     own = F.pmod(F.xxhash64("fingerprint"), "tiles")
     others = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), own)
-    return (
-        entries.join(stored(crowded), "bucket", "left")
-        .withColumn("other", F.explode_outer(others))
-        .select(F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("cell"), "fingerprint")
-    )
+    cell = F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other"))
+    return buckets.withColumn("other", F.explode_outer(others)).select(cell.alias("cell"), "fingerprint")
 
 
 def _link_cells(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[list[np.ndarray]]:
@@ -113,7 +137,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 3, tile_size: int =
     """
     if not 0 <= radius < 64:
         raise ValueError("radius must be between 0 and 63")
-    cells = _cells(fingerprints, bucket_masks(radius, fingerprints.count()), tile_size)
+    cells = _cells(_buckets(fingerprints, radius, tile_size))
     in_order = cells.repartition("cell").sortWithinPartitions("cell", "fingerprint")
     roots = connected_components(map_batches(in_order, partial(_link_cells, radius=radius), "a long, b long"))
     linked = fingerprints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
