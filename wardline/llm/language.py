@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardline.execution import stored
 from wardline.llm import ragged
 from wardline.llm.segmentation import PieceTrie
-from wardline.llm.tasks import annotate, map_batches, text_chunks
+from wardline.llm.tasks import CHUNK_BYTES, annotate, map_batches, text_chunks
 from wardline.llm.words import ALPHABETIC, WordMemo, Words
 
 UNDETERMINED = "und"
@@ -133,4 +133,6 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, keep: Se
     """
     # The copy leaves behind any words that the identifier has remembered here.
     shared = docs.sparkSession.sparkContext.broadcast(replace(identifier))
-    return annotate(docs, lambda texts: shared.value.predict(texts), "lang_pred string, score double", keep)
+    chunk_bytes = CHUNK_BYTES // (1 + len(identifier.languages) // 8)
+    schema = "lang_pred string, score double"
+    return annotate(docs, lambda texts: shared.value.predict(texts), schema, keep, chunk_bytes=chunk_bytes)
