@@ -9,25 +9,31 @@ from wardline.operators.cohorts import build_visits, label_readmission, readmiss
 from wardline.settings import HOSPITAL
 from wardline.streaming.feeds import UpsertTable, start
 
-PATIENT_SHARDS = 64
+PATIENT_SHARDS = 32
 
 
-def cohort_table(folder: str) -> UpsertTable:
+def cohort_table(folder: str, shards: int = PATIENT_SHARDS) -> UpsertTable:
     """The table that ``start_readmission_labels`` maintains in a folder."""
     schema = "visit_id bigint, subject_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, label int"
-    return UpsertTable(folder, "cohort", schema, ("visit_id",), shard_by="subject_id", shards=PATIENT_SHARDS)
+    return UpsertTable(folder, "cohort", schema, ("visit_id",), shard_by="subject_id", shards=shards)
 
 
 def start_readmission_labels(
-    admissions: DataFrame, patients: DataFrame, folder: str, gap_days: int = 30, every: str | None = None
+    admissions: DataFrame,
+    patients: DataFrame,
+    folder: str,
+    gap_days: int = 30,
+    every: str | None = None,
+    shards: int = PATIENT_SHARDS,
 ) -> StreamingQuery:
     """Keep ``cohort_table`` at the survived adult admissions so far, labelled by readmission within ``gap_days``.
 
     Each batch reads the shards of the patients that it mentions, relabels those patients, and writes the rows that
     are new or whose label changed. The saved cohort is the only state, so a patient with very many admissions is
-    spread over tasks like any other rows.
+    spread over tasks like any other rows. Choose more ``shards`` than a batch has patients, and keep that number for
+    as long as the folder is used.
     """
-    table = cohort_table(folder)
+    table = cohort_table(folder, shards)
 
     def relabel(arrived: DataFrame, batch_no: int) -> None:
         earlier = table.changes(arrived.sparkSession, near=arrived).filter(f"batch_no < {batch_no}")
