@@ -1,13 +1,15 @@
-"""Saved code lists and cleaning rules, and what the hospital input jobs save beside their results."""
+"""Saved code lists and cleaning rules, and model inputs over several modalities."""
 
+import re
 from pathlib import Path
 
-from tests.support import column, frame, read_report, rows
+from tests.support import column, database, frame, read_report, rows
 from wardline.operators import cleaning
 from wardline.plans import curation, hospital_inputs
 from wardline.plans.datasets import Dataset
+from wardline.plans.datasets_sql import ICU_MORTALITY_DATASET
 from wardline.plans.model_inputs import dataset_tensors
-from wardline.plans.tokens import Tokenized
+from wardline.plans.tokens import Tokenized, icu_token_sequences
 
 READINGS = "code int, unit string, value double"
 
@@ -63,3 +65,15 @@ def test_sequences_that_are_too_long_are_reported_and_not_saved(spark, tiny_dir,
     saved = rows(workspace.read("token_sequences"), "visit_id", "tokens")
     spelled_out = [(visit, [names[n] for n in ids]) for visit, ids in saved]
     assert spelled_out == rows(result.filter("kept"), "hadm_id", "tokens")
+
+
+def test_icu_sequences_have_a_token_for_every_cell_in_layout_order(spark, tiny_dir):
+    found = [
+        (stay, bucket, modality, int(item))
+        for stay, tokens in rows(icu_token_sequences(spark, tiny_dir), "stay_id", "tokens")
+        for bucket, part in enumerate(" ".join(tokens).split("SEP"), -1)
+        for modality, item in re.findall(r"([A-Z]+)_(\d+)", part)
+    ]
+    order = "stay_id, bucket, list_position(['MEDS', 'PROC', 'OUT', 'CHART'], modality), itemid"
+    cells = f"SELECT stay_id, bucket, modality, itemid FROM ({ICU_MORTALITY_DATASET}) WHERE value <> 0 ORDER BY {order}"
+    assert found == database(tiny_dir).sql(cells).fetchall()

@@ -10,13 +10,11 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.execution import run_together, stored
 from wardline.operators.matrices import nest_samples
-from wardline.operators.summaries import population_breakdown
-from wardline.operators.tokens import MAX_LENGTH, repeat_demographics
+from wardline.operators.tokens import MAX_LENGTH
 from wardline.plans.datasets import HOSPITAL_MORTALITY, HOSPITAL_READMISSION, prepare_dataset
 from wardline.plans.model_inputs import dataset_tensors, labelled_cells
-from wardline.plans.tokens import Tokenized
+from wardline.plans.tokens import save_token_sequences
 from wardline.settings import HOSPITAL, MODALITIES, FeatureSettings
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
@@ -53,19 +51,8 @@ def hospital_token_sequences(
     modalities: Sequence[str] = MODALITIES[HOSPITAL],
     max_length: int = MAX_LENGTH,
 ) -> DataFrame:
-    """Every hospital mortality sample as one whole token sequence, ``kept`` if it is shorter than ``max_length``.
-
-    Saves the vocabulary, the kept sequences as ids with demographics per token, and a report of who is too long.
-    """
-    workspace = Workspace(spark, output_dir)
+    """Save hospital mortality samples as token sequences over the modalities, and mark those that are too long."""
     study = replace(HOSPITAL_MORTALITY, features=FeatureSettings(tuple(modalities)))
-    tokenized = Tokenized(prepare_dataset(Records(spark, data_dir), study), max_length=None)
-    sequences = stored(tokenized.sequences.selectExpr("*", f"size(tokens) < {max_length} AS kept"))
-    kept = sequences.filter("kept").drop("token_names", "kept")
-    run_together(
-        spark,
-        lambda: workspace.write("token_vocabulary", tokenized.vocabulary),
-        lambda: workspace.write("token_sequences", repeat_demographics(kept, sequences)),
-        lambda: workspace.write_csv("token_population", population_breakdown(sequences, by=["kept"])),
-    )
-    return sequences.selectExpr(*_LABELLED, "token_names AS tokens", "kept")
+    dataset = prepare_dataset(Records(spark, data_dir), study)
+    sequences = save_token_sequences(dataset, Workspace(spark, output_dir), max_length)
+    return sequences.withColumnRenamed("visit_id", "hadm_id")

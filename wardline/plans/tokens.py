@@ -1,4 +1,4 @@
-"""The ICU mortality study's hourly charts and diagnoses as transformer input."""
+"""Datasets as transformer input, and that input for the ICU mortality study."""
 
 from __future__ import annotations
 
@@ -57,6 +57,23 @@ class Tokenized:
         return tokens.pad_sequences(tokens.repeat_demographics(split, self.dataset.samples))
 
 
+def save_token_sequences(dataset: Dataset, workspace: Workspace, max_length: int = tokens.MAX_LENGTH) -> DataFrame:
+    """Every sample's label and whole sequence of ``tokens``, ``kept`` if it is shorter than ``max_length``.
+
+    Saves the vocabulary, the kept sequences as ids with demographics per token, and a report of who is too long.
+    """
+    tokenized = Tokenized(dataset, max_length=None)
+    sequences = stored(tokenized.sequences.selectExpr("*", f"size(tokens) < {max_length} AS kept"))
+    kept = sequences.filter("kept").drop("token_names", "kept")
+    run_together(
+        workspace.spark,
+        lambda: workspace.write("token_vocabulary", tokenized.vocabulary),
+        lambda: workspace.write("token_sequences", tokens.repeat_demographics(kept, sequences)),
+        lambda: workspace.write_csv("token_population", population_breakdown(sequences, by=["kept"])),
+    )
+    return sequences.selectExpr("visit_id", "label", "token_names AS tokens", "kept")
+
+
 def tokenize_icu_mortality(records: Records) -> Tokenized:
     """Raw hourly charts and unconverted diagnoses of the ICU mortality samples, ready to be tokenised."""
     return Tokenized(raw_dataset(records, datasets.ICU_MORTALITY.series, (CHART, COND)))
@@ -92,3 +109,12 @@ def padded_token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     padded = tokenize_icu_mortality(Records(spark, data_dir)).padded()
     lists = ("tokens", *tokens.PER_TOKEN, "mask", "positions", "segments")
     return padded.selectExpr("visit_id AS stay_id", "label", "split", *lists)
+
+
+def icu_token_sequences(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_length: int = tokens.MAX_LENGTH
+) -> DataFrame:
+    """Save ICU mortality samples as token sequences over all modalities, and mark those that are too long."""
+    dataset = datasets.prepare_dataset(Records(spark, data_dir), datasets.ICU_MORTALITY)
+    sequences = save_token_sequences(dataset, Workspace(spark, output_dir), max_length)
+    return sequences.withColumnRenamed("visit_id", "stay_id")
