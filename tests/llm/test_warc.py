@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import by_id, read_rows
-from tests.support import frame, rows
+from tests.support import frame, physical_plan, rows
 from wardline.llm import jobs
 from wardline.llm.capture_index import merge_runs, url_key
 from wardline.llm.warc import parse_archive, read_archives, write_archives
@@ -35,7 +35,9 @@ def test_spellings_of_a_url_share_a_key():
 
 
 def test_the_first_page_of_a_payload_is_its_response(spark, corpus_dir):
-    result, firsts = by_id(jobs.archived_pages(spark, corpus_dir), "page_id"), {}
+    records = jobs.archived_pages(spark, corpus_dir)
+    assert "Broadcast" not in physical_plan(records)
+    result, firsts = by_id(records, "page_id"), {}
     for page in sorted(read_rows(corpus_dir, "pages"), key=lambda page: page["page_id"]):
         payload, row = (page["html"] or "").encode(), result.pop(page["page_id"])
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()

@@ -228,4 +228,5 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     names = stored(spark.read.schema("archive string").parquet(f"{folder}/runs").distinct())
     dealt = names.repartitionByRange(max(names.count(), 1), "archive")
-    return map_batches(dealt, partial(_read_archives, folder=files.full_uri(spark, folder)), _RECORDS)
+    # Spark takes the records to be as small as the list of names, and would otherwise broadcast them in a join.
+    return map_batches(dealt, partial(_read_archives, folder=files.full_uri(spark, folder)), _RECORDS).hint("merge")
