@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wardline.llm.hash_arrays import HashArrays
 from wardline.llm.ngram_counts import Tally, grand_total, partial_totals
-from wardline.llm.tasks import map_batches, text_chunks
+from wardline.llm.tasks import map_batches, stored_in_place_of_shuffles, text_chunks
 from wardline.llm.words import Words, hash_tuples
 from wardline.sources import files
 
@@ -192,7 +192,7 @@ def _build(texts: DataFrame, model: KneserNeyModel, levels: Sequence[int]) -> di
         messages = map_batches(dealt, partial(_save_shard, model=model, level=level), _MESSAGES)
     totals = F.array(*(F.sum(F.col("summary")[field]) for field in range(_SUMMARY_FIELDS)))
     sums = messages.filter(F.col("level").isin(*levels)).groupBy("level").agg(totals.alias("summary"))
-    return dict(sums.collect())
+    return dict(stored_in_place_of_shuffles(sums).collect())
 
 
 def train_kneser_ney(docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = SHARD_BYTES) -> KneserNeyModel:
