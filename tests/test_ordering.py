@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import column, frame, rows, session_settings
+from wardline import execution
 from wardline.operators.ordering import exact_percentiles, number_rows, running_totals
 
 
@@ -49,7 +50,9 @@ def test_a_percentile_that_falls_on_a_value_is_exactly_that_value(spark):
     assert rows(exact_percentiles(values, [98])) == [(1, [343 * 0.1])]
 
 
-def test_percentiles_stay_exact_when_a_sketch_brackets_them(spark):
+@pytest.mark.parametrize("limit", [200_000, 100], ids=["by code", "by range"])
+def test_percentiles_stay_exact_when_a_sketch_brackets_them(spark, monkeypatch, limit):
+    monkeypatch.setattr(execution, "SMALL_ROWS", limit)
     draw, percents = np.random.default_rng(0), [0, 0.1, 25, 25.3, 98, 100]
     groups = [draw.lognormal(size=30_000), draw.normal(size=2000), draw.zipf(1.5, 9000) * 1.0, draw.random(50)]
     values = frame(spark, "code int, value double", *((code, x) for code, group in enumerate(groups) for x in group))

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline import execution
 from wardline.execution import broadcast_if_small, checkpointed
 
 # ``monotonically_increasing_id`` holds the partition above this bit and the row's position in it below.
@@ -71,11 +72,12 @@ def running_totals(frame: DataFrame, order: Column | str, amounts: Sequence[str]
     )
 
 
-def _coarsened(measured: DataFrame, percents: Sequence[float]) -> DataFrame:
+def _coarsened(measured: DataFrame, percents: Sequence[float]) -> tuple[DataFrame, float]:
     """The same rows, with each value that is far from all percentiles lowered to the top of the bracket below it.
 
     Brackets come from a sketch, wide enough to hold the neighbours of the exact ranks. Values keep their order and
     those inside stay as they are, so the percentiles do too, but few distinct values are left to be ranked.
+    Also returns the most that any code can have left.
     """
     margin = 4 * _RANK_ERROR
     shares = sorted({0, *(percent / 100 for percent in percents)})
@@ -84,24 +86,32 @@ def _coarsened(measured: DataFrame, percents: Sequence[float]) -> DataFrame:
         F.percentile_approx("value", ends, round(1 / _RANK_ERROR)).alias("ends"), F.expr("count(*) AS n")
     )
     # With fewer rows, the margin could be narrower than the step from one rank to the next.
-    brackets = broadcast_if_small(sketched.filter(f"n >= {2 / _RANK_ERROR}").drop("n"))
+    fewest = 2 / _RANK_ERROR
+    brackets = broadcast_if_small(sketched.filter(f"n >= {fewest}"))
+    (most_rows,) = brackets.selectExpr("coalesce(max(n), 0)").first()
+    most_left = fewest + most_rows * len(ends) * (margin + _RANK_ERROR)
     tops = (f"IF(value >= ends[{low}], ends[{low + 1}], NULL)" for low in range(0, len(ends), 2))
     lowered = f"least(value, greatest(NULL, {', '.join(tops)})) AS value"
-    return measured.join(brackets, "code", "left").selectExpr("code", lowered)
+    return measured.join(brackets, "code", "left").selectExpr("code", lowered), most_left
 
 
 def exact_percentiles(events: DataFrame, percents: Sequence[float]) -> DataFrame:
     """Per ``code``, the array ``percentiles`` of its non-null values, interpolated linearly between neighbours.
 
-    Spark's own ``percentile`` holds all of a code's distinct values in one task's memory; this does not.
+    Spark's own ``percentile`` holds all of a code's distinct values in one task's memory. Here one task ranks a code
+    only if it is known to have few values near the percentiles; otherwise they are ranked range by range.
     """
-    measured = events.select("code", "value").filter("value IS NOT NULL")
-    counts = _coarsened(measured, percents).groupBy("code", "value").agg(F.expr("count(*) AS n"))
+    values, most_distinct = _coarsened(events.select("code", "value").filter("value IS NOT NULL"), percents)
+    counts = values.groupBy("code", "value").agg(F.expr("count(*) AS n"))
 
     def percentile(percent: float) -> str:
         position = f"({float(percent)!r}D * (n_total - 1) / 100)"
         below, above = (f"min(value) FILTER (WHERE n_so_far > {side}({position}))" for side in ("floor", "ceil"))
         return f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} % 1))"
 
-    ranked = running_totals(counts, "value", ["n"], by=["code"])
+    if most_distinct <= execution.SMALL_ROWS:
+        so_far = "sum(n) OVER (PARTITION BY code ORDER BY value ROWS UNBOUNDED PRECEDING) AS n_so_far"
+        ranked = counts.selectExpr("*", so_far, "sum(n) OVER (PARTITION BY code) AS n_total")
+    else:
+        ranked = running_totals(counts, "value", ["n"], by=["code"])
     return ranked.groupBy("code").agg(F.expr(f"array({', '.join(map(percentile, percents))}) AS percentiles"))
