@@ -16,7 +16,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from wardline.llm import ragged, shared_files
 from wardline.llm.words import hash_tuples
 
-BUCKET_ENTRIES = 8
+BUCKET_ENTRIES = 16
 
 
 def _scale(hashes: np.ndarray, count: int) -> np.ndarray:
@@ -27,8 +27,7 @@ def _scale(hashes: np.ndarray, count: int) -> np.ndarray:
 class _Shard:
     def __init__(self, uri: str) -> None:
         columns = pa.ipc.open_file(shared_files.memory_map(uri)).get_batch(0).columns
-        self.bounds, keys, self.codes, rows = (column.values.to_numpy() for column in columns)
-        self.rows = rows.view(np.int64)
+        self.bounds, keys, self.codes, self.rows = (column.values.to_numpy() for column in columns)
         # The keys end in as much padding as the largest bucket has entries, so each bucket fits one such window.
         self.windows = sliding_window_view(keys, len(keys) - int(self.bounds[-1]))
 
@@ -40,7 +39,7 @@ _open_shard = lru_cache(maxsize=16_384)(_Shard)
 class HashArrays:
     """A table in ``folder`` from 64-bit hashes to ``width`` counts.
 
-    With ``key_bytes`` of 4 rather than 8, about five in a billion searches find the counts of another hash.
+    With ``key_bytes`` of 4 rather than 8, about eight in a billion searches find the counts of another hash.
     """
 
     folder: str
@@ -73,7 +72,7 @@ class HashArrays:
             "bounds": ragged.bounds_of(sizes).astype(np.uint32),
             "keys": np.pad(hashes[order].astype(f"<u{self.key_bytes}"), padding),
             "codes": np.pad(codes[order].astype(np.min_scalar_type(len(rows))), padding),
-            "rows": rows.ravel(),
+            "rows": rows.ravel().astype(np.min_scalar_type(rows.max())),
         }
         batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()})
         with shared_files.create(self._uri(shard)) as stream, pa.ipc.new_file(stream, batch.schema) as writer:
