@@ -27,14 +27,15 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the documents' own labels, and drop texts without a letter or a likely language.
+    """Learn the languages from the documents' own labels, and keep the texts that are probably in one of them.
 
-    If no document has a label, there is nothing to judge by and all stay.
+    Texts go if they have no letter, no likely language, or one that was not learned. If no document has a label, there
+    is nothing to judge by and all stay.
     """
     identifier = fit_language_identifier(docs, tokenizer_file(LANGUAGE_PIECES))
     if not identifier.languages:
         return docs
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
+    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.least("score", "known_score") >= MIN_LANGUAGE_SCORE)
     return identify_languages(_boxed(docs), identifier, keep=["row"]).filter(accepted).select("row.*")
 
 

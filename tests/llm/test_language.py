@@ -64,3 +64,12 @@ def test_the_whole_text_counts_and_ties_go_to_the_first_language(spark):
     texts = ["the cat " * 50, "the cat " * 2000 + "кот сидел " * 9000]
     predicted = identify_languages(documents(spark, texts), identifier)
     assert rows(predicted, "doc_id", "lang_pred", "score") == [(0, "aa", pytest.approx(0.5)), (1, "ru", 1.0)]
+
+
+def test_a_language_that_was_not_learned_is_not_known(spark, data_dir):
+    docs = jobs.read_table(spark, data_dir, "documents")
+    identifier = fit_language_identifier(docs.filter("doc_id % 2 = 0"), tokenizer_file(jobs.LANGUAGE_PIECES))
+    unseen = identify_languages(docs.filter("doc_id % 2 = 1"), identifier)
+    assert np.mean([known >= 0.5 for (known,) in rows(unseen, "known_score")]) > 0.99
+    foreign = ["кот сидел на ковре и смотрел в окно", "今日は天気がいいです", "η γάτα κάθεται στο χαλί", "12", None]
+    assert max(rows(identify_languages(documents(spark, foreign), identifier), "known_score")) < (1e-6,)

@@ -1,6 +1,6 @@
 import corpus_pipeline
 from tests.llm.corpus import by_id, prose, write_corpus
-from tests.support import rows
+from tests.support import frame, rows
 from wardline.execution import stored
 from wardline.llm.jobs import read_table
 
@@ -31,6 +31,14 @@ def test_each_stage_makes_its_own_decisions(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, folder).filter("start = 0"), "doc_id") == [(0,), (4,), (5,), (8,)]
 
 
+def test_the_language_stage_drops_only_what_is_in_no_learned_language(spark, tiny_dir):
+    docs = read_table(spark, tiny_dir, "documents").select("doc_id", "text", "lang")
+    unlabelled = [(-1, "кот сидел на ковре и смотрел в окно", None), (-2, "this is the one of that", None)]
+    mixed = docs.union(frame(spark, "doc_id long, text string, lang string", *unlabelled))
+    kept = corpus_pipeline.keep_identified_languages(spark, mixed, tiny_dir)
+    assert rows(kept, "doc_id") == [(-2,), *rows(docs, "doc_id")]
+
+
 def test_odd_and_very_long_texts_pass_through(spark, corpus_dir, corpus):
     pieces = corpus_pipeline.run(spark, corpus_dir).drop("ids").toPandas()
     per_document = pieces.groupby("doc_id").agg({"length": "sum", "doc_tokens": "max"})

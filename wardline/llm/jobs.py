@@ -133,7 +133,7 @@ def language_predictions(spark: SparkSession, data_dir: str, tokenizer_dir: str
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
     identifier = fit_language_identifier(docs.filter(~held_out), tokenizer_file(LANGUAGE_PIECES, tokenizer_dir))
     predicted = identify_languages(docs, identifier, keep=["doc_id"])
-    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "known_score")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,9 @@
 
 A text's likelihood under a language is the sum over all its segmentations, so no tokenizer's favourite cut can bias
 the comparison. No piece spans two words, which makes that sum a product over words, each worked out only once.
+
+Some language is always the likeliest, even for a script that none of them uses. So a background model, in which all
+pieces are equally likely, stands for every language that was not learned.
 """
 
 from __future__ import annotations
@@ -43,29 +46,35 @@ class LanguageIdentifier:
     trie: PieceTrie
     log_probs: np.ndarray
 
+    @cached_property
+    def _models(self) -> np.ndarray:
+        return np.pad(self.log_probs, ((0, 0), (0, 1)), constant_values=-math.log(len(self.trie.pieces)))
+
     def _score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        scores = [lattice.log_likelihoods(self.log_probs) for _, lattice in self.trie.lattices(words)]
-        return np.concatenate(scores).ravel(), np.full(len(words), len(self.languages))
+        scores = [lattice.log_likelihoods(self._models) for _, lattice in self.trie.lattices(words)]
+        return np.concatenate(scores).ravel(), np.full(len(words), self._models.shape[1])
 
     @cached_property
     def _memo(self) -> WordMemo:
         return WordMemo(self._score_words, np.float32)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Texts by languages. ASCII characters other than letters separate words, and A-Z are in lower case."""
+        """Texts by languages, then the background. ASCII non-letters separate words, and A-Z are in lower case."""
         words = _split(texts)
         scores, _ = self._memo.look_up(words)
-        return ragged.reduce_each(np.add, scores.reshape(-1, len(self.languages)), words.bounds)
+        return ragged.reduce_each(np.add, scores.reshape(-1, self._models.shape[1]), words.bounds)
 
     def predict(self, texts: pa.Array) -> list:
-        """Each text's likeliest language, and its posterior probability when all languages are equally likely."""
+        """Each text's likeliest language, and its posterior against the other languages and against the background."""
         if not self.languages:
-            return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
-        scores = self.log_likelihoods(texts)
+            return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))]
+        scores, background = np.hsplit(self.log_likelihoods(texts), [len(self.languages)])
+        known = np.exp(-np.logaddexp(0, background.ravel() - scores.max(axis=1)))
         posterior = 1 / np.exp(scores - scores.max(axis=1, keepdims=True)).sum(axis=1)
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)
         best = pa.array(self.languages).take(scores.argmax(axis=1))
-        return [pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, posterior, 0.0)]
+        chances = (pc.if_else(has_letter, chance, 0.0) for chance in (posterior, known))
+        return [pc.if_else(has_letter, best, UNDETERMINED), *chances]
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
@@ -127,12 +136,14 @@ def fit_language_identifier(
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``lang_pred`` and its posterior probability ``score``, from the whole text and nothing else.
 
-    A null text, one without a letter, and any text if no language was learned, is ``und`` with the score zero. Of
+    ``known_score`` is the probability of that language against one that was not learned, at equal prior odds.
+
+    A null text, one without a letter, and any text if no language was learned, is ``und`` with both scores zero. Of
     equally likely languages the alphabetically first wins. The model, which is broadcast, has one number for each
     piece and language.
     """
     # The copy leaves behind any words that the identifier has remembered here.
     shared = docs.sparkSession.sparkContext.broadcast(replace(identifier))
     chunk_bytes = CHUNK_BYTES // (1 + len(identifier.languages) // 8)
-    schema = "lang_pred string, score double"
+    schema = "lang_pred string, score double, known_score double"
     return annotate(docs, lambda texts: shared.value.predict(texts), schema, keep, chunk_bytes=chunk_bytes)
