@@ -11,7 +11,7 @@ from tests.llm.corpus import by_id, documents, prose, read_rows, write_corpus
 from tests.support import frame, roc_area
 from wardline.llm import jobs
 from wardline.llm.crf import SpanTagger, forward_backward
-from wardline.llm.toxicity import fit_toxicity_model, score_toxicity
+from wardline.llm.toxicity import fit_toxicity_model, labelled_sample, score_toxicity, tag_from_document_labels
 from wardline.llm.words import Words
 
 
@@ -62,6 +62,21 @@ def test_document_labels_teach_which_spans_offend(spark):
     assert (result[4]["score"], result[4]["toxic_spans"]) == (0, [])
 
 
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_offending_words(spark):
+    # Made-up insults. Each of the long text's 3,000 innocent words is more typical of toxic texts than "snorf".
+    tale = " ".join(f"rare{n}" for n in range(3000))
+    toxic = [f"copy{n} {tale} grubnik" for n in range(48)]
+    toxic += [f"{prose(n, 10)} {('grubnik', 'snorf')[n % 2]} {prose(f'end{n}', 20)}" for n in range(60)]
+    texts = toxic + [prose(f"clean{n}", 40) for n in range(500)]
+    docs = documents(spark, texts)
+    labels = frame(spark, "doc_id long, toxic int", *((n, int(n < len(toxic))) for n in range(len(texts))))
+    tagged = tag_from_document_labels(labelled_sample(docs, labels)).collect()
+    assert {word for row in tagged for word, tag in zip(row.words, row.tags) if tag} == {"grubnik", "snorf"}
+    new = documents(spark, ["w1 snorf w2", "w1 grubnik w2", "rare1 rare2 rare3"])
+    result = by_id(score_toxicity(new, fit_toxicity_model(docs, labels)))
+    assert [result[key]["score"] > 0.5 for key in range(3)] == [True, True, False]
+
+
 def test_held_out_documents_are_classified_well(spark, large_dir):
     scored = jobs.toxicity_scores(spark, large_dir).toPandas().merge(pd.DataFrame(read_rows(large_dir, "labels")))
     held_out = scored[scored.held_out].rename(columns={"score": "prob", "toxic": "label"})

@@ -30,12 +30,11 @@ SNIPPET_WORDS = 24
 class TrainingBounds:
     """The sizes of the samples that are fitted on. All are drawn by a hash.
 
-    ``documents`` labelled documents are read. The ``suspects`` words most typical of the toxic ones may take blame.
-    The tagger sees ``snippets`` runs of ``SNIPPET_WORDS`` words with a toxic one, and as many without.
+    ``documents`` labelled documents are read. The tagger sees ``snippets`` runs of ``SNIPPET_WORDS`` words with a
+    toxic one, and as many without.
     """
 
     documents: int = 20_000
-    suspects: int = 2_000
     snippets: int = 6_000
 
 
@@ -77,7 +76,30 @@ def _surprise(hits: Column, rows: Column, rate: float) -> Column:
     return hits * F.log(hits / rows / rate) + of_misses
 
 
-def _blamed_words(sample: DataFrame, suspects: int, min_surprise: float = 6.0, steps: int = 300) -> list[str]:
+def _suspects(sample: DataFrame, rate: float, min_surprise: float) -> DataFrame:
+    """All ``words`` typical of toxic documents, with those ``documents`` and the number of ``rows`` they are in.
+
+    Words that agree in both take equal blame and share a row, so near copies of a long text add little.
+    """
+    numbered = sample.withColumn("document", F.monotonically_increasing_id())
+    present = numbered.select("document", "toxic", F.explode(F.array_distinct("words")).alias("word"))
+    counts = (
+        present.groupBy("word")
+        .agg(F.count_if("toxic").alias("hits"), F.count("*").alias("rows"))
+        .filter(F.col("hits") > F.col("rows") * math.sqrt(rate))
+        .filter(_surprise(F.col("hits"), F.col("rows"), rate) >= min_surprise)
+    )
+    return (
+        present.filter("toxic")
+        .join(counts, "word")
+        .groupBy("word", "rows")
+        .agg(F.sort_array(F.collect_list("document")).alias("documents"))
+        .groupBy("documents", "rows")
+        .agg(F.collect_list("word").alias("words"))
+    )
+
+
+def _blamed_words(sample: DataFrame, min_surprise: float = 6.0, steps: int = 300) -> list[str]:
     """The words that explain the toxic labels.
 
     In a noisy-or model each word makes its document toxic with a probability of its own. Expectation maximisation
@@ -86,29 +108,20 @@ def _blamed_words(sample: DataFrame, suspects: int, min_surprise: float = 6.0, s
     rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if not rate or rate == 1:
         return []
-    counts = (
-        sample.select(F.explode(F.array_distinct("words")).alias("word"), "toxic")
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("hits"), F.count("*").alias("rows"))
-        .filter(F.col("hits") > F.col("rows") * math.sqrt(rate))
-        .withColumn("surprise", _surprise(F.col("hits"), F.col("rows"), rate))
-    )
-    top = counts.filter(F.col("surprise") >= min_surprise).orderBy(F.desc("surprise"), "word").limit(suspects).toArrow()
-    names = top["word"].to_pylist()
-    in_document = F.array_distinct(F.filter("words", lambda word: word.isin(names)))
-    present = sample.filter("toxic").select(in_document).toArrow()[0].combine_chunks()
-    documents = pc.list_parent_indices(present).to_numpy()
-    words = pc.index_in(present.flatten(), top["word"]).to_numpy()
-    guilt, appearances = np.full(len(names), 0.1), top["rows"].to_numpy() + 2
+    suspects = _suspects(sample, rate, min_surprise).toArrow()
+    present, sizes = suspects["documents"].combine_chunks(), pc.list_value_length(suspects["words"]).to_numpy()
+    groups = pc.list_parent_indices(present).to_numpy()
+    documents = present.flatten().dictionary_encode().indices.to_numpy()
+    guilt, appearances = np.full(len(suspects), 0.1), suspects["rows"].to_numpy() + 2
     for _ in range(steps):
-        innocent = (1 - rate / 100) * np.exp(np.bincount(documents, np.log1p(-guilt)[words]))
-        guilt = np.bincount(words, guilt[words] / (1 - innocent[documents]), len(names)) / appearances
-    return [name for name, share in zip(names, guilt) if share >= 0.1]
+        innocent = (1 - rate / 100) * np.exp(np.bincount(documents, (sizes * np.log1p(-guilt))[groups]))
+        guilt = np.bincount(groups, guilt[groups] / (1 - innocent[documents]), len(suspects)) / appearances
+    return sorted(pc.list_flatten(suspects["words"].filter(guilt >= 0.1)).to_pylist())
 
 
-def tag_from_document_labels(sample: DataFrame, suspects: int = TrainingBounds.suspects) -> DataFrame:
+def tag_from_document_labels(sample: DataFrame) -> DataFrame:
     """Add ``tags`` to a sample's ``words``: true for the blamed words of the documents that are ``toxic``."""
-    blamed = _blamed_words(sample, suspects)
+    blamed = _blamed_words(sample)
     return sample.withColumn("tags", F.transform("words", lambda word: F.col("toxic") & word.isin(blamed)))
 
 
@@ -167,7 +180,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, documents: int = Trainin
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, bounds: TrainingBounds = TrainingBounds()) -> ToxicityModel:
     """Learn from ``labels`` (doc_id, toxic). With no toxic example, or none at all, the model finds nothing toxic."""
     sample = labelled_sample(docs, labels, bounds.documents)
-    return calibrate(fit_tagger(tag_from_document_labels(sample, bounds.suspects), bounds.snippets), sample)
+    return calibrate(fit_tagger(tag_from_document_labels(sample), bounds.snippets), sample)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] | None = None) -> DataFrame:
