@@ -19,11 +19,11 @@ def shingles(text):
     return Counter(zip(*(words(text)[shift:] for shift in range(5))))
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 11])
+@pytest.mark.parametrize("radius", [0, 3, 6, 11, 12, 23])
 def test_the_multi_index_finds_every_fingerprint_within_the_radius(radius):
     draw = np.random.default_rng(radius)
     stored = draw.integers(0, 2**64, 300, np.uint64)
-    flips = [sum(1 << int(bit) for bit in draw.choice(64, n % 14, replace=False)) for n in range(3000)]
+    flips = [sum(1 << int(bit) for bit in draw.choice(64, n % max(14, radius + 3), replace=False)) for n in range(3000)]
     probes = np.tile(stored, 10) ^ np.array(flips, np.uint64)
     expected = np.nonzero(np.bitwise_count(probes[:, None] ^ stored) <= radius)
     assert set(zip(*HammingIndex(stored, radius).search(probes))) == set(zip(*expected))
@@ -51,6 +51,35 @@ def test_verbatim_items_of_any_length_are_found_anywhere(spark):
         assert result[n]["leaks"] == [{"item_id": n, "start": at, "end": at + len(words(item)), "similarity": 1.0}]
 
 
+def best_cosine(item, text):
+    wanted, present, length = shingles(item), words(text), len(words(item))
+    stretches = (shingles(" ".join(present[max(end - length, 0) : end])) for end in range(len(present) + length))
+    return max(
+        sum(n * wanted[shingle] for shingle, n in own.items()) / math.hypot(*own.values()) for own in stretches if own
+    ) / math.hypot(*wanted.values())
+
+
+def test_edited_items_are_found_as_by_a_comparison_at_every_word(spark):
+    items, texts = [prose(f"item{n}", 25 + n % 36) for n in range(300)], []
+    for n, item in enumerate(items):
+        edited = words(item)
+        for place in np.random.default_rng(n).choice(len(edited), 1 + n % 2, replace=False):
+            edited[place] = ("edited", "", f"{edited[place]} added")[n // 100]
+        texts.append(" ".join([prose(n, n % 7 * 10), *edited, prose(f"end{n}", n % 5 * 10)]))
+    cosines = {n: round(best_cosine(item, texts[n]), 12) for n, item in enumerate(items)}
+    expected = {n: cosine for n, cosine in cosines.items() if cosine >= 0.8}
+    result = by_id(find_leaks(documents(spark, texts), benchmark(spark, items)))
+    assert sum(cosine < 0.85 for cosine in expected.values()) > 50
+    assert {n: leak["similarity"] for n, row in result.items() for leak in row["leaks"]} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("part", [slice(36), slice(14, None), slice(7, 43)])
+def test_a_text_that_is_most_of_an_item_is_found_though_shorter_than_its_windows(spark, part):
+    item = prose("item", 50)
+    [row] = find_leaks(documents(spark, [" ".join(words(item)[part])]), benchmark(spark, [item])).collect()
+    assert [leak.similarity for leak in row.leaks] == [pytest.approx(math.sqrt(32 / 46))]
+
+
 def test_edited_items_get_their_exact_weighted_similarity_in_any_number_of_blocks(spark):
     instructions = prose("instructions", 30)
     items = [f"{instructions} {prose(f'item{n}', 50)}" for n in range(20)]

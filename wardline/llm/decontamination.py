@@ -1,11 +1,15 @@
 """Finding benchmark items in documents by the SimHash fingerprints of item-sized windows.
 
-A window of every item size slides over each document, one word at a time. Its fingerprint is looked up in a
-multi-index of the items' fingerprints (Norouzi et al., 2012), which finds all of them within a Hamming radius. Each
+A window of every item size slides over each document, one word at a time. Its fingerprint is matched with all
+the items' fingerprints within a Hamming radius, by a multi-index (Norouzi et al., 2012) if the radius is small. Each
 hit is then verified by the exact similarity of the item and the stretch of the document that it would cover.
 
 Items of similar length share one window size, and are indexed by stretches of that size that together cover them.
 That keeps the number of sizes logarithmic, and a verbatim copy still has a window at distance zero.
+
+The radius follows from the similarity asked for, and is so wide that unrelated windows often fall within it. Shingles
+rule those out: a window is looked up only if it has one of the benchmark's, and a hit is verified only if it has one
+of the item's telltales, a set of shingles that no leak can lack entirely.
 """
 
 from __future__ import annotations
@@ -30,7 +34,10 @@ from wardline.llm.tasks import annotate
 from wardline.llm.words import ALPHANUMERIC, Words, hash_tuples, shifted
 
 BLOCKS, BLOCK_BITS = 4, 16
+MAX_TABLED_FLIPS = 2
 WINDOWS_AT_ONCE = 4096
+PAIRS_AT_ONCE = 1 << 18
+SIEVE_BITS = 22
 BENCHMARK_BLOCK_BYTES = 1 << 20
 
 # Window sizes in shingles: odd, so that votes never tie; about a quarter apart; and small enough to count in a byte.
@@ -41,16 +48,21 @@ _LEAKS = "array<struct<item_id: long, start: long, end: long, similarity: double
 
 @dataclass(frozen=True)
 class LeakCriteria:
-    """A leak is a window within ``radius`` bits of an item's, where the cosine similarity is ``min_similarity``.
+    """A leak is a stretch of a document whose cosine similarity to an item is at least ``min_similarity``.
 
     The cosine compares counts of shingles, weighted by their inverse document frequency among the items, so
     instructions that many items share count for little.
     """
 
     shingle_words: int = 5
-    radius: int = 11
     min_similarity: float = 0.8
 
+    @property
+    def radius(self) -> int:
+        """The mean distance of fingerprints at ``min_similarity`` plus three standard deviations: 23 bits for 0.8."""
+        bits, differing = BLOCKS * BLOCK_BITS, math.acos(self.min_similarity) / math.pi
+        return math.ceil(bits * differing + 3 * math.sqrt(bits * differing * (1 - differing)))
+
 
 def _split(texts: pa.Array) -> Words:
     return Words.split(pc.utf8_lower(texts), ALPHANUMERIC)
@@ -71,11 +83,15 @@ class HammingIndex:
     """Finds all stored fingerprints within a radius.
 
     Such a fingerprint differs in at most ``radius // BLOCKS`` bits in one of its blocks. Every stored one is entered
-    under all block values that close to its own, so a search reads a single table entry for each block.
+    under all block values that close to its own, so a search reads a single table entry for each block. Beyond
+    ``MAX_TABLED_FLIPS`` bits that takes thousands of entries each and rules out little, so all pairs are compared.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
         self._fingerprints, self._radius = fingerprints, radius
+        self._tabled = radius // BLOCKS <= MAX_TABLED_FLIPS
+        if not self._tabled:
+            return
         flips = np.flatnonzero(np.bitwise_count(np.arange(1 << BLOCK_BITS)) <= radius // BLOCKS)
         keys = (self._keys(fingerprints)[:, None] ^ flips).ravel()
         self._entries = (np.argsort(keys, kind="stable") // (BLOCKS * len(flips))).astype(np.int32)
@@ -89,8 +105,17 @@ class HammingIndex:
             keys[block::BLOCKS] += block << BLOCK_BITS
         return keys
 
+    def _compare_all(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        count, pairs = len(self._fingerprints), [np.empty(0, np.int64)]
+        for part in ragged.portions(np.full(len(probes), count), PAIRS_AT_ONCE):
+            near = np.bitwise_count(probes[part, None] ^ self._fingerprints) <= self._radius
+            pairs.append(part.start * count + np.flatnonzero(near))
+        return np.divmod(np.concatenate(pairs), count)
+
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of probes and of stored fingerprints within the radius. A pair may come more than once."""
+        if not self._tabled:
+            return self._compare_all(probes)
         keys = self._keys(probes)
         hits = np.flatnonzero(self._filled.take(keys))
         keys = keys.take(hits)
@@ -118,7 +143,14 @@ class ItemIndex:
         self._ids = items["item_id"].to_pylist()
         self._weights = {entry["shingle"]: entry["weight"] for entry in pc.list_flatten(items["shared"]).to_pylist()}
         self._words = words = _split(items["text"].combine_chunks())
-        votes = _running_votes(hash_tuples(shifted(words.hashes(), criteria.shingle_words)))
+        hashes = hash_tuples(shifted(words.hashes(), criteria.shingle_words))
+        self._known = np.unique(hashes[words.windows(criteria.shingle_words)[0]])
+        self._sieve = np.zeros(1 << SIEVE_BITS, bool)
+        self._sieve[self._known >> 64 - SIEVE_BITS] = True
+        places = np.fromiter((place for item in range(len(items)) for place in self._telltales_of(item)), np.int64)
+        places = places[np.argsort(hashes[places])]
+        self._telltales, self._telltale_items = hashes[places], words.text_of(places)
+        votes = _running_votes(hashes)
         lengths = words.counts - criteria.shingle_words + 1
         classes = np.searchsorted(WINDOW_SIZES, lengths, "right") - 1
         self._by_size = {}
@@ -130,17 +162,61 @@ class ItemIndex:
             prints = _window_prints(votes, size)[words.bounds[owners] + offsets]
             self._by_size[size] = HammingIndex(prints, criteria.radius), owners, offsets
 
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """(text, item, word at which the item would start) for the windows that are near a stretch of an item."""
-        hashes = hash_tuples(shifted(words.hashes(), self._criteria.shingle_words))
+    def _telltales_of(self, item: int) -> Iterator[int]:
+        """Where an item's heaviest shingles start, so many that all its others cannot reach ``min_similarity``."""
+        first, end = self._words.bounds[item : item + 2].tolist()
+        shingles = _shingles(_words_between(self._words, first, end), self._criteria.shingle_words)
+        places = {shingle: place for place, shingle in enumerate(shingles, first)}
+        (vector, norm), left = self._vector(self._words, first, end), 1.0
+        for shingle in sorted(vector, key=vector.get, reverse=True):
+            if left < self._criteria.min_similarity**2 - 1e-9:
+                return
+            left -= (vector[shingle] / norm) ** 2
+            yield places[shingle]
+
+    def _known_places(self, hashes: np.ndarray) -> np.ndarray:
+        places = np.flatnonzero(self._sieve.take((hashes >> 64 - SIEVE_BITS).view(np.int64)))
+        return places[self._known.take(np.searchsorted(self._known, hashes[places]), mode="clip") == hashes[places]]
+
+    def _near(self, hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Items, and the words at which they would start, for the windows over ``known`` places near a stretch."""
         for begin in range(0, len(hashes), WINDOWS_AT_ONCE):
-            votes = _running_votes(hashes[begin : begin + WINDOWS_AT_ONCE + max(self._by_size, default=0)])
+            votes = _running_votes(hashes[begin : begin + WINDOWS_AT_ONCE + max(self._by_size)])
             for size, (index, owners, offsets) in self._by_size.items():
-                starts, found = index.search(_window_prints(votes[: WINDOWS_AT_ONCE + size], size))
-                if len(starts):
-                    starts += begin
-                    places = (words.text_of(starts + size // 2), owners[found], starts - offsets[found])
-                    yield from sorted(set(zip(*(part.tolist() for part in places))))
+                prints = _window_prints(votes[: WINDOWS_AT_ONCE + size], size)
+                starts = begin + np.arange(len(prints))
+                starts = starts[np.searchsorted(known, starts) < np.searchsorted(known, starts + size)]
+                asked, found = index.search(prints[starts - begin])
+                yield owners[found], starts[asked] - offsets[found]
+
+    def _alignments(self, hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(item, word at which it would start) for the places in one text that are worth verifying."""
+        firsts, ends = (np.searchsorted(self._telltales, hashes[known], side) for side in ("left", "right"))
+        told, places = self._telltale_items[ragged.ranges(firsts, ends - firsts)], np.repeat(known, ends - firsts)
+        if not len(told):
+            return
+        lengths = self._words.counts - self._criteria.shingle_words + 1
+        sightings = np.sort(told * len(hashes) + places)
+        for items, starts in self._near(hashes, known):
+            span = items * len(hashes) + np.clip([starts, starts + lengths[items]], 0, len(hashes))
+            sighted = np.less(*np.searchsorted(sightings, span))
+            yield from zip(items[sighted].tolist(), starts[sighted].tolist())
+        # An item that reaches over an end of the text may have no whole window there, so it needs no fingerprint.
+        told, places = np.divmod(sightings, len(hashes))
+        runs = ragged.run_bounds(told)
+        for item, first, last in zip(told[runs[:-1]].tolist(), places[runs[:-1]], places[runs[1:] - 1]):
+            yield from ((item, start) for start in range(first - lengths[item] + 1, 0))
+            yield from ((item, start) for start in range(len(hashes) - lengths[item] + 1, last + 1))
+
+    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """(text, item, word at which the item would start), in that order."""
+        hashes = hash_tuples(shifted(words.hashes(), self._criteria.shingle_words))
+        known = self._known_places(hashes)
+        for text in np.unique(words.text_of(known)).tolist():
+            origin, end = int(words.bounds[text]), words.bounds[text + 1] - self._criteria.shingle_words + 1
+            own = known[slice(*np.searchsorted(known, [origin, end]))] - origin
+            for item, start in sorted(set(self._alignments(hashes[origin:end], own))):
+                yield text, item, origin + start
 
     def _vector(self, words: Words, first: int, end: int) -> tuple[dict[bytes, float], float]:
         counts = Counter(_shingles(_words_between(words, first, end), self._criteria.shingle_words))
@@ -195,8 +271,9 @@ def find_leaks(
     """Add ``leaks``: a sorted list of (item_id, start, end, similarity), one for each item found, in word positions.
 
     ``benchmark`` has ``item_id`` and ``text``. Case and ASCII punctuation are ignored. A verbatim copy is always
-    found, and an edited one if some window of it stays within the radius. Null texts and those shorter than a
-    shingle, of documents or items, match nothing. Repeated items count once; documents are scanned row by row.
+    found, and an edited one unless all its windows lie beyond ``criteria.radius``, as about one in a thousand does
+    at ``min_similarity``. Null texts and those shorter than a shingle, of documents or items, match nothing. Repeated
+    items count once; documents are scanned row by row.
 
     The corpus is never shuffled. The benchmark is measured and broadcast in blocks of about ``block_bytes`` of text,
     with one pass over the corpus for each; the result does not depend on the blocks.
