@@ -1,4 +1,5 @@
 import math
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, words
-from wardline.llm import jobs
+from wardline.llm import jobs, kneser_ney
 from wardline.llm.hash_arrays import HashArrays
 from wardline.llm.kneser_ney import KneserNeyModel, train_kneser_ney
 from wardline.llm.perplexity import score_documents
@@ -88,6 +89,20 @@ def test_a_saved_model_of_many_shards_is_a_distribution(spark, tmp_path, order):
         train_kneser_ney(documents(spark, texts), str(tmp_path))
 
 
+def test_spark_sums_the_counts_of_every_level_as_plain_rows(spark, tmp_path, monkeypatch, capsys):
+    plans, store = [], kneser_ney.stored_in_place_of_shuffles
+
+    def explained(frame):
+        frame.explain()
+        plans.append(capsys.readouterr().out)
+        return store(frame)
+
+    monkeypatch.setattr(kneser_ney, "stored_in_place_of_shuffles", explained)
+    model = train_kneser_ney(documents(spark, ["a b a b", "a b"]).repartition(2), str(tmp_path), shard_bytes=1)
+    assert [summary[:2] for summary in model.summaries] == [[8, 3], [4, 3], [5, 4], [8, 5]]
+    assert len(plans) == 4 and all(re.search(r"HashAggregate\(keys=.*key_0.*sum\(count_0", plan) for plan in plans)
+
+
 def test_a_model_too_large_for_one_machine_gives_the_same_scores(spark, tmp_path):
     docs = documents(spark, [*ODD_TEXTS[:-1], *(prose(seed, 50, vocabulary=20) for seed in range(40))])
     model = train_kneser_ney(docs.filter("doc_id < 40"), str(tmp_path), shard_bytes=4000)

@@ -17,13 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.hash_arrays import HashArrays
-from wardline.llm.ngram_counts import Tally, grand_total, partial_totals
-from wardline.llm.tasks import map_batches, stored_in_place_of_shuffles, text_chunks
+from wardline.llm.ngram_counts import Tally, row_schema, total_rows
+from wardline.llm.tasks import map_batches, map_groups, stored_in_place_of_shuffles, text_chunks
 from wardline.llm.words import Words, hash_tuples
 from wardline.sources import files
 
@@ -35,7 +34,6 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _END_HASH = np.uint64(0)
 _SUMMARY_FIELDS = 6
-_MESSAGES = "shard int, block binary, level int, summary array<long>"
 
 
 @dataclass(frozen=True)
@@ -129,11 +127,6 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), words.bounds[1:], _END_HASH), words.bounds + np.arange(len(words.bounds))
 
 
-def _send(tally: Tally, table: HashArrays) -> list:
-    shards, blocks = tally.blocks(table)
-    return [shards, blocks, pa.nulls(len(blocks)), pa.nulls(len(blocks))]
-
-
 def _count_texts(batches: Iterable[pa.RecordBatch], model: KneserNeyModel, level: int) -> Iterator[list]:
     def keys(chunk: pa.RecordBatch) -> Tally:
         hashes, bounds = tokenize(chunk["text"])
@@ -141,58 +134,51 @@ def _count_texts(batches: Iterable[pa.RecordBatch], model: KneserNeyModel, level
             return Tally.of_each(hashes[None])
         return Tally.of_each(model.grams(model.table(0).look_up(hash_tuples([hashes]))[0], bounds))
 
-    for tally in partial_totals(map(keys, text_chunks(batches, CHUNK_BYTES))):
-        yield _send(tally, model.table(level))
+    for chunk in text_chunks(batches, CHUNK_BYTES):
+        yield Tally.total([keys(chunk)]).rows(model.table(level))
 
 
-def _shorter(tally: Tally) -> Iterator[Tally]:
+def _shorter(tally: Tally) -> Tally:
     """What distinct n-grams add to the rows of their suffixes and of their prefixes."""
     counted = np.flatnonzero(tally.counts[0])
     keys, counts = tally.keys.take(counted, axis=1), tally.counts[0, counted]
-    yield Tally.total([Tally.of_each(keys[1:])])
-    prefixes = Tally.total([Tally(keys[:-1], np.stack([counts, counts == 1, counts == 2, counts > 2]))])
-    yield Tally(prefixes.keys, np.pad(prefixes.counts, ((1, 0), (0, 0))))
-
-
-def _save_shard(batches: Iterable[pa.RecordBatch], model: KneserNeyModel, level: int) -> Iterator[list]:
-    """Add up and save the shard with this task's number. Yields summaries, and blocks for the level below."""
-    table, shard = model.table(level), TaskContext.get().partitionId()
-    key_columns, key_type, width = (level, np.uint32, table.width) if level else (1, np.uint64, 1)
-    summaries = np.zeros((model.order + 1, _SUMMARY_FIELDS), np.int64)
-
-    def received() -> Iterator[Tally]:
-        for batch in batches:
-            for block, source, summary in zip(*(batch[name].to_pylist() for name in ("block", "level", "summary"))):
-                if block is None:
-                    summaries[source] += summary
-                else:
-                    yield Tally.from_block(block, key_columns, key_type, width)
-
-    tally = grand_total(Tally(np.empty((key_columns, 0), key_type), np.empty((width, 0), np.int64)), received())
+    as_suffix = np.pad(np.ones((1, len(counts)), np.int64), ((0, 4), (0, 0)))
+    as_prefix = np.stack([np.zeros_like(counts), counts, counts == 1, counts == 2, counts > 2])
+    return Tally.total([Tally(keys[1:], as_suffix), Tally(keys[:-1], as_prefix)])
+
+
+def _save_shard(rows: pa.RecordBatch, model: KneserNeyModel, level: int) -> list:
+    """Save one shard's totals. Returns a row with its summary, and then its partial counts of the level below."""
+    table, shard, tally = model.table(level), rows["shard"][0].as_py(), Tally.from_rows(rows)
     counts = saved = tally.counts
     if level == 0:
-        # Frequent words get low ids, which makes blocks of n-grams compress well.
+        # Frequent words get low ids, which makes rows of n-grams compress well.
         ranks = np.argsort(np.argsort(-counts[0], kind="stable"))
         saved = np.stack([FIRST_WORD_ID + ranks * table.shards + shard, counts[0]])
         if saved[0].max(initial=0) >> 32:
             raise ValueError("the training texts have more than 2**32 distinct words")
     table.write_shard(shard, hash_tuples(tally.keys), saved)
     rare = [np.count_nonzero(counts[0] == times) for times in range(1, 5)]
-    summaries[level] = [counts[0].sum(), np.count_nonzero(counts[0]), *rare]
-    yield [[shard] * len(summaries), pa.nulls(len(summaries)), range(len(summaries)), summaries.tolist()]
-    if level > 1:
-        yield from (_send(part, model.table(level - 1)) for part in _shorter(tally))
+    summary = pa.array([[counts[0].sum(), np.count_nonzero(counts[0]), *rare]], pa.list_(pa.int64()))
+    if level <= 1:
+        return [summary]
+    below = [pa.array(column) for column in _shorter(tally).rows(model.table(level - 1))]
+    summaries = pa.concat_arrays([summary, pa.nulls(len(below[0]), summary.type)])
+    return [summaries, *(pa.concat_arrays([pa.nulls(1, column.type), column]) for column in below)]
 
 
 def _build(texts: DataFrame, model: KneserNeyModel, levels: Sequence[int]) -> dict[int, list[int]]:
     """Count the first of ``levels`` in the texts and each further one from the one before. Returns their summaries."""
-    messages = map_batches(texts, partial(_count_texts, model=model, level=levels[0]), _MESSAGES)
+    rows = map_batches(texts, partial(_count_texts, model=model, level=levels[0]), row_schema(levels[0], 1))
+    summaries = {}
     for level in levels:
-        dealt = messages.repartitionById(model.table(level).shards, "shard")
-        messages = map_batches(dealt, partial(_save_shard, model=model, level=level), _MESSAGES)
-    totals = F.array(*(F.sum(F.col("summary")[field]) for field in range(_SUMMARY_FIELDS)))
-    sums = messages.filter(F.col("level").isin(*levels)).groupBy("level").agg(totals.alias("summary"))
-    return dict(stored_in_place_of_shuffles(sums).collect())
+        below = f", {row_schema(level - 1, model.table(level - 1).width)}" if level > 1 else ""
+        totals, save = total_rows(rows, model.table(level).shards), partial(_save_shard, model=model, level=level)
+        saved = stored_in_place_of_shuffles(map_groups(totals, "shard", save, f"summary array<long>{below}"))
+        sums = (F.sum(F.col("summary")[field]) for field in range(_SUMMARY_FIELDS))
+        summaries[level] = list(saved.agg(*sums).first())
+        rows = saved.filter(F.isnull("summary")).drop("summary")
+    return summaries
 
 
 def train_kneser_ney(docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = SHARD_BYTES) -> KneserNeyModel:

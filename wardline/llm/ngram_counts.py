@@ -1,19 +1,18 @@
-"""Counting n-grams in Spark: tasks add up their own, and send each shard its share as one compressed block."""
+"""Counting n-grams in Spark: tasks emit their partial counts as rows, which Spark groups and sums."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import zstandard
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.llm import ragged
 from wardline.llm.hash_arrays import HashArrays
 from wardline.llm.words import hash_tuples
 
-ROWS_IN_MEMORY = 600_000
-
 
 @dataclass(frozen=True)
 class Tally:
@@ -39,70 +38,33 @@ class Tally:
         sums = [np.diff(ragged.bounds_of(column.take(order)).take(runs)) for column in counts]
         return cls(keys.take(order[runs[:-1]], axis=1), np.stack(sums))
 
-    def blocks(self, table: HashArrays) -> list[list]:
-        """Columns of shard numbers and of the rows for each, sorted by their first key, which is stored as steps."""
-        shards = table.shard_of(hash_tuples(self.keys))
-        leading = self.keys[0] >> 8 * (self.keys.itemsize - 4)
-        order = np.argsort(shards << 32 | leading.astype(np.int64))
-        keys, shards = self.keys.take(order, axis=1), shards[order]
-        runs = ragged.run_bounds(shards)
-        firsts = keys[0, runs[:-1]]
-        keys[0, 1:] = np.diff(keys[0])
-        keys[0, runs[:-1]] = firsts
-        widths, planes = _byte_planes([*keys, *self.counts.take(order, axis=1)])
-        compressor = zstandard.ZstdCompressor(level=1)
-        return [shards[runs[:-1]], [_pack(compressor, widths, planes[:, a:b]) for a, b in zip(runs, runs[1:])]]
+    def rows(self, table: HashArrays) -> list[np.ndarray]:
+        """The columns of ``row_schema``. Spark has no unsigned integers, so the keys travel as signed ones."""
+        return [table.shard_of(hash_tuples(self.keys)), *self.keys.view(f"i{self.keys.itemsize}"), *self.counts]
 
     @classmethod
-    def from_block(cls, block: bytes, key_columns: int, key_type: type, width: int) -> Tally:
-        """A block's rows with ``width`` counts; those that it lacks are zero."""
-        widths = block[1 : 1 + block[0]]
-        content = zstandard.ZstdDecompressor().decompressobj().decompress(block[1 + block[0] :])
-        planes = iter(np.frombuffer(content, np.uint8).reshape(sum(widths), -1))
-        columns = np.zeros((key_columns + width, len(content) // sum(widths), 8), np.uint8)
-        for column, size in zip(columns, widths):
-            for byte in range(size):
-                column[:, byte] = next(planes)
-        values = columns.view("<i8")[:, :, 0]
-        np.cumsum(values[0], out=values[0])
-        return cls(values[:key_columns].astype(key_type), values[key_columns:].copy())
-
-
-def _byte_planes(columns: list[np.ndarray]) -> tuple[bytes, np.ndarray]:
-    """How many bytes each column needs, and an array of all those bytes by rows."""
-    widths = bytes(max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns)
-    planes = [
-        column.view(np.uint8)[byte :: column.itemsize] for column, size in zip(columns, widths) for byte in range(size)
-    ]
-    return widths, np.stack(planes)
-
-
-def _pack(compressor: zstandard.ZstdCompressor, widths: bytes, planes: np.ndarray) -> bytes:
-    """High and low bytes have very different statistics, so each plane is flushed to get an entropy code of its own."""
-    stream = compressor.compressobj(planes.size)
-    parts = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    return b"".join([bytes([len(widths)]), widths, *parts, stream.flush()])
-
-
-def partial_totals(tallies: Iterable[Tally]) -> Iterator[Tally]:
-    """Add up consecutive tallies, about ``ROWS_IN_MEMORY`` rows at a time."""
-    held, rows = [], 0
-    for tally in tallies:
-        held.append(tally)
-        rows += len(tally)
-        if rows >= ROWS_IN_MEMORY:
-            total, held, rows = Tally.total(held), [], 0
-            yield total
-    if held:
-        yield Tally.total(held)
-
-
-def grand_total(start: Tally, tallies: Iterable[Tally]) -> Tally:
-    """Add up all tallies, in memory proportional to the number of distinct keys however often they recur."""
-    held, rows = [start], 0
-    for tally in tallies:
-        held.append(tally)
-        rows += len(tally)
-        if rows >= max(ROWS_IN_MEMORY, len(held[0])):
-            held, rows = [Tally.total(held)], 0
-    return Tally.total(held)
+    def from_rows(cls, rows: pa.RecordBatch) -> Tally:
+        """A shard of ``total_rows`` in the order of the keys' hashes, whatever order its rows arrive in."""
+        rows = rows.drop_null()
+        keys, counts = (np.stack([rows[name] for name in _named(rows.schema.names, kind)]) for kind in ("key", "count"))
+        keys = keys.view(f"u{keys.itemsize}")
+        order = np.argsort(hash_tuples(keys))
+        return cls(keys.take(order, axis=1), counts.take(order, axis=1))
+
+
+def _named(columns: list[str], kind: str) -> list[str]:
+    return [name for name in columns if name.startswith(kind)]
+
+
+def row_schema(level: int, width: int) -> str:
+    """A shard, the ids of an n-gram's words or at level zero the hash of a word, and ``width`` counts."""
+    keys = [f"key_{place} int" for place in range(level)] or ["key_0 long"]
+    return ", ".join(["shard int", *keys, *(f"count_{place} long" for place in range(width))])
+
+
+def total_rows(rows: DataFrame, shards: int) -> DataFrame:
+    """Sum the counts of each key. Every shard also gets a row of nulls, so that an empty one is still a group."""
+    markers = rows.sparkSession.range(0, shards, 1, 1).select(F.col("id").cast("int").alias("shard"))
+    dealt = rows.unionByName(markers, allowMissingColumns=True).repartitionById(shards, "shard")
+    sums = (F.sum(name).alias(name) for name in _named(rows.columns, "count"))
+    return dealt.groupBy("shard", *_named(rows.columns, "key")).agg(*sums)
