@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, frame
 
 TABLES = {
     "documents": {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"},
-    "labels": {"doc_id": "int64", "toxic": "int32"},
+    "labels": {"doc_id": "int64", "quality": "int32", "toxic": "int32"},
     "benchmark": {"item_id": "int64", "text": "string"},
     "pages": {"page_id": "int64", "url": "string", "html": "string"},
 }
@@ -69,5 +69,6 @@ def write_corpus(folder, **tables):
 
 def assert_matches_sql(result, statement, folder):
     connection = duckdb.connect()
-    connection.sql(f"CREATE VIEW documents AS FROM '{folder}/documents.parquet'")
+    for name in ("documents", "labels"):
+        connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
     assert_same_rows(result.toArrow(), connection.sql(statement).to_arrow_table())

@@ -9,12 +9,15 @@ from tests.support import frame
 from wardline.execution import scratch_path
 from wardline.llm import jobs
 from wardline.llm.decontamination import find_leaks
+from wardline.llm.filter_audit import flag_texts
+from wardline.llm.importance import fit_importance, resample_documents
 from wardline.llm.kneser_ney import train_kneser_ney
 from wardline.llm.language import fit_language_identifier, identify_languages
 from wardline.llm.licenses import scan_licenses
 from wardline.llm.packing import pack_documents
 from wardline.llm.perplexity import score_documents
 from wardline.llm.quality import apply_quality_rules
+from wardline.llm.secret_scan import scan_secrets
 from wardline.llm.simhash import group_near_duplicates
 from wardline.llm.substrings import remove_repeated_passages
 from wardline.llm.tokenizing import tokenizer_file
@@ -22,7 +25,8 @@ from wardline.llm.toxicity import fit_toxicity_model, score_toxicity
 from wardline.llm.warc import write_archives
 
 CLASHING = """Score n_words n_removed host kept leaks licenses lang_pred fingerprint doc_key text_key row start words
-    toxic findings passed_0 column_0 count payload a.b""".split()
+    toxic findings passed_0 column_0 count payload a.b id digest noise Rank weight secrets owner row_id is_copy
+    """.split()
 
 JOBS = [
     jobs.packed_pieces,
@@ -35,6 +39,9 @@ JOBS = [
     jobs.language_predictions,
     jobs.quality_verdicts,
     jobs.simhash_groups,
+    jobs.filter_interactions,
+    jobs.importance_sample,
+    jobs.secret_findings,
     corpus_pipeline.run,
 ]
 
@@ -53,6 +60,9 @@ OPERATORS = {
     ),
     "quality": apply_quality_rules,
     "simhash": group_near_duplicates,
+    "filters": flag_texts,
+    "importance": lambda docs: resample_documents(docs, fit_importance(docs, docs), percent=50),
+    "secrets": scan_secrets,
 }
 
 

@@ -1,8 +1,9 @@
 """One job for each corpus operator: it runs over a folder of tables and reports a row per document, page or piece.
 
-The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, toxic), ``benchmark`` (item_id, text)
-and ``pages`` (page_id, url, html), each as ``<table>.parquet``. Jobs that learn keep a fold of documents out of
-training, chosen by the CRC-32 of the id, and mark it as ``held_out``; a null id is in no fold and is not learned from.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), ``benchmark``
+(item_id, text) and ``pages`` (page_id, url, html), each as ``<table>.parquet``. Jobs that learn keep a fold of
+documents out of training, chosen by the CRC-32 of the id, and mark it as ``held_out``; a null id is in no fold and is
+not learned from.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from wardline.execution import scratch_path
 from wardline.llm.columns import WHITE_SPACE, in_fold
 from wardline.llm.decontamination import find_leaks
+from wardline.llm.filter_audit import TEXT_FILTERS, audit_filters, flag_texts
+from wardline.llm.importance import fit_importance, resample_documents
 from wardline.llm.kneser_ney import train_kneser_ney
 from wardline.llm.language import fit_language_identifier, identify_languages
 from wardline.llm.license_templates import FAMILY_NAMES, NOTICES
@@ -20,6 +23,7 @@ from wardline.llm.licenses import scan_licenses
 from wardline.llm.packing import pack_documents
 from wardline.llm.perplexity import score_documents
 from wardline.llm.quality import apply_quality_rules
+from wardline.llm.secret_scan import COMMON_DETECTORS, DETECTORS, EXAMPLE, LIVE, scan_secrets
 from wardline.llm.simhash import group_near_duplicates
 from wardline.llm.substrings import remove_repeated_passages
 from wardline.llm.tokenizing import Encoding, tokenizer_file
@@ -147,3 +151,44 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the least id among the documents it reaches in steps of three bits."""
     groups = group_near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what the five text filters A to E remove in every order, and how much of it is good or toxic."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    marks = {"good": F.bool_or(F.col("quality") == 1), "toxic": F.bool_or(F.col("toxic") == 1)}
+    marked = labels.groupBy("doc_id").agg(*(mark.alias(name) for name, mark in marks.items()))
+    flagged = flag_texts(docs, keep=["doc_id", "source"]).join(marked, "doc_id", "left")
+    filters = dict(zip("ABCDE", map(F.col, TEXT_FILTERS)))
+    report = audit_filters(flagged, filters, {name: F.col(name) for name in marks})
+    counts = ("kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+    return report.select("part", F.array_join("filter_order", "").alias("filter_order"), "step", *counts)
+
+
+def importance_sample(spark: SparkSession, data_dir: str, seed: int = 2024) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank if it is among the tenth that is drawn."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    drawn = resample_documents(docs, fit_importance(docs, benchmark), seed=seed, keep=["doc_id"])
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's matches of the common patterns (the base columns), and all spans with those of live values."""
+    scanned = scan_secrets(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+    def those(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+
+    def span(start: Column, order: Column, kind: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), order.alias("order"), F.concat_ws(":", kind, start, end).alias("text"))
+
+    kinds, as_live = [detector.kind for detector in COMMON_DETECTORS], (F.lit(len(DETECTORS)), F.lit(LIVE))
+    base = F.transform(those("kind", *kinds), lambda one: span(one["start"], one["detector"], one["kind"], one["end"]))
+    live = F.transform(those("verdict", LIVE), lambda one: span(one["value_start"], *as_live, one["value_end"]))
+    return scanned.select(
+        "doc_id",
+        *(F.size(those("kind", kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(F.array_join(base["text"], ","), 256).alias("base_sha256"),
+        F.array_join(F.sort_array(F.array_union(base, live))["text"], ",").alias("spans"),
+        *(F.size(those("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in (LIVE, EXAMPLE)),
+    )

@@ -1,4 +1,6 @@
-"""DuckDB statements of the corpus jobs that SQL can express, over a view named ``documents``."""
+"""DuckDB statements of the corpus jobs that SQL can express, over views named ``documents`` and ``labels``."""
+
+from itertools import permutations
 
 _WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
 
@@ -61,3 +63,32 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base
        NOT base_failed AND coalesce(host_failure_rate <= 0.5, true) AS kept, host_failure_rate
 FROM checked LEFT JOIN rates USING (host)
 """
+
+FILTER_INTERACTIONS = f"""
+WITH split AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS content, {_WORDS} AS words FROM documents
+),
+judged AS (
+    SELECT part, doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS harmful,
+           concat(if(len(words) < 200, 'A', ''), if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(content, '[A-Z]')) > 2 * length(content), 'C', ''),
+                  if(regexp_matches(content, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY content), 'E', '')) AS fails
+    FROM split
+),
+kinds AS (SELECT *, count(*) AS n FROM judged GROUP BY ALL),
+orders AS (SELECT unnest({["".join(order) for order in permutations("ABCDE")]}) AS filter_order),
+steps AS (SELECT filter_order, unnest(range(1, 6))::INT AS step FROM orders),
+cases AS (
+    SELECT *, contains(fails, filter_order[step]) AS failing,
+           translate(fails, left(filter_order, step - 1), '') <> fails AS gone, if(failing AND NOT gone, n, 0) AS lost
+    FROM kinds, steps
+)
+SELECT part, filter_order, step, sum(if(failing OR gone, 0, n))::BIGINT AS kept, sum(lost)::BIGINT AS removed,
+       sum(if(failing AND gone, n, 0))::BIGINT AS redundant,
+       sum(if(fails = filter_order[step], n, 0))::BIGINT AS unique_fails, sum(if(good, lost, 0))::BIGINT AS good_lost,
+       sum(if(harmful, lost, 0))::BIGINT AS toxic_lost,
+       (sum(sum(lost)) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley
+FROM cases GROUP BY part, filter_order, step
+"""
