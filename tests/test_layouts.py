@@ -135,7 +135,43 @@ def test_a_folds_encoder_does_not_see_the_fold(spark):
     folded = [(n, 0, 50, "M", f"r{n}", None, fold) for n, fold in enumerate([0, 1, None])]
     people = frame(spark, f"{PEOPLE}, fold int", *folded)
     encoders = design.DemographicEncoder.fit_per_fold(people, 2)
-    assert [encoder.known["ethnicity"] for encoder in encoders] == [["r1", "r2"], ["r0", "r2"]]
+    known = [column(encoder.categories.table.filter("kind = 'ethnicity'"), "token", by="id") for encoder in encoders]
+    assert known == [["r1", "r2"], ["r0", "r2"]]
+
+
+def insured(spark, insurers, folds):
+    """Every insurer has a sample in each fold, but the first only in fold 3."""
+    people = spark.range(insurers * folds).selectExpr(
+        "id AS visit_id",
+        f"int(id div {insurers}) AS fold",
+        "50 AS age",
+        "'F' AS gender",
+        "CAST(NULL AS string) AS ethnicity",
+        f"format_string('%06d', id % {insurers}) AS insurance",
+    )
+    return people.filter("int(insurance) > 0 OR fold = 3")
+
+
+def test_tens_of_thousands_of_insurers_get_their_ids_under_ten_folds(spark):
+    people = insured(spark, 25_000, 10)
+    encoders = design.DemographicEncoder.fit_per_fold(people, 10)
+    assert [encoder.sizes["insurance"] for encoder in encoders] == [25_000 - (fold == 3) for fold in range(10)]
+    assert len(set(encoders)) == 2
+    assert encoders[0].encode(people).filter("insurance_id = int(insurance)").count() == people.count()
+    assert encoders[3].encode(people).filter("insurance_id != pmod(int(insurance) - 1, 25000)").isEmpty()
+    cells, names, width = encoders[3].features(people.filter("visit_id IN (75000, 75002)"))
+    assert width == names.count() == 25_001 and cells.join(names, ["slot", "feature"]).count() == 5
+    assert rows(cells.filter("slot > 1"), "visit_id", "slot", "feature") == [(75002, 3, "insurance_000002")]
+
+
+def test_categories_too_many_to_broadcast_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(execution, "SMALL_ROWS", 100)
+    people = insured(spark, 3000, 1)
+    last = people.filter("visit_id = 2999").selectExpr("*", "array(1, 2) AS tokens")
+    assert rows(design.encode_demographics(people, last), "insurance_id", "one_hot") == [(2998, [1, *[0] * 2998, 1])]
+    unseen = last.union(last.replace("002999", "new"))
+    described = tokens.repeat_demographics(unseen, tokens.token_categories(people))
+    assert rows(described, "ethnicities", "insurances") == [([0, 0], [2998, 2998]), ([0, 0], [2999, 2999])]
 
 
 def test_multilabel_pivots_read_list_literals(spark):

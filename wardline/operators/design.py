@@ -8,14 +8,13 @@ from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import literal_frame
+from wardline.execution import literal_frame, run_for_each, stored
 from wardline.functions.arrays import collect_entries
-from wardline.functions.literals import position_among, quoted
 from wardline.operators.matrices import slot_in
-from wardline.operators.vocabulary import Vocabulary, category_values
+from wardline.operators.vocabulary import Vocabulary, build_vocabulary
 from wardline.settings import CATEGORIES, COND, VALUED
 
 
@@ -99,69 +98,90 @@ def design_matrix(*blocks: Features) -> Features:
     return Features(reduce(DataFrame.union, cells), reduce(DataFrame.union, names), width)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class DemographicEncoder:
     """Age as a number, and gender, ethnicity and insurance as categories learnt from training samples.
 
-    An attribute's k ``known`` values get ids 0 to k - 1 in code-point order. A null or unseen value gets id k and,
-    when ``one_hot``, no indicator.
+    An attribute's k known values get ids 0 to k - 1 in code-point order. A null or unseen value gets id k and, when
+    ``one_hot``, no indicator. The values are rows of ``categories`` that samples join, so there may be any number.
     """
 
-    known: dict[str, list[str]]
+    categories: Vocabulary
     one_hot: bool = True
 
     @classmethod
     def fit(cls, training: DataFrame, one_hot: bool = True) -> DemographicEncoder:
-        return cls._from_values(category_values(training, CATEGORIES), one_hot)
+        return cls(build_vocabulary(samples=training, attributes=CATEGORIES), one_hot)
 
     @classmethod
     def fit_per_fold(cls, samples: DataFrame, n_folds: int, one_hot: bool = True) -> list[DemographicEncoder]:
-        """For each fold, the encoder fitted on the samples outside it, all from one pass."""
-        found = category_values(samples, CATEGORIES, "fold")
-        return [cls._from_values([pair for pair in found if pair["fold"] != fold], one_hot) for fold in range(n_folds)]
+        """For each fold, the encoder fitted on the samples outside it, all from one pass over them.
 
-    @classmethod
-    def _from_values(cls, found: list[dict], one_hot: bool) -> DemographicEncoder:
-        seen = {name: {pair["value"] for pair in found if pair["attribute"] == name} for name in CATEGORIES}
-        return cls({name: sorted(values - {None}) for name, values in seen.items()}, one_hot)
+        A fold's encoder lacks just the values that occur in that fold alone. Folds without any share one encoder.
+        """
+        values = stored(
+            samples.selectExpr("coalesce(fold, -1) AS fold", *CATEGORIES)
+            .unpivot("fold", list(CATEGORIES), "attribute", "code")
+            .filter("code IS NOT NULL")
+            .groupBy("attribute", "code")
+            .agg(F.expr("IF(min(fold) = max(fold), min(fold), -1) AS only_fold"))
+        )
+        sole_holders = {fold for (fold,) in values.select("only_fold").distinct().collect()}
+
+        def fit_without(fold: int | None) -> DemographicEncoder:
+            seen = values if fold is None else values.filter(f"only_fold != {fold}")
+            return cls(build_vocabulary({name: seen.filter(f"attribute = {name!r}") for name in CATEGORIES}), one_hot)
+
+        variants = [fold if fold in sole_holders else None for fold in range(n_folds)]
+        encoders = run_for_each(samples.sparkSession, set(variants), fit_without)
+        return [encoders[variant] for variant in variants]
+
+    @property
+    def sizes(self) -> dict[str, int]:
+        """The number of known values of each attribute."""
+        return {name: self.categories.size(name) for name in CATEGORIES}
 
     @property
-    def names(self) -> list[str]:
-        indicators = [f"{name}_{value}" for name, values in self.known.items() for value in values]
-        return ["age", *(indicators if self.one_hot else self.known)]
-
-    def id_of(self, name: str) -> str:
-        """SQL for a sample's id of one attribute."""
-        return f"pmod({position_among(self.known[name], name)} - 1, {len(self.known[name]) + 1})"
-
-    def entries(self, first_slot: int = 0) -> str:
-        """SQL for a sample's ``(slot, value)`` entries in slot order: age, then indicators or ids."""
-        entries, slot = [_entry(first_slot, "age")], first_slot + 1
-        for name, values in self.known.items():
-            number = self.id_of(name)
+    def width(self) -> int:
+        return 1 + (self.categories.size(*CATEGORIES) if self.one_hot else len(CATEGORIES))
+
+    def encode(self, samples: DataFrame) -> DataFrame:
+        """Add each ``<attribute>_id``."""
+        ids = (f"pmod({name}_id - 1, {size + 1}) AS {name}_id" for name, size in self.sizes.items())
+        return reduce(self.categories.encode_attribute, CATEGORIES, samples).selectExpr(*samples.columns, *ids)
+
+    def entries(self, first_slot: int = 0, named: bool = False) -> str:
+        """SQL for an encoded sample's ``(slot, value)`` entries in slot order: age, then indicators or ids."""
+
+        def entry(offset: int | str, value: str, feature: str) -> str:
+            name = f", {feature} AS feature" if named else ""
+            return f"struct({first_slot} + {offset} AS slot, double({value}) AS value{name})"
+
+        entries, offsets = [entry(0, "age", "'age'")], self.categories.offsets(CATEGORIES)
+        for position, (name, size) in enumerate(self.sizes.items(), 1):
             if self.one_hot:
-                entries.append(f"IF({number} < {len(values)}, {_entry(f'{slot} + {number}', '1')}, NULL)")
+                indicator = entry(f"{offsets[name] + 1} + {name}_id", "1", f"concat('{name}_', {name})")
+                entries.append(f"IF({name}_id < {size}, {indicator}, NULL)")
             else:
-                entries.append(_entry(slot, number))
-            slot += len(values) if self.one_hot else 1
+                entries.append(entry(position, f"{name}_id", repr(name)))
         return f"array_compact(array({', '.join(entries)}))"
 
-    def name_table(self, spark: SparkSession, first_slot: int = 0) -> DataFrame:
-        return literal_frame(spark, enumerate(self.names, first_slot), "slot int, feature string")
+    def name_table(self, first_slot: int = 0) -> DataFrame:
+        plain = enumerate(["age"] if self.one_hot else ["age", *CATEGORIES], first_slot)
+        names = literal_frame(self.categories.table.sparkSession, plain, "slot int, feature string")
+        indicators = self.categories.feature_names(*CATEGORIES).selectExpr(f"slot + {first_slot + 1}", "feature")
+        return names.union(indicators) if self.one_hot else names
 
     def features(self, samples: DataFrame) -> Features:
-        name = f"array({', '.join(map(quoted, self.names))})[slot] AS feature"
-        cells = samples.selectExpr("visit_id", f"inline({self.entries()})").selectExpr("*", name)
-        return Features(cells, self.name_table(samples.sparkSession), len(self.names))
-
-
-def _entry(slot: int | str, value: str) -> str:
-    return f"named_struct('slot', {slot}, 'value', double({value}))"
+        cells = self.encode(samples).selectExpr("visit_id", f"inline({self.entries(named=True)})")
+        return Features(cells, self.name_table(), self.width)
 
 
 def encode_demographics(training: DataFrame, samples: DataFrame) -> DataFrame:
     """Add to ``samples`` each ``<attribute>_id`` fitted on ``training``, and the same as one 0/1 array ``one_hot``."""
     encoder = DemographicEncoder.fit(training)
-    flags = (f"{name}_id = {number}" for name, values in encoder.known.items() for number in range(len(values)))
-    with_ids = samples.selectExpr("*", *(f"{encoder.id_of(name)} AS {name}_id" for name in CATEGORIES))
-    return with_ids.selectExpr("*", f"CAST(array({', '.join(flags)}) AS array<int>) AS one_hot")
+    blocks = (
+        f"array_repeat(0, {name}_id), array_repeat(1, int({name}_id < {size})), array_repeat(0, {size - 1} - {name}_id)"
+        for name, size in encoder.sizes.items()
+    )
+    return encoder.encode(samples).selectExpr("*", f"concat({', '.join(blocks)}) AS one_hot")

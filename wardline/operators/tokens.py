@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from wardline.execution import broadcast_if_small, literal_frame
 from wardline.functions.arrays import pad
-from wardline.functions.literals import position_among
 from wardline.operators.ordering import exact_percentiles
-from wardline.operators.vocabulary import build_vocabulary, category_values
+from wardline.operators.vocabulary import Vocabulary, build_vocabulary
 
 PAD, CLS, SEP = 0, 1, 2
 SPECIAL_TOKENS = {"PAD": PAD, "CLS": CLS, "SEP": SEP}
@@ -18,6 +17,7 @@ MAX_LENGTH = 512
 
 # The lists that repeat one demographic number for every token.
 PER_TOKEN = ("ages", "genders", "ethnicities", "insurances")
+_NUMBERED = ("ethnicity", "insurance")
 
 
 def token_cells(cells: DataFrame) -> DataFrame:
@@ -76,26 +76,28 @@ def token_sequences(
     """Add to each sample its ``tokens``, as ids, and the same ``token_names``.
 
     The sequence is CLS, the distinct diagnoses and SEP, then each bucket's tokens by their ``place`` and a SEP, even
-    for an empty bucket. With a ``max_length``, samples of that many tokens or more are dropped, never cut.
+    for an empty bucket. A token that the vocabulary lacks keeps its place as ``UNKNOWN_TOKEN``. With a ``max_length``,
+    samples of that many tokens or more are dropped, never cut.
     """
     (unknown,) = vocabulary.filter("section = 'unknown'").select("id").first()
 
     def with_ids(frame: DataFrame, section: str) -> DataFrame:
         known = vocabulary.filter(f"section = {section!r}").select("token", "id")
-        return frame.join(known, "token", "left").fillna(unknown, "id")
+        named = frame.join(known, "token", "left").selectExpr("*", f"nvl2(id, token, {UNKNOWN_TOKEN!r}) AS name")
+        return named.fillna(unknown, "id")
 
     opening = (
         with_ids(diagnoses.selectExpr("visit_id", "code AS token"), "diagnosis")
         .groupBy("visit_id")
-        .agg(F.expr("sort_array(collect_set(struct(token, id))) AS opening"))
+        .agg(F.expr("sort_array(collect_set(struct(token, name, id))) AS opening"))
     )
     measured = (
         with_ids(tokens, "value")
         .groupBy("visit_id")
-        .agg(F.expr("collect_list(struct(bucket, false AS closes, place, token, id)) AS measured"))
+        .agg(F.expr("collect_list(struct(bucket, false AS closes, place, name, id)) AS measured"))
     )
     no_place = f"CAST(NULL AS {tokens.schema['place'].dataType.simpleString()})"
-    separator = f"struct(bucket, true AS closes, {no_place} AS place, 'SEP' AS token, {SEP} AS id)"
+    separator = f"struct(bucket, true AS closes, {no_place} AS place, 'SEP' AS name, {SEP} AS id)"
     body = f"sort_array(concat(measured, transform(sequence(0, {n_buckets - 1}), bucket -> {separator}))) AS body"
     return (
         samples.join(opening, "visit_id", "left")
@@ -106,25 +108,32 @@ def token_sequences(
         .selectExpr(
             *samples.columns,
             f"concat(array({CLS}), opening.id, array({SEP}), body.id) AS tokens",
-            "concat(array('CLS'), opening.token, array('SEP'), body.token) AS token_names",
+            "concat(array('CLS'), opening.name, array('SEP'), body.name) AS token_names",
         )
     )
 
 
-def repeat_demographics(sequences: DataFrame, samples: DataFrame) -> DataFrame:
-    """Add the ``PER_TOKEN`` lists. Gender is 0 for M and 1 for F; age is itself.
+def _as_category(samples: DataFrame, attribute: str) -> DataFrame:
+    """Add the attribute's value as a ``code`` that is never null: ``=`` before a value, and empty text for none."""
+    return samples.selectExpr("*", f"coalesce(concat('=', {attribute}), '') AS code")
 
-    Ethnicity and insurance count from 0 over the distinct values of all ``samples``, null first.
-    """
-    found = category_values(samples, ("ethnicity", "insurance"))
 
-    def number_of(attribute: str) -> str:
-        values = {pair["value"] for pair in found if pair["attribute"] == attribute}
-        return f"{position_among(sorted(values - {None}), attribute)} - {int(None not in values)}"
+def token_categories(samples: DataFrame) -> Vocabulary:
+    """The samples' ethnicities and insurances, however many, with null as a value that comes first."""
+    return build_vocabulary({attribute: _as_category(samples, attribute) for attribute in _NUMBERED})
+
 
-    numbers = ("age", "IF(gender = 'F', 1, 0)", number_of("ethnicity"), number_of("insurance"))
+def repeat_demographics(sequences: DataFrame, categories: Vocabulary) -> DataFrame:
+    """Add the ``PER_TOKEN`` lists. Gender is 0 for M and 1 for F; age is itself.
+
+    Ethnicity and insurance count from 0 in ``token_categories``, and a value that is not there comes after all others.
+    """
+    numbered, numbers = sequences, ["age", "IF(gender = 'F', 1, 0)"]
+    for name in _NUMBERED:
+        numbered = categories.encode(_as_category(numbered, name), name, f"{name}_id", how="left").drop("code")
+        numbers.append(f"coalesce({name}_id - 1, {categories.size(name)})")
     lists = (f"array_repeat({number}, size(tokens)) AS {name}" for name, number in zip(PER_TOKEN, numbers))
-    return sequences.selectExpr("*", *lists)
+    return numbered.selectExpr(*sequences.columns, *lists)
 
 
 def pad_sequences(sequences: DataFrame, length: int | None = None) -> DataFrame:

@@ -33,6 +33,9 @@ from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
 
 ICU_MORTALITY = StudySettings(cohorts.ICU_MORTALITY, series=SeriesSettings(72, 1, gap_hours=2))
+CLEANED_ICU_MORTALITY = StudySettings(
+    cohorts.ICU_MORTALITY, FeatureSettings(outliers="clip"), SeriesSettings(72, 1, gap_hours=2, fill=True)
+)
 ICU_READMISSION = StudySettings(cohorts.ICU_READMISSION, series=SeriesSettings(72, 2, anchor="last"))
 ICU_LONG_STAY = StudySettings(cohorts.ICU_LONG_STAY, series=SeriesSettings(24, 4, fill=True))
 HOSPITAL_MORTALITY = StudySettings(cohorts.HOSPITAL_MORTALITY, series=SeriesSettings(48, 4, gap_hours=2, fill=True))

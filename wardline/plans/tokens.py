@@ -11,7 +11,7 @@ from wardline.functions.literals import position_among
 from wardline.operators import tokens
 from wardline.operators.splits import ordered_split
 from wardline.operators.summaries import population_breakdown
-from wardline.operators.vocabulary import ITEM_NUMBER
+from wardline.operators.vocabulary import ITEM_NUMBER, Vocabulary
 from wardline.plans import datasets
 from wardline.plans.datasets import Dataset
 from wardline.plans.model_inputs import raw_dataset
@@ -43,6 +43,10 @@ class Tokenized:
     def vocabulary(self) -> DataFrame:
         return tokens.token_vocabulary(self.dataset.diagnoses, self.edges)
 
+    @cached_property
+    def categories(self) -> Vocabulary:
+        return tokens.token_categories(self.dataset.samples)
+
     @cached_property
     def sequences(self) -> DataFrame:
         data = self.dataset
@@ -54,7 +58,7 @@ class Tokenized:
     def padded(self) -> DataFrame:
         """The sequences at one length, with demographics per token, masks, positions, and a split in id order."""
         split = ordered_split(stored(self.sequences.drop("token_names")))
-        return tokens.pad_sequences(tokens.repeat_demographics(split, self.dataset.samples))
+        return tokens.pad_sequences(tokens.repeat_demographics(split, self.categories))
 
 
 def save_token_sequences(dataset: Dataset, workspace: Workspace, max_length: int = tokens.MAX_LENGTH) -> DataFrame:
@@ -68,7 +72,7 @@ def save_token_sequences(dataset: Dataset, workspace: Workspace, max_length: int
     run_together(
         workspace.spark,
         lambda: workspace.write("token_vocabulary", tokenized.vocabulary),
-        lambda: workspace.write("token_sequences", tokens.repeat_demographics(kept, sequences)),
+        lambda: workspace.write("token_sequences", tokens.repeat_demographics(kept, tokenized.categories)),
         lambda: workspace.write_csv("token_population", population_breakdown(sequences, by=["kept"])),
     )
     return sequences.selectExpr("visit_id", "label", "token_names AS tokens", "kept")
@@ -94,7 +98,7 @@ def token_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None
 def token_sequences(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save one labelled token sequence per sample, and a report of whom the length limit leaves in."""
     workspace, tokenized = Workspace(spark, output_dir), tokenize_icu_mortality(Records(spark, data_dir))
-    described = tokens.repeat_demographics(tokenized.sequences, tokenized.dataset.samples)
+    described = tokens.repeat_demographics(tokenized.sequences, tokenized.categories)
     saved = workspace.write("token_sequences", described)
     run_together(
         spark,
