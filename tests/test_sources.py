@@ -2,10 +2,16 @@
 
 import csv
 import gzip
+import io
+import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests.awkward import awkward_records
@@ -14,7 +20,7 @@ from wardline import Records
 from wardline.cli import main
 from wardline.plans import features, ingest
 from wardline.session import shared_folder
-from wardline.sources import delimited
+from wardline.sources import delimited, record_blocks
 from wardline.sources.delimited import read_mapping, read_shards, read_source
 from wardline.sources.release import RELEASE_TABLES, Release, read_notes
 
@@ -59,6 +65,40 @@ def test_one_large_chart_file_is_written_by_several_tasks(spark, tmp_path, works
     assert rows(saved, "stay_id", "valuenum") == [(n, n / 7) for n in range(20_000)]
 
 
+@given(st.lists(st.text('",a', max_size=7), min_size=1, max_size=9), st.integers(0, 9))
+def test_records_end_where_a_csv_parser_ends_them(lines, cut):
+    reader = csv.reader(f"{line}\n" for line in [*lines, "last"])
+    expected = {reader.line_num - 1 for _ in reader} - {len(lines)}
+    head = record_blocks.ends_inside_quotes(pa.array(lines[:cut], pa.binary()), ",")
+    tail = record_blocks.ends_inside_quotes(pa.array(lines[cut:], pa.binary()), ",", inside=any(head[-1:]))
+    assert {number for number, inside in enumerate([*head, *tail]) if not inside} == expected
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_gzip_file_is_parsed_after_the_exchange_and_quoted_values_survive(spark, tmp_path, monkeypatch, line_end):
+    monkeypatch.setattr(delimited, "MAX_TASK_BYTES", 30_000)
+    monkeypatch.setattr(record_blocks, "BLOCK_BYTES", 500)
+    pieces = ['"', '""', ",", "\n", "\r\n", " ", "\\", "007", "é", "😀", "\uffff", "Text,n,extra"]
+    texts = ["".join(random.Random(n).choices(pieces, k=n % 9)) for n in range(3000)] + ["line\n" * 1000]
+    for shard in (0, 1):
+        content = io.StringIO()
+        records = [(text, n, "x") for n, text in enumerate(texts) if n % 2 == shard]
+        csv.writer(content, lineterminator=line_end).writerows([("Text", "n", "extra"), *records])
+        write(tmp_path / f"{shard}.csv.gz", f'\N{BYTE ORDER MARK}{content.getvalue()}5" needle,-1,x')
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "300"}):
+        table = read_source(spark, str(tmp_path), "n int, text string")
+        assert rows(table) == [(-1, '5" needle')] * 2 + [(n, text or None) for n, text in enumerate(texts)]
+        assert table.selectExpr("spark_partition_id()").distinct().count() > 3
+    assert re.search(r"(?s)MapInArrow parse.*Exchange.*MapInArrow cut.*FileScan text", physical_plan(table))
+
+
+@pytest.mark.parametrize("last_line, reason", [('1,"cut off', "inside a quoted value"), ("1", "Expected 2 columns")])
+def test_a_damaged_gzip_file_fails_rather_than_losing_rows(spark, tmp_path, monkeypatch, last_line, reason):
+    monkeypatch.setattr(delimited, "MAX_TASK_BYTES", 100)
+    with pytest.raises(PySparkException, match=reason):
+        read_source(spark, write(tmp_path / "a.csv.gz", f"n,text\n0,fine\n{last_line}"), "text string").collect()
+
+
 def test_an_unknown_release_version_is_rejected(spark):
     with pytest.raises(ValueError, match="version"):
         Release(spark, "anywhere", 4)

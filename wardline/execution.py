@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -9,7 +10,7 @@ from functools import lru_cache, partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -73,6 +74,11 @@ def literal_frame(spark: SparkSession, rows: Iterable[Sequence] | pa.Table, sche
     return spark.createDataFrame(rows, columns).coalesce(1)
 
 
+def send_with_tasks(module: str) -> None:
+    """Have tasks carry the code that they use from a module, so that executors need not have the library installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions at the same time, under the caller's job group, and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

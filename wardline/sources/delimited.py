@@ -1,7 +1,7 @@
 """CSV and tab-separated files, plain or gzip, as one file or a folder of shards.
 
-A file whose values may span lines cannot be split between tasks, and neither can a compressed one. Its one task
-therefore only parses it, and deals the rows out to others that convert and write them.
+A gzip file cannot be split between tasks. If it is large, its one task only inflates it, and others parse, convert and
+write its records. A plain file whose values may span lines is parsed by one task, which deals out the rows.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.settings import require, require_choice
 from wardline.sources import files
+from wardline.sources.record_blocks import parse_blocks, record_blocks
 from wardline.sources.schemas import column_types, nan_to_null
 
 # Inner quotes are doubled and quoted values may span lines. A shard whose header differs from the others' fails.
@@ -32,13 +33,17 @@ MAPPING_FILES = {
 }
 
 
-def _spread(text: DataFrame, path: str) -> DataFrame:
-    """Deal out the rows of files that are too large for the few tasks that can read them."""
-    spark = text.sparkSession
-    n_files, size, _ = files.summary(spark, path)
-    size *= _GZIP_RATIO if any(name.endswith(".gz") for name in text.inputFiles()) else 1
+def _spread(text: DataFrame, path: str, headers: list[str], options: dict[str, str]) -> DataFrame:
+    """Deal out the work on files that are too large for the few tasks that can read them."""
+    spark, compressed = text.sparkSession, [name.endswith(".gz") for name in text.inputFiles()]
+    size = files.summary(spark, path)[1] * (_GZIP_RATIO if any(compressed) else 1)
     tasks = max(min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism), math.ceil(size / MAX_TASK_BYTES))
-    return text.repartition(tasks) if tasks >= 2 * n_files and tasks >= 2 * text.rdd.getNumPartitions() > 0 else text
+    if tasks < 2 * len(compressed) or not tasks >= 2 * text.rdd.getNumPartitions() > 0:
+        return text
+    if all(compressed) and options.keys() <= {"multiLine", "sep"}:
+        sep = options.get("sep", ",")
+        return parse_blocks(record_blocks(spark, path, sep).repartition(tasks, "block"), headers, sep)
+    return text.repartition(tasks)
 
 
 def read_source(
@@ -61,7 +66,8 @@ def read_source(
     wanted = {name: (headers or {}).get(name, name) for name in types}
     missing = [header for header in wanted.values() if header not in found]
     require(not missing, f"{path} lacks the columns {missing}")
-    text = text if in_order else _spread(text, path)
+    if not in_order:
+        text = _spread(text, path, sorted({found[header] for header in wanted.values()}), options)
     typed = text.selectExpr(*(f"CAST(`{found[wanted[name]]}` AS {types[name]}) AS {name}" for name in types))
     return nan_to_null(typed, schema)
 
