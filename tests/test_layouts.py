@@ -12,6 +12,7 @@ from wardline.plans import model_inputs, model_inputs_sql
 from wardline.plans.sequences import VOCABULARY, build_visit_sequences, merge_vocabulary
 from wardline.plans.timelines import yearly_drug_class_pivot, yearly_lab_pivot
 from wardline.plans.tokens import token_sequences
+from wardline.sources.column_groups import read_columns
 
 SERIES = "visit_id bigint, modality string, code bigint, bucket int, signal int, value double, rate double"
 PEOPLE = "visit_id bigint, label int, age int, gender string, ethnicity string, insurance string"
@@ -53,13 +54,6 @@ def test_scatter_fills_any_shape_in_bounded_batches(spark, monkeypatch):
     ]
 
 
-def test_a_wide_table_can_be_saved_whatever_its_codes_are_called(spark, workspace):
-    names = frame(spark, "slot int, feature string", (1, "c_a"), (0, "c_A"), (2, "c_ x`y.z [EPC]"))
-    matrix = dense.Matrix(frame(spark, "id int, cells array<int>", (7, [1, 2, 3])), names)
-    saved = workspace.write("wide", matrix.wide())
-    assert saved.first().asDict() == {"id": 7, "c_A": 1, "c_a#2": 2, "c_ x`y.z [EPC]": 3}
-
-
 @pytest.mark.parametrize(
     "job, name, prefixes",
     [
@@ -73,7 +67,7 @@ def test_a_saved_matrix_has_a_column_per_code(request, side_by_side, spark, awkw
     def check(job, name, prefixes):
         workspace = Workspace(spark)
         returned = rows(job(spark, awkward_dir, workspace.folder))
-        wide = workspace.read(name)
+        wide = read_columns(workspace, name)
         codes = wide.columns[len(returned[0]) - 1 :]
         assert list(dict.fromkeys(code.partition("_")[0] for code in codes)) == prefixes
         assert ("COND_I50" in codes) == ("COND" in prefixes)
@@ -93,7 +87,8 @@ def test_layouts_need_no_vocabulary_that_fits_a_broadcast(spark, awkward_dir, wo
     execution.run_for_each(
         spark, statements, lambda job: assert_matches_sql(job(spark, awkward_dir), statements[job], awkward_dir)
     )
-    assert len(workspace.read("dynamic_matrix").first().cells) == workspace.read("dynamic_matrix_features").count()
+    features = column(workspace.read("dynamic_matrix/manifest"), "feature", by="slot")
+    assert len(features) > 2 and read_columns(workspace, "dynamic_matrix").columns == ["visit_id", "bucket", *features]
 
 
 def test_a_nested_record_holds_the_rates_of_infusions(spark):

@@ -15,8 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from wardline.execution import fetch_if_small
-
 # Rows are made dense this many elements at a time, however many arrive in a batch.
 _ELEMENTS_PER_BATCH = 4_000_000
 
@@ -27,22 +25,6 @@ class Matrix(NamedTuple):
     rows: DataFrame
     names: DataFrame
 
-    def wide(self) -> DataFrame | None:
-        """One column per element, or None if a schema cannot hold that many.
-
-        Spark ignores case in column names, so names equal but for case get a suffix.
-        """
-        listing = fetch_if_small(self.names)
-        if listing is None:
-            return None
-        seen: dict[str, int] = {}
-        columns = []
-        for position, name in enumerate(listing.sort_by("slot")["feature"].to_pylist()):
-            repeat = seen[name.lower()] = seen.get(name.lower(), 0) + 1
-            unique = name if repeat == 1 else f"{name}#{repeat}"
-            columns.append(f"get(cells, {position}) AS `{unique.replace('`', '``')}`")
-        return self.rows.selectExpr(*(key for key in self.rows.columns if key != "cells"), *columns)
-
 
 def scatter(frame: DataFrame, shapes: dict[str, tuple[int, ...]]) -> DataFrame:
     """Replace each named column of ``(slot, value)`` entries by a nested array of that shape, with zeros elsewhere.

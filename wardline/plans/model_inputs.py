@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.execution import checkpointed, stored
+from wardline.execution import stored
 from wardline.operators import design, matrices, summaries
 from wardline.operators.codes import group_diagnoses
 from wardline.operators.dense import Matrix
@@ -19,6 +19,7 @@ from wardline.plans.cohorts import ICU_MORTALITY, build_cohort
 from wardline.plans.datasets import Dataset, build_dataset, prepare_dataset, read_samples
 from wardline.plans.features import extract_modality
 from wardline.settings import CHART, COND, ICU, MEDS, OUT, PROC, SeriesSettings, require_choice
+from wardline.sources.column_groups import write_columns
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
 
@@ -47,14 +48,9 @@ def diagnosis_roots(records: Records, samples: DataFrame) -> DataFrame:
 
 
 def save_matrix(workspace: Workspace, name: str, matrix: Matrix) -> DataFrame:
-    """Save a matrix with one named column per element, and return it with the elements in the array ``cells``.
-
-    A matrix too wide for columns is saved with that array instead, and its names beside it as ``<name>_features``.
-    """
-    rows = checkpointed(matrix.rows)
-    wide = matrix._replace(rows=rows).wide()
-    workspace.write_all({name: rows, f"{name}_features": matrix.names} if wide is None else {name: wide})
-    return rows
+    """Save a matrix with one named column per element, and return it with the elements in the array ``cells``."""
+    write_columns(workspace, name, *matrix)
+    return matrix.rows
 
 
 def _by_stay(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +33,20 @@ CSV_OUTPUT = {
 _EDITABLE = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
+def _save(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.options(**MARK_FINISHED).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+class Stage(NamedTuple):
+    """The folder of a stage's next version, while it is being filled."""
+
+    folder: str
+
+    def write(self, table: str, frame: DataFrame) -> DataFrame:
+        return _save(frame, f"{self.folder}/{table}")
+
+
 class Workspace:
     """Named outputs under one folder; without a folder, a new one inside ``spark.checkpoint.dir``.
 
@@ -61,18 +78,23 @@ class Workspace:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Save a Parquet table and return it as read back, so that later steps don't compute it again."""
-        return self._save(frame, self.next_folder(name))
+        return _save(frame, self.next_folder(name))
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """``write`` for several tables at the same time."""
         return run_for_each(self.spark, tables, lambda name: self.write(name, tables[name]))
 
-    def write_stage(self, stage: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Save tables as ``<stage>/<table>``. Together they replace all that the stage held, once all are written."""
-        folder = self.next_folder(stage)
-        saved = run_for_each(self.spark, tables, lambda name: self._save(tables[name], f"{folder}/{name}"))
-        files.write_bytes(self.spark, f"{folder}/{_FINISHED}", b"")
-        return saved
+    @contextmanager
+    def new_stage(self, name: str) -> Iterator[Stage]:
+        """A folder for outputs that together replace all that the stage held, once the block ends without error."""
+        stage = Stage(self.next_folder(name))
+        yield stage
+        files.write_bytes(self.spark, f"{stage.folder}/{_FINISHED}", b"")
+
+    def write_stage(self, name: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Save tables at the same time, as ``<name>/<table>`` of a ``new_stage``."""
+        with self.new_stage(name) as stage:
+            return run_for_each(self.spark, tables, lambda table: stage.write(table, tables[table]))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
@@ -97,10 +119,6 @@ class Workspace:
         logger.info("writing %s", folder)
         return folder
 
-    def _save(self, frame: DataFrame, folder: str) -> DataFrame:
-        frame.write.options(**MARK_FINISHED).parquet(folder)
-        return self.spark.read.schema(frame.schema).parquet(folder)
-
     def _versions(self, path: str) -> list[int]:
         return sorted(int(entry[1:]) for entry in files.list_names(self.spark, path) if re.fullmatch(r"v\d+", entry))
 
