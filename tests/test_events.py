@@ -135,3 +135,12 @@ def test_the_selection_report_counts_the_remaining_rows(spark, tiny_dir, workspa
     remaining = features.hospital_feature_selection(spark, tiny_dir, workspace.folder).groupBy("modality").count()
     report = read_report(workspace, "selection_report").set_index("modality").n_rows.to_dict()
     assert report == dict(rows(remaining)) and set(report) == set(MODALITIES["hospital"])
+
+
+def test_a_lab_filed_under_another_patients_admission_stays_only_if_its_own_patient_is_in_the_cohort(spark):
+    cohort = frame(spark, "visit_id bigint, subject_id bigint, start_ts timestamp_ntz", (10, 1, at()), (20, 2, at()))
+    filed = [(1, 10), (2, 10), (3, 10), (1, 30), (3, None)]
+    schema = "subject_id bigint, visit_id bigint, event_ts timestamp_ntz, value double"
+    labs = frame(spark, schema, *((*keys, at(hours=1), 5.0) for keys in filed))
+    extracted = events.extract_labs(labs, table(spark, "admissions"), cohort)
+    assert rows(extracted, "subject_id", "visit_id", "start_s") == [(1, 10, 3600), (2, 10, 3600)]

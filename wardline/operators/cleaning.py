@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import broadcast_if_small, fetch_if_small
+from wardline.execution import broadcast_if_small
 from wardline.operators.ordering import exact_percentiles
 
 _IN_MAIN_UNIT = "main_share IS NULL OR unit <=> main_unit"
@@ -29,25 +29,14 @@ def _main_units(events: DataFrame, cutoff: float) -> DataFrame:
     )
 
 
-def keep_dominant_unit(
-    events: DataFrame, cutoff: float = 0.95, fit_on: DataFrame | None = None, few_codes: bool = False
-) -> DataFrame:
+def keep_dominant_unit(events: DataFrame, cutoff: float = 0.95, fit_on: DataFrame | None = None) -> DataFrame:
     """Where one unit holds strictly more than ``cutoff`` of a code's rows, drop the code's other units.
 
-    Nothing is converted, and a null unit is a unit of its own. If ``has_few_codes`` has shown ``few_codes`` for the
-    events' source, the units are counted within the query that reads the result, from the same shuffle.
+    Nothing is converted, and a null unit is a unit of its own. The units are counted first, and the measured size of
+    that result decides whether it is broadcast.
     """
     dominant = _main_units(events, cutoff).filter("main_share < 1") if fit_on is None else _main_units(fit_on, cutoff)
-    return (
-        events.join(F.broadcast(dominant) if few_codes else broadcast_if_small(dominant), "code", "left")
-        .filter(_IN_MAIN_UNIT)
-        .selectExpr(*events.columns)
-    )
-
-
-def has_few_codes(events: DataFrame) -> bool:
-    """Whether any table with a row per code of these events is small enough to broadcast. Reads one column."""
-    return fetch_if_small(events.select("code").distinct()) is not None
+    return events.join(broadcast_if_small(dominant), "code", "left").filter(_IN_MAIN_UNIT).selectExpr(*events.columns)
 
 
 def _bounds(events: DataFrame, lower: float, upper: float) -> DataFrame:

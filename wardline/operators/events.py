@@ -6,13 +6,14 @@ so the step reuses the join's partitioning and still spreads out when Spark has
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import checkpointed, run_together, stored
+from wardline.execution import run_together, stored
 from wardline.functions.literals import quoted
 from wardline.functions.times import seconds_between
 from wardline.operators.codes import convert_icd, map_ndc, normalize_drug_names
@@ -44,11 +45,14 @@ def join_visits(events: DataFrame, visits: DataFrame, *columns: str) -> DataFram
     return events.join(visits.select(*keys, *columns), keys)
 
 
-def with_offsets(events: DataFrame, cohort: DataFrame, distinct: bool = False) -> DataFrame:
-    """The cohort's events with ``start_s`` and, for intervals, ``stop_s``: floored seconds since the visit began."""
+def with_offsets(events: DataFrame, cohort: DataFrame, distinct: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """The cohort's events with ``start_s`` and, for intervals, ``stop_s``: floored seconds since the visit began.
+
+    They also ``carry`` these columns of their visit, which saves joining them with the visits again.
+    """
     times = {"start_s": "event_ts", "stop_s": "stop_ts"}
     offsets = {name: seconds_between("start_ts", time) for name, time in times.items() if time in events.columns}
-    joined = join_visits(events, cohort, "start_ts")
+    joined = join_visits(events, cohort, "start_ts", *carry)
     return (joined.distinct() if distinct else joined).withColumns(offsets).drop("start_ts")
 
 
@@ -81,9 +85,9 @@ def complete_charts(charts: DataFrame) -> DataFrame:
     return _having(charts, *CHART_READING).select(CHART_READING)
 
 
-def extract_charts(charts: DataFrame, cohort: DataFrame) -> DataFrame:
+def extract_charts(charts: DataFrame, cohort: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The cohort's distinct ``complete_charts``."""
-    return with_offsets(complete_charts(charts), cohort, distinct=True)
+    return with_offsets(complete_charts(charts), cohort, distinct=True, carry=carry)
 
 
 def extract_outputs(outputs: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -184,14 +188,29 @@ def assign_visit(events: DataFrame, calendar: Calendar) -> DataFrame:
     return given.unionByName(_looked_up(events, calendar).selectExpr("*", status))
 
 
-def extract_labs(labs: DataFrame, admissions: DataFrame, cohort: DataFrame) -> DataFrame:
-    """Numeric lab results of the cohort's patients and admissions, repeats included.
+def match_labs(labs: DataFrame, admissions: DataFrame, cohort: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Numeric lab results of the cohort's admissions, repeats included.
 
     Missing admission ids are repaired against all ``admissions``, so that a result drawn during an admission outside
-    the cohort is not credited to an overlapping one inside it. Results that have an id meet the cohort first.
+    the cohort is not credited to an overlapping one inside it. A result that has an id takes part in a single join.
+    Its ``stranger`` is null unless it names another patient than its admission does, and is then that patient.
     """
-    patients = checkpointed(cohort.select("subject_id").distinct())
-    calendar = admission_days(admissions.join(patients, "subject_id", "left_semi")).stored()
+    calendar = admission_days(admissions.join(cohort, "subject_id", "left_semi")).stored()
     results = _having(labs, "event_ts", "value")
-    given = with_offsets(results, cohort).join(patients, "subject_id")
-    return with_offsets(_looked_up(results, calendar), cohort).unionByName(given)
+    filed = _having(results, "visit_id").unionByName(_looked_up(results, calendar))
+    matched = with_offsets(filed, cohort.withColumnRenamed("subject_id", "admitted"), carry=["admitted", *carry])
+    return matched.withColumn("stranger", F.nullif("subject_id", "admitted")).drop("admitted")
+
+
+def vet_strangers(matched: DataFrame, cohort: DataFrame) -> DataFrame:
+    """The saved rows of ``match_labs`` whose patient is in the cohort. Only a ``stranger`` has to be looked up."""
+    patients = cohort.selectExpr("subject_id AS stranger")
+    known = _having(matched, "stranger").join(patients, "stranger", "left_semi")
+    return matched.filter("stranger IS NULL").unionByName(known).drop("stranger")
+
+
+def extract_labs(
+    labs: DataFrame, admissions: DataFrame, cohort: DataFrame, carry: Sequence[str] = (), unused: Sequence[str] = ()
+) -> DataFrame:
+    """Numeric lab results of the cohort's patients and admissions, computed once and without the ``unused`` columns."""
+    return vet_strangers(stored(match_labs(labs, admissions, cohort, carry).drop(*unused)), cohort)

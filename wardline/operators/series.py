@@ -18,6 +18,8 @@ from wardline.settings import COND, MEASURED, MEDS, SeriesSettings
 # The value of a drug that is active with no known dose.
 UNKNOWN_DOSE = -1.0
 
+WINDOW = ("window_start", "window_end")
+
 _CELL = ("visit_id", "code", "bucket")
 _SERIES = "PARTITION BY visit_id, code ORDER BY bucket"
 _SO_FAR = f"{_SERIES} ROWS UNBOUNDED PRECEDING"
@@ -53,13 +55,21 @@ def select_samples(cohort: DataFrame, settings: SeriesSettings) -> DataFrame:
     return first_window(cohort, settings.hours, settings.gap_hours)
 
 
+def with_windows(cohort: DataFrame, settings: SeriesSettings) -> DataFrame:
+    """Every visit with the ``WINDOW`` that ``select_samples`` gives it, or with nulls if it is too short for one."""
+    first = f"hours - {settings.hours}" if settings.anchor == "last" else "0"
+    visits = cohort.withColumn("hours", hours_between("start_ts", "end_ts"))
+    return _observe(visits, f"IF(hours >= {settings.hours + settings.gap_hours}, {first}, NULL)", settings.hours)
+
+
 def align_events(events: DataFrame, samples: DataFrame) -> DataFrame:
-    """The events inside their sample's window, with their ``hour`` counted from its start."""
-    return (
-        join_visits(events, samples, "window_start", "window_end")
-        .filter("event_ts >= window_start AND event_ts < window_end")
-        .selectExpr(*events.columns, "(event_ts - window_start) div INTERVAL 1 HOUR AS hour")
-    )
+    """The events inside their sample's window, with their ``hour`` counted from its start.
+
+    Events that carry their visit's ``WINDOW`` already are not joined with the samples.
+    """
+    framed = events if set(WINDOW) <= set(events.columns) else join_visits(events, samples, *WINDOW)
+    inside = framed.filter("event_ts >= window_start AND event_ts < window_end")
+    return inside.selectExpr(*events.columns, "(event_ts - window_start) div INTERVAL 1 HOUR AS hour")
 
 
 def align_intervals(intervals: DataFrame, samples: DataFrame, keep_running: bool = False) -> DataFrame:
@@ -69,7 +79,7 @@ def align_intervals(intervals: DataFrame, samples: DataFrame, keep_running: bool
     """
     in_window = "stop_ts >= window_start" if keep_running else "event_ts >= window_start"
     return (
-        join_visits(intervals, samples, "window_start", "window_end")
+        join_visits(intervals, samples, *WINDOW)
         .filter(f"event_ts < stop_ts AND event_ts < window_end AND {in_window}")
         .withColumns(
             {
@@ -100,7 +110,7 @@ def bucket_presence(aligned: DataFrame, settings: SeriesSettings) -> DataFrame:
 
 
 def bucket_intervals(aligned: DataFrame, settings: SeriesSettings) -> DataFrame:
-    """Per visit, code and start bucket: the latest ``stop_hour`` and the mean dose.
+    """Per visit, code and start bucket: the latest ``stop_hour``, the mean dose, and the number of ``orders``.
 
     Infusions have one row per rate of an order, so each order is reduced first, and then the orders are averaged,
     their stops included.
@@ -109,9 +119,9 @@ def bucket_intervals(aligned: DataFrame, settings: SeriesSettings) -> DataFrame:
     latest_stop = F.expr("CAST(max(stop_hour) AS double) AS stop_hour")
     bucketed = in_buckets(aligned, settings)
     if "order_id" not in aligned.columns:
-        return bucketed.groupBy(*_CELL).agg(latest_stop, *doses)
+        return bucketed.groupBy(*_CELL).agg(latest_stop, *doses, F.expr("1L AS orders"))
     orders = bucketed.groupBy(*_CELL, "order_id").agg(latest_stop, *doses)
-    return orders.groupBy(*_CELL).agg(F.expr("avg(stop_hour) AS stop_hour"), *doses)
+    return orders.groupBy(*_CELL).agg(F.expr("avg(stop_hour) AS stop_hour"), *doses, F.expr("count(*) AS orders"))
 
 
 def _spread(cells: DataFrame, n_buckets: int, carried: Sequence[str] = ()) -> DataFrame:
@@ -149,7 +159,7 @@ def medication_exposure(starts: DataFrame, settings: SeriesSettings) -> DataFram
     """Every bucket of each drug in ``bucket_intervals``: ``signal`` 1 and the dose while it is active, else zeros.
 
     The latest start decides, so a later, shorter order ends an earlier, longer one. The latest known dose is carried
-    forward, and before the first one an active drug has ``UNKNOWN_DOSE``.
+    forward, and before the first one an active drug has ``UNKNOWN_DOSE``. ``orders`` counts those that start here.
     """
     doses = [name for name in ("value", "rate") if name in starts.columns]
     active = f"bucket >= source AND bucket * {settings.bucket_hours} < stop_hour"
@@ -157,6 +167,7 @@ def medication_exposure(starts: DataFrame, settings: SeriesSettings) -> DataFram
         *_CELL,
         f"CAST({active} AS int) AS signal",
         *(f"IF({active}, coalesce({name}, {UNKNOWN_DOSE}D), 0D) AS {name}" for name in doses),
+        "IF(bucket = source, orders, 0) AS orders",
     )
 
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import literal_frame
+from wardline.execution import checkpointed, literal_frame
 from wardline.operators.events import row_count, stack
-from wardline.settings import CATEGORIES, VALUED
+from wardline.settings import CATEGORIES, COND, VALUED
 
 # 2 ** 13 registers give distinct counts a standard error of about 1.2%.
 _SKETCH_BITS = 13
@@ -91,6 +92,47 @@ def shape_statistics(entries: dict[str, DataFrame], n_buckets: int) -> DataFrame
     return profile.selectExpr("modality", "n_codes", "max_rows_per_visit AS max_entries", f"{n_buckets} AS n_buckets")
 
 
+class Inventory(NamedTuple):
+    """All that vocabularies and shapes need to know of a dataset, from one aggregate over it.
+
+    Per modality, ``rows`` has a row for each ``code`` of the series or each ``diagnosis``, and one with neither, whose
+    ``most`` is the number of entries of the fullest sample.
+    """
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, series: DataFrame, diagnoses: DataFrame) -> Inventory:
+        """An entry is a diagnosis row, an order that starts an active drug, or any other cell with a signal."""
+        entries = "coalesce(orders, signal)" if "orders" in series.columns else "signal"
+        repeats = "repeats" if "repeats" in diagnoses.columns else "1"
+        counted = series.selectExpr("modality", "visit_id", "code", f"{entries} AS n").unionByName(
+            diagnoses.selectExpr(f"'{COND}' AS modality", "visit_id", "code AS diagnosis", f"{repeats} AS n"),
+            allowMissingColumns=True,
+        )
+        by_code = ["modality", "code", "diagnosis"]
+        margins = counted.groupingSets([by_code, ["modality", "visit_id"]], *by_code, "visit_id")
+        return cls(checkpointed(margins.agg(F.expr("sum(n) AS n")).groupBy(by_code).agg(F.expr("max(n) AS most"))))
+
+    @property
+    def series_codes(self) -> DataFrame:
+        return self.rows.select("modality", "code")
+
+    @property
+    def diagnosis_codes(self) -> DataFrame:
+        return self.rows.selectExpr("diagnosis AS code")
+
+    def shapes(self, modalities: Sequence[str], n_buckets: int) -> DataFrame:
+        """The ``shape_statistics`` of the modalities, even of empty ones."""
+        listed = literal_frame(self.rows.sparkSession, zip(modalities), "modality string")
+        sizes = self.rows.unionByName(listed, allowMissingColumns=True).groupBy("modality")
+        return sizes.agg(
+            F.expr("count(code) + count(diagnosis) AS n_codes"),
+            F.expr("coalesce(max(most) FILTER (WHERE code IS NULL AND diagnosis IS NULL), 0) AS max_entries"),
+            F.expr(f"{n_buckets} AS n_buckets"),
+        )
+
+
 def estimate_code_reach(events: DataFrame) -> DataFrame:
     """Per code, exact ``n_rows`` and estimated distinct ``n_visits``; only a small sketch per code is shuffled."""
     return events.groupBy("code").agg(

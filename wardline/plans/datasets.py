@@ -12,8 +12,8 @@ from wardline.operators.cohorts import with_both_times
 from wardline.operators.design import collapse_series
 from wardline.operators.events import complete_infusions
 from wardline.operators.matrices import NUMBERED_ATTRIBUTES
-from wardline.operators.series import build_series, drug_series, drug_starts, select_samples
-from wardline.operators.summaries import shape_statistics
+from wardline.operators.series import WINDOW, build_series, drug_series, select_samples, with_windows
+from wardline.operators.summaries import Inventory
 from wardline.operators.vocabulary import Vocabulary, build_vocabulary
 from wardline.plans import cohorts
 from wardline.plans.cohorts import build_cohort
@@ -47,7 +47,6 @@ class Dataset:
     """``samples`` has one row per visit; ``series`` and ``diagnoses`` are long tables of what the samples have.
 
     ``vocabulary`` numbers their codes and demographic values. It is there once the dataset is stored or exported.
-    ``drug_starts`` are the entries that shape statistics count for drugs; it is there until the dataset is exported.
     """
 
     samples: DataFrame
@@ -56,7 +55,6 @@ class Dataset:
     modalities: tuple[str, ...]
     n_buckets: int
     vocabulary: Vocabulary | None = None
-    drug_starts: DataFrame | None = None
 
     def collapsed(self) -> Dataset:
         """The same dataset with each series reduced to one bucket."""
@@ -65,12 +63,13 @@ class Dataset:
     def stored(self) -> Dataset:
         """The same dataset computed once, and numbered."""
         spark = self.samples.sparkSession
-        return self.numbered(*run_together(spark, lambda: stored(self.series), lambda: stored(self.diagnoses)))
+        series, diagnoses = run_together(spark, lambda: stored(self.series), lambda: stored(self.diagnoses))
+        return replace(self, series=series, diagnoses=diagnoses).numbered(series, diagnoses)
 
-    def numbered(self, series: DataFrame, diagnoses: DataFrame) -> Dataset:
-        """The same dataset on saved copies of its tables, with their vocabulary."""
-        vocabulary = build_vocabulary({COND: diagnoses}, series, self.samples, NUMBERED_ATTRIBUTES)
-        return replace(self, series=series, diagnoses=diagnoses, vocabulary=vocabulary)
+    def numbered(self, series_codes: DataFrame, diagnosis_codes: DataFrame) -> Dataset:
+        """The same dataset with a vocabulary of these codes and of its samples' demographic values."""
+        vocabulary = build_vocabulary({COND: diagnosis_codes}, series_codes, self.samples, NUMBERED_ATTRIBUTES)
+        return replace(self, vocabulary=vocabulary)
 
     def vocabulary_table(self) -> DataFrame:
         """The ids of a numbered dataset's codes and demographic values, as they are saved."""
@@ -89,16 +88,17 @@ def build_dataset(features: FeatureTables, samples: DataFrame, settings: SeriesS
     else:
         diagnoses = literal_frame(samples.sparkSession, [], "visit_id bigint, code string")
     modalities = tuple(modality for modality in features if modality != COND)
-    series = build_series(features, samples, settings)
-    starts = drug_starts(features[MEDS], samples, settings) if MEDS in features else None
-    return Dataset(samples, series, diagnoses, modalities, settings.n_buckets, drug_starts=starts)
+    return Dataset(samples, build_series(features, samples, settings), diagnoses, modalities, settings.n_buckets)
 
 
 def prepare_dataset(records: Records, study: StudySettings) -> Dataset:
-    """A study's dataset straight from the source tables. Units and outliers are judged on the whole cohort."""
-    cohort = stored(with_both_times(build_cohort(records, study.cohort)))
-    features = prepare_features(records, cohort, study.cohort.grain, study.features)
-    return build_dataset(features, select_samples(cohort, study.series), study.series)
+    """A study's dataset straight from the source tables. Units and outliers are judged on the whole cohort.
+
+    Measurements take their visit's window along from their one join with the cohort.
+    """
+    cohort = stored(with_windows(with_both_times(build_cohort(records, study.cohort)), study.series))
+    features = prepare_features(records, cohort, study.cohort.grain, study.features, carry=WINDOW)
+    return build_dataset(features, cohort.dropna(subset=WINDOW), study.series)
 
 
 def export_samples(dataset: Dataset, workspace: Workspace) -> Dataset:
@@ -111,20 +111,16 @@ def export_samples(dataset: Dataset, workspace: Workspace) -> Dataset:
             "diagnoses": dataset.diagnoses,
         }
     )
-    series, diagnoses = tables["series"], tables["diagnoses"]
+    saved = replace(dataset, series=tables["series"], diagnoses=tables["diagnoses"])
+    inventory = Inventory.of(saved.series, saved.diagnoses)
 
     def save_vocabularies() -> Dataset:
-        saved = dataset.numbered(series, diagnoses)
-        workspace.write("vocabularies", saved.vocabulary_table())
-        return saved
-
-    def save_shapes() -> None:
-        entries = {each: series.filter(f"modality = {each!r} AND signal = 1") for each in dataset.modalities}
-        if dataset.drug_starts is not None:
-            entries[MEDS] = dataset.drug_starts
-        workspace.write("shapes", shape_statistics({**entries, COND: diagnoses}, dataset.n_buckets))
+        numbered = saved.numbered(inventory.series_codes, inventory.diagnosis_codes)
+        workspace.write("vocabularies", numbered.vocabulary_table())
+        return numbered
 
-    return run_together(workspace.spark, save_vocabularies, save_shapes)[0]
+    shapes = inventory.shapes([*dataset.modalities, COND], dataset.n_buckets)
+    return run_together(workspace.spark, save_vocabularies, lambda: workspace.write("shapes", shapes))[0]
 
 
 def read_dataset(workspace: Workspace, study: StudySettings) -> Dataset:

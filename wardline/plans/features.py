@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,29 +56,50 @@ def extract_modality(records: Records, cohort: DataFrame, grain: str, modality:
     return events.extract_labs(records.events("labevents"), records.table("admissions"), cohort)
 
 
+def extract_measurements(
+    records: Records, cohort: DataFrame, modality: str, carry: Sequence[str] = (), unused: Sequence[str] = ()
+) -> DataFrame:
+    """The cohort's charts or labs in all units, from one pass over their source.
+
+    Unit shares and percentiles each read these rows, so they are saved, without the ``unused`` columns.
+    """
+    if modality == LAB:
+        return events.extract_labs(records.events("labevents"), records.table("admissions"), cohort, carry, unused)
+    return stored(events.extract_charts(records.icu_events(CHART), cohort, carry).drop(*unused))
+
+
 def extract_features(
-    records: Records, cohort: DataFrame, grain: str, settings: FeatureSettings, compact: bool = False
+    records: Records,
+    cohort: DataFrame,
+    grain: str,
+    settings: FeatureSettings,
+    compact: bool = False,
+    carry: Sequence[str] = (),
+    unused: Sequence[str] = (),
+    all_units: bool = False,
 ) -> FeatureTables:
-    """The chosen modalities' events, without the rare units of measurements."""
+    """The chosen modalities' events. Measurements lose their rare units, unless ``all_units`` are wanted."""
 
     def extract(modality: str) -> DataFrame:
-        extracted = extract_modality(records, cohort, grain, modality, compact)
         if modality not in MEASURED:
-            return extracted
-        if modality == LAB:
-            return cleaning.keep_dominant_unit(stored(extracted), settings.unit_cutoff).drop("unit")
-        few_codes = cleaning.has_few_codes(records.events("chartevents"))
-        return cleaning.keep_dominant_unit(extracted, settings.unit_cutoff, few_codes=few_codes).drop("unit")
+            return extract_modality(records, cohort, grain, modality, compact)
+        measured = extract_measurements(records, cohort, modality, carry, unused)
+        return measured if all_units else cleaning.keep_dominant_unit(measured, settings.unit_cutoff).drop("unit")
 
     return run_for_each(records.spark, settings.modalities_at(grain), extract)
 
 
-def group_features(features: FeatureTables, grain: str, settings: FeatureSettings) -> FeatureTables:
-    """Replace codes by their clinical groups: diagnoses at both grains, and the hospital's drugs and procedures."""
+def _groupings(grain: str, settings: FeatureSettings) -> dict[str, Callable[[DataFrame], DataFrame]]:
     groupings = {COND: lambda rows: codes.group_diagnoses(rows, settings.diagnosis_grouping)}
     if grain == HOSPITAL:
         groupings[MEDS] = lambda rows: codes.group_medications(rows, settings.generic_drugs)
         groupings[PROC] = lambda rows: codes.filter_procedure_version(rows, settings.procedure_versions)
+    return groupings
+
+
+def group_features(features: FeatureTables, grain: str, settings: FeatureSettings) -> FeatureTables:
+    """Replace codes by their clinical groups: diagnoses at both grains, and the hospital's drugs and procedures."""
+    groupings = _groupings(grain, settings)
     return {each: groupings[each](rows) if each in groupings else rows for each, rows in features.items()}
 
 
@@ -89,13 +112,20 @@ def treat_outliers(features: FeatureTables, settings: FeatureSettings) -> Featur
     return {modality: treat(rows, *bounds) if modality in MEASURED else rows for modality, rows in features.items()}
 
 
-def prepare_features(records: Records, cohort: DataFrame, grain: str, settings: FeatureSettings) -> FeatureTables:
-    """Extraction, grouping and outlier treatment in one go, for a dataset that does not keep its feature tables."""
+def prepare_features(
+    records: Records,
+    cohort: DataFrame,
+    grain: str,
+    settings: FeatureSettings,
+    carry: Sequence[str] = (),
+    cleaned: bool = True,
+) -> FeatureTables:
+    """Extraction, grouping and cleaning in one go, for a dataset that does not keep its feature tables."""
     require(not settings.selected, "selecting by code lists needs a study, which saves them")
-    features = group_features(extract_features(records, cohort, grain, settings, compact=True), grain, settings)
-    if settings.outliers != "keep":
-        features |= {each: stored(rows.drop("start_s")) for each, rows in features.items() if each in MEASURED}
-    return treat_outliers(features, settings)
+    unused = ("labevent_id", "subject_id", "start_s")
+    extracted = extract_features(records, cohort, grain, settings, True, carry, unused, all_units=not cleaned)
+    features = group_features(extracted, grain, settings)
+    return treat_outliers(features, settings) if cleaned else features
 
 
 def save_features(
@@ -105,15 +135,26 @@ def save_features(
     grain: str,
     settings: FeatureSettings,
     compact: bool = False,
+    all_units: bool = False,
 ) -> FeatureTables:
-    """Save ``features/<modality>``, grouped, and a ``feature_profile`` of their sizes before and after grouping."""
-    extracted = extract_features(records, cohort, grain, settings, compact)
-    grouped = group_features(extracted, grain, settings)
-    saved = workspace.write_stage("features", grouped)
+    """Save ``features/<modality>``, grouped, and a ``feature_profile`` of their sizes before and after grouping.
 
-    regrouped = {f"{modality} ungrouped": rows for modality, rows in extracted.items() if rows is not grouped[modality]}
-    workspace.write_csv("feature_profile", extraction_profile({**regrouped, **saved}))
-    return saved
+    Each modality is extracted once. One that is then grouped is first saved as ``features/<modality>_ungrouped``, so
+    the profile is counted from saved rows alone.
+    """
+
+    def save(modality: str) -> FeatureTables:
+        alone = replace(settings, modalities=(modality,), selected=())
+        rows, tables = extract_features(records, cohort, grain, alone, compact, all_units=all_units)[modality], {}
+        if grouping := _groupings(grain, settings).get(modality):
+            tables[f"{modality} ungrouped"] = ungrouped = stage.write(f"{modality}_ungrouped", rows)
+            rows = grouping(ungrouped)
+        return tables | {modality: stage.write(modality, rows)}
+
+    with workspace.new_stage("features") as stage:
+        saved = run_for_each(records.spark, settings.modalities_at(grain), save)
+    workspace.write_csv("feature_profile", extraction_profile(dict(ChainMap(*saved.values()))))
+    return {modality: tables[modality] for modality, tables in saved.items()}
 
 
 def save_summaries(
@@ -310,8 +351,8 @@ def clip_chart_outliers(
     """Save adult ICU stays' chart values, clamped to each item's percentiles so that slips don't swamp a model."""
     records = Records(spark, data_dir)
     settings = FeatureSettings((CHART,), outliers="clip", lower_percentile=lower, upper_percentile=upper)
-    charts = stored(extract_features(records, _adult_visits(records, ICU), ICU, settings)[CHART].drop("event_ts"))
-    saved = Workspace(spark, output_dir).write(f"cleaned/{CHART}", treat_outliers({CHART: charts}, settings)[CHART])
+    charts = extract_features(records, _adult_visits(records, ICU), ICU, settings, unused=["event_ts"])
+    saved = Workspace(spark, output_dir).write(f"cleaned/{CHART}", treat_outliers(charts, settings)[CHART])
     return saved.selectExpr("visit_id AS stay_id", "code AS itemid", "start_s AS offset_s", "value AS valuenum")
 
 
