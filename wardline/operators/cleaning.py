@@ -15,10 +15,11 @@ from wardline.execution import broadcast_if_small
 from wardline.operators.ordering import exact_percentiles
 
 _IN_MAIN_UNIT = "main_share IS NULL OR unit <=> main_unit"
+_WITHIN_BOUNDS = "lowest IS NULL OR value BETWEEN lowest AND highest"
 _CLIPPED = "least(greatest(value, lowest), highest)"
 
 
-def _main_units(events: DataFrame, cutoff: float) -> DataFrame:
+def main_units(events: DataFrame, cutoff: float) -> DataFrame:
     """The ``main_unit`` and its ``main_share`` for each code where that is strictly above ``cutoff``."""
     return (
         events.groupBy("code", "unit")
@@ -35,7 +36,7 @@ def keep_dominant_unit(events: DataFrame, cutoff: float = 0.95, fit_on: DataFram
     Nothing is converted, and a null unit is a unit of its own. The units are counted first, and the measured size of
     that result decides whether it is broadcast.
     """
-    dominant = _main_units(events, cutoff).filter("main_share < 1") if fit_on is None else _main_units(fit_on, cutoff)
+    dominant = main_units(events, cutoff).filter("main_share < 1") if fit_on is None else main_units(fit_on, cutoff)
     return events.join(broadcast_if_small(dominant), "code", "left").filter(_IN_MAIN_UNIT).selectExpr(*events.columns)
 
 
@@ -58,21 +59,25 @@ def remove_outliers(
     events: DataFrame, lower: float = 0, upper: float = 98, fit_on: DataFrame | None = None
 ) -> DataFrame:
     """Drop values strictly outside their code's exact percentiles. Codes that ``fit_on`` lacks lose nothing."""
-    within = "lowest IS NULL OR value BETWEEN lowest AND highest"
-    return _with_bounds(events, lower, upper, fit_on).filter(within).selectExpr(*events.columns)
+    return _with_bounds(events, lower, upper, fit_on).filter(_WITHIN_BOUNDS).selectExpr(*events.columns)
 
 
 def fit_cleaning_rules(training: DataFrame, cutoff: float = 0.95, lower: float = 0, upper: float = 98) -> DataFrame:
     """Per code, its ``main_unit`` if one dominates, and the ``lowest`` and ``highest`` percentile in that unit."""
-    units = broadcast_if_small(_main_units(training, cutoff))
+    units = broadcast_if_small(main_units(training, cutoff))
     remaining = training.join(units, "code", "left").filter(_IN_MAIN_UNIT)
     return _bounds(remaining, lower, upper).join(units, "code", "left")
 
 
-def apply_cleaning_rules(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """Drop other units and clamp values as ``fit_cleaning_rules`` decided. Codes without a rule pass unchanged."""
+def apply_cleaning_rules(events: DataFrame, rules: DataFrame, outliers: str = "clip") -> DataFrame:
+    """Drop other units, and ``clip`` or ``remove`` outliers, as ``fit_cleaning_rules`` decided.
+
+    Codes without a rule pass unchanged. To ``keep`` outliers, the rules of ``main_units`` are enough.
+    """
     ruled = events.filter("value IS NOT NULL").join(broadcast_if_small(rules), "code", "left").filter(_IN_MAIN_UNIT)
-    return ruled.withColumn("value", F.expr(_CLIPPED)).selectExpr(*events.columns)
+    if outliers != "keep":
+        ruled = ruled.withColumn("value", F.expr(_CLIPPED)) if outliers == "clip" else ruled.filter(_WITHIN_BOUNDS)
+    return ruled.selectExpr(*events.columns)
 
 
 def estimate_percentiles(events: DataFrame, percents: Sequence[float], rank_error: float = 0.0005) -> DataFrame:

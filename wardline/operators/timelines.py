@@ -21,6 +21,7 @@ from wardline.operators.vocabulary import build_vocabulary
 OBSERVATION_YEARS = "BETWEEN 0 AND 6"
 PREDICTION_YEARS = "BETWEEN 7 AND 9"
 _KNOWN_YEARS = f"BETWEEN 0 AND {LAST_YEAR - 2 - FIRST_YEAR}"
+_ANCHOR_OFFSET = f"try_cast(left(anchor_year_group, 4) AS int) - {FIRST_YEAR}"
 
 
 def anchor_years(patients: DataFrame) -> DataFrame:
@@ -38,9 +39,7 @@ def anchor_offset(events: DataFrame, patients: DataFrame, time: str = "event_ts"
     ``day_offset`` counts from 1 January of the anchor year. ``year_offset`` is the earliest real year that the time
     can stand for, counted from ``FIRST_YEAR``, and null unless all three possible years lie within the records.
     """
-    anchors = patients.selectExpr(
-        "subject_id", "anchor_year", f"try_cast(left(anchor_year_group, 4) AS int) - {FIRST_YEAR} AS anchor_offset"
-    )
+    anchors = patients.selectExpr("subject_id", "anchor_year", f"{_ANCHOR_OFFSET} AS anchor_offset")
     years = f"year({time}) - anchor_year + anchor_offset"
     return events.join(anchors, "subject_id").selectExpr(
         *events.columns,
@@ -63,6 +62,27 @@ def label_period_return(admissions: DataFrame, patients: DataFrame) -> DataFrame
     )
 
 
+def observed_history(events: DataFrame, visits: DataFrame) -> DataFrame:
+    """The events of the visits that begin in the observation years, each under its visit's patient and ``label``.
+
+    ``visits`` has ``start_ts`` and its patient's ``anchor_year`` and ``anchor_year_group``. Events are timed by their
+    ``start_s`` and ``stop_s``, and those without any, such as diagnoses, by the start of their visit.
+    """
+    optional = {"value": "double", "start_s": "bigint", "stop_s": "bigint"}
+    columns = (name if name in events.columns else f"{kind}(NULL) AS {name}" for name, kind in optional.items())
+    timed = events.selectExpr("visit_id", "string(code) AS code", *columns).join(visits, "visit_id").selectExpr(
+        "subject_id",
+        "visit_id",
+        "code",
+        "value",
+        "label",
+        "start_ts + coalesce(start_s, 0) * INTERVAL 1 SECOND AS event_ts",
+        "start_ts + stop_s * INTERVAL 1 SECOND AS stop_ts",
+        f"year(event_ts) - anchor_year + {_ANCHOR_OFFSET} AS year_offset",
+    )
+    return timed.filter(f"year_offset {OBSERVATION_YEARS}")
+
+
 def rebase_timeline(events: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Add ``day``: calendar days since the patient's earliest event in any modality. Drops events without a time."""
     dated = {modality: frame.filter("event_ts IS NOT NULL") for modality, frame in events.items()}

@@ -112,6 +112,25 @@ def treat_outliers(features: FeatureTables, settings: FeatureSettings) -> Featur
     return {modality: treat(rows, *bounds) if modality in MEASURED else rows for modality, rows in features.items()}
 
 
+def save_cleaning_rules(workspace: Workspace, fit_on: FeatureTables, settings: FeatureSettings) -> None:
+    """Save ``cleaning_rules``: the main unit and, if outliers are treated, the bounds of each measurement's code."""
+    cutoff, bounds = settings.unit_cutoff, (settings.lower_percentile, settings.upper_percentile)
+    for rows in (fit_on[modality] for modality in MEASURED if modality in fit_on):
+        if settings.outliers == "keep":
+            workspace.write("cleaning_rules", cleaning.main_units(rows, cutoff))
+        else:
+            workspace.write("cleaning_rules", cleaning.fit_cleaning_rules(rows, cutoff, *bounds))
+
+
+def apply_saved_rules(workspace: Workspace, features: FeatureTables, settings: FeatureSettings) -> FeatureTables:
+    """Clean measurements in all units by a workspace's ``cleaning_rules``, fitting nothing."""
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return cleaning.apply_cleaning_rules(rows, workspace.read("cleaning_rules"), settings.outliers).drop("unit")
+
+    return {modality: clean(rows) if modality in MEASURED else rows for modality, rows in features.items()}
+
+
 def prepare_features(
     records: Records,
     cohort: DataFrame,
@@ -184,7 +203,7 @@ def select_listed(workspace: Workspace, features: FeatureTables, settings: Featu
     return features | {each: cleaning.select_features(features[each], listed) for each, listed in lists.items()}
 
 
-def _adult_visits(records: Records, grain: str) -> DataFrame:
+def adult_visits(records: Records, grain: str) -> DataFrame:
     """Adult visits with both times, which are the mortality cohort's."""
     cohort = build_cohort(records, ICU_MORTALITY if grain == ICU else HOSPITAL_MORTALITY)
     return stored(cohort.select("visit_id", "subject_id", "hadm_id", "start_ts"))
@@ -192,7 +211,7 @@ def _adult_visits(records: Records, grain: str) -> DataFrame:
 
 def _hospital_extraction(spark: SparkSession, data_dir: str, output_dir: str | None, modality: str) -> DataFrame:
     records = Records(spark, data_dir)
-    extracted = extract_features(records, _adult_visits(records, HOSPITAL), HOSPITAL, FeatureSettings((modality,)))
+    extracted = extract_features(records, adult_visits(records, HOSPITAL), HOSPITAL, FeatureSettings((modality,)))
     return Workspace(spark, output_dir).write(f"extracted/{modality}", extracted[modality])
 
 
@@ -257,7 +276,7 @@ def hospital_feature_tables(
 ) -> DataFrame:
     """Save adult admissions' diagnosis roots, generic drugs, version-10 procedures and labs, one table each."""
     records = Records(spark, data_dir)
-    saved = save_features(records, Workspace(spark, output_dir), _adult_visits(records, HOSPITAL), HOSPITAL, settings)
+    saved = save_features(records, Workspace(spark, output_dir), adult_visits(records, HOSPITAL), HOSPITAL, settings)
     return _stacked(saved, start_s="bigint", stop_s="bigint", value="double").selectExpr(
         "visit_id AS hadm_id", "modality", "code", "start_s", "stop_s", "value"
     )
@@ -268,7 +287,7 @@ def icu_feature_extraction(
 ) -> DataFrame:
     """Save adult ICU stays' charts, outputs, procedures, infusions and diagnosis roots, one table each."""
     records = Records(spark, data_dir)
-    saved = save_features(records, Workspace(spark, output_dir), _adult_visits(records, ICU), ICU, settings)
+    saved = save_features(records, Workspace(spark, output_dir), adult_visits(records, ICU), ICU, settings)
     stacked = _stacked(saved, start_s="bigint", stop_s="bigint", value="double", rate="double", order_id="bigint")
     return stacked.selectExpr(
         "visit_id AS stay_id", "modality", "code", "start_s", "stop_s", "value", "rate", "order_id AS orderid"
@@ -277,7 +296,7 @@ def icu_feature_extraction(
 
 def _summarised(spark: SparkSession, data_dir: str, output_dir: str | None, grain: str) -> DataFrame:
     records, settings = Records(spark, data_dir), FeatureSettings()
-    features = prepare_features(records, _adult_visits(records, grain), grain, settings)
+    features = prepare_features(records, adult_visits(records, grain), grain, settings)
     return save_summaries(Workspace(spark, output_dir), features)
 
 
@@ -317,7 +336,7 @@ def hospital_code_lists(
 def icu_feature_selection(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the raw events of adult ICU stays whose codes a researcher listed, and how many remain per modality."""
     records, workspace = Records(spark, data_dir), Workspace(spark, output_dir)
-    cohort = _adult_visits(records, ICU)
+    cohort = adult_visits(records, ICU)
 
     def selected(modality: str) -> DataFrame:
         if modality == COND:
@@ -338,7 +357,7 @@ def hospital_feature_selection(
     ``code_lists`` has a ``code`` table for any modality; the others take theirs from ``hospital_code_lists``.
     """
     records, settings = Records(spark, data_dir), FeatureSettings()
-    cohort = _adult_visits(records, HOSPITAL)
+    cohort = adult_visits(records, HOSPITAL)
     features = group_features(extract_features(records, cohort, HOSPITAL, settings), HOSPITAL, settings)
     lists = hospital_code_lists(records, features, cohort) | (code_lists or {})
     selected = run_for_each(spark, lists, lambda each: cleaning.select_features(features[each], stored(lists[each])))
@@ -351,7 +370,7 @@ def clip_chart_outliers(
     """Save adult ICU stays' chart values, clamped to each item's percentiles so that slips don't swamp a model."""
     records = Records(spark, data_dir)
     settings = FeatureSettings((CHART,), outliers="clip", lower_percentile=lower, upper_percentile=upper)
-    charts = extract_features(records, _adult_visits(records, ICU), ICU, settings, unused=["event_ts"])
+    charts = extract_features(records, adult_visits(records, ICU), ICU, settings, unused=["event_ts"])
     saved = Workspace(spark, output_dir).write(f"cleaned/{CHART}", treat_outliers(charts, settings)[CHART])
     return saved.selectExpr("visit_id AS stay_id", "code AS itemid", "start_s AS offset_s", "value AS valuenum")
 
@@ -362,7 +381,7 @@ def remove_lab_outliers(
     """Save the lab results filed under adult admissions, without those outside each test's percentiles."""
     records = Records(spark, data_dir)
     settings = FeatureSettings((LAB,), outliers="remove", lower_percentile=lower, upper_percentile=upper)
-    labs = records.events("labevents").join(_adult_visits(records, HOSPITAL), "visit_id", "left_semi")
+    labs = records.events("labevents").join(adult_visits(records, HOSPITAL), "visit_id", "left_semi")
     saved = Workspace(spark, output_dir).write(f"cleaned/{LAB}", treat_outliers({LAB: labs}, settings)[LAB])
     return saved.selectExpr(
         "labevent_id", "visit_id AS hadm_id", "code AS itemid", "event_ts AS charttime", "value AS valuenum"
@@ -381,7 +400,7 @@ def _diagnosis_code_sets(extracted: DataFrame) -> FeatureTables:
 def icu_extraction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, stays and codes that ICU extraction yields, showing how conversion and grouping shrink the diagnoses."""
     records = Records(spark, data_dir)
-    cohort = _adult_visits(records, ICU)
+    cohort = adult_visits(records, ICU)
     code_sets = {modality: extract_modality(records, cohort, ICU, modality) for modality in MODALITIES[ICU]}
     code_sets |= _diagnosis_code_sets(code_sets.pop(COND))
     return extraction_profile(code_sets, "code_set").selectExpr("code_set", "n_rows", "n_visits AS n_stays", "n_codes")
@@ -390,7 +409,7 @@ def icu_extraction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hospital_extraction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, admissions and codes that hospital extraction yields, by ICD version and before and after grouping."""
     records = Records(spark, data_dir)
-    cohort = _adult_visits(records, HOSPITAL)
+    cohort = adult_visits(records, HOSPITAL)
     extracted = {modality: extract_modality(records, cohort, HOSPITAL, modality) for modality in MODALITIES[HOSPITAL]}
     code_sets = {
         LAB: extracted[LAB],

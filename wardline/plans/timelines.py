@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.execution import run_for_each, run_together, stored
 from wardline.operators import timelines
 from wardline.operators.codes import map_ndc
 from wardline.operators.dense import Matrix
 from wardline.operators.events import stack
+from wardline.plans.features import adult_visits, extract_features, group_features
 from wardline.plans.model_inputs import save_matrix
-from wardline.settings import COND, LAB, MEDS, PROC
+from wardline.settings import COND, HOSPITAL, LAB, MEDS, PROC, FeatureSettings
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
 
@@ -71,3 +73,32 @@ def rebase_patient_timelines(spark: SparkSession, data_dir: str, output_dir: str
     }
     saved = (Workspace(spark, output_dir) / "timelines").write_all(timelines.rebase_timeline(events))
     return stack(saved).select("subject_id", "modality", "code", "day")
+
+
+def period_return_dataset(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
+    """Save adults' grouped events of seven observed years, for predicting an admission in the following three.
+
+    Each history counts its days from the patient's first observed event of any modality, and holds nothing that begins
+    in the prediction years. Saves ``labels``, even of patients without events, and ``histories/<modality>``.
+    """
+    records, workspace = Records(spark, data_dir), Workspace(spark, output_dir)
+    cohort = adult_visits(records, HOSPITAL)
+
+    def labelled_visits() -> DataFrame:
+        labels = workspace.write("labels", period_return_labels(spark, data_dir)).select("subject_id", "label")
+        anchors = records.table("patients").select("subject_id", "anchor_year", "anchor_year_group")
+        return stored(cohort.join(labels, "subject_id").join(anchors, "subject_id"))
+
+    unused = ("labevent_id", "subject_id", "event_ts")
+    visits, extracted = run_together(
+        spark, labelled_visits, lambda: extract_features(records, cohort, HOSPITAL, settings, unused=unused)
+    )
+    grouped = group_features(extracted, HOSPITAL, settings)
+    observed = run_for_each(spark, grouped, lambda each: stored(timelines.observed_history(grouped[each], visits)))
+    stop_day = "day + datediff(CAST(stop_ts AS date), CAST(event_ts AS date)) AS stop_day"
+    columns = ("subject_id", "visit_id AS hadm_id", "code", "year_offset", "day", stop_day, "value", "label")
+    histories = {each: rows.selectExpr(*columns) for each, rows in timelines.rebase_timeline(observed).items()}
+    saved = stack(workspace.write_stage("histories", histories))
+    return saved.select("subject_id", "hadm_id", "modality", "code", "year_offset", "day", "stop_day", "value", "label")

@@ -1,6 +1,6 @@
 """The patient timeline jobs' results in plain DuckDB SQL."""
 
-from wardline.plans.features_sql import PACKAGE_PRODUCT, PRODUCT_LINES
+from wardline.plans.features_sql import HOSPITAL_FEATURE_TABLES, PACKAGE_PRODUCT, PRODUCT_LINES
 
 
 def _years(time: str) -> str:
@@ -62,3 +62,13 @@ REBASE_PATIENT_TIMELINES = """
         UNION ALL SELECT subject_id, 'MEDS', drug, starttime::DATE FROM prescriptions
         UNION ALL SELECT subject_id, 'PROC', icd_code, chartdate FROM procedures_icd)
     WHERE date IS NOT NULL"""
+
+PERIOD_RETURN_DATASET = f"""
+    WITH timed AS (
+        SELECT *, admittime + to_microseconds(1000000 * coalesce(start_s, 0)) AS began,
+               admittime + to_microseconds(1000000 * stop_s) AS ended, {_years("began")} AS year_offset
+        FROM ({HOSPITAL_FEATURE_TABLES}) JOIN admissions USING (hadm_id) JOIN patients USING (subject_id))
+    SELECT subject_id, hadm_id, modality, code, year_offset, (began::DATE - min(began::DATE) OVER patient)::INT AS day,
+           (ended::DATE - min(began::DATE) OVER patient)::INT AS stop_day, value, label
+    FROM timed JOIN ({PERIOD_RETURN_LABELS}) USING (subject_id) WHERE year_offset BETWEEN 0 AND 6
+    WINDOW patient AS (PARTITION BY subject_id)"""
