@@ -55,6 +55,8 @@ TERMS = (
     Term("cad", "DIAGNOSIS", "I25"),
 )
 
+LABELS = tuple(dict.fromkeys(term.label for term in TERMS))
+
 # The category that selects findings about a relative, whatever their label.
 FAMILY_HISTORY = "FAMILY-HISTORY"
 
@@ -194,9 +196,9 @@ def mention_severity(notes: DataFrame, terms: Sequence[Term] = TERMS, cues: Cues
     return mention_context(notes, terms, cues, severity=True)
 
 
-def select_mentions(mentions: DataFrame, categories: Sequence[str], terms: Sequence[Term] = TERMS) -> DataFrame:
-    """Keep the mentions in any of the categories: labels of ``terms``, or ``FAMILY_HISTORY``."""
+def select_mentions(mentions: DataFrame, categories: Sequence[str], labels: Sequence[str] = LABELS) -> DataFrame:
+    """Keep the mentions in any of the categories: the terms' ``labels``, or ``FAMILY_HISTORY``."""
     for category in categories:
-        require_choice("category", category, sorted({FAMILY_HISTORY, *(term.label for term in terms)}))
+        require_choice("category", category, sorted({FAMILY_HISTORY, *labels}))
     chosen = F.col("label").isin(list(categories))
     return mentions.filter(chosen | F.col("is_family") if FAMILY_HISTORY in categories else chosen)

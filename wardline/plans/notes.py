@@ -1,17 +1,23 @@
-"""Structure and findings from clinical notes. Every job takes the ``note_types`` to read."""
+"""Structure and findings from clinical notes.
+
+Every job takes the ``note_types`` to read. Those that look for terms also take ``rules``, tables of terms and cues of
+any size. Without them the library's short lists are matched by regular expressions, which needs no shuffle.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.execution import stored
+from wardline.execution import run_for_each, stored
 from wardline.operators import notes
 from wardline.operators.events import admission_days, assign_visit, with_offsets
+from wardline.operators.note_rules import CUE_COLUMNS, TERM_COLUMNS, NoteRules, find_by_rules
 from wardline.plans.cohorts import HOSPITAL_READMISSION, build_cohort
 from wardline.settings import HOSPITAL, CohortSettings, require
+from wardline.sources.delimited import read_source
 from wardline.sources.records import NOTE_TYPES, Records
 from wardline.sources.workspace import Workspace
 
@@ -22,6 +28,32 @@ def _notes(spark: SparkSession, data_dir: str, note_types: Sequence[str]) -> Dat
     return Records(spark, data_dir).notes(note_types).select("note_id", "note_type", "text")
 
 
+def _findings(written: DataFrame, rules: NoteRules | None, by_default: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return by_default(written) if rules is None else find_by_rules(written, rules)
+
+
+def save_note_rules(workspace: Workspace, rules: NoteRules) -> None:
+    """Save ``note_rules/terms`` and ``note_rules/cues`` as CSV files that a researcher can edit or replace."""
+    tables = rules._asdict()
+    run_for_each(workspace.spark, tables, lambda name: workspace.write_csv(f"note_rules/{name}", tables[name]))
+
+
+def read_note_rules(workspace: Workspace) -> NoteRules:
+    """A workspace's saved, possibly edited, rules."""
+
+    def read(name: str, schema: str) -> DataFrame:
+        return read_source(workspace.spark, workspace.location(f"note_rules/{name}"), schema, nullValue="\0")
+
+    return NoteRules(read("terms", TERM_COLUMNS), read("cues", CUE_COLUMNS))
+
+
+def save_note_findings(records: Records, workspace: Workspace, note_types: Sequence[str] = NOTE_TYPES) -> DataFrame:
+    """Save ``note_findings`` by the workspace's rules. If it has none, the library's own are saved there first."""
+    if not workspace.find("note_rules/terms"):
+        save_note_rules(workspace, NoteRules.listed(workspace.spark))
+    return workspace.write("note_findings", find_by_rules(records.notes(note_types), read_note_rules(workspace)))
+
+
 def note_sentences(spark: SparkSession, data_dir: str, note_types: Sequence[str] = NOTE_TYPES) -> DataFrame:
     """Every note's sentences, in order and as written."""
     return notes.note_sentences(_notes(spark, data_dir, note_types)).drop("note_type")
@@ -32,20 +64,26 @@ def note_sections(spark: SparkSession, data_dir: str, note_types: Sequence[str]
     return notes.note_sections(notes.note_sentences(_notes(spark, data_dir, note_types)))
 
 
-def note_mentions(spark: SparkSession, data_dir: str, note_types: Sequence[str] = NOTE_TYPES) -> DataFrame:
+def note_mentions(
+    spark: SparkSession, data_dir: str, note_types: Sequence[str] = NOTE_TYPES, rules: NoteRules | None = None
+) -> DataFrame:
     """Every mention of a listed drug, medication, symptom or diagnosis."""
-    return notes.note_mentions(_notes(spark, data_dir, note_types)).select(*_MENTION)
+    return _findings(_notes(spark, data_dir, note_types), rules, notes.note_mentions).select(*_MENTION)
 
 
-def note_negation_detection(spark: SparkSession, data_dir: str, note_types: Sequence[str] = NOTE_TYPES) -> DataFrame:
+def note_negation_detection(
+    spark: SparkSession, data_dir: str, note_types: Sequence[str] = NOTE_TYPES, rules: NoteRules | None = None
+) -> DataFrame:
     """Every mention, marked where the note denies it, puts it in the past or ascribes it to a relative."""
-    mentions = notes.mention_family(_notes(spark, data_dir, note_types))
+    mentions = _findings(_notes(spark, data_dir, note_types), rules, notes.mention_family)
     return mentions.select(*_MENTION, "is_negated", "is_historical", "is_family")
 
 
-def note_severity_detection(spark: SparkSession, data_dir: str, note_types: Sequence[str] = NOTE_TYPES) -> DataFrame:
+def note_severity_detection(
+    spark: SparkSession, data_dir: str, note_types: Sequence[str] = NOTE_TYPES, rules: NoteRules | None = None
+) -> DataFrame:
     """Every mention, with the severity that the note gives it."""
-    mentions = notes.mention_severity(_notes(spark, data_dir, note_types))
+    mentions = _findings(_notes(spark, data_dir, note_types), rules, notes.mention_severity)
     return mentions.select(*_MENTION, "is_negated", "is_historical", "severity")
 
 
@@ -54,10 +92,12 @@ def select_note_mentions(
     data_dir: str,
     categories: Sequence[str] = ("DIAGNOSIS", "DRUG-USE", notes.FAMILY_HISTORY),
     note_types: Sequence[str] = NOTE_TYPES,
+    rules: NoteRules | None = None,
 ) -> DataFrame:
     """The mentions in the chosen categories, numbered as among all of their note's mentions."""
-    mentions = notes.mention_family(_notes(spark, data_dir, note_types))
-    return notes.select_mentions(mentions, categories).select(*_MENTION, "is_family")
+    labels = notes.LABELS if rules is None else rules.labels_among(categories)
+    mentions = _findings(_notes(spark, data_dir, note_types), rules, notes.mention_family)
+    return notes.select_mentions(mentions, categories, labels).select(*_MENTION, "is_family")
 
 
 def cohort_note_alignment(
@@ -66,6 +106,7 @@ def cohort_note_alignment(
     output_dir: str | None = None,
     cohort: CohortSettings = HOSPITAL_READMISSION,
     note_types: Sequence[str] = NOTE_TYPES,
+    rules: NoteRules | None = None,
 ) -> DataFrame:
     """Save each labelled admission with its notes in time order, and each note with its findings in text order.
 
@@ -78,7 +119,7 @@ def cohort_note_alignment(
     placed = stored(with_offsets(assign_visit(written, admission_days(records.table("admissions")).stored()), visits))
 
     finding = "struct(label, ent, icd_code, is_negated, is_historical, is_family) AS finding"
-    findings = notes.mention_family(placed.select("note_id", "text")).groupBy("note_id")
+    findings = _findings(placed.select("note_id", "text"), rules, notes.mention_family).groupBy("note_id")
     findings = findings.agg(F.expr(f"sort_array(collect_set(struct(mention_no, {finding}))).finding AS findings"))
     note = "struct(note_id, note_type, start_s AS offset_s, text, coalesce(findings, array()) AS findings) AS note"
     listed = placed.join(findings, "note_id", "left").groupBy("visit_id")
