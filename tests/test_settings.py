@@ -22,6 +22,7 @@ EXAMPLES = sorted(Path(__file__).parents[1].glob("examples/*.json"))
         lambda: StudySettings(features=FeatureSettings(("LAB",))),
         lambda: StudySettings(features=FeatureSettings(("CHART",), selected=("OUT",))),
         lambda: StudySettings.from_json('{"series": {"hourz": 1}}'),
+        lambda: StudySettings.from_json('{"split": {"by": "ward"}}'),
         lambda: StudySettings.from_json('{"plots": {}}'),
     ],
 )

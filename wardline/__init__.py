@@ -1,7 +1,14 @@
 """Cohorts, features, time series and model audits from hospital records, on Apache Spark."""
 
 from wardline.session import build_session
-from wardline.settings import CohortSettings, FeatureSettings, ModelSettings, SeriesSettings, StudySettings
+from wardline.settings import (
+    CohortSettings,
+    FeatureSettings,
+    ModelSettings,
+    SeriesSettings,
+    SplitSettings,
+    StudySettings,
+)
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
 
@@ -11,6 +18,7 @@ __all__ = [
     "ModelSettings",
     "Records",
     "SeriesSettings",
+    "SplitSettings",
     "StudySettings",
     "Workspace",
     "build_session",

@@ -1,4 +1,4 @@
-"""The command line: load a release, run a study or a single job, or audit saved predictions."""
+"""The command line: load a release, run a study or a job, score new records, search notes, or audit predictions."""
 
 from __future__ import annotations
 
@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline import plans
 from wardline.operators.metrics import fold_report
 from wardline.plans.evaluation import audit_predictions
+from wardline.plans.fitted import FittedStudy
 from wardline.plans.ingest import ingest_release
+from wardline.plans.notes import save_note_findings
 from wardline.plans.study import STAGES, Study
 from wardline.session import build_session
 from wardline.settings import StudySettings
@@ -49,6 +51,15 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return study.outcome_counts().orderBy("attribute", "value") if args.until == STAGES[-1] else None
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    scores = FittedStudy(Workspace(spark, args.study)).score(Records(spark, args.data_dir))
+    return Workspace(spark, args.out).write("predictions", scores)
+
+
+def _notes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return save_note_findings(Records(spark, args.data_dir), Workspace(spark, args.out)).groupBy("label").count()
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = find_jobs()[args.job]
     outputs = {"output_dir": args.out} if "output_dir" in inspect.signature(job).parameters else {}
@@ -84,6 +95,13 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--settings", type=Path, required=True, help="a JSON file of study settings")
     study.add_argument("--until", choices=STAGES, default=STAGES[-1], help="stop after this stage")
 
+    score = command("score", _score, "apply a saved study with a fixed split to other records, which need no labels")
+    score.add_argument("data_dir")
+    score.add_argument("--study", required=True, help="the folder that the study was saved in")
+
+    notes = command("notes", _notes, "find terms in notes, by the editable rule tables in the output folder")
+    notes.add_argument("data_dir")
+
     run = command("run", _run, "run one ready-made job")
     run.add_argument("job", choices=find_jobs(), metavar="job")
     run.add_argument("data_dir")

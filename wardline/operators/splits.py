@@ -71,6 +71,12 @@ def ordered_split(samples: DataFrame, train: float = 0.7, valid: float = 0.1, ke
     return _cut(samples, places, key, _share_of(n, train), _share_of(n, valid))
 
 
+def year_split(samples: DataFrame, patients: DataFrame, test_from: int) -> DataFrame:
+    """Add a ``split`` in time: patients whose anchor years begin before ``test_from`` train, and later ones test."""
+    side = f"IF(try_cast(left(anchor_year_group, 4) AS int) < {test_from}, 'train', 'test') AS split"
+    return apply_split(samples, patients.selectExpr("subject_id", side), "subject_id")
+
+
 def apply_split(samples: DataFrame, saved: DataFrame, key: str = "visit_id") -> DataFrame:
     """Give samples the ``split`` that a table with one row per key has for them. Unlisted samples are dropped."""
     return samples.join(saved.select(key, "split"), key)

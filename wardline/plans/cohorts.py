@@ -11,8 +11,9 @@ from wardline.execution import run_for_each, run_together, stored
 from wardline.operators import cohorts
 from wardline.operators.cohorts import with_source_names
 from wardline.operators.events import stack
+from wardline.operators.splits import ordered_split, random_split, year_split
 from wardline.operators.summaries import cohort_summary
-from wardline.settings import CHRONIC_DISEASES, DEMOGRAPHICS, HOSPITAL, ICU, CohortSettings
+from wardline.settings import CHRONIC_DISEASES, DEMOGRAPHICS, HOSPITAL, ICU, CohortSettings, StudySettings, require
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
 
@@ -68,6 +69,17 @@ def build_cohort(records: Records, settings: CohortSettings) -> DataFrame:
     return _restrict(_label(records, visits, diagnosed, settings), diagnosed, settings)
 
 
+def split_cohort(records: Records, study: StudySettings, cohort: DataFrame | None = None) -> DataFrame:
+    """The visits of a study's cohort that events can be timed in, each with its ``split``."""
+    require(study.split.by is not None, "the settings name no split")
+    visits = cohorts.with_both_times(build_cohort(records, study.cohort) if cohort is None else cohort)
+    if study.split.by == "year":
+        return year_split(visits, records.table("patients"), study.split.test_from)
+    if study.split.by == "random":
+        return random_split(stored(visits), seed=study.split.seed, key="subject_id")
+    return ordered_split(stored(visits))
+
+
 def save_cohorts(
     records: Records, workspace: Workspace, wanted: Sequence[CohortSettings]
 ) -> dict[CohortSettings, DataFrame]:

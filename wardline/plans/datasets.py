@@ -17,12 +17,13 @@ from wardline.operators.summaries import Inventory
 from wardline.operators.vocabulary import Vocabulary, build_vocabulary
 from wardline.plans import cohorts
 from wardline.plans.cohorts import build_cohort
-from wardline.plans.features import FeatureTables, prepare_features
+from wardline.plans.features import FeatureTables, apply_saved_rules, prepare_features, save_cleaning_rules
 from wardline.settings import (
     CHART,
     COND,
     DEMOGRAPHICS,
     ICU,
+    MEASURED,
     MEDS,
     CohortSettings,
     FeatureSettings,
@@ -47,6 +48,7 @@ class Dataset:
     """``samples`` has one row per visit; ``series`` and ``diagnoses`` are long tables of what the samples have.
 
     ``vocabulary`` numbers their codes and demographic values. It is there once the dataset is stored or exported.
+    If ``fitted_on`` is a SQL condition, only the samples that meet it shape vocabularies, shapes and quartiles.
     """
 
     samples: DataFrame
@@ -55,6 +57,11 @@ class Dataset:
     modalities: tuple[str, ...]
     n_buckets: int
     vocabulary: Vocabulary | None = None
+    fitted_on: str | None = None
+
+    def to_fit_on(self, rows: DataFrame) -> DataFrame:
+        """Those of any rows with a ``visit_id`` that belong to the ``fitted_on`` samples."""
+        return rows.join(self.samples.filter(self.fitted_on), "visit_id", "left_semi") if self.fitted_on else rows
 
     def collapsed(self) -> Dataset:
         """The same dataset with each series reduced to one bucket."""
@@ -64,11 +71,12 @@ class Dataset:
         """The same dataset computed once, and numbered."""
         spark = self.samples.sparkSession
         series, diagnoses = run_together(spark, lambda: stored(self.series), lambda: stored(self.diagnoses))
-        return replace(self, series=series, diagnoses=diagnoses).numbered(series, diagnoses)
+        return replace(self, series=series, diagnoses=diagnoses).numbered(*map(self.to_fit_on, (series, diagnoses)))
 
     def numbered(self, series_codes: DataFrame, diagnosis_codes: DataFrame) -> Dataset:
         """The same dataset with a vocabulary of these codes and of its samples' demographic values."""
-        vocabulary = build_vocabulary({COND: diagnosis_codes}, series_codes, self.samples, NUMBERED_ATTRIBUTES)
+        samples = self.samples.filter(self.fitted_on or "true")
+        vocabulary = build_vocabulary({COND: diagnosis_codes}, series_codes, samples, NUMBERED_ATTRIBUTES)
         return replace(self, vocabulary=vocabulary)
 
     def vocabulary_table(self) -> DataFrame:
@@ -101,18 +109,29 @@ def prepare_dataset(records: Records, study: StudySettings) -> Dataset:
     return build_dataset(features, cohort.dropna(subset=WINDOW), study.series)
 
 
+def prepare_split_dataset(records: Records, workspace: Workspace, study: StudySettings, cohort: DataFrame) -> Dataset:
+    """``prepare_dataset`` for a cohort with a ``split``. Cleaning rules are fitted, saved, and applied as saved."""
+    cohort, fitted_on = stored(with_windows(cohort, study.series)), study.split.fitted_on
+    features = prepare_features(records, cohort, study.cohort.grain, study.features, [*WINDOW, "split"], cleaned=False)
+    fit_on = {modality: rows.filter(fitted_on or "true") for modality, rows in features.items() if modality in MEASURED}
+    save_cleaning_rules(workspace, fit_on, study.features)
+    cleaned = apply_saved_rules(workspace, features, study.features)
+    return replace(build_dataset(cleaned, cohort.dropna(subset=WINDOW), study.series), fitted_on=fitted_on)
+
+
 def export_samples(dataset: Dataset, workspace: Workspace) -> Dataset:
     """Save ``labels``, ``demographics``, ``diagnoses`` and ``series``, then their ``vocabularies`` and ``shapes``."""
+    labels = [name for name in ("visit_id", "subject_id", "label", "split") if name in dataset.samples.columns]
     tables = workspace.write_all(
         {
             "series": dataset.series,
-            "labels": dataset.samples.select("visit_id", "subject_id", "label"),
+            "labels": dataset.samples.select(labels),
             "demographics": dataset.samples.select("visit_id", *DEMOGRAPHICS),
             "diagnoses": dataset.diagnoses,
         }
     )
     saved = replace(dataset, series=tables["series"], diagnoses=tables["diagnoses"])
-    inventory = Inventory.of(saved.series, saved.diagnoses)
+    inventory = Inventory.of(saved.to_fit_on(saved.series), saved.to_fit_on(saved.diagnoses))
 
     def save_vocabularies() -> Dataset:
         numbered = saved.numbered(inventory.series_codes, inventory.diagnosis_codes)

@@ -46,8 +46,12 @@ def _series(cohort: str, events: str, hours: int, size: int, gap: int = 0, last:
         FROM carried JOIN samples USING (visit_id))"""
 
 
+def icu_series(cohort: str, events: str, *window: int, **options: bool) -> str:
+    return _series(cohort, f"(SELECT *, stay_id AS visit_id FROM {events})", *window, **options)
+
+
 def _icu_series(cohort: str, *window: int, **options: bool) -> str:
-    return _series(cohort, f"(SELECT *, stay_id AS visit_id FROM {icu_features(cohort)})", *window, **options)
+    return icu_series(cohort, icu_features(cohort), *window, **options)
 
 
 def hospital_series(cohort: str, events: str, *window: int, **options: bool) -> str:

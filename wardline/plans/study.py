@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import replace
 from itertools import dropwhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.operators.cohorts import with_both_times
 from wardline.operators.metrics import SENSITIVE_ATTRIBUTES, fairness_report
 from wardline.operators.series import select_samples
+from wardline.operators.splits import apply_split
 from wardline.plans import features
-from wardline.plans.cohorts import ICU_MORTALITY, save_cohorts
-from wardline.plans.datasets import build_dataset, export_samples, read_dataset
+from wardline.plans.cohorts import save_cohorts, split_cohort
+from wardline.plans.datasets import CLEANED_ICU_MORTALITY, build_dataset, export_samples, read_dataset
 from wardline.plans.evaluation import audit_predictions
+from wardline.plans.fitted import save_fitted_model
 from wardline.plans.training import save_tabular_predictions
-from wardline.settings import (
-    MEASURED,
-    FeatureSettings,
-    ModelSettings,
-    SeriesSettings,
-    StudySettings,
-    require,
-    require_choice,
-)
+from wardline.settings import MEASURED, TESTING, TRAINING, ModelSettings, StudySettings, require, require_choice
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
 
@@ -32,12 +27,7 @@ logger = logging.getLogger(__name__)
 
 STAGES = ("cohort", "features", "cleaning", "dataset", "model", "reports")
 
-ICU_MORTALITY_STUDY = StudySettings(
-    ICU_MORTALITY,
-    FeatureSettings(outliers="clip"),
-    SeriesSettings(72, 1, gap_hours=2, fill=True),
-    ModelSettings("boosting", "aggregate", folds=5, oversample=True),
-)
+ICU_MORTALITY_STUDY = replace(CLEANED_ICU_MORTALITY, model=ModelSettings("boosting", folds=5, oversample=True))
 
 
 class Study:
@@ -45,15 +35,23 @@ class Study:
 
     To choose features by hand, ``run(until="features")``, edit the saved code lists of the ``selected`` modalities,
     and ``run()`` again. Editing them later reruns the stages that depend on them.
+
+    With a fixed ``split``, the study also saves its cleaning rules and one model, which a ``FittedStudy`` applies to
+    other records. Its feature tables then keep all units until the cleaning stage, and it reports on the test visits.
     """
 
     def __init__(self, records: Records, workspace: Workspace, settings: StudySettings) -> None:
         self.records, self.workspace, self.settings = records, workspace, settings
         self.modalities = settings.features.modalities_at(settings.cohort.grain)
-        for name, text in {"settings": settings.to_json(), "input": json.dumps(records.fingerprint())}.items():
+        self.is_split = settings.split.by is not None
+        self.fitted_on = settings.split.fitted_on if self.is_split else None
+        for name, text, read in (
+            ("settings", settings.to_json(), StudySettings.from_json),
+            ("input", json.dumps(records.fingerprint()), json.loads),
+        ):
             if workspace.find(name):
-                saved = json.loads(workspace.read_bytes(name, f"{name}.json"))
-                require(saved == json.loads(text), f"{workspace.folder} holds a study with other {name}")
+                saved = read(workspace.read_bytes(name, f"{name}.json"))
+                require(saved == read(text), f"{workspace.folder} holds a study with other {name}")
             else:
                 workspace.write_bytes(name, text.encode(), f"{name}.json")
 
@@ -98,38 +96,59 @@ class Study:
         return bool(self.workspace.find(mark)) and self.workspace.read_bytes(mark) == self._basis(stage)
 
     def _cohort(self) -> DataFrame:
-        return with_both_times(self.workspace.read(f"cohorts/{self.settings.cohort.name}/visits"))
+        visits = with_both_times(self.workspace.read(f"cohorts/{self.settings.cohort.name}/visits"))
+        return apply_split(visits, self.workspace.read("split")) if self.is_split else visits
+
+    def _to_fit_on(self, tables: features.FeatureTables) -> features.FeatureTables:
+        if not self.fitted_on:
+            return tables
+        visits = self._cohort().filter(self.fitted_on)
+        return {modality: rows.join(visits, "visit_id", "left_semi") for modality, rows in tables.items()}
 
     def _to_clean(self) -> list[str]:
         choices = self.settings.features
-        treated = () if choices.outliers == "keep" else MEASURED
+        treated = MEASURED if self.is_split or choices.outliers != "keep" else ()
         return [modality for modality in self.modalities if modality in (*choices.selected, *treated)]
 
     def _predictions(self) -> DataFrame:
-        return self.workspace.read("model/predictions")
+        return self.workspace.read("model/predictions").filter(TESTING if self.is_split else "true")
 
     def _cohort_stage(self) -> None:
-        save_cohorts(self.records, self.workspace, [self.settings.cohort])
+        (visits,) = save_cohorts(self.records, self.workspace, [self.settings.cohort]).values()
+        if self.is_split:
+            self.workspace.write("split", split_cohort(self.records, self.settings, visits).select("visit_id", "split"))
 
     def _features_stage(self) -> None:
         grain, choices = self.settings.cohort.grain, self.settings.features
-        saved = features.save_features(self.records, self.workspace, self._cohort(), grain, choices, compact=True)
-        features.save_summaries(self.workspace, saved)
+        saved = features.save_features(
+            self.records, self.workspace, self._cohort(), grain, choices, compact=True, all_units=self.is_split
+        )
+        features.save_summaries(self.workspace, self._to_fit_on(saved))
 
     def _cleaning_stage(self) -> None:
+        choices = self.settings.features
         extracted = {modality: self.workspace.read(f"features/{modality}") for modality in self._to_clean()}
-        selected = features.select_listed(self.workspace, extracted, self.settings.features)
-        (self.workspace / "cleaned").write_all(features.treat_outliers(selected, self.settings.features))
+        selected = features.select_listed(self.workspace, extracted, choices)
+        if self.is_split:
+            features.save_cleaning_rules(self.workspace, self._to_fit_on(selected), choices)
+            cleaned = features.apply_saved_rules(self.workspace, selected, choices)
+        else:
+            cleaned = features.treat_outliers(selected, choices)
+        (self.workspace / "cleaned").write_all(cleaned)
 
     def _dataset_stage(self) -> None:
         folders = {modality: "cleaned" if modality in self._to_clean() else "features" for modality in self.modalities}
         events = {modality: self.workspace.read(f"{folder}/{modality}") for modality, folder in folders.items()}
-        samples = select_samples(self._cohort(), self.settings.series)
-        export_samples(build_dataset(events, samples, self.settings.series), self.workspace / "dataset")
+        dataset = build_dataset(events, select_samples(self._cohort(), self.settings.series), self.settings.series)
+        export_samples(replace(dataset, fitted_on=self.fitted_on), self.workspace / "dataset")
 
     def _model_stage(self) -> None:
         dataset = read_dataset(self.workspace / "dataset", self.settings)
-        save_tabular_predictions(dataset, self.settings.model, self.workspace / "model")
+        if self.is_split:
+            predictions = save_fitted_model(dataset, self.settings.model, self.workspace)
+            self.workspace.write("model/predictions", predictions.filter(f"NOT {TRAINING} AND prob IS NOT NULL"))
+        else:
+            save_tabular_predictions(dataset, self.settings.model, self.workspace / "model")
 
     def _reports_stage(self) -> None:
         audit_predictions(self.workspace / "reports", self._predictions())

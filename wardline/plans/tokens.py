@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardline.execution import run_together, stored
+from wardline.execution import broadcast_if_small, run_together, stored
 from wardline.functions.literals import position_among
 from wardline.operators import tokens
-from wardline.operators.splits import ordered_split
+from wardline.operators.splits import SPLITS, apply_split, ordered_split
 from wardline.operators.summaries import population_breakdown
 from wardline.operators.vocabulary import ITEM_NUMBER, Vocabulary
 from wardline.plans import datasets
+from wardline.plans.cohorts import build_cohort, split_cohort
 from wardline.plans.datasets import Dataset
 from wardline.plans.model_inputs import raw_dataset
-from wardline.settings import CHART, COND, DEMOGRAPHICS
+from wardline.settings import CHART, COND, DEMOGRAPHICS, ICU, MODALITIES, FeatureSettings, SplitSettings
 from wardline.sources.records import Records
 from wardline.sources.workspace import Workspace
 
@@ -24,7 +28,8 @@ class Tokenized:
     """The steps from a dataset to padded token sequences. Each is computed when first needed, and only once.
 
     With several modalities, codes are prefixed by theirs to keep the tokens apart, and a bucket lists the modalities
-    in the dataset's order.
+    in the dataset's order. The rules, which are ``edges``, ``vocabulary`` and ``categories``, are fitted on the
+    samples that the dataset is ``fitted_on``, unless saved ones are taken with ``use_rules``.
     """
 
     def __init__(self, dataset: Dataset, max_length: int | None = tokens.MAX_LENGTH) -> None:
@@ -33,7 +38,22 @@ class Tokenized:
         rank = position_among(dataset.modalities, "modality")
         place = f"struct({rank} AS modality, {ITEM_NUMBER} AS number, code) AS place"
         self.cells = stored(tokens.token_cells(dataset.series.selectExpr("visit_id", place, code, "bucket", "value")))
-        self.edges = tokens.quantile_edges(self.cells)
+
+    def save_rules(self, workspace: Workspace) -> None:
+        categories, vocabulary = run_together(workspace.spark, lambda: self.categories, lambda: self.vocabulary)
+        rules = {"edges": self.edges, "vocabulary": vocabulary, "categories": categories.table}
+        workspace.write_stage("token_rules", rules)
+
+    def use_rules(self, workspace: Workspace) -> Tokenized:
+        """Tokenise by the rules that ``save_rules`` left in a workspace, for this dataset or another."""
+        self.edges = broadcast_if_small(workspace.read("token_rules/edges"))
+        self.vocabulary = workspace.read("token_rules/vocabulary")
+        self.categories = Vocabulary.from_table(workspace.read("token_rules/categories"))
+        return self
+
+    @cached_property
+    def edges(self) -> DataFrame:
+        return tokens.quantile_edges(self.dataset.to_fit_on(self.cells))
 
     @property
     def value_tokens(self) -> DataFrame:
@@ -41,16 +61,16 @@ class Tokenized:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return tokens.token_vocabulary(self.dataset.diagnoses, self.edges)
+        return tokens.token_vocabulary(self.dataset.to_fit_on(self.dataset.diagnoses), self.edges)
 
     @cached_property
     def categories(self) -> Vocabulary:
-        return tokens.token_categories(self.dataset.samples)
+        return tokens.token_categories(self.dataset.to_fit_on(self.dataset.samples))
 
     @cached_property
     def sequences(self) -> DataFrame:
         data = self.dataset
-        samples = data.samples.select("visit_id", "label", *DEMOGRAPHICS)
+        samples = data.samples.select("visit_id", "label", *DEMOGRAPHICS, *{"split"} & {*data.samples.columns})
         return tokens.token_sequences(
             self.value_tokens, data.diagnoses, samples, self.vocabulary, data.n_buckets, self.max_length
         )
@@ -122,3 +142,38 @@ def icu_token_sequences(
     dataset = datasets.prepare_dataset(Records(spark, data_dir), datasets.ICU_MORTALITY)
     sequences = save_token_sequences(dataset, Workspace(spark, output_dir), max_length)
     return sequences.withColumnRenamed("visit_id", "stay_id")
+
+
+def train_fitted_token_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    split: SplitSettings | DataFrame = SplitSettings("order"),
+    modalities: Sequence[str] = MODALITIES[ICU],
+    max_length: int = tokens.MAX_LENGTH,
+) -> DataFrame:
+    """Save ICU mortality token sequences whose units, bounds, quartiles and vocabulary come from training stays alone.
+
+    Held-out stays then leak nothing into a transformer's training input; what only they have becomes ``UNK``. ``split``
+    may also be a table that gives each ``visit_id`` its ``split``. Saves the rules, each split's sequences shorter than
+    ``max_length`` as ids, and a report of who is too long. Returns all sequences whole.
+    """
+    records, workspace = Records(spark, data_dir), Workspace(spark, output_dir)
+    study = replace(datasets.ICU_MORTALITY, features=FeatureSettings(tuple(modalities), outliers="clip"))
+    if isinstance(split, SplitSettings):
+        study = replace(study, split=split)
+        cohort = split_cohort(records, study)
+    else:
+        cohort = apply_split(build_cohort(records, study.cohort), split)
+    tokenized = Tokenized(datasets.prepare_split_dataset(records, workspace, study, cohort), max_length=None)
+    tokenized.save_rules(workspace)
+
+    sequences = stored(tokenized.use_rules(workspace).sequences.selectExpr("*", f"size(tokens) < {max_length} AS kept"))
+    kept = tokens.repeat_demographics(sequences.filter("kept").drop("token_names", "kept"), tokenized.categories)
+    counts = (F.expr("count_if(kept) AS n_kept"), F.expr("count_if(NOT kept) AS n_too_long"))
+    run_together(
+        spark,
+        lambda: workspace.write_stage("token_sequences", {name: kept.filter(f"split = {name!r}") for name in SPLITS}),
+        lambda: workspace.write_csv("token_population", sequences.groupBy("split", "label").agg(*counts)),
+    )
+    return sequences.selectExpr("visit_id AS stay_id", "split", "label", "token_names AS tokens", "kept")

@@ -1,6 +1,9 @@
 """The token jobs' results in plain DuckDB SQL."""
 
-from wardline.plans.features_sql import percentiles
+from wardline.plans.cohorts_sql import ICU_DEATHS
+from wardline.plans.curation_sql import TRAIN_FITTED_CLEANING
+from wardline.plans.datasets_sql import icu_series
+from wardline.plans.features_sql import icu_features, percentiles, seconds
 from wardline.plans.model_inputs_sql import raw_cells
 from wardline.plans.sampling_sql import ordered_split
 
@@ -64,3 +67,29 @@ PADDED_TOKEN_SEQUENCES = f"""
     SELECT stay_id, label, split, list_resize(ids, longest, 0) AS tokens, {_REPEATED_LISTS}, positions,
            [earlier % 2 FOR earlier IN positions] AS segments
     FROM kept JOIN numbered USING (stay_id) JOIN counted USING (stay_id)"""
+
+TRAIN_FITTED_TOKEN_SEQUENCES = f"""
+    WITH stays AS MATERIALIZED (SELECT *, {ordered_split("stay_id")} AS split FROM {ICU_DEATHS}),
+    samples AS (FROM stays WHERE hours >= 74),
+    extracted AS MATERIALIZED (
+        FROM {icu_features(ICU_DEATHS)} WHERE modality <> 'CHART'
+        UNION ALL SELECT stay_id, 'CHART', itemid::VARCHAR, {seconds("charttime")}, NULL, valuenum, NULL, NULL
+        FROM ({TRAIN_FITTED_CLEANING}) JOIN {ICU_DEATHS} USING (stay_id)),
+    rounded AS MATERIALIZED (
+        SELECT stay_id, split, modality || '_' || code AS itemid, bucket, round(value, 9) AS mean,
+               [list_position(['MEDS', 'PROC', 'OUT', 'CHART'], modality), code::BIGINT] AS place
+        FROM {icu_series(ICU_DEATHS, "extracted", 72, 1, 2)} JOIN samples USING (visit_id) WHERE mean <> 0),
+    roots AS (SELECT DISTINCT stay_id, split, code FROM extracted JOIN samples USING (stay_id) WHERE modality = 'COND'),
+    places AS (
+        SELECT stay_id, bucket, place, '' AS code,
+               CASE WHEN cuts IS NULL THEN 'UNK' WHEN cuts[1] = cuts[5] THEN 'dyn_' || itemid
+                    ELSE itemid || '_' || len(list_distinct(
+                        [cut FOR cut IN cuts IF cut > cuts[1] AND cut < least(cuts[5], mean)])) END AS token
+        FROM rounded
+        LEFT JOIN {percentiles("(FROM rounded WHERE split = 'train')", "mean", (0, 25, 50, 75, 100))} USING (itemid)
+        UNION ALL SELECT stay_id, -2, NULL, '', 'CLS' FROM samples
+        UNION ALL SELECT stay_id, -1, [0], code, if(bool_or(split = 'train') OVER (PARTITION BY code), code, 'UNK')
+        FROM roots
+        UNION ALL SELECT stay_id, unnest(range(-1, 72)), NULL, '', 'SEP' FROM samples)
+    SELECT stay_id, split, label, list(token ORDER BY bucket, place NULLS LAST, code) AS tokens, count(*) < 512 AS kept
+    FROM places JOIN samples USING (stay_id) GROUP BY stay_id, split, label"""

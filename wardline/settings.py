@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 
 ICU, HOSPITAL = "icu", "hospital"
 COND, MEDS, PROC, OUT, CHART, LAB = "COND", "MEDS", "PROC", "OUT", "CHART", "LAB"
@@ -20,6 +20,9 @@ DEMOGRAPHICS = ("age", *CATEGORIES)
 # ICD-10 roots of heart failure, coronary artery disease, chronic kidney disease and COPD.
 CHRONIC_DISEASES = ("I50", "I25", "N18", "J44")
 
+# SQL conditions for the visits on either side of a fixed split.
+TRAINING, TESTING = "split = 'train'", "split = 'test'"
+
 LEARNERS = ("logistic", "forest", "boosting", "categorical_boosting")
 
 
@@ -180,6 +183,32 @@ class ModelSettings:
         return "subject_id" if self.split_by == "patient" else "visit_id"
 
 
+@dataclass(frozen=True)
+class SplitSettings:
+    """A fixed division of the cohort, which takes the place of the model's folds and yields one model to keep.
+
+    ``by`` ``order`` gives 70, 10 and 20 percent of the visits to training, validation and testing in the order of their
+    ids, and ``random`` gives them those shares of the patients. ``year`` tests on the patients whose anchor years begin
+    in ``test_from`` or later. With ``training_only``, held-out visits shape nothing: units, outlier bounds, summaries,
+    vocabularies and quartiles are all fitted on the training visits.
+    """
+
+    by: str | None = None
+    test_from: int = 2017
+    seed: int = 0
+    training_only: bool = True
+
+    def __post_init__(self) -> None:
+        require_choice("by", self.by, (None, "order", "random", "year"))
+        require_choice("training_only", self.training_only, (True, False))
+        require(isinstance(self.test_from, int), "test_from must be a year")
+
+    @property
+    def fitted_on(self) -> str | None:
+        """The condition for the visits of a split cohort that rules are fitted on, or None for all."""
+        return TRAINING if self.training_only else None
+
+
 @dataclass(frozen=True)
 class StudySettings:
     """Everything needed to repeat a study."""
@@ -188,6 +217,7 @@ class StudySettings:
     features: FeatureSettings = field(default_factory=FeatureSettings)
     series: SeriesSettings = field(default_factory=SeriesSettings)
     model: ModelSettings = field(default_factory=ModelSettings)
+    split: SplitSettings = field(default_factory=SplitSettings)
 
     def __post_init__(self) -> None:
         timed = set(self.features.modalities_at(self.cohort.grain)) - {COND}
@@ -199,7 +229,7 @@ class StudySettings:
     @classmethod
     def from_json(cls, text: str) -> StudySettings:
         """Read settings as ``to_json`` writes them. Anything left out takes its default; unknown names fail."""
-        kinds = dict(cohort=CohortSettings, features=FeatureSettings, series=SeriesSettings, model=ModelSettings)
+        kinds = {section.name: section.default_factory for section in fields(cls)}
         sections = {}
         for section, values in json.loads(text).items():
             require_choice("a section", section, kinds)
