@@ -3,12 +3,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import by_id, documents, prose, read_rows, words
 from tests.support import frame
-from wardline.llm import jobs
-from wardline.llm.decontamination import WINDOWS_AT_ONCE, HammingIndex, find_leaks
+from wardline.llm import decontamination, jobs
+from wardline.llm.decontamination import WINDOWS_AT_ONCE, ItemIndex, LeakCriteria, find_leaks
+from wardline.llm.hamming import HammingIndex
 
 
 def benchmark(spark, texts):
@@ -19,7 +21,7 @@ def shingles(text):
     return Counter(zip(*(words(text)[shift:] for shift in range(5))))
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 11, 12, 23])
+@pytest.mark.parametrize("radius", [0, 3, 6, 11, 12, 15, 23])
 def test_the_multi_index_finds_every_fingerprint_within_the_radius(radius):
     draw = np.random.default_rng(radius)
     stored = draw.integers(0, 2**64, 300, np.uint64)
@@ -100,3 +102,64 @@ def test_edited_items_get_their_exact_weighted_similarity_in_any_number_of_block
         product = sum(weight * b.get(shingle, 0) for shingle, weight in a.items())
         cosine = pytest.approx(product / math.hypot(*a.values()) / math.hypot(*b.values()))
         assert [(leak["item_id"], leak["similarity"]) for leak in result[key]["leaks"]] == [(key, cosine)]
+
+
+def index_of(items):
+    shared = pa.nulls(len(items), pa.list_(pa.struct({"shingle": pa.int64(), "weight": pa.float64()})))
+    return ItemIndex(pa.table({"item_id": range(len(items)), "text": items, "shared": shared}), 1.0, LeakCriteria())
+
+
+def test_by_default_every_leak_comes_from_the_tables_which_list_few_fingerprints(monkeypatch):
+    items = [prose(f"item{n}", 50) for n in range(200)]
+    index, texts = index_of(items), pa.array([items[0], " ".join(words(items[1])[:40]), f"a {items[2]} b"])
+    assert [[leak[0] for leak in own] for own in index.find(texts)] == [[0], [1], [2]]
+    (stretches,) = index.stretches.values()
+    probes = np.random.default_rng(0).integers(0, 2**64, 1000, np.uint64)
+    listed = sum(len(found) for _, found in stretches.indexes[0].candidates(probes))
+    assert len(stretches.indexes) == 4 and listed < 0.05 * len(probes) * len(stretches.items)
+    monkeypatch.setattr(HammingIndex, "candidates", lambda *_: [])
+    assert index.find(texts) == [[], [], []]
+
+
+@pytest.mark.parametrize("length", [30, 60, 300, 2000])
+def test_items_of_any_length_are_found_just_above_the_threshold(length):
+    items, texts, edits = [prose(f"item{n}", length) for n in range(40)], [], (length - 4) // 26
+    for n, item in enumerate(items):
+        places = 4 + 5 * np.random.default_rng(n).choice((length - 8) // 5, edits, replace=False)
+        edited = ["edited" if place in places else word for place, word in enumerate(words(item))]
+        texts.append(" ".join([prose(n, 30), *edited, prose(-n, 30)]))
+    cosine = 1 - 5 * edits / (length - 4)
+    found = [[(leak[0], leak[-1]) for leak in own] for own in index_of(items).find(pa.array(texts))]
+    assert 0.8 <= cosine < 0.85 and found == [[(n, pytest.approx(cosine))] for n in range(40)]
+
+
+def test_the_sweep_counts_repeated_shingles_like_a_comparison_at_every_word():
+    items = [prose(n, 30, vocabulary=2) + " ha" * 20 for n in range(10)]
+    texts = [f"{prose(-n, 9, 2)} {item[6:]} ha ha ha {prose(n, n, 2)}" for n, item in enumerate(items)]
+    for n, own in enumerate(index_of(items).find(pa.array(texts))):
+        assert n in [leak[0] for leak in own]
+        assert [leak[-1] for leak in own] == pytest.approx([best_cosine(items[leak[0]], texts[n]) for leak in own])
+
+
+@pytest.mark.parametrize("item, times", [(prose("long", 20_000), 1), ("ha ho " * 500, 100)], ids=["long", "repetitive"])
+def test_verification_reads_each_shingle_only_a_few_times(monkeypatch, item, times):
+    index, swept = index_of([item]), []
+    sweep = index.similarities
+    monkeypatch.setattr(index, "similarities", lambda *given: swept.append(len(given[1])) or sweep(*given))
+    assert index.find(pa.array([f"{item} " * times])) == [[(0, 0, len(words(item)), 1)]]
+    assert sum(swept) < 3 * times * len(words(item))
+
+
+def test_an_item_at_the_end_of_twenty_megabytes_is_found():
+    item = prose("item", 40)
+    assert index_of([item]).find(pa.array(["filler " * 3_000_000 + item])) == [[(0, 3_000_000, 3_000_040, 1)]]
+
+
+def test_a_benchmark_of_many_blocks_never_copies_the_corpus(spark, monkeypatch):
+    saved, store = [], decontamination.stored
+    monkeypatch.setattr(decontamination, "stored", lambda rows: saved.append(store(rows)) or saved[-1])
+    items = [prose(f"item{n}", 30) for n in range(6)]
+    docs = documents(spark, [f"corpus {items[0]} {items[5]} {items[3]}"] * 2 + ["corpus", None])
+    result = by_id(find_leaks(docs, benchmark(spark, items), block_bytes=1024))
+    assert [[leak["item_id"] for leak in result[n]["leaks"]] for n in range(4)] == [[0, 3, 5], [0, 3, 5], [], []]
+    assert len(saved) > 3 and not any("corpus" in str(rows.collect()) for rows in saved)

@@ -1,24 +1,23 @@
 """Finding benchmark items in documents by the SimHash fingerprints of item-sized windows.
 
-A window of every item size slides over each document, one word at a time. Its fingerprint is matched with all
-the items' fingerprints within a Hamming radius, by a multi-index (Norouzi et al., 2012) if the radius is small. Each
-hit is then verified by the exact similarity of the item and the stretch of the document that it would cover.
+A window of every item size slides over each document, one word at a time and out over both its ends. A multi-index
+gives all items whose fingerprint lies within a Hamming radius of the window's. Around each such hit, the exact
+similarity of the item and the document is then worked out for every alignment, in one linear sweep.
 
 Items of similar length share one window size, and are indexed by stretches of that size that together cover them.
-That keeps the number of sizes logarithmic, and a verbatim copy still has a window at distance zero.
+That keeps the number of sizes logarithmic, and a verbatim copy still has a window at distance zero. An edited copy may
+fall outside the radius by chance, so there are several independent fingerprints, each with its own index.
 
-The radius follows from the similarity asked for, and is so wide that unrelated windows often fall within it. Shingles
-rule those out: a window is looked up only if it has one of the benchmark's, and a hit is verified only if it has one
-of the item's telltales, a set of shingles that no leak can lack entirely.
+A window that has no shingle of the whole benchmark has the similarity zero with every stretch, and is not looked up.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +29,21 @@ from pyspark.sql import functions as F
 from wardline.execution import stored
 from wardline.llm import ragged
 from wardline.llm.columns import carried, named
+from wardline.llm.hamming import MAX_WINDOW, HammingIndex, RunningVotes, chance_beyond
 from wardline.llm.tasks import annotate
-from wardline.llm.words import ALPHANUMERIC, Words, hash_tuples, shifted
+from wardline.llm.words import ALPHANUMERIC, Words, hash_tuples, mix, shifted
 
-BLOCKS, BLOCK_BITS = 4, 16
-MAX_TABLED_FLIPS = 2
+PLACES_AT_ONCE = 1024
 WINDOWS_AT_ONCE = 4096
-PAIRS_AT_ONCE = 1 << 18
 SIEVE_BITS = 22
-BENCHMARK_BLOCK_BYTES = 1 << 20
 
-# Window sizes in shingles: odd, so that votes never tie; about a quarter apart; and small enough to count in a byte.
-WINDOW_SIZES = np.unique(np.geomspace(1, 255, 26).astype(np.int64) | 1)
+# A short item's tables are as large as a longer one's, so it counts as this many bytes of a block.
+BENCHMARK_BLOCK_BYTES, MIN_ITEM_BYTES = 1 << 20, 512
 
-_LEAKS = "array<struct<item_id: long, start: long, end: long, similarity: double>>"
+# Window sizes in shingles: odd, so that votes never tie, and about a quarter apart.
+WINDOW_SIZES = np.unique(np.geomspace(1, MAX_WINDOW, 26).astype(np.int64) | 1)
+
+_LEAKS = "leaks array<struct<item_id: long, start: long, end: long, similarity: double>>"
 
 
 @dataclass(frozen=True)
@@ -51,214 +51,168 @@ class LeakCriteria:
     """A leak is a stretch of a document whose cosine similarity to an item is at least ``min_similarity``.
 
     The cosine compares counts of shingles, weighted by their inverse document frequency among the items, so
-    instructions that many items share count for little.
+    instructions that many items share count for little. Shingles are told apart by 64-bit hashes. ``max_miss`` is the
+    chance that a window at just that similarity lies beyond the ``radius`` in all its fingerprints.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
+    radius: int = 15
+    max_miss: float = 0.005
 
     @property
-    def radius(self) -> int:
-        """The mean distance of fingerprints at ``min_similarity`` plus three standard deviations: 23 bits for 0.8."""
-        bits, differing = BLOCKS * BLOCK_BITS, math.acos(self.min_similarity) / math.pi
-        return math.ceil(bits * differing + 3 * math.sqrt(bits * differing * (1 - differing)))
+    def fingerprints(self) -> int:
+        """How many independent fingerprints that takes: four by default."""
+        miss = chance_beyond(self.radius, self.min_similarity)
+        return math.ceil(math.log(self.max_miss, miss)) if miss > self.max_miss else 1
 
 
-def _split(texts: pa.Array) -> Words:
-    return Words.split(pc.utf8_lower(texts), ALPHANUMERIC)
+class _Shingles(NamedTuple):
+    """The hash of the shingle at each word. Those of text ``i`` lie from ``firsts[i]`` to ``ends[i]``."""
 
+    hashes: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
 
-def _running_votes(hashes: np.ndarray) -> np.ndarray:
-    """Running counts of each bit, eight to an integer. They overflow, but differences below 256 come out right."""
-    votes = np.zeros((len(hashes) + 1, 8), np.uint64)
-    np.cumsum(np.unpackbits(hashes.view(np.uint8)).view(np.uint64).reshape(-1, 8), axis=0, out=votes[1:])
-    return votes
+    @classmethod
+    def of(cls, texts: pa.Array, size: int) -> _Shingles:
+        words = Words.split(pc.utf8_lower(texts), ALPHANUMERIC)
+        firsts = words.bounds[:-1]
+        return cls(hash_tuples(shifted(words.hashes(), size)), firsts, np.maximum(words.bounds[1:] - size + 1, firsts))
 
+    def all(self) -> np.ndarray:
+        return self.hashes[ragged.ranges(self.firsts, self.ends - self.firsts)]
 
-def _window_prints(votes: np.ndarray, size: int) -> np.ndarray:
-    return np.packbits((votes[size:] - votes[:-size]).view(np.uint8) > size // 2).view(np.uint64)
 
+class _Stretches(NamedTuple):
+    """The stretches of one size: the item of each, its offset in that item, and an index for every fingerprint."""
 
-class HammingIndex:
-    """Finds all stored fingerprints within a radius.
+    items: np.ndarray
+    offsets: np.ndarray
+    indexes: list[HammingIndex]
+
+
+def _copies(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.searchsorted(ordered, wanted, "right") - np.searchsorted(ordered, wanted)
 
-    Such a fingerprint differs in at most ``radius // BLOCKS`` bits in one of its blocks. Every stored one is entered
-    under all block values that close to its own, so a search reads a single table entry for each block. Beyond
-    ``MAX_TABLED_FLIPS`` bits that takes thousands of entries each and rules out little, so all pairs are compared.
-    """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        self._tabled = radius // BLOCKS <= MAX_TABLED_FLIPS
-        if not self._tabled:
-            return
-        flips = np.flatnonzero(np.bitwise_count(np.arange(1 << BLOCK_BITS)) <= radius // BLOCKS)
-        keys = (self._keys(fingerprints)[:, None] ^ flips).ravel()
-        self._entries = (np.argsort(keys, kind="stable") // (BLOCKS * len(flips))).astype(np.int32)
-        sizes = np.bincount(keys, minlength=BLOCKS << BLOCK_BITS)
-        self._filled, self._bounds = sizes > 0, ragged.bounds_of(sizes).astype(np.int32)
-
-    @staticmethod
-    def _keys(fingerprints: np.ndarray) -> np.ndarray:
-        keys = fingerprints.view(np.uint16).astype(np.int64)
-        for block in range(1, BLOCKS):
-            keys[block::BLOCKS] += block << BLOCK_BITS
-        return keys
-
-    def _compare_all(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        count, pairs = len(self._fingerprints), [np.empty(0, np.int64)]
-        for part in ragged.portions(np.full(len(probes), count), PAIRS_AT_ONCE):
-            near = np.bitwise_count(probes[part, None] ^ self._fingerprints) <= self._radius
-            pairs.append(part.start * count + np.flatnonzero(near))
-        return np.divmod(np.concatenate(pairs), count)
-
-    def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions of probes and of stored fingerprints within the radius. A pair may come more than once."""
-        if not self._tabled:
-            return self._compare_all(probes)
-        keys = self._keys(probes)
-        hits = np.flatnonzero(self._filled.take(keys))
-        keys = keys.take(hits)
-        starts = self._bounds.take(keys)
-        sizes = self._bounds.take(keys + 1) - starts
-        asked, found = np.repeat(hits // BLOCKS, sizes), self._entries.take(ragged.ranges(starts, sizes))
-        near = np.flatnonzero(np.bitwise_count(probes.take(asked) ^ self._fingerprints.take(found)) <= self._radius)
-        return asked[near], found[near]
-
-
-def _shingles(words: Sequence[bytes], size: int) -> list[bytes]:
-    return [b" ".join(shingle) for shingle in zip(*shifted(words, size))]
-
-
-def _words_between(words: Words, first: int, end: int) -> list[bytes]:
-    spans = zip(words.starts[first:end].tolist(), words.ends[first:end].tolist())
-    return [words.data[start:stop] for start, stop in spans]
+def _running(values: np.ndarray) -> np.ndarray:
+    return np.cumsum(np.append(0, values), dtype=np.longdouble)
 
 
 class ItemIndex:
     """The fingerprints and weighted shingles of a block of items, as ``weigh_items`` returns them."""
 
     def __init__(self, items: pa.Table, rarest_weight: float, criteria: LeakCriteria) -> None:
-        self._criteria, self._rarest_weight = criteria, rarest_weight
-        self._ids = items["item_id"].to_pylist()
-        self._weights = {entry["shingle"]: entry["weight"] for entry in pc.list_flatten(items["shared"]).to_pylist()}
-        self._words = words = _split(items["text"].combine_chunks())
-        hashes = hash_tuples(shifted(words.hashes(), criteria.shingle_words))
-        self._known = np.unique(hashes[words.windows(criteria.shingle_words)[0]])
-        self._sieve = np.zeros(1 << SIEVE_BITS, bool)
-        self._sieve[self._known >> 64 - SIEVE_BITS] = True
-        places = np.fromiter((place for item in range(len(items)) for place in self._telltales_of(item)), np.int64)
-        places = places[np.argsort(hashes[places])]
-        self._telltales, self._telltale_items = hashes[places], words.text_of(places)
-        votes = _running_votes(hashes)
-        lengths = words.counts - criteria.shingle_words + 1
-        classes = np.searchsorted(WINDOW_SIZES, lengths, "right") - 1
-        self._by_size = {}
+        self._criteria, self._ids = criteria, items["item_id"].to_pylist()
+        self._items = _Shingles.of(items["text"].combine_chunks(), criteria.shingle_words)
+        self._lengths, self._known = self._items.ends - self._items.firsts, np.unique(self._items.all())
+        shared, weights = (field.to_numpy() for field in items["shared"].combine_chunks().flatten().flatten())
+        self._shared, once_each = np.unique(shared.view(np.uint64), return_index=True)
+        self._squared_weights = np.append(weights[once_each], rarest_weight) ** 2
+
+    def _votes(self, hashes: np.ndarray) -> list[RunningVotes]:
+        return [RunningVotes(mix(hashes + number)) for number in range(self._criteria.fingerprints)]
+
+    @cached_property
+    def _sieve(self) -> np.ndarray:
+        return np.bincount((self._known >> 64 - SIEVE_BITS).view(np.int64), minlength=1 << SIEVE_BITS) > 0
+
+    @cached_property
+    def stretches(self) -> dict[int, _Stretches]:
+        """The tables by window size. They are much larger than the items, so each worker builds its own."""
+        votes, classes = self._votes(self._items.hashes), np.searchsorted(WINDOW_SIZES, self._lengths, "right") - 1
+        by_size = {}
         for number in np.unique(classes[classes >= 0]):
             size, members = int(WINDOW_SIZES[number]), np.flatnonzero(classes == number)
-            stretches = -(-lengths[members] // size)
-            owners = np.repeat(members, stretches)
-            offsets = np.minimum(size * ragged.ranges(0, stretches), lengths[owners] - size)
-            prints = _window_prints(votes, size)[words.bounds[owners] + offsets]
-            self._by_size[size] = HammingIndex(prints, criteria.radius), owners, offsets
-
-    def _telltales_of(self, item: int) -> Iterator[int]:
-        """Where an item's heaviest shingles start, so many that all its others cannot reach ``min_similarity``."""
-        first, end = self._words.bounds[item : item + 2].tolist()
-        shingles = _shingles(_words_between(self._words, first, end), self._criteria.shingle_words)
-        places = {shingle: place for place, shingle in enumerate(shingles, first)}
-        (vector, norm), left = self._vector(self._words, first, end), 1.0
-        for shingle in sorted(vector, key=vector.get, reverse=True):
-            if left < self._criteria.min_similarity**2 - 1e-9:
-                return
-            left -= (vector[shingle] / norm) ** 2
-            yield places[shingle]
-
-    def _known_places(self, hashes: np.ndarray) -> np.ndarray:
-        places = np.flatnonzero(self._sieve.take((hashes >> 64 - SIEVE_BITS).view(np.int64)))
-        return places[self._known.take(np.searchsorted(self._known, hashes[places]), mode="clip") == hashes[places]]
-
-    def _near(self, hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Items, and the words at which they would start, for the windows over ``known`` places near a stretch."""
-        for begin in range(0, len(hashes), WINDOWS_AT_ONCE):
-            votes = _running_votes(hashes[begin : begin + WINDOWS_AT_ONCE + max(self._by_size)])
-            for size, (index, owners, offsets) in self._by_size.items():
-                prints = _window_prints(votes[: WINDOWS_AT_ONCE + size], size)
-                starts = begin + np.arange(len(prints))
-                starts = starts[np.searchsorted(known, starts) < np.searchsorted(known, starts + size)]
-                asked, found = index.search(prints[starts - begin])
-                yield owners[found], starts[asked] - offsets[found]
-
-    def _alignments(self, hashes: np.ndarray, known: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(item, word at which it would start) for the places in one text that are worth verifying."""
-        firsts, ends = (np.searchsorted(self._telltales, hashes[known], side) for side in ("left", "right"))
-        told, places = self._telltale_items[ragged.ranges(firsts, ends - firsts)], np.repeat(known, ends - firsts)
-        if not len(told):
-            return
-        lengths = self._words.counts - self._criteria.shingle_words + 1
-        sightings = np.sort(told * len(hashes) + places)
-        for items, starts in self._near(hashes, known):
-            span = items * len(hashes) + np.clip([starts, starts + lengths[items]], 0, len(hashes))
-            sighted = np.less(*np.searchsorted(sightings, span))
-            yield from zip(items[sighted].tolist(), starts[sighted].tolist())
-        # An item that reaches over an end of the text may have no whole window there, so it needs no fingerprint.
-        told, places = np.divmod(sightings, len(hashes))
-        runs = ragged.run_bounds(told)
-        for item, first, last in zip(told[runs[:-1]].tolist(), places[runs[:-1]], places[runs[1:] - 1]):
-            yield from ((item, start) for start in range(first - lengths[item] + 1, 0))
-            yield from ((item, start) for start in range(len(hashes) - lengths[item] + 1, last + 1))
-
-    def _candidates(self, words: Words) -> Iterator[tuple[int, int, int]]:
-        """(text, item, word at which the item would start), in that order."""
-        hashes = hash_tuples(shifted(words.hashes(), self._criteria.shingle_words))
-        known = self._known_places(hashes)
-        for text in np.unique(words.text_of(known)).tolist():
-            origin, end = int(words.bounds[text]), words.bounds[text + 1] - self._criteria.shingle_words + 1
-            own = known[slice(*np.searchsorted(known, [origin, end]))] - origin
-            for item, start in sorted(set(self._alignments(hashes[origin:end], own))):
-                yield text, item, origin + start
-
-    def _vector(self, words: Words, first: int, end: int) -> tuple[dict[bytes, float], float]:
-        counts = Counter(_shingles(_words_between(words, first, end), self._criteria.shingle_words))
-        vector = {shingle: count * self._weights.get(shingle, self._rarest_weight) for shingle, count in counts.items()}
-        return vector, math.hypot(*vector.values())
-
-    def find(self, texts: pa.Array) -> list[list[dict]]:
-        """For each text, the best and then earliest verified place of every item that it holds."""
-        words, item_vectors = _split(texts), {}
-        leaks: list[dict[int, dict]] = [{} for _ in range(len(texts))]
-        for text, item, start in self._candidates(words):
-            origin, limit = words.bounds[text : text + 2].tolist()
-            first, end = max(start, origin), min(start + int(self._words.counts[item]), limit)
-            if item not in item_vectors:
-                item_vectors[item] = self._vector(self._words, *self._words.bounds[item : item + 2])
-            (wanted, wanted_norm), (present, norm) = item_vectors[item], self._vector(words, first, end)
-            product = sum(weight * wanted.get(shingle, 0) for shingle, weight in present.items())
-            similarity = round(product / (norm * wanted_norm), 12) if product else 0.0
-            best = leaks[text].get(item, {"similarity": -1})["similarity"]
-            if similarity >= self._criteria.min_similarity and similarity > best:
-                place = {"start": first - origin, "end": end - origin}
-                leaks[text][item] = {"item_id": self._ids[item], **place, "similarity": similarity}
-        return [list(own.values()) for own in leaks]
-
-
-def _distinct_shingles(texts: pa.Array, size: int) -> list:
-    words = _split(texts)
-    spans = zip(words.bounds, words.bounds[1:])
-    return [[sorted(set(_shingles(_words_between(words, first, end), size))) for first, end in spans]]
+            counts = -(-self._lengths[members] // size)
+            items = np.repeat(members, counts)
+            offsets = np.minimum(size * ragged.ranges(0, counts), self._lengths[items] - size)
+            firsts = self._items.firsts[items] + offsets
+            indexes = [HammingIndex(own.fingerprints(firsts, firsts + size), self._criteria.radius) for own in votes]
+            by_size[size] = _Stretches(items, offsets, indexes)
+        return by_size
+
+    def _hits(self, docs: _Shingles, places: np.ndarray) -> Iterator[np.ndarray]:
+        """(text, item, shingle at which the item would start) for the hits of all windows over these places."""
+        texts, reach = np.searchsorted(docs.ends, places, "right"), max(self.stretches)
+        spans = np.minimum(np.diff(places, prepend=-2 * reach), 2 * reach)
+        covered = ragged.ranges(places + reach - spans, spans)
+        votes = self._votes(docs.hashes.take(covered, mode="clip"))
+        gaps = np.where(ragged.changes(texts), reach, spans)
+        for size, (items, offsets, indexes) in self.stretches.items():
+            counts = np.minimum(gaps, size)
+            starts, owners = ragged.ranges(places - counts + 1, counts), np.repeat(texts, counts)
+            edges = np.searchsorted(covered, np.clip([starts, starts + size], docs.firsts[owners], docs.ends[owners]))
+            asked, found = np.hstack([index.search(own.fingerprints(*edges)) for own, index in zip(votes, indexes)])
+            yield np.stack([owners[asked], items[found], starts[asked] - offsets[found]])
+
+    def _candidates(self, docs: _Shingles) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first and last alignment) of the runs within one item length of a hit."""
+        places = np.flatnonzero(self._sieve.take((docs.hashes >> 64 - SIEVE_BITS).view(np.int64)))
+        in_a_text = np.searchsorted(docs.firsts, places, "right") > np.searchsorted(docs.ends, places, "right")
+        places = places[in_a_text & (_copies(self._known, docs.hashes[places]) > 0)]
+        runs = {}
+        for start in range(0, len(places), PLACES_AT_ONCE):
+            texts, items, at = np.hstack(list(self._hits(docs, places[start : start + PLACES_AT_ONCE])))
+            for text, item, step in set(zip(texts.tolist(), items.tolist(), (at // self._lengths[items]).tolist())):
+                length = int(self._lengths[item])
+                runs.setdefault((text, item, step // (WINDOWS_AT_ONCE // length + 4)), []).append(step * length)
+        for (text, item, _), alignments in runs.items():
+            yield text, item, min(alignments) - self._lengths[item], max(alignments) + 2 * self._lengths[item]
+
+    def _squares(self, hashes: np.ndarray) -> np.ndarray:
+        return self._squared_weights[np.where(_copies(self._shared, hashes), np.searchsorted(self._shared, hashes), -1)]
+
+    def similarities(self, item: int, present: np.ndarray) -> np.ndarray:
+        """The item's cosine with each window of its length that overlaps these shingles, from the leftmost on.
+
+        A shingle that enters or leaves a window changes its squared norm by its weight and its number of copies there.
+        """
+        wanted = np.sort(self._items.hashes[self._items.firsts[item] : self._items.ends[item]])
+        length, squares = len(wanted), self._squares(present)
+        keys = np.unique(present, return_inverse=True)[1] * (len(present) + length) + np.arange(len(present))
+        behind, own, ahead = np.searchsorted(np.sort(keys), [keys - length + 1, keys, keys + length])
+        firsts, ends = np.clip(np.arange(1, len(present) + length) - [[length], [0]], 0, len(present))
+        norms = _running(squares * (2 * (own - behind) + 1))[ends] - _running(squares * (2 * (ahead - own) - 1))[firsts]
+        products = _running(squares * _copies(wanted, present))
+        item_norm = self._squares(wanted) @ _copies(wanted, wanted)
+        return ((products[ends] - products[firsts]) / np.sqrt(norms * item_norm)).astype(np.float64).round(12)
+
+    def find(self, texts: pa.Array) -> list[list[tuple]]:
+        """For each text, the best, then longest, then earliest verified place of every item that it holds."""
+        docs, places = _Shingles.of(texts, self._criteria.shingle_words), {}
+        for text, item, first, last in self._candidates(docs):
+            origin, limit, length = docs.firsts[text], docs.ends[text], self._lengths[item]
+            alignments = np.arange(max(first, origin - length + 1), min(last + 1, limit))
+            starts, ends = np.clip([alignments, alignments + length], origin, limit)
+            cosines = self.similarities(item, docs.hashes[starts[0] : ends[-1]])[alignments - starts[0] + length - 1]
+            if (best := cosines.max()) >= self._criteria.min_similarity:
+                at = ((cosines == best) * (ends - starts)).argmax()
+                place = best, ends[at] - starts[at] + self._criteria.shingle_words - 1, origin - starts[at]
+                places[text, item] = max(place, places.get((text, item), place))
+        leaks = [[] for _ in range(len(texts))]
+        for (text, item), (similarity, words, earliness) in places.items():
+            leaks[text].append((self._ids[item], -earliness, words - earliness, similarity))
+        return leaks
+
+
+def _listed_shingles(texts: pa.Array, size: int) -> list:
+    shingles = _Shingles.of(texts, size)
+    return [pa.ListArray.from_arrays(ragged.bounds_of(shingles.ends - shingles.firsts), shingles.all().view(np.int64))]
 
 
 def weigh_items(items: DataFrame, count: int, shingle_words: int) -> DataFrame:
     """Add ``shared`` to ``count`` distinct items: the shingles that other items have too, with their weights."""
-    listed = annotate(items, partial(_distinct_shingles, size=shingle_words), "shingles array<binary>", ["item_key"])
-    shingles = listed.select("item_key", F.explode("shingles").alias("shingle"))
+    listed = annotate(items, partial(_listed_shingles, size=shingle_words), "shingles array<long>", ["item_key"])
+    shingles = listed.select("item_key", F.explode(F.array_distinct("shingles")).alias("shingle"))
     weights = shingles.groupBy("shingle").count().filter("count > 1")
     shared = F.collect_list(F.struct("shingle", F.log1p(count / F.col("count")).alias("weight"))).alias("shared")
     return items.join(shingles.join(weights, "shingle").groupBy("item_key").agg(shared), "item_key", "left")
 
 
-def _add_leaks(texts: pa.Array, earlier: pa.ListArray, index: Broadcast) -> list:
-    return [[before + now for before, now in zip(earlier.to_pylist(), index.value.find(texts))]]
+def _find(texts: pa.Array, index: Broadcast) -> list:
+    return [index.value.find(texts)]
 
 
 def find_leaks(
@@ -271,26 +225,35 @@ def find_leaks(
     """Add ``leaks``: a sorted list of (item_id, start, end, similarity), one for each item found, in word positions.
 
     ``benchmark`` has ``item_id`` and ``text``. Case and ASCII punctuation are ignored. A verbatim copy is always
-    found, and an edited one unless all its windows lie beyond ``criteria.radius``, as about one in a thousand does
-    at ``min_similarity``. Null texts and those shorter than a shingle, of documents or items, match nothing. Repeated
-    items count once; documents are scanned row by row.
-
-    The corpus is never shuffled. The benchmark is measured and broadcast in blocks of about ``block_bytes`` of text,
-    with one pass over the corpus for each; the result does not depend on the blocks.
+    found, and an edited one unless all fingerprints of all its windows lie beyond the radius. Of equally good places
+    the longest and then the earliest is given. Texts of any length are searched whole; null ones and those shorter than
+    a shingle, of documents or items, match nothing. Repeated items count once, and repeated documents get the same
+    result. An input column ``leaks`` is replaced. An empty corpus stays empty, and an empty benchmark leaks nowhere.
+
+    The benchmark is measured and broadcast in blocks of about ``block_bytes`` of text, whose tables take a worker about
+    a hundred times that. One block needs no shuffle. With several, the corpus is read once for each, only the hits are
+    saved, and they are joined back once; the result is the same.
     """
     typed = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
     distinct = typed.dropna(subset="text").distinct()
     items = stored(distinct.withColumn("item_key", F.xxhash64("item_id", "text")))
-    count, size = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    blocks = math.ceil((size or 0) / block_bytes)
+    count, size = items.agg(F.count("*"), F.sum(F.greatest(F.octet_length("text"), F.lit(MIN_ITEM_BYTES)))).first()
+    blocks = math.ceil((size or 1) / block_bytes)
     weighed = stored(weigh_items(items, count, criteria.shingle_words))
 
-    passed = carried(docs, keep, ["leaks"])
-    with_text = [*carried(docs, passed, ["text"]), "text"]
-    docs = docs.select(*map(named, with_text), F.array().cast(_LEAKS).alias("leaks"))
-    for block in reversed(range(blocks)):
+    def scan(rows: DataFrame, block: int, passed: Sequence[str]) -> DataFrame:
         members = weighed.filter(F.pmod("item_key", F.lit(blocks)) == block).toArrow()
         index = docs.sparkSession.sparkContext.broadcast(ItemIndex(members, math.log1p(count), criteria))
-        scan = partial(annotate, docs, partial(_add_leaks, index=index), f"leaks {_LEAKS}", also=["leaks"])
-        docs = stored(scan(with_text)) if block else scan(passed)
-    return docs.select(*map(named, passed), F.sort_array("leaks").alias("leaks"))
+        return annotate(rows, partial(_find, index=index), _LEAKS, passed)
+
+    passed = carried(docs, keep, ["leaks"])
+    if blocks == 1:
+        return scan(docs, 0, passed).withColumn("leaks", F.sort_array("leaks"))
+
+    digest, aliases = F.sha2(F.col("text").cast("string"), 256), [f"column_{number}" for number in range(len(passed))]
+    texts = docs.select("text", digest.alias("digest"))
+    hits = [stored(scan(texts, block, ["digest"]).filter("size(leaks) > 0")) for block in range(blocks)]
+    of_all_blocks = F.sort_array(F.flatten(F.collect_set("leaks"))).alias("leaks")
+    merged = stored(reduce(DataFrame.union, hits).groupBy("digest").agg(of_all_blocks))
+    rows = docs.select(digest, *map(named, passed)).toDF("digest", *aliases).join(merged, "digest", "left")
+    return rows.select(*aliases, F.coalesce("leaks", F.array())).toDF(*passed, "leaks")
