@@ -1,5 +1,4 @@
 import math
-import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -8,9 +7,10 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower_ascii, prose, words
-from wardline.llm import jobs, kneser_ney
+from wardline.llm import jobs, kneser_ney, ngram_counts
 from wardline.llm.hash_arrays import HashArrays
 from wardline.llm.kneser_ney import KneserNeyModel, train_kneser_ney
+from wardline.llm.ngram_counts import RunningTotal, Tally, gram_keys
 from wardline.llm.perplexity import score_documents
 
 START, END = 0, 1
@@ -49,15 +49,26 @@ class PlainKneserNey:
         return result
 
 
-@pytest.mark.parametrize("key_bytes", [4, 8])
-def test_hash_arrays_return_what_was_written(tmp_path, key_bytes):
-    draw, table = np.random.default_rng(0), HashArrays(tmp_path.as_uri(), 5, 2, key_bytes)
-    known, unknown = draw.integers(0, 2**64, (2, 5000), np.uint64)
-    counts = np.stack([draw.zipf(1.5, 5000), draw.integers(0, 2**40, 5000)])
-    for shard in range(5):
+@pytest.mark.parametrize("shards, size", [(5, 5000), (1, 3), (256, 40)])
+def test_hash_arrays_return_what_was_written_and_tell_all_64_bits_apart(tmp_path, shards, size):
+    draw, table = np.random.default_rng(0), HashArrays(tmp_path.as_uri(), shards, 2)
+    known, unknown = draw.integers(0, 2**64, (2, size), np.uint64)
+    known[:2] = 0, 2**64 - 1
+    counts = np.stack([draw.zipf(1.5, size), draw.integers(0, 2**40, size)])
+    for shard in range(shards):
         own = table.shard_of(known) == shard
         table.write_shard(shard, known[own], counts[:, own])
     assert (table.look_up(known) == counts).all() and not table.look_up(unknown).any()
+    assert not table.look_up((known[:, None] ^ 1 << np.arange(64, dtype=np.uint64)).ravel()).any()
+
+
+def test_a_running_total_of_packed_rows_counts_like_a_counter(monkeypatch):
+    monkeypatch.setattr(ngram_counts, "ENTRIES_HELD", 50)
+    parts, total = np.random.default_rng(0).integers(0, 9, (40, 2, 30), np.uint64), RunningTotal(2, 1)
+    for keys in parts:
+        packed = Tally(keys, np.ones((1, 30), np.int64)).packed(HashArrays("", 3, 1))
+        total.add(pa.record_batch(packed, names=["shard", "keys", "counts"]))
+    assert dict(zip(zip(*total.total().keys), total.total().counts[0])) == Counter(zip(*np.hstack(parts)))
 
 
 def test_the_job_matches_plain_counting(spark, corpus_dir, corpus):
@@ -80,27 +91,36 @@ def test_a_saved_model_of_many_shards_is_a_distribution(spark, tmp_path, order):
     model, plain = KneserNeyModel.load(spark, str(tmp_path)), PlainKneserNey(texts[:150], order)
     assert model.shards > 8
     for key, row in by_id(score_documents(documents(spark, texts), model)).items():
-        assert row["score"] == pytest.approx(plain.score(texts[key]), rel=1e-9)
+        assert row["lm_score"] == pytest.approx(plain.score(texts[key]), rel=1e-9)
     for context in ("", "w1 w2 w3", "never seen w5"):
         endings = pa.array([f"{context} {word}" for word in ("", "unknown", *(f"w{n}" for n in range(12)))])
-        found, bounds = model.look_up(endings)
-        assert model.probabilities(found, bounds)[bounds[:-1] + len(words(context))].sum() == pytest.approx(1)
+        keys, bounds = gram_keys(endings, order)
+        assert model.probabilities(model.look_up(keys))[bounds[:-1] + 1 + len(words(context))].sum() == pytest.approx(1)
     with pytest.raises(FileExistsError):
         train_kneser_ney(documents(spark, texts), str(tmp_path))
 
 
-def test_spark_sums_the_counts_of_every_level_as_plain_rows(spark, tmp_path, monkeypatch, capsys):
-    plans, store = [], kneser_ney.stored_in_place_of_shuffles
+@pytest.mark.parametrize("passes, shuffles", [(1, [11, 11, 2]), (2, [5, 6, 5, 6, 2])])
+def test_each_pass_shuffles_only_its_own_shards(spark, tmp_path, monkeypatch, passes, shuffles):
+    partitions, store = [], kneser_ney.stored_in_place_of_shuffles
 
-    def explained(frame):
-        frame.explain()
-        plans.append(capsys.readouterr().out)
+    def counted(frame):
+        partitions.append(frame.rdd.getNumPartitions())
         return store(frame)
 
-    monkeypatch.setattr(kneser_ney, "stored_in_place_of_shuffles", explained)
-    model = train_kneser_ney(documents(spark, ["a b a b", "a b"]).repartition(2), str(tmp_path), shard_bytes=1)
-    assert [summary[:2] for summary in model.summaries] == [[8, 3], [4, 3], [5, 4], [8, 5]]
-    assert len(plans) == 4 and all(re.search(r"HashAggregate\(keys=.*key_0.*sum\(count_0", plan) for plan in plans)
+    monkeypatch.setattr(kneser_ney, "stored_in_place_of_shuffles", counted)
+    docs = documents(spark, ["a b a b", "a b"]).repartition(2)
+    model = train_kneser_ney(docs, str(tmp_path), shard_bytes=1, passes=passes)
+    assert [summary[:2] for summary in model.summaries] == [[8, 3], [4, 3], [5, 4], [8, 5]] and partitions == shuffles
+
+
+def test_a_text_of_twenty_megabytes_gets_the_score_of_all_its_tokens(spark, tmp_path):
+    texts = [prose(seed, 30, vocabulary=5) for seed in range(20)]
+    model, plain = train_kneser_ney(documents(spark, texts), str(tmp_path)), PlainKneserNey(texts, 3)
+    (row,) = score_documents(documents(spark, ["w1 w2 w3 unknownword " * 1_000_000]), model, keep=[]).collect()
+    once, twice = (plain.score("w1 w2 w3 unknownword " * times) for times in (1, 2))
+    assert (row.n_tokens, row.n_known) == (4_000_001, 3_000_001)
+    assert row.lm_score == pytest.approx(once + 999_999 * (twice - once), rel=1e-9)
 
 
 def test_a_model_too_large_for_one_machine_gives_the_same_scores(spark, tmp_path):

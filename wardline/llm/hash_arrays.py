@@ -1,7 +1,8 @@
-"""Sorted arrays of hashes with a row of counts each, written in shards and searched through memory maps.
+"""Sorted arrays of 64-bit hashes with a row of counts each, written in shards and searched through memory maps.
 
-The top bits of a hash choose its shard, the next ones a bucket within the shard, and only the remaining bits are
-stored. Most rows of counts are alike, so each distinct row is stored once and entries hold its number.
+Dividing a hash by the number of shards leaves its shard, and the upper bits of the quotient choose a bucket in it. Only
+the lower bits are stored, so a hash takes five or six bytes and yet none of it is lost. Most rows of counts are alike,
+so each distinct row is stored once and entries hold its number.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from wardline.llm import ragged, shared_files
 from wardline.llm.words import hash_tuples
@@ -19,17 +19,26 @@ from wardline.llm.words import hash_tuples
 BUCKET_ENTRIES = 16
 
 
-def _scale(hashes: np.ndarray, count: int) -> np.ndarray:
-    """Map the upper halves of hashes onto ``range(count)``, keeping their order."""
-    return ((hashes >> 32) * np.uint64(count) >> 32).view(np.int64)
+def _whole_bytes(bits: int) -> int:
+    return -(-bits // 8)
 
 
 class _Shard:
     def __init__(self, uri: str) -> None:
         columns = pa.ipc.open_file(shared_files.memory_map(uri)).get_batch(0).columns
-        self.bounds, keys, self.codes, self.rows = (column.values.to_numpy() for column in columns)
-        # The keys end in as much padding as the largest bucket has entries, so each bucket fits one such window.
-        self.windows = sliding_window_view(keys, len(keys) - int(self.bounds[-1]))
+        sizes, self._bounds, keys, self._codes, self.rows = (column.values.to_numpy() for column in columns)
+        self._key_bits, self._halvings = sizes.tolist()
+        self._keys = np.ndarray(len(self._codes), "<u8", keys, strides=(_whole_bytes(self._key_bits),))
+
+    def codes_of(self, quotients: np.ndarray) -> np.ndarray:
+        """The number of each one's row, by a binary search of its bucket, or zero if it is not there."""
+        mask, buckets = (1 << self._key_bits) - 1, (quotients >> self._key_bits).view(np.int64)
+        keys, firsts = quotients & mask, self._bounds.take(buckets).astype(np.int64)
+        places, lasts = firsts, self._bounds.take(buckets + 1).astype(np.int64) - 1
+        for power in reversed(range(self._halvings)):
+            probes = np.minimum(places + (1 << power), lasts)
+            places = np.maximum(places, probes * (self._keys[probes] & mask <= keys))
+        return self._codes.take(places) * ((self._keys[places] & mask == keys) & (firsts <= lasts))
 
 
 _open_shard = lru_cache(maxsize=16_384)(_Shard)
@@ -37,41 +46,35 @@ _open_shard = lru_cache(maxsize=16_384)(_Shard)
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A table in ``folder`` from 64-bit hashes to ``width`` counts.
-
-    With ``key_bytes`` of 4 rather than 8, about eight in a billion searches find the counts of another hash.
-    """
+    """A table in ``folder`` from 64-bit hashes to ``width`` counts."""
 
     folder: str
     shards: int
     width: int
-    key_bytes: int = 8
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        return _scale(hashes, self.shards)
-
-    def _buckets(self, hashes: np.ndarray, count: int) -> np.ndarray:
-        return _scale(hashes * np.uint64(self.shards), count)
+        return (hashes - hashes // self.shards * self.shards).astype(np.min_scalar_type(self.shards))
 
     def _uri(self, shard: int) -> str:
         return f"{self.folder}/{shard:06d}.arrow"
 
     def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Save a shard's distinct hashes, with ``counts`` as an array of ``width`` by hashes."""
-        bucket_count = len(hashes) // BUCKET_ENTRIES + 1
-        buckets = self._buckets(hashes, bucket_count)
-        order, sizes = np.argsort(buckets, kind="stable"), np.bincount(buckets, minlength=bucket_count)
+        order, largest = np.argsort(hashes, kind="stable"), (2**64 - 1) // self.shards
+        quotients = hashes[order] // self.shards
+        key_bits = (largest // (len(hashes) // BUCKET_ENTRIES + 1)).bit_length() - 1
+        sizes = np.bincount((quotients >> key_bits).view(np.int64), minlength=(largest >> key_bits) + 1)
         kinds = pa.array(hash_tuples(counts.view(np.uint64))).dictionary_encode()
         codes = kinds.indices.to_numpy() + 1
         rows = np.zeros((len(kinds.dictionary) + 1, self.width), np.int64)
         examples = np.zeros(len(rows), np.int64)
         examples[codes] = np.arange(len(codes))
         rows[1:] = counts[:, examples[1:]].T
-        padding = (0, max(sizes.max(), 1))
         arrays = {
+            "sizes": np.array([key_bits, int(sizes.max()).bit_length()]),
             "bounds": ragged.bounds_of(sizes).astype(np.uint32),
-            "keys": np.pad(hashes[order].astype(f"<u{self.key_bytes}"), padding),
-            "codes": np.pad(codes[order].astype(np.min_scalar_type(len(rows))), padding),
+            "keys": np.pad(quotients.view(np.uint8).reshape(-1, 8)[:, : _whole_bytes(key_bits)].ravel(), (0, 8)),
+            "codes": np.pad(codes[order].astype(np.min_scalar_type(len(rows))), (0, 1)),
             "rows": rows.ravel().astype(np.min_scalar_type(rows.max())),
         }
         batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()})
@@ -81,16 +84,12 @@ class HashArrays:
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """An array of ``width`` by hashes, with zeros for those that are not in the table."""
         shards = self.shard_of(hashes)
-        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-        hashes, shards = hashes[order], shards[order]
-        keys, found = hashes.astype(f"<u{self.key_bytes}"), np.empty((len(hashes), self.width), np.int64)
-        runs = ragged.run_bounds(shards).tolist()
+        order = np.argsort(shards, kind="stable")
+        quotients, shards = hashes[order] // self.shards, shards[order]
+        found, runs = np.empty((len(hashes), self.width), np.int64), ragged.run_bounds(shards).tolist()
         for own in map(slice, runs, runs[1:]):
             shard = _open_shard(self._uri(shards[own.start]))
-            starts = shard.bounds.take(self._buckets(hashes[own], len(shard.bounds) - 1))
-            places = starts + (shard.windows[starts] == keys[own, None]).argmax(axis=1)
-            codes = shard.codes.take(places) * (shard.windows[places, 0] == keys[own])
-            found[own] = shard.rows.reshape(-1, self.width).take(codes, axis=0)
+            found[own] = shard.rows.reshape(-1, self.width).take(shard.codes_of(quotients[own]), axis=0)
         positions = np.empty_like(order)
         positions[order] = np.arange(len(order))
         return found.take(positions, axis=0).T

@@ -89,7 +89,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, output_dir: str |
         "n_known",
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         F.col("unigram_score").alias("base_score"),
-        "score",
+        F.col("lm_score").alias("score"),
         "perplexity",
     )
 

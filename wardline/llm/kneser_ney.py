@@ -1,9 +1,11 @@
 """An interpolated modified Kneser-Ney n-gram model (Chen and Goodman, 1998), counted in Spark and never pruned.
 
-Words are counted and numbered first. Then the longest n-grams are counted, and each shard of them passes down what
-the next shorter ones need: a continuation for every suffix, and the totals of every prefix as a context. Each order
-is sharded by the hash of the whole n-gram, so even the commonest word is no hot key. Shards are saved as sorted hash
-arrays, which scoring tasks map into memory.
+Each order is counted in the texts, the highest first, and sharded by the hash of the whole n-gram, so even the
+commonest word is no hot key. Shards are saved as sorted hash arrays, which scoring tasks map into memory.
+
+A lower order needs the number of distinct words before each n-gram, and the counts of those after it. If no longer
+n-gram occurred twice, these would follow from its own frequency. Few do, so only those few are passed down, each as a
+correction to its suffix and one to its prefix.
 """
 
 from __future__ import annotations
@@ -13,35 +15,42 @@ import math
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm.hash_arrays import HashArrays
-from wardline.llm.ngram_counts import Tally, row_schema, total_rows
-from wardline.llm.tasks import map_batches, map_groups, stored_in_place_of_shuffles, text_chunks
-from wardline.llm.words import Words, hash_tuples
+from wardline.llm.ngram_counts import PACKED_COLUMNS, RunningTotal, Tally, gram_hashes, gram_keys
+from wardline.llm.tasks import map_batches, stored_in_place_of_shuffles, text_chunks
 from wardline.sources import files
 
 SHARD_BYTES = 4 << 20
 CHUNK_BYTES = 2 << 20
+PASSES = 4
 
-UNKNOWN_ID, START_ID, FIRST_WORD_ID = range(3)
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_END_HASH = np.uint64(0)
+# An n-gram's count and, as a context, the sum of its extensions' counts and how many of those are 1, 2, and 3 or more.
+# This is what one occurrence adds to each of them, if the words before and after it are new there.
+_PER_OCCURRENCE = (1, 1, 1, 0, 0)
+_STATISTICS = len(_PER_OCCURRENCE)
 _SUMMARY_FIELDS = 6
 
+_PARTIAL = f"{PACKED_COLUMNS}, corrects boolean"
+_SAVED = "summary array<long>, prefix long, suffix long, frequency long, count long"
+
 
 @dataclass(frozen=True)
 class KneserNeyModel:
     """The model saved in ``folder``. Its shards lie under a unique ``build``, as workers keep files mapped by name.
 
-    ``summaries[n]`` describes the counts of the n-grams, or for zero of the words: their sum, their number, and how
-    many are 1, 2, 3 and 4. Below the highest order, an n-gram's count is the number of distinct words before it.
+    ``summaries[n]`` describes the counts of the n-grams, or for zero the frequencies of the words: their sum, their
+    number, and how many are 1, 2, 3 and 4. Below the highest order, an n-gram's count is the number of distinct words
+    before it.
     """
 
     folder: str
@@ -65,19 +74,14 @@ class KneserNeyModel:
 
     @property
     def entries(self) -> int:
-        """The number of words and n-grams, each of which takes about six bytes."""
-        return sum(summary[1] for summary in self.summaries)
+        """The number of words and n-grams, each of which takes about eight bytes."""
+        return sum(summary[1] for summary in self.summaries[1:])
 
     def table(self, level: int) -> HashArrays:
-        """Level zero maps words to their id and frequency; the others map the ids of n-grams to their count.
-
-        Below the highest order there follow the n-gram's statistics as a context: the sum of its extensions' counts,
-        and how many of those are 1, 2, and 3 or more.
-        """
-        shards, parent = self.shards if level > 1 else math.ceil(self.shards / 8), f"{self.folder}/{self.build}"
-        if level == 0:
-            return HashArrays(f"{parent}/words", shards, 2)
-        return HashArrays(f"{parent}/{level}-grams", shards, 1 if level == self.order else 5, key_bytes=4)
+        """Each n-gram's count; then, below the highest order, its statistics as a context; then a word's frequency."""
+        width = (1 if level == self.order else _STATISTICS) + (level == 1)
+        shards = self.shards if level > 1 else math.ceil(self.shards / 8)
+        return HashArrays(f"{self.folder}/{self.build}/{level}-grams", shards, width)
 
     def discounts(self, level: int) -> np.ndarray:
         """What is taken off counts of 1, 2, and 3 or more. Too few or odd counts get ``FALLBACK_DISCOUNTS``."""
@@ -88,116 +92,123 @@ class KneserNeyModel:
                 return estimates
         return np.array(FALLBACK_DISCOUNTS)
 
-    def grams(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each token of some texts, the ids of the longest n-gram that it ends."""
-        grams = np.empty((self.order, len(ids)), np.uint32)
-        grams[-1] = ids
-        for back in reversed(range(self.order - 1)):
-            grams[back] = np.roll(grams[back + 1], 1)
-            grams[back, bounds[:-1]] = START_ID
-        return grams
-
-    def look_up(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-        """What the table of each level holds for each token of the texts, and the texts' bounds."""
-        hashes, bounds = tokenize(texts)
-        words = self.table(0).look_up(hash_tuples([hashes]))
-        grams, levels = self.grams(words[0], bounds), range(1, self.order + 1)
-        return [words, *(self.table(level).look_up(hash_tuples(grams[-level:])) for level in levels)], bounds
-
-    def probabilities(self, found: Sequence[np.ndarray], bounds: np.ndarray) -> np.ndarray:
-        """Each token's probability from its ``look_up``. All unknown words together count as one more word."""
-        result = np.full(bounds[-1], 1 / (self.vocabulary_size + 1))
+    def look_up(self, keys: Sequence[np.ndarray]) -> list[np.ndarray]:
+        """What the table of each level holds for some consecutive places of ``gram_keys``."""
+        return [self.table(level).look_up(gram_hashes(own)) for level, own in enumerate(keys, 1)]
+
+    def probabilities(self, found: Sequence[np.ndarray]) -> np.ndarray:
+        """The probability at each place of a ``look_up``, except at the first and at the starts of texts.
+
+        All unknown words together count as one more word.
+        """
+        result = np.full(found[0].shape[1], 1 / (self.vocabulary_size + 1))
         total, kinds, once, twice, *_ = self.summaries[1]
         context = np.array([[total], [once], [twice], [kinds - once - twice]])
-        for level in range(1, self.order + 1):
-            counts, discounts = found[level][0], self.discounts(level)
+        for level, rows in enumerate(found, 1):
+            counts, discounts = rows[0], self.discounts(level)
             own = counts - np.append(0, discounts).take(counts, mode="clip")
             freed = sum(discount * number for discount, number in zip(discounts, context[1:]))
             np.divide(own + freed * result, context[0], out=result, where=context[0] > 0)
-            # The n-gram that ends at one token is the next order's context of the following token.
-            context = np.roll(found[level][1:], 1, axis=1)
-            opening = hash_tuples(np.full((level, 1), START_ID, np.uint32))
-            context[:, bounds[:-1]] = self.table(level).look_up(opening)[1:]
+            # The n-gram that ends at one place is the next order's context of the following place.
+            context = np.roll(rows[1:_STATISTICS], 1, axis=1)
         return result
 
 
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and end tokens, and the texts' bounds."""
-    words = Words.split(texts, lower=True)
-    return np.insert(words.hashes(), words.bounds[1:], _END_HASH), words.bounds + np.arange(len(words.bounds))
-
-
-def _count_texts(batches: Iterable[pa.RecordBatch], model: KneserNeyModel, level: int) -> Iterator[list]:
-    def keys(chunk: pa.RecordBatch) -> Tally:
-        hashes, bounds = tokenize(chunk["text"])
-        if level == 0:
-            return Tally.of_each(hashes[None])
-        return Tally.of_each(model.grams(model.table(0).look_up(hash_tuples([hashes]))[0], bounds))
-
-    for chunk in text_chunks(batches, CHUNK_BYTES):
-        yield Tally.total([keys(chunk)]).rows(model.table(level))
-
-
-def _shorter(tally: Tally) -> Tally:
-    """What distinct n-grams add to the rows of their suffixes and of their prefixes."""
-    counted = np.flatnonzero(tally.counts[0])
-    keys, counts = tally.keys.take(counted, axis=1), tally.counts[0, counted]
-    as_suffix = np.pad(np.ones((1, len(counts)), np.int64), ((0, 4), (0, 0)))
-    as_prefix = np.stack([np.zeros_like(counts), counts, counts == 1, counts == 2, counts > 2])
-    return Tally.total([Tally(keys[1:], as_suffix), Tally(keys[:-1], as_prefix)])
-
-
-def _save_shard(rows: pa.RecordBatch, model: KneserNeyModel, level: int) -> list:
-    """Save one shard's totals. Returns a row with its summary, and then its partial counts of the level below."""
-    table, shard, tally = model.table(level), rows["shard"][0].as_py(), Tally.from_rows(rows)
-    counts = saved = tally.counts
-    if level == 0:
-        # Frequent words get low ids, which makes rows of n-grams compress well.
-        ranks = np.argsort(np.argsort(-counts[0], kind="stable"))
-        saved = np.stack([FIRST_WORD_ID + ranks * table.shards + shard, counts[0]])
-        if saved[0].max(initial=0) >> 32:
-            raise ValueError("the training texts have more than 2**32 distinct words")
-    table.write_shard(shard, hash_tuples(tally.keys), saved)
-    rare = [np.count_nonzero(counts[0] == times) for times in range(1, 5)]
-    summary = pa.array([[counts[0].sum(), np.count_nonzero(counts[0]), *rare]], pa.list_(pa.int64()))
-    if level <= 1:
-        return [summary]
-    below = [pa.array(column) for column in _shorter(tally).rows(model.table(level - 1))]
-    summaries = pa.concat_arrays([summary, pa.nulls(len(below[0]), summary.type)])
-    return [summaries, *(pa.concat_arrays([pa.nulls(1, column.type), column]) for column in below)]
-
-
-def _build(texts: DataFrame, model: KneserNeyModel, levels: Sequence[int]) -> dict[int, list[int]]:
-    """Count the first of ``levels`` in the texts and each further one from the one before. Returns their summaries."""
-    rows = map_batches(texts, partial(_count_texts, model=model, level=levels[0]), row_schema(levels[0], 1))
-    summaries = {}
-    for level in levels:
-        below = f", {row_schema(level - 1, model.table(level - 1).width)}" if level > 1 else ""
-        totals, save = total_rows(rows, model.table(level).shards), partial(_save_shard, model=model, level=level)
-        saved = stored_in_place_of_shuffles(map_groups(totals, "shard", save, f"summary array<long>{below}"))
-        sums = (F.sum(F.col("summary")[field]) for field in range(_SUMMARY_FIELDS))
-        summaries[level] = list(saved.agg(*sums).first())
-        rows = saved.filter(F.isnull("summary")).drop("summary")
-    return summaries
-
-
-def train_kneser_ney(docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = SHARD_BYTES) -> KneserNeyModel:
-    """Count all n-grams of all texts into ``folder``, which must be new and shared by the executors.
-
-    Tokens are the words between white space, with A-Z in lower case, and one end token; a null text is empty and
-    repeated rows count again. There is one shard for every ``shard_bytes`` of text, which bounds a task's memory. A
-    shard's file depends only on the texts, so a task that is run again writes the same. With no rows at all, the
-    model knows no word and gives every token the probability one.
+def _summary(counts: np.ndarray) -> list[int]:
+    return [counts.sum(), np.count_nonzero(counts), *(np.count_nonzero(counts == times) for times in range(1, 5))]
+
+
+@dataclass(frozen=True)
+class _Pass:
+    """The counting of a range of one level's ``shards``, with a shuffle partition for each."""
+
+    model: KneserNeyModel
+    level: int
+    shards: range
+
+    def run(self, texts: DataFrame, repeated_above: DataFrame | None) -> DataFrame:
+        """Save the shards. Returns a row with the ``summary`` of each, and one for each n-gram that is repeated."""
+        rows = map_batches(texts, self._occurrences, _PARTIAL)
+        if repeated_above is not None:
+            rows = rows.union(map_batches(repeated_above, self._corrections, _PARTIAL))
+        even_if_empty = texts.sparkSession.range(self.shards.start, self.shards.stop, 1, 1)
+        rows = rows.unionByName(even_if_empty.selectExpr("int(id) AS shard"), allowMissingColumns=True)
+        dealt = rows.repartitionById(len(self.shards), F.col("shard") - self.shards.start)
+        return stored_in_place_of_shuffles(map_batches(dealt, self._save_shard, _SAVED))
+
+    def _rows(self, tally: Tally, corrects: bool) -> list:
+        table = self.model.table(self.level)
+        shards = table.shard_of(tally.hashes)
+        columns = Tally.total([tally.where((shards >= self.shards.start) & (shards < self.shards.stop))]).packed(table)
+        return [*columns, np.full(len(columns[0]), corrects)]
+
+    def _occurrences(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        for chunk in text_chunks(batches, CHUNK_BYTES):
+            keys = gram_keys(chunk["text"], self.level)[0][-1]
+            yield self._rows(Tally(keys, np.ones((1, keys.shape[1]), np.int64)), corrects=False)
+
+    def _corrections(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        """Take back each repeated n-gram's occurrences, which were counted as if all differed, and add it once."""
+        for batch in batches:
+            prefixes, suffixes, frequencies, counts = (column.to_numpy() for column in batch.columns)
+            as_suffix = np.pad([1 - frequencies], ((0, _STATISTICS - 1), (0, 0)))
+            as_prefix = [0 * counts, counts - frequencies, (counts == 1) - frequencies, counts == 2, counts > 2]
+            keys = np.append(suffixes, prefixes).view(np.uint64)
+            yield self._rows(Tally(keys[None], np.hstack([as_suffix, as_prefix])), corrects=True)
+
+    def _save_shard(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
+        start = gram_keys(pa.array([""]), self.level)[0][-1][:, :1]
+        seen, corrected = RunningTotal(len(start), 1), RunningTotal(1, _STATISTICS)
+        for batch in batches:
+            shard = batch["shard"][0].as_py()
+            seen.add(batch.filter(pc.invert(batch["corrects"])))
+            corrected.add(batch.filter(batch["corrects"]))
+        seen, corrected = seen.total(), corrected.total()
+        hashes = seen.hashes
+        columns = np.outer([1] if self.level == self.model.order else _PER_OCCURRENCE, seen.counts)
+        columns[:, np.searchsorted(hashes, corrected.hashes)] += corrected.counts[: len(columns)]
+        # The start of a text is a context, but no n-gram.
+        frequencies, counts = seen.counts[0], columns[0]
+        frequencies[hashes == gram_hashes(start)] = counts[hashes == gram_hashes(start)] = 0
+
+        saved = np.vstack([columns, frequencies]) if self.level == 1 else columns
+        self.model.table(self.level).write_shard(shard, hashes, saved)
+        yield [[_summary(counts) + _summary(frequencies)], *[[None]] * 4]
+        if self.level > 1:
+            repeated = Tally(seen.keys, np.stack([frequencies, counts])).where(frequencies > 1)
+            yield [pa.nulls(len(repeated)), *repeated.keys.view(np.int64), *repeated.counts]
+
+
+def train_kneser_ney(
+    docs: DataFrame, folder: str, order: int = 3, shard_bytes: int = SHARD_BYTES, passes: int = PASSES
+) -> KneserNeyModel:
+    """Count all n-grams of all whole texts into ``folder``, which must be new and shared by the executors.
+
+    Tokens are the words between white space, with A-Z in lower case, and one end token; a null text is empty, repeated
+    rows count again, and other columns are ignored. With no rows at all, the model knows no word and gives every token
+    the probability one.
+
+    There is one shard for every ``shard_bytes`` of text, which bounds a task's memory. The shards of each order above
+    the words are counted in ``passes`` ranges, and each range's shuffle is freed before the next, so more passes trade
+    reading for disk. Neither setting changes a score. A shard's file depends only on the texts, so a task that is run
+    again writes the same.
     """
     spark = docs.sparkSession
-    if order < 1:
-        raise ValueError("order must be positive")
+    if min(order, passes) < 1:
+        raise ValueError("order and passes must be positive")
     if files.list_names(spark, folder):
         raise FileExistsError(folder)
     texts = docs.select(F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     model = KneserNeyModel(files.full_uri(spark, folder), uuid.uuid4().hex, order, size // shard_bytes + 1)
-    summaries = _build(texts, model, [0]) | _build(texts, model, range(order, 0, -1))
-    model = replace(model, summaries=[summaries[level] for level in range(order + 1)])
+
+    summaries, repeated = [], None
+    for level in range(order, 0, -1):
+        cuts = np.unique(np.linspace(0, model.table(level).shards, passes + 1 if level > 1 else 2, dtype=int)).tolist()
+        parts = [_Pass(model, level, shards).run(texts, repeated) for shards in map(range, cuts, cuts[1:])]
+        saved = reduce(DataFrame.union, parts)
+        sums = list(saved.agg(*(F.sum(F.col("summary")[field]) for field in range(2 * _SUMMARY_FIELDS))).first())
+        summaries, repeated = [sums[:_SUMMARY_FIELDS], *summaries], saved.filter("count IS NOT NULL").drop("summary")
+    model = replace(model, summaries=[sums[_SUMMARY_FIELDS:], *summaries])
     files.write_bytes(spark, f"{folder}/model.json", json.dumps(asdict(model)).encode())
     return model

@@ -1,4 +1,4 @@
-"""Counting n-grams in Spark: tasks emit their partial counts as rows, which Spark groups and sums."""
+"""Hashing and counting n-grams. A task sends each shard its partial counts as one row of packed arrays."""
 
 from __future__ import annotations
 
@@ -6,17 +6,49 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wardline.llm import ragged
 from wardline.llm.hash_arrays import HashArrays
-from wardline.llm.words import hash_tuples
+from wardline.llm.words import Words, hash_tuples
+
+PACKED_COLUMNS = "shard int, keys binary, counts binary"
+ENTRIES_HELD = 1 << 20
+
+_START_AND_END = np.array([1, 0], np.uint64)
+
+
+def gram_hashes(keys: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams, from their hashes themselves or from those of their prefixes and suffixes."""
+    return keys[0] if len(keys) == 1 else hash_tuples(keys)
+
+
+def gram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length up to ``order``, the keys of the n-gram that ends at each place; and the texts' bounds.
+
+    A text's places are its start, its words and its end, and before the start lie only more starts. A word's key is its
+    hash, and a longer n-gram's keys are the hashes of its prefix and its suffix.
+    """
+    words = Words.split(texts, lower=True)
+    marks = np.repeat(words.bounds, 2)[1:-1], np.tile(_START_AND_END, len(texts))
+    levels, bounds = [np.insert(words.hashes(), *marks)[None]], words.bounds + 2 * np.arange(len(words.bounds))
+    while len(levels) < order:
+        keys = np.empty((2, bounds[-1]), np.uint64)
+        keys[1] = gram_hashes(levels[-1])
+        keys[0, 1:] = keys[1, :-1]
+        keys[0, bounds[:-1]] = keys[1, bounds[:-1]]
+        levels.append(keys)
+    return levels, bounds
+
+
+def _packed(columns: np.ndarray, order: np.ndarray, runs: np.ndarray) -> pa.Array:
+    records = columns.T.take(order, axis=0)
+    buffers = [None, pa.py_buffer(runs * records.itemsize * len(columns)), pa.py_buffer(records.ravel())]
+    return pa.Array.from_buffers(pa.large_binary(), len(runs) - 1, buffers)
 
 
 @dataclass(frozen=True)
 class Tally:
-    """Unsigned ``keys`` and signed 64-bit ``counts``, both as arrays of columns by rows."""
+    """Unsigned ``keys`` and signed ``counts`` of 64 bits, both as arrays of columns by entries."""
 
     keys: np.ndarray
     counts: np.ndarray
@@ -24,47 +56,45 @@ class Tally:
     def __len__(self) -> int:
         return self.keys.shape[1]
 
-    @classmethod
-    def of_each(cls, keys: np.ndarray) -> Tally:
-        return cls(keys, np.ones((1, keys.shape[1]), np.int64))
+    @property
+    def hashes(self) -> np.ndarray:
+        return gram_hashes(self.keys)
+
+    def where(self, chosen: np.ndarray) -> Tally:
+        return Tally(self.keys.compress(chosen, axis=1), self.counts.compress(chosen, axis=1))
 
     @classmethod
     def total(cls, tallies: list[Tally]) -> Tally:
-        """One row for each distinct key, in the order of the keys' hashes."""
+        """One entry for each distinct key, in the order of the keys' hashes."""
         keys, counts = (np.hstack(part) for part in zip(*((tally.keys, tally.counts) for tally in tallies)))
-        hashes = hash_tuples(keys)
+        hashes = gram_hashes(keys)
         order = np.argsort(hashes)
         runs = ragged.run_bounds(hashes[order])
         sums = [np.diff(ragged.bounds_of(column.take(order)).take(runs)) for column in counts]
         return cls(keys.take(order[runs[:-1]], axis=1), np.stack(sums))
 
-    def rows(self, table: HashArrays) -> list[np.ndarray]:
-        """The columns of ``row_schema``. Spark has no unsigned integers, so the keys travel as signed ones."""
-        return [table.shard_of(hash_tuples(self.keys)), *self.keys.view(f"i{self.keys.itemsize}"), *self.counts]
-
-    @classmethod
-    def from_rows(cls, rows: pa.RecordBatch) -> Tally:
-        """A shard of ``total_rows`` in the order of the keys' hashes, whatever order its rows arrive in."""
-        rows = rows.drop_null()
-        keys, counts = (np.stack([rows[name] for name in _named(rows.schema.names, kind)]) for kind in ("key", "count"))
-        keys = keys.view(f"u{keys.itemsize}")
-        order = np.argsort(hash_tuples(keys))
-        return cls(keys.take(order, axis=1), counts.take(order, axis=1))
+    def packed(self, table: HashArrays) -> list:
+        """The ``PACKED_COLUMNS``, with a row for each shard of the table that any of the entries belong to."""
+        shards = table.shard_of(self.hashes)
+        order = np.argsort(shards, kind="stable")
+        runs = ragged.run_bounds(shards[order])
+        return [shards[order[runs[:-1]]], _packed(self.keys, order, runs), _packed(self.counts, order, runs)]
 
 
-def _named(columns: list[str], kind: str) -> list[str]:
-    return [name for name in columns if name.startswith(kind)]
+class RunningTotal:
+    """Adds up packed rows in memory that follows their distinct keys, however often a common one arrives."""
 
+    def __init__(self, key_columns: int, count_columns: int) -> None:
+        self._held = [Tally(np.empty((key_columns, 0), np.uint64), np.empty((count_columns, 0), np.int64))]
 
-def row_schema(level: int, width: int) -> str:
-    """A shard, the ids of an n-gram's words or at level zero the hash of a word, and ``width`` counts."""
-    keys = [f"key_{place} int" for place in range(level)] or ["key_0 long"]
-    return ", ".join(["shard int", *keys, *(f"count_{place} long" for place in range(width))])
+    def add(self, rows: pa.RecordBatch) -> None:
+        def unpacked(name: str) -> np.ndarray:
+            model = getattr(self._held[0], name)
+            return np.frombuffer(b"".join(rows[name].to_pylist()), model.dtype).reshape(-1, len(model)).T.copy()
 
+        self._held.append(Tally(unpacked("keys"), unpacked("counts")))
+        if sum(map(len, self._held[1:])) > max(ENTRIES_HELD, len(self._held[0])):
+            self._held = [self.total()]
 
-def total_rows(rows: DataFrame, shards: int) -> DataFrame:
-    """Sum the counts of each key. Every shard also gets a row of nulls, so that an empty one is still a group."""
-    markers = rows.sparkSession.range(0, shards, 1, 1).select(F.col("id").cast("int").alias("shard"))
-    dealt = rows.unionByName(markers, allowMissingColumns=True).repartitionById(shards, "shard")
-    sums = (F.sum(name).alias(name) for name in _named(rows.columns, "count"))
-    return dealt.groupBy("shard", *_named(rows.columns, "key")).agg(*sums)
+    def total(self) -> Tally:
+        return Tally.total(self._held)

@@ -6,7 +6,7 @@ tokens' hashes travel to their shards instead, and a task maps only those that i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,51 +18,46 @@ from pyspark.sql.types import StructType
 from wardline.execution import stored
 from wardline.llm import ragged
 from wardline.llm.columns import carried, named
-from wardline.llm.hash_arrays import HashArrays
-from wardline.llm.kneser_ney import CHUNK_BYTES, KneserNeyModel, tokenize
-from wardline.llm.tasks import annotate, map_batches
-from wardline.llm.words import hash_tuples
+from wardline.llm.kneser_ney import CHUNK_BYTES, KneserNeyModel
+from wardline.llm.ngram_counts import gram_hashes, gram_keys
+from wardline.llm.tasks import annotate, map_batches, text_chunks
 
 # About 48 GB.
-MAX_MAPPED_ENTRIES = 8_000_000_000
+MAX_MAPPED_ENTRIES = 6_000_000_000
+PLACES_AT_ONCE = 1 << 19
 
-_SCORES = "n_tokens long, n_known long, unigram_score double, score double, perplexity double"
+_SCORES = "n_tokens long, n_known long, unigram_score double, lm_score double, perplexity double"
 
 
-def _scores(model: KneserNeyModel, found: Sequence[np.ndarray], bounds: np.ndarray) -> list[np.ndarray]:
-    _, frequencies = found[0]
+def _scores(model: KneserNeyModel, chances: np.ndarray, frequencies: np.ndarray, bounds: np.ndarray) -> list:
+    """The ``_SCORES`` from each place's probability and word frequency. A text's first place is no token."""
     unigram = (frequencies + 1) / (model.train_tokens + model.vocabulary_size + 1)
-    unigram_score, score = (
-        ragged.reduce_each(np.add, np.log10(each), bounds) for each in (unigram, model.probabilities(found, bounds))
-    )
-    n_tokens, n_known = np.diff(bounds), ragged.reduce_each(np.add, frequencies > 0, bounds, np.int64)
+    unigram[bounds[:-1]] = chances[bounds[:-1]] = 1
+    unigram_score, score = (ragged.reduce_each(np.add, np.log10(each), bounds) for each in (unigram, chances))
+    n_tokens, n_known = np.diff(bounds) - 1, ragged.reduce_each(np.add, frequencies > 0, bounds, np.int64)
     return [n_tokens, n_known, unigram_score, score, 10 ** (-score / n_tokens)]
 
 
-def _as_found(answers: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's list of rows as one array of counts by tokens, and the texts' bounds."""
-    bounds = ragged.bounds_of(answers.value_lengths().to_numpy())
-    return answers.flatten().flatten().to_numpy().reshape(bounds[-1], -1).T, bounds
+def _score_mapped(texts: pa.Array, model: KneserNeyModel) -> list:
+    keys, bounds = gram_keys(texts, model.order)
+    chances, frequencies = np.ones(bounds[-1]), np.zeros(bounds[-1], np.int64)
+    for start in range(1, bounds[-1], PLACES_AT_ONCE):
+        some = slice(start, start + PLACES_AT_ONCE)
+        found = model.look_up([level[:, start - 1 : some.stop] for level in keys])
+        chances[some], frequencies[some] = model.probabilities(found)[1:], found[0][-1, 1:]
+    return _scores(model, chances, frequencies, bounds)
 
 
-def _word_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, bounds = tokenize(texts)
-    return hash_tuples([hashes]), bounds
-
-
-def _gram_keys(words: pa.ListArray, model: KneserNeyModel, level: int) -> tuple[np.ndarray, np.ndarray]:
-    (ids, _), bounds = _as_found(words)
-    return hash_tuples(model.grams(ids, bounds)[-level:]), bounds
-
-
-def _ask_shards(rows: DataFrame, keys_of: Callable, table: HashArrays) -> DataFrame:
-    """(row_id, answers): the table's row for each of the keys that ``keys_of`` finds in the second column."""
+def _ask_shards(rows: DataFrame, model: KneserNeyModel, level: int) -> DataFrame:
+    """Per ``row_id``, what one level's table holds for each place of its text."""
+    table = model.table(level)
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
-        for row_ids, sources in (batch.columns for batch in batches):
-            keys, bounds = keys_of(sources)
-            places = row_ids.take(ragged.owners(np.diff(bounds))), ragged.ranges(0, np.diff(bounds))
-            yield [*places, table.shard_of(keys), keys.view(np.int64)]
+        for chunk in text_chunks(batches):
+            keys, bounds = gram_keys(chunk["text"], level)
+            places = chunk["row_id"].take(ragged.owners(np.diff(bounds))), ragged.ranges(0, np.diff(bounds))
+            hashes = gram_hashes(keys[-1])
+            yield [*places, table.shard_of(hashes), hashes.view(np.int64)]
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
@@ -73,25 +68,23 @@ def _ask_shards(rows: DataFrame, keys_of: Callable, table: HashArrays) -> DataFr
     asked = map_batches(rows, ask, "row_id long, token int, shard int, key long").hint("rebalance", "shard")
     answered = map_batches(asked, answer, "row_id long, token int, counts array<long>")
     in_order = F.sort_array(F.collect_list(F.struct("token", "counts")))["counts"]
-    return answered.groupBy("row_id").agg(in_order.alias("answers"))
+    return answered.groupBy("row_id").agg(in_order.alias(f"level_{level}"))
 
 
 def _score_at_shards(docs: DataFrame, model: KneserNeyModel, passed: Sequence[str]) -> DataFrame:
-    aliases = [f"column_{number}" for number in range(len(passed))]
+    aliases, levels = [f"column_{number}" for number in range(len(passed))], range(1, model.order + 1)
     numbered = docs.select(F.monotonically_increasing_id(), F.col("text").cast("string"), *map(named, passed))
-    rows = stored(numbered.toDF("row_id", "text", *aliases))
-    words = stored(_ask_shards(rows.select("row_id", "text"), _word_keys, model.table(0)))
-    levels = [f"level_{level}" for level in range(model.order + 1)]
-    for level, name in enumerate(levels):
-        keys_of = partial(_gram_keys, model=model, level=level)
-        answers = stored(_ask_shards(words, keys_of, model.table(level))) if level else words
-        rows = rows.join(answers.withColumnRenamed("answers", name), "row_id")
+    rows = texts = stored(numbered.toDF("row_id", "text", *aliases))
+    for level in levels:
+        rows = rows.join(stored(_ask_shards(texts.select("row_id", "text"), model, level)), "row_id")
 
-    def describe(_, *answers: pa.ListArray) -> list[np.ndarray]:
-        found, bounds = zip(*map(_as_found, answers))
-        return _scores(model, found, bounds[0])
+    def describe(_, *answers: pa.ListArray) -> list:
+        bounds = ragged.bounds_of(answers[0].value_lengths().to_numpy())
+        found = [level.flatten().flatten().to_numpy().reshape(bounds[-1], -1).T for level in answers]
+        return _scores(model, model.probabilities(found), found[0][-1], bounds)
 
-    return annotate(rows, describe, _SCORES, aliases, also=levels).toDF(*passed, *StructType.fromDDL(_SCORES).names)
+    scored = annotate(rows, describe, _SCORES, aliases, also=[f"level_{level}" for level in levels])
+    return scored.toDF(*passed, *StructType.fromDDL(_SCORES).names)
 
 
 def score_documents(
@@ -100,11 +93,12 @@ def score_documents(
     keep: Sequence[str] | None = None,
     max_mapped_entries: int = MAX_MAPPED_ENTRIES,
 ) -> DataFrame:
-    """Add ``score``, the text's log10 probability, its ``perplexity``, ``n_tokens`` and ``n_known``.
+    """Add ``lm_score``, the text's log10 probability, its ``perplexity``, ``n_tokens`` and ``n_known``.
 
     ``unigram_score`` is the same under add-one word frequencies, as a baseline. A null or empty text is the end token
-    alone. Rows are scored one by one, whatever their id.
+    alone, and a very long one is looked up in parts, with the same result. Rows are scored one by one, whatever their
+    id. Input columns with the added names are replaced, and an empty table stays empty.
     """
     if model.entries > max_mapped_entries:
         return _score_at_shards(docs, model, carried(docs, keep, StructType.fromDDL(_SCORES).names))
-    return annotate(docs, lambda texts: _scores(model, *model.look_up(texts)), _SCORES, keep, chunk_bytes=CHUNK_BYTES)
+    return annotate(docs, partial(_score_mapped, model=model), _SCORES, keep, chunk_bytes=CHUNK_BYTES)
