@@ -53,7 +53,7 @@ class PlainKneserNey:
 def test_hash_arrays_return_what_was_written_and_tell_all_64_bits_apart(tmp_path, shards, size):
     draw, table = np.random.default_rng(0), HashArrays(tmp_path.as_uri(), shards, 2)
     known, unknown = draw.integers(0, 2**64, (2, size), np.uint64)
-    known[:2] = 0, 2**64 - 1
+    known[:3] = 0, 3 * shards, 2**64 - 1
     counts = np.stack([draw.zipf(1.5, size), draw.integers(0, 2**40, size)])
     for shard in range(shards):
         own = table.shard_of(known) == shard
@@ -100,7 +100,7 @@ def test_a_saved_model_of_many_shards_is_a_distribution(spark, tmp_path, order):
         train_kneser_ney(documents(spark, texts), str(tmp_path))
 
 
-@pytest.mark.parametrize("passes, shuffles", [(1, [11, 11, 2]), (2, [5, 6, 5, 6, 2])])
+@pytest.mark.parametrize("passes, shuffles", [(1, [11, 11, 2]), (3, [5, 6, 3, 4, 4, 2])])
 def test_each_pass_shuffles_only_its_own_shards(spark, tmp_path, monkeypatch, passes, shuffles):
     partitions, store = [], kneser_ney.stored_in_place_of_shuffles
 

@@ -1,8 +1,8 @@
 """Sorted arrays of 64-bit hashes with a row of counts each, written in shards and searched through memory maps.
 
 Dividing a hash by the number of shards leaves its shard, and the upper bits of the quotient choose a bucket in it. Only
-the lower bits are stored, so a hash takes five or six bytes and yet none of it is lost. Most rows of counts are alike,
-so each distinct row is stored once and entries hold its number.
+the lower bits are stored, so in a large table a hash takes six bytes and yet none of it is lost. Most rows of counts
+are alike, so each distinct row is stored once and entries hold its number.
 """
 
 from __future__ import annotations
@@ -19,26 +19,36 @@ from wardline.llm.words import hash_tuples
 BUCKET_ENTRIES = 16
 
 
-def _whole_bytes(bits: int) -> int:
-    return -(-bits // 8)
+def _cut(quotients: np.ndarray, tail_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the upper bits to the lower: a bucket, a head of 16 bits, and a tail."""
+    upper, mask = quotients >> tail_bits, (1 << tail_bits) - 1
+    return (upper >> 16).view(np.int64), upper.astype(np.uint16), (quotients & mask).astype(np.min_scalar_type(mask))
 
 
 class _Shard:
     def __init__(self, uri: str) -> None:
         columns = pa.ipc.open_file(shared_files.memory_map(uri)).get_batch(0).columns
-        sizes, self._bounds, keys, self._codes, self.rows = (column.values.to_numpy() for column in columns)
-        self._key_bits, self._halvings = sizes.tolist()
-        self._keys = np.ndarray(len(self._codes), "<u8", keys, strides=(_whole_bytes(self._key_bits),))
+        arrays = (column.values.to_numpy() for column in columns)
+        sizes, self._bounds, self._heads, self._tails, self._codes, self.rows = arrays
+        self._tail_bits, self._halvings = sizes.tolist()
 
     def codes_of(self, quotients: np.ndarray) -> np.ndarray:
-        """The number of each one's row, by a binary search of its bucket, or zero if it is not there."""
-        mask, buckets = (1 << self._key_bits) - 1, (quotients >> self._key_bits).view(np.int64)
-        keys, firsts = quotients & mask, self._bounds.take(buckets).astype(np.int64)
-        places, lasts = firsts, self._bounds.take(buckets + 1).astype(np.int64) - 1
+        """The number of each one's row, by a binary search of its bucket's heads, or zero if it is not there."""
+        buckets, heads, tails = _cut(quotients, self._tail_bits)
+        firsts, lasts = self._bounds.take(buckets).astype(np.int64), self._bounds[1:].take(buckets).astype(np.int64) - 1
+        places = firsts.copy()
         for power in reversed(range(self._halvings)):
             probes = np.minimum(places + (1 << power), lasts)
-            places = np.maximum(places, probes * (self._keys[probes] & mask <= keys))
-        return self._codes.take(places) * ((self._keys[places] & mask == keys) & (firsts <= lasts))
+            probes *= self._heads.take(probes) <= heads
+            np.maximum(places, probes, out=places)
+        codes, running = np.zeros(len(places), self._codes.dtype), np.flatnonzero(firsts <= lasts)
+        while len(running):
+            at = places[running]
+            alike, same = self._heads.take(at) == heads[running], self._tails.take(at) == tails[running]
+            codes[running] = self._codes.take(at) * (alike & same)
+            running = running[alike & ~same & (at > firsts[running])]
+            places[running] -= 1
+        return codes
 
 
 _open_shard = lru_cache(maxsize=16_384)(_Shard)
@@ -61,9 +71,9 @@ class HashArrays:
     def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Save a shard's distinct hashes, with ``counts`` as an array of ``width`` by hashes."""
         order, largest = np.argsort(hashes, kind="stable"), (2**64 - 1) // self.shards
-        quotients = hashes[order] // self.shards
-        key_bits = (largest // (len(hashes) // BUCKET_ENTRIES + 1)).bit_length() - 1
-        sizes = np.bincount((quotients >> key_bits).view(np.int64), minlength=(largest >> key_bits) + 1)
+        tail_bits = max((largest // (len(hashes) // BUCKET_ENTRIES + 1)).bit_length() - 17, 0)
+        buckets, heads, tails = _cut(hashes[order] // self.shards, tail_bits)
+        sizes = np.bincount(buckets, minlength=(largest >> tail_bits + 16) + 1)
         kinds = pa.array(hash_tuples(counts.view(np.uint64))).dictionary_encode()
         codes = kinds.indices.to_numpy() + 1
         rows = np.zeros((len(kinds.dictionary) + 1, self.width), np.int64)
@@ -71,9 +81,10 @@ class HashArrays:
         examples[codes] = np.arange(len(codes))
         rows[1:] = counts[:, examples[1:]].T
         arrays = {
-            "sizes": np.array([key_bits, int(sizes.max()).bit_length()]),
+            "sizes": np.array([tail_bits, int(sizes.max() - 1).bit_length()]),
             "bounds": ragged.bounds_of(sizes).astype(np.uint32),
-            "keys": np.pad(quotients.view(np.uint8).reshape(-1, 8)[:, : _whole_bytes(key_bits)].ravel(), (0, 8)),
+            "heads": np.pad(heads, (0, 1)),
+            "tails": np.pad(tails, (0, 1)),
             "codes": np.pad(codes[order].astype(np.min_scalar_type(len(rows))), (0, 1)),
             "rows": rows.ravel().astype(np.min_scalar_type(rows.max())),
         }

@@ -188,10 +188,10 @@ def train_kneser_ney(
     rows count again, and other columns are ignored. With no rows at all, the model knows no word and gives every token
     the probability one.
 
-    There is one shard for every ``shard_bytes`` of text, which bounds a task's memory. The shards of each order above
-    the words are counted in ``passes`` ranges, and each range's shuffle is freed before the next, so more passes trade
-    reading for disk. Neither setting changes a score. A shard's file depends only on the texts, so a task that is run
-    again writes the same.
+    There is one shard for every ``shard_bytes`` of text, which bounds a task's memory. An order's shards are counted in
+    ``passes`` ranges, and each range's shuffle is freed before the next, so more passes trade reading for disk. The
+    highest order, which finds the disk still empty, takes half as many, and the words take one. Neither setting changes
+    a score. A shard's file depends only on the texts, so a task that is run again writes the same.
     """
     spark = docs.sparkSession
     if min(order, passes) < 1:
@@ -204,7 +204,8 @@ def train_kneser_ney(
 
     summaries, repeated = [], None
     for level in range(order, 0, -1):
-        cuts = np.unique(np.linspace(0, model.table(level).shards, passes + 1 if level > 1 else 2, dtype=int)).tolist()
+        ranges = 1 if level == 1 else math.ceil(passes / 2) if level == order else passes
+        cuts = np.unique(np.linspace(0, model.table(level).shards, ranges + 1, dtype=int)).tolist()
         parts = [_Pass(model, level, shards).run(texts, repeated) for shards in map(range, cuts, cuts[1:])]
         saved = reduce(DataFrame.union, parts)
         sums = list(saved.agg(*(F.sum(F.col("summary")[field]) for field in range(2 * _SUMMARY_FIELDS))).first())

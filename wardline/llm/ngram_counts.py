@@ -9,17 +9,24 @@ import pyarrow as pa
 
 from wardline.llm import ragged
 from wardline.llm.hash_arrays import HashArrays
-from wardline.llm.words import Words, hash_tuples
+from wardline.llm.words import Words, mix
 
 PACKED_COLUMNS = "shard int, keys binary, counts binary"
 ENTRIES_HELD = 1 << 20
 
-_START_AND_END = np.array([1, 0], np.uint64)
+_START_AND_END = mix(np.array([1, 2], np.uint64))
+_MULTIPLIER = _START_AND_END[0] | 1
 
 
 def gram_hashes(keys: np.ndarray) -> np.ndarray:
     """The hashes of n-grams, from their hashes themselves or from those of their prefixes and suffixes."""
-    return keys[0] if len(keys) == 1 else hash_tuples(keys)
+    if len(keys) == 1:
+        return keys[0]
+    # Both are well mixed already, so it is enough to scramble the prefix one to one.
+    hashes = keys[0] * _MULTIPLIER
+    hashes ^= hashes >> 29
+    hashes += keys[1]
+    return hashes
 
 
 def gram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
