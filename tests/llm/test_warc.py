@@ -86,3 +86,14 @@ def test_ties_and_small_payloads_are_all_responses(spark, tmp_path):
     pages = frame(spark, PAGES, (None, "a", "long"), (1, "b", "long"), (1, None, "long"), (2, "c", "x"), (3, "c", "x"))
     index = write_archives(pages, str(tmp_path), min_revisit_bytes=2)
     assert rows(index, "page_id", "record_type") == [(None, "revisit"), *((key, "response") for key in (1, 1, 2, 3))]
+
+
+def test_the_index_does_not_depend_on_the_cores_and_splits_even_a_very_long_url(spark, tmp_path, monkeypatch):
+    def places(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        pages = frame(spark, PAGES, *((n, f"http://a.example/{'x' * 3000}", str(n)) for n in range(900)))
+        index = write_archives(pages.repartition(cores), str(tmp_path / str(cores)), captures_per_part=200)
+        return rows(index, "page_id", "index_part", "index_position")
+
+    on_two = places(2)
+    assert on_two == places(5) and {part for _, part, _ in on_two} == set(range(5))

@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.tasks import map_batches, map_groups
+from wardline.operators.ordering import number_rows
 
-CAPTURES_PER_PART = 250_000
+CAPTURES_PER_PART = 10_000
 SAMPLES_PER_PART = 64
 MAX_PARTS = 200_000
-SPLITTER_LENGTH = 1024
+
+# The parts' first keys are broadcast, so they are cut to share this many bytes.
+SPLITTER_BYTES = 256 << 20
 
 MISSING = "-"
 FIELDS = {
@@ -87,15 +90,18 @@ def merge_runs(runs: Sequence[Iterable[str]]) -> Iterator[str]:
 
 
 def _splitters(runs: DataFrame, captures_per_part: int) -> list[str]:
-    """The first line of every part but the first, from a sample. Whole lines split even one URL's many captures."""
+    """Where every part but the first begins, from a sample that depends on the captures alone.
+
+    A capture is known by its URL key, time and page id, so even one URL's many captures are split.
+    """
     captures = runs.agg(F.sum(F.size("lines"))).first()[0] or 0
-    cores = runs.sparkSession.sparkContext.defaultParallelism
-    parts = min(max(math.ceil(captures / captures_per_part), cores), MAX_PARTS)
-    lines = runs.select(F.explode("lines").alias("line"))
-    sample = lines.filter(F.pmod(F.xxhash64("line"), F.lit(max(captures, 1))) < parts * SAMPLES_PER_PART)
-    ranged = sample.repartitionByRange(parts, "line").withColumn("part", F.spark_partition_id())
-    firsts = ranged.groupBy("part").agg(F.substring(F.min("line"), 1, SPLITTER_LENGTH))
-    return sorted({line for _, line in firsts.collect()})[1:]
+    parts = min(math.ceil(captures / captures_per_part), MAX_PARTS)
+    if parts <= 1:
+        return []
+    keys = runs.select(F.explode("lines")).select(F.substring_index("col", " ", 3).alias("key"))
+    sample, size = number_rows(keys.filter(F.pmod(F.xxhash64("key"), captures) < parts * SAMPLES_PER_PART), ["key"])
+    firsts = sample.filter(f"place > 0 AND place % {math.ceil(size / parts) or 1} = 0")
+    return sorted({key for (key,) in firsts.select(F.substring("key", 1, SPLITTER_BYTES // parts)).collect()})
 
 
 def _cut_runs(batches: Iterable[pa.RecordBatch], splitters: Broadcast) -> Iterator[list]:
@@ -125,7 +131,7 @@ def merge_capture_index(runs: DataFrame, captures_per_part: int = CAPTURES_PER_P
 
     ``runs`` has (archive, block, lines), and each archive's lines are sorted across its blocks. In the result a URL's
     history is consecutive and oldest first; captures of one time are ordered by the rest of their lines. Equal lines
-    all stay. There is a part for every ``captures_per_part`` captures, and at least one for each core.
+    all stay. There is a part for about every ``captures_per_part`` captures, whatever the cores and archives.
     """
     splitters = runs.sparkSession.sparkContext.broadcast(_splitters(runs, captures_per_part))
     slices = map_batches(
