@@ -1,11 +1,13 @@
 import math
+import re
 import zlib
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import by_id, documents, read_rows
+from tests.llm.corpus import by_id, documents, lower_ascii, read_rows
 from tests.support import frame, rows
 from wardline.llm import jobs
 from wardline.llm.language import fit_language_identifier, identify_languages
@@ -24,6 +26,15 @@ def segmentations(rest):
     return [[number, *others] for number, piece in starts for others in segmentations(rest[len(piece) :])]
 
 
+def plain_forward(word, numbers, log_probs):
+    """The log-likelihoods of one uncut word, a byte at a time."""
+    data, sums = f" {word}".encode(), [np.zeros(log_probs.shape[1])]
+    for end in range(1, len(data) + 1):
+        starts = (start for start in range(max(end - 64, 0), end) if data[start:end] in numbers)
+        sums.append(np.logaddexp.reduce([sums[start] + log_probs[numbers[data[start:end]]] for start in starts]))
+    return sums[-1]
+
+
 def test_the_forward_algorithm_sums_all_segmentations():
     [(_, lattice)] = TRIE.lattices(pa.array(WORDS))
     for word, found in zip(WORDS, lattice.log_likelihoods(LOG_PROBS)):
@@ -63,7 +74,7 @@ def test_the_whole_text_counts_and_ties_go_to_the_first_language(spark):
     )
     texts = ["the cat " * 50, "the cat " * 2000 + "кот сидел " * 9000]
     predicted = identify_languages(documents(spark, texts), identifier)
-    assert rows(predicted, "doc_id", "lang_pred", "score") == [(0, "aa", pytest.approx(0.5)), (1, "ru", 1.0)]
+    assert rows(predicted, "doc_id", "lang_pred", "lang_score") == [(0, "aa", pytest.approx(0.5)), (1, "ru", 1.0)]
 
 
 def test_a_language_that_was_not_learned_is_not_known(spark, data_dir):
@@ -73,3 +84,33 @@ def test_a_language_that_was_not_learned_is_not_known(spark, data_dir):
     assert np.mean([known >= 0.5 for (known,) in rows(unseen, "known_score")]) > 0.99
     foreign = ["кот сидел на ковре и смотрел в окно", "今日は天気がいいです", "η γάτα κάθεται στο χαλί", "12", None]
     assert max(rows(identify_languages(documents(spark, foreign), identifier), "known_score")) < (1e-6,)
+
+
+@pytest.mark.parametrize("size", [1, 2, 7, 100, 10**6])
+def test_a_run_that_is_read_in_parts_gets_the_sum_of_the_uncut_run(size):
+    runs = ["abab", "ab" * 300, "b", "".join(np.random.default_rng(0).choice(list("aabbbéz"), 500))]
+    expected = [plain_forward(run, {piece: n for n, piece in enumerate(TRIE.pieces)}, LOG_PROBS) for run in runs]
+    np.testing.assert_allclose(TRIE.log_likelihoods(pa.array(runs), LOG_PROBS, size), expected, rtol=1e-12)
+
+
+def test_the_job_matches_a_plain_forward_algorithm(spark, corpus_dir, corpus, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(jobs, "identify_languages", lambda *a, **k: fitted.append(a[1]) or identify_languages(*a, **k))
+    result, (model,) = by_id(jobs.language_predictions(spark, corpus_dir)), fitted
+    numbers = {piece: number for number, piece in enumerate(model.trie.pieces)}
+    of_word = cache(lambda word: plain_forward(word, numbers, model.log_probs))
+    for key, text in corpus.items():
+        if any(map(str.isalpha, text or "")):
+            sums = sum(map(of_word, re.findall(r"[^\x00-\x60\x7B-\x7F]+", lower_ascii(text))))
+            assert result[key]["lang_pred"] == model.languages[sums.argmax()]
+            assert result[key]["score"] == pytest.approx(np.exp(sums.max() - np.logaddexp.reduce(sums)), abs=1e-4)
+    unspaced = "今日は天気がいいので散歩に行きます" * 3000
+    np.testing.assert_allclose(model.log_likelihoods(pa.array([unspaced]))[0, :-1], of_word(unspaced), rtol=1e-6)
+
+
+def test_the_number_of_languages_is_bounded_only_by_the_models_size(spark):
+    docs = spark.range(600).selectExpr("id AS doc_id", "'word' AS text", "string(id) AS lang")
+    vocabulary = tokenizer_file(jobs.LANGUAGE_PIECES)
+    assert len(fit_language_identifier(docs, vocabulary, iterations=0).languages) == 600
+    with pytest.raises(ValueError, match="max_model_bytes"):
+        fit_language_identifier(docs, vocabulary, max_model_bytes=1 << 20)

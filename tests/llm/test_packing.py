@@ -1,12 +1,13 @@
 import struct
 import zlib
 from collections import defaultdict
+from itertools import chain
 
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows
 from wardline.llm import jobs
 from wardline.llm.packing import Piece, assemble_sequences, best_fit, pack_documents
 from wardline.llm.tokenizing import Encoding, tokenizer_file
@@ -74,3 +75,33 @@ def test_only_documents_longer_than_a_sequence_are_cut(spark):
     pieces = pack_documents(docs, jobs.packing_encoding(), capacity=128, open_windows=2).toArrow().to_pylist()
     assert max(fills(pieces)) == 128
     assert all(piece["length"] == min(128, piece["doc_tokens"] - piece["start"]) for piece in pieces)
+
+
+def plain_best_fit(pieces, open_windows):
+    """The finished and the still open sequences, each as a list of (length, doc_id, start)."""
+
+    def fill(window):
+        return sum(piece[0] for piece in window)
+
+    finished, windows = [], []
+    for piece in pieces:
+        chosen = max((window for window in windows if fill(window) + piece[0] <= 4096), key=fill, default=[])
+        if not chosen:
+            if len(windows) == open_windows and piece[0] < 4096:
+                finished.append(windows.pop(windows.index(max(windows, key=fill))))
+            windows.append(chosen)
+        chosen.append(piece)
+        if fill(chosen) == 4096:
+            finished.append(windows.pop(windows.index(chosen)))
+    return finished, sorted(windows, key=fill, reverse=True)
+
+
+def test_the_job_puts_every_piece_where_a_plain_best_fit_does(spark, large_dir):
+    placed, sequences = jobs.packed_pieces(spark, large_dir).toArrow().to_pylist(), defaultdict(list)
+    for piece in sorted(placed, key=lambda piece: piece["offset"]):
+        sequences[piece["sequence_id"]].append((piece["length"], piece["doc_id"], piece["start"]))
+    arrival = {row["doc_id"]: number for number, row in enumerate(read_rows(large_dir, "documents"))}
+    pieces = sorted(chain(*sequences.values()), key=lambda piece: (arrival[piece[1]], piece[2]))
+    finished, left = plain_best_fit(pieces, 128)
+    merged = plain_best_fit(sorted(chain(*left), key=lambda piece: -piece[0]), len(pieces))
+    assert sorted(sequences.values()) == sorted(chain(finished, *merged)) and len(finished) > 128

@@ -1,9 +1,10 @@
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from tests.llm.corpus import assert_matches_sql, documents, prose
+from tests.llm.corpus import assert_matches_sql, by_id, documents, prose, read_rows, words, write_corpus
 from tests.support import frame, physical_plan, rows
 from wardline.llm import jobs, jobs_sql
 from wardline.llm.quality import apply_quality_rules, fit_beta_prior, measure_text
@@ -37,3 +38,25 @@ def test_a_bad_host_loses_its_good_documents_but_a_small_one_does_not(spark):
     verdicts = dict(rows(judged.filter("NOT base_failed").distinct(), "host", "kept"))
     assert [host for host, kept in verdicts.items() if not kept] == ["spam.example"]
     assert verdicts["tiny.example"] and verdicts[None] and judged.filter("base_failed AND kept").isEmpty()
+
+
+def test_the_job_matches_plain_counting_and_shrinks_every_host_toward_the_mean(spark, corpus_dir, tmp_path):
+    spam = [{"doc_id": -n, "text": prose(n, 30 if n < 5 else 3), "source": "spam"} for n in range(1, 60)]
+    docs = read_rows(corpus_dir, "documents") + spam
+    result, by_host = by_id(jobs.quality_verdicts(spark, write_corpus(tmp_path, documents=docs))), defaultdict(list)
+    for doc in docs:
+        text, row = doc["text"] or "", result[doc["doc_id"]]
+        own, lines = words(text), list(filter(words, text.split("\n")))
+        windows = list(zip(*(own[shift:] for shift in range(8))))
+        seen = Counter(windows)
+        repeated = {start + shift for start, window in enumerate(windows) if seen[window] > 1 for shift in range(8)}
+        chars, symbols, again = len("".join(own)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
+        fails = len(own) < 20 or 100 * len(repeated) > 30 * len(own)
+        expected = [len(own), chars, symbols, again, len(repeated), fails, not fails and doc["source"] != "spam"]
+        assert list(row.values())[1:8] == expected
+        odd = 10 * symbols > len(own) or 10 * again > 3 * len(lines) or not 3 * len(own) <= chars <= 10 * len(own)
+        by_host[doc["source"], row["host_failure_rate"]].append(fails or odd)
+    hosts = [(np.mean(failed), len(failed), rate) for (host, rate), failed in by_host.items() if host is not None]
+    observed, sizes, shrunk = np.array(hosts).T
+    prior_weights = sizes * (observed - shrunk) / (shrunk - observed.mean())
+    assert prior_weights[0] > 0 and prior_weights == pytest.approx(prior_weights[0])

@@ -1,3 +1,4 @@
+import re
 import zlib
 from functools import reduce
 from itertools import product
@@ -7,10 +8,10 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import by_id, documents, prose, read_rows, write_corpus
+from tests.llm.corpus import by_id, documents, lower_ascii, prose, read_rows, write_corpus
 from tests.support import frame, roc_area
 from wardline.llm import jobs
-from wardline.llm.crf import SpanTagger, forward_backward
+from wardline.llm.crf import SpanTagger, forward_backward, word_features
 from wardline.llm.toxicity import fit_toxicity_model, labelled_sample, score_toxicity, tag_from_document_labels
 from wardline.llm.words import Words
 
@@ -58,8 +59,8 @@ def test_document_labels_teach_which_spans_offend(spark):
     new = ["Ünïcödé w1, Vile SNORF! w2 grubnik", "of a harmless tale", prose("new", 20_000), "", None]
     result = by_id(score_toxicity(documents(spark, new), model))
     assert [new[0][span["start"] : span["end"]] for span in result[0]["toxic_spans"]] == ["Vile SNORF", "grubnik"]
-    assert [result[key]["score"] > 0.5 for key in range(5)] == [True, False, False, False, False]
-    assert (result[4]["score"], result[4]["toxic_spans"]) == (0, [])
+    assert [result[key]["toxic_score"] > 0.5 for key in range(5)] == [True, False, False, False, False]
+    assert (result[4]["toxic_score"], result[4]["toxic_spans"]) == (0, [])
 
 
 def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_offending_words(spark):
@@ -74,7 +75,7 @@ def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_the_offending_words(s
     assert {word for row in tagged for word, tag in zip(row.words, row.tags) if tag} == {"grubnik", "snorf"}
     new = documents(spark, ["w1 snorf w2", "w1 grubnik w2", "rare1 rare2 rare3"])
     result = by_id(score_toxicity(new, fit_toxicity_model(docs, labels)))
-    assert [result[key]["score"] > 0.5 for key in range(3)] == [True, True, False]
+    assert [result[key]["toxic_score"] > 0.5 for key in range(3)] == [True, True, False]
 
 
 def test_held_out_documents_are_classified_well(spark, large_dir):
@@ -93,3 +94,26 @@ def test_held_out_labels_are_not_learned_from(spark, data_dir, tmp_path):
     other = write_corpus(tmp_path, documents=read_rows(data_dir, "documents"), labels=flipped)
     first, second = (jobs.toxicity_scores(spark, folder).orderBy("doc_id").toPandas() for folder in (data_dir, other))
     np.testing.assert_allclose(first.score, second.score, atol=1e-4)
+
+
+def test_the_job_matches_a_plain_forward_backward_pass(spark, data_dir, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(jobs, "score_toxicity", lambda *a, **k: fitted.append(a[1]) or score_toxicity(*a, **k))
+    result, (model,) = by_id(jobs.toxicity_scores(spark, data_dir)), fitted
+
+    def log_odds_so_far(emissions):
+        odds = [-np.inf]
+        for emission in emissions:
+            odds.append(emission + np.logaddexp(0, odds[-1] + model.tagger.cohesion) - np.logaddexp(0, odds[-1]))
+        return np.array(odds[1:])
+
+    for doc in read_rows(data_dir, "documents"):
+        found = list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(doc["text"])))
+        features, row = word_features(Words.listed(pa.array([[word[0] for word in found]]))), result[doc["doc_id"]]
+        emissions = sum(model.tagger.weights[kind] for kind in features) + np.float64(model.tagger.bias)
+        inside = 1 / (1 + np.exp(emissions - log_odds_so_far(emissions) - log_odds_so_far(emissions[::-1])[::-1]))
+        evidence = [1, inside.max(), np.log1p(inside @ inside), np.log1p(len(found) / 500)]
+        assert row["score"] == pytest.approx(1 / (1 + np.exp(-model.evidence_weights @ evidence)), abs=1e-5)
+        runs = re.finditer("1+", "".join(map(str, (inside > 0.5).astype(int))))
+        spans = (f"{found[run.start()].start()}-{found[run.end() - 1].end()}" for run in runs)
+        assert row["toxic_spans"] == ",".join(spans)

@@ -126,8 +126,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id",
         held_out.alias("held_out"),
-        "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.col("toxic_score").alias("score"),
+        (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"),
         F.array_join(spans, ",").alias("toxic_spans"),
     )
 
@@ -136,7 +136,7 @@ def language_predictions(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """Each document's likeliest language, learned from four fifths of the documents."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
     identifier = fit_language_identifier(docs.filter(~held_out), tokenizer_file(LANGUAGE_PIECES, tokenizer_dir))
-    predicted = identify_languages(docs, identifier, keep=["doc_id"])
+    predicted = identify_languages(docs, identifier, keep=["doc_id"]).withColumnRenamed("lang_score", "score")
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "known_score")
 
 

@@ -22,20 +22,17 @@ from pyspark.sql import functions as F
 
 from wardline.execution import stored
 from wardline.llm import ragged
-from wardline.llm.segmentation import PieceTrie
+from wardline.llm.segmentation import LATTICE_BYTES, PieceTrie
 from wardline.llm.tasks import CHUNK_BYTES, annotate, map_batches, text_chunks
 from wardline.llm.words import ALPHABETIC, WordMemo, Words
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 512
+MAX_MODEL_BYTES = 256 << 20
 PSEUDO_COUNT = 0.05
 
-# The forward algorithm takes a step for each byte of a word, so a longer run of letters is read as several words.
-MAX_WORD_BYTES = 2048
-
 
 def _split(texts: pa.Array) -> Words:
-    return Words.split(texts, ALPHABETIC, lower=True).in_parts(MAX_WORD_BYTES)
+    return Words.split(texts, ALPHABETIC, lower=True)
 
 
 @dataclass(frozen=True)
@@ -46,13 +43,18 @@ class LanguageIdentifier:
     trie: PieceTrie
     log_probs: np.ndarray
 
+    @property
+    def breadth(self) -> int:
+        """By how much batches must shrink to take the same memory as with a few languages."""
+        return 1 + len(self.languages) // 8
+
     @cached_property
     def _models(self) -> np.ndarray:
         return np.pad(self.log_probs, ((0, 0), (0, 1)), constant_values=-math.log(len(self.trie.pieces)))
 
     def _score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        scores = [lattice.log_likelihoods(self._models) for _, lattice in self.trie.lattices(words)]
-        return np.concatenate(scores).ravel(), np.full(len(words), self._models.shape[1])
+        scores = self.trie.log_likelihoods(words, self._models, LATTICE_BYTES // self.breadth)
+        return scores.ravel(), np.full(len(words), self._models.shape[1])
 
     @cached_property
     def _memo(self) -> WordMemo:
@@ -79,7 +81,7 @@ class LanguageIdentifier:
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
     for chunk in text_chunks(batches, 4 << 20):
-        words = _split(chunk["text"])
+        words = _split(chunk["text"]).in_parts(LATTICE_BYTES)
         languages = np.repeat(chunk["language"].to_numpy(), words.counts)
         keys = words.hashes() + languages.astype(np.uint64)
         order = np.argsort(keys)
@@ -98,19 +100,26 @@ def _expect(batches: Iterable[pa.RecordBatch], trie: PieceTrie, log_probs: np.nd
 
 
 def fit_language_identifier(
-    docs: DataFrame, vocabulary: str, documents_per_language: int | None = 5000, iterations: int = 3
+    docs: DataFrame,
+    vocabulary: str,
+    documents_per_language: int | None = 5000,
+    iterations: int = 3,
+    max_model_bytes: int = MAX_MODEL_BYTES,
 ) -> LanguageIdentifier:
     """Learn piece probabilities from ``text`` and ``lang`` by expectation maximisation, each step a Spark job.
 
     ``vocabulary`` is a SentencePiece model, of which only the pieces are used. A language with more rows than
     ``documents_per_language`` is sampled down to about that many by a hash; None uses all rows. Rows with a null
-    language are ignored, and null or empty texts add no words. More than ``MAX_LANGUAGES`` languages are an error.
+    language are ignored, and null or empty texts add no words. An unbroken run of more than ``LATTICE_BYTES`` is
+    learned from as several words. Every task is sent the model, so more languages than fit in ``max_model_bytes``,
+    about a thousand by default, are an error.
     """
     labelled = docs.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
-    sizes = dict(sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"the column lang has more than {MAX_LANGUAGES} values")
     trie = PieceTrie.from_sentencepiece(vocabulary)
+    room = max_model_bytes // (8 * len(trie.pieces))
+    sizes = dict(sorted(labelled.groupBy("lang").count().limit(room + 1).collect()))
+    if len(sizes) > room:
+        raise ValueError(f"the column lang has more values than the {room} that fit in max_model_bytes")
     log_probs = np.full((len(trie.pieces), len(sizes)), -math.log(len(trie.pieces)))
     if not sizes:
         return LanguageIdentifier((), trie, log_probs)
@@ -134,16 +143,17 @@ def fit_language_identifier(
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, keep: Sequence[str] | None = None) -> DataFrame:
-    """Add ``lang_pred`` and its posterior probability ``score``, from the whole text and nothing else.
+    """Add ``lang_pred`` and its posterior probability ``lang_score``, from the whole text and nothing else.
 
     ``known_score`` is the probability of that language against one that was not learned, at equal prior odds.
 
     A null text, one without a letter, and any text if no language was learned, is ``und`` with both scores zero. Of
-    equally likely languages the alphabetically first wins. The model, which is broadcast, has one number for each
-    piece and language.
+    equally likely languages the alphabetically first wins. Texts and unspaced runs of any length are summed exactly.
+    Rows are scored one by one. Input columns with the added names are replaced, and an empty table stays empty. The
+    model, which is broadcast, has one number for each piece and language.
     """
     # The copy leaves behind any words that the identifier has remembered here.
     shared = docs.sparkSession.sparkContext.broadcast(replace(identifier))
-    chunk_bytes = CHUNK_BYTES // (1 + len(identifier.languages) // 8)
-    schema = "lang_pred string, score double, known_score double"
+    chunk_bytes = CHUNK_BYTES // identifier.breadth
+    schema = "lang_pred string, lang_score double, known_score double"
     return annotate(docs, lambda texts: shared.value.predict(texts), schema, keep, chunk_bytes=chunk_bytes)

@@ -140,8 +140,9 @@ def scan_licenses(
     all its key phrases occur; the index misses no such place. Words may thus be changed, but an insertion splits a
     notice in two. ``template`` is the position in ``templates``, and the score is coverage times confidence.
 
-    A null or empty text has no words and an empty list. Rows are scanned one by one, whatever their id. The corpus
-    is read twice and never shuffled, and the index grows with the templates alone.
+    A null or empty text has no words and an empty list. Rows are scanned one by one, whatever their id or length.
+    Input columns with the added names are replaced, and an empty table stays empty. The corpus is read twice and never
+    shuffled, and the index grows with the templates alone.
     """
     wordings, postings = _index(templates, word_weights(docs, templates), min_coverage)
     wording_of = _constant(wordings, _WORDINGS)

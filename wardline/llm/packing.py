@@ -93,7 +93,8 @@ def pack_documents(docs: DataFrame, encoding: Encoding, capacity: int = 4096, op
 
     A null or empty text is one piece with the end id. Every row is packed, even if its id is null or repeated. Among
     equally good sequences the oldest wins. Sequence ids are unique but not consecutive, and depend on the input's
-    partitions; the first pass is saved, so a lost executor cannot change them midway. Other columns are ignored.
+    partitions; the first pass is saved, so a lost executor cannot change them midway. Other columns are ignored,
+    whatever their names, and an empty table gives no pieces.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("capacity and open_windows must be positive")

@@ -137,6 +137,7 @@ def apply_quality_rules(
 
     The column ``host`` holds domains or URLs. A null or empty text has all measures zero and fails as too short. A
     document with a null host has no host rate and is judged on its own. Repeated rows each count and each come back.
+    Texts of any length are measured whole. Input columns with the added names are replaced; an empty table stays empty.
 
     Hosts are counted with partial aggregation. Their table is broadcast only while its files are small; beyond that
     adaptive execution splits a large host's share of the join.

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 
 from wardline.llm import ragged
@@ -48,16 +49,37 @@ class PieceTrie:
             starts, nodes, length = starts[known], self._targets[places[known]], length + 1
         return tuple(map(np.concatenate, zip(*found)))
 
-    def lattices(self, words: pa.Array) -> Iterator[tuple[slice, Lattice]]:
-        """Lattices of bounded size for consecutive portions of the words, each of which is read after a space."""
+    def lattices(self, words: pa.Array, size: int = LATTICE_BYTES) -> Iterator[tuple[slice, Lattice]]:
+        """Lattices of ``size`` bytes, or of one longer word, for consecutive words. Each is read after a space."""
         encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         all_sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
-        for some in ragged.portions(all_sizes, LATTICE_BYTES):
+        for some in ragged.portions(all_sizes, size):
             sizes, data = all_sizes[some], np.frombuffer(b" " + b" ".join(encoded[some]), np.uint8)
-            word_of = ragged.owners(sizes)
-            starts, lengths, pieces = self.find(data, sizes[word_of] - ragged.ranges(0, sizes))
-            sources = starts + word_of[starts]
-            yield some, Lattice(sizes, sources, sources + lengths, pieces)
+            yield some, Lattice.of(sizes, *self.find(data, np.repeat(sizes, sizes) - ragged.ranges(0, sizes)))
+
+    def log_likelihoods(self, words: pa.Array, log_probs: np.ndarray, size: int = LATTICE_BYTES) -> np.ndarray:
+        """``Lattice.log_likelihoods`` for words of any length, with only ``size`` bytes in a lattice at a time."""
+        words = words.cast(pa.large_binary())
+        long = pc.greater_equal(pc.binary_length(words), size)
+        lattices = self.lattices(pc.if_else(long, b"", words), size)
+        scores = np.concatenate([lattice.log_likelihoods(log_probs) for _, lattice in lattices])
+        for word in pc.indices_nonzero(long).to_pylist():
+            scores[word] = self._in_parts(np.frombuffer(b" " + words[word].as_py(), np.uint8), log_probs, size)
+        return scores
+
+    def _in_parts(self, data: np.ndarray, log_probs: np.ndarray, size: int) -> np.ndarray:
+        """Each part takes over the forward sums at all the nodes from which a piece can reach into it.
+
+        They enter its lattice as the weights of edges from a node before its first.
+        """
+        carried, longest = np.zeros((1, log_probs.shape[1])), max(map(len, self.pieces))
+        for start in range(0, len(data), size):
+            part, known = data[start - len(carried) + 1 : start + size], np.arange(len(carried))
+            starts, lengths, pieces = self.find(part, len(part) - np.arange(len(part)))
+            new = np.stack([starts + 1, lengths, pieces])[:, starts + lengths >= len(carried)]
+            lattice = Lattice.of([len(part) + 1], *np.hstack([[0 * known, known + 1, len(log_probs) + known], new]))
+            carried = lattice.prefix_likelihoods(np.vstack([log_probs, carried]))[-longest:]
+        return carried[-1]
 
 
 def _sum_paths(sources: np.ndarray, targets: np.ndarray, pieces: np.ndarray, depths: np.ndarray, log_probs: np.ndarray):
@@ -79,29 +101,50 @@ def _sum_paths(sources: np.ndarray, targets: np.ndarray, pieces: np.ndarray, dep
 
 @dataclass(frozen=True)
 class Lattice:
-    """A node before, between and after the bytes of each word, and an edge for every piece that spans two of them.
+    """A node before, between and after the bytes of each segment, and an edge for every piece that spans two of them.
 
-    Methods take ``log_probs``, an array of pieces by models, and work for all models together.
+    A word is cut into segments wherever no piece spans the cut. All its segmentations pass through such a place, so
+    their sum is the product of the segments' sums, which are worked out side by side. Word ``i`` has the segments
+    ``words[i]`` to ``words[i + 1]``. Methods take ``log_probs``, an array of pieces by models, and serve all models.
     """
 
+    words: np.ndarray
     sizes: np.ndarray
     sources: np.ndarray
     targets: np.ndarray
     pieces: np.ndarray
 
-    def _forward(self, log_probs: np.ndarray) -> np.ndarray:
-        return _sum_paths(self.sources, self.targets, self.pieces, ragged.ranges(0, self.sizes + 1), log_probs)
+    @classmethod
+    def of(cls, word_sizes: Sequence[int], starts: np.ndarray, lengths: np.ndarray, pieces: np.ndarray) -> Lattice:
+        """The lattice of the pieces that were found in some words laid end to end."""
+        bounds = ragged.bounds_of(word_sizes)
+        entered, left = (np.bincount(places, minlength=bounds[-1] + 1) for places in (starts + 1, starts + lengths))
+        cuts = np.flatnonzero(np.cumsum(entered - left) == 0)
+        sources = starts + ragged.owners(np.diff(cuts))[starts]
+        return cls(np.searchsorted(cuts, bounds), np.diff(cuts), sources, sources + lengths, pieces)
+
+    def _forward(self, log_probs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums from the start of its segment to each node, and to the end of each segment."""
+        sums = _sum_paths(self.sources, self.targets, self.pieces, ragged.ranges(0, self.sizes + 1), log_probs)
+        return sums, sums[np.cumsum(self.sizes + 1) - 1]
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """Words by models: the log of the probability summed over all segmentations."""
-        return self._forward(log_probs)[np.cumsum(self.sizes + 1) - 1]
+        return ragged.reduce_each(np.add, self._forward(log_probs)[1], self.words)
+
+    def prefix_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
+        """Bytes by models: the same for each beginning of a lattice's only word."""
+        sums, totals = self._forward(log_probs)
+        earlier = np.repeat(np.cumsum(totals, axis=0) - totals, self.sizes, axis=0)
+        return earlier + sums[ragged.ranges(0, self.sizes + 1) > 0]
 
     def expected_counts(self, log_probs: np.ndarray, models: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Pieces by models: each piece's expected uses, if word i occurs ``weights[i]`` times in ``models[i]``."""
-        word_of, depths = ragged.owners(self.sizes + 1), ragged.ranges(0, self.sizes + 1)
-        words = word_of[self.sources]
-        cells, flat = self.pieces * log_probs.shape[1] + models[words], log_probs.reshape(-1, 1)
+        models, weights = (np.repeat(of_word, np.diff(self.words)) for of_word in (models, weights))
+        segment_of, depths = ragged.owners(self.sizes + 1), ragged.ranges(0, self.sizes + 1)
+        segments = segment_of[self.sources]
+        cells, flat = self.pieces * log_probs.shape[1] + models[segments], log_probs.reshape(-1, 1)
         before = _sum_paths(self.sources, self.targets, cells, depths, flat).ravel()
-        after = _sum_paths(self.targets, self.sources, cells, self.sizes[word_of] - depths, flat).ravel()
-        shares = np.exp(before[self.sources] + flat[cells, 0] + after[self.targets] - after[depths == 0][words])
-        return np.bincount(cells, shares * weights[words], log_probs.size).reshape(log_probs.shape)
+        after = _sum_paths(self.targets, self.sources, cells, self.sizes[segment_of] - depths, flat).ravel()
+        shares = np.exp(before[self.sources] + flat[cells, 0] + after[self.targets] - after[depths == 0][segments])
+        return np.bincount(cells, shares * weights[segments], log_probs.size).reshape(log_probs.shape)

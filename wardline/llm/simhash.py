@@ -149,6 +149,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Null and blank texts share the fingerprint zero and link like any other. Rows with one id are linked only through
     their fingerprints. A row with a null id links others but names no component, which is null if it has only such.
+    All shingles of a text vote, however long it is. Other columns are ignored, and an empty table gives no rows.
     """
     prints = stored(fingerprint_documents(docs, shingle_words, keep=["doc_id"]))
     linked = link_fingerprints(stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))), radius)
@@ -159,7 +160,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the least id, null ids coming last.
 
-    Different texts under the least id are decided between by a hash, and of repeated rows one stays.
+    Different texts under the least id are decided between by a hash, and of repeated rows one stays. No column is
+    added or replaced, and an empty table stays empty.
     """
     prints = fingerprint_documents(docs.select(*identity(), "text"), shingle_words, keep=IDENTITY)
     firsts = stored(prints.groupBy("fingerprint").agg(F.min(F.struct(*IDENTITY)).alias("first")))

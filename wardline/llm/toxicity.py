@@ -184,11 +184,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, bounds: TrainingBound
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] | None = None) -> DataFrame:
-    """Add ``score``, the probability that the whole text is toxic, and the (start, end) of its ``toxic_spans``.
+    """Add ``toxic_score``, the probability that the whole text is toxic, and the (start, end) of ``toxic_spans``.
 
     Spans are runs of words that are likelier toxic than not, in characters from zero. A null text, or one without
-    words, scores zero and has no spans. Rows are scored one by one. The broadcast model has a fixed size of 16 MB.
+    words, scores zero and has no spans. Rows are scored one by one, each as one chain however long it is. Input columns
+    with the added names are replaced, and an empty table stays empty. The broadcast model has a fixed size of 16 MB.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    schema = "score double, toxic_spans array<struct<start: long, end: long>>"
+    schema = "toxic_score double, toxic_spans array<struct<start: long, end: long>>"
     return annotate(docs, lambda texts: shared.value.score(texts), schema, keep)
