@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns of the documents.
+return the columns of the documents. Every stage reads texts of any length whole.
 """
 
 from __future__ import annotations
@@ -30,22 +30,31 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Learn the languages from the documents' own labels, and keep the texts that are probably in one of them.
 
     Texts go if they have no letter, no likely language, or one that was not learned. If no document has a label, there
-    is nothing to judge by and all stay.
+    is nothing to judge by and all stay. Repeated rows stay or go together, other columns pass unchanged whatever their
+    names, and an empty table stays empty.
     """
     identifier = fit_language_identifier(docs, tokenizer_file(LANGUAGE_PIECES))
     if not identifier.languages:
         return docs
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.least("score", "known_score") >= MIN_LANGUAGE_SCORE)
+    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.least("lang_score", "known_score") >= MIN_LANGUAGE_SCORE)
     return identify_languages(_boxed(docs), identifier, keep=["row"]).filter(accepted).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints of three-word shingles link within three bits, keep the first."""
+    """Of documents whose fingerprints of three-word shingles link within three bits, keep the first.
+
+    Null and blank texts form one group, null ids come last, and of repeated rows one stays. Other columns pass
+    unchanged whatever their names, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut later copies of 20-word windows, bring ``n_chars`` up to date, and drop documents that lose every word."""
+    """Cut later copies of 20-word windows, bring ``n_chars`` up to date, and drop documents that lose every word.
+
+    Null and empty texts stay as they are, null ids come last, and repeated rows are cut alike and all stay. Other
+    columns pass unchanged whatever their names, and an empty table stays empty.
+    """
     other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = remove_repeated_passages(docs.select("doc_id", "text", other_columns), keep=["row"])
     row, was_cut = F.col("row").withField("text", F.col("text")), F.col("n_removed") > 0
@@ -56,13 +65,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows stay or go together. Other columns pass unchanged whatever their names,
+    and an empty table stays empty.
+    """
     scanned = find_leaks(_boxed(docs), read_table(spark, sf_dir, "benchmark"), keep=["row"])
     return scanned.filter(F.size("leaks") == 0).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 4,096 tokens, with their ids and a checksum of them."""
+    """The pieces of sequences of 4,096 tokens, with their ids and a checksum of them.
+
+    A null or empty text is the end id alone, and every repeated row is packed. Other columns are ignored whatever their
+    names, and an empty table gives no pieces.
+    """
     return pack_documents(docs, packing_encoding()).withColumn("ids_crc32", F.crc32("ids"))
 
 
