@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -5,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_matches_sql, by_id, documents, prose, words
 from tests.support import frame, physical_plan, rows, session_settings
-from wardline.llm import jobs, jobs_sql
+from wardline.llm import jobs, jobs_sql, substrings
 from wardline.llm.fm_index import FMIndex, WaveletTree
 from wardline.llm.substrings import remove_repeated_passages
 
@@ -82,3 +84,18 @@ def test_texts_are_shuffled_once(spark, corpus_dir):
         result.collect()
     final = physical_plan(result).partition("== Initial Plan ==")[0]
     assert final.count("struct<doc_id:bigint,text:string>") == 1
+
+
+@pytest.mark.parametrize("common_anchor", [3, 10**6])
+def test_no_word_is_removed_unless_an_index_matches_it(spark, monkeypatch, common_anchor):
+    def search_in_vain(passages, window):
+        with patch.object(FMIndex, "matching_statistics", lambda _, __, ends, **___: np.zeros((2, len(ends)), int)):
+            return substrings._search_shard(passages, window)
+
+    shared = prose("shared", 1500)
+    texts = [shared] * 6 + [f"{prose(n, 30)} {shared[: 200 * n]} {prose(-n, 30)}" for n in range(1, 9)]
+    cleaned = by_id(remove_repeated_passages(documents(spark, texts), shard_words=3000, common_anchor=common_anchor))
+    assert [words(cleaned[key]["text"]) for key in range(len(texts))] == kept_words(texts, 20)
+    monkeypatch.setattr(substrings, "_search_shard", search_in_vain)
+    blinded = remove_repeated_passages(documents(spark, texts), common_anchor=common_anchor)
+    assert set(rows(blinded, "n_removed")) == {(0,)}

@@ -4,10 +4,13 @@ Streaming every document past every shard would take quadratic time, so shards a
 
 1. A window's *anchor* is its short word sequence with the least hash, so equal windows have equal anchors.
    Consecutive windows with one anchor form a *passage*. One whose anchor occurs nowhere else repeats nothing.
-2. Of the other passages, identical ones are recognised by two 64-bit hashes. The earliest is cut out and sent to the
-   shard of its anchor or, if that anchor is very common, split into single windows that spread over all shards.
-3. Each shard indexes its passages, streams them through the index, and reports the intervals of windows whose
-   matching statistics reach the window length at an earlier place.
+2. Of the other passages, the earliest with each content hash is sent to the shard of its anchor. Such a shard indexes
+   its passages, streams them through the index, and reports the windows whose matching statistics reach the window
+   length at an earlier place. A very common anchor's passages are instead split into single windows, hashed anew.
+3. Later passages with the same hash are joined into runs, and sent to the shard of the earlier text that they seem to
+   copy. Such a shard indexes only that text, once, streams the runs through it, and reports the windows that match.
+
+Hashes thus only choose where to look: a word is removed only if an index has matched a window around it.
 """
 
 from __future__ import annotations
@@ -32,12 +35,15 @@ SHARD_WORDS = 1 << 18
 COMMON_ANCHOR = 4096
 SEARCHES_AT_ONCE = 1 << 15
 
-# What is known of a run of windows; each kind overrides those before it. A candidate that never reached an index
-# was identical to an earlier passage.
-CANDIDATE, INDEXED, MATCHED = range(3)
+# Copied text is indexed in blocks of this many windows, each with all the runs that seem to copy from it.
+SOURCE_WINDOWS = 512
+
+# Why words are sent to a shard: as the first passage with their hash, as copied text, or as a later copy of that.
+FIRST, SOURCE, COPY = range(3)
 
 _KEYS = list(IDENTITY)
 _PLACE = "doc_key long, text_key int, start int"
+_ROUTED_BY, _ROUTE = ("role", "route", "lots"), "role int, route long, lots int"
 _ADDED = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -102,79 +108,151 @@ def _once_each(rows: pa.RecordBatch, keys: Sequence[str]) -> pa.RecordBatch:
 
 
 def _cut_out(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    """The passages with their words as ``text``."""
+    """The passages, which have the columns of ``_ROUTE``, with their words as ``text``."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[list]:
         for chunk in text_chunks(_once_each(batch, IDENTITY) for batch in batches):
             words = Words.split(chunk["text"])
-            texts, starts, windows, anchors = _unnest(chunk["passages"])
+            texts, windows, starts, *route = _unnest(chunk["passages"])
             for some in ragged.portions(windows + window - 1, SHARD_WORDS):
                 content = words.joined(words.bounds[texts[some]] + starts[some], windows[some] + window - 1)
-                yield [*(chunk[key].take(texts[some]) for key in IDENTITY), starts[some], anchors[some], content]
-
-    wanted = passages.groupBy(_KEYS).agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("passages"))
-    return map_batches(docs.join(wanted, _KEYS), cut, f"{_PLACE}, anchor long, text string")
+                keys = (chunk[key].take(texts[some]) for key in IDENTITY)
+                yield [*keys, *(column[some] for column in (starts, *route)), content]
+
+    listed = F.collect_list(F.struct("windows", "start", *_ROUTED_BY)).alias("passages")
+    return map_batches(docs.join(passages.groupBy(_KEYS).agg(listed), _KEYS), cut, f"{_PLACE}, {_ROUTE}, text string")
+
+
+def _single_windows(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+    """Each window of the passages as a passage of its own, with all its words as the anchor."""
+    starts = F.explode(F.sequence("start", F.col("start") + F.col("windows") - 1))
+    singles = passages.withColumn("start", starts).withColumns(dict.fromkeys(["windows", *_ROUTED_BY], F.lit(1)))
+    hashes = F.xxhash64("text").alias("anchor"), F.xxhash64(F.lit(1), "text").alias("content")
+    hashed = _cut_out(docs, singles, window).select(*IDENTITY, "start", F.lit(1).alias("windows"), *hashes)
+    return stored_in_place_of_shuffles(hashed)
+
+
+def _later_runs(candidates: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The passages that are not the first with their hash, joined while they copy one block of a ``source``."""
+    sources = firsts.filter("recurs").select("anchor", "content", F.struct(*IDENTITY, "start").alias("first"))
+    block = F.floor(F.col("first.start") / SOURCE_WINDOWS).alias("block")
+    later = (
+        candidates.join(sources, ["anchor", "content"])
+        .filter(F.struct(*IDENTITY, "start") > F.col("first"))
+        .withColumn("source", F.struct(*(f"first.{key}" for key in IDENTITY), block))
+        .select(*IDENTITY, "start", "windows", "source", F.expr("first.start - start AS shift"))
+    )
+    alike = [*IDENTITY, "source", "shift"]
+    so_far = Window.partitionBy(*alike).orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    # The number of windows that have been skipped so far is the same throughout a run.
+    skipped = F.col("start") + F.col("windows") - F.sum("windows").over(so_far)
+    runs = later.repartition(*IDENTITY).distinct().withColumn("skipped", skipped)
+    extent = F.min("start").alias("start"), F.sum("windows").cast("int").alias("windows")
+    return stored_in_place_of_shuffles(runs.groupBy(*alike, "skipped").agg(*extent).drop("skipped"))
+
+
+def _firsts_and_runs(passages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest passage with each anchor and content hash, and the ``_later_runs`` of the others."""
+    earliest = F.min(F.struct(*IDENTITY, "start", "windows")).alias("first"), F.expr("count(*) > 1 AS recurs")
+    grouped = passages.groupBy("anchor", "content").agg(*earliest)
+    firsts = stored_in_place_of_shuffles(grouped.select("anchor", "content", "first.*", "recurs"))
+    return firsts, _later_runs(passages, firsts)
+
+
+def _with_sources(runs: DataFrame, window: int, shard_words: int) -> DataFrame:
+    """The runs and the text that they copy, on the same routes. A much copied block's runs are dealt into ``lots``."""
+    blocks = stored(
+        runs.groupBy("source").agg(
+            F.expr("min(start + shift) AS start"),
+            F.expr("max(start + shift + windows) - min(start + shift) AS windows"),
+            F.ceil(4 * F.sum(F.col("windows") + window - 1) / shard_words).cast("int").alias("lots"),
+        )
+    )
+    lot = F.pmod(F.xxhash64(*IDENTITY, "start"), "lots")
+    copies = runs.join(blocks.select("source", "lots"), "source").select(
+        *IDENTITY, "start", "windows", F.lit(COPY), F.hash("source") + lot, F.lit(1)
+    )
+    keys = (f"source.{key}" for key in IDENTITY)
+    sources = blocks.select(*keys, "start", "windows", F.lit(SOURCE), F.hash("source"), "lots")
+    return copies.union(sources).toDF(*IDENTITY, "start", "windows", *_ROUTED_BY)
 
 
-def _earliest(passages: DataFrame, *same: str) -> DataFrame:
-    others = [name for name in passages.columns if name not in (*IDENTITY, "start", *same)]
-    first = F.min(F.struct(*IDENTITY, "start", *others)).alias("first")
-    return passages.groupBy(*same).agg(first).select(*same, "first.*")
+def _symbols(words: Words) -> np.ndarray:
+    """The words numbered from one in the order in which they first appear, with a separator after each passage."""
+    return np.insert(words.strings().dictionary_encode().indices.to_numpy() + 1, words.bounds[1:], SEPARATOR)
 
 
-def _search_shard(passages: pa.RecordBatch, window: int) -> list:
-    """An ``INDEXED`` row for every passage, and a ``MATCHED`` row for every interval of windows seen earlier."""
-    passages = _once_each(passages, (*IDENTITY, "start"))
-    words = Words.split(passages["text"])
-    text = np.insert(words.strings().dictionary_encode().indices.to_numpy() + 1, words.bounds[1:], SEPARATOR)
+def _match_within(words: Words, starts: np.ndarray, window: int) -> np.ndarray:
+    """For the windows at ``starts`` of the symbols, whether the same passages have them at an earlier place."""
+    text, repeated = _symbols(words), np.zeros(len(starts), bool)
     index = FMIndex(text, window)
-    starts, counts = words.windows(window)
-    owners, bounds = ragged.owners(counts), ragged.bounds_of(counts)
-    starts += owners
-    repeated = np.zeros(len(starts), bool)
     for offset in range(0, len(starts), SEARCHES_AT_ONCE):
         own = starts[offset : offset + SEARCHES_AT_ONCE]
         # The streamed text is itself in the index, so a match needs a second copy.
         lengths, rows = index.matching_statistics(text, own + window - 1, copies=2)
         long = np.flatnonzero(lengths >= window)
         repeated[offset + long] = index.first_position(rows[long]) < own[long]
-    first, end = ragged.true_runs(repeated, bounds)
-    kinds = np.repeat([INDEXED, MATCHED], [len(passages), len(first)])
-    first, end = np.append(bounds[:-1], first), np.append(bounds[1:], end)
-    source = owners[first]
-    start = passages["start"].to_numpy()[source] + first - bounds[source]
-    return [*(passages[key].take(source) for key in IDENTITY), start, end - first, kinds]
+    return repeated
+
+
+def _match_sources(words: Words, starts: np.ndarray, window: int, sources: int) -> np.ndarray:
+    """The same for the windows after the first ``sources`` passages, and an index of those alone.
+
+    Copies match at length, so one search that goes twice as deep settles a window and as many before it.
+    """
+    text, size = _symbols(words), words.bounds[sources] + sources
+    index, repeated = FMIndex(text[:size], 2 * window), np.zeros(len(starts), bool)
+    text[text > text[:size].max()] = SEPARATOR
+    lasts = np.flatnonzero((starts >= size) & ((starts % window == 0) | (np.diff(starts, append=0) != 1)))
+    for offset in range(0, len(lasts), SEARCHES_AT_ONCE):
+        own = lasts[offset : offset + SEARCHES_AT_ONCE]
+        matched = np.maximum(index.matching_statistics(text, starts[own] + window - 1)[0] - window + 1, 0)
+        repeated[ragged.ranges(own - matched + 1, matched)] = True
+    return repeated
+
+
+def _search_shard(passages: pa.RecordBatch, window: int) -> list:
+    """A row for every interval of windows that were seen earlier."""
+    passages = _once_each(passages, ("role", *IDENTITY, "start"))
+    words, sources = Words.split(passages["text"]), np.count_nonzero(passages["role"].to_numpy() == SOURCE)
+    starts, counts = words.windows(window)
+    owners, bounds = ragged.owners(counts), ragged.bounds_of(counts)
+    match = partial(_match_sources, sources=sources) if sources else _match_within
+    first, end = ragged.true_runs(match(words, starts + owners, window), bounds)
+    start = passages["start"].to_numpy()[owners[first]] + first - bounds[owners[first]]
+    return [*(passages[key].take(owners[first]) for key in IDENTITY), start, end - first]
 
 
 def _findings(docs: DataFrame, window: int, shard_words: int, common_anchor: int) -> DataFrame:
-    """For each document with a candidate passage, ``findings``: a list of (kind, start, windows)."""
+    """For each document with a repeated window, ``findings``: a list of intervals (start, windows)."""
+
+    def count_shards(passages: DataFrame) -> int:
+        (words,) = passages.selectExpr(f"coalesce(sum(bigint(lots) * (windows + {window - 1})), 0)").first()
+        return words // shard_words + 1
+
     candidates = _candidates(docs, window)
     common = stored(candidates.filter(F.col("copies") > common_anchor).select("anchor").distinct())
-    distinct = stored_in_place_of_shuffles(_earliest(candidates.drop("copies"), "anchor", "content").drop("content"))
-    shards = (distinct.agg(F.sum(F.col("windows") + window - 1)).first()[0] or 0) // shard_words + 1
-    routed = _cut_out(docs, distinct.join(common, "anchor", "left_anti"), window)
+    firsts, runs = _firsts_and_runs(candidates.drop("copies"))
     if not common.isEmpty():
-        starts = F.explode(F.sequence("start", F.col("start") + F.col("windows") - 1))
-        singles = distinct.join(common, "anchor").withColumn("start", starts).withColumn("windows", F.lit(1))
-        shards += singles.count() * window // shard_words
-        spread = _earliest(_cut_out(docs, singles, window), "text").withColumn("anchor", F.xxhash64("text"))
-        routed = routed.unionByName(spread)
-    sharded = routed.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards))).drop("anchor")
-    return (
-        map_groups(sharded, "shard", partial(_search_shard, window=window), f"{_PLACE}, windows int, kind int")
-        .union(candidates.select(*IDENTITY, "start", "windows", F.lit(CANDIDATE)))
-        .groupBy(_KEYS)
-        .agg(F.collect_set(F.struct("kind", "start", "windows")).alias("findings"))
-    )
+        _, single_runs = _firsts_and_runs(_single_windows(docs, firsts.join(common, "anchor"), window))
+        firsts, runs = firsts.join(common, "anchor", "left_anti"), runs.union(single_runs)
+    firsts = firsts.selectExpr(*IDENTITY, "start", "windows", f"{FIRST} AS role", "anchor AS route", "1 AS lots")
+    copied = _with_sources(runs, window, shard_words)
+    first_shards, copy_shards = count_shards(firsts), count_shards(copied)
+    routed = _cut_out(docs, firsts.unionByName(copied), window)
+    place = F.xxhash64(F.col("route") + F.col("lot"))
+    shard = F.when(F.col("role") == FIRST, F.pmod(place, first_shards)).otherwise(-1 - F.pmod(place, copy_shards))
+    sharded = routed.withColumn("lot", F.explode(F.expr("sequence(0, lots - 1)"))).withColumn("shard", shard)
+    search = partial(_search_shard, window=window)
+    intervals = map_groups(sharded.drop("route", "lots", "lot"), "shard", search, f"{_PLACE}, windows int")
+    return intervals.groupBy(_KEYS).agg(F.collect_set(F.struct("start", "windows")).alias("findings"))
 
 
 def _excise(texts: pa.Array, findings: pa.ListArray, window: int) -> list:
     words = Words.split(texts)
-    owners, kinds, starts, windows = _unnest(findings)
+    owners, starts, windows = _unnest(findings)
     repeats = np.zeros(len(words), bool)
-    for kind in (CANDIDATE, INDEXED, MATCHED):
-        chosen = kinds == kind
-        repeats[ragged.ranges(words.bounds[owners[chosen]] + starts[chosen], windows[chosen])] = kind != INDEXED
+    repeats[ragged.ranges(words.bounds[owners] + starts, windows)] = True
     first, end = ragged.true_runs(repeats, words.bounds)
     removed = np.zeros(len(words), bool)
     removed[ragged.ranges(first, end - first + window - 1)] = True
@@ -205,9 +283,10 @@ def remove_repeated_passages(
     and compared unchanged; a removed word takes the white space after it along. Also adds the input's ``n_words``,
     ``n_removed``, and ``removed_spans`` in characters of the input text.
 
-    A null text stays null and has no words. Null ids come last. Repeated rows are one document and get the same
-    result; different texts under one id are ordered by a hash. ``shard_words``, the most that a shard holds on
-    average, and ``common_anchor`` bound the memory of a task and do not affect the result.
+    A null text stays null and has no words, and a very long one is read whole and spread over many shards. Null ids
+    come last. Repeated rows are one document and get the same result; different texts under one id are ordered by a
+    hash. Input columns with the added names are replaced, and an empty table stays empty. ``shard_words``, the most
+    that a shard holds on average, and ``common_anchor`` bound the memory of a task and do not affect the result.
     """
     if window < 1:
         raise ValueError("window must be positive")
