@@ -1,11 +1,12 @@
-"""Every operator and stage on empty tables, and on null ids, repeated rows and columns with clashing names."""
+"""Every operator and stage on empty tables, and on null ids, repeated rows, clashing names and huge texts."""
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
-from tests.support import frame
+from tests.llm.corpus import ODD_TEXTS, documents, prose, write_corpus
+from tests.support import frame, rows
 from wardline.execution import scratch_path
 from wardline.llm import jobs
 from wardline.llm.decontamination import find_leaks
@@ -97,3 +98,73 @@ def test_stages_pass_other_columns_on_untouched(spark, odd_docs, corpus_dir, sid
     result = side_by_side(request.node, lambda stage: stage(spark, odd_docs, corpus_dir).toArrow())
     assert result.column_names == odd_docs.columns
     assert {value for name in CLASHING for value in result[name].to_pylist()} == {"extra"}
+
+
+@pytest.mark.parametrize("name", [name for name in OPERATORS if name not in ("packing", "warc")])
+def test_clashing_columns_change_no_computed_value(odd_docs, side_by_side, request, name):
+    def check(name):
+        plain = OPERATORS[name](odd_docs.drop(*CLASHING))
+        computed = [F.round(column, 6) if kind == "double" else column for column, kind in plain.dtypes]
+        assert rows(OPERATORS[name](odd_docs), *computed) == rows(plain, *computed)
+
+    side_by_side(request.node, check)
+
+
+@pytest.mark.parametrize(
+    "stage, kept, copies",
+    [
+        (corpus_pipeline.keep_identified_languages, [0, 3, 4], 2),
+        (corpus_pipeline.keep_one_of_each_group, [1, 3, 4], 1),
+        (corpus_pipeline.cut_repeated_passages, [1, 2, 3, 4], 2),
+        (corpus_pipeline.drop_benchmark_leaks, [0, 1, 2, 3], 2),
+        (corpus_pipeline.pack_sequences, [0, 1, 2, 3, 4], 2),
+    ],
+)
+def test_which_odd_rows_each_stage_keeps(spark, tmp_path, stage, kept, copies):
+    texts = [prose("twice", 40), None, "", prose("twice", 40), prose("item", 40)]
+    listed = [(n or None, text, "en") for n, text in enumerate(texts)]
+    docs = frame(spark, "doc_id long, text string, lang string", *listed, *listed)
+    folder = write_corpus(tmp_path, benchmark=[{"item_id": 0, "text": texts[4]}])
+    assert rows(stage(spark, docs, folder), "doc_id") == [(n or None,) for n in kept for _ in range(copies)]
+
+
+def test_the_scores_of_chained_operators_all_survive(odd_docs):
+    chained = OPERATORS["language"](OPERATORS["toxicity"](OPERATORS["kneser_ney"](odd_docs)))
+    assert {"lm_score", "toxic_score", "lang_score"} < set(chained.columns)
+    assert set(rows(chained.selectExpr("Score", "lm_score < 0", "toxic_score >= 0", "lang_score >= 0"))) == {
+        ("extra", True, True, True)
+    }
+
+
+HUGE_WORDS = 1_000_000
+HUGE_WORD = "internationalisations"
+
+
+def fitted_elsewhere(name, docs):
+    # A made-up insult, which ends the huge text.
+    texts = [f"{HUGE_WORD} {prose(n, 20)} {'grubnik' if n % 4 == 0 else ''}" for n in range(200)]
+    training = documents(docs.sparkSession, texts).selectExpr("*", "int(doc_id % 4 = 0) AS toxic", "'en' AS lang")
+    if name == "toxicity":
+        return score_toxicity(docs, fit_toxicity_model(training, training))
+    return identify_languages(docs, fit_language_identifier(training, tokenizer_file(jobs.LANGUAGE_PIECES)))
+
+
+@pytest.mark.parametrize(
+    "name, measure, expected",
+    [
+        ("packing", f"doc_tokens div {HUGE_WORDS}", 3),
+        ("substrings", "n_words - n_removed", 4),
+        ("licenses", "array_min(licenses.start)", HUGE_WORDS),
+        ("quality", "n_repeat_words", HUGE_WORDS),
+        ("toxicity", "substring(text, toxic_spans[0].start + 1)", "grubnik"),
+        ("language", "lang_pred", "en"),
+        ("simhash", "hex(fingerprint)", f"{xxhash.xxh64_intdigest(' '.join([HUGE_WORD] * 3).encode(), 42):X}"),
+    ],
+)
+def test_a_text_of_over_twenty_megabytes_is_read_to_its_end(spark, side_by_side, request, name, measure, expected):
+    def check(name, measure, expected):
+        docs = documents(spark, [f"{HUGE_WORD} " * HUGE_WORDS + "MIT license grubnik"]).withColumn("source", F.lit("a"))
+        result = fitted_elsewhere(name, docs) if name in ("toxicity", "language") else OPERATORS[name](docs)
+        assert rows(result.selectExpr(measure)) == [(expected,)]
+
+    side_by_side(request.node, check)

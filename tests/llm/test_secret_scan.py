@@ -14,6 +14,7 @@ from wardline.llm.secret_scan import SecretCriteria, scan_secrets
 SOURCED = "doc_id long, source string, text string"
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_PATTERNS = {"assign": (ASSIGNMENT, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+KINDS = [*PLAIN_PATTERNS, "live"]
 
 
 def made_up(seed, length=24):
@@ -22,7 +23,7 @@ def made_up(seed, length=24):
 
 def plain_spans(text):
     return sorted(
-        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
+        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
         for order, (kind, (pattern, group, shortest)) in enumerate(PLAIN_PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -47,7 +48,8 @@ def test_the_job_keeps_every_match_of_a_plain_search(spark, corpus_dir, tmp_path
         assert [row[f"n_{kind}"] for kind in PLAIN_PATTERNS] == [" ".join(base).count(kind) for kind in PLAIN_PATTERNS]
         assert row["base_sha256"] == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [span for span in spans if not span.startswith("live")] == base
-        assert spans == sorted(set(spans), key=lambda span: (int(span.split(":")[1]), span.startswith("live")))
+        places = [(int(start), KINDS.index(kind)) for kind, start, _ in (span.split(":") for span in spans)]
+        assert places == sorted(places) and len(set(spans)) == len(spans)
 
 
 def test_owners_decide_between_examples_and_live_credentials(spark):
@@ -75,7 +77,7 @@ def test_formats_beyond_the_common_patterns_give_their_values(spark):
         "private_key": ("-----BEGIN PRIVATE KEY-----\n", f"{made_up(6, 64)}\n{made_up(7, 8)}", "\n-----END"),
     }
     docs = frame(spark, SOURCED, *((n, "a", "".join(parts)) for n, parts in enumerate(values.values())))
-    found = findings(scan_secrets(docs), "kind", "substring(text, value_start + 1, value_end - value_start)", "verdict")
+    found = findings(scan_secrets(docs), "kind", "substring(text, start + 1, end - start)", "verdict")
     assert found == [(n, kind, value, "live") for n, (kind, (_, value, _)) in enumerate(values.items())]
 
 
@@ -91,4 +93,4 @@ def test_repeated_rows_raise_no_count_and_null_names_are_one_owner(spark):
 def test_a_secret_after_twenty_megabytes_of_near_misses_is_found(spark, filler):
     before = filler * (20_000_000 // len(filler)) + "\n"
     scanned = scan_secrets(frame(spark, SOURCED, (1, "a", f"{before}secret={made_up(0)}")), keep=[])
-    assert rows(scanned, "secrets.start", "secrets.end") == [([len(before)], [len(before) + 31])]
+    assert rows(scanned, "secrets.start", "secrets.end") == [([len(before) + 7], [len(before) + 31])]

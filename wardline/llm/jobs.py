@@ -173,18 +173,19 @@ def importance_sample(spark: SparkSession, data_dir: str, seed: int = 2024) -> D
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's matches of the common patterns (the base columns), and all spans with those of live values."""
+    """The values that the common patterns find in each document (the base columns), and spans that add live ones."""
     scanned = scan_secrets(read_table(spark, data_dir, "documents"), keep=["doc_id"])
 
     def those(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
-    def span(start: Column, order: Column, kind: Column, end: Column) -> Column:
-        return F.struct(start.alias("start"), order.alias("order"), F.concat_ws(":", kind, start, end).alias("text"))
+    def span(secret: Column, order: Column, kind: Column) -> Column:
+        text = F.concat_ws(":", kind, secret["start"], secret["end"])
+        return F.struct(secret["start"].alias("start"), order.alias("order"), text.alias("text"))
 
-    kinds, as_live = [detector.kind for detector in COMMON_DETECTORS], (F.lit(len(DETECTORS)), F.lit(LIVE))
-    base = F.transform(those("kind", *kinds), lambda one: span(one["start"], one["detector"], one["kind"], one["end"]))
-    live = F.transform(those("verdict", LIVE), lambda one: span(one["value_start"], *as_live, one["value_end"]))
+    kinds = [detector.kind for detector in COMMON_DETECTORS]
+    base = F.transform(those("kind", *kinds), lambda secret: span(secret, secret["detector"], secret["kind"]))
+    live = F.transform(those("verdict", LIVE), lambda secret: span(secret, F.lit(len(DETECTORS)), F.lit(LIVE)))
     return scanned.select(
         "doc_id",
         *(F.size(those("kind", kind)).cast("long").alias(f"n_{kind}") for kind in kinds),

@@ -58,8 +58,7 @@ DETECTORS = (*COMMON_DETECTORS, *FORMAT_DETECTORS)
 # What people write in place of a real credential.
 _PLACEHOLDER = re.compile(r"example|sample|dummy|placeholder|change_?me|redacted|your[_-]|xxxxx|0{8}|12345678", re.I)
 
-_PLACE = "start: long, detector: int, end: long, value_start: long, value_end: long"
-_CANDIDATES = f"array<struct<{_PLACE}, digest: binary, entropy: double, placeholder: boolean>>"
+_CANDIDATE = "struct<detector: int, start: long, end: long, digest: binary, entropy: double, placeholder: boolean>"
 
 
 @dataclass(frozen=True)
@@ -90,8 +89,7 @@ def _nominate(texts: pa.Array, detectors: Sequence[Detector]) -> list:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, detector.pattern)).to_pylist():
             for match in pattern.finditer(texts[row].as_py()):
                 if len(value := match[pattern.groups] or "") >= detector.min_length:
-                    place = match.start(), number, match.end(), *match.span(pattern.groups)
-                    found[row].append((*place, *_describe(value)))
+                    found[row].append((number, *match.span(pattern.groups), *_describe(value)))
     return [found]
 
 
@@ -115,10 +113,9 @@ def scan_secrets(
 ) -> DataFrame:
     """Add ``secrets``: every candidate of the whole text, in the order of their starts and then of the detectors.
 
-    Each has the ``start`` and ``end`` of its match and the ``value_start`` and ``value_end`` of its value, in
-    characters; its ``detector`` and ``kind``; its value's ``n_repositories`` and ``n_owners``; and a ``verdict``.
-    ``repository`` and ``owner`` name columns. By default the owner is a repository's name before the last slash, or all
-    of a name without one.
+    Each has the ``start`` and ``end`` of its value in characters, its ``detector`` and ``kind``, the value's
+    ``n_repositories`` and ``n_owners``, and a ``verdict``. ``repository`` and ``owner`` name columns. By default the
+    owner is a repository's name before the last slash, or all of a name without one.
 
     A null or empty text has no secrets. Null names count as one more repository or owner. Repeated rows get the same
     result and raise no count, and ids play no part. An input column ``secrets`` is replaced; an empty table stays
@@ -130,13 +127,13 @@ def scan_secrets(
     holder = named(owner).cast("string") if owner else F.regexp_replace(home, "/[^/]*$", "")
     rows = docs.select(home, holder, "text", *map(named, passed)).toDF("repository", "owner", "text", *aliases)
     nominate = partial(_nominate, detectors=detectors)
-    scanned = annotate(rows, nominate, f"candidates {_CANDIDATES}", ["repository", "owner", *aliases])
+    scanned = annotate(rows, nominate, f"candidates array<{_CANDIDATE}>", ["repository", "owner", *aliases])
     scanned = stored(scanned.withColumn("row_id", F.monotonically_increasing_id()))
 
     sightings = scanned.select("row_id", "repository", "owner", F.inline("candidates"))
     kind = F.lit([detector.kind for detector in detectors])[F.col("detector")].alias("kind")
     counts = "n_repositories", "n_owners", criteria.verdict().alias("verdict")
-    secret = F.struct("start", "detector", kind, "end", "value_start", "value_end", *counts)
+    secret = F.struct("start", "detector", kind, "end", *counts)
     judged = sightings.join(stored(ownership_counts(sightings)), "digest").groupBy("row_id")
     judged = judged.agg(F.sort_array(F.collect_list(secret)).alias("secrets"))
 
