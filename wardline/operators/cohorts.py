@@ -82,6 +82,17 @@ def readmission_eligible(visits: DataFrame, grain: str) -> DataFrame:
     return visits.filter("hospital_expire_flag = 0")
 
 
+def gap_period(time: str, gap_days: int) -> str:
+    """SQL for the number of the period of ``gap_days`` that a time lies in."""
+    return f"floor(unix_date(CAST({time} AS date)) / {gap_days})"
+
+
+def has_return(candidates: str, gap_days: int) -> Column:
+    """1 if another visit of a short list starts after this row's ``end_ts``, by at most ``gap_days``; else 0."""
+    in_gap = f"other.start_ts > end_ts AND other.start_ts <= end_ts + INTERVAL {gap_days * 24} HOURS"
+    return F.expr(f"IF(exists({candidates}, other -> other.visit_id != visit_id AND {in_gap}), 1, 0)")
+
+
 def label_readmission(visits: DataFrame, gap_days: int) -> DataFrame:
     """Label 1 if any other visit of the patient starts after this one ends, by at most ``gap_days``.
 
@@ -90,16 +101,12 @@ def label_readmission(visits: DataFrame, gap_days: int) -> DataFrame:
     that it ends in and the beginning of the next, so it holds a return exactly if it holds the first period's latest
     start or the second's earliest. Two of each are kept, because one may be the visit's own.
     """
-
-    def period(time: str) -> str:
-        return f"floor(unix_date(CAST({time} AS date)) / {gap_days})"
-
     latest_or_earliest = "IF(periods_ahead = 0, start_ts, NULL) DESC, start_ts"
     nearest = f"PARTITION BY subject_id, period, periods_ahead ORDER BY {latest_or_earliest}"
     candidates = (
         visits.filter("start_ts IS NOT NULL")
         .selectExpr("subject_id", "visit_id", "start_ts", "explode(array(0, 1)) AS periods_ahead")
-        .selectExpr("*", f"{period('start_ts')} - periods_ahead AS period")
+        .selectExpr("*", f"{gap_period('start_ts', gap_days)} - periods_ahead AS period")
         .selectExpr("*", f"row_number() OVER ({nearest}) AS nearness")
         .filter("nearness <= 2")
         .groupBy("subject_id", "period")
@@ -107,14 +114,10 @@ def label_readmission(visits: DataFrame, gap_days: int) -> DataFrame:
         # Spark splits a hot key only if both sides are shuffled for the join itself, hence a key of its own.
         .selectExpr("subject_id", f"period * {gap_days} AS first_day", "candidates")
     )
-    is_return = (
-        "other.visit_id != visit_id AND other.start_ts > end_ts "
-        f"AND other.start_ts <= end_ts + INTERVAL {gap_days * 24} HOURS"
-    )
     return (
-        visits.selectExpr("*", f"{period('end_ts')} * {gap_days} AS first_day")
+        visits.selectExpr("*", f"{gap_period('end_ts', gap_days)} * {gap_days} AS first_day")
         .join(candidates, ["subject_id", "first_day"], "left")
-        .withColumn("label", F.expr(f"IF(exists(candidates, other -> {is_return}), 1, 0)"))
+        .withColumn("label", has_return("candidates", gap_days))
         .drop("first_day", "candidates")
     )
 

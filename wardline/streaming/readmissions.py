@@ -3,49 +3,51 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wardline.operators.cohorts import build_visits, label_readmission, readmission_eligible
+from wardline.operators.cohorts import build_visits, gap_period, has_return, readmission_eligible
 from wardline.settings import HOSPITAL
 from wardline.streaming.feeds import UpsertTable, start
 
-PATIENT_SHARDS = 32
 
-
-def cohort_table(folder: str, shards: int = PATIENT_SHARDS) -> UpsertTable:
+def cohort_table(folder: str) -> UpsertTable:
     """The table that ``start_readmission_labels`` maintains in a folder."""
     schema = "visit_id bigint, subject_id bigint, start_ts timestamp_ntz, end_ts timestamp_ntz, label int"
-    return UpsertTable(folder, "cohort", schema, ("visit_id",), shard_by="subject_id", shards=shards)
+    return UpsertTable(folder, "cohort", schema, ("visit_id",))
+
+
+def _label_by_period(visits: DataFrame, gap_days: int) -> DataFrame:
+    """``label_readmission`` as a single aggregation, which a stream can keep as its state.
+
+    A patient's period holds the visits that end in it, and those that start in it or in the next. That is all that the
+    labels of the former depend on. A visit without an end is also kept on its own, to be labelled 0.
+    """
+    ends, starts = (gap_period(time, gap_days) for time in ("end_ts", "start_ts"))
+    periods = (
+        visits.selectExpr("*", f"explode(array_distinct(array({ends}, {starts}, {starts} - 1))) AS period")
+        .filter("period IS NOT NULL OR end_ts IS NULL")
+        .groupBy("subject_id", "period", F.expr("IF(period IS NULL, visit_id, NULL) AS lone_visit"))
+        .agg(F.expr("sort_array(collect_set(struct(start_ts, visit_id, end_ts))) AS visits"))
+    )
+    own, following = (f"filter(visits, one -> {gap_period('one.start_ts', gap_days)} = period + {n})" for n in (0, 1))
+    return (
+        periods.selectExpr("*", f"concat(slice(reverse({own}), 1, 2), slice({following}, 1, 2)) AS candidates")
+        .selectExpr("subject_id", "period", "candidates", "inline(visits)")
+        .filter(f"{ends} <=> period")
+        .withColumn("label", has_return("candidates", gap_days))
+    )
 
 
 def start_readmission_labels(
-    admissions: DataFrame,
-    patients: DataFrame,
-    folder: str,
-    gap_days: int = 30,
-    every: str | None = None,
-    shards: int = PATIENT_SHARDS,
+    admissions: DataFrame, patients: DataFrame, folder: str, gap_days: int = 30, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``cohort_table`` at the survived adult admissions so far, labelled by readmission within ``gap_days``.
 
-    Each batch reads the shards of the patients that it mentions, relabels those patients, and writes the rows that
-    are new or whose label changed. The saved cohort is the only state, so a patient with very many admissions is
-    spread over tasks like any other rows. Choose more ``shards`` than a batch has patients, and keep that number for
-    as long as the folder is used.
+    State is keyed by patient and period of ``gap_days``, which also spreads a patient with very many admissions. An
+    arrival touches three keys at most, and a batch writes only the admissions that end under the keys it touched. The
+    saved cohort is not read. An admission may arrive again, but not with other times.
     """
-    table = cohort_table(folder, shards)
-
-    def relabel(arrived: DataFrame, batch_no: int) -> None:
-        earlier = table.changes(arrived.sparkSession, near=arrived).filter(f"batch_no < {batch_no}")
-        once_each = arrived.dropDuplicates(table.key)
-        unlabelled = once_each.selectExpr("*", "CAST(NULL AS int) AS label", f"{batch_no}L AS batch_no")
-        concerned = table.newest(earlier.join(arrived, "subject_id", "left_semi").unionByName(unlabelled)).persist()
-        try:
-            labelled = label_readmission(concerned.withColumnRenamed("label", "saved_label"), gap_days)
-            table.upsert(labelled.filter("label IS DISTINCT FROM saved_label"), batch_no)
-        finally:
-            concerned.unpersist()
-
     survived = readmission_eligible(build_visits(patients, admissions), HOSPITAL)
-    arrivals = survived.select("visit_id", "subject_id", "start_ts", "end_ts")
-    return start(arrivals.writeStream.foreachBatch(relabel), folder, every)
+    labelled = _label_by_period(survived.select("visit_id", "subject_id", "start_ts", "end_ts"), gap_days)
+    return start(labelled.writeStream.outputMode("update").foreachBatch(cohort_table(folder).upsert), folder, every)
