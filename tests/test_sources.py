@@ -92,11 +92,32 @@ def test_a_gzip_file_is_parsed_after_the_exchange_and_quoted_values_survive(spar
     assert re.search(r"(?s)MapInArrow parse.*Exchange.*MapInArrow cut.*FileScan text", physical_plan(table))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_plain_file_is_split_between_tasks_even_inside_quoted_values(spark, tmp_path, monkeypatch, line_end):
+    monkeypatch.setattr(delimited, "MAX_TASK_BYTES", 10_000)
+    monkeypatch.setattr(record_blocks, "BLOCK_BYTES", 60)
+    pieces = ['"', '""', ",", "\n", "\r\n", " ", "\\", "007", "é", "😀", "\uffff", "Text,n,extra"]
+    texts = ["".join(random.Random(n).choices(pieces, k=n % 9)) for n in range(3000)] + ["like a record,1,x\n" * 1000]
+    for shard in (0, 1):
+        content = io.StringIO()
+        records = [(text, n, "x") for n, text in enumerate(texts) if n % 2 == shard]
+        csv.writer(content, lineterminator=line_end).writerows([("Text", "n", "extra"), *records, ()])
+        write(tmp_path / f"{shard}.csv", f'\N{BYTE ORDER MARK}{content.getvalue()}5" needle,-1,x{line_end * 2 * shard}')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "7k"}):
+        table = read_source(spark, str(tmp_path), "n int, text string")
+    assert "MapInArrow parse" in physical_plan(table) and "partitioning" not in physical_plan(table)
+    assert rows(table) == [(-1, '5" needle')] * 2 + [(n, text or None) for n, text in enumerate(texts)]
+    assert table.selectExpr("spark_partition_id()").distinct().count() > 3
+
+
+@pytest.mark.parametrize("name, task_bytes", [("a.csv.gz", 100), ("a.csv", 5)])
 @pytest.mark.parametrize("last_line, reason", [('1,"cut off', "inside a quoted value"), ("1", "Expected 2 columns")])
-def test_a_damaged_gzip_file_fails_rather_than_losing_rows(spark, tmp_path, monkeypatch, last_line, reason):
-    monkeypatch.setattr(delimited, "MAX_TASK_BYTES", 100)
+def test_a_damaged_file_fails_rather_than_losing_rows(
+    spark, tmp_path, monkeypatch, name, task_bytes, last_line, reason
+):
+    monkeypatch.setattr(delimited, "MAX_TASK_BYTES", task_bytes)
     with pytest.raises(PySparkException, match=reason):
-        read_source(spark, write(tmp_path / "a.csv.gz", f"n,text\n0,fine\n{last_line}"), "text string").collect()
+        read_source(spark, write(tmp_path / name, f"n,text\n0,fine\n{last_line}"), "text string").collect()
 
 
 def test_an_unknown_release_version_is_rejected(spark):

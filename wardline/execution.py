@@ -42,15 +42,15 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table.
+def stored(frame: DataFrame, **options: str) -> DataFrame:
+    """Like ``checkpointed``, but as a Parquet table, written with these ``options``.
 
     Later steps read only the columns they need, and the planner sees the table's true size: it broadcasts a stored
     cohort while that is small and shuffles it, splitting hot keys, once it is not.
     """
     spark = frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

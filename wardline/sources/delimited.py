@@ -1,7 +1,7 @@
 """CSV and tab-separated files, plain or gzip, as one file or a folder of shards.
 
 A gzip file cannot be split between tasks. If it is large, its one task only inflates it, and others parse, convert and
-write its records. A plain file whose values may span lines is parsed by one task, which deals out the rows.
+write its records. A large plain file is read and parsed by many tasks, even if its values span lines.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardline.settings import require, require_choice
 from wardline.sources import files
-from wardline.sources.record_blocks import parse_blocks, record_blocks
+from wardline.sources.record_blocks import parse_blocks, record_blocks, split_record_blocks
 from wardline.sources.schemas import column_types, nan_to_null
 
 # Inner quotes are doubled and quoted values may span lines. A shard whose header differs from the others' fails.
@@ -40,9 +40,11 @@ def _spread(text: DataFrame, path: str, headers: list[str], options: dict[str, s
     tasks = max(min(size // MIN_TASK_BYTES, spark.sparkContext.defaultParallelism), math.ceil(size / MAX_TASK_BYTES))
     if tasks < 2 * len(compressed) or not tasks >= 2 * text.rdd.getNumPartitions() > 0:
         return text
-    if all(compressed) and options.keys() <= {"multiLine", "sep"}:
-        sep = options.get("sep", ",")
+    sep, usual_dialect = options.get("sep", ","), options.keys() <= {"multiLine", "sep"}
+    if usual_dialect and all(compressed):
         return parse_blocks(record_blocks(spark, path, sep).repartition(tasks, "block"), headers, sep)
+    if usual_dialect and size > MAX_TASK_BYTES * text.rdd.getNumPartitions():
+        return parse_blocks(split_record_blocks(spark, path, sep), headers, sep)
     return text.repartition(tasks)
 
 

@@ -1,7 +1,10 @@
-"""Parsing a gzip CSV file in many tasks although only one can read it.
+"""Parsing one CSV file in many tasks, as blocks of whole records that each have a copy of the header.
 
-The reading task inflates the file, finds the lines that end a record, and deals out blocks of whole records as raw
-bytes, each under a copy of the header. All splitting into fields follows the shuffle.
+Only one task can read a gzip file. It inflates the file, finds the lines that end a record, and deals out the blocks as
+raw bytes. All splitting into fields follows the shuffle.
+
+Many tasks can read a plain file, but none knows whether its first line lies inside a quoted value. So each notes where
+its records end in either case, and a window over those few numbers settles which case holds.
 """
 
 from __future__ import annotations
@@ -16,14 +19,24 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wardline.execution import send_with_tasks
+from wardline.execution import broadcast_if_small, send_with_tasks, stored
 
 send_with_tasks(__name__)
 
 BLOCK_BYTES = 1 << 18
 
+# Readers hold a whole row group of these large values at once.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(8 << 20)}
+
+_ENDS = "struct<first_end: long, last_end: long, left_open: boolean>"
+_CHUNK = f"file long, start long, number long, content binary, if_outside {_ENDS}, if_inside {_ENDS}"
+_IN_FILE = "PARTITION BY file ORDER BY start, number"
+_CUT_OFF = "a CSV file ends inside a quoted value"
+
 
 def ends_inside_quotes(lines: pa.Array, sep: str, inside: bool = False) -> np.ndarray:
     """For each line, whether a quoted value is still open at its end. ``inside`` says so of the line before them.
@@ -65,26 +78,93 @@ def _blocks_of_file(parts: Iterable[pa.Array], sep: str) -> Iterator[bytes]:
         if start < len(lines):
             pending.append(_joined(lines[start:]))
     if inside:
-        raise ValueError("a CSV file ends inside a quoted value")
+        raise ValueError(_CUT_OFF)
+
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``line`` as bytes, with its ``file`` and the ``start`` of the split that it is read in."""
+    place = "xxhash64(_metadata.file_path) AS file", "_metadata.file_block_start AS start"
+    return spark.read.text(path, lineSep="\n").selectExpr(*place, "binary(value) AS line")
 
-def _by_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.Array]]:
     for batch in batches:
-        runs = pc.run_end_encode(batch["file"])
-        ends = runs.run_ends.to_pylist()
-        yield from zip(runs.values.to_pylist(), (batch["line"][start:end] for start, end in zip([0, *ends], ends)))
+        places = np.column_stack([batch["file"], batch["start"]])
+        starts = [0, *(np.flatnonzero((places[1:] != places[:-1]).any(axis=1)) + 1).tolist()]
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            yield tuple(places[start].tolist()), batch["line"][start:end]
 
 
 def record_blocks(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """One ``block`` for about every ``BLOCK_BYTES`` of gzip files: a small CSV file with a header and whole records."""
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, parts in groupby(_by_file(batches), itemgetter(0)):
+        for _, parts in groupby(_by_split(batches), itemgetter(0)):
             for block in _blocks_of_file(map(itemgetter(1), parts), sep):
                 yield pa.record_batch({"block": [block]})
 
-    lines = spark.read.text(path, lineSep="\n").selectExpr("xxhash64(_metadata.file_path)", "binary(value)")
-    return lines.toDF("file", "line").mapInArrow(cut, "block binary")
+    return _read_lines(spark, path).mapInArrow(cut, "block binary")
+
+
+def _chunks(lines: pa.Array, sep: str) -> Iterator[dict]:
+    """Runs of lines of about ``BLOCK_BYTES``, with where their records end in either case. A blank line ends none."""
+    sizes = pc.binary_length(lines).to_numpy() + 1
+    blank = pc.is_in(lines, pa.array([b"", b"\r"], lines.type)).to_numpy(zero_copy_only=False)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK_BYTES, prepend=-1)).tolist()
+    for some in map(slice, starts, [*starts[1:], len(lines)]):
+        chunk, offsets = {"content": _joined(lines[some]) + b"\n"}, np.cumsum(sizes[some])
+        for case, inside in {"if_outside": False, "if_inside": True}.items():
+            still_open = ends_inside_quotes(lines[some], sep, inside)
+            ends = offsets[~(still_open | blank[some])]
+            chunk[case] = (*(ends[[0, -1]].tolist() if len(ends) else (None, None)), bool(still_open[-1]))
+        yield chunk
+
+
+def _true_ends(chunks: DataFrame) -> DataFrame:
+    """Each chunk's record ends in the case that holds, and its ``seam``: the number of earlier chunks that have any.
+
+    A chunk keeps the state of the quotes, flips it, or sets it whatever it was. So the state is the last one that was
+    set, flipped as often as it has been since.
+    """
+    flipped = f"count_if(if_outside.left_open AND NOT if_inside.left_open) OVER ({_IN_FILE}) % 2 = 1"
+    setting = "IF(if_outside.left_open = if_inside.left_open, if_inside.left_open != flipped, NULL)"
+    ends = f"""CASE
+        WHEN left_open AND lead(number) OVER ({_IN_FILE}) IS NULL THEN raise_error('{_CUT_OFF}')
+        WHEN lag(left_open) OVER ({_IN_FILE}) THEN if_inside ELSE if_outside END"""
+    seam = f"count(ends.first_end) OVER ({_IN_FILE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        chunks.selectExpr("*", f"{flipped} AS flipped")
+        .selectExpr("*", f"coalesce(last({setting}, true) OVER ({_IN_FILE}), false) != flipped AS left_open")
+        .selectExpr("*", f"{ends} AS ends")
+        .selectExpr("file", "start", "number", "ends.first_end", "ends.last_end", f"{seam} AS seam")
+    )
+
+
+def split_record_blocks(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """``record_blocks`` for plain files, each read once by many tasks and saved in chunks.
+
+    Only the one record at each seam between chunks is regrouped, to be put together. A file's first such is its header.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        placed = ((place, chunk) for place, lines in _by_split(batches) for chunk in _chunks(lines, sep))
+        for number, ((file, start), chunk) in enumerate(placed):
+            yield pa.RecordBatch.from_pylist([{"file": file, "start": start, "number": number, **chunk}], schema)
+
+    schema = to_arrow_schema(StructType.fromDDL(_CHUNK))
+    chunks = stored(_read_lines(spark, path).mapInArrow(cut, _CHUNK), **_SMALL_ROW_GROUPS)
+    settled = chunks.join(stored(_true_ends(chunks)), ["file", "start", "number"])
+    head, tail = "substring(content, 1, coalesce(first_end, length(content)))", "substring(content, last_end + 1)"
+    pieces = settled.selectExpr("file", "start", "number", f"stack(2, seam, {head}, seam + 1, {tail}) AS (at, piece)")
+    in_order = "sort_array(collect_list(struct(start, number, piece))).piece"
+    whole = F.expr(f"aggregate({in_order}, X'', (joined, piece) -> concat(joined, piece)) AS records")
+    seams = stored(pieces.filter("length(piece) > 0").groupBy("file", "at").agg(whole), **_SMALL_ROW_GROUPS)
+    between = settled.filter("first_end < last_end").selectExpr(
+        "file", "substring(content, first_end + 1, last_end - first_end) AS records"
+    )
+    headers = broadcast_if_small(seams.filter("at = 0").selectExpr("file", "records AS header"))
+    blocks = between.union(seams.filter("at > 0").drop("at")).join(headers, "file")
+    return blocks.selectExpr("concat(header, records) AS block")
 
 
 def parse_blocks(blocks: DataFrame, headers: Sequence[str], sep: str = ",") -> DataFrame:
