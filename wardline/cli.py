@@ -8,6 +8,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,10 @@ from wardline.plans.evaluation import audit_predictions
 from wardline.plans.fitted import FittedStudy
 from wardline.plans.ingest import ingest_release
 from wardline.plans.notes import save_note_findings
+from wardline.plans.running import score_so_far
 from wardline.plans.study import STAGES, Study
 from wardline.session import build_session
-from wardline.settings import StudySettings
+from wardline.settings import StudySettings, require
 from wardline.sources.records import Records
 from wardline.sources.release import VERSIONS, Release
 from wardline.sources.workspace import Workspace
@@ -52,7 +54,9 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    scores = FittedStudy(Workspace(spark, args.study)).score(Records(spark, args.data_dir))
+    require(args.running or not (args.now or args.wait_hours), "--now and --wait-hours need --running")
+    study, records = FittedStudy(Workspace(spark, args.study)), Records(spark, args.data_dir)
+    scores = score_so_far(study, records, args.wait_hours, args.now) if args.running else study.score(records)
     return Workspace(spark, args.out).write("predictions", scores)
 
 
@@ -98,6 +102,9 @@ def _parser() -> argparse.ArgumentParser:
     score = command("score", _score, "apply a saved study with a fixed split to other records, which need no labels")
     score.add_argument("data_dir")
     score.add_argument("--study", required=True, help="the folder that the study was saved in")
+    score.add_argument("--running", action="store_true", help="score ICU stays as they stood at their window's end")
+    score.add_argument("--wait-hours", type=int, default=0, help="with --running, wait this long for late charts")
+    score.add_argument("--now", type=datetime.fromisoformat, help="with --running, leave out stays not due by then")
 
     notes = command("notes", _notes, "find terms in notes, by the editable rule tables in the output folder")
     notes.add_argument("data_dir")

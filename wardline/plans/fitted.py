@@ -24,7 +24,7 @@ FITTED_MODEL = "model/fitted"
 
 LATER_PATIENTS_STUDY = replace(CLEANED_ICU_MORTALITY, model=ModelSettings("logistic"), split=SplitSettings("year"))
 
-_DESCRIPTION = ("visit_id", "subject_id", "split", "label", *DEMOGRAPHICS)
+_DESCRIPTION = ("visit_id", "subject_id", "split", "as_of", "label", *DEMOGRAPHICS)
 
 
 def _predict(model: TabularModel, samples: DataFrame) -> DataFrame:
@@ -76,9 +76,13 @@ class FittedStudy:
         The visits are by default all of the study's grain and ages, and need no label. Nothing is fitted, so a score
         depends only on the visit's own records. Codes and categories that the model does not know are ignored.
         """
-        cohort, choices, window = self.settings.cohort, self.settings.features, self.settings.series
+        cohort = self.settings.cohort
         visits = read_visits(records, cohort.grain, cohort.min_age) if visits is None else visits
-        samples = stored(select_samples(with_both_times(visits), window))
+        return self.score_samples(records, stored(select_samples(with_both_times(visits), self.settings.series)))
+
+    def score_samples(self, records: Records, samples: DataFrame) -> DataFrame:
+        """``score`` for a saved table of visits that have their window already."""
+        cohort, choices, window = self.settings.cohort, self.settings.features, self.settings.series
         modalities = choices.modalities_at(cohort.grain)
         extracted = {modality: extract_modality(records, samples, cohort.grain, modality) for modality in modalities}
         cleaned = apply_saved_rules(self.workspace, group_features(extracted, cohort.grain, choices), choices)
