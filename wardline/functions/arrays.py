@@ -28,8 +28,12 @@ def pad(values: str, length: int, fill: str = "0") -> Column:
     return F.expr(f"coalesce({extended}, array_repeat({fill}, {length}))")
 
 
+def sparse_struct(entries: str, size: int) -> Column:
+    """The fields of an MLlib sparse vector, from sorted entries, for code that needs no more than those."""
+    return F.expr(f"named_struct('type', 0, 'size', {size}, 'indices', {entries}.slot, 'values', {entries}.value)")
+
+
 def sparse_vector(entries: str, size: int) -> Column:
     """An MLlib sparse vector from sorted entries. Going through its JSON form keeps the rows out of Python."""
-    vector = f"named_struct('type', 0, 'size', {size}, 'indices', {entries}.slot, 'values', {entries}.value)"
     holder = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.expr(f"to_json(named_struct('vector', {vector}))"), holder)["vector"]
+    return F.from_json(F.to_json(F.struct(sparse_struct(entries, size).alias("vector"))), holder)["vector"]
