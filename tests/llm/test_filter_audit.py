@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import assert_matches_sql, prose
 from tests.support import frame, rows
 from wardline.llm import jobs, jobs_sql
-from wardline.llm.filter_audit import COUNTS, TEXT_FILTERS, audit_filters, flag_texts, posting_lists
+from wardline.llm.filter_audit import COUNTS, TEXT_FILTERS, audit_filters, cheapest_orders, flag_texts, posting_lists
 from wardline.llm.postings import Postings, gallop, subset_unions
 
 IDS = st.sets(st.integers(-40, 40) | st.sampled_from([-(2**63), 2**63 - 1]), max_size=70)
@@ -108,3 +108,19 @@ def test_text_filters_at_their_limits(spark):
     flagged = flag_texts(frame(spark, "doc_id long, text string", *cases), keep=["doc_id"])
     found = [(key, [name for name, fails in zip(TEXT_FILTERS, flags) if fails]) for key, *flags in rows(flagged)]
     assert found == [(key, names) for key, _, names in (cases[-1], *cases[:-1])]
+
+
+def test_the_cheapest_order_is_the_one_that_running_all_of_them_finds(spark):
+    divisors, costs = {"even": 2, "third": 3, "fifth": 5}, {"even": 4, "third": 1, "fifth": 0.25}
+    parts = {"all": range(200), "clean": [1, 7, 11], "thirds": range(0, 300, 3)}
+    docs = frame(spark, "doc_id long, source string", *((n, part) for part, ids in parts.items() for n in ids))
+    audit = audit_filters(docs, {name: docs.doc_id % divisor == 0 for name, divisor in divisors.items()})
+
+    def work(ids, order):
+        return len(order) and len(ids) * costs[order[0]] + work([n for n in ids if n % divisors[order[0]]], order[1:])
+
+    runs = {part: sorted((work(ids, order), [*order]) for order in permutations(costs)) for part, ids in parts.items()}
+    assert rows(cheapest_orders(audit, costs)) == [(part, *run[0][::-1], run[-1][0]) for part, run in runs.items()]
+    assert rows(cheapest_orders(audit.limit(0), costs)) == []
+    with pytest.raises(Exception, match="no cost for the filter"):
+        cheapest_orders(audit, {"even": 1}).collect()

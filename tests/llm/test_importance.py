@@ -90,3 +90,16 @@ def test_a_text_of_twenty_megabytes_is_weighed_to_its_last_word(spark):
     gains[buckets_of("filler last")] = -3, -4
     docs = documents(spark, ["filler " * 3_000_000 + "last"])
     assert rows(weigh_documents(docs, ImportanceModel(HashedRuns(), gains), keep=[])) == [(3_000_001, 3_000_001, -4)]
+
+
+def test_a_saved_model_weighs_a_later_crawl_as_the_fitted_one_does(spark, tmp_path):
+    def texts(*listed):
+        return frame(spark, "doc_id long, text string", *enumerate(listed))
+
+    model = fit_importance(texts("buy now " * 50, "prime numbers"), texts("prime numbers " * 9), HashedRuns(2, 257))
+    model.save(spark, f"{tmp_path}/model.json")
+    later, loaded = texts("Prime numbers!", "buy now", None), ImportanceModel.load(spark, f"{tmp_path}/model.json")
+    wanted, unwanted, empty = weighed = rows(weigh_documents(later, loaded))
+    assert weighed == rows(weigh_documents(later, model)) and wanted[-1] > empty[-1] > unwanted[-1]
+    with pytest.raises(ValueError, match="each bucket"):
+        ImportanceModel(HashedRuns(), model.gains)

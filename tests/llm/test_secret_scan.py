@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import by_id, read_rows, write_corpus
 from tests.support import frame, rows
 from wardline.llm import jobs
-from wardline.llm.secret_scan import SecretCriteria, scan_secrets
+from wardline.llm.secret_scan import SecretCriteria, redact_secrets, scan_secrets
 
 SOURCED = "doc_id long, source string, text string"
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -94,3 +94,27 @@ def test_a_secret_after_twenty_megabytes_of_near_misses_is_found(spark, filler):
     before = filler * (20_000_000 // len(filler)) + "\n"
     scanned = scan_secrets(frame(spark, SOURCED, (1, "a", f"{before}secret={made_up(0)}")), keep=[])
     assert rows(scanned, "secrets.start", "secrets.end") == [([len(before) + 7], [len(before) + 31])]
+
+
+def test_redaction_masks_what_one_owner_has_and_leaves_examples(spark):
+    manual, in_three_kinds = f"token: {made_up('manual')}", f"AKIA{'Q7' * 8}{'0a1b2c3d4e5f' * 2}"
+    texts = {
+        f"😀 secret='{made_up(0)}', {manual}; passwd=aaaaaab": (f"😀 secret='#', {manual}; passwd=#", 2),
+        f"{in_three_kinds} api_key={in_three_kinds}": ("# api_key=#", 2),
+        "é " * 2_000_000 + f"token={made_up(1)}": ("é " * 2_000_000 + "token=#", 1),
+        **{text: (text, 0) for text in (manual, f"{manual} again", "clean", "", None)},
+    }
+    docs = [(n, f"owner{n}", text) for n, text in enumerate(texts)]
+    table = frame(spark, SOURCED, *docs, docs[0]).selectExpr("*", "'mine' AS n_redacted")
+    redacted = redact_secrets(scan_secrets(table), mask="#")
+    expected = [(n, f"owner{n}", *result) for n, result in enumerate(texts.values())]
+    assert redacted.columns == ["doc_id", "source", "text", "n_redacted"] and rows(redacted) == [expected[0], *expected]
+    assert rows(redact_secrets(scan_secrets(frame(spark, SOURCED)))) == []
+    with pytest.raises(ValueError, match="unknown verdicts"):
+        redact_secrets(redacted, verdicts=["leaked"])
+
+
+def test_a_redacted_corpus_holds_only_examples(spark, large_dir):
+    scanned = scan_secrets(jobs.read_table(spark, large_dir, "documents"))
+    before, after = (findings(each, "verdict") for each in (scanned, scan_secrets(redact_secrets(scanned))))
+    assert "live" in dict(before).values() and after == [found for found in before if found[1] == "example"]

@@ -150,3 +150,18 @@ def audit_filters(
     keys = ["part", "filter_order", "step", "filter"]
     report = totals.join(literal_frame(docs.sparkSession, steps, schema), case).select(*keys, *counts)
     return report.toDF(*keys, *COUNTS, *(f"{mark}_lost" for mark in marks))
+
+
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """Per ``part`` of an audit, the ``filter_order`` that does the least work, its ``cost``, and the ``highest_cost``.
+
+    All orders of the same filters keep the same documents, but a step pays its filter's entry in ``costs`` for each
+    document that reaches it. Of equally cheap orders the first by name wins. A filter without a cost fails the query,
+    and an empty audit gives no rows.
+    """
+    # Decimals add up alike in any order, so ties stay ties.
+    prices = F.map_from_arrays(F.lit(list(costs)), F.lit(list(costs.values())).cast("array<decimal(18, 9)>"))
+    price = F.coalesce(prices[F.col("filter")], F.raise_error(F.concat(F.lit("no cost for the filter "), "filter")))
+    totals = audit.groupBy("part", "filter_order").agg(F.sum(price * F.expr("kept + removed")).alias("cost"))
+    ends = totals.groupBy("part").agg(F.expr("min(struct(cost, filter_order)) AS best"), F.expr("max(cost) AS most"))
+    return ends.selectExpr("part", "best.filter_order", "double(best.cost) AS cost", "double(most) AS highest_cost")

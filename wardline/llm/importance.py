@@ -8,16 +8,17 @@ thousandths, and sums come from bit planes, so no result depends on the order of
 
 from __future__ import annotations
 
+import json
 import math
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.execution import run_together, stored
@@ -26,6 +27,7 @@ from wardline.llm.columns import carried, named, nulls_last
 from wardline.llm.tasks import annotate, map_batches, text_chunks
 from wardline.llm.words import ALPHANUMERIC, Words
 from wardline.operators.ordering import number_rows
+from wardline.sources import files
 
 SCALE = 1000
 WORDS_AT_ONCE = 1 << 18
@@ -110,6 +112,20 @@ class ImportanceModel:
     features: HashedRuns
     gains: np.ndarray
 
+    def __post_init__(self) -> None:
+        if len(self.gains) != self.features.buckets:
+            raise ValueError("an importance model needs one gain for each bucket")
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write one JSON file, so that later crawls can be weighed on the same scale without counting again."""
+        described = {"features": asdict(self.features), "gains": self.gains.tolist()}
+        files.write_bytes(spark, path, json.dumps(described).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ImportanceModel:
+        described = json.loads(files.read_bytes(spark, path))
+        return cls(HashedRuns(**described["features"]), np.array(described["gains"], np.int64))
+
 
 def fit_importance(docs: DataFrame, target: DataFrame, features: HashedRuns = HashedRuns()) -> ImportanceModel:
     """Compare the bucket frequencies of all texts of ``docs`` and of ``target``, with one added to every count.

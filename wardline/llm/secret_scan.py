@@ -26,6 +26,7 @@ from wardline.llm.columns import carried, named
 from wardline.llm.tasks import annotate
 
 LIVE, EXAMPLE, WEAK = "live", "example", "weak"
+MASK = "<redacted>"
 
 
 class Detector(NamedTuple):
@@ -140,3 +141,40 @@ def scan_secrets(
     clean = F.size("candidates") == 0
     found = scanned.filter(~clean).join(judged, "row_id").select(*aliases, "secrets")
     return found.union(scanned.filter(clean).select(*aliases, F.array())).toDF(*passed, "secrets")
+
+
+def _masked(text: str, spans: Sequence[dict], mask: str) -> tuple[str, int]:
+    kept, position = [], 0
+    for span in spans:
+        if span["start"] > position or not kept:
+            kept.append(text[position : span["start"]])
+        position = max(position, span["end"])
+    return mask.join([*kept, text[position:]]), len(kept)
+
+
+def _redact(texts: pa.Array, secrets: pa.Array, verdicts: Sequence[str], mask: str) -> list:
+    affected = pc.greater(pc.list_value_length(secrets), 0).fill_null(False)
+    counts, changed = [0] * len(texts), []
+    for row in pc.indices_nonzero(affected).to_pylist():
+        spans = [secret for secret in secrets[row].as_py() if secret["verdict"] in verdicts]
+        text, counts[row] = _masked(texts[row].as_py(), spans, mask)
+        changed.append(text)
+    return [pc.replace_with_mask(texts, affected, pa.array(changed, texts.type)), counts]
+
+
+def redact_secrets(
+    scanned: DataFrame, verdicts: Sequence[str] = (LIVE, WEAK), mask: str = MASK, keep: Sequence[str] | None = None
+) -> DataFrame:
+    """Put ``mask`` in place of the values with these verdicts, in rows of ``scan_secrets`` that kept their ``text``.
+
+    By default only examples stay, since a weak password may still open something. Values that overlap or touch get one
+    mask, and ``n_redacted`` counts the masks, replacing any input column of that name. ``secrets`` is dropped, as its
+    places no longer hold.
+
+    Rows are handled one by one, whatever their length, and nothing is shuffled. Null, empty and clean texts pass
+    unchanged, repeated rows all stay, and an empty table stays empty.
+    """
+    if unknown := set(verdicts) - {LIVE, EXAMPLE, WEAK}:
+        raise ValueError(f"unknown verdicts: {sorted(unknown)}")
+    redact, passed = partial(_redact, verdicts=verdicts, mask=mask), carried(scanned, keep, ["secrets"])
+    return annotate(scanned, redact, "text string, n_redacted long", passed, also=["secrets"])
