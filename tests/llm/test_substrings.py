@@ -1,6 +1,7 @@
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -99,3 +100,24 @@ def test_no_word_is_removed_unless_an_index_matches_it(spark, monkeypatch, commo
     monkeypatch.setattr(substrings, "_search_shard", search_in_vain)
     blinded = remove_repeated_passages(documents(spark, texts), common_anchor=common_anchor)
     assert set(rows(blinded, "n_removed")) == {(0,)}
+
+
+def shard(roles, texts):
+    places = {"doc_key": range(len(texts)), "text_key": [0] * len(texts), "start": [0] * len(texts)}
+    return pa.record_batch({**places, "role": roles, "text": [" ".join(words(text)) for text in texts]})
+
+
+def test_passages_that_share_only_their_anchor_are_not_indexed():
+    texts = [f"{prose(n, 10)} {prose('anchor', 7)} {prose(-n, 10)}" for n in [*range(1, 200), 5]]
+    with patch.object(substrings, "FMIndex", wraps=FMIndex) as built:
+        keys, _, starts, windows = substrings._search_shard(shard([substrings.FIRST] * 200, texts), 20)
+    assert (keys.to_pylist(), list(starts), list(windows)) == ([199], [0], [8])
+    assert len(built.call_args.args[0]) == 2 * 28
+
+
+def test_equal_copies_are_searched_once():
+    copied = shard([substrings.SOURCE] + [substrings.COPY] * 300, [prose("shared", 60)] * 301)
+    with patch.object(FMIndex, "matching_statistics", autospec=True, side_effect=FMIndex.matching_statistics) as search:
+        keys, _, starts, windows = substrings._search_shard(copied, 20)
+    assert (keys.to_pylist(), set(starts), set(windows)) == (list(range(1, 301)), {0}, {41})
+    assert sum(len(call.args[2]) for call in search.call_args_list) <= 4

@@ -4,11 +4,12 @@ Streaming every document past every shard would take quadratic time, so shards a
 
 1. A window's *anchor* is its short word sequence with the least hash, so equal windows have equal anchors.
    Consecutive windows with one anchor form a *passage*. One whose anchor occurs nowhere else repeats nothing.
-2. Of the other passages, the earliest with each content hash is sent to the shard of its anchor. Such a shard indexes
-   its passages, streams them through the index, and reports the windows whose matching statistics reach the window
-   length at an earlier place. A very common anchor's passages are instead split into single windows, hashed anew.
+2. Of the other passages, the earliest with each content hash is sent to the shard of its anchor, unless it would be
+   alone there. Such a shard indexes the passages that share a window's hash, streams them through the index, and
+   reports the windows whose matching statistics reach the window length at an earlier place. A very common anchor's
+   passages are instead split into single windows, hashed anew.
 3. Later passages with the same hash are joined into runs, and sent to the shard of the earlier text that they seem to
-   copy. Such a shard indexes only that text, once, streams the runs through it, and reports the windows that match.
+   copy. Such a shard indexes only that text, streams each distinct run through it, and reports the windows that match.
 
 Hashes thus only choose where to look: a word is removed only if an index has matched a window around it.
 """
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.execution import stored
+from wardline.execution import input_bytes, stored
 from wardline.llm import ragged
 from wardline.llm.columns import IDENTITY, carried, identity, named
 from wardline.llm.fm_index import SEPARATOR, FMIndex
@@ -38,11 +39,20 @@ SEARCHES_AT_ONCE = 1 << 15
 # Copied text is indexed in blocks of this many windows, each with all the runs that seem to copy from it.
 SOURCE_WINDOWS = 512
 
+# Passages are shuffled in parcels. A task packs this many at a time, for one bucket per so many bytes of input.
+PARCELLED_PASSAGES, BUCKET_BYTES = 1 << 18, 8 << 20
+
 # Why words are sent to a shard: as the first passage with their hash, as copied text, or as a later copy of that.
 FIRST, SOURCE, COPY = range(3)
 
 _KEYS = list(IDENTITY)
 _PLACE = "doc_key long, text_key int, start int"
+_PASSAGE = np.dtype(
+    {
+        "names": [*IDENTITY, "start", "windows", "anchor", "content", "salt", "copies"],
+        "formats": ["i8", "i4", "i4", "i4", "i8", "i8", "i4", "i4"],
+    }
+)
 _ROUTED_BY, _ROUTE = ("role", "route", "lots"), "role int, route long, lots int"
 _ADDED = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
@@ -84,15 +94,42 @@ def _passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list]:
         yield [*place, windows, anchors.view(np.int64), contents.view(np.int64), salts, copies]
 
 
+def _parcels(batches: Iterable[pa.RecordBatch], window: int, buckets: int) -> Iterator[list]:
+    """The ``_passages``, packed by the bucket of their anchor and salt: as rows, they would cost more than the text."""
+
+    def pack(passages: np.ndarray) -> list:
+        homes = ((passages["anchor"] + passages["salt"]) % buckets).astype(np.min_scalar_type(buckets))
+        order = np.argsort(homes, kind="stable")
+        heads = ragged.run_bounds(homes[order])[:-1]
+        return [homes[order[heads]], [passages.take(some).tobytes() for some in np.split(order, heads)[1:]]]
+
+    held = []
+    for columns in _passages(batches, window):
+        held.append(np.rec.fromarrays(columns, _PASSAGE))
+        if sum(map(len, held)) >= PARCELLED_PASSAGES:
+            yield pack(np.concatenate(held))
+            held = []
+    if held:
+        yield pack(np.concatenate(held))
+
+
+def _recurring(parcels: pa.RecordBatch) -> list:
+    passages = np.frombuffer(b"".join(parcels["passages"].to_pylist()), _PASSAGE)
+    salted = passages["anchor"] + passages["salt"]
+    order = np.argsort(salted)
+    runs = ragged.run_bounds(salted[order])
+    copies = np.repeat(ragged.reduce_each(np.add, passages["copies"][order], runs, np.int64), np.diff(runs))
+    kept = passages.take(order[copies > 1])
+    return [*(kept[name].copy() for name in _PASSAGE.names[:-2]), copies[copies > 1]]
+
+
 def _candidates(docs: DataFrame, window: int) -> DataFrame:
     """The passages whose anchor occurs more than once. The largest ``copies`` of an anchor is its frequency."""
-    schema = f"{_PLACE}, windows int, anchor long, content long, salt int, copies long"
-    return stored_in_place_of_shuffles(
-        map_batches(docs.select(*IDENTITY, "text"), partial(_passages, window=window), schema)
-        .withColumn("copies", F.sum("copies").over(Window.partitionBy("anchor", "salt")))
-        .filter("copies > 1")
-        .drop("salt")
-    )
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pack = partial(_parcels, window=window, buckets=max(2 * partitions, input_bytes(docs) // BUCKET_BYTES))
+    parcels = map_batches(docs.select(*IDENTITY, "text"), pack, "bucket long, passages binary")
+    schema = f"{_PLACE}, windows int, anchor long, content long, copies long"
+    return stored_in_place_of_shuffles(map_groups(parcels, "bucket", _recurring, schema))
 
 
 def _unnest(lists: pa.ListArray) -> tuple[np.ndarray, ...]:
@@ -211,16 +248,43 @@ def _match_sources(words: Words, starts: np.ndarray, window: int, sources: int)
     return repeated
 
 
+def _may_share_a_window(words: Words, window: int) -> np.ndarray:
+    """For each passage, whether the word hashes of one of its windows have the same sum as another window's."""
+    starts, counts = words.windows(window)
+    running = np.cumsum(np.append(np.uint64(0), words.hashes()))
+    _, sums, copies = np.unique(running[starts + window] - running[starts], return_inverse=True, return_counts=True)
+    return ragged.reduce_each(np.logical_or, copies[sums] > 1, ragged.bounds_of(counts), bool)
+
+
 def _search_shard(passages: pa.RecordBatch, window: int) -> list:
     """A row for every interval of windows that were seen earlier."""
     passages = _once_each(passages, ("role", *IDENTITY, "start"))
-    words, sources = Words.split(passages["text"]), np.count_nonzero(passages["role"].to_numpy() == SOURCE)
+    if sources := np.count_nonzero(passages["role"].to_numpy() == SOURCE):
+        runs = passages["text"][sources:].dictionary_encode()
+        texts = pa.concat_arrays([passages["text"][:sources], runs.dictionary])
+        text_of = np.append(np.arange(sources), sources + runs.indices.to_numpy())
+    else:
+        passages = passages.filter(_may_share_a_window(Words.split(passages["text"]), window))
+        texts, text_of = passages["text"], np.arange(len(passages))
+    if not len(passages):
+        return [[], [], [], []]
+    words = Words.split(texts)
     starts, counts = words.windows(window)
     owners, bounds = ragged.owners(counts), ragged.bounds_of(counts)
     match = partial(_match_sources, sources=sources) if sources else _match_within
     first, end = ragged.true_runs(match(words, starts + owners, window), bounds)
-    start = passages["start"].to_numpy()[owners[first]] + first - bounds[owners[first]]
-    return [*(passages[key].take(owners[first]) for key in IDENTITY), start, end - first]
+
+    by_text = np.searchsorted(first, bounds)
+    found = np.diff(by_text)[text_of]
+    rows, intervals = ragged.owners(found), ragged.ranges(by_text[text_of], found)
+    start = passages["start"].to_numpy()[rows] + (first - bounds[owners[first]])[intervals]
+    return [*(passages[key].take(rows) for key in IDENTITY), start, (end - first)[intervals]]
+
+
+def _sharing_an_anchor(firsts: DataFrame) -> DataFrame:
+    """Equal windows have their anchors at equal offsets, so they are never in one passage: a lone one repeats none."""
+    counted = firsts.withColumn("alike", F.count("*").over(Window.partitionBy("anchor")))
+    return stored_in_place_of_shuffles(counted.filter("alike > 1").select(*IDENTITY, "start", "windows", "anchor"))
 
 
 def _findings(docs: DataFrame, window: int, shard_words: int, common_anchor: int) -> DataFrame:
@@ -234,8 +298,9 @@ def _findings(docs: DataFrame, window: int, shard_words: int, common_anchor: int
     common = stored(candidates.filter(F.col("copies") > common_anchor).select("anchor").distinct())
     firsts, runs = _firsts_and_runs(candidates.drop("copies"))
     if not common.isEmpty():
-        _, single_runs = _firsts_and_runs(_single_windows(docs, firsts.join(common, "anchor"), window))
+        _, single_runs = _firsts_and_runs(_single_windows(docs, stored(firsts.join(common, "anchor")), window))
         firsts, runs = firsts.join(common, "anchor", "left_anti"), runs.union(single_runs)
+    firsts = _sharing_an_anchor(firsts)
     firsts = firsts.selectExpr(*IDENTITY, "start", "windows", f"{FIRST} AS role", "anchor AS route", "1 AS lots")
     copied = _with_sources(runs, window, shard_words)
     first_shards, copy_shards = count_shards(firsts), count_shards(copied)
