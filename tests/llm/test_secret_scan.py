@@ -23,7 +23,7 @@ def made_up(seed, length=24):
 
 def plain_spans(text):
     return sorted(
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, (pattern, group, shortest)) in enumerate(PLAIN_PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -52,6 +52,17 @@ def test_the_job_keeps_every_match_of_a_plain_search(spark, corpus_dir, tmp_path
         assert places == sorted(places) and len(set(spans)) == len(spans)
 
 
+def test_an_assignment_spans_its_keyword_and_is_ordered_by_it(spark, tmp_path):
+    texts = {
+        "😀 password = 'aaaaaab'": "assign:2:21",
+        f"AKIA{'Z' * 16}TOKEN={'f' * 24}": "access:0:25,assign:20:50,hex:26:50",
+    }
+    docs = [{"doc_id": n, "text": text} for n, text in enumerate(texts)]
+    result = by_id(jobs.secret_findings(spark, write_corpus(tmp_path, documents=docs)))
+    for n, spans in enumerate(texts.values()):
+        assert (result[n]["spans"], result[n]["base_sha256"]) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+
+
 def test_owners_decide_between_examples_and_live_credentials(spark):
     manual, leaked = made_up("manual"), made_up("leaked")
     docs = [(n, f"owner{n}/app", f"token: {manual}") for n in range(3)]
