@@ -4,8 +4,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import at, column, frame, read_report, rows, table, write_tables
+from tests.support import at, column, frame, physical_plan, read_report, rows, table, write_tables
 from wardline import CohortSettings, Records
+from wardline.execution import stored
 from wardline.operators import cohorts
 from wardline.plans.cohorts import build_cohort, save_cohorts
 
@@ -114,3 +115,9 @@ def test_a_cohort_is_saved_by_name_with_its_summary_and_what_was_set_aside(spark
 def test_only_timed_tasks_have_invalid_visits(spark):
     with pytest.raises(ValueError, match="task"):
         cohorts.invalid_visits(frame(spark, VISITS), "readmission")
+
+
+def test_candidate_returns_do_not_pass_through_the_driver(spark):
+    labelled = cohorts.label_readmission(stored(frame(spark, VISITS, (1, 1, at(0), at(1)), (2, 1, at(5), at(6)))), 30)
+    assert sorted((row.visit_id, row.label) for row in labelled.collect()) == [(1, 1), (2, 0)]
+    assert "Broadcast" not in physical_plan(labelled)

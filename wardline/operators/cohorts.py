@@ -116,7 +116,8 @@ def label_readmission(visits: DataFrame, gap_days: int) -> DataFrame:
     )
     return (
         visits.selectExpr("*", f"{gap_period('end_ts', gap_days)} * {gap_days} AS first_day")
-        .join(candidates, ["subject_id", "first_day"], "left")
+        # The lists are many times the size of the saved visits, by which Spark would judge them fit to broadcast.
+        .join(candidates.hint("merge"), ["subject_id", "first_day"], "left")
         .withColumn("label", has_return("candidates", gap_days))
         .drop("first_day", "candidates")
     )
