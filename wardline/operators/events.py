@@ -1,7 +1,8 @@
 """A cohort's events, taken from the source tables and timed from the start of their visit.
 
-Events meet the cohort in one equi-join on the visit. Repeats are dropped after that join and by their whole content,
-so the step reuses the join's partitioning and still spreads out when Spark has split a hot visit.
+Events meet the cohort in one equi-join on the visit. Repeats are dropped after that join and by their whole content.
+A small table reuses the join's partitioning for that. A large one is dealt by visit, code and time to as many tasks as
+its size needs, so a hot visit still spreads out.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.execution import run_together, stored
+from wardline.execution import input_bytes, run_together, stored
 from wardline.functions.literals import quoted
 from wardline.functions.times import seconds_between
 from wardline.operators.codes import convert_icd, map_ndc, normalize_drug_names
@@ -21,6 +22,9 @@ from wardline.operators.codes import convert_icd, map_ndc, normalize_drug_names
 # Two chart rows that agree in these columns are one measurement, whenever each arrived.
 CHART_READING = ["visit_id", "code", "event_ts", "value", "unit"]
 
+# The bytes of source files whose rows one task rids of repeats. In its memory they take some thirty times as much.
+DISTINCT_BYTES = 4 << 20
+
 # An admission is spelled out day by day, except for the periods of this many days that it covers entirely.
 PERIOD_DAYS = 1024
 
@@ -45,6 +49,15 @@ def join_visits(events: DataFrame, visits: DataFrame, *columns: str) -> DataFram
     return events.join(visits.select(*keys, *columns), keys)
 
 
+def _without_repeats(rows: DataFrame, source_bytes: int) -> DataFrame:
+    """The distinct rows. Repeats are rare, so combining before a shuffle would only hold a whole split in memory."""
+    if source_bytes <= DISTINCT_BYTES:
+        return rows.distinct()
+    tasks = max(source_bytes // DISTINCT_BYTES + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    # Spark groups by doubles only after normalising them, and would shuffle again if they were among the keys.
+    return rows.repartition(tasks, *(name for name, kind in rows.dtypes if kind != "double")).distinct()
+
+
 def with_offsets(events: DataFrame, cohort: DataFrame, distinct: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """The cohort's events with ``start_s`` and, for intervals, ``stop_s``: floored seconds since the visit began.
 
@@ -53,7 +66,9 @@ def with_offsets(events: DataFrame, cohort: DataFrame, distinct: bool = False, c
     times = {"start_s": "event_ts", "stop_s": "stop_ts"}
     offsets = {name: seconds_between("start_ts", time) for name, time in times.items() if time in events.columns}
     joined = join_visits(events, cohort, "start_ts", *carry)
-    return (joined.distinct() if distinct else joined).withColumns(offsets).drop("start_ts")
+    if distinct:
+        joined = _without_repeats(joined, input_bytes(events))
+    return joined.withColumns(offsets).drop("start_ts")
 
 
 def count_repeats(diagnoses: DataFrame) -> DataFrame:
