@@ -1,4 +1,4 @@
-"""Training and scoring: MLlib learners on tabular features, and a user's own model on sequences."""
+"""Training and scoring: linear and tree learners on tabular features, and a user's own model on sequences."""
 
 import sys
 
