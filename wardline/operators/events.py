@@ -1,8 +1,8 @@
 """A cohort's events, taken from the source tables and timed from the start of their visit.
 
 Events meet the cohort in one equi-join on the visit. Repeats are dropped after that join and by their whole content.
-A small table reuses the join's partitioning for that. A large one is dealt by visit, code and time to as many tasks as
-its size needs, so a hot visit still spreads out.
+A small table reuses the join's partitioning for that. A large one is dealt by that content to as many tasks as its size
+needs, so a hot visit still spreads out.
 """
 
 from __future__ import annotations
@@ -54,8 +54,7 @@ def _without_repeats(rows: DataFrame, source_bytes: int) -> DataFrame:
     if source_bytes <= DISTINCT_BYTES:
         return rows.distinct()
     tasks = max(source_bytes // DISTINCT_BYTES + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    # Spark groups by doubles only after normalising them, and would shuffle again if they were among the keys.
-    return rows.repartition(tasks, *(name for name, kind in rows.dtypes if kind != "double")).distinct()
+    return rows.repartition(tasks, *rows.columns).distinct()
 
 
 def with_offsets(events: DataFrame, cohort: DataFrame, distinct: bool = False, carry: Sequence[str] = ()) -> DataFrame:
