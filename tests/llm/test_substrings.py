@@ -87,6 +87,17 @@ def test_texts_are_shuffled_once(spark, corpus_dir):
     assert final.count("struct<doc_id:bigint,text:string>") == 1
 
 
+def test_common_anchors_cost_no_further_shuffle_of_the_texts(spark):
+    texts = [f"{prose(n, 30)} {prose('shared', 25)} {prose(n % 4 + 100, 9)} {prose(-n, 30)}" for n in range(1, 13)]
+    with (
+        patch.object(substrings, "_cut_out", wraps=substrings._cut_out) as joined_with_texts,
+        patch.object(substrings, "_single_windows", wraps=substrings._single_windows) as split,
+    ):
+        cleaned = by_id(remove_repeated_passages(documents(spark, texts).repartition(3), common_anchor=3))
+    assert (split.call_count, joined_with_texts.call_count) == (1, 1)
+    assert [words(cleaned[key]["text"]) for key in range(len(texts))] == kept_words(texts, 20)
+
+
 @pytest.mark.parametrize("common_anchor", [3, 10**6])
 def test_no_word_is_removed_unless_an_index_matches_it(spark, monkeypatch, common_anchor):
     def search_in_vain(passages, window):

@@ -36,6 +36,9 @@ SHARD_WORDS = 1 << 18
 COMMON_ANCHOR = 4096
 SEARCHES_AT_ONCE = 1 << 15
 
+# Tasks know the common anchors by their remainders, of which there are at most this many in any corpus.
+ANCHOR_REMAINDERS = 1 << 22
+
 # Copied text is indexed in blocks of this many windows, each with all the runs that seem to copy from it.
 SOURCE_WINDOWS = 512
 
@@ -45,6 +48,7 @@ PARCELLED_PASSAGES, BUCKET_BYTES = 1 << 18, 8 << 20
 # Why words are sent to a shard: as the first passage with their hash, as copied text, or as a later copy of that.
 FIRST, SOURCE, COPY = range(3)
 
+_PASSAGE_CHUNK_BYTES = 2 << 20
 _KEYS = list(IDENTITY)
 _PLACE = "doc_key long, text_key int, start int"
 _PASSAGE = np.dtype(
@@ -66,32 +70,32 @@ def _least_positions(hashes: np.ndarray, size: int) -> np.ndarray:
     return least.astype(np.uint32)
 
 
-def _passages(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[list]:
+def _passages(chunk: pa.RecordBatch, words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Every passage with the hashes of its anchor and content, and how many passages of its chunk have that anchor.
 
-    One of them has the salt 0 and stands for all when anchors are counted, so a common anchor is no hot key.
+    One of them has the salt 0 and stands for all when anchors are counted, so a common anchor is no hot key. Also
+    returns where each passage starts among the chunk's words.
     """
     anchor_words = math.ceil(window / 3)
     choices = window - anchor_words + 1
-    for chunk in text_chunks(batches, 2 << 20):
-        words = Words.split(chunk["text"])
-        starts, _ = words.windows(window)
-        hashes = hash_tuples(shifted(words.hashes(), anchor_words))
-        chosen = _least_positions(hashes, choices)[starts]
-        heads = np.flatnonzero(ragged.changes(chosen))
-        first, windows, anchors = starts[heads], np.diff(heads, append=len(starts)), hashes[chosen[heads]]
-        last = first + windows + choices - 2
-        steps = range(0, 2 * window - anchor_words, anchor_words)
-        covering = [hashes[np.minimum(first + step, last)] for step in steps]
-        contents = hash_tuples([windows.view(np.uint64), *covering])
-
-        order = np.argsort(anchors)
-        runs = ragged.run_bounds(anchors[order])
-        salts, copies = np.arange(1, len(order) + 1), np.empty_like(order)
-        salts[order[runs[:-1]]], copies[order] = 0, np.repeat(np.diff(runs), np.diff(runs))
-        texts = words.text_of(first)
-        place = [*(chunk[key].take(texts) for key in IDENTITY), first - words.bounds[texts]]
-        yield [*place, windows, anchors.view(np.int64), contents.view(np.int64), salts, copies]
+    starts, _ = words.windows(window)
+    hashes = hash_tuples(shifted(words.hashes(), anchor_words))
+    chosen = _least_positions(hashes, choices)[starts]
+    heads = np.flatnonzero(ragged.changes(chosen))
+    first, windows, anchors = starts[heads], np.diff(heads, append=len(starts)), hashes[chosen[heads]]
+    last = first + windows + choices - 2
+    steps = range(0, 2 * window - anchor_words, anchor_words)
+    covering = [hashes[np.minimum(first + step, last)] for step in steps]
+    contents = hash_tuples([windows.view(np.uint64), *covering])
+
+    order = np.argsort(anchors)
+    runs = ragged.run_bounds(anchors[order])
+    salts, copies = np.arange(1, len(order) + 1), np.empty_like(order)
+    salts[order[runs[:-1]]], copies[order] = 0, np.repeat(np.diff(runs), np.diff(runs))
+    texts = words.text_of(first)
+    place = [*(chunk[key].take(texts) for key in IDENTITY), first - words.bounds[texts]]
+    columns = [*place, windows, anchors.view(np.int64), contents.view(np.int64), salts, copies]
+    return np.rec.fromarrays(columns, _PASSAGE), first
 
 
 def _parcels(batches: Iterable[pa.RecordBatch], window: int, buckets: int) -> Iterator[list]:
@@ -104,8 +108,8 @@ def _parcels(batches: Iterable[pa.RecordBatch], window: int, buckets: int) -> It
         return [homes[order[heads]], [passages.take(some).tobytes() for some in np.split(order, heads)[1:]]]
 
     held = []
-    for columns in _passages(batches, window):
-        held.append(np.rec.fromarrays(columns, _PASSAGE))
+    for chunk in text_chunks(batches, _PASSAGE_CHUNK_BYTES):
+        held.append(_passages(chunk, Words.split(chunk["text"]), window)[0])
         if sum(map(len, held)) >= PARCELLED_PASSAGES:
             yield pack(np.concatenate(held))
             held = []
@@ -160,13 +164,39 @@ def _cut_out(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
     return map_batches(docs.join(passages.groupBy(_KEYS).agg(listed), _KEYS), cut, f"{_PLACE}, {_ROUTE}, text string")
 
 
-def _single_windows(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    """Each window of the passages as a passage of its own, with all its words as the anchor."""
-    starts = F.explode(F.sequence("start", F.col("start") + F.col("windows") - 1))
-    singles = passages.withColumn("start", starts).withColumns(dict.fromkeys(["windows", *_ROUTED_BY], F.lit(1)))
+def _anchored_windows(batches: Iterable[pa.RecordBatch], window: int, remainders: np.ndarray) -> Iterator[list]:
+    """The windows of each chunk's earliest passage with each hash, if its anchor leaves one of the remainders."""
+    wanted = np.zeros(ANCHOR_REMAINDERS, bool)
+    wanted[remainders] = True
+    for chunk in text_chunks(batches, _PASSAGE_CHUNK_BYTES):
+        words = Words.split(chunk["text"])
+        passages, first = _passages(chunk, words, window)
+        chosen = np.flatnonzero(wanted[passages["anchor"] % len(wanted)])
+        if not len(chosen):
+            continue
+        chosen = chosen[np.lexsort([passages[key][chosen] for key in ("start", *IDENTITY[::-1], "content", "anchor")])]
+        chosen = chosen[ragged.changes(passages["anchor"][chosen]) | ragged.changes(passages["content"][chosen])]
+        for some in ragged.portions(passages["windows"][chosen] * window, SHARD_WORDS):
+            own = passages[chosen[some]]
+            counts = own["windows"].astype(np.int64)
+            content = words.joined(ragged.ranges(first[chosen[some]], counts), np.full(counts.sum(), window))
+            place = (np.repeat(own[key], counts) for key in (*IDENTITY, "start"))
+            yield [*place, ragged.ranges(own["start"], counts), content]
+
+
+def _single_windows(docs: DataFrame, firsts: DataFrame, common: DataFrame, window: int) -> DataFrame:
+    """Each window of the firsts with a ``common`` anchor as a passage of its own, with all its words as the anchor.
+
+    The windows are found and hashed where the texts are read. Joining the texts with the firsts would shuffle them all.
+    """
+    (remainders,) = common.select(F.pmod("anchor", ANCHOR_REMAINDERS).cast("int")).distinct().toArrow().columns
+    find = partial(_anchored_windows, window=window, remainders=remainders.to_numpy())
+    found = map_batches(docs.select(*IDENTITY, "text"), find, f"{_PLACE}, own_start int, text string")
     hashes = F.xxhash64("text").alias("anchor"), F.xxhash64(F.lit(1), "text").alias("content")
-    hashed = _cut_out(docs, singles, window).select(*IDENTITY, "start", F.lit(1).alias("windows"), *hashes)
-    return stored_in_place_of_shuffles(hashed)
+    hashed = stored(found.select(*IDENTITY, "start", "own_start", *hashes))
+    singles = hashed.join(firsts.join(common, "anchor"), [*IDENTITY, "start"], "left_semi")
+    singles = singles.selectExpr(*IDENTITY, "own_start AS start", "1 AS windows", "anchor", "content")
+    return stored_in_place_of_shuffles(singles)
 
 
 def _later_runs(candidates: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -298,7 +328,7 @@ def _findings(docs: DataFrame, window: int, shard_words: int, common_anchor: int
     common = stored(candidates.filter(F.col("copies") > common_anchor).select("anchor").distinct())
     firsts, runs = _firsts_and_runs(candidates.drop("copies"))
     if not common.isEmpty():
-        _, single_runs = _firsts_and_runs(_single_windows(docs, stored(firsts.join(common, "anchor")), window))
+        _, single_runs = _firsts_and_runs(_single_windows(docs, firsts, common, window))
         firsts, runs = firsts.join(common, "anchor", "left_anti"), runs.union(single_runs)
     firsts = _sharing_an_anchor(firsts)
     firsts = firsts.selectExpr(*IDENTITY, "start", "windows", f"{FIRST} AS role", "anchor AS route", "1 AS lots")
