@@ -19,6 +19,9 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 # Rows are made dense this many elements at a time, however many arrive in a batch.
 _ELEMENTS_PER_BATCH = 4_000_000
 
+# Spark sizes tasks by the sparse entries that they read, but their time goes with the elements that they write.
+ELEMENTS_PER_TASK = 1 << 25
+
 
 class Matrix(NamedTuple):
     """``rows`` has key columns and the array ``cells``; ``names`` has the ``feature`` at each ``slot`` of it."""
@@ -27,7 +30,13 @@ class Matrix(NamedTuple):
     names: DataFrame
 
 
-def gather(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
+def count_tasks(samples: DataFrame, shapes: dict[str, tuple[int, ...]]) -> int:
+    """How many tasks should ``scatter`` the samples into these shapes: as many for each core."""
+    cores, elements = samples.sparkSession.sparkContext.defaultParallelism, sum(map(math.prod, shapes.values()))
+    return cores * (samples.count() * elements // (cores * ELEMENTS_PER_TASK) + 1)
+
+
+def gather(cells: DataFrame, columns: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Per visit, a list of unordered ``(slot, value)`` entries in each of the columns, for a join with its sample.
 
     ``cells`` has ``visit_id``, ``part`` (the place of its column), ``slot`` and ``value``. A batch's cells are listed
@@ -48,7 +57,8 @@ def gather(cells: DataFrame, columns: Sequence[str]) -> DataFrame:
         lists.append(F.expr(f"collect_list(IF(part = {part}, struct(slot_list, value_list), NULL)) AS {name}"))
         zipped = f"arrays_zip(flatten({name}.slot_list), flatten({name}.value_list))"
         entries.append(f"CAST({zipped} AS array<struct<slot: int, value: {value}>>) AS {name}")
-    return packed.repartition("visit_id").groupBy("visit_id").agg(*lists).selectExpr("visit_id", *entries).hint("merge")
+    dealt = packed.repartition(tasks, "visit_id") if tasks else packed.repartition("visit_id")
+    return dealt.groupBy("visit_id").agg(*lists).selectExpr("visit_id", *entries).hint("merge")
 
 
 def scatter(frame: DataFrame, shapes: dict[str, tuple[int, ...]]) -> DataFrame:

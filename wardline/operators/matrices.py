@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.arrays import collect_entries, pad, pivot_array
 from wardline.functions.literals import position_among
-from wardline.operators.dense import Matrix, scatter
+from wardline.operators.dense import Matrix, count_tasks, gather, scatter
 from wardline.operators.events import row_count
 from wardline.operators.vocabulary import GENDERS, PADDING, Vocabulary
 from wardline.settings import CHART, COND, DEMOGRAPHICS, LAB, MEDS, OUT, PROC, VALUED
@@ -77,17 +77,21 @@ def modality_tensors(
     ``demographics`` holds the ids of gender and the ``NUMBERED_ATTRIBUTES``, with 0 for a missing value.
     """
     widths = {modality: vocabulary.size(modality) for modality in modalities}
-    slot = f"bucket * {_per_modality(widths)} + id - 1"
-    entries = (collect_entries(slot, "value", f"modality = {each!r}").alias(COLUMN_OF[each]) for each in modalities)
+    timed = {COLUMN_OF[modality]: (n_buckets, width) for modality, width in widths.items()}
+    shapes = {**timed, COLUMN_OF[COND]: (vocabulary.size(COND),)}
+    tasks, parts = count_tasks(samples, shapes), {modality: part for part, modality in enumerate(widths)}
+    cells = vocabulary.encode_series(series, modalities).selectExpr(
+        "visit_id", f"{_per_modality(parts)} AS part", f"bucket * {_per_modality(widths)} + id - 1 AS slot", "value"
+    )
     ids = ", ".join([position_among(GENDERS, "gender"), *(f"{name}_id" for name in NUMBERED_ATTRIBUTES)])
     packed = (
         reduce(vocabulary.encode_attribute, NUMBERED_ATTRIBUTES, samples)
         .selectExpr(*samples.columns, f"array({ids}) AS demographics")
-        .join(vocabulary.encode_series(series, modalities).groupBy("visit_id").agg(*entries), "visit_id", "left")
+        .repartition(tasks, "visit_id")
+        .join(gather(cells, list(timed), tasks), "visit_id", "left")
         .join(_diagnosis_entries(diagnoses, vocabulary, COLUMN_OF[COND]), "visit_id", "left")
     )
-    shapes = {COLUMN_OF[modality]: (n_buckets, width) for modality, width in widths.items()}
-    return scatter(packed, {**shapes, COLUMN_OF[COND]: (vocabulary.size(COND),)})
+    return scatter(packed, shapes)
 
 
 def _sorted_with_repeats(rows: DataFrame, column: str, into: str) -> DataFrame:
