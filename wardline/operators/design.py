@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from wardline.execution import literal_frame, run_for_each, stored
 from wardline.operators.dense import gather
 from wardline.operators.matrices import slot_in
+from wardline.operators.summaries import entry_count
 from wardline.operators.vocabulary import Vocabulary, build_vocabulary
 from wardline.settings import CATEGORIES, COND, VALUED
 
@@ -52,15 +53,17 @@ class _SeriesFeatures(Features):
         return shaped
 
 
-def collapse_series(series: DataFrame, n_buckets: int) -> DataFrame:
-    """Each series as one bucket: its mean over all buckets, empty ones as 0, or 1 for an output or procedure."""
+def collapse_series(series: DataFrame, n_buckets: int, counted: bool = False) -> DataFrame:
+    """Each series as one bucket: its mean over all buckets, empty ones as 0, or 1 for an output or procedure.
+
+    If ``counted``, it keeps the number of its ``entries``, so that an ``Inventory`` need not read the buckets again.
+    """
     if n_buckets == 1:
         return series
-    return (
-        series.groupBy("visit_id", "modality", "code")
-        .agg(F.expr(f"IF(modality IN {VALUED!r}, sum(value) / {n_buckets}, max(value)) AS value"))
-        .selectExpr("*", "0 AS bucket", "1 AS signal")
-    )
+    value = F.expr(f"IF(modality IN {VALUED!r}, sum(value) / {n_buckets}, max(value)) AS value")
+    entries = [F.expr(f"sum({entry_count(series)}) AS entries")] if counted else []
+    collapsed = series.groupBy("visit_id", "modality", "code").agg(value, *entries)
+    return collapsed.selectExpr("*", "0 AS bucket", "1 AS signal")
 
 
 def aggregate_features(

@@ -92,6 +92,13 @@ def shape_statistics(entries: dict[str, DataFrame], n_buckets: int) -> DataFrame
     return profile.selectExpr("modality", "n_codes", "max_rows_per_visit AS max_entries", f"{n_buckets} AS n_buckets")
 
 
+def entry_count(series: DataFrame) -> str:
+    """SQL for the entries in a row of series, whether or not they have been counted over its buckets already."""
+    if "entries" in series.columns:
+        return "entries"
+    return "coalesce(orders, signal)" if "orders" in series.columns else "signal"
+
+
 class Inventory(NamedTuple):
     """All that vocabularies and shapes need to know of a dataset, from one aggregate over it.
 
@@ -104,8 +111,7 @@ class Inventory(NamedTuple):
     @classmethod
     def of(cls, series: DataFrame, diagnoses: DataFrame) -> Inventory:
         """An entry is a diagnosis row, an order that starts an active drug, or any other cell with a signal."""
-        entries = "coalesce(orders, signal)" if "orders" in series.columns else "signal"
-        repeats = "repeats" if "repeats" in diagnoses.columns else "1"
+        entries, repeats = entry_count(series), "repeats" if "repeats" in diagnoses.columns else "1"
         counted = series.selectExpr("modality", "visit_id", "code", f"{entries} AS n").unionByName(
             diagnoses.selectExpr(f"'{COND}' AS modality", "visit_id", "code AS diagnosis", f"{repeats} AS n"),
             allowMissingColumns=True,

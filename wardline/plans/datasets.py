@@ -119,8 +119,12 @@ def prepare_split_dataset(records: Records, workspace: Workspace, study: StudySe
     return replace(build_dataset(cleaned, cohort.dropna(subset=WINDOW), study.series), fitted_on=fitted_on)
 
 
-def export_samples(dataset: Dataset, workspace: Workspace) -> Dataset:
-    """Save ``labels``, ``demographics``, ``diagnoses`` and ``series``, then their ``vocabularies`` and ``shapes``."""
+def export_samples(dataset: Dataset, workspace: Workspace, collapse: bool = False) -> Dataset:
+    """Save ``labels``, ``demographics``, ``diagnoses`` and ``series``, then their ``vocabularies`` and ``shapes``.
+
+    With ``collapse``, also save ``collapsed_series``. Filled series have a row for every bucket, and that one reading
+    of them then serves the vocabularies, the shapes and a model on the aggregate layout.
+    """
     labels = [name for name in ("visit_id", "subject_id", "label", "split") if name in dataset.samples.columns]
     tables = workspace.write_all(
         {
@@ -131,7 +135,10 @@ def export_samples(dataset: Dataset, workspace: Workspace) -> Dataset:
         }
     )
     saved = replace(dataset, series=tables["series"], diagnoses=tables["diagnoses"])
-    inventory = Inventory.of(saved.to_fit_on(saved.series), saved.to_fit_on(saved.diagnoses))
+    counted = saved.series
+    if collapse:
+        counted = workspace.write("collapsed_series", collapse_series(saved.series, saved.n_buckets, counted=True))
+    inventory = Inventory.of(saved.to_fit_on(counted), saved.to_fit_on(saved.diagnoses))
 
     def save_vocabularies() -> Dataset:
         numbered = saved.numbered(inventory.series_codes, inventory.diagnosis_codes)
@@ -142,9 +149,9 @@ def export_samples(dataset: Dataset, workspace: Workspace) -> Dataset:
     return run_together(workspace.spark, save_vocabularies, lambda: workspace.write("shapes", shapes))[0]
 
 
-def read_dataset(workspace: Workspace, study: StudySettings) -> Dataset:
-    """The dataset that ``export_samples`` saved for a study."""
-    return Dataset(
+def read_dataset(workspace: Workspace, study: StudySettings, collapse: bool = False) -> Dataset:
+    """The dataset that ``export_samples`` saved for a study; with ``collapse``, its series in one bucket."""
+    dataset = Dataset(
         workspace.read("labels").join(workspace.read("demographics"), "visit_id"),
         workspace.read("series"),
         workspace.read("diagnoses"),
@@ -152,6 +159,9 @@ def read_dataset(workspace: Workspace, study: StudySettings) -> Dataset:
         study.series.n_buckets,
         Vocabulary.from_table(workspace.read("vocabularies")),
     )
+    if collapse and workspace.find("collapsed_series"):
+        return replace(dataset, series=workspace.read("collapsed_series"), n_buckets=1)
+    return dataset.collapsed() if collapse else dataset
 
 
 def _exported(spark: SparkSession, data_dir: str, output_dir: str | None, study: StudySettings) -> DataFrame:

@@ -45,6 +45,7 @@ class Study:
         self.modalities = settings.features.modalities_at(settings.cohort.grain)
         self.is_split = settings.split.by is not None
         self.fitted_on = settings.split.fitted_on if self.is_split else None
+        self.collapses = settings.model.layout == "aggregate"
         for name, text, read in (
             ("settings", settings.to_json(), StudySettings.from_json),
             ("input", json.dumps(records.fingerprint()), json.loads),
@@ -140,10 +141,10 @@ class Study:
         folders = {modality: "cleaned" if modality in self._to_clean() else "features" for modality in self.modalities}
         events = {modality: self.workspace.read(f"{folder}/{modality}") for modality, folder in folders.items()}
         dataset = build_dataset(events, select_samples(self._cohort(), self.settings.series), self.settings.series)
-        export_samples(replace(dataset, fitted_on=self.fitted_on), self.workspace / "dataset")
+        export_samples(replace(dataset, fitted_on=self.fitted_on), self.workspace / "dataset", self.collapses)
 
     def _model_stage(self) -> None:
-        dataset = read_dataset(self.workspace / "dataset", self.settings)
+        dataset = read_dataset(self.workspace / "dataset", self.settings, self.collapses)
         if self.is_split:
             predictions = save_fitted_model(dataset, self.settings.model, self.workspace)
             self.workspace.write("model/predictions", predictions.filter(f"NOT {TRAINING} AND prob IS NOT NULL"))
