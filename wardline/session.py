@@ -24,6 +24,14 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Grouping or sorting events takes ten to thirty times the bytes that they have in a file or shuffle block, and most of
+# their groups have a row or two. So tasks get less than Spark's 128 and 64 MB, and a larger table makes more of them.
+EVENT_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # A saved table can be split only between its row groups.
+    "parquet.block.size": str(16 << 20),
+}
 
 # These can be set only when a session starts.
 STARTUP_SETTINGS = {
@@ -46,14 +54,23 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def apply_job_settings(spark: SparkSession) -> SparkSession:
     """Apply ``JOB_SETTINGS``, and locally a fitting number of shuffle partitions, unless the session has its own."""
     context = spark.sparkContext
     on_one_machine = {"spark.sql.shuffle.partitions": str(2 * context.defaultParallelism)} if _is_local(spark) else {}
-    for key, value in {**JOB_SETTINGS, **on_one_machine}.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return _unless_set(spark, JOB_SETTINGS | on_one_machine)
+
+
+def apply_event_settings(spark: SparkSession) -> SparkSession:
+    """``apply_job_settings``, and likewise the ``EVENT_SETTINGS``, which bound the memory of a task on events."""
+    return _unless_set(apply_job_settings(spark), EVENT_SETTINGS)
 
 
 def shared_folder(spark: SparkSession) -> str:

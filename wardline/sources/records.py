@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.session import apply_job_settings
+from wardline.session import apply_event_settings
 from wardline.settings import CHART, MEDS, OUT, PROC, require_choice
 from wardline.sources import files
 from wardline.sources.schemas import SCHEMAS, as_events, nan_to_null
@@ -24,7 +24,7 @@ class Records:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = apply_job_settings(spark)
+        self.spark = apply_event_settings(spark)
         self.folder = str(folder).rstrip("/")
         self._opened: dict[str, DataFrame] = {}
 
